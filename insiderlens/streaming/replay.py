@@ -1,0 +1,52 @@
+"""Feeding stored history to a streaming job, slice by slice, as if it were arriving."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from insiderlens.operators.ordered import range_number
+from insiderlens.session import scratch_folder
+from insiderlens.sources.files import Files
+
+AT_ONCE = "0 seconds"
+
+
+class Replay:
+    """Holds rows back in slices, and delivers them to an inbox in the order of their labels."""
+
+    def __init__(self, rows: DataFrame, label: Column):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._files = Files(self._spark)
+        folder = scratch_folder(self._spark)
+        rows.withColumn("slice", label).write.partitionBy("slice").parquet(f"{folder}/held")
+        self._held = list(enumerate(self._files.matches(f"{folder}/held/slice=*")))
+        self._inbox = f"{folder}/inbox"
+        self._files.make_folder(self._inbox)
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, order: Column, slices: int = 3) -> "Replay":
+        """Slices of about equal size, in the order of a numeric expression."""
+        number = range_number(rows, order, slices)
+        return cls(rows, F.lpad(number.cast("string"), 6, "0"))
+
+    def stream(self) -> DataFrame:
+        """The delivered rows as a stream."""
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._inbox)
+
+    def deliver(self) -> bool:
+        """Deliver the next slice, all its files at once. False if none is left."""
+        if not self._held:
+            return False
+        number, folder = self._held.pop(0)
+        self._files.move(folder, f"{self._inbox}/{number}")
+        return True
+
+
+def play(query: StreamingQuery, *replays: Replay) -> None:
+    """Give a running query one micro-batch per slice, and stop it after the last."""
+    try:
+        while any([replay.deliver() for replay in replays]):
+            query.processAllAvailable()
+    finally:
+        query.stop()
