@@ -8,7 +8,7 @@ from insiderlens.functions.numbers import to_amount
 from insiderlens.functions.text import concat_matches
 from insiderlens.operators import pages
 from insiderlens.operators.alignment import ALIGNMENTS
-from insiderlens.operators.labels import MARK_LABEL, resolve_labels
+from insiderlens.operators.labels import resolve_labels
 from insiderlens.operators.ordered import Ordering
 from insiderlens.schemas import CODE, LONG, OWNED, PRICE, SECTION, SHARES
 from insiderlens.settings import DEFAULTS, IngestSettings
@@ -44,12 +44,11 @@ def resolve_page_rows(chosen: DataFrame) -> tuple[DataFrame, Ordering]:
     """Explode and resolve the array `rows` of one page per filing; its other columns are keys.
 
     A filing's rows come out of a single value, so they fit into one task and need no further
-    shuffle. A page without usable rows gets one empty row, which keeps it in the result.
+    shuffle. A page without rows gets one empty row, which keeps it in the result.
     """
     filings = Ordering([name for name in chosen.columns if name != "rows"], "pos")
     blank = F.struct(F.lit("").alias("label"), F.lit(None).cast("string").alias("value"))
-    usable = F.exists("rows", lambda row: row["label"] != MARK_LABEL)
-    page_rows = F.when(usable, F.col("rows")).otherwise(F.array(blank))
+    page_rows = F.when(F.size("rows") > 0, F.col("rows")).otherwise(F.array(blank))
     rows = chosen.select(*filings.keys, F.posexplode(page_rows).alias("pos", "row"))
     return resolve_labels(rows.select(*filings.keys, "pos", "row.*"), filings), filings
 

@@ -31,30 +31,35 @@ SIGNATURE_DATE_LABEL = "Signature Date"
 def resolve_labels(rows: DataFrame, filings: Ordering) -> DataFrame:
     """Add `section`, the latest heading, and `resolved`, the label that a value belongs to.
 
-    A `Value` row belongs to the label before it. A footnote mark right after a share count
-    stands in for the price, and a holding given in money counts as the holding.
+    A `Value` row belongs to the label before it. The id of a footnote right after a share count
+    stands in for the price, and a holding given in money counts as the holding. The rows that
+    merely announce a footnote affect no others and lose their value; `without_marks` drops them.
     """
     label = F.col("label")
     is_heading = label.isin(*TRANSACTION_HEADINGS, *HOLDING_HEADINGS)
     heading = F.when(is_heading, F.translate(label, " ", "_"))
+    printed_label = F.when(~label.isin(VALUE_LABEL, MARK_LABEL), label)
     own_label = (
         F.when((label == MARK_ID_LABEL) & (F.col("_label_before") == SHARES_LABEL), PRICE_LABEL)
         .when(label == OWNED_VALUE_LABEL, OWNED_LABEL)
-        .when(label != VALUE_LABEL, label)
+        .otherwise(printed_label)
     )
     # No label is ever renamed to the share count, so two passes settle every row.
     in_context = filings.scan(
-        rows.where(label != MARK_LABEL),
-        section=carried_forward(heading),
-        _label_before=carried_forward(F.when(label != VALUE_LABEL, label)),
-    )
-    return (
-        filings.scan(in_context, resolved=carried_forward(own_label))
-        .withColumns(
-            {"section": F.coalesce(heading, "section"), "resolved": F.coalesce(own_label, "resolved")}
-        )
-        .drop("_label_before")
+        rows, section=carried_forward(heading), _label_before=carried_forward(printed_label)
     )
+    settled = {
+        "value": F.when(label != MARK_LABEL, F.col("value")),
+        "section": F.coalesce(heading, "section"),
+        "resolved": F.coalesce(own_label, F.when(label == MARK_LABEL, label), "resolved"),
+    }
+    inheriting = filings.scan(in_context, resolved=carried_forward(own_label))
+    return inheriting.withColumns(settled).drop("_label_before")
+
+
+def without_marks(resolved: DataFrame) -> DataFrame:
+    """Resolved rows without those that merely announce a footnote."""
+    return resolved.where(F.col("label") != MARK_LABEL)
 
 
 def resolve_stored_rows(label_rows: DataFrame) -> tuple[DataFrame, Ordering]:

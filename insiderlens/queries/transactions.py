@@ -14,7 +14,7 @@ from insiderlens.sources.inputs import Inputs
 def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label row with its section and the label that its value belongs to."""
     resolved, _ = _resolved(spark, data_dir)
-    return resolved
+    return labels.without_marks(resolved)
 
 
 def carry_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def tag_with_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's symbols and owners, looked up by label."""
-    return resolve_labels(spark, data_dir).groupBy("url").agg(
+    resolved, _ = _resolved(spark, data_dir)
+    return resolved.groupBy("url").agg(
         labels.lookup_label(labels.SYMBOL_LABEL).alias("symbol"),
         labels.lookup_label(labels.OWNER_LABEL).alias("owners"),
     )
