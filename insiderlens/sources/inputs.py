@@ -23,9 +23,12 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         """The files of a table as they arrive, with its declared schema."""
+        files, path = Files(self.spark), self.path(table)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
         reader = self.spark.readStream.schema(INPUTS[table])
-        if Files(self.spark).is_folder(self.path(table)):
-            return reader.option("recursiveFileLookup", True).parquet(self.path(table))
+        if files.is_folder(path):
+            return reader.option("recursiveFileLookup", True).parquet(path)
         # A file source accepts a single file only in the form of a glob pattern.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
