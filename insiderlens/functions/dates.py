@@ -23,14 +23,30 @@ def to_iso_date(text: Column) -> Column:
     return F.when(matches_whole(text, r"(?!0000)\d{4}-\d\d-\d\d"), text.try_cast("date"))
 
 
-def reformat_date(text: Column, out_format: str = "yyyy-MM-dd") -> Column:
-    """Rewrite a date in any of `DATE_FORMS`; null for other text or a day that does not exist."""
+def parse_date(text: Column) -> Column:
+    """The date written in any of `DATE_FORMS`; null for other text or a day that does not exist."""
     written = strip_text(text)
     readings = [
         F.when(matches_whole(written, shape), F.try_to_timestamp(written, F.lit(pattern)))
         for shape, pattern in DATE_FORMS
     ]
-    return F.date_format(F.coalesce(*readings), out_format)
+    return F.coalesce(*readings).cast("date")
+
+
+def reformat_date(text: Column, out_format: str = "yyyy-MM-dd") -> Column:
+    """Rewrite a date in any of `DATE_FORMS` to one Spark pattern; null if it is no such date."""
+    return F.date_format(parse_date(text), out_format)
+
+
+def weekdays_between(start: Column, end: Column) -> Column:
+    """The number of days from Monday to Friday that lie after `start` and not after `end`."""
+
+    def weekdays_so_far(day: Column) -> Column:
+        # 1 January 1970 was a Thursday, so adding three days makes the weeks begin on Monday.
+        weeks = F.floor((F.unix_date(day) + 3) / 7)
+        return weeks * 5 + F.least(F.weekday(day), F.lit(4))
+
+    return weekdays_so_far(end) - weekdays_so_far(start)
 
 
 def date_prefix(text: Column) -> Column:

@@ -1,35 +1,45 @@
 """Finds elements in one HTML page. This is the only Python that runs per row.
 
-Captured pages are often cut off or sloppy, so the rules are lenient and few: an end tag closes
-the nearest open element of its name and all opened inside it, void elements are empty, and
-nothing else closes before the page ends. Comments, scripts and styles hold no elements or text.
+Captured pages are often cut off or sloppy, which Spark's XML functions refuse. The rules here are
+lenient and few: an end tag closes the nearest open element of its name and all opened inside it,
+void elements are empty, and nothing else closes before the page ends. Comments, scripts and
+styles hold no elements or text.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from functools import cached_property
 from html import unescape
 from html.entities import html5
 
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
+VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr".split()
+_WITHOUT_CONTENT = frozenset([*VOID_ELEMENTS, "script", "style"])
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""(<(?:
-        !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_TAG_BODY}.*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
-      | style(?=[\s/>]){_TAG_BODY}.*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
-      | [a-z]{_TAG_BODY}>?
-      | [/!?][^>]*+>?
+        /[^>]*+>?
+      | (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*+>?|\Z))
+      | (?i:style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style(?=[\s/>])[^>]*+>?|\Z))
+      | [a-zA-Z]{_ATTRIBUTES}>?
+      | !--.*?(?:-->|\Z)
+      | [!?][^>]*+>?
     ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
 
+# What to look for: a tag name, or a tag name with an attribute and its value.
+Target = tuple[str] | tuple[str, str, str]
+
+
+def target(tag: str, attribute: str = "", value: str = "") -> Target:
+    """The elements called `tag`; if `attribute` is set, only those where it has `value`."""
+    return (tag.lower(), attribute.lower(), value) if attribute else (tag.lower(),)
+
 
 def _decode_in_attribute(found: re.Match) -> str:
     """Decode complete entities only, so that `?a=1&copy=2` stays an address."""
@@ -37,25 +47,27 @@ def _decode_in_attribute(found: re.Match) -> str:
 
 
 class Tag:
-    """One piece of markup. Comments and declarations have no name and open nothing."""
+    """One piece of markup. Comments, declarations and cut-off tags have no name."""
 
-    __slots__ = ("name", "opens", "closes", "attributes", "marks")
+    __slots__ = ("name", "opens", "closes", "href", "targets")
 
     def __init__(self, source: str):
-        head = _NAME.match(source) if source.endswith(">") else None
-        self.name = head[2].lower() if head else None
-        self.closes = bool(head and head[1])
-        starts = bool(head) and not self.closes
-        self.opens = starts and self.name not in VOID_ELEMENTS | {"script", "style"}
-        body = re.compile(_TAG_BODY).match(source, head.end())[0] if starts else ""
-        self.attributes = {
+        parts = _TAG.match(source)
+        self.name = parts[2].lower() if parts else None
+        self.closes = bool(parts and parts[1])
+        self.opens, self.href, self.targets = False, None, set()
+        if parts is None or self.closes:
+            return
+        attributes = {
             key.lower(): _ENTITY.sub(_decode_in_attribute, "".join(value))
-            for key, *value in _ATTRIBUTE.findall(body)
+            for key, *value in _ATTRIBUTE.findall(parts[3])
         }
-        self.marks = {pair for pair in self.attributes.items() if pair[0] != "class"}
-        if "class" in self.attributes:
-            tokens = self.attributes["class"].split()
-            self.marks.update(("class", value) for value in (*tokens, " ".join(tokens)))
+        self.opens = self.name not in _WITHOUT_CONTENT
+        self.href = attributes.get("href")
+        self.targets.add((self.name,))
+        for key, value in attributes.items():
+            accepted = [*value.split(), " ".join(value.split())] if key == "class" else [value]
+            self.targets.update((self.name, key, text) for text in accepted)
 
 
 class TagCache(dict):
@@ -67,37 +79,34 @@ class TagCache(dict):
 
 
 class Page:
-    """A page as flat lists. An element is the index of its start tag, which gives page order."""
+    """A page as flat lists, built on first use. An element is the index of its start tag."""
 
     def __init__(self, html: str | None, cache: TagCache):
-        pieces = _MARKUP.split(html or "")
-        self._texts = pieces[0::2]
-        self.tags = list(map(cache.__getitem__, pieces[1::2]))
-        self._ends = None
-
-    def find(self, name: str, attribute: str = "", value: str = "") -> list[int]:
-        """The elements called `name`, if `attribute` is set only those where it has `value`."""
-        name, mark = name.lower(), (attribute.lower(), value)
-        return [
-            element
-            for element, tag in enumerate(self.tags)
-            if tag.name == name and (mark in tag.marks if attribute else not tag.closes)
-        ]
-
-    def end(self, element: int) -> int:
-        """The index of the tag that closes an element."""
-        if self._ends is None:
-            self._ends = self._pair_tags()
-        return self._ends[element]
+        self._html = html or ""
+        self._cache = cache
+
+    @cached_property
+    def tags(self) -> list[Tag]:
+        """All markup in page order."""
+        return list(map(self._cache.__getitem__, self._pieces[1::2]))
+
+    def has(self, wanted: Target) -> bool:
+        """Whether any element matches. Reading stops at the first that does."""
+        sources = _MARKUP.finditer(self._html)
+        return any(wanted in self._cache[source[0]].targets for source in sources)
+
+    def find(self, wanted: Target) -> list[int]:
+        """The matching elements in page order."""
+        return [element for element, tag in enumerate(self.tags) if wanted in tag.targets]
 
     def below(self, element: int, found: list[int]) -> list[int]:
         """Those of the `found` elements that lie inside `element`, at any depth."""
-        return found[bisect_right(found, element) : bisect_left(found, self.end(element))]
+        return found[bisect_right(found, element) : bisect_left(found, self._ends[element])]
 
     def children(self, element: int) -> list[int]:
         """The elements and comments directly inside an element."""
-        children, at, end = [], element + 1, self.end(element)
-        while at < end:
+        children, at = [], element + 1
+        while at < self._ends[element]:
             if not self.tags[at].closes:
                 children.append(at)
             at = self._ends[at] + 1
@@ -105,7 +114,7 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text below an element, with entities decoded."""
-        runs = self._texts[element + 1 : self.end(element) + 1]
+        runs = self._pieces[2 * element + 2 : 2 * self._ends[element] + 1 : 2]
         text = "".join(runs)
         return "".join(map(unescape, runs)) if "&" in text else text
 
@@ -117,7 +126,14 @@ class Page:
         text = "" if children else self.text(inner)
         return text if text and text == self.text(element) else None
 
-    def _pair_tags(self) -> list[int]:
+    @cached_property
+    def _pieces(self) -> list[str]:
+        """Text and markup in turn, beginning and ending with text."""
+        return _MARKUP.split(self._html)
+
+    @cached_property
+    def _ends(self) -> list[int]:
+        """For each element, the index of the tag that closes it."""
         tags, ends = self.tags, list(range(len(self.tags)))
         unclosed, depth = [], defaultdict(int)
         for at, tag in enumerate(tags):
@@ -135,50 +151,43 @@ class Page:
         return ends
 
 
-def has_element(target: tuple, page: Page) -> bool:
-    """Whether any element matches `target`, a tuple of arguments to `Page.find`."""
-    return bool(page.find(*target))
-
-
-def element_texts(target: tuple, page: Page) -> list[str]:
+def element_texts(page: Page, wanted: Target) -> list[str]:
     """The text of each matching element."""
-    return [page.text(element) for element in page.find(*target)]
+    return [page.text(element) for element in page.find(wanted)]
 
 
-def sole_strings(target: tuple, page: Page) -> list[str]:
+def sole_strings(page: Page, wanted: Target) -> list[str]:
     """The sole string of each matching element that has one."""
-    return list(filter(None, map(page.sole_string, page.find(*target))))
+    return list(filter(None, map(page.sole_string, page.find(wanted))))
 
 
-def links(name: str, page: Page) -> list[tuple]:
-    """(text, href) of each element called `name` that has an href."""
-    hrefs = ((element, page.tags[element].attributes.get("href")) for element in page.find(name))
+def links(page: Page, wanted: Target) -> list[tuple]:
+    """(text, href) of each matching element that has an href."""
+    hrefs = ((element, page.tags[element].href) for element in page.find(wanted))
     return [(page.text(element), href) for element, href in hrefs if href is not None]
 
 
-def label_pairs(row: tuple, cell: tuple, page: Page) -> list[tuple]:
+def label_pairs(page: Page, row: Target, cell: Target) -> list[tuple]:
     """The texts of the first two cells of each row that has a cell."""
-    all_cells = page.find(*cell)
-    rows = (page.below(element, all_cells) for element in page.find(*row))
+    all_cells = page.find(cell)
     return [
         (page.text(cells[0]), page.text(cells[1]) if len(cells) > 1 else None)
-        for cells in rows
-        if cells
+        for element in page.find(row)
+        if (cells := page.below(element, all_cells))
     ]
 
 
-def table_rows(target: tuple, page: Page) -> list[list[tuple]] | None:
+def table_rows(page: Page, wanted: Target) -> list[list[tuple]] | None:
     """(tag, text, href of the first link) of the cells in each row of the first matching table."""
-    tables, anchors = page.find(*target), page.find("a")
+    tables, anchors = page.find(wanted), page.find(target("a"))
     if not tables:
         return None
 
     def describe(cell: int) -> tuple:
         inside = page.below(cell, anchors)
-        href = page.tags[inside[0]].attributes.get("href") if inside else None
-        return page.tags[cell].name, page.text(cell), href
+        return page.tags[cell].name, page.text(cell), page.tags[inside[0]].href if inside else None
 
     return [
         [describe(cell) for cell in page.children(row) if page.tags[cell].name in ("td", "th")]
-        for row in page.below(tables[0], page.find("tr"))
+        for row in page.below(tables[0], page.find(target("tr")))
     ]

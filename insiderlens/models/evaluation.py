@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 UNINFORMED = 0.5
 
 
-def probability_errors(scored: DataFrame, truth: Column, probability: str, base_rate: float) -> dict:
+def probability_errors(
+    scored: DataFrame, truth: Column, probability: str, base_rate: float
+) -> dict:
     """Mean squared errors of the model and of the constant, over the rows with a known truth."""
     outcome = truth.cast("double")
     errors = scored.agg(

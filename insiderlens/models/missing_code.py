@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from insiderlens.models.evaluation import UNINFORMED, probability_errors
 from insiderlens.operators.alignment import TRANSACTION_SECTIONS
 from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.ordered import Ordering, following, previous
+from insiderlens.operators.ordered import following, previous
+from insiderlens.operators.records import scan_holding_chains
 from insiderlens.plans.outcome import Outcome
-from insiderlens.reports.audits import HOLDING_CHAIN
 from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES
 from insiderlens.session import materialize
 from insiderlens.sources.warehouse import Warehouse
@@ -29,10 +29,9 @@ PRIOR_RECORDS = 10
 
 def describe(records: DataFrame) -> DataFrame:
     """(id, code, loaded_at) and the `FEATURES` of every record."""
-    rows = records.fillna("", SECTION).select("id", *HOLDING_CHAIN, CODE, SHARES, PRICE, OWNED)
     holding = F.struct(SHARES, OWNED)
-    chained = Ordering.fit(rows, HOLDING_CHAIN, "id").scan(
-        rows, before=previous(holding), after=following(holding)
+    chained = scan_holding_chains(
+        records.fillna("", SECTION), before=previous(holding), after=following(holding)
     )
     return chained.select(
         "id",
@@ -47,8 +46,10 @@ def describe(records: DataFrame) -> DataFrame:
 
 def train(described: DataFrame) -> DataFrame:
     """The model: per combination of features, its numbers of `records` and of `acquisitions`."""
-    return described.where(F.col(CODE).isin("A", "D")).groupBy(*FEATURES).agg(
-        F.count("*").alias("records"), F.count_if(F.col(CODE) == "A").alias("acquisitions")
+    return (
+        described.where(F.col(CODE).isin("A", "D"))
+        .groupBy(*FEATURES)
+        .agg(F.count("*").alias("records"), F.count_if(F.col(CODE) == "A").alias("acquisitions"))
     )
 
 
@@ -70,7 +71,7 @@ def predict_missing_code(warehouse: Warehouse, held_out_from: date) -> Outcome:
     described = materialize(describe(warehouse.records.read()))
     held_out = F.col("loaded_at").cast("date") >= held_out_from
     model = warehouse.publish_table(MODEL, train(described.where(~held_out)))
-    wanted = F.col(CODE).isNull() | (held_out & F.col(CODE).isin("A", "D"))
+    wanted = F.isnull(CODE) | (held_out & F.col(CODE).isin("A", "D"))
     rate = base_rate(model)
     scored = score(described.where(wanted), model, rate)
     errors = probability_errors(scored, F.col(CODE) == "A", "probability_a", rate)

@@ -28,10 +28,10 @@ HORIZON_DAYS = 30
 PRIOR_DAYS = 30
 
 
-def describe(records: DataFrame, as_of: date, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:
+def describe(
+    records: DataFrame, as_of: date, limits: Thresholds = DEFAULTS.thresholds
+) -> DataFrame:
     """(date, symbol, repeated, features) per cluster; `repeated` is null while it is unknown."""
-    days = materialize(stock_days(records, limits))
-    observed = F.datediff("date", days.agg(F.min("date")).scalar())
     history = Window.partitionBy("symbol").orderBy("date")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -39,27 +39,40 @@ def describe(records: DataFrame, as_of: date, limits: Thresholds = DEFAULTS.thre
         return F.log1p(count.over(earlier) * HORIZON_DAYS / (F.col("observed") + PRIOR_DAYS))
 
     is_cluster = F.col("admitted_rows") > 0
-    features = F.array(log_rate(F.count_if(is_cluster)), log_rate(F.count("*")), F.log("admitted_rows"))
-    clusters = days.withColumn("observed", observed).withColumn("features", features).where(is_cluster)
+    features = [log_rate(F.count_if(is_cluster)), log_rate(F.count("*")), F.log("admitted_rows")]
     wait = F.datediff(F.lead("date").over(history), "date")
     settled = F.col("date") <= as_of - timedelta(days=HORIZON_DAYS)
     repeated = F.when(settled, F.coalesce(wait <= HORIZON_DAYS, F.lit(False)))
-    return clusters.select(*STOCK_DAY, repeated.alias("repeated"), "features")
+
+    days = materialize(stock_days(records, limits))
+    return (
+        days.withColumn("observed", F.datediff("date", days.agg(F.min("date")).scalar()))
+        .withColumn("features", F.array(*features))
+        .where(is_cluster)
+        .select(*STOCK_DAY, repeated.alias("repeated"), "features")
+    )
 
 
 def train(described: DataFrame) -> DataFrame:
     """The model as one row, fitted to the described clusters whose outcome is known."""
-    labelled = described.where(F.col("repeated").isNotNull()).select(
+    labelled = described.where(F.isnotnull("repeated")).select(
         F.col("repeated").cast("double").alias("label"),
         array_to_vector(F.col("features")).alias("features"),
     )
-    model, rate = (UNINFORMED, 0.0, []), labelled.agg(F.avg("label")).first()[0]
-    if rate is not None:
+    rate = labelled.agg(F.avg("label")).first()[0]
+    if rate is None:
+        model = (UNINFORMED, 0.0, [])
+    else:
         fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
         model = (rate, fitted.intercept, fitted.coefficients.toArray().tolist())
     return small_table(described.sparkSession, [model], MODEL_COLUMNS)
 
 
+def saved_model(warehouse: Warehouse) -> Row:
+    """The model that the last training run saved, for `score` to use on later clusters."""
+    return warehouse.read_export(MODEL, MODEL_COLUMNS).first()
+
+
 def score(described: DataFrame, model: Row) -> DataFrame:
     """(date, symbol, repeated, probability) of each described cluster."""
     terms = (weight * F.col("features")[n] for n, weight in enumerate(model.weights))
@@ -76,7 +89,8 @@ def predict_repeat_cluster(
     """
     described = materialize(describe(warehouse.records.read(), as_of, limits))
     early = F.col("date") < held_out_from - timedelta(days=HORIZON_DAYS)
-    model = warehouse.publish_table(MODEL, train(described.where(early))).first()
+    warehouse.publish_table(MODEL, train(described.where(early)))
+    model = saved_model(warehouse)
     scored = score(described.where(F.col("date") >= held_out_from), model)
     errors = probability_errors(scored, F.col("repeated"), "probability", model.base_rate)
     return Outcome(scored, warehouse.report("predict_repeat_cluster", **errors))

@@ -76,11 +76,14 @@ def score(days: DataFrame, routines: DataFrame) -> DataFrame:
     )
 
 
-def unusual_cluster_scores(warehouse: Warehouse, limits: Thresholds = DEFAULTS.thresholds) -> Outcome:
+def unusual_cluster_scores(
+    warehouse: Warehouse, limits: Thresholds = DEFAULTS.thresholds
+) -> Outcome:
     """Learn and save every stock's routine, and score all clusters against it."""
     days = materialize(describe(warehouse.records.read(), limits))
     scored = score(days, warehouse.publish_table(MODEL, train(days)))
-    return Outcome(scored, warehouse.report("unusual_cluster_scores", model=warehouse.export(MODEL)))
+    figures = warehouse.report("unusual_cluster_scores", model=warehouse.export(MODEL))
+    return Outcome(scored, figures)
 
 
 def _distance(trait: str, market: Row) -> Column:

@@ -32,24 +32,25 @@ def align_by_position(resolved: DataFrame, filings: Ordering) -> DataFrame:
     `orphan_value` (a value before any label), `no_section` (shares before any heading) or
     `short_list` (fewer prices, codes or holdings than share counts).
     """
-    present = {field: value_of(label).isNotNull() for field, label in FIELD_LABELS.items()}
+    in_list = {field: F.col("field") == field for field in FIELD_LABELS}
     counted = filings.scan(
-        resolved, **{f"_{f}_seen": sum_before(is_set.cast("int")) for f, is_set in present.items()}
+        _field_rows(resolved),
+        **{f"_{field}_seen": sum_before(test.cast("int")) for field, test in in_list.items()},
     )
-    place_in_list = [F.when(is_set, F.col(f"_{f}_seen")) for f, is_set in present.items()]
-    slots = _gather(counted, filings, F.coalesce(*place_in_list))
+    places = [F.when(test, F.col(f"_{field}_seen")) for field, test in in_list.items()]
+    slots = _gather(counted, filings, transaction=F.coalesce(*places))
 
-    traded = F.col("shares").isNotNull()
-    incomplete = F.col("price").isNull() | F.col("code").isNull() | F.col("owned").isNull()
+    traded = F.isnotnull("shares")
+    incomplete = F.isnull("price") | F.isnull("code") | F.isnull("owned")
     judged = filings.scan(
         slots,
         symbol=overall(F.max, F.col("symbol")),
         orphan_value=overall(F.max, F.col("orphan_value")),
-        no_section=overall(F.max, traded & F.col("section").isNull()),
+        no_section=overall(F.max, traded & F.isnull("section")),
         short_list=overall(F.max, traded & incomplete),
     )
     problems = [F.when(F.col(name), name) for name in ("orphan_value", "no_section", "short_list")]
-    return _transactions(judged, filings, F.coalesce(*problems))
+    return _transactions(judged, filings, problem=F.coalesce(*problems))
 
 
 def align_by_block(resolved: DataFrame, filings: Ordering) -> DataFrame:
@@ -58,13 +59,13 @@ def align_by_block(resolved: DataFrame, filings: Ordering) -> DataFrame:
     Footnotes and holdings cannot shift values onto another transaction, and no filing has a
     `problem`. A value that a transaction lacks is null.
     """
-    in_transaction = F.col("section").isin(TRANSACTION_SECTIONS)
-    opens = F.when(in_transaction & value_of(labels.SHARES_LABEL).isNotNull(), 1).otherwise(0)
-    counted = filings.scan(resolved, _opened=sum_before(opens))
+    in_transaction = F.isnotnull("field") & F.col("section").isin(TRANSACTION_SECTIONS)
+    opens = F.when(in_transaction & (F.col("field") == "shares"), 1).otherwise(0)
+    counted = filings.scan(_field_rows(resolved), _opened=sum_before(opens))
     block = F.col("_opened") + opens - 1
-    slots = _gather(counted, filings, F.when(in_transaction & (block >= 0), block))
+    slots = _gather(counted, filings, transaction=F.when(in_transaction & (block >= 0), block))
     named = filings.scan(slots, symbol=overall(F.max, F.col("symbol")))
-    return _transactions(named, filings, F.lit(None).cast("string"))
+    return _transactions(named, filings, problem=F.lit(None).cast("string"))
 
 
 ALIGNMENTS = {"position": align_by_position, "block": align_by_block}
@@ -72,12 +73,12 @@ ALIGNMENTS = {"position": align_by_position, "block": align_by_block}
 
 def accepted(transactions: DataFrame) -> DataFrame:
     """The transactions of filings without a problem."""
-    return transactions.where(F.col("problem").isNull()).drop("problem")
+    return transactions.where(F.isnull("problem")).drop("problem")
 
 
 def rejected_filings(transactions: DataFrame) -> DataFrame:
     """One reject per filing with a problem."""
-    failed = transactions.where(F.col("problem").isNotNull() & (F.col("txn_pos") == 0))
+    failed = transactions.where(F.isnotnull("problem") & (F.col("txn_pos") == 0))
     stage = F.when(F.col("problem") == "no_capture", "fetch").otherwise("parse")
     return as_rejects(failed, stage, F.col("problem"))
 
@@ -89,10 +90,15 @@ def alignment_differences(resolved: DataFrame, filings: Ordering) -> DataFrame:
         accepted(align(resolved, filings)).select(*keys, F.struct(*FIELDS).alias(name))
         for name, align in ALIGNMENTS.items()
     )
-    counts = by_position.join(by_block, keys, "full").groupBy(*filings.keys).agg(
-        F.count("position").cast("int").alias("position_rows"),
-        F.count("block").cast("int").alias("block_rows"),
-        F.count_if(~F.col("position").eqNullSafe(F.col("block"))).cast("int").alias("differing_rows"),
+    differs = ~F.col("position").eqNullSafe(F.col("block"))
+    counts = (
+        by_position.join(by_block, keys, "full")
+        .groupBy(*filings.keys)
+        .agg(
+            F.count("position").cast("int").alias("position_rows"),
+            F.count("block").cast("int").alias("block_rows"),
+            F.count_if(differs).cast("int").alias("differing_rows"),
+        )
     )
     verdict = (
         F.when(F.col("position_rows") == 0, "rejected")
@@ -116,11 +122,21 @@ def footnote_prices(transactions: DataFrame, label_rows: DataFrame) -> DataFrame
     return join_per_key(marked, footnotes, ["url", "footnote_id"], "left")
 
 
+def _field_rows(resolved: DataFrame) -> DataFrame:
+    """The few rows that alignment needs, each with the `field` that its value fills, if any.
+
+    A filing's leading rows stay, since they hold any orphan value and keep the filing present.
+    """
+    fills = [F.when(F.isnotnull(value_of(label)), field) for field, label in FIELD_LABELS.items()]
+    needed = F.isnotnull("field") | (F.col("resolved") == labels.SYMBOL_LABEL) | F.col("leading")
+    return resolved.withColumn("field", F.coalesce(*fills)).where(needed).drop("label", "leading")
+
+
 def _gather(rows: DataFrame, filings: Ordering, transaction: Column) -> DataFrame:
     """One row per transaction number. Slot 0 also gathers what belongs to the whole filing."""
 
-    def last(column: str, label: str) -> Column:
-        counts = F.col("_transaction").isNotNull() & value_of(label).isNotNull()
+    def last(column: str, field: str) -> Column:
+        counts = F.isnotnull("_transaction") & (F.col("field") == field)
         return F.max_by(column, F.when(counts, F.col("pos")))
 
     slot = F.coalesce("_transaction", F.lit(0)).cast("int")
@@ -130,16 +146,16 @@ def _gather(rows: DataFrame, filings: Ordering, transaction: Column) -> DataFram
         .agg(
             F.min("pos").alias("pos"),
             lookup_label(labels.SYMBOL_LABEL).alias("symbol"),
-            F.max(F.col("resolved").isNull()).alias("orphan_value"),
-            last("section", labels.SHARES_LABEL).alias("section"),
-            *[last("value", label).alias(field) for field, label in FIELD_LABELS.items()],
+            F.max(F.isnull("resolved")).alias("orphan_value"),
+            last("section", "shares").alias("section"),
+            *[last("value", field).alias(field) for field in FIELD_LABELS],
         )
     )
 
 
 def _transactions(slots: DataFrame, filings: Ordering, problem: Column) -> DataFrame:
     """Drop surplus slots, and blank the one slot of a filing without shares as its placeholder."""
-    traded = F.col("shares").isNotNull()
+    traded = F.isnotnull("shares")
     return slots.where(traded | (F.col("txn_pos") == 0)).select(
         *filings.keys,
         "txn_pos",

@@ -70,7 +70,7 @@ def apply_quotes(records: DataFrame, winners: DataFrame, source: str) -> DataFra
 
 def enrichment_outcome() -> Column:
     """What `apply_quotes` has done to a record: `kept`, `enriched`, `cap_only` or `unmatched`."""
-    quoted = F.col("quote_source").isNotNull()
+    quoted = F.isnotnull("quote_source")
     return (
         F.when(quoted & is_waiting(), "cap_only")
         .when(quoted, "enriched")

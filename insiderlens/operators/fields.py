@@ -1,49 +1,28 @@
-"""User-defined fields: settings that say which columns to extract from pages, and how."""
+"""User-defined fields: settings that say which columns to extract from pages, and how.
+
+Users may name a field anything. So fields are computed under the names `field_0`, `field_1` and
+so on, and get their own names only in the last step.
+"""
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.functions import text
 from insiderlens.functions.dates import reformat_date
 from insiderlens.operators import pages
-from insiderlens.operators.filings import counted_attempts, resolve_page_rows
-from insiderlens.operators.labels import lookup_label
-from insiderlens.session import materialize
-from insiderlens.settings import DEFAULTS, FieldSpec, IngestSettings, Selector
-
-PAGE_KINDS = ("url", "fixed", "html")
-FILING_KINDS = (*PAGE_KINDS, "lookup")
+from insiderlens.operators.field_specs import FILING_KINDS, PAGE_KINDS, require_valid
+from insiderlens.operators.filings import counted_attempts, explode_label_rows
+from insiderlens.operators.labels import lookup_label, resolve_labels
+from insiderlens.operators.ordered import Ordering
+from insiderlens.settings import DEFAULTS, FieldSpec, IngestSettings
 
 # Words that stand for characters which are hard to write in a settings table.
 DELIMITER_WORDS = {"space": " ", "newline": "\n"}
 JOINER_WORDS = {"space": " "}
 
 
-def specs_from_table(field_specs: DataFrame, page_kind: str) -> list[FieldSpec]:
-    """The specs for one kind of page, sorted by name. Each row describes one output column."""
-    rows = field_specs.where(F.col("page_kind") == page_kind).collect()
-    return sorted(map(_spec_from_row, rows), key=lambda spec: spec.name)
-
-
-def find_problems(
-    spark: SparkSession, specs: Sequence[FieldSpec], kinds: Sequence[str]
-) -> dict[str, str]:
-    """Why specs cannot be used, by name: `unknown_kind` or `invalid_expression`."""
-    problems = {}
-    for spec in specs:
-        selector = spec.selector
-        patterns = (selector.pattern, selector.href, text.any_of(spec.remove_chars), spec.remove_string)
-        if spec.kind not in kinds:
-            problems[spec.name] = "unknown_kind"
-        elif spec.kind == "html" and not all(_compiles(spark, p) for p in patterns if p):
-            problems[spec.name] = "invalid_expression"
-    return problems
-
-
 def clean(texts: Column, spec: FieldSpec) -> Column:
     """Turn the texts of the selected elements into the field's value."""
     value = text.concat_matches(texts)
@@ -51,15 +30,18 @@ def clean(texts: Column, spec: FieldSpec) -> Column:
         delimiter = DELIMITER_WORDS.get(spec.delimiter, spec.delimiter)
         joiner = JOINER_WORDS.get(spec.join_char, spec.join_char)
         value = text.split_pick_join(value, delimiter, spec.indexes, joiner)
-    value = text.strip_non_ascii(text.remove_patterns(value, spec.remove_chars, spec.remove_string))
+    value = text.remove_patterns(value, spec.remove_chars, spec.remove_string)
+    value = text.strip_non_ascii(value)
     if spec.date_format:
         value = F.coalesce(reformat_date(value, spec.date_format), F.lit(""))
     return value
 
 
-def extract_fields(captures: DataFrame, specs: Sequence[FieldSpec], keep: Sequence[str]) -> DataFrame:
+def extract_fields(
+    captures: DataFrame, specs: Sequence[FieldSpec], keep: Sequence[str]
+) -> DataFrame:
     """One row per page: the columns `keep`, then one column per spec, in their order."""
-    _require_valid(captures.sparkSession, specs, PAGE_KINDS)
+    require_valid(captures.sparkSession, specs, PAGE_KINDS)
     needed = captures.select(*dict.fromkeys([*keep, "url"]), "html")
     parsed = pages.read_pages(needed, **_extractions(specs))
     values = [_page_value(number, spec) for number, spec in enumerate(specs)]
@@ -73,81 +55,54 @@ def extract_filing_fields(
 
     A list lookup is an array of (section, value).
     """
-    _require_valid(captures.sparkSession, specs, FILING_KINDS)
+    require_valid(captures.sparkSession, specs, FILING_KINDS)
+    on_page, lookups = [], []
+    for number, spec in enumerate(specs):
+        if spec.kind == "lookup":
+            lookups.append(lookup_label(spec.value, spec.as_list).alias(f"field_{number}"))
+        else:
+            on_page.append(_page_value(number, spec))
+
     parsed = pages.read_pages(
         counted_attempts(captures, layout),
         ready=pages.presence_of(layout.published),
         rows=pages.label_rows_of(layout.row, layout.cell),
         **_extractions(specs),
     )
-    on_page = [_page_value(n, spec) for n, spec in enumerate(specs) if spec.kind != "lookup"]
-    lookups = [
-        lookup_label(spec.value, spec.as_list).alias(f"field_{number}")
-        for number, spec in enumerate(specs)
-        if spec.kind == "lookup"
-    ]
-    chosen = pages.first_ready(parsed, ["url"], F.col("ready")).select("url", "rows", *on_page)
-    if lookups:
-        chosen = materialize(chosen)
-        resolved, _ = resolve_page_rows(chosen.select("url", "rows"))
-        chosen = chosen.join(resolved.groupBy("url").agg(*lookups), "url")
-    values = [f"field_{number}" for number in range(len(specs))]
-    return chosen.select("url", *values).toDF(*_column_names(["url"], specs))
+    chosen = pages.first_ready(parsed, ["url"], F.col("ready"))
+    # The page's own values ride on its first label row, so no join has to bring them back.
+    label_rows = explode_label_rows(chosen.select("url", "rows", F.struct(*on_page).alias("page")))
+    label_rows = label_rows.withColumn("page", F.when(F.col("pos") == 0, F.col("page")))
+    filings = (
+        resolve_labels(label_rows, Ordering(["url"], "pos"))
+        .groupBy("url")
+        .agg(F.first("page", ignorenulls=True).alias("page"), *lookups)
+        .select("*", "page.*")
+    )
+    return filings.select("url", *_numbered_names(specs)).toDF(*_column_names(["url"], specs))
 
 
 def one_row_per_value(fields: DataFrame, key: str, specs: Sequence[FieldSpec]) -> DataFrame:
     """Unpivot extracted fields to (key, field_name, item_pos, section, value)."""
-    numbered = fields.toDF(key, *[f"field_{number}" for number in range(len(specs))])
 
-    def items(number: int, spec: FieldSpec) -> Column:
-        value = F.col(f"field_{number}")
+    def items(column: str, spec: FieldSpec) -> Column:
         if spec.kind == "lookup" and spec.as_list:
-            return value
-        return F.array(F.struct(F.lit(None).cast("string").alias("section"), value.alias("value")))
-
-    by_name = F.map_from_arrays(
-        F.array(*[F.lit(spec.name) for spec in specs]).cast("array<string>"),
-        F.array(*[items(number, spec) for number, spec in enumerate(specs)]).cast(
-            "array<array<struct<section: string, value: string>>>"
-        ),
-    )
+            return F.col(column)
+        no_section = F.lit(None).cast("string").alias("section")
+        return F.array(F.struct(no_section, F.col(column).alias("value")))
+
+    columns = _numbered_names(specs)
+    names = F.lit([spec.name for spec in specs]).cast("array<string>")
+    lists = F.array(*map(items, columns, specs))
+    typed_lists = lists.cast("array<array<struct<section: string, value: string>>>")
     return (
-        numbered.select(key, F.explode(by_name).alias("field_name", "items"))
+        fields.toDF(key, *columns)
+        .select(key, F.explode(F.map_from_arrays(names, typed_lists)).alias("field_name", "items"))
         .select(key, "field_name", F.posexplode("items").alias("item_pos", "item"))
         .select(key, "field_name", "item_pos", "item.*")
     )
 
 
-def _spec_from_row(row: Row) -> FieldSpec:
-    selector = [row[name] or "" for name in ("tag", "att_key", "att_val", "pattern", "href")]
-    return FieldSpec(
-        name=row.field_name,
-        kind=row.kind or "html",
-        selector=Selector(*selector),
-        value=row.value or "",
-        as_list=bool(row.as_list),
-        delimiter=row.delimiter or "",
-        indexes=tuple(row.indexes or ()),
-        join_char=row.join_char or "",
-        remove_chars=tuple(filter(None, row.remove_chars or ())),
-        remove_string=row.remove_string or "",
-    )
-
-
-def _compiles(spark: SparkSession, pattern: str) -> bool:
-    """Ask the engine that will run the expression; Python's own differs in what it accepts."""
-    try:
-        getattr(spark.sparkContext._jvm, "java.util.regex.Pattern").compile(text.user_pattern(pattern))
-    except (IllegalArgumentException, Py4JJavaError):
-        return False
-    return True
-
-
-def _require_valid(spark: SparkSession, specs: Sequence[FieldSpec], kinds: Sequence[str]) -> None:
-    if problems := find_problems(spark, specs, kinds):
-        raise ValueError(f"unusable field specs: {problems}")
-
-
 def _extractions(specs: Sequence[FieldSpec]) -> dict[str, pages.Extraction]:
     return {
         f"texts_{number}": pages.texts_of(spec.selector)
@@ -159,11 +114,17 @@ def _extractions(specs: Sequence[FieldSpec]) -> dict[str, pages.Extraction]:
 def _page_value(number: int, spec: FieldSpec) -> Column:
     if spec.kind == "html":
         value = clean(F.col(f"texts_{number}"), spec)
+    elif spec.kind == "url":
+        value = F.col("url")
     else:
-        value = F.col("url") if spec.kind == "url" else F.lit(spec.value)
+        value = F.lit(spec.value)
     return value.alias(f"field_{number}")
 
 
+def _numbered_names(specs: Sequence[FieldSpec]) -> list[str]:
+    return [f"field_{number}" for number in range(len(specs))]
+
+
 def _column_names(keep: Sequence[str], specs: Sequence[FieldSpec]) -> list[str]:
     """Spark ignores case in column names, so a name that is taken gets underscores appended."""
     names = list(keep)

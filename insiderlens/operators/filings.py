@@ -7,7 +7,7 @@ from insiderlens.functions.dates import to_iso_date
 from insiderlens.functions.numbers import to_amount
 from insiderlens.functions.text import concat_matches
 from insiderlens.operators import pages
-from insiderlens.operators.alignment import ALIGNMENTS
+from insiderlens.operators.alignment import ALIGNMENTS, FIELDS
 from insiderlens.operators.labels import resolve_labels
 from insiderlens.operators.ordered import Ordering
 from insiderlens.schemas import CODE, LONG, OWNED, PRICE, SECTION, SHARES
@@ -40,17 +40,17 @@ def extract_label_rows(captures: DataFrame, layout: IngestSettings = DEFAULTS.in
     return rows.select("capture_id", "pos", "row.*")
 
 
-def resolve_page_rows(chosen: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Explode and resolve the array `rows` of one page per filing; its other columns are keys.
+def explode_label_rows(chosen: DataFrame) -> DataFrame:
+    """Replace the array `rows` of one page per filing by rows of (pos, label, value).
 
     A filing's rows come out of a single value, so they fit into one task and need no further
     shuffle. A page without rows gets one empty row, which keeps it in the result.
     """
-    filings = Ordering([name for name in chosen.columns if name != "rows"], "pos")
+    others = [name for name in chosen.columns if name != "rows"]
     blank = F.struct(F.lit("").alias("label"), F.lit(None).cast("string").alias("value"))
     page_rows = F.when(F.size("rows") > 0, F.col("rows")).otherwise(F.array(blank))
-    rows = chosen.select(*filings.keys, F.posexplode(page_rows).alias("pos", "row"))
-    return resolve_labels(rows.select(*filings.keys, "pos", "row.*"), filings), filings
+    rows = chosen.select(*others, F.posexplode(page_rows).alias("pos", "row"))
+    return rows.select(*others, "pos", "row.*")
 
 
 def read_filings(
@@ -61,26 +61,10 @@ def read_filings(
     Only the captures of wanted filings are parsed, each once. Every wanted filing gives at least
     one row; `problem` is `no_capture`, one of the alignment's problems, or null.
     """
-    if layout.alignment not in ALIGNMENTS:
-        raise ValueError(f"alignment must be one of {list(ALIGNMENTS)}, not {layout.alignment!r}")
-    parsed = pages.read_pages(
-        pages.attach_pages(wanted, counted_attempts(captures, layout)),
-        published=pages.texts_of(layout.published),
-        rows=pages.label_rows_of(layout.row, layout.cell),
-    )
-    attempts = parsed.select(
-        "url",
-        pages.attempt_preference(F.size("published") > 0).alias("preference"),
-        F.struct(to_iso_date(concat_matches(F.col("published"))).alias("date"), "rows").alias("page"),
-    )
-    # One aggregate both chooses the page and reunites it with its place in the queue.
-    chosen = (
-        attempts.unionByName(wanted.select("url", "first_line_no"), allowMissingColumns=True)
-        .groupBy("url")
-        .agg(F.min("first_line_no").alias("first_line_no"), F.min_by("page", "preference").alias("page"))
-        .select("url", "first_line_no", F.col("page").isNull().alias("uncaptured"), "page.*")
-    )
-    transactions = ALIGNMENTS[layout.alignment](*resolve_page_rows(chosen))
+    chosen = _choose_pages(wanted, captures, layout)
+    filings = Ordering(["url", "first_line_no", "date", "uncaptured"], "pos")
+    resolved = resolve_labels(explode_label_rows(chosen), filings)
+    transactions = ALIGNMENTS[layout.alignment](resolved, filings)
     problem = F.when(F.col("uncaptured"), "no_capture").otherwise(F.col("problem"))
     return transactions.withColumn("problem", problem).drop("uncaptured")
 
@@ -105,4 +89,29 @@ def project_records(transactions: DataFrame) -> DataFrame:
         "market_cap": F.lit(0).cast(LONG),
         "average_volume": F.lit(0).cast(LONG),
     }
-    return transactions.withColumns(typed).drop("shares", "code", "price", "owned", "section")
+    return transactions.withColumns(typed).drop(*FIELDS)
+
+
+def _choose_pages(wanted: DataFrame, captures: DataFrame, layout: IngestSettings) -> DataFrame:
+    """Per wanted filing: the `date` and label `rows` of its chosen page, unless `uncaptured`."""
+    parsed = pages.read_pages(
+        pages.attach_pages(wanted, counted_attempts(captures, layout)),
+        published=pages.texts_of(layout.published),
+        rows=pages.label_rows_of(layout.row, layout.cell),
+    )
+    published_on = to_iso_date(concat_matches(F.col("published")))
+    attempts = parsed.select(
+        "url",
+        pages.attempt_preference(ready=F.size("published") > 0).alias("preference"),
+        F.struct(published_on.alias("date"), "rows").alias("page"),
+    )
+    # One aggregate both chooses the page and reunites it with its place in the queue.
+    return (
+        attempts.unionByName(wanted.select("url", "first_line_no"), allowMissingColumns=True)
+        .groupBy("url")
+        .agg(
+            F.min("first_line_no").alias("first_line_no"),
+            F.min_by("page", "preference").alias("page"),
+        )
+        .select("url", "first_line_no", F.isnull("page").alias("uncaptured"), "page.*")
+    )

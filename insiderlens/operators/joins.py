@@ -11,25 +11,27 @@ def join_per_key(
 ) -> DataFrame:
     """Join `rows` with a table that has one row per key. Null keys match each other.
 
-    Adaptive execution broadcasts `per_key` if its measured size allows, and otherwise splits the
+    Spark broadcasts `per_key` if its size allows, and otherwise adaptive execution splits the
     partitions of hot keys. It can only split a join that shuffles both sides itself, whereas a
     plain equi-join would reuse the partitioning of the aggregate behind `per_key`. The null-safe
     comparison gives the join keys of its own, and so keeps splitting possible.
     """
     aliases = {key: f"_joined_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def keys_in_both(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of `stored` that also occur in `rows`.
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys occur in `other`, which may repeat them freely."""
+    return join_per_key(rows, other.select(*keys).distinct(), keys, "left_semi")
 
-    With few `rows`, as in a daily run, the large stored table is scanned but not shuffled.
-    """
-    wanted = rows.select(*keys).distinct()
-    return join_per_key(stored.select(*keys), wanted, keys, "left_semi").distinct()
+
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys do not occur in `other`, which may repeat them freely."""
+    return join_per_key(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose keys do not occur in `stored`. It reads `rows` twice."""
-    return join_per_key(rows, keys_in_both(rows, stored, keys), keys, "left_anti")
+def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`: whether the row's keys occur in `other`."""
+    known = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return join_per_key(rows, known, keys, "left").fillna(False, name)

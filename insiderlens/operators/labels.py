@@ -1,13 +1,19 @@
 """The label and value rows of a filing, whose meaning depends on the rows before them.
 
-All functions take rows of (pos, label, value) and an `Ordering` whose keys identify the filing.
+The functions take rows of (pos, label, value) and an `Ordering` whose keys identify the filing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.functions.text import values_in_order
-from insiderlens.operators.ordered import Ordering, carried_forward
+from insiderlens.operators.ordered import (
+    Calculation,
+    Ordering,
+    carried_forward,
+    per_group,
+    sum_before,
+)
 
 # Labels as the filing pages print them.
 PERIOD_LABEL = "Period Of Report"
@@ -16,6 +22,7 @@ OWNER_LABEL = "Owner Id"
 ROLE_LABEL = "Owner Role"
 TRANSACTION_HEADINGS = ("Non Derivative Transaction", "Derivative Transaction")
 HOLDING_HEADINGS = ("Non Derivative Holding", "Derivative Holding")
+TRADE_DATE_LABEL = "Transaction Date"
 SHARES_LABEL = "Transaction Shares"
 PRICE_LABEL = "Transaction Price Per Share"
 CODE_LABEL = "Transaction Acquired Disposed Code"
@@ -33,11 +40,13 @@ def resolve_labels(rows: DataFrame, filings: Ordering) -> DataFrame:
 
     A `Value` row belongs to the label before it. The id of a footnote right after a share count
     stands in for the price, and a holding given in money counts as the holding. The rows that
-    merely announce a footnote affect no others and lose their value; `without_marks` drops them.
+    merely announce a footnote affect no others and lose their value.
+
+    Also adds `leading`, which is true up to a filing's first label and so on at least one row.
     """
     label = F.col("label")
     is_heading = label.isin(*TRANSACTION_HEADINGS, *HOLDING_HEADINGS)
-    heading = F.when(is_heading, F.translate(label, " ", "_"))
+    heading = F.when(is_heading, F.replace(label, F.lit(" "), F.lit("_")))
     printed_label = F.when(~label.isin(VALUE_LABEL, MARK_LABEL), label)
     own_label = (
         F.when((label == MARK_ID_LABEL) & (F.col("_label_before") == SHARES_LABEL), PRICE_LABEL)
@@ -48,25 +57,29 @@ def resolve_labels(rows: DataFrame, filings: Ordering) -> DataFrame:
     in_context = filings.scan(
         rows, section=carried_forward(heading), _label_before=carried_forward(printed_label)
     )
+    inheriting = filings.scan(in_context, resolved=carried_forward(own_label))
     settled = {
         "value": F.when(label != MARK_LABEL, F.col("value")),
         "section": F.coalesce(heading, "section"),
         "resolved": F.coalesce(own_label, F.when(label == MARK_LABEL, label), "resolved"),
+        "leading": F.isnull("_label_before"),
     }
-    inheriting = filings.scan(in_context, resolved=carried_forward(own_label))
     return inheriting.withColumns(settled).drop("_label_before")
 
 
-def without_marks(resolved: DataFrame) -> DataFrame:
-    """Resolved rows without those that merely announce a footnote."""
-    return resolved.where(F.col("label") != MARK_LABEL)
+def per_filing(label_rows: DataFrame, calculate: Calculation) -> DataFrame:
+    """Run `calculate` on the resolved rows of a table keyed by `url`. Repeated rows count once."""
+
+    def resolve_and_calculate(rows: DataFrame, filings: Ordering) -> DataFrame:
+        return calculate(resolve_labels(rows.distinct(), filings), filings)
 
+    return per_group(label_rows, ["url"], "pos", resolve_and_calculate)
 
-def resolve_stored_rows(label_rows: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Resolve a table of label rows, keyed by `url`, in which repeated rows count once."""
-    filings = Ordering.fit(label_rows, ["url"], "pos")
-    distinct = filings.prepare(label_rows, lambda rows: rows.distinct())
-    return resolve_labels(distinct, filings), filings
+
+def without_marks(resolved: DataFrame, filings: Ordering) -> DataFrame:
+    """The resolved rows, without those that merely announce a footnote."""
+    kept = resolved.where(F.col("label") != MARK_LABEL)
+    return kept.select(*filings.keys, "pos", "label", "value", "section", "resolved")
 
 
 def value_of(label: str) -> Column:
@@ -79,6 +92,13 @@ def tag_with_section(value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct("section", value.alias("value")))
 
 
+def tagged_shares(resolved: DataFrame, filings: Ordering) -> DataFrame:
+    """The share counts of each filing as (item_pos, section, value), numbered in page order."""
+    tagged = resolved.withColumn("item", tag_with_section(value_of(SHARES_LABEL)))
+    numbered = filings.scan(tagged.where(F.isnotnull("item")), item_pos=sum_before(F.lit(1)))
+    return numbered.select(*filings.keys, F.col("item_pos").cast("int"), "item.*")
+
+
 def lookup_label(label: str, as_list: bool = False) -> Column:
     """Aggregate over a filing's resolved rows: the values of `label` in page order.
 
@@ -91,7 +111,7 @@ def lookup_label(label: str, as_list: bool = False) -> Column:
 
 def collect_label_values(resolved: DataFrame, filings: Ordering) -> DataFrame:
     """One row per filing and resolved label, with its values in page order."""
-    valued = resolved.where(F.col("value").isNotNull() & F.col("resolved").isNotNull())
+    valued = resolved.where(F.isnotnull("value") & F.isnotnull("resolved"))
     lists = valued.groupBy(*filings.keys, F.col("resolved").alias("label")).agg(
         values_in_order("pos", F.col("value")).alias("label_values")
     )

@@ -33,7 +33,7 @@ def extract_row_links(
     first_linked = F.array_position(F.transform("cells", lambda c: c["href"].isNotNull()), True) - 1
     return (
         _cells(captures, layout, first_linked=first_linked)
-        .where(F.col("cell.href").isNotNull())
+        .where(F.isnotnull("cell.href"))
         .select(
             "capture_id",
             "row_pos",
@@ -63,13 +63,13 @@ def read_polls(
     """
     attempts = attach_pages(feeds, captures.where(F.col("attempt") <= layout.max_attempts))
     parsed = read_pages(attempts, table=table_of(layout.table))
-    polls = first_ready(parsed, ["url", "polled_at"], F.col("table").isNotNull())
+    polls = first_ready(parsed, ["url", "polled_at"], F.isnotnull("table"))
     date_column = F.array_position("table.header", layout.date_header).cast("int")
     rows = polls.select(
         F.col("url").alias("feed_url"),
         "polled_at",
         "capture_id",
-        F.when(F.col("table").isNull(), "no_table")
+        F.when(F.isnull("table"), "no_table")
         .when(F.coalesce(date_column, F.lit(0)) == 0, "no_date_header")
         .alias("problem"),
         date_column.alias("date_column"),
@@ -77,7 +77,7 @@ def read_polls(
     )
     date_cell = F.get("cells", F.col("date_column") - 1)["text"]
     link = _row_link(F.col("cells"))
-    return rows.where(F.col("problem").isNotNull() | F.col("row_pos").isNotNull()).select(
+    return rows.where(F.isnotnull("problem") | F.isnotnull("row_pos")).select(
         "feed_url",
         "polled_at",
         "capture_id",
@@ -90,12 +90,12 @@ def read_polls(
 
 def listed_filings(polls: DataFrame) -> DataFrame:
     """The rows of `read_polls` that name a filing."""
-    return polls.where(F.col("problem").isNull()).drop("problem")
+    return polls.where(F.isnull("problem")).drop("problem")
 
 
 def poll_rejects(polls: DataFrame) -> DataFrame:
     """The problems found by `read_polls`, under the address of their feed."""
-    failed = polls.where(F.col("problem").isNotNull())
+    failed = polls.where(F.isnotnull("problem"))
     return as_rejects(failed, "discover", F.col("problem"), url=F.col("feed_url"))
 
 

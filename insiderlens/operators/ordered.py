@@ -1,26 +1,29 @@
 """Order-dependent calculations on groups of any size.
 
-A window function sends each group to one task. Here a group that is too large for that is cut
-into ranges of its order column. Each range is a window of its own, and a second window over one
-summary row per range supplies what the other ranges contribute.
+A window function sends each group to one task, which fails when one filing or stock holds a large
+share of the rows. `per_group` therefore sets such groups apart. Ordinary groups get plain windows
+behind a single shuffle. A large group is cut into ranges of its order column: each range is a
+window of its own, and a second window, over one summary row per range, supplies what the other
+ranges contribute.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from insiderlens.operators.ranges import RANGE, range_bounds, with_range
 from insiderlens.session import materialize, shuffle_partitions
 
-MAX_GROUP_ROWS_SETTING = "spark.insiderlens.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+# A group with fewer rows than this is never worth splitting.
+MIN_SPLIT_ROWS_SETTING = "spark.insiderlens.minSplitRows"
+DEFAULT_MIN_SPLIT_ROWS = 10_000
 
-_SAMPLED_ROWS_AT_LIMIT = 50
-_KEY_SLOTS = 1 << 16
+# How many rows of the smallest group worth splitting the size estimate should see.
+_SAMPLED_ROWS = 50
 _RANGES_PER_PARTITION = 4
-_RANGE = "_range"
 
 
 @dataclass(frozen=True)
@@ -34,36 +37,35 @@ class Measure:
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
 
 
 def previous(value: Column) -> Measure:
-    """The `value` of the row before. It must not be null."""
-    return Measure(value, lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
+    """The `value` of the row before. `value` must not be null; wrap it in a struct if it can be."""
+    return Measure(value, lambda column, window: F.lag(column).over(window), F.max_by)
+
+
+def following(value: Column) -> Measure:
+    """The `value` of the next row. `value` must not be null; wrap it in a struct if it can be."""
+    return Measure(value, lambda column, window: F.lead(column).over(window), F.min_by)
 
 
 def carried_forward(value: Column) -> Measure:
     """The last non-null `value` before the row."""
     return Measure(
         value,
-        lambda column, window: F.last(column, ignorenulls=True).over(_before(window)),
-        lambda column, order: F.max_by(column, F.when(column.isNotNull(), order)),
-        F.coalesce,
+        over=lambda column, window: F.last(column, ignorenulls=True).over(_before(window)),
+        summarize=lambda column, order: F.max_by(column, F.when(column.isNotNull(), order)),
     )
 
 
-def following(value: Column) -> Measure:
-    """The `value` of the next row. It must not be null."""
-    return Measure(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
-
-
 def sum_before(value: Column) -> Measure:
     """The sum of `value` over all rows before the row; 0 for the first."""
     return Measure(
         value,
-        lambda column, window: F.coalesce(F.sum(column).over(_before(window)), F.lit(0)),
-        lambda column, order: F.sum(column),
-        lambda inside, outside: inside + F.coalesce(outside, F.lit(0)),
+        over=lambda column, window: F.coalesce(F.sum(column).over(_before(window)), F.lit(0)),
+        summarize=lambda column, order: F.sum(column),
+        merge=lambda inside, outside: inside + outside,
     )
 
 
@@ -72,112 +74,95 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Measure(
         value,
-        lambda column, window: aggregate(column).over(window.rowsBetween(*whole)),
-        lambda column, order: aggregate(column),
-        lambda inside, outside: F.coalesce(outside, inside),
+        over=lambda column, window: aggregate(column).over(window.rowsBetween(*whole)),
+        summarize=lambda column, order: aggregate(column),
+        merge=lambda inside, outside: outside,
     )
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by the non-null `keys` and ordered by a numeric column, unique in a group.
+    """Groups that each fit into a task: rows with equal, non-null `keys`.
 
-    Construct it directly where groups are known to be small, and with `fit` anywhere else.
+    `order` names a numeric column that is unique within a group by the time it is scanned.
     """
 
     keys: Sequence[str]
     order: str
-    large_group_range: Column | None = None
-
-    @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Ordering":
-        """Find the groups of `rows` that exceed `spark.insiderlens.maxGroupRows`, and cut them.
-
-        A sample only decides how the work is divided; it never affects a result. Large groups
-        are remembered by hash slot, so what is collected has a fixed bound.
-        """
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        large = sizes.where(F.col("count") > limit * fraction)
-        slots = large.agg(F.collect_set(slot)).first()[0]
-        if not slots:
-            return cls(keys, order)
-        is_large = slot.isin(slots)
-        ranges = _RANGES_PER_PARTITION * shuffle_partitions(spark)
-        number = range_number(rows.where(is_large), F.col(order), ranges)
-        return cls(keys, order, F.when(is_large, number))
-
-    def within(self, *more_keys: str) -> "Ordering":
+
+    def within(self, *more_keys: str) -> Self:
         """The same order inside subgroups of each group."""
         return replace(self, keys=[*self.keys, *more_keys])
 
-    def prepare(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply `reduce`, an aggregation within groups, in the way that suits later scans.
-
-        If all groups are small, one shuffle by key serves it and every scan. Otherwise it
-        aggregates before its shuffle, and its result is stored because scans read it twice.
-        """
-        if self.large_group_range is None:
-            return reduce(rows.repartition(*self.keys))
-        return materialize(reduce(rows))
-
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if self.large_group_range is None:
-            window = Window.partitionBy(*self.keys).orderBy(self.order)
-            return rows.withColumns({n: m.over(m.value, window) for n, m in measures.items()})
-
-        ranged = rows.withColumn(_RANGE, F.coalesce(self.large_group_range, F.lit(-1)))
-        across = Window.partitionBy(*self.keys).orderBy(_RANGE)
-        outside = (
-            ranged.where(F.col(_RANGE) >= 0)
-            .groupBy(*self.keys, _RANGE)
-            .agg(*[m.summarize(m.value, F.col(self.order)).alias(f"_{n}") for n, m in measures.items()])
-            .withColumns({f"_{n}": m.over(F.col(f"_{n}"), across) for n, m in measures.items()})
+        window = Window.partitionBy(*self.keys).orderBy(self.order)
+        return rows.withColumns(
+            {name: measure.over(measure.value, window) for name, measure in measures.items()}
         )
-        inside = Window.partitionBy(*self.keys, _RANGE).orderBy(self.order)
-        merged = {n: m.merge(m.over(m.value, inside), F.col(f"_{n}")) for n, m in measures.items()}
-        joined = ranged.join(outside, [*self.keys, _RANGE], "left")
-        return joined.withColumns(merged).drop(_RANGE, *[f"_{name}" for name in measures])
-
-
-def range_number(rows: DataFrame, order: Column, ranges: int) -> Column:
-    """Which of up to `ranges` consecutive, about equally full ranges of `order` a row is in."""
-    value, shares = order.cast("double"), [step / ranges for step in range(1, ranges)]
-    values = rows.select(value.alias("value"))
-    cuts = sorted(set(values.approxQuantile("value", shares, 0.1 / ranges))) if shares else []
-    if not cuts:
-        return F.lit(0)
-    bounds = _array_literal(cuts, "double")
-    halvings = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        F.lit(halvings),
-        F.lit(0),
-        lambda low, step: F.when(F.get(bounds, low + step - 1) < value, low + step).otherwise(low),
-    )
 
 
-def number_rows(rows: DataFrame, order: str, name: str, start: int = 0) -> DataFrame:
-    """Number all rows by a unique numeric column, without gaps and without a global window.
+@dataclass(frozen=True)
+class SplitOrdering(Ordering):
+    """Groups of any size, cut into ranges at the `bounds` of their order column."""
+
+    bounds: Sequence[float]
+
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure. The rows are read twice, so they are stored first."""
+        ranged = materialize(with_range(rows, F.col(self.order), self.bounds))
+        across_ranges = Window.partitionBy(*self.keys).orderBy(RANGE)
+        inside_range = Window.partitionBy(*self.keys, RANGE).orderBy(self.order)
+
+        summaries, from_outside, merged = [], {}, {}
+        for name, measure in measures.items():
+            outside = f"_outside_{name}"
+            summaries.append(measure.summarize(measure.value, F.col(self.order)).alias(outside))
+            from_outside[outside] = measure.over(F.col(outside), across_ranges)
+            merged[name] = measure.merge(measure.over(measure.value, inside_range), F.col(outside))
+
+        per_range = ranged.groupBy(*self.keys, RANGE).agg(*summaries).withColumns(from_outside)
+        joined = ranged.join(per_range, [*self.keys, RANGE], "left")
+        return joined.withColumns(merged).drop(RANGE, *from_outside)
+
+
+# A calculation that keeps groups apart, and does its order-dependent steps with `Ordering.scan`.
+Calculation = Callable[[DataFrame, Ordering], DataFrame]
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], order: str, calculate: Calculation
+) -> DataFrame:
+    """Run `calculate` on all groups of `rows`, without giving any task a large group whole."""
+    ordinary = Ordering(keys, order)
+    hashes = _large_group_hashes(rows, keys)
+    if not hashes:
+        return calculate(rows.repartition(*keys), ordinary)
 
-    The result is sorted across and within its partitions, so it can be written in order.
+    is_large = F.xxhash64(*keys).isin(hashes)
+    small, large = rows.where(~is_large), rows.where(is_large)
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    split = SplitOrdering(keys, order, range_bounds(large, F.col(order), ranges))
+    return calculate(small.repartition(*keys), ordinary).unionByName(calculate(large, split))
+
+
+def _large_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The key hashes of the groups that would fill more than half of an average partition.
+
+    There are at most two such groups per partition. Their sizes are estimated from a sample,
+    which only decides how the work is divided and never affects a result.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumn(_RANGE, range_number(rows, F.col(order), partitions))
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(partitions)), initial=start - 1)
-    place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order))
-    number = F.get(_array_literal(list(offsets), "long"), F.col(_RANGE)) + place
-    return ranged.repartitionById(partitions, _RANGE).withColumn(name, number).drop(_RANGE)
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS / min_rows)
+    max_groups = 2 * shuffle_partitions(spark)
+
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(max_groups + 1))
+    total = sizes.pop(None, 0)
+    threshold = max(min_rows * fraction, total / max_groups)
+    return [key_hash for key_hash, size in sizes.items() if size > threshold]
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _array_literal(numbers: Sequence[float], kind: str) -> Column:
-    """A constant array sent to Spark as one string, not as thousands of single literals."""
-    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")

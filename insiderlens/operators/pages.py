@@ -20,6 +20,9 @@ from insiderlens.settings import Selector
 # The page reader travels inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+# Results go back to Spark after this many pages, which bounds the Python objects a task holds.
+_PAGES_PER_BATCH = 500
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -40,31 +43,29 @@ def read_pages(pages: DataFrame, **extractions: Extraction) -> DataFrame:
     readers = [extraction.read for extraction in extractions.values()]
     arrow_types = [to_arrow_type(extraction.kind) for extraction in extractions.values()]
 
+    def parse_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tags, results = markup.TagCache(), [[] for _ in readers]
+        for html in batch.column("html").to_pylist():
+            page = markup.Page(html, tags)
+            for read, values in zip(readers, results):
+                values.append(read(page))
+        extracted = map(pa.array, results, arrow_types)
+        return pa.record_batch([*map(batch.column, kept_names), *extracted], names=names)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags, results = markup.TagCache(), [[] for _ in readers]
-            for html in batch.column("html").to_pylist():
-                page = markup.Page(html, tags)
-                for read, values in zip(readers, results):
-                    values.append(read(page))
-            extracted = map(pa.array, results, arrow_types)
-            yield pa.record_batch([*map(batch.column, kept_names), *extracted], names=names)
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                yield parse_batch(batch.slice(start, _PAGES_PER_BATCH))
 
     kinds = {name: extraction.kind for name, extraction in extractions.items()}
-    parsed = pages.mapInArrow(parse, schema(kept, **kinds))
-    return parsed.withColumns({name: e.finish(F.col(name)) for name, e in extractions.items()})
+    finished = {name: extraction.finish(F.col(name)) for name, extraction in extractions.items()}
+    return pages.mapInArrow(parse, schema(kept, **kinds)).withColumns(finished)
 
 
 def texts_of(selector: Selector) -> Extraction:
     """The stripped texts of the selected elements in page order, as an array."""
     if selector.href:
-
-        def matching_links(links: Column) -> Column:
-            matching = F.filter(links, lambda link: link["href"].rlike(user_pattern(selector.href)))
-            return F.transform(matching["text"], strip_text)
-
-        links = ArrayType(schema(text=TEXT, href=TEXT))
-        return Extraction(partial(markup.links, selector.tag), links, matching_links)
+        return _link_texts_of(selector)
 
     def matching_texts(texts: Column) -> Column:
         if selector.pattern:
@@ -72,13 +73,13 @@ def texts_of(selector: Selector) -> Extraction:
         return F.transform(texts, strip_text)
 
     read = markup.sole_strings if selector.pattern else markup.element_texts
-    target = (selector.tag, selector.attribute, selector.value)
-    return Extraction(partial(read, target), ArrayType(TEXT), matching_texts)
+    wanted = markup.target(selector.tag, selector.attribute, selector.value)
+    return Extraction(partial(read, wanted=wanted), ArrayType(TEXT), matching_texts)
 
 
 def presence_of(selector: Selector) -> Extraction:
     """Whether the page has a selected element, even an empty one."""
-    return Extraction(partial(markup.has_element, _structural(selector)), BooleanType())
+    return Extraction(partial(markup.Page.has, wanted=_structural(selector)), BooleanType())
 
 
 def label_rows_of(row: Selector, cell: Selector) -> Extraction:
@@ -87,7 +88,7 @@ def label_rows_of(row: Selector, cell: Selector) -> Extraction:
     def stripped(pair: Column) -> Column:
         return F.struct(*[strip_text(pair[part]).alias(part) for part in ("label", "value")])
 
-    read = partial(markup.label_pairs, _structural(row), _structural(cell))
+    read = partial(markup.label_pairs, row=_structural(row), cell=_structural(cell))
     kind = ArrayType(schema(label=TEXT, value=TEXT))
     return Extraction(read, kind, lambda pairs: F.transform(pairs, stripped))
 
@@ -99,23 +100,28 @@ def table_of(selector: Selector) -> Extraction:
     each an array of (text, href). Only a `td` has an href: that of its first link.
     """
 
+    def is_data_row(row: Column, number: Column) -> Column:
+        return (number > 0) & F.array_contains(row["tag"], "td")
+
     def data_cell(cell: Column) -> Column:
         href = F.when(cell["tag"] == "td", cell["href"])
         return F.struct(strip_text(cell["text"]).alias("text"), href.alias("href"))
 
     def header_and_rows(rows: Column) -> Column:
         header = F.transform(F.get(rows, 0)["text"], strip_text)
-        data = F.filter(rows, lambda row, number: (number > 0) & F.array_contains(row["tag"], "td"))
-        cells = F.transform(data, lambda row: F.transform(row, data_cell))
+        cells = F.transform(F.filter(rows, is_data_row), lambda row: F.transform(row, data_cell))
         return F.when(rows.isNotNull(), F.struct(header.alias("header"), cells.alias("rows")))
 
+    read = partial(markup.table_rows, wanted=_structural(selector))
     kind = ArrayType(ArrayType(schema(tag=TEXT, text=TEXT, href=TEXT)))
-    return Extraction(partial(markup.table_rows, _structural(selector)), kind, header_and_rows)
+    return Extraction(read, kind, header_and_rows)
 
 
 def select_elements(pages: DataFrame, key: str, selectors: Mapping[str, Selector]) -> DataFrame:
     """One row (key, selector, pos, text) per element that one of the named selectors matches."""
-    extractions = {f"texts_{n}": texts_of(s) for n, s in enumerate(selectors.values())}
+    extractions = {
+        f"texts_{number}": texts_of(selector) for number, selector in enumerate(selectors.values())
+    }
     by_name = F.map_from_arrays(F.lit(list(selectors)), F.array(*extractions))
     return (
         read_pages(pages.select(key, "html"), **extractions)
@@ -131,11 +137,12 @@ def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
 
 def attempt_preference(ready: Column) -> Column:
     """Sorts lowest for the first capture that is ready, or else for the last one."""
-    # Bitwise negation reverses the order of integers and cannot overflow.
-    attempt, arrival = (
-        F.when(ready, F.col(name)).otherwise(F.bitwise_not(name)) for name in ("attempt", "capture_id")
-    )
-    return F.struct((~ready).cast("int").alias("tier"), attempt.alias("attempt"), arrival.alias("id"))
+
+    def rank(name: str) -> Column:
+        # Bitwise negation reverses the order of integers and cannot overflow.
+        return F.when(ready, F.col(name)).otherwise(F.bitwise_not(name)).alias(name)
+
+    return F.struct((~ready).alias("failed"), rank("attempt"), rank("capture_id"))
 
 
 def first_ready(parsed: DataFrame, keys: Sequence[str], ready: Column) -> DataFrame:
@@ -148,7 +155,16 @@ def first_ready(parsed: DataFrame, keys: Sequence[str], ready: Column) -> DataFr
     return parsed.groupBy(*keys).agg(chosen.alias("chosen")).select(*keys, "chosen.*")
 
 
-def _structural(selector: Selector) -> tuple[str, str, str]:
+def _link_texts_of(selector: Selector) -> Extraction:
+    def matching_texts(links: Column) -> Column:
+        matching = F.filter(links, lambda link: link["href"].rlike(user_pattern(selector.href)))
+        return F.transform(matching["text"], strip_text)
+
+    read = partial(markup.links, wanted=markup.target(selector.tag))
+    return Extraction(read, ArrayType(schema(text=TEXT, href=TEXT)), matching_texts)
+
+
+def _structural(selector: Selector) -> markup.Target:
     if selector.pattern or selector.href:
         raise ValueError(f"page structure is selected by tag and attribute only, not {selector}")
-    return selector.tag, selector.attribute, selector.value
+    return markup.target(selector.tag, selector.attribute, selector.value)

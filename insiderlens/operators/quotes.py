@@ -13,7 +13,7 @@ from insiderlens.functions.dates import day_of, epoch_micros
 from insiderlens.functions.numbers import scale_market_cap, to_integer
 from insiderlens.functions.symbols import ticker
 from insiderlens.operators.fields import extract_fields
-from insiderlens.operators.ordered import Ordering, following, previous
+from insiderlens.operators.ordered import Ordering, following, per_group, previous
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.settings import DEFAULTS, QuoteSettings
 
@@ -47,14 +47,14 @@ def read_quote_pages(
         to_integer(F.col("volume")).alias("average_volume"),
     )
     status = (
-        F.when(F.col("market_cap").isNull(), "bad_cap")
+        F.when(F.isnull("market_cap"), "bad_cap")
         .when(F.col("symbol") == "", "no_symbol")
-        .when(F.col("average_volume").isNull(), "bad_volume")
+        .when(F.isnull("average_volume"), "bad_volume")
         .otherwise("ok")
     )
     return read.select(
         *keep,
-        (F.col("unnamed") & F.col("market_cap").isNotNull()).alias("leftover"),
+        (F.col("unnamed") & F.isnotnull("market_cap")).alias("leftover"),
         status.alias("status"),
         *[F.when(status == "ok", F.col(name)).alias(name) for name in ("symbol", *FIGURES)],
     )
@@ -86,8 +86,8 @@ def provider_quote_rejects(feed: DataFrame) -> DataFrame:
     """The provider's other quotes as rejects, addressed as `provider:<seq>`."""
     reason = (
         F.when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
-        .when(F.col("market_cap").isNull(), "bad_cap")
-        .when(F.col("average_volume").isNull(), "bad_volume")
+        .when(F.isnull("market_cap"), "bad_cap")
+        .when(F.isnull("average_volume"), "bad_volume")
     )
     address = F.concat(F.lit("provider:"), F.col("seq").cast("string"))
     return as_rejects(feed.where(reason.isNotNull()), "provider", reason, address)
@@ -125,12 +125,12 @@ def with_quote_as_of(days: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     closing = latest_quotes(quotes, day_of("quoted_at").alias("date"))
     closing = closing.select("ticker", "date", F.struct("seq", *FIGURES).alias("_quote"))
-    is_day = F.col("_quote").isNull()
+    is_day = F.isnull("_quote")
     timeline = Window.partitionBy("ticker").orderBy("date", is_day)
     return (
         days.unionByName(closing, allowMissingColumns=True)
         .withColumn("_current", F.last("_quote", ignorenulls=True).over(timeline))
-        .where(is_day & F.col("_current").isNotNull())
+        .where(is_day & F.isnotnull("_current"))
         .select(*days.columns, "_current.*")
     )
 
@@ -141,12 +141,17 @@ def validity_periods(quotes: DataFrame) -> DataFrame:
     Of simultaneous quotes the last to arrive counts. `valid_to` is exclusive, and null for the
     current period.
     """
-    timed = quotes.where(has_volume()).withColumn("instant", epoch_micros("quoted_at"))
-    history = Ordering.fit(timed, ["ticker"], "instant")
-    settled = history.prepare(timed, lambda rows: latest_quotes(rows, F.col("instant")))
-    figures = F.struct(*FIGURES)
-    compared = history.scan(settled, before=previous(figures))
-    changes = compared.where(~figures.eqNullSafe(F.col("before")))
-    return history.scan(changes, valid_to=following(F.col("quoted_at"))).select(
-        F.col("ticker").alias("symbol"), F.col("quoted_at").alias("valid_from"), "valid_to", *FIGURES
+
+    def find_changes(rows: DataFrame, history: Ordering) -> DataFrame:
+        figures = F.struct(*FIGURES)
+        compared = history.scan(latest_quotes(rows, F.col("instant")), before=previous(figures))
+        changes = compared.where(~figures.eqNullSafe(F.col("before"))).drop("before")
+        return history.scan(changes, valid_to=following(F.col("quoted_at")))
+
+    timed = quotes.withColumn("instant", epoch_micros("quoted_at"))
+    return per_group(timed, ["ticker"], "instant", find_changes).select(
+        F.col("ticker").alias("symbol"),
+        F.col("quoted_at").alias("valid_from"),
+        "valid_to",
+        *FIGURES,
     )

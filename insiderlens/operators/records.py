@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.symbols import is_quotable
 from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.ordered import number_rows
-from insiderlens.schemas import CODE
+from insiderlens.operators.ordered import Measure, per_group
+from insiderlens.operators.ranges import number_rows
+from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES
 
 
 def is_waiting() -> Column:
@@ -18,7 +19,7 @@ def is_waiting() -> Column:
 
 def is_recent(as_of: date, days: int) -> Column:
     """Whether a record is undated, or dated at most `days` before `as_of`."""
-    return F.col("date").isNull() | (F.col("date") >= as_of - timedelta(days=days))
+    return F.isnull("date") | (F.col("date") >= as_of - timedelta(days=days))
 
 
 def filter_pending(records: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def filter_enriched(records: DataFrame) -> DataFrame:
 
 def drop_null_code(records: DataFrame) -> DataFrame:
     """The records with a code. The empty code of a placeholder is a code."""
-    return records.where(F.col(CODE).isNotNull())
+    return records.where(F.isnotnull(CODE))
 
 
 def order_by_arrival(records: DataFrame) -> DataFrame:
@@ -47,6 +48,17 @@ def order_by_arrival(records: DataFrame) -> DataFrame:
     return number_rows(records, "id", "arrival_rank", start=1)
 
 
+def scan_holding_chains(records: DataFrame, **measures: Measure) -> DataFrame:
+    """The trades of records with a section, and `measures` of their neighbours in their chain.
+
+    A chain is one section of one load of a filing, in id order. Each holding in it should follow
+    from the one before.
+    """
+    chain = ["url", "loaded_at", SECTION]
+    trades = records.select("id", *chain, CODE, SHARES, PRICE, OWNED)
+    return per_group(trades, chain, "id", lambda rows, chains: chains.scan(rows, **measures))
+
+
 def with_reload_flag(records: DataFrame) -> DataFrame:
     """Add `reloaded`: whether the record's filing had been loaded before."""
     loads = records.groupBy("url").agg(

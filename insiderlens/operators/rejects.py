@@ -9,4 +9,6 @@ def as_rejects(
 ) -> DataFrame:
     """`rows` as (url, stage, reason). Strings are taken literally; `url` defaults to the column."""
     address = F.col("url") if url is None else url
-    return rows.select(address.alias("url"), F.lit(stage).alias("stage"), F.lit(reason).alias("reason"))
+    return rows.select(
+        address.alias("url"), F.lit(stage).alias("stage"), F.lit(reason).alias("reason")
+    )

@@ -16,7 +16,7 @@ from insiderlens.functions.numbers import (
 from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.records import drop_null_code, filter_enriched
 from insiderlens.operators.rejects import as_rejects
-from insiderlens.schemas import CODE, PRICE, RECORD, SECTION, SHARES, STOCK_DAY, SUMMARY
+from insiderlens.schemas import CODE, PRICE, RECORD, SECTION, SHARES, STOCK_DAY, SUMMARY, TOTAL
 from insiderlens.settings import DEFAULTS, Thresholds
 
 CODE_GROUP = [*STOCK_DAY, CODE]
@@ -24,19 +24,19 @@ CODE_GROUP = [*STOCK_DAY, CODE]
 
 def candidates(records: DataFrame) -> DataFrame:
     """The records that count in the screen: those with a date, symbol, code and market data."""
-    return drop_null_code(filter_enriched(records)).where(F.col("date").isNotNull())
+    return drop_null_code(filter_enriched(records)).where(F.isnotnull("date"))
 
 
 def undated_rejects(records: DataFrame) -> DataFrame:
     """The filings whose records would be candidates if they had a date."""
-    undated = drop_null_code(filter_enriched(records)).where(F.col("date").isNull())
+    undated = drop_null_code(filter_enriched(records)).where(F.isnull("date"))
     return as_rejects(undated, "screen", "no_date")
 
 
 def is_liquid(limits: Thresholds = DEFAULTS.thresholds) -> Column:
     """Whether a row's volume and cap exceed the thresholds. Never null."""
     passes = (F.col("average_volume") > limits.min_volume) & (F.col("market_cap") > limits.min_cap)
-    return passes & F.col("average_volume").isNotNull() & F.col("market_cap").isNotNull()
+    return passes & F.isnotnull("average_volume") & F.isnotnull("market_cap")
 
 
 def is_cluster(limits: Thresholds, ratio: str = "ratio", count: str = "match_count") -> Column:
@@ -54,7 +54,7 @@ def with_screened_flag(records: DataFrame, screened: DataFrame) -> DataFrame:
     content = F.struct(*[name for name in RECORD.names if name != "id"])
     copies = screened.select(F.col("id").alias("_id"), content.alias("_content")).distinct()
     same = (F.col("id") == F.col("_id")) & (content == F.col("_content"))
-    flagged = records.join(copies, same, "left").withColumn("screened", F.col("_id").isNotNull())
+    flagged = records.join(copies, same, "left").withColumn("screened", F.isnotnull("_id"))
     return flagged.drop("_id", "_content")
 
 
@@ -106,14 +106,18 @@ def stock_days(records: DataFrame, limits: Thresholds = DEFAULTS.thresholds) ->
 
 def summary_keys(screened: DataFrame) -> DataFrame:
     """The distinct date, symbol, section and code of the rows that have a section."""
-    return screened.where(F.col(SECTION).isNotNull()).select(*SUMMARY.names).distinct()
+    return screened.where(F.isnotnull(SECTION)).select(*SUMMARY.names).distinct()
 
 
 def summary_totals(screened: DataFrame) -> DataFrame:
     """The rows, shares and money behind each summary key."""
-    totals = screened.where(F.col(SECTION).isNotNull()).groupBy(*SUMMARY.names).agg(
-        F.count("*").alias("row_count"),
-        F.coalesce(F.sum(SHARES), F.lit(0)).cast("decimal(38,4)").alias("total_shares"),
-        sum_of_products(F.col(SHARES), F.col(PRICE)).alias("total_value"),
+    totals = (
+        screened.where(F.isnotnull(SECTION))
+        .groupBy(*SUMMARY.names)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(SHARES), F.lit(0)).cast(TOTAL).alias("total_shares"),
+            sum_of_products(F.col(SHARES), F.col(PRICE)).alias("total_value"),
+        )
     )
     return totals.withColumn("total_value", product_sum_as_double(F.col("total_value")))

@@ -23,10 +23,14 @@ def daily_activity(records: DataFrame) -> DataFrame:
     loading a filing again changes an estimate.
     """
     named = F.when(F.col("symbol") != "", ticker())
-    return records.where(F.col("date").isNotNull()).groupBy("date").agg(
-        F.count("*").alias("row_count"),
-        F.theta_sketch_agg(F.xxhash64("url"), THETA_LOG_SIZE).alias("filings"),
-        F.theta_sketch_agg(named, THETA_LOG_SIZE).alias("symbols"),
+    return (
+        records.where(F.isnotnull("date"))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg(F.xxhash64("url"), THETA_LOG_SIZE).alias("filings"),
+            F.theta_sketch_agg(named, THETA_LOG_SIZE).alias("symbols"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import flag_keys
 from insiderlens.plans.discover import discover
 from insiderlens.plans.enrich import enrich_from_pages, enrich_from_provider
 from insiderlens.plans.ingest import ingest
@@ -53,14 +53,14 @@ def daily_run(
     discovered = discover(warehouse, inputs.read("listing_captures"), settings)
     ingested = ingest(warehouse, inputs.read("filing_captures"), day, settings, run_date=day)
     screened = enrich_and_screen(warehouse, inputs, day, settings)
-
-    appended = screened.rows.where(F.col("appended") & F.col(SECTION).isNotNull())
-    fresh = ingested.rows.select("id", F.lit(True).alias("fresh"))
-    keys = appended.join(fresh, "id", "left").groupBy(*SUMMARY.names).agg(
-        F.count("*").alias("admitted_rows"), F.count("fresh").alias("ingested_rows")
-    )
-    new_keys = screened.new_keys.withColumn("new_key", F.lit(True))
     figures = warehouse.report(
         "daily_run", discover=discovered.figures, ingest=ingested.figures, **screened.figures
     )
-    return Outcome(join_per_key(keys, new_keys, SUMMARY.names, "left").fillna(False), figures)
+
+    keys = (
+        screened.rows.where(F.col("appended") & F.isnotnull(SECTION))
+        .join(ingested.rows.select("id", F.lit(True).alias("ingested")), "id", "left")
+        .groupBy(*SUMMARY.names)
+        .agg(F.count("*").alias("admitted_rows"), F.count("ingested").alias("ingested_rows"))
+    )
+    return Outcome(flag_keys(keys, screened.new_keys, SUMMARY.names, "new_key"), figures)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import enrichment, quotes
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import without_keys
 from insiderlens.operators.pages import attach_pages
 from insiderlens.operators.records import filter_pending, filter_recent
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize
+from insiderlens.session import materialize, scratch_table
 from insiderlens.settings import DEFAULTS, QuoteSettings
-from insiderlens.sources.tables import Batch
+from insiderlens.sources.tables import Batch, Written
 from insiderlens.sources.text_files import write_url_list
 from insiderlens.sources.warehouse import Warehouse
 
@@ -48,13 +48,13 @@ def recover_leftover_quotes(
     return _store_quotes(warehouse, read, "recover_leftover_quotes")
 
 
-def enrich_from_provider(warehouse: Warehouse, feed: DataFrame, batch: Batch | None = None) -> Outcome:
+def enrich_from_provider(
+    warehouse: Warehouse, feed: DataFrame, batch: Batch | None = None
+) -> Outcome:
     """Apply the provider's quotes, and return the records that were waiting."""
     rejected = warehouse.reject(quotes.provider_quote_rejects(feed))
     winners = quotes.winning_quotes(quotes.usable_provider_quotes(feed))
-    written = warehouse.records.update_waiting(
-        lambda waiting: enrichment.apply_quotes(waiting, winners, "provider"), batch
-    )
+    written = apply_winners(warehouse, winners, "provider", batch)
     figures = warehouse.report("enrich_from_provider", checked=written.count, rejected=rejected)
     return Outcome(written.rows(), figures)
 
@@ -66,16 +66,9 @@ def enrich_from_pages(
 
     A quote counts for the symbol that its page shows, which need not be the one requested.
     """
-    requests = enrichment.quote_requests(warehouse.records.waiting(), as_of, layout, limited=False)
-    read = materialize(quotes.read_quote_pages(attach_pages(requests, captures), layout))
-    unanswered = join_per_key(requests, read.select("url").distinct(), ["url"], "left_anti")
-    rejected = warehouse.reject(
-        quotes.page_quote_rejects(read).union(as_rejects(unanswered, "quote", "no_capture"))
-    )
+    read, rejected = read_requested_pages(warehouse, captures, as_of, layout)
     winners = quotes.winning_quotes(quotes.usable_page_quotes(read))
-    written = warehouse.records.update_waiting(
-        lambda waiting: enrichment.apply_quotes(waiting, winners, "page")
-    )
+    written = apply_winners(warehouse, winners, "page")
     figures = warehouse.report(
         "enrich_from_pages",
         checked=written.count,
@@ -85,6 +78,29 @@ def enrich_from_pages(
     return Outcome(written.rows(), figures)
 
 
+def read_requested_pages(
+    warehouse: Warehouse, captures: DataFrame, as_of: date, layout: QuoteSettings
+) -> tuple[DataFrame, int]:
+    """Read the pages of all recent pending symbols, and reject the missing and unusable ones.
+
+    Returns what `read_quote_pages` gives, and the number of new rejects.
+    """
+    waiting = warehouse.records.waiting()
+    requests = scratch_table(enrichment.quote_requests(waiting, as_of, layout, limited=False))
+    read = materialize(quotes.read_quote_pages(attach_pages(requests, captures), layout))
+    unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
+    return read, warehouse.reject(quotes.page_quote_rejects(read).unionByName(unanswered))
+
+
+def apply_winners(
+    warehouse: Warehouse, winners: DataFrame, source: str, batch: Batch | None = None
+) -> Written:
+    """Put each ticker's winning quote on its waiting records, in one commit."""
+    return warehouse.records.update_waiting(
+        lambda waiting: enrichment.apply_quotes(waiting, winners, source), batch
+    )
+
+
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:
     """How many recent records still wait for a quote that could be requested."""
     pending = filter_pending(warehouse.records.waiting())

@@ -1,8 +1,10 @@
-"""Extraction of the fields that users define in the table `field_specs`."""
+"""Extraction outside the daily run: user-defined fields, and filings kept only as label rows."""
 
 from collections.abc import Sequence
 
-from insiderlens.operators import fields
+from pyspark.sql import DataFrame
+
+from insiderlens.operators import alignment, field_specs, fields, labels
 from insiderlens.plans.outcome import Outcome
 from insiderlens.settings import DEFAULTS, FieldSpec, IngestSettings
 from insiderlens.sources.inputs import Inputs
@@ -11,7 +13,7 @@ from insiderlens.sources.warehouse import Warehouse
 
 def extract_quote_fields(warehouse: Warehouse, inputs: Inputs) -> Outcome:
     """Publish `quote_fields`, with a row per capture and a column per field; return its values."""
-    specs, figures = _usable_specs(warehouse, inputs, "quote", fields.PAGE_KINDS)
+    specs, figures = _usable_specs(warehouse, inputs, "quote", field_specs.PAGE_KINDS)
     extracted = fields.extract_fields(inputs.read("quote_captures"), specs, ["capture_id"])
     table = warehouse.publish_table("quote_fields", extracted)
     values = fields.one_row_per_value(table, "capture_id", specs)
@@ -22,17 +24,31 @@ def extract_filing_fields(
     warehouse: Warehouse, inputs: Inputs, layout: IngestSettings = DEFAULTS.ingest
 ) -> Outcome:
     """Publish `filing_fields`, with a row per filing and a column per field; return its values."""
-    specs, figures = _usable_specs(warehouse, inputs, "filing", fields.FILING_KINDS)
+    specs, figures = _usable_specs(warehouse, inputs, "filing", field_specs.FILING_KINDS)
     extracted = fields.extract_filing_fields(inputs.read("filing_captures"), specs, layout)
     table = warehouse.publish_table("filing_fields", extracted)
     return Outcome(fields.one_row_per_value(table, "url", specs), figures)
 
 
+def align_label_rows(
+    warehouse: Warehouse, label_rows: DataFrame, layout: IngestSettings = DEFAULTS.ingest
+) -> Outcome:
+    """Publish `aligned_filings` from stored label rows, and return the accepted transactions.
+
+    The export also holds the rows of rejected filings, marked by their `problem`.
+    """
+    aligned = labels.per_filing(label_rows, alignment.ALIGNMENTS[layout.alignment])
+    transactions = warehouse.publish_table("aligned_filings", aligned)
+    rejected = warehouse.reject(alignment.rejected_filings(transactions))
+    figures = warehouse.report("align_label_rows", rejected=rejected)
+    return Outcome(alignment.accepted(transactions), figures)
+
+
 def _usable_specs(
     warehouse: Warehouse, inputs: Inputs, page_kind: str, kinds: Sequence[str]
 ) -> tuple[list[FieldSpec], dict]:
     """Validate the specs before any page is read. Bad ones are reported and left out."""
-    specs = fields.specs_from_table(inputs.read("field_specs"), page_kind)
-    problems = fields.find_problems(inputs.spark, specs, kinds)
+    specs = field_specs.specs_from_table(inputs.read("field_specs"), page_kind)
+    problems = field_specs.find_problems(inputs.spark, specs, kinds)
     usable = [spec for spec in specs if spec.name not in problems]
     return usable, warehouse.report(f"{page_kind}_specs", usable=len(usable), problems=problems)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, filings, queue
-from insiderlens.operators.joins import join_per_key, keys_in_both, without_keys
+from insiderlens.operators.joins import flag_keys, with_keys
 from insiderlens.operators.records import first_loads
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize
+from insiderlens.session import materialize, scratch_table
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.warehouse import Warehouse
 
@@ -63,16 +63,15 @@ def load_lines(
     """Load the filings that queue `lines` name for a date, and return the appended records."""
     parsed = queue.parse_lines(lines, settings.queue_delimiter)
     entries = queue.filter_processing_date(parsed.where("valid"), processing_date)
-    wanted = queue.dedupe_keep_first(entries, "url")
-    missing = materialize(without_keys(wanted, warehouse.records.read(), ["url"]))
+    # Once Spark sees that a day's list is short, it filters the pages without shuffling them.
+    missing = scratch_table(_wanted_filings(warehouse, entries).where(~F.col("stored")))
     transactions = materialize(filings.read_filings(missing, captures, settings.ingest))
 
-    rejects = alignment.rejected_filings(transactions).union(queue.malformed_lines(parsed))
+    rejects = alignment.rejected_filings(transactions).unionByName(queue.malformed_lines(parsed))
     rejected = warehouse.reject(rejects)
     numbered = filings.assign_ids(alignment.accepted(transactions), _highest_id(warehouse))
-    written = warehouse.records.append(
-        filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())
-    )
+    records = filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())
+    written = warehouse.records.append(records)
     figures = warehouse.report("ingest", appended=written.count, rejected=rejected)
     return Outcome(written.rows(), figures)
 
@@ -82,15 +81,13 @@ def audit_queue(
 ) -> Outcome:
     """Store and return why each line or filing would not be loaded by a backfill. Loads nothing."""
     parsed = queue.parse_lines(lines, settings.queue_delimiter)
-    wanted = queue.dedupe_keep_first(parsed.where("valid"), "url")
-    stored = keys_in_both(wanted, warehouse.records.read(), ["url"]).withColumn("stored", F.lit(True))
-    wanted = materialize(join_per_key(wanted, stored, ["url"], "left"))
-    missing = wanted.where(F.col("stored").isNull())
+    wanted = scratch_table(_wanted_filings(warehouse, parsed.where("valid")))
+    transactions = filings.read_filings(wanted.where(~F.col("stored")), captures, settings.ingest)
     rejects = materialize(
         queue.union_batches(
             queue.malformed_lines(parsed).distinct(),
             as_rejects(wanted.where("stored"), "write", "already_stored"),
-            alignment.rejected_filings(filings.read_filings(missing, captures, settings.ingest)),
+            alignment.rejected_filings(transactions),
         )
     )
     return Outcome(rejects, warehouse.report("audit_queue", rejected=warehouse.reject(rejects)))
@@ -104,15 +101,29 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     """
     written = warehouse.records.append_missing(first_loads(history), ["url"])
     load = ["url", "loaded_at"]
-    offered = history.select(*load, F.lit(False).alias("inserted"))
-    loads = offered.union(written.rows().select(*load, F.lit(True))).groupBy(*load).agg(
-        F.count_if(~F.col("inserted")).alias("offered_rows"),
-        F.count_if("inserted").alias("inserted_rows"),
+    loads = (
+        history.select(*load, F.lit(False).alias("inserted"))
+        .unionByName(written.rows().select(*load, F.lit(True).alias("inserted")))
+        .groupBy(*load)
+        .agg(
+            F.count_if(~F.col("inserted")).alias("offered_rows"),
+            F.count_if("inserted").alias("inserted_rows"),
+        )
     )
     return Outcome(loads, warehouse.report("load_history", appended=written.count))
 
 
+def _wanted_filings(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Each queued address once, with its `first_line_no` and whether it is already `stored`.
+
+    The records are narrowed to the queue first. For a short queue, as in a frequent run, they are
+    then scanned but not shuffled.
+    """
+    stored = with_keys(warehouse.records.read().select("url"), entries, ["url"])
+    return flag_keys(queue.dedupe_keep_first(entries, "url"), stored, ["url"], "stored")
+
+
 def _highest_id(warehouse: Warehouse) -> int:
     """Screened copies can outlive their records, so their ids are taken as well."""
     ids = warehouse.records.read().select("id").union(warehouse.screened.read().select("id"))
-    return max(ids.agg(F.max("id")).first()[0] or 0, 0)
+    return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]

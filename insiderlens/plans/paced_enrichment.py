@@ -1,6 +1,11 @@
-"""Enrichment at the pace of a fetcher that takes one limited request list at a time."""
+"""Enrichment at the pace of a fetcher that takes one limited request list at a time.
 
-from collections.abc import Iterator
+Each request list depends on the one before, but only through which tickers are resolved. So pages
+are parsed once, the passes run on a digest of the backlog, and the records table is updated once
+at the end.
+"""
+
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -8,19 +13,24 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.symbols import is_quotable, ticker
 from insiderlens.functions.text import prefix_url
-from insiderlens.operators import enrichment, quotes
-from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.pages import attach_pages
+from insiderlens.operators import quotes
+from insiderlens.operators.joins import join_per_key, without_keys
 from insiderlens.operators.records import filter_pending, is_recent
-from insiderlens.plans.enrich import count_recent_pending
+from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_requested_pages
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import INT, LONG, TEXT, schema
-from insiderlens.session import materialize, small_table
+from insiderlens.session import materialize, scratch_table, small_table
 from insiderlens.settings import DEFAULTS, QuoteSettings
 from insiderlens.sources.warehouse import Warehouse
 
-_PASSES = schema(round_no=INT, pending_before=LONG, requests=LONG)
-_REQUESTS = schema(round_no=INT, url=TEXT)
+
+@dataclass(frozen=True)
+class _Pass:
+    """One request list. It holds at most as many `urls` as the request limit allows."""
+
+    number: int
+    pending_before: int
+    urls: frozenset[str]
 
 
 def enrich_until_stable(
@@ -30,33 +40,31 @@ def enrich_until_stable(
 
     Returns one row per pass. Records that no page resolves can fill the request limit and end
     the passes early; `enrich_from_pages` has no such limit.
-
-    Each request list depends on the one before, but only through which tickers are resolved.
-    So pages are parsed once, the passes run on a digest of the backlog, and the records table is
-    updated once at the end.
     """
-    spark, waiting = warehouse.spark, warehouse.records.waiting()
-    requestable = enrichment.quote_requests(waiting, as_of, layout, limited=False)
-    read = quotes.read_quote_pages(attach_pages(requestable, captures), layout)
-    answers = materialize(quotes.usable_page_quotes(read, "url"))
-    backlog = materialize(_backlog_digest(waiting, as_of, layout))
-
-    passes = list(enumerate(_request_lists(backlog, answers, layout.request_limit), start=1))
-    asked = small_table(spark, [(n, url) for n, (_, urls) in passes for url in urls], _REQUESTS)
-    # Of the passes that ask for a page, only the first and the last can decide a winner.
-    deciding = asked.groupBy("url").agg(F.array(F.min("round_no"), F.max("round_no")).alias("ends"))
-    applied = join_per_key(answers, deciding, ["url"]).withColumn("round_no", F.explode("ends"))
-    winners = materialize(quotes.winning_quotes(applied, "round_no"))
-    warehouse.records.update_waiting(lambda rows: enrichment.apply_quotes(rows, winners, "page"))
+    read, rejected = read_requested_pages(warehouse, captures, as_of, layout)
+    answers = quotes.usable_page_quotes(read, "url")
+    backlog = scratch_table(_backlog_digest(warehouse.records.waiting(), as_of, layout))
 
+    passes = _run_passes(backlog, answers, layout.request_limit)
+    winners = materialize(_winners(answers, passes))
+    apply_winners(warehouse, winners, "page")
+
+    log = small_table(
+        warehouse.spark,
+        [(done.number, done.pending_before, len(done.urls)) for done in passes],
+        schema(round_no=INT, pending_before=LONG, requests=LONG),
+    )
     gains = (
         join_per_key(backlog, winners.where(quotes.has_volume()), ["ticker"])
         .groupBy("round_no")
         .agg(F.sum("waiting_rows").alias("enriched_rows"))
     )
-    log = small_table(spark, [(n, count, len(urls)) for n, (count, urls) in passes], _PASSES)
-    left = count_recent_pending(warehouse, as_of, layout)
-    figures = warehouse.report("enrich_until_stable", passes=len(passes), recent_pending=left)
+    figures = warehouse.report(
+        "enrich_until_stable",
+        passes=len(passes),
+        rejected=rejected,
+        recent_pending=count_recent_pending(warehouse, as_of, layout),
+    )
     return Outcome(log.join(gains, "round_no", "left").fillna(0, "enriched_rows"), figures)
 
 
@@ -66,36 +74,51 @@ def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> D
     A ticker's records are resolved together, so only its newest can ever be within the limit.
     The `url` of a record that is not recent is null.
     """
-    recent, rows = is_recent(as_of, layout.recent_days), waiting.withColumn("ticker", ticker())
+    rows = waiting.withColumn("ticker", ticker())
+    recent = is_recent(as_of, layout.recent_days)
     counts = rows.groupBy("ticker").agg(
         F.count("*").alias("waiting_rows"),
         F.count_if(recent & is_quotable(F.col("symbol"))).alias("recent_rows"),
     )
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("id")))
+    url = F.when(recent, prefix_url(layout.url_prefix, "symbol"))
     newest = (
         filter_pending(rows)
         .withColumn("place", place)
         .where(F.col("place") <= layout.request_limit)
-        .select("ticker", "id", F.when(recent, prefix_url(layout.url_prefix, "symbol")).alias("url"))
+        .select("ticker", "id", url.alias("url"))
     )
     return counts.unionByName(newest, allowMissingColumns=True)
 
 
-def _request_lists(backlog: DataFrame, answers: DataFrame, limit: int) -> Iterator[tuple[int, set]]:
-    """Yield the recent pending count before each pass, and the addresses that it requests."""
-    resolving = answers.where(quotes.has_volume()).select("url", "ticker")
-    asked, count_before = set(), 0
+def _run_passes(backlog: DataFrame, answers: DataFrame, limit: int) -> list[_Pass]:
+    """Form request lists until one leaves the recent pending count as it was."""
+    resolving = scratch_table(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
+    passes, asked = [], set()
     while True:
         so_far = small_table(backlog.sparkSession, [(url,) for url in asked], schema(url=TEXT))
-        resolved = resolving.join(so_far, "url", "left_semi")
+        remaining = without_keys(backlog, resolving.join(so_far, "url"), ["ticker"])
         totals = Observation()
-        remaining = backlog.join(resolved, "ticker", "left_anti").observe(
-            totals, F.sum("recent_rows").alias("recent_rows")
-        )
-        newest = remaining.orderBy(F.desc("id")).limit(limit).select("url").collect()
-        count = totals.get["recent_rows"] or 0
-        if count == count_before:
-            return
-        urls = {row.url for row in newest if row.url is not None}
-        yield count, urls
-        asked, count_before = asked | urls, count
+        observed = remaining.observe(totals, F.sum("recent_rows").alias("pending"))
+        newest = observed.orderBy(F.desc("id")).limit(limit).select("url").collect()
+
+        pending = totals.get["pending"] or 0
+        if pending == (passes[-1].pending_before if passes else 0):
+            return passes
+        urls = frozenset(row.url for row in newest if row.url is not None)
+        passes.append(_Pass(len(passes) + 1, pending, urls))
+        asked |= urls
+
+
+def _winners(answers: DataFrame, passes: list[_Pass]) -> DataFrame:
+    """Per ticker, the quote that the passes leave on its records, and the pass that brought it."""
+    requests = small_table(
+        answers.sparkSession,
+        [(done.number, url) for done in passes for url in done.urls],
+        schema(round_no=INT, url=TEXT),
+    )
+    # Of the passes that ask for a page, only the first and the last can decide a winner.
+    ends = F.array(F.min("round_no"), F.max("round_no"))
+    deciding = requests.groupBy("url").agg(ends.alias("ends"))
+    applied = join_per_key(answers, deciding, ["url"]).withColumn("round_no", F.explode("ends"))
+    return quotes.winning_quotes(applied, "round_no")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import screening
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import flag_keys, with_keys
 from insiderlens.plans.outcome import Outcome
 from insiderlens.reports.audits import summary_status
 from insiderlens.schemas import STOCK_DAY
@@ -38,23 +38,17 @@ def screen_clusters(
     false. Given the records that `changed` since the last run, only their stocks and days are
     read, as no others can pass now.
     """
-    history = warehouse.screened
-    if changed is None:
-        dates, records = None, warehouse.records.read()
-    else:
-        touched = screening.candidates(changed).select(*STOCK_DAY)
-        dates = touched.agg(F.collect_set("date")).first()[0]
-        records = join_per_key(warehouse.records.read(dates), touched.distinct(), STOCK_DAY, "left_semi")
-
-    admitted = screening.screen(screening.unseen_rows(records, history.read(dates)), limits)
-    stored_ids = history.read().select("id", F.lit(False).alias("appended")).distinct()
-    admitted = materialize(join_per_key(admitted, stored_ids, ["id"], "left").fillna(True, "appended"))
+    records, history = _tables_to_screen(warehouse, changed)
+    passing = screening.screen(screening.unseen_rows(records, history), limits)
+    flagged = flag_keys(passing, warehouse.screened.read(), ["id"], "id_taken")
+    admitted = materialize(flagged.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
 
     rejected = warehouse.reject(screening.undated_rejects(records if changed is None else changed))
     # The screened table goes last: until it is written, a rerun admits the same records again
     # and so completes whatever is missing.
     keys = warehouse.summary.append_missing(screening.summary_keys(admitted))
-    rows = history.append(admitted.where("appended").withColumn("run_label", F.lit(run_label)))
+    labelled = admitted.where("appended").withColumn("run_label", F.lit(run_label))
+    rows = warehouse.screened.append(labelled)
     figures = warehouse.report(
         "screen", screened=rows.count, summary_keys=keys.count, rejected=rejected
     )
@@ -63,10 +57,11 @@ def screen_clusters(
 
 def rebuild_screen(warehouse: Warehouse, limits: Thresholds = DEFAULTS.thresholds) -> Outcome:
     """Replace the screened and summary tables by a screen of all history as one batch."""
-    rows = warehouse.screened.replace(screening.screen(warehouse.records.read(), limits))
-    keys = warehouse.summary.replace(screening.summary_keys(rows.rows()))
-    figures = warehouse.report("rebuild_screen", screened=rows.count, summary_keys=keys.count)
-    return Outcome(rows.rows(), figures)
+    written = warehouse.screened.replace(screening.screen(warehouse.records.read(), limits))
+    admitted = written.rows()
+    keys = warehouse.summary.replace(screening.summary_keys(admitted))
+    figures = warehouse.report("rebuild_screen", screened=written.count, summary_keys=keys.count)
+    return Outcome(admitted, figures)
 
 
 def repair_summary(warehouse: Warehouse) -> Outcome:
@@ -74,3 +69,16 @@ def repair_summary(warehouse: Warehouse) -> Outcome:
     keys = summary_status(warehouse.screened.read(), warehouse.summary.read())
     written = warehouse.summary.append(keys.where(F.col("status") == "missing"))
     return Outcome(keys, warehouse.report("repair_summary", summary_keys=written.count))
+
+
+def _tables_to_screen(
+    warehouse: Warehouse, changed: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The records and the screened rows, narrowed to the stocks and days that `changed`."""
+    if changed is None:
+        return warehouse.records.read(), warehouse.screened.read()
+    touched = screening.candidates(changed)
+    # The calendar bounds this list. As literals, the dates let Spark skip whole files.
+    dates = touched.agg(F.collect_set("date")).first()[0]
+    records = with_keys(warehouse.records.read(dates), touched, STOCK_DAY)
+    return records, warehouse.screened.read(dates)

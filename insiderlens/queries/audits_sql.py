@@ -33,7 +33,8 @@ QUALIFY expected_owned <> reported_owned
 """
 
 REFILED_TRANSACTIONS = f"""
-SELECT url, first_value(url) OVER (PARTITION BY entries ORDER BY first_id) AS original_url, row_count
+SELECT url, first_value(url) OVER (PARTITION BY entries ORDER BY first_id) AS original_url,
+    row_count
 FROM (
     SELECT url, min(id) AS first_id, count(*) AS row_count,
         list(struct_pack(

@@ -63,7 +63,9 @@ def read_filing_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_no", "valid", "field_count", "date", "url")
 
 
-def filter_processing_date(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
+def filter_processing_date(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY
+) -> DataFrame:
     """The queue entries of one processing date."""
     entries = queue.filter_processing_date(_entries(spark, data_dir), day)
     return entries.select("line_no", "date", "url")
@@ -98,8 +100,13 @@ def listing_poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each queue date's filings have come."""
-    stages = map(Inputs(spark, data_dir).read, ("filing_captures", "trade_records", "screened_records"))
-    return feeds.queue_coverage(_entries(spark, data_dir), *stages)
+    inputs = Inputs(spark, data_dir)
+    return feeds.queue_coverage(
+        _entries(spark, data_dir),
+        inputs.read("filing_captures"),
+        inputs.read("trade_records"),
+        inputs.read("screened_records"),
+    )
 
 
 def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from insiderlens.operators import enrichment, records
 from insiderlens.operators.quotes import FIGURES
@@ -90,7 +89,9 @@ def enrich_pending(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DA
     return _with_outcome(enrich.enrich_from_pages(warehouse, captures, as_of).rows)
 
 
-def enrich_until_stable(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def enrich_until_stable(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Apply quote pages one limited request list at a time, and return a row per list."""
     inputs = Inputs(spark, data_dir)
     warehouse, captures = trial_warehouse(inputs, "records"), inputs.read("quote_captures")
@@ -119,7 +120,8 @@ def repair_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the provider's feed as validity periods per symbol."""
     inputs = Inputs(spark, data_dir)
-    return exports.export_quote_history(trial_warehouse(inputs), inputs.read("provider_quotes")).rows
+    feed = inputs.read("provider_quotes")
+    return exports.export_quote_history(trial_warehouse(inputs), feed).rows
 
 
 def quote_source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +141,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_outcome(updated: DataFrame) -> DataFrame:
-    return updated.select("id", "symbol", *FIGURES, enrichment.enrichment_outcome().alias("outcome"))
+    outcome = enrichment.enrichment_outcome().alias("outcome")
+    return updated.select("id", "symbol", *FIGURES, outcome)

@@ -37,21 +37,27 @@ def approx_seen_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.probe_bloom_filter(queued, "url", seen, "maybe_stored")
 
 
-def predict_repeat_cluster(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def predict_repeat_cluster(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """How likely each cluster since the start of last month is to be followed by another."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
     last_month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
     return repeat_cluster.predict_repeat_cluster(warehouse, last_month, as_of).rows
 
 
-def estimate_average_volume(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def estimate_average_volume(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """The volume of each of this month's quotes, as earlier months let one expect it."""
     inputs = Inputs(spark, data_dir)
     warehouse, feed = trial_warehouse(inputs), inputs.read("provider_quotes")
     return average_volume.estimate_average_volume(warehouse, feed, as_of.replace(day=1)).rows
 
 
-def predict_missing_code(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def predict_missing_code(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """How likely each record without a code, and each loaded this month, is an acquisition."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
     return missing_code.predict_missing_code(warehouse, as_of.replace(day=1)).rows

@@ -22,9 +22,14 @@ TEXT_SELECTORS = {
 LINK_SELECTORS = {"link": Selector("a", href="^/[A-Z]")}
 WEB_PAGE_FIELDS = (
     FieldSpec("menu", selector=Selector("a")),
-    FieldSpec("title_words", selector=Selector("h1"), delimiter=" ", indexes=(0, -1, 9), join_char="-"),
     FieldSpec(
-        "headline", selector=Selector("h1"), remove_chars=("%", "#", r"\*", r"\$"), remove_string="&{2,}"
+        "title_words", selector=Selector("h1"), delimiter=" ", indexes=(0, -1, 9), join_char="-"
+    ),
+    FieldSpec(
+        "headline",
+        selector=Selector("h1"),
+        remove_chars=("%", "#", r"\*", r"\$"),
+        remove_string="&{2,}",
     ),
 )
 
@@ -48,7 +53,8 @@ def select_by_href(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu and heading of every web page, put through the field-cleaning rules."""
-    return fields.extract_fields(Inputs(spark, data_dir).read("pages"), WEB_PAGE_FIELDS, ["page_id"])
+    web_pages = Inputs(spark, data_dir).read("pages")
+    return fields.extract_fields(web_pages, WEB_PAGE_FIELDS, ["page_id"])
 
 
 def extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +108,8 @@ def remove_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market cap on every quote page, as shown in thousands and in dollars."""
-    captures, spec = Inputs(spark, data_dir).read("quote_captures"), DEFAULTS.quotes.cap_in_thousands
+    captures = Inputs(spark, data_dir).read("quote_captures")
+    spec = DEFAULTS.quotes.cap_in_thousands
     caps = fields.extract_fields(captures, [spec], ["capture_id"])
     return caps.withColumn("market_cap", numbers.scale_market_cap(F.col(spec.name)))
 

@@ -17,7 +17,7 @@ from insiderlens.queries.trial import (
     trial_database,
     trial_warehouse,
 )
-from insiderlens.schemas import RECORD, SHARES, TIME
+from insiderlens.schemas import RECORD, SHARES, TIME, TOTAL
 from insiderlens.sources.inputs import Inputs
 
 LOADED_COLUMNS = [*RECORD.names, "txn_pos"]
@@ -34,7 +34,7 @@ def ingest_filings(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY)
 
 
 def backfill_filings(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Load every missing filing, from the archived lines and from those queued since `day` began."""
+    """Load every missing filing, from the archives and from what was queued since `day` began."""
     inputs = Inputs(spark, data_dir)
     warehouse, lines = trial_warehouse(inputs, "records"), inputs.read("queue_lines")
     first_live = lines.where(day_of("appended_at") >= day).agg(F.min("line_no")).first()[0]
@@ -49,7 +49,7 @@ def backfill_filings(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DA
 def resume_ingest(
     spark: SparkSession, data_dir: str, stopped_at: datetime = INTERRUPTED_AT
 ) -> DataFrame:
-    """Per new filing, what is stored after a run that stopped before archiving, and a second run."""
+    """Per new filing, what is stored after a run that stopped before archiving, and a rerun."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, "records")
     lines, captures = inputs.read("queue_lines"), inputs.read("filing_captures")
@@ -61,12 +61,16 @@ def resume_ingest(
     ingest.ingest(warehouse, captures, ALL_DATES, run_date=stopped_at.date())
 
     first_ids = first_run.rows.select("id", F.lit(1).alias("run"))
-    ingested = warehouse.records.read().where(F.col("txn_pos").isNotNull())
-    return ingested.join(first_ids, "id", "left").groupBy("url").agg(
-        F.coalesce(F.min("run"), F.lit(2)).alias("run"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.sum(SHARES).cast("decimal(38,4)").alias("total_shares"),
+    ingested = warehouse.records.read().where(F.isnotnull("txn_pos"))
+    return (
+        ingested.join(first_ids, "id", "left")
+        .groupBy("url")
+        .agg(
+            F.coalesce(F.min("run"), F.lit(2)).alias("run"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.sum(SHARES).cast(TOTAL).alias("total_shares"),
+        )
     )
 
 

@@ -1,10 +1,12 @@
 """The screen, its steps, and the reports on clusters."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlens.operators import labels, records, screening
+from insiderlens.operators import records, screening
 from insiderlens.plans import screen
-from insiderlens.queries.trial import SEEDS, trial_warehouse
+from insiderlens.queries.trial import SEEDS, SNAPSHOT_DAY, trial_warehouse
 from insiderlens.reports import clusters, replay, tuning
 from insiderlens.schemas import RECORD, STOCK_DAY
 from insiderlens.sources.inputs import Inputs
@@ -107,14 +109,21 @@ def replay_screen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screen with the market data that was known on each publication day."""
-    inputs = Inputs(spark, data_dir)
-    return clusters.screen_point_in_time(inputs.read("trade_records"), inputs.read("provider_quotes"))
+    feed = Inputs(spark, data_dir).read("provider_quotes")
+    return clusters.screen_point_in_time(_records(spark, data_dir), feed)
+
+
+def cluster_follow_through(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """How the market cap moved in the 30 days after each cluster."""
+    feed = Inputs(spark, data_dir).read("provider_quotes")
+    return clusters.cluster_follow_through(_records(spark, data_dir), feed, as_of)
 
 
-def distinct_owner_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which several different insiders acquired a stock."""
-    resolved, filings = labels.resolve_stored_rows(Inputs(spark, data_dir).read("label_rows"))
-    return clusters.distinct_owner_clusters(resolved, filings)
+def open_market_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters in which several filings paid for stock, sized against its daily volume."""
+    return clusters.open_market_clusters(_records(spark, data_dir))
 
 
 def rolling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insiderlens.functions.dates import epoch_micros, month_text
+from insiderlens.functions.dates import epoch_micros
 from insiderlens.operators.quotes import FIGURES
 from insiderlens.operators.screening import CODE_GROUP, summary_totals
 from insiderlens.queries.loading import LOADED_COLUMNS
@@ -21,15 +21,18 @@ from insiderlens.queries.trial import (
     restore_queue,
     trial_warehouse,
 )
+from insiderlens.settings import Schedule
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.streaming import fetch_delay, monitors, queue, records, stages
-from insiderlens.streaming.replay import AT_ONCE, Replay, play
+from insiderlens.streaming.replay import Replay, play
+from insiderlens.streaming.runner import AT_ONCE
 
 
 def stream_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts per date, symbol and code."""
-    return _tracked(Inputs(spark, data_dir), "trade_records", monitors.track_code_counts, "code_counts")
+    inputs = Inputs(spark, data_dir)
+    return _tracked(inputs, "trade_records", monitors.track_code_counts, "code_counts")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def stream_ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse, lines = trial_warehouse(inputs, "records"), _replay_queue(inputs)
     play(queue.ingest_continuously(warehouse, lines.stream(), inputs, every=AT_ONCE), lines)
-    return warehouse.records.read().where(F.col("txn_pos").isNotNull()).select(*LOADED_COLUMNS)
+    return warehouse.records.read().where(F.isnotnull("txn_pos")).select(*LOADED_COLUMNS)
 
 
 def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,9 @@ def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, lines = trial_warehouse(inputs), _replay_queue(inputs)
     fetches = inputs.read("filing_captures").select("url", "fetched_at")
     captures = Replay.in_order(fetches, epoch_micros("fetched_at"))
-    query = fetch_delay.track_fetch_delay(warehouse, lines.stream(), captures.stream(), every=AT_ONCE)
+    query = fetch_delay.track_fetch_delay(
+        warehouse, lines.stream(), captures.stream(), every=AT_ONCE
+    )
     play(query, lines, captures)
     return fetch_delay.fetch_delays(warehouse)
 
@@ -93,7 +98,7 @@ def stream_enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(inputs, "records")
     feed = Replay.in_order(inputs.read("provider_quotes"), F.col("seq"))
     play(records.enrich_continuously(warehouse, feed.stream(), every=AT_ONCE), feed)
-    quoted = warehouse.records.read().where(F.col("quote_seq").isNotNull())
+    quoted = warehouse.records.read().where(F.isnotnull("quote_seq"))
     return quoted.select("id", *FIGURES, "quote_seq")
 
 
@@ -101,7 +106,7 @@ def stream_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen after each month's records arrive, and return what each run admitted."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs)
-    arrivals = Replay(inputs.read("trade_records"), month_text("loaded_at"))
+    arrivals = Replay.by_month(inputs.read("trade_records"), "loaded_at")
     play(records.screen_arrivals(warehouse, arrivals.stream(), every=AT_ONCE), arrivals)
     return _admitted(warehouse)
 
@@ -110,26 +115,25 @@ def stream_rescreen_on_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich and screen after each month's quotes arrive, and return what each run admitted."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, "records")
-    feed = Replay(inputs.read("provider_quotes"), month_text("quoted_at"))
+    feed = Replay.by_month(inputs.read("provider_quotes"), "quoted_at")
     play(records.rescreen_on_quotes(warehouse, feed.stream(), every=AT_ONCE), feed)
     return _admitted(warehouse, *FIGURES)
 
 
 def stream_all_stages(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Run the four stages side by side, and return the totals per key of what they admitted.
+    """Run the four stages as streams, and return the totals per key of what they admitted.
 
-    They first work off the listing pages. Then they are stopped, the queue of earlier runs
-    arrives, and they resume from their checkpoints.
+    They first catch up with the listing pages and stop. Then the queue of earlier runs arrives,
+    and they resume from their checkpoints side by side.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, *SEEDS)
-    running = stages.Stages(warehouse, inputs, today=lambda: day)
-    schedule = stages.Schedule(AT_ONCE, AT_ONCE, AT_ONCE, AT_ONCE)
     restore_feeds(warehouse, inputs)
-    stages.drain(running.start(schedule))
+    running = stages.Stages(warehouse, inputs, today=lambda: day)
+    running.catch_up()
     restore_queue(warehouse, inputs.read("queue_lines"))
-    stages.drain(running.start(schedule))
-    return summary_totals(warehouse.screened.read().where(F.col("run_label").isNotNull()))
+    stages.drain(running.start(Schedule(AT_ONCE, AT_ONCE, AT_ONCE, AT_ONCE)))
+    return summary_totals(warehouse.screened.read().where(F.isnotnull("run_label")))
 
 
 def _tracked(

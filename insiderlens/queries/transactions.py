@@ -1,20 +1,19 @@
-"""From the stored label rows of filings to their transactions."""
+"""From the stored label rows of filings to their transactions and insiders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlens.functions import dates, text
 from insiderlens.operators import alignment, filings, labels
-from insiderlens.operators.ordered import Ordering
+from insiderlens.plans import extract
 from insiderlens.queries.trial import trial_warehouse
-from insiderlens.session import materialize
+from insiderlens.reports import insiders
 from insiderlens.sources.inputs import Inputs
 
 
 def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label row with its section and the label that its value belongs to."""
-    resolved, _ = _resolved(spark, data_dir)
-    return labels.without_marks(resolved)
+    return labels.per_filing(_label_rows(spark, data_dir), labels.without_marks)
 
 
 def carry_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,36 +23,32 @@ def carry_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_with_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's share counts in page order, every one bound to its section."""
-    shares = labels.lookup_label(labels.SHARES_LABEL, as_list=True).alias("shares")
-    lists = resolve_labels(spark, data_dir).groupBy("url").agg(shares)
-    items = lists.select("url", F.posexplode("shares").alias("item_pos", "item"))
-    return items.select("url", "item_pos", "item.*")
+    return labels.per_filing(_label_rows(spark, data_dir), labels.tagged_shares)
 
 
 def lookup_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's symbols and owners, looked up by label."""
-    resolved, _ = _resolved(spark, data_dir)
-    return resolved.groupBy("url").agg(
-        labels.lookup_label(labels.SYMBOL_LABEL).alias("symbol"),
-        labels.lookup_label(labels.OWNER_LABEL).alias("owners"),
+    symbol = labels.lookup_label(labels.SYMBOL_LABEL).alias("symbol")
+    owners = labels.lookup_label(labels.OWNER_LABEL).alias("owners")
+    return labels.per_filing(
+        _label_rows(spark, data_dir), lambda rows, _: rows.groupBy("url").agg(symbol, owners)
     )
 
 
 def collect_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's values per resolved label, in page order."""
-    return labels.collect_label_values(*_resolved(spark, data_dir))
+    return labels.per_filing(_label_rows(spark, data_dir), labels.collect_label_values)
 
 
 def zip_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's lists paired by position, with the `problem` of those that cannot be."""
-    return alignment.align_by_position(*_resolved(spark, data_dir))
+    return labels.per_filing(_label_rows(spark, data_dir), alignment.align_by_position)
 
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions from lists paired by position. Filings that cannot be paired are rejected."""
-    transactions = materialize(zip_explode(spark, data_dir))
-    trial_warehouse(Inputs(spark, data_dir)).reject(alignment.rejected_filings(transactions))
-    return alignment.accepted(transactions)
+    inputs = Inputs(spark, data_dir)
+    return extract.align_label_rows(trial_warehouse(inputs), inputs.read("label_rows")).rows
 
 
 def placeholder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +63,13 @@ def project_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions from the rows that follow each share count."""
-    return alignment.accepted(alignment.align_by_block(*_resolved(spark, data_dir)))
+    blocks = labels.per_filing(_label_rows(spark, data_dir), alignment.align_by_block)
+    return alignment.accepted(blocks)
 
 
 def alignment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which filings get wrong or no transactions when their lists are paired by position."""
-    return alignment.alignment_differences(*_resolved(spark, data_dir))
+    return labels.per_filing(_label_rows(spark, data_dir), alignment.alignment_differences)
 
 
 def footnote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +77,21 @@ def footnote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.footnote_prices(align_by_block(spark, data_dir), _label_rows(spark, data_dir))
 
 
+def distinct_owner_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which several different insiders acquired a stock."""
+    return insiders.distinct_owner_clusters(_label_rows(spark, data_dir))
+
+
+def insider_role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often officers, directors and other insiders of each stock acquired and disposed."""
+    return insiders.insider_role_activity(_label_rows(spark, data_dir))
+
+
+def late_reported_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings that were signed more than two weekdays after their first trade."""
+    return insiders.late_reported_trades(_label_rows(spark, data_dir))
+
+
 def reformat_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signature date, rewritten as yyyy-mm-dd."""
     signed = _label_rows(spark, data_dir).where(F.col("label") == labels.SIGNATURE_DATE_LABEL)
@@ -96,7 +107,3 @@ def strip_non_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("label_rows")
-
-
-def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ordering]:
-    return labels.resolve_stored_rows(_label_rows(spark, data_dir))

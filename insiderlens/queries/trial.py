@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlens.session import is_local, scratch_folder
+from insiderlens.session import is_local, java_class, scratch_folder
 from insiderlens.settings import Paths
 from insiderlens.sources.database import DatabaseTable
 from insiderlens.sources.inputs import Inputs
@@ -37,7 +37,7 @@ def trial_database(spark: SparkSession) -> DatabaseTable:
         if not is_local(spark):
             raise ValueError(f"set {DATABASE_URL_SETTING} to a database that all executors reach")
         # Derby would otherwise leave a log file in the working directory.
-        system = getattr(spark.sparkContext._jvm, "java.lang.System")
+        system = java_class(spark, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         url = "jdbc:derby:memory:insiderlens;create=true"
     return DatabaseTable(url, f"records_{uuid.uuid4().hex}")

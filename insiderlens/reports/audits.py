@@ -1,44 +1,48 @@
 """Checks on the stored tables, to catch bad extraction and writes that went wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import day_of
 from insiderlens.functions.symbols import is_quotable
 from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.ordered import Ordering, overall, previous, sum_before
-from insiderlens.operators.records import first_loads, with_reload_flag
-from insiderlens.schemas import CODE, OWNED, PRICE, RECORD, SECTION, SHARES, SUMMARY
+from insiderlens.operators.ordered import Ordering, overall, per_group, previous, sum_before
+from insiderlens.operators.records import scan_holding_chains, with_reload_flag
+from insiderlens.schemas import CODE, OWNED, PRICE, RECORD, SECTION, SHARES, STOCK_SECTION, SUMMARY
 from insiderlens.session import materialize
 
-HOLDING_CHAIN = ["url", "loaded_at", SECTION]
-STOCK_SECTION = "Non_Derivative_Transaction"
+FILING_CONTENT = ["symbol", SECTION, CODE, SHARES, PRICE, OWNED]
 
 
 def record_quality(records: DataFrame) -> DataFrame:
     """Per load day, how many records fail each test. A jump points to a changed page layout."""
     placeholder = F.col(SECTION).eqNullSafe("")
     tests = {
-        "no_date": F.col("date").isNull(),
+        "no_date": F.isnull("date"),
         "late": F.col("date") < day_of("loaded_at"),
         "bad_symbol": ~is_quotable(F.col("symbol")),
         "placeholder": placeholder,
         "bad_code": ~placeholder & ~F.coalesce(CODE, F.lit("")).isin("A", "D"),
-        "no_price": ~placeholder & F.col(PRICE).isNull(),
+        "no_price": ~placeholder & F.isnull(PRICE),
         "not_enriched": F.coalesce("average_volume", F.lit(0)) == 0,
         "reloaded": F.col("reloaded"),
     }
-    return with_reload_flag(records).groupBy(day_of("loaded_at").alias("load_day")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("url").alias("filings"),
-        *[F.count_if(test).alias(name) for name, test in tests.items()],
+    return (
+        with_reload_flag(records)
+        .groupBy(day_of("loaded_at").alias("load_day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("url").alias("filings"),
+            *[F.count_if(test).alias(name) for name, test in tests.items()],
+        )
     )
 
 
 def holdings_breaks(records: DataFrame) -> DataFrame:
     """Transactions whose holding does not follow from the row before in their filing's section."""
-    rows = records.where(F.col(SECTION).isNotNull()).select("id", *HOLDING_CHAIN, CODE, SHARES, OWNED)
-    chained = Ordering.fit(rows, HOLDING_CHAIN, "id").scan(rows, before=previous(F.struct("id", OWNED)))
+    chained = scan_holding_chains(
+        records.where(F.isnotnull(SECTION)), before=previous(F.struct("id", OWNED))
+    )
     change = F.when(F.col(CODE) == "A", F.col(SHARES)).when(F.col(CODE) == "D", -F.col(SHARES))
     checked = chained.select(
         "id",
@@ -51,58 +55,71 @@ def holdings_breaks(records: DataFrame) -> DataFrame:
 
 
 def refiled_transactions(records: DataFrame) -> DataFrame:
-    """Filings that repeat, row for row, the transactions of an earlier filing.
+    """Filings whose first load repeats, row for row, the transactions of an earlier filing."""
 
-    Filings are compared by a 180-bit fingerprint: the sums of three slices of the SHA-256 of
-    each row with its position. Sums aggregate in parts, so no filing is gathered in one place.
-    """
-    loads = Ordering.fit(records, ["url"], "id")
-    placed = loads.scan(first_loads(records), place=sum_before(F.lit(1)))
-    entry = F.to_json(F.struct("place", "symbol", SECTION, CODE, SHARES, PRICE, OWNED))
-    slices = [F.conv(F.substring("digest", 1 + 15 * n, 15), 16, 10) for n in range(3)]
-    filings = materialize(
-        placed.withColumn("digest", F.sha2(entry, 256))
-        .groupBy("url")
-        .agg(
-            F.concat_ws(":", *[F.sum(part.cast("decimal(19,0)")) for part in slices]).alias("content"),
+    def summarize_first_load(rows: DataFrame, filings: Ordering) -> DataFrame:
+        placed = filings.within("loaded_at").scan(rows, place=sum_before(F.lit(1)))
+        digest = F.sha2(F.to_json(F.struct("place", *FILING_CONTENT)), 256)
+        load = F.struct(
+            _fingerprint("digest").alias("content"),
             F.min("id").alias("first_id"),
             F.count("*").alias("row_count"),
             F.count(SHARES).alias("traded"),
         )
-        .where(F.col("traded") > 0)
-    )
+        return (
+            placed.withColumn("digest", digest)
+            .groupBy("url", "loaded_at")
+            .agg(load.alias("load"))
+            .groupBy("url")
+            .agg(F.min_by("load", "loaded_at").alias("load"))
+            .select("url", "load.*")
+        )
+
+    rows = records.select("id", "url", "loaded_at", *FILING_CONTENT)
+    filings = per_group(rows, ["url"], "id", summarize_first_load)
+    filings = materialize(filings.where(F.col("traded") > 0))
     originals = (
         filings.groupBy("content")
         .agg(F.min_by("url", "first_id").alias("original_url"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    repeats = join_per_key(filings, originals, ["content"]).where(F.col("url") != F.col("original_url"))
-    return repeats.select("url", "original_url", "row_count")
+    return (
+        join_per_key(filings, originals, ["content"])
+        .where(F.col("url") != F.col("original_url"))
+        .select("url", "original_url", "row_count")
+    )
 
 
 def price_outliers(records: DataFrame, factor: int = 10, min_rows: int = 5) -> DataFrame:
     """Stock trades priced over `factor` times above or below their stock's median of the month.
 
-    The median is exact. It is read off the running count of the sorted distinct prices.
+    The median is exact. It is read off the running count of the sorted distinct prices, whereas
+    Spark's `median` would hold all prices of a stock and month in one task.
     """
-    group, price = ["symbol", "month"], F.col(PRICE)
-    trades = records.where(
-        F.col("date").isNotNull() & (F.col("symbol") != "") & (F.col(SECTION) == STOCK_SECTION) & (price > 0)
-    ).select("id", "symbol", "date", PRICE, F.trunc("date", "month").alias("month"))
-
-    by_price = Ordering.fit(trades, group, PRICE)
-    n, below, total = F.col("count"), F.col("below"), F.col("total")
-    counts = by_price.prepare(trades, lambda rows: rows.groupBy(*group, PRICE).count())
-    levels = by_price.scan(counts, below=sum_before(n), total=overall(F.sum, n))
-    # One price touches the middle of the group, or two where the middle falls between them.
-    middle = levels.where((total >= min_rows) & (2 * below <= total) & (2 * (below + n) >= total))
-    medians = middle.groupBy(*group).agg(F.avg(PRICE).alias("median"))
-
-    median = F.col("median")
-    outliers = join_per_key(trades, medians, group).where(
-        (price > median * factor) | (price * factor < median)
+    group, price, median = ["symbol", "month"], F.col(PRICE), F.col("median")
+
+    def find_medians(rows: DataFrame, by_price: Ordering) -> DataFrame:
+        count, below, total = F.col("count"), F.col("below"), F.col("total")
+        levels = by_price.scan(
+            rows.groupBy(*group, PRICE).count(),
+            below=sum_before(count),
+            total=overall(F.sum, count),
+        )
+        # One price touches the middle of the group, or two where the middle falls between them.
+        is_middle = (2 * below <= total) & (2 * (below + count) >= total)
+        middle = levels.where(is_middle & (total >= min_rows))
+        return middle.groupBy(*group).agg(F.avg(PRICE).alias("median"))
+
+    trades = (
+        records.where(F.isnotnull("date") & (F.col("symbol") != ""))
+        .where((F.col(SECTION) == STOCK_SECTION) & (price > 0))
+        .select("id", "symbol", "date", PRICE, F.trunc("date", "month").alias("month"))
+    )
+    return (
+        join_per_key(trades, per_group(trades, group, PRICE, find_medians), group)
+        .where((price > median * factor) | (price * factor < median))
+        .select("id", "symbol", "date", PRICE, median.cast("double").alias("median_price"))
     )
-    return outliers.select("id", "symbol", "date", PRICE, median.cast("double").alias("median_price"))
 
 
 def screened_drift(screened: DataFrame, records: DataFrame) -> DataFrame:
@@ -114,10 +131,14 @@ def screened_drift(screened: DataFrame, records: DataFrame) -> DataFrame:
         F.when(F.bool_or(source.isNotNull() & ~F.col(name).eqNullSafe(source[name])), name)
         for name in columns
     ]
-    audited = join_per_key(screened, sources, ["id"], "left").groupBy("id").agg(
-        F.count("*").alias("copies"),
-        F.concat_ws(",", *changes).alias("changed_columns"),
-        F.bool_and(source.isNull()).alias("gone"),
+    audited = (
+        join_per_key(screened.groupBy(*RECORD.names).count(), sources, ["id"], "left")
+        .groupBy("id")
+        .agg(
+            F.sum("count").alias("copies"),
+            F.concat_ws(",", *changes).alias("changed_columns"),
+            F.bool_and(source.isNull()).alias("gone"),
+        )
     )
     status = (
         F.when(F.col("gone"), "gone")
@@ -129,11 +150,11 @@ def screened_drift(screened: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def summary_status(screened: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per key of either table, whether the summary has it `missing`, `orphan`, `repeated` or `ok`."""
-    sectioned = screened.where(F.col(SECTION).isNotNull())
+    """Per key of either table, its state in the summary: `missing`, `orphan`, `repeated`, `ok`."""
+    sectioned = screened.where(F.isnotnull(SECTION))
     keys = (
         sectioned.select(*SUMMARY.names, F.lit(False).alias("listed"))
-        .union(summary.select(*SUMMARY.names, F.lit(True)))
+        .unionByName(summary.select(*SUMMARY.names, F.lit(True).alias("listed")))
         .groupBy(*SUMMARY.names)
         .agg(
             F.count_if(~F.col("listed")).alias("screened_rows"),
@@ -147,3 +168,13 @@ def summary_status(screened: DataFrame, summary: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return keys.withColumn("status", status)
+
+
+def _fingerprint(digest: str) -> Column:
+    """Aggregate: 180 bits that identify a set of distinct SHA-256 digests.
+
+    Three slices of the digests are combined by XOR, which aggregates in parts. So no filing has
+    to be gathered in one place to be compared.
+    """
+    slices = [F.substring(digest, start, 15) for start in (1, 16, 31)]
+    return F.concat_ws(":", *[F.bit_xor(F.conv(part, 16, 10).cast("long")) for part in slices])

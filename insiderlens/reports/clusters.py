@@ -1,26 +1,37 @@
-"""Views of insider buying that go beyond the same-day screen."""
+"""Views of insider buying that go beyond the same-day screen.
 
-from pyspark.sql import DataFrame, Window
+Every window here runs over daily aggregates, so its size is bounded by the calendar.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderlens.functions.numbers import product_sum_as_double, sum_if, sum_of_products
-from insiderlens.functions.symbols import NO_SYMBOL, ticker
-from insiderlens.operators import labels, quotes, screening
+from insiderlens.functions.symbols import ticker
+from insiderlens.operators import quotes, screening
 from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.ordered import Ordering, overall
-from insiderlens.schemas import CODE, PRICE, SHARES, STOCK_DAY
+from insiderlens.schemas import CODE, PRICE, SECTION, SHARES, STOCK_DAY, STOCK_SECTION, TOTAL
 from insiderlens.settings import DEFAULTS, Thresholds
 
 
 def top_clusters_per_day(
     records: DataFrame, places: int = 10, limits: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
-    """Each day's clusters with the most money acquired; ties go by symbol."""
+    """Each day's clusters with the most money acquired; ties go by symbol.
+
+    Spark applies the limit in each task before it shuffles by date.
+    """
     acquired_shares = F.when(F.col(CODE) == "A", F.col(SHARES))
-    clusters = screening.screen(records, limits).groupBy(*STOCK_DAY).agg(
-        F.count("*").alias("admitted_rows"),
-        F.count_distinct("url").alias("filings"),
-        sum_of_products(acquired_shares, F.col(PRICE)).alias("value"),
+    clusters = (
+        screening.screen(records, limits)
+        .groupBy(*STOCK_DAY)
+        .agg(
+            F.count("*").alias("admitted_rows"),
+            F.count_distinct("url").alias("filings"),
+            sum_of_products(acquired_shares, F.col(PRICE)).alias("value"),
+        )
     )
     place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("value"), "symbol"))
     value = product_sum_as_double(F.col("value")).alias("acquired_value")
@@ -31,32 +42,58 @@ def top_clusters_per_day(
     )
 
 
+def open_market_clusters(records: DataFrame, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:
+    """Clusters in which several filings paid for stock, unlike grants and option exercises.
+
+    `volume_share` sets the shares bought against the stock's average daily volume.
+    """
+    paid = (F.col(CODE) == "A") & (F.col(PRICE) > 0) & (F.col(SHARES) > 0)
+    return (
+        screening.screen(records, limits)
+        .where(paid & (F.col(SECTION) == STOCK_SECTION))
+        .groupBy(*STOCK_DAY)
+        .agg(
+            F.count_distinct("url").alias("filings"),
+            F.sum(SHARES).cast(TOTAL).alias("shares_bought"),
+            (F.sum(SHARES).cast("double") / F.max("average_volume")).alias("volume_share"),
+        )
+        .where(F.col("filings") >= limits.min_count)
+    )
+
+
 def cluster_episodes(
     records: DataFrame, max_gap_days: int = 14, limits: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
     """Merge a stock's cluster days that lie close together, so a campaign raises one alert."""
-    days = screening.stock_days(records, limits).where(F.col("admitted_rows") > 0)
     history = Window.partitionBy("symbol").orderBy("date")
-    gap = F.datediff("date", F.lag("date").over(history))
-    numbered = days.withColumn("gap", gap).withColumn(
-        "episode", F.count_if(F.col("gap") > max_gap_days).over(history)
-    )
-    episodes = numbered.groupBy("symbol", "episode").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").cast("int").alias("cluster_days"),
-        F.sum("admitted_rows").alias("admitted_rows"),
+    return (
+        screening.stock_days(records, limits)
+        .where(F.col("admitted_rows") > 0)
+        .withColumn("gap", F.datediff("date", F.lag("date").over(history)))
+        .withColumn("episode", F.count_if(F.col("gap") > max_gap_days).over(history))
+        .groupBy("symbol", "episode")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("cluster_days"),
+            F.sum("admitted_rows").alias("admitted_rows"),
+        )
+        .drop("episode")
     )
-    return episodes.drop("episode")
 
 
 def rolling_clusters(
     records: DataFrame, span_days: int = 7, limits: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
     """Days that end a span in which a liquid stock was mostly acquired, on several days."""
-    daily = _trades(records).where(screening.is_liquid(limits)).groupBy(*STOCK_DAY).agg(
-        F.count_if(F.col(CODE) == "A").alias("acquired"),
-        F.count_if(F.col(CODE) == "D").alias("disposed"),
+    daily = (
+        _trades(records)
+        .where(screening.is_liquid(limits))
+        .groupBy(*STOCK_DAY)
+        .agg(
+            F.count_if(F.col(CODE) == "A").alias("acquired"),
+            F.count_if(F.col(CODE) == "D").alias("disposed"),
+        )
     )
     span = Window.partitionBy("symbol").orderBy("day").rangeBetween(1 - span_days, 0)
     spans = daily.withColumn("day", F.unix_date("date")).withColumns(
@@ -76,15 +113,24 @@ def rolling_clusters(
 
 def symbol_share_flow(records: DataFrame) -> DataFrame:
     """Shares acquired and disposed per stock and day, with the running net."""
-    shares = F.col(SHARES)
-    daily = _trades(records).where(shares.isNotNull()).groupBy("symbol", "date").agg(
-        sum_if(F.col(CODE) == "A", shares).alias("acquired_shares"),
-        sum_if(F.col(CODE) == "D", shares).alias("disposed_shares"),
+    daily = (
+        _trades(records)
+        .where(F.isnotnull(SHARES))
+        .groupBy(*STOCK_DAY)
+        .agg(
+            sum_if(F.col(CODE) == "A", SHARES).alias("acquired"),
+            sum_if(F.col(CODE) == "D", SHARES).alias("disposed"),
+        )
+    )
+    history = Window.partitionBy("symbol").orderBy("date")
+    running_net = F.sum(F.col("acquired") - F.col("disposed")).over(history)
+    return daily.select(
+        "symbol",
+        "date",
+        F.col("acquired").cast(TOTAL).alias("acquired_shares"),
+        F.col("disposed").cast(TOTAL).alias("disposed_shares"),
+        running_net.cast(TOTAL).alias("running_net"),
     )
-    net = F.col("acquired_shares") - F.col("disposed_shares")
-    flows = daily.withColumn("running_net", F.sum(net).over(Window.partitionBy("symbol").orderBy("date")))
-    sums = ("acquired_shares", "disposed_shares", "running_net")
-    return flows.withColumns({name: F.col(name).cast("decimal(38,4)") for name in sums})
 
 
 def screen_point_in_time(
@@ -104,37 +150,37 @@ def screen_point_in_time(
     return admitted.select("id", *STOCK_DAY, F.col("seq").alias("quote_seq"), *quotes.FIGURES)
 
 
-def distinct_owner_clusters(resolved: DataFrame, filings: Ordering, at_least: int = 2) -> DataFrame:
-    """Stocks and periods with acquisitions in several filings by several different insiders."""
-    groups = acquiring_owners(resolved, filings).groupBy("symbol", "period").agg(
-        F.count_distinct("url").alias("filings"), F.count_distinct("owner").alias("owners")
-    )
-    return groups.where((F.col("filings") >= at_least) & (F.col("owners") >= at_least))
-
+def cluster_follow_through(
+    records: DataFrame,
+    feed: DataFrame,
+    as_of: date,
+    horizon_days: int = 30,
+    limits: Thresholds = DEFAULTS.thresholds,
+) -> DataFrame:
+    """How the market cap moved in the days after each cluster, to see whether the signal works.
 
-def acquiring_owners(resolved: DataFrame, filings: Ordering) -> DataFrame:
-    """(url, symbol, period, owner) for each owner named in a filing that has an acquisition."""
+    Compares the provider's quote of the cluster's day with that at the end of the horizon.
+    Clusters whose horizon has not passed, or that had no quote yet, are left out.
+    """
 
-    def first(label: str):
-        return overall(F.min, F.when(F.col("resolved") == label, F.struct("pos", "value")))
+    def cap_after(days: int) -> Column:
+        return F.max(F.when(F.col("days_after") == days, F.col("market_cap")))
 
-    used = (labels.SYMBOL_LABEL, labels.PERIOD_LABEL, labels.OWNER_LABEL, labels.CODE_LABEL)
-    facts = filings.scan(
-        resolved.where(F.col("resolved").isin(*used) & (F.col("value") != "")),
-        symbol=first(labels.SYMBOL_LABEL),
-        period=first(labels.PERIOD_LABEL),
-        acquiring=overall(F.max, labels.value_of(labels.CODE_LABEL) == "A"),
+    settled = F.col("date") <= as_of - timedelta(days=horizon_days)
+    moments = (
+        screening.stock_days(records.where(settled), limits)
+        .where(F.col("admitted_rows") > 0)
+        .withColumn("days_after", F.explode(F.lit([0, horizon_days])))
+        .withColumns({"ticker": ticker(), "date": F.date_add("date", "days_after")})
     )
-    owners = facts.where("acquiring").select(
-        "url",
-        ticker("symbol.value").alias("symbol"),
-        F.col("period.value").alias("period"),
-        labels.value_of(labels.OWNER_LABEL).alias("owner"),
+    return (
+        quotes.with_quote_as_of(moments, quotes.usable_provider_quotes(feed))
+        .groupBy(F.date_sub("date", "days_after").alias("date"), "symbol", "admitted_rows")
+        .agg(cap_after(0).alias("cap_before"), cap_after(horizon_days).alias("cap_after"))
+        .where(F.col("cap_before") > 0)
+        .withColumn("growth", F.col("cap_after") / F.col("cap_before") - 1)
     )
-    return owners.dropna().where(F.col("symbol") != NO_SYMBOL)
 
 
 def _trades(records: DataFrame) -> DataFrame:
-    return records.where(
-        F.col("date").isNotNull() & (F.col("symbol") != "") & F.col(CODE).isin("A", "D")
-    )
+    return records.where(F.isnotnull("date") & (F.col("symbol") != "") & F.col(CODE).isin("A", "D"))

@@ -1,6 +1,6 @@
 """The health of fetching: whether polls, retries and the queue miss any filings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import day_of, epoch_micros
@@ -8,7 +8,7 @@ from insiderlens.functions.numbers import sum_if
 from insiderlens.operators import listings, pages
 from insiderlens.operators.filings import with_readiness
 from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.ordered import Ordering, previous
+from insiderlens.operators.ordered import Ordering, per_group, previous
 from insiderlens.operators.queue import is_on_time, union_batches
 from insiderlens.session import materialize
 from insiderlens.settings import DEFAULTS, DiscoverySettings, IngestSettings
@@ -22,35 +22,10 @@ def listing_poll_overlap(
     A poll that shares none with the one before has a `possible_gap`: filings may have scrolled
     past between the two.
     """
-    instant = epoch_micros("polled_at").alias("instant")
-    polls = Ordering.fit(captures.select(F.col("url").alias("feed_url"), instant), ["feed_url"], "instant")
     listed = listings.listed_filings(listings.read_polls(feeds, captures, layout))
-    links = polls.prepare(
-        listed.select("feed_url", "polled_at", instant, "url"), lambda rows: rows.distinct()
-    )
-
-    poll = ["feed_url", "polled_at", "instant"]
-    by_last_sighting = (
-        polls.within("url")
-        .scan(links, last_seen=previous(F.col("instant")))
-        .groupBy(*poll, "last_seen")
-        .agg(F.count("*").alias("n"))
-    )
-    totals = by_last_sighting.groupBy(*poll).agg(
-        F.sum("n").alias("links"),
-        sum_if(F.col("last_seen").isNull(), "n").alias("new_links"),
-        F.max(F.struct("last_seen", "n")).alias("freshest"),
-    )
-    before = F.col("poll_before")
-    repeated = F.when(F.col("freshest.last_seen") == before, F.col("freshest.n")).otherwise(0)
-    return polls.scan(totals, poll_before=previous(F.col("instant"))).select(
-        "feed_url",
-        "polled_at",
-        "links",
-        repeated.alias("repeated_links"),
-        "new_links",
-        (before.isNotNull() & (repeated == 0)).alias("possible_gap"),
-    )
+    links = materialize(listed.select("feed_url", "polled_at", "url"))
+    timed = links.withColumn("instant", epoch_micros("polled_at"))
+    return per_group(timed, ["feed_url"], "instant", _compare_polls)
 
 
 def queue_coverage(
@@ -59,10 +34,14 @@ def queue_coverage(
     """Per queue date, how many of its filings were fetched, stored and screened."""
     stages = {"fetched": captures, "stored": records, "screened": screened}
     queued = entries.groupBy("date", "url").agg(F.count("*").alias("lines"))
-    return join_per_key(queued, _occurrences(**stages), ["url"], "left").groupBy("date").agg(
-        F.sum("lines").alias("line_count"),
-        F.count("*").alias("urls"),
-        *[F.count_if(stage).alias(stage) for stage in stages],
+    return (
+        join_per_key(queued, _occurrences(**stages), ["url"], "left")
+        .groupBy("date")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("urls"),
+            *[F.count_if(stage).alias(stage) for stage in stages],
+        )
     )
 
 
@@ -72,39 +51,41 @@ def missed_filings(entries: DataFrame, records: DataFrame, captures: DataFrame)
     `off_date`: no run took it, as it was never queued on the day that it names. `not_fetched`:
     it has no capture. `not_loaded`: it was fetched, but rejected or not yet ingested.
     """
-    queued = entries.where(F.col("url") != "").groupBy("url").agg(
-        F.min_by("date", "line_no").alias("date"), F.bool_or(is_on_time()).alias("on_time")
+    queued = (
+        entries.where(F.col("url") != "")
+        .groupBy("url")
+        .agg(F.min_by("date", "line_no").alias("date"), F.bool_or(is_on_time()).alias("on_time"))
     )
-    traced = queued.join(_occurrences(stored=records, fetched=captures), "url", "left").fillna(False)
     reason = (
         F.when(~F.col("on_time"), "off_date")
         .when(~F.col("fetched"), "not_fetched")
         .otherwise("not_loaded")
     )
-    return traced.where(~F.col("stored")).select("url", "date", reason.alias("reason"))
+    return (
+        queued.join(_occurrences(stored=records, fetched=captures), "url", "left")
+        .fillna(False)
+        .where(~F.col("stored"))
+        .select("url", "date", reason.alias("reason"))
+    )
 
 
 def retry_yield(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -> DataFrame:
     """For each retry limit up to the configured one, how many filings it would load."""
     attempts = with_readiness(captures.select("url", "attempt", "html"), layout)
-    success = F.when(F.col("ready") & (F.col("attempt") <= layout.max_attempts), F.col("attempt"))
-    first_success = F.min(success).alias("attempt")
-    histogram = attempts.groupBy("url").agg(first_success).groupBy("attempt").count()
-    bars = histogram.agg(F.collect_list(F.struct("attempt", "count")).alias("bars"))
-
-    limit = F.col("max_attempts")
-
-    def urls_where(test):
-        counts = F.filter("bars", lambda bar: test(bar["attempt"]))["count"]
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-    limits = F.explode(F.sequence(F.lit(1), F.lit(layout.max_attempts)))
-    return bars.withColumn("max_attempts", limits).select(
-        limit,
-        urls_where(lambda attempt: attempt <= limit).alias("ready_urls"),
-        urls_where(lambda attempt: attempt == limit).alias("gained_urls"),
-        urls_where(lambda attempt: attempt.isNull() | (attempt > limit)).alias("failed_urls"),
-    )
+    first_success = F.min(F.when(F.col("ready"), F.col("attempt")))
+    filings = attempts.groupBy("url").agg(first_success.alias("first_success"))
+
+    def yield_of(limit: int) -> Column:
+        ready = F.count_if(F.col("first_success") <= limit)
+        return F.struct(
+            F.lit(limit).alias("max_attempts"),
+            ready.alias("ready_urls"),
+            F.count_if(F.col("first_success") == limit).alias("gained_urls"),
+            (F.count("*") - ready).alias("failed_urls"),
+        )
+
+    yields = F.array(*map(yield_of, range(1, layout.max_attempts + 1)))
+    return filings.agg(yields.alias("yields")).select(F.inline("yields"))
 
 
 def label_drift(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -> DataFrame:
@@ -121,9 +102,9 @@ def label_drift(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -
         .agg(F.count("*").alias("captures"))
     )
     day = F.col("fetch_day")
-    day_totals = counts.where(F.col("label").isNull()).select(day, F.col("captures").alias("pages"))
+    day_totals = counts.where(F.isnull("label")).select(day, F.col("captures").alias("pages"))
     first_day = counts.agg(F.min(day)).scalar()
-    labelled = counts.where(F.col("label").isNotNull()).withColumn(
+    labelled = counts.where(F.isnotnull("label")).withColumn(
         "first_seen", F.min(day).over(Window.partitionBy("label"))
     )
     return join_per_key(labelled, day_totals, ["fetch_day"]).select(
@@ -135,6 +116,33 @@ def label_drift(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -
     )
 
 
+def _compare_polls(links: DataFrame, polls: Ordering) -> DataFrame:
+    """A link repeats the previous poll if that poll is where the feed last showed it."""
+    poll, instant = ["feed_url", "polled_at", "instant"], F.col("instant")
+    totals = (
+        polls.within("url")
+        .scan(links.distinct(), last_seen=previous(instant))
+        .groupBy(*poll, "last_seen")
+        .count()
+        .groupBy(*poll)
+        .agg(
+            F.sum("count").alias("links"),
+            sum_if(F.isnull("last_seen"), "count").alias("new_links"),
+            F.max(F.struct("last_seen", "count")).alias("freshest"),
+        )
+    )
+    before = F.col("poll_before")
+    repeated = F.when(F.col("freshest.last_seen") == before, F.col("freshest.count")).otherwise(0)
+    return polls.scan(totals, poll_before=previous(instant)).select(
+        "feed_url",
+        "polled_at",
+        "links",
+        repeated.alias("repeated_links"),
+        "new_links",
+        (before.isNotNull() & (repeated == 0)).alias("possible_gap"),
+    )
+
+
 def _occurrences(**tables: DataFrame) -> DataFrame:
     """One row per address in any of the tables, with a flag for each table that holds it."""
     tagged = [rows.select("url", F.lit(name).alias("table")) for name, rows in tables.items()]

@@ -46,7 +46,7 @@ def enrichment_backlog(
 def repair_symbols(records: DataFrame, feed: DataFrame) -> DataFrame:
     """For each waiting compound symbol, the leftmost of its pieces that the provider knows."""
     compound = records.where(is_waiting() & F.col("symbol").rlike(SYMBOL_SEPARATORS))
-    pieces = F.transform(F.split("symbol", SYMBOL_SEPARATORS), lambda piece: ticker(strip_text(piece)))
+    pieces = F.transform(F.split(ticker(), SYMBOL_SEPARATORS), strip_text)
     candidates = (
         compound.groupBy("symbol")
         .agg(F.count("*").alias("waiting_rows"))
@@ -78,8 +78,8 @@ def quote_source_differences(
         for source, usable in sources.items()
     )
     verdict = (
-        F.when(F.col("page").isNull(), "provider_only")
-        .when(F.col("provider").isNull(), "page_only")
+        F.when(F.isnull("page"), "provider_only")
+        .when(F.isnull("provider"), "page_only")
         .when(F.col("provider") == F.col("page"), "agree")
         .otherwise("disagree")
     )
@@ -103,11 +103,13 @@ def monthly_quantiles(
     """Per month, quantiles of market cap and volume with a rank error of about 1/`accuracy`."""
     positive = (F.col("market_cap") > 0) & (F.col("average_volume") > 0)
     shares = [percent / 100 for percent in percents]
-    months = records.where(F.col("date").isNotNull() & positive).groupBy(
-        F.trunc("date", "month").alias("month")
-    ).agg(
-        F.count("*").alias("n"),
-        *[F.percentile_approx(name, shares, accuracy).alias(name) for name in quotes.FIGURES],
+    months = (
+        records.where(F.isnotnull("date") & positive)
+        .groupBy(F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("n"),
+            *[F.percentile_approx(name, shares, accuracy).alias(name) for name in quotes.FIGURES],
+        )
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
@@ -123,7 +125,7 @@ def heavy_symbols(records: DataFrame, min_percent: int = 1) -> DataFrame:
     Partial aggregation shrinks each task's rows to one per ticker and month, which is as cheap
     as a sketch would be. So `estimated_rows` is in fact exact.
     """
-    named = records.where(F.col("date").isNotNull() & (F.col("symbol") != ""))
+    named = records.where(F.isnotnull("date") & (F.col("symbol") != ""))
     counts = named.groupBy(F.trunc("date", "month").alias("month"), ticker().alias("symbol")).agg(
         F.count("*").alias("estimated_rows")
     )

@@ -3,6 +3,9 @@
 Each run depends on the runs before it, but only within one stock and day and only through counts.
 So records are counted per run, and the runs of each stock and day are folded in one expression
 instead of one job per hour. The folded arrays are bounded by the hours of the history.
+
+The folds track pools. A pool counts the unadmitted `rows` of one code, and the `stuck` ones among
+them, which fail on volume or cap and so count in every run without ever leaving.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,10 @@ from insiderlens.settings import DEFAULTS, Thresholds
 def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:
     """(id, date, symbol, code, admitted_at) of the records that hourly runs would admit."""
     rows = candidates(records).select(
-        "id", *CODE_GROUP, next_full_hour("loaded_at").alias("run"), is_liquid(limits).alias("liquid")
+        "id",
+        *CODE_GROUP,
+        next_full_hour("loaded_at").alias("run"),
+        is_liquid(limits).alias("liquid"),
     )
     arrivals = rows.groupBy(*CODE_GROUP, "run").agg(
         F.count("*").alias("rows"), F.count_if(~F.col("liquid")).alias("stuck")
@@ -29,60 +35,38 @@ def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresho
     return admitted.select("id", *CODE_GROUP, "admitted_at")
 
 
-def _pool(rows: Column, stuck: Column) -> Column:
-    """The unadmitted `rows` of one code. The `stuck` ones fail on volume or cap and never leave."""
-    return F.struct(rows.cast("long").alias("rows"), stuck.cast("long").alias("stuck"))
-
-
-def _filled(pool: Column, arrival: Column) -> Column:
-    return _pool(pool["rows"] + arrival["rows"], pool["stuck"] + arrival["stuck"])
-
-
-def _admits(pool: Column, high_ratio: Column, limits: Thresholds) -> Column:
-    return high_ratio & (pool["rows"] >= limits.min_count)
-
-
-def _after_run(pool: Column, high_ratio: Column, limits: Thresholds) -> Column:
-    drained = _pool(pool["stuck"], pool["stuck"])
-    return F.when(_admits(pool, high_ratio, limits), drained).otherwise(pool)
-
-
-def _noted(runs: Column, run: Column, condition: Column) -> Column:
-    return F.when(condition, F.array_append(runs, run)).otherwise(runs).alias("runs")
-
-
-def _start(*pools: str) -> Column:
-    empty = [_pool(F.lit(0), F.lit(0)).alias(name) for name in pools]
-    return F.struct(*empty, F.array().cast("array<timestamp_ntz>").alias("runs"))
-
-
 def _runs_with_high_ratio(arrivals: DataFrame, limits: Thresholds) -> DataFrame:
     """Per stock and day, the `high_runs` whose ratio passes. Only codes A and D decide that."""
 
+    def arriving(code: str) -> Column:
+        has_code = F.col(CODE) == code
+        return _pool(sum_if(has_code, "rows"), sum_if(has_code, "stuck")).alias(code)
+
     def step(state: Column, run: Column) -> Column:
-        acquired, disposed = (_filled(state[code], run[code]) for code in "AD")
+        acquired, disposed = _filled(state["A"], run["A"]), _filled(state["D"], run["D"])
         high = acquisition_ratio(acquired["rows"], disposed["rows"]) > limits.min_ratio
         return F.struct(
             _after_run(acquired, high, limits).alias("A"),
             _after_run(disposed, high, limits).alias("D"),
-            _noted(state["runs"], run["run"], high),
+            _append_if(high, state["runs"], run["run"]).alias("runs"),
         )
 
-    pools = [
-        _pool(sum_if(F.col(CODE) == code, "rows"), sum_if(F.col(CODE) == code, "stuck")).alias(code)
-        for code in "AD"
-    ]
-    days = (
+    high_runs = F.aggregate("runs", _initial_state("A", "D"), step)["runs"]
+    return (
         arrivals.groupBy(*STOCK_DAY, "run")
-        .agg(*pools)
+        .agg(arriving("A"), arriving("D"))
         .groupBy(*STOCK_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("run", "A", "D"))).alias("runs"))
+        .select(*STOCK_DAY, high_runs.alias("high_runs"))
     )
-    return days.select(*STOCK_DAY, F.aggregate("runs", _start("A", "D"), step)["runs"].alias("high_runs"))
 
 
 def _admissions(arrivals: DataFrame, high_runs: DataFrame, limits: Thresholds) -> DataFrame:
-    """For each code group and `run` of arrival, the run that admits those rows."""
+    """For each code group and `run` of arrival, the run that admits those rows.
+
+    A code sees two kinds of events: its own rows arriving, and runs with a high ratio. At the
+    same hour the arrival sorts first.
+    """
 
     def event(run: Column, high: bool, pool: Column) -> Column:
         return F.struct(run.alias("run"), F.lit(high).alias("high"), pool.alias("arrival"))
@@ -91,18 +75,48 @@ def _admissions(arrivals: DataFrame, high_runs: DataFrame, limits: Thresholds) -
         pool, high = _filled(state["pool"], happened["arrival"]), happened["high"]
         return F.struct(
             _after_run(pool, high, limits).alias("pool"),
-            _noted(state["runs"], happened["run"], _admits(pool, high, limits)),
+            _append_if(_admits(pool, high, limits), state["runs"], happened["run"]).alias("runs"),
         )
 
     arrival = event(F.col("run"), False, _pool(F.col("rows"), F.col("stuck")))
     codes = arrivals.groupBy(*CODE_GROUP).agg(F.collect_list(arrival).alias("arrivals"))
-    chances = F.transform("high_runs", lambda run: event(run, True, _pool(F.lit(0), F.lit(0))))
+    chances = F.transform("high_runs", lambda run: event(run, True, _empty_pool()))
     events = F.sort_array(F.concat("arrivals", chances))
     first_chance = F.get(F.filter("admitting", lambda run: run >= F.col("run")), 0)
     return (
         join_per_key(codes, high_runs, STOCK_DAY)
-        .withColumn("admitting", F.aggregate(events, _start("pool"), step)["runs"])
+        .withColumn("admitting", F.aggregate(events, _initial_state("pool"), step)["runs"])
         .withColumn("run", F.explode("arrivals.run"))
         .select(*CODE_GROUP, "run", first_chance.alias("admitted_at"))
-        .where(F.col("admitted_at").isNotNull())
+        .where(F.isnotnull("admitted_at"))
     )
+
+
+def _pool(rows: Column, stuck: Column) -> Column:
+    return F.struct(rows.cast("long").alias("rows"), stuck.cast("long").alias("stuck"))
+
+
+def _empty_pool() -> Column:
+    return _pool(F.lit(0), F.lit(0))
+
+
+def _filled(pool: Column, arrival: Column) -> Column:
+    return _pool(pool["rows"] + arrival["rows"], pool["stuck"] + arrival["stuck"])
+
+
+def _admits(pool: Column, high_ratio: Column, limits: Thresholds) -> Column:
+    return high_ratio & (pool["rows"] >= limits.min_count)
+
+
+def _after_run(pool: Column, high_ratio: Column, limits: Thresholds) -> Column:
+    drained = _pool(pool["stuck"], pool["stuck"])
+    return F.when(_admits(pool, high_ratio, limits), drained).otherwise(pool)
+
+
+def _append_if(condition: Column, runs: Column, run: Column) -> Column:
+    return F.when(condition, F.array_append(runs, run)).otherwise(runs)
+
+
+def _initial_state(*pools: str) -> Column:
+    no_runs = F.array().cast("array<timestamp_ntz>")
+    return F.struct(*[_empty_pool().alias(name) for name in pools], no_runs.alias("runs"))

@@ -26,18 +26,21 @@ def screen_funnel(
         F.when(F.coalesce("symbol", F.lit("")) == "", "no_symbol")
         .when(volume.isNull() | (volume == 0), "not_enriched")
         .when(F.col("screened"), "already_screened")
-        .when(F.col(CODE).isNull(), "no_code")
-        .when(F.col("date").isNull(), "no_date")
-    )
-    too_small = F.when(volume <= limits.min_volume, "low_volume").when(
-        cap.isNull() | (cap <= limits.min_cap), "low_cap"
+        .when(F.isnull(CODE), "no_code")
+        .when(F.isnull("date"), "no_date")
     )
+    low_cap = cap.isNull() | (cap <= limits.min_cap)
+    too_small = F.when(volume <= limits.min_volume, "low_volume").when(low_cap, "low_cap")
     counts = (
         screening.with_screened_flag(records, screened)
-        .withColumns({"load_day": day_of("loaded_at"), "excluded": excluded, "too_small": too_small})
-        .groupBy(*screening.CODE_GROUP, "load_day", "excluded", "too_small")
+        .groupBy(
+            *screening.CODE_GROUP,
+            day_of("loaded_at").alias("load_day"),
+            excluded.alias("excluded"),
+            too_small.alias("too_small"),
+        )
         .agg(F.count("*").alias("n"))
-        .withColumn("counted", F.when(F.col("excluded").isNull(), F.col("n")).otherwise(0))
+        .withColumn("counted", F.when(F.isnull("excluded"), F.col("n")).otherwise(0))
         .withColumn("ratio", screening.ratio_of_counts("counted"))
         .withColumn("match_count", F.sum("counted").over(Window.partitionBy(*screening.CODE_GROUP)))
     )
@@ -59,7 +62,8 @@ def threshold_sweep(
 ) -> DataFrame:
     """The rows, clusters and stocks admitted under every combination of the given thresholds.
 
-    The records are read and counted once. Only the counts fan out over the grid.
+    The records are read and counted once. Only the counts fan out over the grid, and they do so
+    after they are placed by symbol, so the fanned-out rows are summed without a shuffle.
     """
     sizes = [
         F.struct(
@@ -70,44 +74,55 @@ def threshold_sweep(
         for volume, cap in product(volumes, caps)
     ]
     admitted = (
-        screening.code_statistics(screening.candidates(records), F.array(*sizes).alias("sizes"))
+        screening.code_counts(screening.candidates(records), F.array(*sizes).alias("sizes"))
+        .repartition("symbol")
+        .withColumn("ratio", screening.ratio_of_counts("n"))
         .withColumn("min_count", F.explode(F.lit(list(counts))))
-        .where(F.col("match_count") >= F.col("min_count"))
+        .where(F.col("n") >= F.col("min_count"))
         .withColumn("min_ratio_pct", F.explode(F.lit(list(ratio_percents))))
         .where(F.col("ratio") > F.col("min_ratio_pct") / 100)
         .select(*STOCK_DAY, "min_ratio_pct", "min_count", F.inline("sizes"))
         .where(F.col("n") > 0)
     )
     yields = (
-        admitted.groupBy(*GRID.names, *STOCK_DAY)
-        .agg(F.sum("n").alias("n"))
+        admitted.groupBy(*GRID.names, "symbol")
+        .agg(F.sum("n").alias("n"), F.count_distinct("date").alias("days"))
         .groupBy(*GRID.names)
         .agg(
             F.sum("n").alias("admitted_rows"),
-            F.count("*").alias("clusters"),
-            F.count_distinct("symbol").alias("symbols"),
+            F.sum("days").alias("clusters"),
+            F.count("*").alias("symbols"),
         )
     )
-    grid = small_table(records.sparkSession, list(product(volumes, caps, ratio_percents, counts)), GRID)
+    combinations = list(product(volumes, caps, ratio_percents, counts))
+    grid = small_table(records.sparkSession, combinations, GRID)
     return grid.join(yields, GRID.names, "left").fillna(0)
 
 
 def duplicate_driven_clusters(
     records: DataFrame, limits: Thresholds = DEFAULTS.thresholds
 ) -> DataFrame:
-    """Clusters that appear, change size or vanish because a filing was loaded more than once."""
+    """Clusters that appear, change size or vanish because a filing was loaded more than once.
+
+    Both screens, of all records and of first loads only, come from one set of counts.
+    """
     first, liquid = ~F.col("reloaded"), screening.is_liquid(limits)
     counts = screening.code_counts(
         screening.candidates(with_reload_flag(records)),
         F.count_if(liquid).alias("liquid"),
         F.count_if(first).alias("n_first"),
         F.count_if(first & liquid).alias("liquid_first"),
-    ).withColumns(
-        {"ratio": screening.ratio_of_counts("n"), "ratio_first": screening.ratio_of_counts("n_first")}
     )
-    days = counts.groupBy(*STOCK_DAY).agg(
-        sum_if(screening.is_cluster(limits, "ratio", "n"), "liquid").alias("rows_all"),
-        sum_if(screening.is_cluster(limits, "ratio_first", "n_first"), "liquid_first").alias("rows_first"),
+    passes_with_all = screening.is_cluster(limits, "ratio", "n")
+    passes_with_first = screening.is_cluster(limits, "ratio_first", "n_first")
+    days = (
+        counts.withColumn("ratio", screening.ratio_of_counts("n"))
+        .withColumn("ratio_first", screening.ratio_of_counts("n_first"))
+        .groupBy(*STOCK_DAY)
+        .agg(
+            sum_if(passes_with_all, "liquid").alias("rows_all"),
+            sum_if(passes_with_first, "liquid_first").alias("rows_first"),
+        )
     )
     effect = (
         F.when(F.col("rows_first") == 0, "false_cluster")

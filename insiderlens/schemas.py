@@ -22,6 +22,7 @@ INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampNTZType()
+TOTAL = DecimalType(38, 4)
 
 SHARES = "number_of_shares"
 CODE = "acquired_or_disposed"
@@ -31,6 +32,9 @@ SECTION = "common_stock_or_derivative"
 
 STOCK_DAY = ["date", "symbol"]
 
+# The section of trades in the stock itself, as opposed to options on it and mere holdings.
+STOCK_SECTION = "Non_Derivative_Transaction"
+
 
 def schema(*extends: StructType, **columns: DataType) -> StructType:
     """A schema with the fields of `extends`, followed by `columns`."""

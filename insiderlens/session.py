@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,8 +16,17 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Label rows compress so well that Spark's minimum of 1 MB holds seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, for the few things that PySpark has no call for."""
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -63,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later plans know the true size of the rows.
+
+    A checkpoint keeps the size estimate of its plan. That hides how small a join side has
+    become, and in a loop of joins the estimate grows until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType) -> DataFrame:
     """A few rows as a DataFrame whose size Spark knows, and that needs no Python worker."""
     named = [dict(zip(columns.names, row)) for row in rows]

@@ -1,7 +1,8 @@
 """Everything a deployment can configure, with the defaults and a TOML loader."""
 
+import json
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
@@ -65,6 +66,10 @@ class IngestSettings:
     max_attempts: int = 20
     alignment: str = "position"
 
+    def __post_init__(self):
+        if self.alignment not in ("position", "block"):
+            raise ValueError(f"alignment must be 'position' or 'block', not {self.alignment!r}")
+
 
 @dataclass(frozen=True)
 class QuoteSettings:
@@ -105,6 +110,25 @@ class Thresholds:
     min_count: int = 2
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How often each stage looks for new input when the stages run as streams."""
+
+    discover: str = "20 minutes"
+    ingest: str = "20 minutes"
+    enrich: str = "30 minutes"
+    screen: str = "1 hour"
+
+
+@dataclass(frozen=True)
+class DatabaseSettings:
+    """The table that records are exported to. `properties` are JDBC options, such as `user`."""
+
+    url: str = ""
+    table: str = "records"
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+
 @dataclass(frozen=True)
 class Paths:
     """Where the data lives, on any file system that Spark can reach.
@@ -129,22 +153,49 @@ class Settings:
     ingest: IngestSettings = IngestSettings()
     quotes: QuoteSettings = QuoteSettings()
     thresholds: Thresholds = Thresholds()
+    schedule: Schedule = Schedule()
+    database: DatabaseSettings = field(default_factory=DatabaseSettings)
 
 
 DEFAULTS = Settings()
 
+# What TOML may give for a setting whose own type it lacks or writes in several ways.
+_TOML_TYPES = {tuple: list, float: (int, float)}
 
-def load_settings(path: str) -> Settings:
-    """Read a TOML file. Whatever it leaves out keeps its default; a misspelt key is an error."""
-    with open(path, "rb") as source:
-        return _overlay(DEFAULTS, tomllib.load(source))
 
+def load_settings(path: str | None = None, overrides: Sequence[str] = ()) -> Settings:
+    """The defaults, changed by a TOML file and then by `overrides` such as `ingest.max_attempts=5`.
 
-def _overlay(current: Any, given: Any) -> Any:
+    A misspelt key or a value of the wrong type is an error.
+    """
+    settings = DEFAULTS
+    if path:
+        with open(path, "rb") as source:
+            settings = _overlay(settings, tomllib.load(source))
+    for override in overrides:
+        settings = _overlay(settings, _parse_override(override))
+    return settings
+
+
+def _parse_override(override: str) -> dict:
+    """A line of TOML, except that text needs no quotation marks."""
+    try:
+        return tomllib.loads(override)
+    except tomllib.TOMLDecodeError:
+        key, equals, text = override.partition("=")
+        return tomllib.loads(f"{key}{equals}{json.dumps(text, ensure_ascii=False)}")
+
+
+def _overlay(current: Any, given: Any, name: str = "settings") -> Any:
+    """`current` with the `given` TOML value laid over it."""
+    expected = dict if is_dataclass(current) else _TOML_TYPES.get(type(current), type(current))
+    if not isinstance(given, expected):
+        raise ValueError(f"{name} cannot be {given!r}")
     if not is_dataclass(current):
-        return tuple(given) if isinstance(given, list) else given
-    unknown = set(given) - {known.name for known in fields(current)}
-    if unknown:
-        raise ValueError(f"unknown settings for {type(current).__name__}: {sorted(unknown)}")
-    changes = {key: _overlay(getattr(current, key), value) for key, value in given.items()}
+        return type(current)(given)
+    if unknown := set(given) - {known.name for known in fields(current)}:
+        raise ValueError(f"unknown keys in {name}: {sorted(unknown)}")
+    changes = {
+        key: _overlay(getattr(current, key), value, f"{name}.{key}") for key, value in given.items()
+    }
     return replace(current, **changes)

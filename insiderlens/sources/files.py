@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from insiderlens.session import java_class
+
 
 def unique_stamp() -> str:
     """A name that no other call returns, and that sorts by the time of the call."""
@@ -22,9 +24,8 @@ class Files:
     """The few Hadoop file system calls that Spark's readers and writers do not cover."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)

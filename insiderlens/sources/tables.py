@@ -1,9 +1,9 @@
 """Parquet tables whose writes happen completely or not at all.
 
-A write goes to a staging folder, which one rename turns into the table's next `commit=N` folder.
-Nothing is changed in place or deleted, so a stopped job leaves the table as it was and a plan
-may read the table that it writes. A small `_state.json` in each commit says which of the earlier
-commits still count.
+A table is a folder of `commit=N` folders. A write goes to a staging folder, which one rename turns
+into the next commit. Nothing is changed in place or deleted, so a stopped job leaves the table as
+it was, and a plan may read the table that it writes. A small `_state.json` in each commit says
+which of the earlier commits still count.
 """
 
 import json
@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,13 +21,17 @@ from insiderlens.operators.records import is_waiting
 from insiderlens.schemas import DATE, LONG, schema
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
+from insiderlens.sources.writing import conform, write_counted
 
+# Streams that share a process also share tables, and must not claim the same commit number.
 _COMMIT_LOCK = threading.Lock()
 
+_SEED_COMMIT = 0
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies a micro-batch, so that a table can ignore it when it is replayed."""
+    """Identifies a micro-batch, so that a sink can ignore it when it is replayed."""
 
     stream: str
     number: int
@@ -35,15 +39,15 @@ class Batch:
 
 @dataclass(frozen=True)
 class _State:
-    """Commits `first` to `last` make up the table, and commit 0 is the seed.
+    """Commits `first` to `last` make up the table.
 
     `batches` has the number and the commit of each stream's latest micro-batch.
     """
 
     seed: str | None
-    first: int = 0
-    last: int = 0
-    waiting_rewritten_through: int = -1
+    first: int = _SEED_COMMIT
+    last: int = _SEED_COMMIT
+    waiting_from: int = _SEED_COMMIT
     batches: dict[str, tuple[int, int]] = field(default_factory=dict)
 
 
@@ -64,7 +68,10 @@ class Written:
 
 
 class Table:
-    """A stored table with a declared schema, optionally partitioned by the month of `date`."""
+    """A stored table with a declared schema, optionally partitioned by the month of `date`.
+
+    `seed` names existing Parquet data that the table starts from. It is read, never written.
+    """
 
     def __init__(
         self,
@@ -83,8 +90,7 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or only its rows of `dates`. Later writes do not affect it."""
-        state = self._state()
-        rows = self._current_rows(state)
+        rows = self._current_rows(self._state())
         if dates is not None:
             rows = rows.where(F.col("date").isin(*dates))
             if self._by_month:
@@ -93,7 +99,7 @@ class Table:
 
     def read_commit(self, commit: int | None) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan(None, [commit] if commit else []).select(*self.schema.names)
+        return self._scan([commit] if commit else []).select(*self.schema.names)
 
     def changes(self) -> DataFrame:
         """A stream of the rows written by every past and future commit."""
@@ -101,24 +107,17 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.path)
 
-    def is_blank(self) -> bool:
-        """Whether the table has neither a seed nor a commit."""
-        state = self._state()
-        return state.last == 0 and state.seed is None
-
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Add rows. Declared columns that they lack are stored as null."""
-        return self._write(rows, batch=batch)
+        return self._write(rows, batch)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Written:
         """Add the rows whose `keys`, by default all columns, the table does not hold yet."""
-        if not self.is_blank():
-            rows = without_keys(rows, self.read(), keys or self.schema.names)
-        return self.append(rows)
+        return self.append(without_keys(rows, self.read(), keys or self.schema.names))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Make `rows` the whole content of the table. No other job may write meanwhile."""
-        return self._write(rows, batch=batch, starts_over=True)
+        return self._write(rows, batch, starts_over=True)
 
     def compact(self) -> Written:
         """Rewrite the table as a single commit. No other job may write meanwhile."""
@@ -126,7 +125,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The commits that no new reader opens, for a retention policy to expire."""
-        return [self._folder(commit) for commit in range(1, self._state().first)]
+        return [self._folder(commit) for commit in range(_SEED_COMMIT + 1, self._state().first)]
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit:010d}"
@@ -138,29 +137,26 @@ class Table:
         return _State(**json.loads(self._files.read_text(f"{newest}/_state.json")))
 
     def _current_rows(self, state: _State) -> DataFrame:
-        return self._scan(state.seed, range(state.first, state.last + 1))
+        return self._scan(range(state.first, state.last + 1), state.seed)
 
-    def _scan(self, seed: str | None, commits: Sequence[int]) -> DataFrame:
+    def _scan(self, commits: Sequence[int], seed: str | None = None) -> DataFrame:
         """The rows of some commits, with the partition columns."""
         partitions = {"commit": LONG, "month": DATE} if self._by_month else {"commit": LONG}
-        columns, rows = schema(self.schema, **partitions), None
-        if folders := [self._folder(commit) for commit in commits if commit > 0]:
+        columns = schema(self.schema, **partitions)
+        if folders := [self._folder(commit) for commit in commits if commit != _SEED_COMMIT]:
             rows = self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders)
-        if seed and 0 in commits:
-            seeded = self.spark.read.schema(self.schema).parquet(seed)
-            seeded = self._with_month(seeded.withColumn("commit", F.lit(0).cast(LONG)))
-            return seeded if rows is None else seeded.unionByName(rows)
-        return small_table(self.spark, [], columns) if rows is None else rows
+        else:
+            rows = small_table(self.spark, [], columns)
+        if seed and _SEED_COMMIT in commits:
+            seeded = self._with_month(self.spark.read.schema(self.schema).parquet(seed))
+            rows = seeded.withColumn("commit", F.lit(_SEED_COMMIT)).unionByName(rows)
+        return rows
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("month", F.trunc("date", "month")) if self._by_month else rows
 
     def _write(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        starts_over: bool = False,
-        **state_changes: int,
+        self, rows: DataFrame, batch: Batch | None, starts_over: bool = False, **changes: int
     ) -> Written:
         if batch:
             number, commit = self._state().batches.get(batch.stream, (-1, None))
@@ -171,26 +167,30 @@ class Table:
             if count == 0 and not starts_over:
                 return Written(self)
             with _COMMIT_LOCK:
-                before = self._state()
-                after = replace(before, last=before.last + 1, **state_changes)
-                if starts_over:
-                    after = replace(after, first=after.last)
-                if batch:
-                    latest = {batch.stream: (batch.number, after.last)}
-                    after = replace(after, batches=before.batches | latest)
-                self._files.write_text(f"{staged}/_state.json", json.dumps(asdict(after)))
-                self._files.move(staged, self._folder(after.last))
-        return Written(self, after.last, count)
+                state = self._state()
+                commit = state.last + 1
+                latest_batch = {batch.stream: (batch.number, commit)} if batch else {}
+                state = replace(
+                    state,
+                    first=commit if starts_over else state.first,
+                    last=commit,
+                    batches=state.batches | latest_batch,
+                    **changes,
+                )
+                self._files.write_text(f"{staged}/_state.json", json.dumps(asdict(state)))
+                self._files.move(staged, self._folder(commit))
+        return Written(self, commit, count)
 
     def _write_files(self, rows: DataFrame, folder: str) -> int:
-        if self._by_month:
-            # Rebalancing splits busy dates and merges quiet ones into files of even size, and
-            # the sort lets readers skip row groups by date.
-            rows = self._with_month(rows).hint("rebalance", "date")
-            rows = rows.sortWithinPartitions("month", "date")
-        counted, count = count_while_writing(rows)
-        counted.write.parquet(folder, partitionBy=["month"] if self._by_month else None)
-        return count()
+        if not self._by_month:
+            return write_counted(rows, lambda counted: counted.write.parquet(folder))
+        # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
+        # sort lets readers skip row groups by date.
+        dated = self._with_month(rows).hint("rebalance", "date")
+        return write_counted(
+            dated.sortWithinPartitions("month", "date"),
+            lambda counted: counted.write.partitionBy("month").parquet(folder),
+        )
 
 
 class RecordsTable(Table):
@@ -209,15 +209,14 @@ class RecordsTable(Table):
     ) -> Written:
         """Replace the waiting records by `change(waiting records)`."""
         state = self._state()
-        return self._write(change(self._waiting(state)), batch, waiting_rewritten_through=state.last)
+        return self._write(change(self._waiting(state)), batch, waiting_from=state.last + 1)
 
     def _waiting(self, state: _State) -> DataFrame:
-        first = max(state.first, state.waiting_rewritten_through + 1)
-        rows = self._scan(state.seed, range(first, state.last + 1))
-        return rows.where(is_waiting()).select(*self.schema.names)
+        commits = range(max(state.first, state.waiting_from), state.last + 1)
+        return self._scan(commits, state.seed).where(is_waiting()).select(*self.schema.names)
 
     def _current_rows(self, state: _State) -> DataFrame:
-        rewritten = is_waiting() & (F.col("commit") <= state.waiting_rewritten_through)
+        rewritten = is_waiting() & (F.col("commit") < state.waiting_from)
         return super()._current_rows(state).where(~rewritten)
 
 
@@ -244,24 +243,8 @@ class KeyedTable(Table):
 
     def _current_rows(self, state: _State) -> DataFrame:
         rows = super()._current_rows(state)
-        if state.last <= max(state.first, 1):
+        if state.last <= max(state.first, _SEED_COMMIT + 1):
             return rows
         values = [name for name in self.schema.names if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*[F.max_by(v, "commit").alias(v) for v in values])
-
-
-def conform(rows: DataFrame, columns: StructType) -> DataFrame:
-    """`rows` with exactly the declared columns and types; missing columns become null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind.simpleString()}) `{name}`"
-            for name, kind in ((column.name, column.dataType) for column in columns)
-        ]
-    )
-
-
-def count_while_writing(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """`rows`, and a function that tells their number once they are written, at no extra pass."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+        newest = [F.max_by(name, "commit").alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*newest)

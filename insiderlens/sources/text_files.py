@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from insiderlens.operators.listings import feed_urls
 from insiderlens.sources.files import Files, base_name, unique_stamp
-from insiderlens.sources.tables import count_while_writing
+from insiderlens.sources.tables import Batch
+from insiderlens.sources.writing import write_counted
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -22,9 +23,7 @@ def read_url_list(spark: SparkSession, path: str) -> DataFrame:
 
 def write_url_list(urls: DataFrame, folder: str) -> int:
     """Write the column `url` to a new folder, one address per line, and return their number."""
-    counted, count = count_while_writing(urls.select("url"))
-    counted.write.text(folder)
-    return count()
+    return write_counted(urls.select("url"), lambda counted: counted.write.text(folder))
 
 
 class FilingQueue:
@@ -38,11 +37,22 @@ class FilingQueue:
 
     def append(self, lines: DataFrame) -> int:
         """Add the column `line` after all earlier lines, in its order, and count the lines."""
-        return self._write(lines, self.folder)
-
-    def set_aside(self, lines: DataFrame) -> int:
-        """Add lines straight to the archives, where only a backfill reads them."""
-        return self._write(lines, f"{self.archive_folder}/set_aside")
+        with self._files.staging(self.folder) as staged:
+            count = write_counted(lines.select("line"), lambda rows: rows.write.text(staged))
+            stamp = unique_stamp()
+            parts = [path for path, size in self._files.data_files(staged).items() if size]
+            for number, path in enumerate(sorted(parts, key=_part_order)):
+                self._files.move(path, f"{self.folder}/{stamp}-{number:07d}.txt")
+        return count
+
+    def set_aside(self, lines: DataFrame, batch: Batch) -> None:
+        """Add a micro-batch of lines, once, to the archives, where only a backfill reads them."""
+        folder = f"{self.archive_folder}/set_aside/{batch.stream}-{batch.number}"
+        if self._files.exists(folder):
+            return
+        with self._files.staging(self.archive_folder) as staged:
+            lines.select("line").write.text(staged)
+            self._files.move(staged, folder)
 
     def files(self) -> list[str]:
         """The files that wait in the queue now."""
@@ -62,26 +72,17 @@ class FilingQueue:
         reader = self.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         return _located_lines(reader.text(self.folder, lineSep="\n"))
 
-    def archive_batch(self, lines: DataFrame, run_date: date) -> None:
-        """Archive those files behind a micro-batch of `stream` that are still in the queue."""
-        names = set(map(unquote, lines.agg(F.collect_set("file")).first()[0]))
-        self.archive([path for path in self.files() if base_name(path) in names], run_date)
-
     def archive(self, files: Sequence[str], run_date: date) -> None:
         """Move consumed files to a new folder under the run date, so no archive is replaced."""
         folder = f"{self.archive_folder}/{run_date.isoformat()}/{unique_stamp()}"
         for path in files:
             self._files.move(path, f"{folder}/{base_name(path)}")
 
-    def _write(self, lines: DataFrame, folder: str) -> int:
-        counted, count = count_while_writing(lines.select("line"))
-        with self._files.staging(folder) as staged:
-            counted.write.text(staged)
-            stamp = unique_stamp()
-            parts = [path for path, size in self._files.data_files(staged).items() if size]
-            for number, path in enumerate(sorted(parts, key=_part_order)):
-                self._files.move(path, f"{folder}/{stamp}-{number:07d}.txt")
-        return count()
+    def archive_batch(self, lines: DataFrame, run_date: date) -> None:
+        """Archive those files behind a micro-batch of `stream` that are still in the queue."""
+        listed = lines.select("file").distinct().take(MAX_FILES_PER_BATCH)
+        names = {unquote(row.file) for row in listed}
+        self.archive([path for path in self.files() if base_name(path) in names], run_date)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -96,7 +96,12 @@ class Warehouse:
         """Publish rows as a Parquet export, and return them as read from there."""
         with self.publishing(name) as folder:
             rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(self.export(name))
+        return self.read_export(name, rows.schema)
+
+    def read_export(self, name: str, columns: StructType | None = None) -> DataFrame:
+        """The latest edition of a Parquet export. Without `columns`, its files tell the schema."""
+        reader = self.spark.read if columns is None else self.spark.read.schema(columns)
+        return reader.parquet(self.export(name))
 
     def report(self, job: str, **figures: object) -> dict:
         """Log the figures of a run and keep them as a JSON file under `run_reports`."""

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insiderlens.operators.joins import join_per_key
-from insiderlens.operators.queue import union_batches, valid_entries
+from insiderlens.operators.joins import join_per_key, with_keys
+from insiderlens.operators.queue import valid_entries
 from insiderlens.schemas import TEXT, TIME, schema
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.tables import Batch, KeyedTable, conform
+from insiderlens.sources.tables import Batch, KeyedTable
 from insiderlens.sources.warehouse import Warehouse
+from insiderlens.sources.writing import conform
 from insiderlens.streaming.runner import for_each_batch
 
 DEADLINE = timedelta(minutes=60)
+
+# A queue line has only `queued_at`, a capture only `fetched_at`, and a match can have both.
 EVENT = schema(url=TEXT, queued_at=TIME, fetched_at=TIME)
 
 
@@ -36,24 +39,19 @@ def track_fetch_delay(
     moved past them by `queue_disorder`, since until then a line may still arrive for them.
     """
     matches, remembered = _matches(warehouse), warehouse.table("recent_captures", EVENT)
-    entries = valid_entries(lines, settings.queue_delimiter)
-    events = union_batches(
-        conform(entries.withColumnRenamed("appended_at", "queued_at"), EVENT), conform(captures, EVENT)
-    )
-    queued_at, fetched_at = F.col("queued_at"), F.col("fetched_at")
 
     def process(new: DataFrame, batch: Batch) -> None:
-        fresh = union_batches(new, remembered.read())
-        known = join_per_key(matches.read(), new.select("url").distinct(), ["url"], "left_semi")
-        facts = union_batches(fresh, known)
-        queued = facts.where(queued_at.isNotNull()).groupBy("url").agg(F.min(queued_at).alias("queued_at"))
-        in_time = F.when(fetched_at.between(queued_at, queued_at + DEADLINE), fetched_at)
-        matched = join_per_key(facts.drop("queued_at"), queued, ["url"])
-        matches.upsert(matched.groupBy("url", "queued_at").agg(F.min(in_time).alias("fetched_at")))
+        recent = new.unionByName(remembered.read())
+        known = with_keys(matches.read(), new, ["url"])
+        matches.upsert(_match(recent.unionByName(known)))
 
-        horizon = new.agg(F.max(queued_at) - queue_disorder).scalar()
-        remembered.replace(fresh.where(fetched_at >= F.coalesce(horizon, fetched_at)), batch)
+        horizon = new.agg(F.max("queued_at") - queue_disorder).scalar()
+        still_needed = F.col("fetched_at") >= F.coalesce(horizon, "fetched_at")
+        remembered.replace(recent.where(still_needed), batch)
 
+    entries = valid_entries(lines, settings.queue_delimiter)
+    queueings = conform(entries.withColumnRenamed("appended_at", "queued_at"), EVENT)
+    events = queueings.unionByName(conform(captures, EVENT))
     return for_each_batch(warehouse, "fetch_delay", events, process, every)
 
 
@@ -63,13 +61,29 @@ def fetch_delays(warehouse: Warehouse, now: datetime | None = None) -> DataFrame
     A filing without a capture is overdue once its deadline lies before `now`. Without `now` the
     streams count as ended, and all such filings are overdue.
     """
-    queued_at, fetched_at = F.col("queued_at"), F.col("fetched_at")
-    overdue = fetched_at.isNull()
+    overdue = F.isnull("fetched_at")
     if now is not None:
-        overdue &= queued_at + DEADLINE < F.lit(now.isoformat()).cast(TIME)
-    delay = (fetched_at - queued_at).cast("long")
-    tracked = _matches(warehouse).read()
-    return tracked.select("url", queued_at, delay.alias("delay_seconds"), overdue.alias("overdue"))
+        overdue &= F.col("queued_at") + DEADLINE < F.lit(now.isoformat()).cast(TIME)
+    delay = (F.col("fetched_at") - F.col("queued_at")).cast("long")
+    return (
+        _matches(warehouse)
+        .read()
+        .select("url", "queued_at", delay.alias("delay_seconds"), overdue.alias("overdue"))
+    )
+
+
+def _match(events: DataFrame) -> DataFrame:
+    """Per queued filing, its first queueing and its first capture within the deadline of that."""
+    queued_at, fetched_at = F.col("queued_at"), F.col("fetched_at")
+    first_queued = (
+        events.where(queued_at.isNotNull()).groupBy("url").agg(F.min(queued_at).alias("queued_at"))
+    )
+    in_time = F.when(fetched_at.between(queued_at, queued_at + DEADLINE), fetched_at)
+    return (
+        join_per_key(events.drop("queued_at"), first_queued, ["url"])
+        .groupBy("url", "queued_at")
+        .agg(F.min(in_time).alias("fetched_at"))
+    )
 
 
 def _matches(warehouse: Warehouse) -> KeyedTable:

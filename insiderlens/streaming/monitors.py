@@ -1,7 +1,7 @@
 """Live tables kept by streaming aggregates.
 
 None of them has a watermark, because a row counts however late it is. Their state has one entry
-per key of the table; with many keys, run them with the RocksDB state store.
+per key of the table, which is why `build_session` keeps state in RocksDB rather than on the heap.
 """
 
 from pyspark.sql import DataFrame
@@ -61,30 +61,45 @@ def track_latest_quotes(
 
 
 def track_listed_filings(
-    warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS, every: str | None = None
+    warehouse: Warehouse,
+    captures: DataFrame,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `listed_filings`: when each filing was first and last listed, and how often."""
-    seen = listings.sightings(captures, settings.discovery).groupBy("url").agg(
-        F.min("polled_at").alias("first_polled_at"),
-        F.max("polled_at").alias("last_polled_at"),
-        F.count("*").alias("sightings"),
+    seen = (
+        listings.sightings(captures, settings.discovery)
+        .groupBy("url")
+        .agg(
+            F.min("polled_at").alias("first_polled_at"),
+            F.max("polled_at").alias("last_polled_at"),
+            F.count("*").alias("sightings"),
+        )
     )
     return _track(warehouse, "listed_filings", seen, every)
 
 
 def track_fetch_health(
-    warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS, every: str | None = None
+    warehouse: Warehouse,
+    captures: DataFrame,
+    settings: Settings = DEFAULTS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `fetch_health`: per polling interval, the loads that were ready, blank or retries."""
-    blank = (F.coalesce("html", F.lit("")) == "").alias("blank")
-    loads = filings.with_readiness(captures.select("fetched_at", "attempt", blank, "html"), settings.ingest)
-    health = loads.groupBy(F.window("fetched_at", POLLING_INTERVAL)).agg(
-        F.count("*").alias("captures"),
-        F.count_if("ready").alias("ready"),
-        F.count_if("blank").alias("blank"),
-        F.count_if(F.col("attempt") > 1).alias("retries"),
+    blank = F.coalesce("html", F.lit("")) == ""
+    loads = captures.select("fetched_at", "attempt", blank.alias("blank"), "html")
+    health = (
+        filings.with_readiness(loads, settings.ingest)
+        .groupBy(F.window("fetched_at", POLLING_INTERVAL))
+        .agg(
+            F.count("*").alias("captures"),
+            F.count_if("ready").alias("ready"),
+            F.count_if("blank").alias("blank"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+        )
+        .withColumn("window_start", F.col("window.start"))
     )
-    return _track(warehouse, "fetch_health", health.withColumn("window_start", F.col("window.start")), every)
+    return _track(warehouse, "fetch_health", health, every)
 
 
 def _track(warehouse: Warehouse, name: str, totals: DataFrame, every: str | None) -> StreamingQuery:

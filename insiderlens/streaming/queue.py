@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.functions.dates import day_of
@@ -62,7 +61,8 @@ def dedupe_queue(
         .withWatermark("day", remembered)
         .dropDuplicates(["day", "url"])
     )
-    return for_each_batch(warehouse, "dedupe_queue", distinct, daily_filings(warehouse).append, every)
+    table = daily_filings(warehouse)
+    return for_each_batch(warehouse, "dedupe_queue", distinct, table.append, every)
 
 
 def keep_off_date_lines(
@@ -70,9 +70,7 @@ def keep_off_date_lines(
 ) -> StreamingQuery:
     """Copy the valid lines that no same-day run takes to the queue's archive, for a backfill."""
     off_date = queue.valid_entries(lines, settings.queue_delimiter).where(~queue.is_on_time())
-    return for_each_batch(
-        warehouse, "off_date_lines", off_date, lambda rows, _: warehouse.queue.set_aside(rows), every
-    )
+    return for_each_batch(warehouse, "off_date_lines", off_date, warehouse.queue.set_aside, every)
 
 
 def ingest_continuously(

@@ -4,6 +4,8 @@ What a screening run admits depends on what earlier runs admitted, which no stre
 can express. So these jobs run the batch logic per micro-batch, with the stored tables as state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,8 @@ def enrich_continuously(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Apply the provider's quotes, which must arrive in `seq` order, to the waiting records."""
-    return for_each_batch(
-        warehouse, "enrich", feed, lambda rows, batch: enrich_from_provider(warehouse, rows, batch), every
-    )
+    process = partial(enrich_from_provider, warehouse)
+    return for_each_batch(warehouse, "enrich", feed, process, every)
 
 
 def screen_arrivals(
@@ -60,7 +61,11 @@ def rescreen_on_quotes(
 
 
 def screen_after(
-    warehouse: Warehouse, changed: DataFrame, batch: Batch, limits: Thresholds, run_label: str | None
+    warehouse: Warehouse,
+    changed: DataFrame,
+    batch: Batch,
+    limits: Thresholds,
+    run_label: str | None,
 ) -> None:
     """Screen all records after a stream's first batch, and later only what a batch `changed`."""
     screen_clusters(warehouse, limits, changed if batch.number > 0 else None, run_label)

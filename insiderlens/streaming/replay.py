@@ -1,33 +1,40 @@
-"""Feeding stored history to a streaming job, slice by slice, as if it were arriving."""
+"""Feeding stored history to a streaming job, slice by slice, in the order in which it arrived."""
+
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insiderlens.operators.ordered import range_number
+from insiderlens.functions.dates import month_text
+from insiderlens.operators.ranges import RANGE, range_bounds, with_range
 from insiderlens.session import scratch_folder
 from insiderlens.sources.files import Files
 
-AT_ONCE = "0 seconds"
-
 
 class Replay:
-    """Holds rows back in slices, and delivers them to an inbox in the order of their labels."""
+    """Holds rows back by their column `slice`, and delivers the slices in alphabetical order."""
 
-    def __init__(self, rows: DataFrame, label: Column):
-        self._spark, self._schema = rows.sparkSession, rows.schema
+    def __init__(self, sliced: DataFrame):
+        self._spark = sliced.sparkSession
+        self._schema = sliced.drop("slice").schema
         self._files = Files(self._spark)
         folder = scratch_folder(self._spark)
-        rows.withColumn("slice", label).write.partitionBy("slice").parquet(f"{folder}/held")
+        sliced.write.partitionBy("slice").parquet(f"{folder}/held")
         self._held = list(enumerate(self._files.matches(f"{folder}/held/slice=*")))
         self._inbox = f"{folder}/inbox"
         self._files.make_folder(self._inbox)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: Column, slices: int = 3) -> "Replay":
+    def by_month(cls, rows: DataFrame, moment: str) -> Self:
+        """One slice per calendar month of a timestamp column."""
+        return cls(rows.withColumn("slice", month_text(moment)))
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, order: Column, slices: int = 3) -> Self:
         """Slices of about equal size, in the order of a numeric expression."""
-        number = range_number(rows, order, slices)
-        return cls(rows, F.lpad(number.cast("string"), 6, "0"))
+        ranged = with_range(rows, order, range_bounds(rows, order, slices))
+        return cls(ranged.withColumn("slice", F.lpad(RANGE, 6, "0")).drop(RANGE))
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from insiderlens.sources.tables import Batch, KeyedTable
 from insiderlens.sources.warehouse import Warehouse
 
+# The interval at which a job starts each micro-batch as soon as it has input.
+AT_ONCE = "0 seconds"
+
 _QUERY_ID = "sql.streaming.queryId"
 
 

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from insiderlens.operators import quotes
 from insiderlens.operators.records import filter_enriched
 from insiderlens.plans.discover import discover
-from insiderlens.plans.enrich import enrich_from_pages, enrich_from_provider
+from insiderlens.plans.enrich import apply_winners, enrich_from_pages
 from insiderlens.plans.ingest import load_lines
-from insiderlens.schemas import INPUTS
-from insiderlens.settings import DEFAULTS, Settings
+from insiderlens.schemas import LONG, TEXT, schema
+from insiderlens.settings import DEFAULTS, Schedule, Settings
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.text_files import with_line_numbers
@@ -27,15 +27,7 @@ from insiderlens.sources.warehouse import Warehouse
 from insiderlens.streaming.records import screen_after
 from insiderlens.streaming.runner import for_each_batch
 
-
-@dataclass(frozen=True)
-class Schedule:
-    """How often each stage looks for new input."""
-
-    discover: str = "20 minutes"
-    ingest: str = "20 minutes"
-    enrich: str = "30 minutes"
-    screen: str = "1 hour"
+WINNING_QUOTE = schema(ticker=TEXT, seq=LONG, market_cap=LONG, average_volume=LONG)
 
 
 @dataclass(frozen=True)
@@ -47,52 +39,82 @@ class Stages:
     settings: Settings = DEFAULTS
     today: Callable[[], date] = date.today
 
-    def start(self, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
+    def catch_up(self) -> None:
+        """Let each stage in turn work off what has accumulated, and stop.
+
+        Do this before `start` after a long pause. What the screen admits depends on when it
+        runs, and it should not judge a backlog that is only half loaded.
+        """
+        for start in (self.start_discover, self.start_ingest, self.start_enrich, self.start_screen):
+            start().awaitTermination()
+
+    def start(self, schedule: Schedule | None = None) -> list[StreamingQuery]:
         """Start all stages, and return their queries in the order in which data flows."""
-        warehouse, listings = self.warehouse, self.inputs.stream("listing_captures")
-        stages = {
-            "discover": (listings, self._discover),
-            "ingest": (warehouse.queue.stream(), self._ingest),
-            "enrich": (self._enrichment_events(), self._enrich),
-            "screen": (filter_enriched(warehouse.records.changes()), self._screen),
-        }
+        schedule = schedule or self.settings.schedule
         return [
-            for_each_batch(warehouse, f"stage_{name}", rows, process, getattr(schedule, name))
-            for name, (rows, process) in stages.items()
+            self.start_discover(schedule.discover),
+            self.start_ingest(schedule.ingest),
+            self.start_enrich(schedule.enrich),
+            self.start_screen(schedule.screen),
         ]
 
-    def _enrichment_events(self) -> DataFrame:
-        """The provider's quotes, and rows without `seq` for new records and new quote pages."""
-        new_records = self.warehouse.records.changes().where(F.col("quote_checked_at").isNull())
+    def start_discover(self, every: str | None = None) -> StreamingQuery:
+        """Queue the filings of arriving listing pages."""
+
+        def process(captures: DataFrame, _: Batch) -> None:
+            discover(self.warehouse, captures, self.settings, expect_all_feeds=False)
+
+        listings = self.inputs.stream("listing_captures")
+        return for_each_batch(self.warehouse, "stage_discover", listings, process, every)
+
+    def start_ingest(self, every: str | None = None) -> StreamingQuery:
+        """Load the current day's filings from arriving queue files, and archive the files."""
+
+        def process(lines: DataFrame, _: Batch) -> None:
+            day, captures = self.today(), self.inputs.read("filing_captures")
+            load_lines(self.warehouse, with_line_numbers(lines), captures, day, self.settings)
+            self.warehouse.queue.archive_batch(lines, day)
+
+        queued = self.warehouse.queue.stream()
+        return for_each_batch(self.warehouse, "stage_ingest", queued, process, every)
+
+    def start_enrich(self, every: str | None = None) -> StreamingQuery:
+        """Fill the waiting records whenever provider quotes, records or quote pages arrive."""
+
+        def process(events: DataFrame, batch: Batch) -> None:
+            # This stage's own updates wake it too, but leave no event.
+            if events.isEmpty():
+                return
+            self._apply_provider_quotes(events.where(F.isnotnull("seq")), batch)
+            captures = self.inputs.read("quote_captures")
+            enrich_from_pages(self.warehouse, captures, self.today(), self.settings.quotes)
+
+        new_records = self.warehouse.records.changes().where(F.isnull("quote_checked_at"))
         new_pages = self.inputs.stream("quote_captures")
         signals = new_records.select("url").union(new_pages.select("url"))
-        return self.inputs.stream("provider_quotes").unionByName(signals, allowMissingColumns=True)
-
-    def _discover(self, captures: DataFrame, _: Batch) -> None:
-        discover(self.warehouse, captures, self.settings, expect_all_feeds=False)
-
-    def _ingest(self, lines: DataFrame, _: Batch) -> None:
-        day, captures = self.today(), self.inputs.read("filing_captures")
-        load_lines(self.warehouse, with_line_numbers(lines), captures, day, self.settings)
-        self.warehouse.queue.archive_batch(lines, day)
-
-    def _enrich(self, events: DataFrame, batch: Batch) -> None:
-        if events.isEmpty():
-            return
-        # Records that arrive later need the earlier quotes too. Only a batch's winning quotes
-        # can ever win overall, so only those are kept.
-        feed = events.where(F.col("seq").isNotNull())
-        kept = self.warehouse.table("provider_quotes", INPUTS["provider_quotes"])
-        winners = quotes.winning_quotes(quotes.usable_provider_quotes(feed))
-        kept.append(winners.withColumnRenamed("ticker", "symbol"), batch)
-        self.warehouse.reject(quotes.provider_quote_rejects(feed))
+        feed = self.inputs.stream("provider_quotes")
+        events = feed.unionByName(signals, allowMissingColumns=True)
+        return for_each_batch(self.warehouse, "stage_enrich", events, process, every)
 
-        enrich_from_provider(self.warehouse, kept.read())
-        captures = self.inputs.read("quote_captures")
-        enrich_from_pages(self.warehouse, captures, self.today(), self.settings.quotes)
+    def start_screen(self, every: str | None = None) -> StreamingQuery:
+        """Screen the stocks and days whose records have been enriched."""
 
-    def _screen(self, changed: DataFrame, batch: Batch) -> None:
-        screen_after(self.warehouse, changed, batch, self.settings.thresholds, self.today().isoformat())
+        def process(changed: DataFrame, batch: Batch) -> None:
+            label = self.today().isoformat()
+            screen_after(self.warehouse, changed, batch, self.settings.thresholds, label)
+
+        enriched = filter_enriched(self.warehouse.records.changes())
+        return for_each_batch(self.warehouse, "stage_screen", enriched, process, every)
+
+    def _apply_provider_quotes(self, feed: DataFrame, batch: Batch) -> None:
+        """Apply new and earlier quotes, since records that arrive later need those too.
+
+        Only a batch's winning quotes can ever win overall, so only those are kept.
+        """
+        self.warehouse.reject(quotes.provider_quote_rejects(feed))
+        kept = self.warehouse.table("winning_quotes", WINNING_QUOTE)
+        kept.append(quotes.winning_quotes(quotes.usable_provider_quotes(feed)), batch)
+        apply_winners(self.warehouse, quotes.winning_quotes(kept.read()), "provider")
 
 
 def drain(queries: list[StreamingQuery]) -> None:

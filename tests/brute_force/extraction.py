@@ -69,7 +69,10 @@ def select_by_attribute(data):
 
 
 def select_by_text(data):
-    selectors = {"paragraph": ("p", "", "", "tion[.,]"), "advert": ("div", "class", "ad", "the|der")}
+    selectors = {
+        "paragraph": ("p", "", "", "tion[.,]"),
+        "advert": ("div", "class", "ad", "the|der"),
+    }
     return _selected(data.pages, "page_id", selectors)
 
 
@@ -169,8 +172,10 @@ def extract_filing_fields(data):
 
 
 def _quote_texts(data, name):
-    selector = QUOTE_SELECTORS[name]
-    return [(c["capture_id"], joined(parse(c["html"]).texts(*selector))) for c in data.quote_captures]
+    return [
+        (capture["capture_id"], joined(parse(capture["html"]).texts(*QUOTE_SELECTORS[name])))
+        for capture in data.quote_captures
+    ]
 
 
 def concat_matches(data):

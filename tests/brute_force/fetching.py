@@ -9,7 +9,7 @@ from tests.brute_force.extraction import in_attempt_order, is_ready, label_rows,
 def queue_entries(lines):
     """The valid lines in their order, each with its date and url."""
     split = [(line, line["line"].strip().split("|")) for line in lines]
-    valid = [dict(line, date=fields[0], url=fields[1]) for line, fields in split if len(fields) == 2]
+    valid = [dict(line, date=pair[0], url=pair[1]) for line, pair in split if len(pair) == 2]
     return sorted(valid, key=lambda entry: entry["line_no"])
 
 
@@ -49,8 +49,8 @@ def listing_poll_overlap(data):
         before, ever = set(), set()
         for polled_at, poll in sorted(grouped(rows, "polled_at").items()):
             links = {row["url"] for row in poll}
-            gap = bool(before) and not links & before
-            result.append((feed, polled_at, len(links), len(links & before), len(links - ever), gap))
+            counts = len(links), len(links & before), len(links - ever)
+            result.append((feed, polled_at, *counts, bool(before) and not links & before))
             before, ever = links, ever | links
     return result
 
@@ -85,7 +85,8 @@ def label_drift(data):
     for day, of_day in sorted(grouped(pages, 0).items()):
         counts = Counter(label for _, labels in of_day for label in labels)
         for label, count in counts.items():
-            result.append((day, label, count, count / len(of_day), bool(known) and label not in known))
+            is_new = bool(known) and label not in known
+            result.append((day, label, count, count / len(of_day), is_new))
         known |= set(counts)
     return result
 

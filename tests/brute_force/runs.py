@@ -48,7 +48,8 @@ def load(data, entries):
             rejects.append((url, "parse", problem))
             continue
         day = published(pages[url]["html"])
-        for _, pos, symbol, section, shares, price, code, owned in transactions.numbered(url, rows, paired):
+        for transaction in transactions.numbered(url, rows, paired):
+            _, pos, symbol, section, shares, price, code, owned = transaction
             values = (day, symbol, amount(shares), code, amount(price), amount(owned), url, section)
             records.append(dict(zip(LOADED, (*values, 0, 0, pos)), id=next(ids)))
     return records, rejects
@@ -101,7 +102,7 @@ def read_quote(capture, name_class="symbol-name bc-show-for-landscape"):
     page, selectors = parse(capture["html"]), extraction.QUOTE_SELECTORS
     name = joined(page.texts("div", "class", name_class))
     symbol = ascii_only(piece(name, "(", 1).replace(")", ""))
-    volume, cap = joined(page.texts(*selectors["volume"])), joined(page.texts(*selectors["figures"]))
+    volume, cap = (joined(page.texts(*selectors[part])) for part in ("volume", "figures"))
     volume = extraction.integer(ascii_only(volume.replace(",", "")))
     cap = extraction.integer(ascii_only(piece(cap, " ", 5).replace(",", "")), 1000)
     faults = {"bad_cap": cap is None, "no_symbol": not symbol, "bad_volume": volume is None}
@@ -115,8 +116,8 @@ def extract_quotes(data):
 
 
 def _leftovers(data):
-    unnamed = [quote for quote in map(read_quote, data.quote_captures) if quote["status"] == "no_symbol"]
-    return [read_quote(capture, "symbol-name") for capture in unnamed]
+    read = map(read_quote, data.quote_captures)
+    return [read_quote(quote, "symbol-name") for quote in read if quote["status"] == "no_symbol"]
 
 
 def extract_leftover_quotes(data):
@@ -125,7 +126,8 @@ def extract_leftover_quotes(data):
 
 def page_quotes(data):
     read = [*map(read_quote, data.quote_captures), *_leftovers(data)]
-    return [dict(q, seq=q["capture_id"], quoted_at=q["fetched_at"]) for q in read if q["status"] == "ok"]
+    valid = [quote for quote in read if quote["status"] == "ok"]
+    return [dict(quote, seq=quote["capture_id"], quoted_at=quote["fetched_at"]) for quote in valid]
 
 
 def usable(quotes):
@@ -157,7 +159,8 @@ def _recent_pending(records, limit=None):
 
 
 def _apply_pages(records, quotes, limit=None):
-    urls = {"https://quotes.example/stocks/" + row["symbol"] for row in _recent_pending(records, limit)}
+    pending = _recent_pending(records, limit)
+    urls = {"https://quotes.example/stocks/" + row["symbol"] for row in pending}
     apply(records, [quote for quote in quotes if quote["url"] in urls], "page")
     return urls
 
@@ -213,11 +216,16 @@ def symbol_alias_groups(data):
 
 
 def screen(records):
-    counted = [r for r in records if r["date"] and r["symbol"] and r["average_volume"] and r[CODE] is not None]
+    counted = [
+        row
+        for row in records
+        if row["date"] and row["symbol"] and row["average_volume"] and row[CODE] is not None
+    ]
     admitted = []
     for rows in grouped(counted, "date", "symbol").values():
         codes = Counter(row[CODE] for row in rows)
-        if not codes["D"] or round(Fraction(codes["A"], codes["A"] + codes["D"]), 5) > Fraction(4, 5):
+        ratio = round(Fraction(codes["A"], codes["A"] + codes["D"]), 5) if codes["D"] else 1
+        if ratio > Fraction(4, 5):
             admitted += [row for row in rows if codes[row[CODE]] >= 2 and is_liquid(row)]
     return admitted
 

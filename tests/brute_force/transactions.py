@@ -1,9 +1,11 @@
 """Label rows, walked one by one."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from itertools import zip_longest
 
+import numpy as np
+
 from tests.brute_force.basics import ascii_only, grouped, pick
 
 HEADINGS = [f"{a}Derivative {b}" for a in ("Non ", "") for b in ("Transaction", "Holding")]
@@ -60,7 +62,8 @@ def by_block(rows):
                 blocks.append({None: row["section"]})
             if blocks:
                 blocks[-1][row["resolved"]] = row["value"]
-    return [tuple(map(block.get, (None, SHARES, PRICE, CODE, OWNED))) for block in blocks] or [PLACEHOLDER]
+    fields = (None, SHARES, PRICE, CODE, OWNED)
+    return [tuple(map(block.get, fields)) for block in blocks] or [PLACEHOLDER]
 
 
 def numbered(url, rows, transactions):
@@ -178,7 +181,8 @@ def distinct_owner_clusters(data):
     acquiring = []
     for _, rows in filings(data):
         symbols, periods, owners = (
-            list(filter(None, values(rows, label))) for label in (SYMBOL, "Period Of Report", "Owner Id")
+            list(filter(None, values(rows, label)))
+            for label in (SYMBOL, "Period Of Report", "Owner Id")
         )
         if "A" in values(rows, CODE) and symbols and periods and owners:
             acquiring.append((symbols[0].upper(), periods[0], owners))
@@ -187,3 +191,32 @@ def distinct_owner_clusters(data):
         for key, group in grouped(acquiring, 0, 1).items()
     ]
     return [row for row in counted if row[0] != "NONE" and min(row[2:]) >= 2]
+
+
+def insider_role_activity(data):
+    named = []
+    for _, rows in filings(data):
+        symbol = next(filter(None, values(rows, SYMBOL)), "NONE").upper()
+        codes = values(rows, CODE)
+        if symbol != "NONE":
+            roles = set(values(rows, "Owner Role")) - {""}
+            named += [(symbol, role, "A" in codes, "D" in codes) for role in roles]
+    return [
+        (*key, len(group), sum(row[2] for row in group), sum(row[3] for row in group))
+        for key, group in grouped(named, 0, 1).items()
+    ]
+
+
+def late_reported_trades(data):
+    def dates(rows, label):
+        texts = filter(None, (iso_date(value.strip()) for value in values(rows, label)))
+        return list(map(date.fromisoformat, texts))
+
+    result = []
+    for url, rows in filings(data):
+        traded, signed = dates(rows, "Transaction Date"), dates(rows, "Signature Date")
+        if traded and signed:
+            span = min(traded), max(signed)
+            weekdays = int(np.busday_count(*(np.datetime64(day) + 1 for day in span)))
+            result += [(url, *span, weekdays)] if weekdays > 2 else []
+    return result

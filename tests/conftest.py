@@ -1,11 +1,23 @@
+"""One Spark session for all tests, the snapshots, and a fresh warehouse per test."""
+
 import os
 from pathlib import Path
 
 import pytest
 
+from insiderlens.schemas import INPUTS
 from insiderlens.session import build_session
+from insiderlens.settings import Paths
+from insiderlens.sources.inputs import Inputs
+from insiderlens.sources.warehouse import Warehouse
 from tests.support.odd_tables import odd_tables
-from tests.support.snapshot import Snapshot, write_snapshot
+from tests.support.snapshot import Snapshot, arrow_table, write_snapshot
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--sample", default="sf0.001", help="the snapshot under TEST_DATA_DIR to compare queries on"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -14,11 +26,16 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny plans finish before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -29,10 +46,50 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sample(data_root):
-    return Snapshot(data_root / "sf0.001")
+def sample(data_root, pytestconfig):
+    return Snapshot(data_root / pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def table(spark):
+    """Builds a DataFrame with the schema of an input table from a list of dicts."""
+    return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), INPUTS[name])
+
+
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """Writes the given tables, leaving all others empty, and opens them."""
+    return lambda **tables: Inputs(spark, write_snapshot(tmp_path / "inputs", **tables).folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, Paths(warehouse=str(tmp_path / "warehouse")))
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets options of the session for one test."""
+    before = {}
+
+    def set_options(options):
+        for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -25,7 +25,9 @@ def filing_url(name):
     return f"https://filings.example/doc/{name}"
 
 
-def record(code="A", shares=100, price=10, owned=1000, section="Non_Derivative_Transaction", **more):
+def record(
+    code="A", shares=100, price=10, owned=1000, section="Non_Derivative_Transaction", **more
+):
     """A record that passes the volume and cap thresholds, with a new id and filing."""
     number = next(_ids)
     amounts = {SHARES: shares, PRICE: price, OWNED: owned}
@@ -50,7 +52,8 @@ def queued(name, day=TODAY, appended_at=NOON):
 
 def capture(url, html, attempt=1, at=NOON):
     """A row that fits all three tables of captures."""
-    return dict(capture_id=next(_ids), url=url, attempt=attempt, fetched_at=at, polled_at=at, html=html)
+    times = dict(fetched_at=at, polled_at=at)
+    return dict(capture_id=next(_ids), url=url, attempt=attempt, html=html, **times)
 
 
 def trade(shares="100", price="10", code="A", owned="1000", marked=False):
@@ -69,7 +72,9 @@ def trade(shares="100", price="10", code="A", owned="1000", marked=False):
 
 
 def label_rows(url, rows):
-    return [dict(url=url, pos=pos, label=label, value=value) for pos, (label, value) in enumerate(rows)]
+    return [
+        dict(url=url, pos=pos, label=label, value=value) for pos, (label, value) in enumerate(rows)
+    ]
 
 
 def filing_page(rows, published=TODAY):
@@ -77,17 +82,22 @@ def filing_page(rows, published=TODAY):
         return "" if text is None else f'<div class="divTd">{escape(text)}</div>'
 
     head = "" if published is None else f'<abbr class="published">{published}</abbr>'
-    return head + "".join(f'<div class="divTr">{cell(label)}{cell(value)}</div>' for label, value in rows)
+    body = [f'<div class="divTr">{cell(label)}{cell(value)}</div>' for label, value in rows]
+    return head + "".join(body)
 
 
 def filing_capture(name, symbol="ACM", codes="AA", **more):
     """The capture of a filing with one stock trade per code."""
     trades = [row for code in codes for row in STOCK_TRADE + trade(code=code)]
-    return capture(filing_url(name), filing_page([("Issuer Trading Symbol", symbol), *trades]), **more)
+    page = filing_page([("Issuer Trading Symbol", symbol), *trades])
+    return capture(filing_url(name), page, **more)
 
 
 def listing_page(*names, day=TODAY):
-    rows = "".join(f'<tr><td><a href="/doc/{n}">{n}</a></td><td>{day} 09:00:00</td></tr>' for n in names)
+    rows = "".join(
+        f'<tr><td><a href="/doc/{name}">{name}</a></td><td>{day} 09:00:00</td></tr>'
+        for name in names
+    )
     return f'<table class="table"><tr><th>Filing</th><th>Date</th></tr>{rows}</table>'
 
 

@@ -28,11 +28,13 @@ def _query_modules(with_sql):
 
 
 QUERIES = {
-    name: query for module in _query_modules(False) for name, query in _public_functions(module).items()
+    name: query
+    for module in _query_modules(with_sql=False)
+    for name, query in _public_functions(module).items()
 }
 SQL = {
     name: getattr(module, name.upper())
-    for module in _query_modules(True)
+    for module in _query_modules(with_sql=True)
     for name in QUERIES
     if hasattr(module, name.upper())
 }

@@ -8,6 +8,11 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def column_of(frame, name):
+    """The values of one column or expression, in the order of the rows."""
+    return frame.select(name).toArrow()[0].to_pylist()
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame or rows with the expected rows; repeats count."""
     found = _counted(actual if isinstance(actual, list) else rows_of(actual))

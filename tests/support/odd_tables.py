@@ -13,18 +13,24 @@ SYMBOLS = ["ACM", "ACM", "ACM", "acm", "BRK", "CQX", "DEV", "Néo", "OLD", "ACM
 ODD_SYMBOLS = [None, "", " ", "NONE", "none", "ACM.B", "xq: brk", "DEV, ACM/DEV", "N/A", ".."]
 DAYS = [date(2023, 11, 30), date(2023, 12, 14), date(2023, 12, 29), date(2024, 1, 23)]
 DAYS += [date(2024, 1, day) for day in (24, 28, 29, 30, 30)]
-SECTIONS = ["Non_Derivative_Transaction"] * 6 + ["Derivative_Transaction", "Derivative_Holding", "", None]
+SECTIONS = ["Non_Derivative_Transaction"] * 6
+SECTIONS += ["Derivative_Transaction", "Derivative_Holding", "", None]
 CAPS = [300_000_000] * 8 + [2_000_000_000, 250_000_000, 60_000_000, 0, None]
 VOLUMES = [100_000] * 6 + [200_000, 90_000, 50_000, -5, 0, 0, 0, None]
-NUMBERS = ["100", "100", "2.5", "0", "+7", "-3.", ".5", "1.5e3", "0.00005", "1e-99999", "0e50", "1e400"]
-NUMBERS += ["9999999999999999.99995", "1,000", "$4", "~5", "1|2", "", "F1", "F12", "NaN", "1d", "٣"]
-SIGNATURES = ["2024-01-05", " 20240105\xa0", "1/5/2024", "01/05/2024", "JANUARY 5, 2024", "may 05, 2024"]
+NUMBERS = ["100", "100", "2.5", "0", "+7", "-3.", ".5", "1.5e3", "0.00005"]
+NUMBERS += ["1e-99999", "0e50", "1e400", "9999999999999999.99995"]
+NUMBERS += ["1,000", "$4", "~5", "1|2", "", "F1", "F12", "NaN", "1d", "٣"]
+SIGNATURES = ["2024-01-05", " 20240105\xa0", "1/5/2024", "01/05/2024"]
+SIGNATURES += ["JANUARY 5, 2024", "may 05, 2024"]
 SIGNATURES += ["5-jan-2024", "2024-02-30", "2024-1-5", "0999-01-01", "Sept 5, 2024", "5-June-2024"]
 SIGNATURES += ["13/1/2024", "2/29/1500", "1582-10-10", "2024-01-05 x", "Jan 5,2024", "", None]
+TRADE_DATES = ["2023-12-30", "1/2/2024", "2024-01-03", "soon"]
+ROLES = ["Officer", "Officer", "", "Director", None]
 FAILED_LOADS = [None, "", "<p>Busy", '<!-- <abbr class="published"><table class="table">']
 FAILED_LOADS += ["<script>'<abbr class=published></abbr><table class=table></table>'</script>"]
 
-FRAGMENTS = ["<p>", "</p>", "<P>", "<b>", "</b>", "<br>", "</i>", "<h1>", "</h1>", "<div/>", "</div>"]
+FRAGMENTS = ["<p>", "</p>", "<P>", "<b>", "</b>", "<br>", "</i>", "<h1>", "</h1>"]
+FRAGMENTS += ["<div/>", "</div>"]
 FRAGMENTS += ['<div class="ad">', "<DIV CLASS='x  ad' title='a>b'>", '<div class="AD">', "</a>"]
 FRAGMENTS += ['<a href="/Top">', "<a href=/low>", '<a href="&#47;Up?a=1&amp;b">', '<a name="n">']
 FRAGMENTS += ["<!-- the <p> -->", "<script>'</p>the'</script>", "<style>p>b{}</style>"]
@@ -37,22 +43,36 @@ def odd_tables(seed=0):
     draw = random.Random(seed)
     records = _records(draw)
     screened = _screened(draw, records)
+    summarized = screened[::2] + [make.record()]
+    feed_lines = [f" {make.FEED}\xa0", make.FEED, "", "b", "unseen"]
     return {
         "trade_records": records,
         "screened_records": screened,
-        "screened_summary": [row for row in screened[::2] + [make.record()] if row[SECTION] is not None],
+        "screened_summary": [row for row in summarized if row[SECTION] is not None],
         "provider_quotes": _provider_quotes(draw),
         "quote_captures": _quote_captures(draw),
-        "feed_lines": list(map(make.queue_line, [f" {make.FEED}\xa0", make.FEED, "", "b", "unseen"])),
+        "feed_lines": list(map(make.queue_line, feed_lines)),
         "listing_captures": _listing_captures(draw),
         "queue_lines": _queue_lines(draw, records),
         "filing_captures": _filing_captures(draw),
         "label_rows": _label_rows(draw),
         "field_specs": _field_specs(),
-        "pages": [dict(page_id=n, url=None, html=jumbled_page(draw) if n else None) for n in range(80)],
+        "pages": [dict(page_id=n, html=jumbled_page(draw) if n else None) for n in range(80)],
     }
 
 
+def hot_tables(seed=0):
+    """The odd tables, with a third of the records and of the label rows in one filing each."""
+    tables = odd_tables(seed)
+    for row in tables["trade_records"][::3]:
+        row.update(url=make.filing_url("hot"), symbol="ACM", date=make.TODAY, loaded_at=make.NOON)
+    for row in tables["label_rows"]:
+        number = row["url"].removeprefix("kept/")
+        if number.isdigit() and int(number) % 3 == 1:
+            row.update(url="kept/hot", pos=int(number) * 1000 + row["pos"])
+    return tables
+
+
 def jumbled_page(draw):
     return "".join(draw.choices(FRAGMENTS, k=draw.randrange(25)))
 
@@ -84,7 +104,8 @@ def _records(draw):
             )
             for _ in range(draw.randint(1, 4))
         ]
-        reloaded = dict(filing, loaded_at=filing["loaded_at"] + timedelta(hours=draw.choice([1, 30])))
+        delay = timedelta(hours=draw.choice([1, 30]))
+        reloaded = dict(filing, loaded_at=filing["loaded_at"] + delay)
         refiled = dict(filing, url=filing["url"] + "/amended")
         for load in [filing, *draw.choice([[]] * 8 + [[reloaded], [refiled]])]:
             rows += [make.record(**load, **fields) for fields in trades]
@@ -113,7 +134,8 @@ def _provider_quotes(draw):
 
 
 def _quote_captures(draw):
-    figures = ["300,000"] * 8 + ["0", "+95000", "N/A", "1.5", "", "9" * 16, "9" * 20, "91&#8239;000"]
+    figures = ["300,000"] * 8 + ["0", "+95000", "N/A", "1.5", ""]
+    figures += ["9" * 16, "9" * 20, "91&#8239;000"]
     symbols = ["ACM", "acm", "CQX", "DEV", "OLD", "NEW", "Néo", "PA", "PB", "PC"]
     captures = []
     for _ in range(60):
@@ -141,7 +163,8 @@ def _listing_captures(draw):
         return f"<tr>{draw.choice([link] * 8 + odd)}{day}{draw.choice(['', '', link])}</tr>"
 
     def page():
-        header = draw.choice(["<th>Filing</th><th>Date&nbsp;</th><td>Date</td>"] * 5 + ["<th>Day</th>"])
+        dated = "<th>Filing</th><th>Date&nbsp;</th><td>Date</td>"
+        header = draw.choice([dated] * 5 + ["<th>Day</th>"])
         rows = "".join(row() for _ in range(draw.randrange(9)))
         body = draw.choice([f"<thead><tr>{header}</tr></thead><tbody>{rows}"] * 9 + [""])
         return f'<table class="table-nav">{row()}</table><table class="wide table">{body}</table>'
@@ -158,21 +181,24 @@ def _listing_captures(draw):
 
 
 def _queue_lines(draw, records):
-    forms = ["{day}|{url}"] * 14 + ["\t{day}|{url}\xa0", "{day} | {url}", "|{url}", "{day}|", "{url}"]
-    forms += ["", " ", '{day}|"{url}|x"', "2024-01-01|{url}", "{day}|{url}\\"]
+    forms = ["{day}|{url}"] * 14 + ["\t{day}|{url}\xa0", "{day} | {url}", "|{url}"]
+    forms += ["{day}|", "{url}", "", " ", '{day}|"{url}|x"', "2024-01-01|{url}", "{day}|{url}\\"]
     lines = []
     for _ in range(170):
         day = draw.choice(DAYS[-4:])
         url = draw.choice([make.filing_url(draw.randrange(70))] * 9 + [draw.choice(records)["url"]])
-        lines.append(make.queue_line(draw.choice(forms).format(day=day, url=url), _moment(draw, day)))
+        line = draw.choice(forms).format(day=day, url=url)
+        lines.append(make.queue_line(line, _moment(draw, day)))
     return lines
 
 
 def _filing_rows(draw):
     head = [("Period Of Report", draw.choice(["2024-01-29", "2024-01-29", "", None]))]
-    head += [("Issuer Trading Symbol", draw.choice(SYMBOLS + ["", "none"]))] * draw.choice([1] * 6 + [0, 2])
+    symbol = ("Issuer Trading Symbol", draw.choice(SYMBOLS + ["", "none"]))
+    head += [symbol] * draw.choice([1] * 6 + [0, 2])
     head += [("Owner Id", f"P{draw.randrange(6)}") for _ in range(draw.randrange(3))]
-    rows = draw.choice([[]] * 15 + [[("Value", "1")], [("Footnote Id", None), ("Value", None)]]) + head
+    orphans = [[("Value", "1")], [("Footnote Id", None), ("Value", None)]]
+    rows = draw.choice([[]] * 15 + orphans) + head
     for _ in range(draw.choice([0, 1, 2, 2, 3, 12])):
         rows += draw.choice([make.STOCK_TRADE] * 9 + [make.OPTION_TRADE, make.STOCK_HOLDING, []])
         shares, price, owned = (draw.choice(NUMBERS * 2 + [None]) for _ in range(3))
@@ -205,7 +231,10 @@ def _filing_captures(draw):
 def _label_rows(draw):
     rows = []
     for number, signed in enumerate(SIGNATURES * 3):
-        filing = make.label_rows(f"kept/{number}", _filing_rows(draw) + [("Signature Date", signed)])
+        roles = [("Owner Role", role) for role in ROLES[number % 6 :]]
+        traded = [("Transaction Date", day) for day in TRADE_DATES[number % 5 :]]
+        tail = [*roles, *traded, ("Signature Date", signed)]
+        filing = make.label_rows(f"kept/{number}", _filing_rows(draw) + tail)
         rows += filing * draw.choice([1, 1, 1, 2])
     rows += make.label_rows("kept/only-a-mark", [("Footnote Id", None)])
     draw.shuffle(rows)
@@ -220,7 +249,9 @@ def _field_specs():
             "unit.price `x`": dict(kind="fixed", value="US¢"),
             "unset": dict(kind="fixed"),
             "Words": dict(figures, delimiter="space", indexes=[5, -1, None, 40], join_char="space"),
-            "words": dict(figures, kind="", remove_chars=["", " , ", None, "[a-z]"], remove_string=" +"),
+            "words": dict(
+                figures, kind="", remove_chars=["", " , ", None, "[a-z]"], remove_string=" +"
+            ),
             "no_indexes": dict(figures, delimiter="("),
             "no_tag": dict(kind="html"),
             "named": dict(tag="div", pattern=r"\(\w+\)", delimiter="newline", indexes=[0]),
