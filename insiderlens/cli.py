@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insiderlens.models.training import MODELS, train_model
 from insiderlens.operators.queue import ALL_DATES
 from insiderlens.plans import daily, enrich, exports, extract, ingest, screen
 from insiderlens.plans.discover import discover
+from insiderlens.plans.outcome import Outcome
 from insiderlens.plans.paced_enrichment import enrich_until_stable
 from insiderlens.plans.reporting import REPORTS, publish_report
 from insiderlens.session import build_session
@@ -125,11 +127,34 @@ def _report(run: Run) -> dict:
     return publish_report(run.warehouse, run.inputs, name, day, run.settings).figures
 
 
-def _export_database(run: Run) -> dict:
-    """Append new records to the database table that the settings name."""
+def _train(run: Run) -> dict:
+    """Train and save a model, report its error, and publish its scores."""
+    name, day = run.options.name, run.options.date
+    return train_model(run.warehouse, run.inputs, name, day, run.settings).figures
+
+
+def _export(run: Run) -> dict:
+    """Hand the records, or a summary of them, on to other systems."""
+    return EXPORTS[run.options.name](run).figures
+
+
+def _export_to_database(run: Run) -> Outcome:
     database = run.settings.database
     target = DatabaseTable(database.url, database.table, database.properties)
-    return exports.export_to_database(run.warehouse, target).figures
+    return exports.export_to_database(run.warehouse, target)
+
+
+def _export_quote_history(run: Run) -> Outcome:
+    return exports.export_quote_history(run.warehouse, run.read("provider_quotes"))
+
+
+EXPORTS: dict[str, Callable[[Run], Outcome]] = {
+    "arrivals": lambda run: exports.export_by_arrival(run.warehouse),
+    "daily_activity": lambda run: exports.export_activity_sketches(run.warehouse),
+    "seen_filings": lambda run: exports.export_seen_filings(run.warehouse),
+    "quote_history": _export_quote_history,
+    "database": _export_to_database,
+}
 
 
 def _compact(run: Run) -> dict:
@@ -184,7 +209,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--once", action="store_true", help="work off what has accumulated, then stop")
     option = add("report", _report, day=date.fromisoformat)
     option("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    add("export-database", _export_database)
+    option = add("train", _train, day=date.fromisoformat)
+    option("name", choices=MODELS)
+    option = add("export", _export)
+    option("name", choices=EXPORTS)
     option = add("compact", _compact)
     option("table", choices=("records", "screened", "summary", "page_quotes", "rejects"))
     return parser

@@ -1,5 +1,7 @@
 """Dates from text, and clock arithmetic that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,12 @@ def month_text(moment: str) -> Column:
     return F.date_format(day_of(moment), "yyyy-MM")
 
 
+def month_start(day: date, months_back: int = 0) -> date:
+    """The first day of the month that lies `months_back` before that of `day`."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months_back, 12)
+    return date(year, month + 1, 1)
+
+
 def epoch_micros(moment: str) -> Column:
     """Microseconds from 1970 to a timestamp without a time zone."""
     elapsed = F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

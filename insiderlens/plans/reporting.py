@@ -16,7 +16,7 @@ from insiderlens.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class _Data:
+class ReportData:
     """Everything that a report can draw on. A table is opened only when it is asked for."""
 
     warehouse: Warehouse
@@ -46,7 +46,7 @@ class _Data:
         return self.settings.thresholds
 
 
-REPORTS: dict[str, Callable[[_Data], DataFrame]] = {
+REPORTS: dict[str, Callable[[ReportData], DataFrame]] = {
     # Insider buying
     "top_clusters_per_day": lambda d: clusters.top_clusters_per_day(d.records, limits=d.limits),
     "open_market_clusters": lambda d: clusters.open_market_clusters(d.records, d.limits),
@@ -107,6 +107,6 @@ def publish_report(
 ) -> Outcome:
     """Compute one of the `REPORTS`, and publish it as the export `reports/<name>`."""
     export = f"reports/{name}"
-    rows = REPORTS[name](_Data(warehouse, inputs.read, as_of, settings))
+    rows = REPORTS[name](ReportData(warehouse, inputs.read, as_of, settings))
     published = warehouse.publish_table(export, rows)
     return Outcome(published, warehouse.report(name, folder=warehouse.export(export)))

@@ -1,9 +1,10 @@
 """Approximate summaries and models."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insiderlens.functions.dates import month_start
 from insiderlens.models import average_volume, missing_code, repeat_cluster, unusual_clusters
 from insiderlens.operators import sketches
 from insiderlens.operators.queue import valid_entries
@@ -42,7 +43,7 @@ def predict_repeat_cluster(
 ) -> DataFrame:
     """How likely each cluster since the start of last month is to be followed by another."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
-    last_month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+    last_month = month_start(as_of, months_back=1)
     return repeat_cluster.predict_repeat_cluster(warehouse, last_month, as_of).rows
 
 
@@ -52,7 +53,7 @@ def estimate_average_volume(
     """The volume of each of this month's quotes, as earlier months let one expect it."""
     inputs = Inputs(spark, data_dir)
     warehouse, feed = trial_warehouse(inputs), inputs.read("provider_quotes")
-    return average_volume.estimate_average_volume(warehouse, feed, as_of.replace(day=1)).rows
+    return average_volume.estimate_average_volume(warehouse, feed, month_start(as_of)).rows
 
 
 def predict_missing_code(
@@ -60,7 +61,7 @@ def predict_missing_code(
 ) -> DataFrame:
     """How likely each record without a code, and each loaded this month, is an acquisition."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
-    return missing_code.predict_missing_code(warehouse, as_of.replace(day=1)).rows
+    return missing_code.predict_missing_code(warehouse, month_start(as_of)).rows
 
 
 def unusual_cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:

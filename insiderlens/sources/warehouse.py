@@ -31,7 +31,7 @@ class Warehouse:
     @cached_property
     def queue(self) -> FilingQueue:
         """Filings that were discovered and wait to be loaded."""
-        return self.text_queue("queue")
+        return FilingQueue(self.spark, self.location("queue"), self.location("queue_archive"))
 
     @cached_property
     def records(self) -> RecordsTable:
@@ -59,18 +59,23 @@ class Warehouse:
         """Input that some stage could not use, and why."""
         return self.table("rejects", schemas.REJECT)
 
+    @cached_property
+    def quarantine(self) -> Table:
+        """Queue lines that do not have exactly two fields, unchanged."""
+        return self.table("quarantine", schemas.schema(line=schemas.TEXT))
+
     def location(self, name: str) -> str:
+        """Where the table or folder `name` lives."""
         return self.paths.locations.get(name, f"{self.paths.warehouse}/{name}").rstrip("/")
 
     def table(self, name: str, columns: StructType, by_month: bool = False) -> Table:
+        """The table `name`, which is empty until it is written or seeded."""
         return Table(self.spark, self.location(name), columns, self.paths.seeds.get(name), by_month)
 
     def keyed_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
+        """The table `name` with one row per value of `keys`."""
         return KeyedTable(self.spark, self.location(name), columns, keys)
 
-    def text_queue(self, name: str) -> FilingQueue:
-        return FilingQueue(self.spark, self.location(name), self.location(f"{name}_archive"))
-
     def reject(self, rejects: DataFrame) -> int:
         """Store the rejects that no earlier run has stored, and return their number."""
         return self.rejects.append_missing(rejects.distinct()).count

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.functions.dates import day_of
 from insiderlens.operators import queue
-from insiderlens.plans.exports import quarantine
 from insiderlens.plans.ingest import load_lines
 from insiderlens.schemas import TEXT, schema
 from insiderlens.settings import DEFAULTS, Settings
@@ -37,7 +36,7 @@ def consume_queue(
     def process(lines: DataFrame, batch: Batch) -> None:
         parsed = queue.parse_lines(lines, settings.queue_delimiter)
         queue_entries(warehouse).append(parsed.where("valid"), batch)
-        quarantine(warehouse, parsed, batch)
+        warehouse.quarantine.append(parsed.where("NOT valid"), batch)
         warehouse.queue.archive_batch(lines, date.today())
 
     return for_each_batch(warehouse, "consume_queue", warehouse.queue.stream(), process, every)

@@ -15,9 +15,7 @@ from tests.support.snapshot import Snapshot, arrow_table, write_snapshot
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--sample", default="sf0.001", help="the snapshot under TEST_DATA_DIR to compare queries on"
-    )
+    parser.addoption("--sample", help="compare every query on this snapshot under TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +45,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def sample(data_root, pytestconfig):
-    return Snapshot(data_root / pytestconfig.getoption("sample"))
+    return Snapshot(data_root / (pytestconfig.getoption("sample") or "sf0.001"))
 
 
 @pytest.fixture(scope="session")

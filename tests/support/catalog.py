@@ -47,14 +47,16 @@ BRUTE_FORCE = {
 EXACT = sorted(SQL | BRUTE_FORCE)
 
 
+def expected_rows(name, snapshot):
+    """What the query's SQL or brute-force version gives on a snapshot."""
+    return snapshot.sql(SQL[name])[1] if name in SQL else BRUTE_FORCE[name](snapshot)
+
+
 def check_query(spark, name, snapshot):
     """Run a query on a snapshot, and compare it with its SQL or its brute-force version."""
-    result = QUERIES[name](spark, snapshot.folder)
+    result, expected = QUERIES[name](spark, snapshot.folder), expected_rows(name, snapshot)
     if name in SQL:
-        columns, expected = snapshot.sql(SQL[name])
-        assert result.columns == columns
-    else:
-        expected = BRUTE_FORCE[name](snapshot)
+        assert result.columns == snapshot.sql(f"FROM ({SQL[name]}) LIMIT 0")[0]
     rows = rows_of(result)
     if name in LOADS:
         rows = _without_new_ids(rows, snapshot)
