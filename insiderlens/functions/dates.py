@@ -1,5 +1,6 @@
 """Dates from text, and clock arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -61,6 +62,12 @@ def day_of(moment: str) -> Column:
     return F.col(moment).cast("date")
 
 
+def is_any_date(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`. `isin` would send them to Spark one by one."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+
+
 def month_text(moment: str) -> Column:
     """The month of a date or timestamp column, written yyyy-mm."""
     return F.date_format(day_of(moment), "yyyy-MM")

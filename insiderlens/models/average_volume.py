@@ -15,7 +15,7 @@ from insiderlens.functions.dates import day_of
 from insiderlens.functions.symbols import ticker
 from insiderlens.operators.joins import join_per_key
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.sources.warehouse import Warehouse
 
 MODEL = "average_volume_model"

@@ -17,7 +17,7 @@ from insiderlens.operators.ordered import following, previous
 from insiderlens.operators.records import scan_holding_chains
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.sources.warehouse import Warehouse
 
 MODEL = "missing_code_model"

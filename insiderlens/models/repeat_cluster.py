@@ -16,7 +16,8 @@ from insiderlens.models.evaluation import UNINFORMED, probability_errors
 from insiderlens.operators.screening import stock_days
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import DOUBLE, STOCK_DAY, schema
-from insiderlens.session import materialize, small_table
+from insiderlens.scratch import materialize
+from insiderlens.session import small_table
 from insiderlens.settings import DEFAULTS, Thresholds
 from insiderlens.sources.warehouse import Warehouse
 

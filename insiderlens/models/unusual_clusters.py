@@ -13,7 +13,7 @@ from insiderlens.operators import screening
 from insiderlens.operators.joins import join_per_key
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import CODE, PRICE, SHARES, STOCK_DAY
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, Thresholds
 from insiderlens.sources.warehouse import Warehouse
 

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators.joins import join_per_key
-from insiderlens.session import scratch_table
+from insiderlens.scratch import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """(node, root) for every linked node, where `root` is the smallest node that it reaches."""
     ends = (one_end, other_end)
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = scratch_table(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = scratch_table(_small_star(_large_star(edges)))
-    roots = edges.select("low", "low").distinct()
-    return edges.select("high", "low").union(roots).toDF("node", "root")
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(edges.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        roots = edges.select("low", "low").distinct()
+        return materialize(edges.select("high", "low").union(roots).toDF("node", "root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insiderlens.session import min_split_rows, shuffle_partitions
+
+# Every other key holds under 1% of the rows, and is left to adaptive execution.
+_SALTED_KEYS = 100
+_SALTS_PER_PARTITION = 4
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +27,32 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(
+    records: DataFrame, per_key: DataFrame, keys: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """The inner `join_per_key`, given the `counts` of the records: their `keys` and number `n`.
+
+    Adaptive execution judges skew by compressed bytes, and so can overlook a hot key whose rows
+    are narrow and alike. Here the records of the busiest keys are dealt out by their `id`, and
+    only those keys' rows of `per_key` are copied to meet them. Where `per_key` is derived from
+    `counts`, Spark computes them once.
+    """
+    spark, key_hash = records.sparkSession, F.xxhash64(*keys)
+    busiest = (
+        counts.where(F.col("n") >= min_split_rows(spark))
+        .select("n", key_hash.alias("hash"))
+        .orderBy(F.desc("n"), "hash")
+        .limit(_SALTED_KEYS)
+        .agg(F.collect_list("hash"))
+    )
+    is_hot = F.array_contains(busiest.scalar(), key_hash)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
+
+    salted = records.withColumn("_salt", F.pmod(F.hash("id"), salts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_per_key(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `other`, which may repeat them freely."""
     return join_per_key(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -15,11 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from insiderlens.operators.ranges import RANGE, range_bounds, with_range
-from insiderlens.session import materialize, shuffle_partitions
-
-# A group with fewer rows than this is never worth splitting.
-MIN_SPLIT_ROWS_SETTING = "spark.insiderlens.minSplitRows"
-DEFAULT_MIN_SPLIT_ROWS = 10_000
+from insiderlens.scratch import materialize
+from insiderlens.session import min_split_rows, shuffle_partitions
 
 # How many rows of the smallest group worth splitting the size estimate should see.
 _SAMPLED_ROWS = 50
@@ -153,7 +150,7 @@ def _large_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     which only decides how the work is divided and never affects a result.
     """
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
+    min_rows = min_split_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS / min_rows)
     max_groups = 2 * shuffle_partitions(spark)
 

@@ -13,7 +13,7 @@ from insiderlens.functions.numbers import (
     sum_if,
     sum_of_products,
 )
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.operators.records import drop_null_code, filter_enriched
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.schemas import CODE, PRICE, RECORD, SECTION, SHARES, STOCK_DAY, SUMMARY, TOTAL
@@ -78,7 +78,7 @@ def code_statistics(rows: DataFrame, *more: Column) -> DataFrame:
 def cluster_statistics(records: DataFrame) -> DataFrame:
     """The candidates, each with the `match_count` of its code and the `ratio` of its day."""
     rows = candidates(records)
-    return join_per_key(rows, code_statistics(rows), CODE_GROUP)
+    return join_salted(rows, code_statistics(rows), CODE_GROUP, code_counts(rows))
 
 
 def apply_thresholds(measured: DataFrame, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:

@@ -8,7 +8,7 @@ from insiderlens.operators.joins import without_keys
 from insiderlens.operators.queue import format_lines
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.text_files import read_url_list
 from insiderlens.sources.warehouse import Warehouse

@@ -15,7 +15,7 @@ from insiderlens.operators.pages import attach_pages
 from insiderlens.operators.records import filter_pending, filter_recent
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize, scratch_table
+from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, QuoteSettings
 from insiderlens.sources.tables import Batch, Written
 from insiderlens.sources.text_files import write_url_list
@@ -26,7 +26,7 @@ def request_quotes(
     warehouse: Warehouse, as_of: date, layout: QuoteSettings = DEFAULTS.quotes
 ) -> Outcome:
     """Replace the export `quote_requests`, the list of addresses for the fetcher."""
-    requests = enrichment.quote_requests(warehouse.records.waiting(), as_of, layout)
+    requests = materialize(enrichment.quote_requests(warehouse.records.waiting(), as_of, layout))
     with warehouse.publishing("quote_requests") as folder:
         count = write_url_list(requests, folder)
     return Outcome(requests, warehouse.report("request_quotes", requests=count))
@@ -86,10 +86,11 @@ def read_requested_pages(
     Returns what `read_quote_pages` gives, and the number of new rejects.
     """
     waiting = warehouse.records.waiting()
-    requests = scratch_table(enrichment.quote_requests(waiting, as_of, layout, limited=False))
-    read = materialize(quotes.read_quote_pages(attach_pages(requests, captures), layout))
-    unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
-    return read, warehouse.reject(quotes.page_quote_rejects(read).unionByName(unanswered))
+    with scratch_tables(warehouse.spark) as store:
+        requests = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
+        read = materialize(quotes.read_quote_pages(attach_pages(requests, captures), layout))
+        unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
+        return read, warehouse.reject(quotes.page_quote_rejects(read).unionByName(unanswered))
 
 
 def apply_winners(

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, filings, queue
-from insiderlens.operators.joins import flag_keys, with_keys
 from insiderlens.operators.records import first_loads
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.session import materialize, scratch_table
+from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.warehouse import Warehouse
 
@@ -63,9 +62,11 @@ def load_lines(
     """Load the filings that queue `lines` name for a date, and return the appended records."""
     parsed = queue.parse_lines(lines, settings.queue_delimiter)
     entries = queue.filter_processing_date(parsed.where("valid"), processing_date)
-    # Once Spark sees that a day's list is short, it filters the pages without shuffling them.
-    missing = scratch_table(_wanted_filings(warehouse, entries).where(~F.col("stored")))
-    transactions = materialize(filings.read_filings(missing, captures, settings.ingest))
+    # Once Spark sees that these lists are short, it filters records and pages without a shuffle.
+    with scratch_tables(warehouse.spark) as store:
+        wanted = store(queue.dedupe_keep_first(entries, "url"))
+        missing = store(wanted.join(_stored_among(warehouse, wanted), "url", "left_anti"))
+        transactions = materialize(filings.read_filings(missing, captures, settings.ingest))
 
     rejects = alignment.rejected_filings(transactions).unionByName(queue.malformed_lines(parsed))
     rejected = warehouse.reject(rejects)
@@ -81,15 +82,18 @@ def audit_queue(
 ) -> Outcome:
     """Store and return why each line or filing would not be loaded by a backfill. Loads nothing."""
     parsed = queue.parse_lines(lines, settings.queue_delimiter)
-    wanted = scratch_table(_wanted_filings(warehouse, parsed.where("valid")))
-    transactions = filings.read_filings(wanted.where(~F.col("stored")), captures, settings.ingest)
-    rejects = materialize(
-        queue.union_batches(
-            queue.malformed_lines(parsed).distinct(),
-            as_rejects(wanted.where("stored"), "write", "already_stored"),
-            alignment.rejected_filings(transactions),
+    with scratch_tables(warehouse.spark) as store:
+        wanted = store(queue.dedupe_keep_first(parsed.where("valid"), "url"))
+        stored = store(_stored_among(warehouse, wanted))
+        missing = wanted.join(stored, "url", "left_anti")
+        transactions = filings.read_filings(missing, captures, settings.ingest)
+        rejects = materialize(
+            queue.union_batches(
+                queue.malformed_lines(parsed).distinct(),
+                as_rejects(stored, "write", "already_stored"),
+                alignment.rejected_filings(transactions),
+            )
         )
-    )
     return Outcome(rejects, warehouse.report("audit_queue", rejected=warehouse.reject(rejects)))
 
 
@@ -113,14 +117,13 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     return Outcome(loads, warehouse.report("load_history", appended=written.count))
 
 
-def _wanted_filings(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Each queued address once, with its `first_line_no` and whether it is already `stored`.
+def _stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """The `wanted` addresses that the records hold, each once.
 
-    The records are narrowed to the queue first. For a short queue, as in a frequent run, they are
-    then scanned but not shuffled.
+    For a short list Spark moves the semi-join below the `distinct`, so that hardly any records
+    are shuffled. For a long one the `distinct` goes first, so that no long filing skews the join.
     """
-    stored = with_keys(warehouse.records.read().select("url"), entries, ["url"])
-    return flag_keys(queue.dedupe_keep_first(entries, "url"), stored, ["url"], "stored")
+    return warehouse.records.read().select("url").distinct().join(wanted, "url", "left_semi")
 
 
 def _highest_id(warehouse: Warehouse) -> int:

@@ -19,7 +19,8 @@ from insiderlens.operators.records import filter_pending, is_recent
 from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_requested_pages
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import INT, LONG, TEXT, schema
-from insiderlens.session import materialize, scratch_table, small_table
+from insiderlens.scratch import materialize, scratch_tables
+from insiderlens.session import small_table
 from insiderlens.settings import DEFAULTS, QuoteSettings
 from insiderlens.sources.warehouse import Warehouse
 
@@ -43,29 +44,21 @@ def enrich_until_stable(
     """
     read, rejected = read_requested_pages(warehouse, captures, as_of, layout)
     answers = quotes.usable_page_quotes(read, "url")
-    backlog = scratch_table(_backlog_digest(warehouse.records.waiting(), as_of, layout))
+    with scratch_tables(warehouse.spark) as store:
+        backlog = store(_backlog_digest(warehouse.records.waiting(), as_of, layout))
+        resolving = store(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
+        passes = _run_passes(backlog, resolving, layout.request_limit)
+        winners = store(_winners(answers, passes))
+        log = materialize(_log(passes, backlog, winners))
+        apply_winners(warehouse, winners, "page")
 
-    passes = _run_passes(backlog, answers, layout.request_limit)
-    winners = materialize(_winners(answers, passes))
-    apply_winners(warehouse, winners, "page")
-
-    log = small_table(
-        warehouse.spark,
-        [(done.number, done.pending_before, len(done.urls)) for done in passes],
-        schema(round_no=INT, pending_before=LONG, requests=LONG),
-    )
-    gains = (
-        join_per_key(backlog, winners.where(quotes.has_volume()), ["ticker"])
-        .groupBy("round_no")
-        .agg(F.sum("waiting_rows").alias("enriched_rows"))
-    )
     figures = warehouse.report(
         "enrich_until_stable",
         passes=len(passes),
         rejected=rejected,
         recent_pending=count_recent_pending(warehouse, as_of, layout),
     )
-    return Outcome(log.join(gains, "round_no", "left").fillna(0, "enriched_rows"), figures)
+    return Outcome(log, figures)
 
 
 def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> DataFrame:
@@ -91,9 +84,11 @@ def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> D
     return counts.unionByName(newest, allowMissingColumns=True)
 
 
-def _run_passes(backlog: DataFrame, answers: DataFrame, limit: int) -> list[_Pass]:
-    """Form request lists until one leaves the recent pending count as it was."""
-    resolving = scratch_table(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
+def _run_passes(backlog: DataFrame, resolving: DataFrame, limit: int) -> list[_Pass]:
+    """Form request lists until one leaves the recent pending count as it was.
+
+    `resolving` tells which `ticker` gets a volume once a `url` is requested.
+    """
     passes, asked = [], set()
     while True:
         so_far = small_table(backlog.sparkSession, [(url,) for url in asked], schema(url=TEXT))
@@ -122,3 +117,18 @@ def _winners(answers: DataFrame, passes: list[_Pass]) -> DataFrame:
     deciding = requests.groupBy("url").agg(ends.alias("ends"))
     applied = join_per_key(answers, deciding, ["url"]).withColumn("round_no", F.explode("ends"))
     return quotes.winning_quotes(applied, "round_no")
+
+
+def _log(passes: list[_Pass], backlog: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row per pass, with the number of records that its quotes gave a volume."""
+    counts = small_table(
+        backlog.sparkSession,
+        [(done.number, done.pending_before, len(done.urls)) for done in passes],
+        schema(round_no=INT, pending_before=LONG, requests=LONG),
+    )
+    gains = (
+        join_per_key(backlog, winners.where(quotes.has_volume()), ["ticker"])
+        .groupBy("round_no")
+        .agg(F.sum("waiting_rows").alias("enriched_rows"))
+    )
+    return counts.join(gains, "round_no", "left").fillna(0, "enriched_rows")

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import screening
-from insiderlens.operators.joins import flag_keys, with_keys
+from insiderlens.operators.joins import flag_keys
 from insiderlens.plans.outcome import Outcome
 from insiderlens.reports.audits import summary_status
 from insiderlens.schemas import STOCK_DAY
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, Thresholds
 from insiderlens.sources.warehouse import Warehouse
 
+# One 64-bit hash is sent to the executors for each changed record.
+MAX_BROADCAST_CHANGES = 100_000
+
 
 @dataclass(frozen=True)
 class ScreenOutcome(Outcome):
@@ -71,14 +74,22 @@ def repair_summary(warehouse: Warehouse) -> Outcome:
     return Outcome(keys, warehouse.report("repair_summary", summary_keys=written.count))
 
 
-def _tables_to_screen(
-    warehouse: Warehouse, changed: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """The records and the screened rows, narrowed to the stocks and days that `changed`."""
+def _tables_to_screen(warehouse: Warehouse, changed: DataFrame | None) -> list[DataFrame]:
+    """The records and the screened rows, narrowed to the days and stocks that `changed`.
+
+    Narrowing only saves work, so after a large change all stocks of those days are screened.
+    """
+    tables = (warehouse.records, warehouse.screened)
     if changed is None:
-        return warehouse.records.read(), warehouse.screened.read()
+        return [table.read() for table in tables]
+
     touched = screening.candidates(changed)
-    # The calendar bounds this list. As literals, the dates let Spark skip whole files.
-    dates = touched.agg(F.collect_set("date")).first()[0]
-    records = with_keys(warehouse.records.read(dates), touched, STOCK_DAY)
-    return records, warehouse.screened.read(dates)
+    # The calendar bounds the list of dates. As literals, they let Spark skip whole files.
+    dates, changes = touched.agg(F.collect_set("date"), F.count("*")).first()
+    dated = [table.read(dates) for table in tables]
+    if changes > MAX_BROADCAST_CHANGES:
+        return dated
+
+    stock_day = F.xxhash64(*STOCK_DAY)
+    hashes = F.broadcast(touched.select(stock_day.alias("touched")))
+    return [rows.join(hashes, stock_day == F.col("touched"), "left_semi") for rows in dated]

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlens.session import is_local, java_class, scratch_folder
+from insiderlens.scratch import scratch_folder
+from insiderlens.session import is_local, java_class
 from insiderlens.settings import Paths
 from insiderlens.sources.database import DatabaseTable
 from insiderlens.sources.inputs import Inputs

@@ -9,7 +9,7 @@ from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.ordered import Ordering, overall, per_group, previous, sum_before
 from insiderlens.operators.records import scan_holding_chains, with_reload_flag
 from insiderlens.schemas import CODE, OWNED, PRICE, RECORD, SECTION, SHARES, STOCK_SECTION, SUMMARY
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 
 FILING_CONTENT = ["symbol", SECTION, CODE, SHARES, PRICE, OWNED]
 
@@ -59,16 +59,14 @@ def refiled_transactions(records: DataFrame) -> DataFrame:
 
     def summarize_first_load(rows: DataFrame, filings: Ordering) -> DataFrame:
         placed = filings.within("loaded_at").scan(rows, place=sum_before(F.lit(1)))
-        digest = F.sha2(F.to_json(F.struct("place", *FILING_CONTENT)), 256)
         load = F.struct(
-            _fingerprint("digest").alias("content"),
+            _fingerprint("place", *FILING_CONTENT).alias("content"),
             F.min("id").alias("first_id"),
             F.count("*").alias("row_count"),
             F.count(SHARES).alias("traded"),
         )
         return (
-            placed.withColumn("digest", digest)
-            .groupBy("url", "loaded_at")
+            placed.groupBy("url", "loaded_at")
             .agg(load.alias("load"))
             .groupBy("url")
             .agg(F.min_by("load", "loaded_at").alias("load"))
@@ -170,11 +168,12 @@ def summary_status(screened: DataFrame, summary: DataFrame) -> DataFrame:
     return keys.withColumn("status", status)
 
 
-def _fingerprint(digest: str) -> Column:
-    """Aggregate: 180 bits that identify a set of distinct SHA-256 digests.
+def _fingerprint(*columns: str) -> Column:
+    """Aggregate: 192 bits that identify a set of distinct rows.
 
-    Three slices of the digests are combined by XOR, which aggregates in parts. So no filing has
-    to be gathered in one place to be compared.
+    The rows' hashes are combined by XOR, which aggregates in parts. So no filing has to be
+    gathered in one place to be compared.
     """
-    slices = [F.substring(digest, start, 15) for start in (1, 16, 31)]
-    return F.concat_ws(":", *[F.bit_xor(F.conv(part, 16, 10).cast("long")) for part in slices])
+    # The hash skips nulls, so it is also told where they are.
+    parts = [*columns, *map(F.isnull, columns)]
+    return F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), *parts)) for seed in range(3)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from insiderlens.functions.numbers import product_sum_as_double, sum_if, sum_of_products
 from insiderlens.functions.symbols import ticker
 from insiderlens.operators import quotes, screening
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.schemas import CODE, PRICE, SECTION, SHARES, STOCK_DAY, STOCK_SECTION, TOTAL
 from insiderlens.settings import DEFAULTS, Thresholds
 
@@ -146,7 +146,8 @@ def screen_point_in_time(
     quoted = quotes.with_quote_as_of(
         clusters.withColumn("ticker", ticker()), quotes.usable_provider_quotes(feed)
     )
-    admitted = join_per_key(rows, quoted.where(screening.is_liquid(limits)), screening.CODE_GROUP)
+    liquid = quoted.where(screening.is_liquid(limits))
+    admitted = join_salted(rows, liquid, screening.CODE_GROUP, screening.code_counts(rows))
     return admitted.select("id", *STOCK_DAY, F.col("seq").alias("quote_seq"), *quotes.FIGURES)
 
 

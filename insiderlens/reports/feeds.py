@@ -10,7 +10,7 @@ from insiderlens.operators.filings import with_readiness
 from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.ordered import Ordering, per_group, previous
 from insiderlens.operators.queue import is_on_time, union_batches
-from insiderlens.session import materialize
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, DiscoverySettings, IngestSettings
 
 

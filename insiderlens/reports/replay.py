@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import next_full_hour
 from insiderlens.functions.numbers import acquisition_ratio, sum_if
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_per_key, join_salted
 from insiderlens.operators.screening import CODE_GROUP, candidates, is_liquid
 from insiderlens.schemas import CODE, STOCK_DAY
 from insiderlens.settings import DEFAULTS, Thresholds
@@ -31,7 +31,8 @@ def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresho
         F.count("*").alias("rows"), F.count_if(~F.col("liquid")).alias("stuck")
     )
     admissions = _admissions(arrivals, _runs_with_high_ratio(arrivals, limits), limits)
-    admitted = join_per_key(rows.where("liquid"), admissions, [*CODE_GROUP, "run"])
+    liquid_counts = arrivals.withColumn("n", F.col("rows") - F.col("stuck"))
+    admitted = join_salted(rows.where("liquid"), admissions, [*CODE_GROUP, "run"], liquid_counts)
     return admitted.select("id", *CODE_GROUP, "admitted_at")
 
 

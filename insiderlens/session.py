@@ -1,7 +1,5 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, and what the jobs need to know about it."""
 
-import tempfile
-import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -10,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A key with fewer rows than this is never worth spreading over several tasks.
+MIN_SPLIT_ROWS = "spark.insiderlens.minSplitRows"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -46,49 +45,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_split_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key may be spread over several tasks."""
+    return int(spark.conf.get(MIN_SPLIT_ROWS, "10000"))
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, for the few things that PySpark has no call for."""
     return getattr(spark.sparkContext._jvm, name)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
-
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
-    """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="insiderlens-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/insiderlens-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that later plans know the true size of the rows.
-
-    A checkpoint keeps the size estimate of its plan. That hides how small a join side has
-    become, and in a loop of joins the estimate grows until planning takes longer than the work.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType) -> DataFrame:
     """A few rows as a DataFrame whose size Spark knows, and that needs no Python worker."""
     named = [dict(zip(columns.names, row)) for row in rows]

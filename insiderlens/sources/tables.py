@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from insiderlens.functions.dates import is_any_date, month_start
 from insiderlens.operators.joins import without_keys
+from insiderlens.operators.queue import union_batches
 from insiderlens.operators.records import is_waiting
 from insiderlens.schemas import DATE, LONG, schema
 from insiderlens.session import small_table
@@ -92,9 +94,9 @@ class Table:
         """The table as it is now, or only its rows of `dates`. Later writes do not affect it."""
         rows = self._current_rows(self._state())
         if dates is not None:
-            rows = rows.where(F.col("date").isin(*dates))
+            rows = rows.where(is_any_date("date", dates))
             if self._by_month:
-                rows = rows.where(F.col("month").isin(*{day.replace(day=1) for day in dates}))
+                rows = rows.where(is_any_date("month", set(map(month_start, dates))))
         return rows.select(*self.schema.names)
 
     def read_commit(self, commit: int | None) -> DataFrame:
@@ -142,15 +144,14 @@ class Table:
     def _scan(self, commits: Sequence[int], seed: str | None = None) -> DataFrame:
         """The rows of some commits, with the partition columns."""
         partitions = {"commit": LONG, "month": DATE} if self._by_month else {"commit": LONG}
-        columns = schema(self.schema, **partitions)
-        if folders := [self._folder(commit) for commit in commits if commit != _SEED_COMMIT]:
-            rows = self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = small_table(self.spark, [], columns)
+        columns, parts = schema(self.schema, **partitions), []
         if seed and _SEED_COMMIT in commits:
             seeded = self._with_month(self.spark.read.schema(self.schema).parquet(seed))
-            rows = seeded.withColumn("commit", F.lit(_SEED_COMMIT)).unionByName(rows)
-        return rows
+            parts.append(seeded.withColumn("commit", F.lit(_SEED_COMMIT)))
+        if folders := [self._folder(commit) for commit in commits if commit != _SEED_COMMIT]:
+            reader = self.spark.read.schema(columns).option("basePath", self.path)
+            parts.append(reader.parquet(*folders))
+        return union_batches(*parts) if parts else small_table(self.spark, [], columns)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("month", F.trunc("date", "month")) if self._by_month else rows

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from insiderlens.operators.listings import feed_urls
 from insiderlens.sources.files import Files, base_name, unique_stamp
+from insiderlens.sources.inputs import MAX_FILES_PER_BATCH
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.writing import write_counted
 
-MAX_FILES_PER_BATCH = 10_000
-
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """The distinct addresses (`url`) in text files with one per line; blank lines are skipped."""

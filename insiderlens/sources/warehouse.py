@@ -78,7 +78,7 @@ class Warehouse:
 
     def reject(self, rejects: DataFrame) -> int:
         """Store the rejects that no earlier run has stored, and return their number."""
-        return self.rejects.append_missing(rejects.distinct()).count
+        return self.rejects.append(rejects.subtract(self.rejects.read())).count
 
     def export(self, name: str) -> str:
         """The folder that holds the latest edition of an export or model."""

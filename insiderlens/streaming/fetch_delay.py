@@ -80,7 +80,7 @@ def _match(events: DataFrame) -> DataFrame:
     )
     in_time = F.when(fetched_at.between(queued_at, queued_at + DEADLINE), fetched_at)
     return (
-        join_per_key(events.drop("queued_at"), first_queued, ["url"])
+        join_per_key(events.drop("queued_at").distinct(), first_queued, ["url"])
         .groupBy("url", "queued_at")
         .agg(F.min(in_time).alias("fetched_at"))
     )

@@ -13,7 +13,7 @@ from insiderlens.schemas import DATE, LONG, TEXT, TIME, schema
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.tables import KeyedTable
 from insiderlens.sources.warehouse import Warehouse
-from insiderlens.streaming.runner import upsert_changes
+from insiderlens.streaming.runner import for_each_batch
 
 POLLING_INTERVAL = "20 minutes"
 
@@ -103,4 +103,6 @@ def track_fetch_health(
 
 
 def _track(warehouse: Warehouse, name: str, totals: DataFrame, every: str | None) -> StreamingQuery:
-    return upsert_changes(warehouse, name, totals, live_table(warehouse, name), every)
+    """Keep a live table equal to an aggregate by upserting the keys that each batch changes."""
+    table = live_table(warehouse, name)
+    return for_each_batch(warehouse, name, totals, lambda changed, _: table.upsert(changed), every)

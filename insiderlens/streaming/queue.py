@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.functions.dates import day_of
@@ -55,13 +56,17 @@ def dedupe_queue(
     Run `keep_off_date_lines` beside it, which takes the other valid lines.
     """
     on_time = queue.valid_entries(lines, settings.queue_delimiter).where(queue.is_on_time())
-    distinct = (
-        on_time.select("date", "url", day_of("appended_at").cast("timestamp").alias("day"))
+    # `dropDuplicates` would send all copies of a line to one task, whereas an aggregate merges
+    # them before the shuffle. An entry is new as long as all its lines came in one batch.
+    new = (
+        on_time.withColumn("day", day_of("appended_at").cast("timestamp"))
+        .withColumn("batch_time", F.current_timestamp())
         .withWatermark("day", remembered)
-        .dropDuplicates(["day", "url"])
+        .groupBy("day", "date", "url")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    table = daily_filings(warehouse)
-    return for_each_batch(warehouse, "dedupe_queue", distinct, table.append, every)
+    return for_each_batch(warehouse, "dedupe_queue", new, daily_filings(warehouse).append, every)
 
 
 def keep_off_date_lines(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.functions.dates import month_text
 from insiderlens.operators.ranges import RANGE, range_bounds, with_range
-from insiderlens.session import scratch_folder
+from insiderlens.scratch import scratch_folder
 from insiderlens.sources.files import Files
 
 

@@ -8,9 +8,9 @@ warehouse.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from insiderlens.sources.tables import Batch, KeyedTable
+from insiderlens.sources.tables import Batch
 from insiderlens.sources.warehouse import Warehouse
 
 # The interval at which a job starts each micro-batch as soon as it has input.
@@ -19,13 +19,6 @@ AT_ONCE = "0 seconds"
 _QUERY_ID = "sql.streaming.queryId"
 
 
-def writer(warehouse: Warehouse, name: str, rows: DataFrame, every: str | None) -> DataStreamWriter:
-    """A stream writer with the job's checkpoint and trigger."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.location('checkpoints')}/{name}"
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def for_each_batch(
     warehouse: Warehouse,
     name: str,
@@ -33,18 +26,20 @@ def for_each_batch(
     process: Callable[[DataFrame, Batch], object],
     every: str | None,
 ) -> StreamingQuery:
-    """Call `process` on each micro-batch. After a stop it is called again with the same batch."""
+    """Call `process` on the new rows of each micro-batch, or the changed rows of an aggregate.
+
+    After a stop it is called again with the same batch.
+    """
 
     def run(batch_rows: DataFrame, number: int) -> None:
         # The query's id lives and dies with its checkpoint, just as the batch numbers do.
         process(batch_rows, Batch(warehouse.spark.sparkContext.getLocalProperty(_QUERY_ID), number))
 
-    return writer(warehouse, name, rows, every).foreachBatch(run).start()
-
-
-def upsert_changes(
-    warehouse: Warehouse, name: str, totals: DataFrame, table: KeyedTable, every: str | None
-) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate by upserting the keys that each batch changes."""
-    changes = writer(warehouse, name, totals, every).outputMode("update")
-    return changes.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{warehouse.location('checkpoints')}/{name}")
+        .trigger(**trigger)
+        .foreachBatch(run)
+        .start()
+    )

@@ -24,10 +24,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny plans finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",

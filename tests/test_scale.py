@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from insiderlens import session
+from insiderlens import scratch, session
 from insiderlens.operators import enrichment, filings, ordered, quotes, screening
 from insiderlens.operators.components import connected_components
 from insiderlens.operators.ranges import number_rows
@@ -116,7 +116,7 @@ def test_a_large_group_is_scanned_by_many_tasks(configure, hot_records):
     def count_up(rows, stocks):
         return stocks.scan(rows, place=ordered.sum_before(F.lit(1)))
 
-    configure(AS_IF_LARGE | {ordered.MIN_SPLIT_ROWS_SETTING: "1000"})
+    configure(AS_IF_LARGE | {session.MIN_SPLIT_ROWS: "1000"})
     counted = ordered.per_group(hot_records, ["symbol"], "id", count_up)
     assert largest_share(counted.where("place >= 0")) < 0.2
 
@@ -143,7 +143,7 @@ def test_every_measure_is_exact_across_the_ranges_of_a_split_group(spark, config
             highest=ordered.overall(F.max, F.col("value")),
         )
 
-    configure({ordered.MIN_SPLIT_ROWS_SETTING: "10"})
+    configure({session.MIN_SPLIT_ROWS: "10"})
     table = spark.createDataFrame(rows, "key string, at long, value long")
     assert_same_rows(ordered.per_group(table, ["key"], "at", measure), expected)
 
@@ -177,7 +177,7 @@ def test_replaying_a_long_history_of_one_stock_and_day(spark, inputs):
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names():
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(ValueError, match=session.CHECKPOINT_DIR):
-        session.scratch_folder(cluster)
-    cluster.conf[session.CHECKPOINT_DIR] = "hdfs:///shared/"
-    assert session.scratch_folder(cluster).startswith("hdfs:///shared/insiderlens-")
+    with pytest.raises(ValueError, match=scratch.CHECKPOINT_DIR):
+        scratch.scratch_folder(cluster)
+    cluster.conf[scratch.CHECKPOINT_DIR] = "hdfs:///shared/"
+    assert scratch.scratch_folder(cluster).startswith("hdfs:///shared/insiderlens-")
