@@ -5,10 +5,11 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insiderlens.functions.dates import moment_literal
 from insiderlens.models.training import MODELS, train_model
 from insiderlens.operators.queue import ALL_DATES
 from insiderlens.plans import daily, enrich, exports, extract, ingest, screen
@@ -34,12 +35,23 @@ class Run:
     options: argparse.Namespace
 
     def read(self, table: str) -> DataFrame:
+        """One of the input tables."""
         return self.inputs.read(table)
 
+    def database(self) -> DatabaseTable:
+        """The database table that the settings name."""
+        database = self.settings.database
+        if not database.url:
+            raise ValueError("the settings must name database.url")
+        return DatabaseTable(database.url, database.table, database.properties)
+
 
 def _discover(run: Run) -> dict:
     """Append the filings of the captured listing pages to the queue."""
-    return discover(run.warehouse, run.read("listing_captures"), run.settings).figures
+    captures = run.read("listing_captures")
+    if run.options.since:
+        captures = captures.where(captures.polled_at >= moment_literal(run.options.since))
+    return discover(run.warehouse, captures, run.settings).figures
 
 
 def _ingest(run: Run) -> dict:
@@ -54,7 +66,9 @@ def _backfill(run: Run) -> dict:
 
 
 def _load_history(run: Run) -> dict:
-    """Import the input table trade_records, keeping only the first load of each filing."""
+    """Import the filings of existing records, from the input table trade_records or a database."""
+    if run.options.from_database:
+        return ingest.load_database(run.warehouse, run.database()).figures
     return ingest.load_history(run.warehouse, run.read("trade_records")).figures
 
 
@@ -138,12 +152,6 @@ def _export(run: Run) -> dict:
     return EXPORTS[run.options.name](run).figures
 
 
-def _export_to_database(run: Run) -> Outcome:
-    database = run.settings.database
-    target = DatabaseTable(database.url, database.table, database.properties)
-    return exports.export_to_database(run.warehouse, target)
-
-
 def _export_quote_history(run: Run) -> Outcome:
     return exports.export_quote_history(run.warehouse, run.read("provider_quotes"))
 
@@ -153,7 +161,7 @@ EXPORTS: dict[str, Callable[[Run], Outcome]] = {
     "daily_activity": lambda run: exports.export_activity_sketches(run.warehouse),
     "seen_filings": lambda run: exports.export_seen_filings(run.warehouse),
     "quote_history": _export_quote_history,
-    "database": _export_to_database,
+    "database": lambda run: exports.export_to_database(run.warehouse, run.database()),
 }
 
 
@@ -188,10 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--date", type=day, default=date.today(), help="default: today")
         return command.add_argument
 
-    add("discover", _discover)
+    option = add("discover", _discover)
+    option("--since", type=datetime.fromisoformat, help="skip the polls before this time")
     add("ingest", _ingest, day=processing_date)
     add("backfill", _backfill)
-    add("load-history", _load_history)
+    option = add("load-history", _load_history)
+    option("--from-database", action="store_true", help="read the table that the settings name")
     add("request-quotes", _request_quotes, day=date.fromisoformat)
     option = add("extract-quotes", _extract_quotes)
     option("--leftovers", action="store_true", help="retry pages with the looser symbol selector")

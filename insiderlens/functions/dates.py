@@ -1,7 +1,7 @@
 """Dates from text, and clock arithmetic that does not depend on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +79,11 @@ def month_start(day: date, months_back: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def moment_literal(moment: datetime) -> Column:
+    """A timestamp without a time zone. `lit` would read it in the zone of the machine."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_micros(moment: str) -> Column:
     """Microseconds from 1970 to a timestamp without a time zone."""
     elapsed = F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

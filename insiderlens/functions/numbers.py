@@ -12,7 +12,7 @@ RATIO_STEPS = 100_000
 
 def to_amount(text: Column) -> Column:
     """A decimal literal rounded half up to four places; null for other text or on overflow."""
-    # The magnitude is judged as a double first, since rescaling a decimal such as 1e-999999999
+    # The magnitude is checked as a double first, since rescaling a decimal such as 1e-999999999
     # would take a task minutes.
     size = F.abs(F.when(matches_whole(text, DECIMAL_LITERAL), text.try_cast("double")))
     return F.when(size < 1e-6, F.lit(0).cast(AMOUNT)).when(size < 1e17, text.try_cast(AMOUNT))

@@ -42,7 +42,7 @@ def align_by_position(resolved: DataFrame, filings: Ordering) -> DataFrame:
 
     traded = F.isnotnull("shares")
     incomplete = F.isnull("price") | F.isnull("code") | F.isnull("owned")
-    judged = filings.scan(
+    checked = filings.scan(
         slots,
         symbol=overall(F.max, F.col("symbol")),
         orphan_value=overall(F.max, F.col("orphan_value")),
@@ -50,7 +50,7 @@ def align_by_position(resolved: DataFrame, filings: Ordering) -> DataFrame:
         short_list=overall(F.max, traded & incomplete),
     )
     problems = [F.when(F.col(name), name) for name in ("orphan_value", "no_section", "short_list")]
-    return _transactions(judged, filings, problem=F.coalesce(*problems))
+    return _transactions(checked, filings, problem=F.coalesce(*problems))
 
 
 def align_by_block(resolved: DataFrame, filings: Ordering) -> DataFrame:

@@ -73,8 +73,10 @@ def extract_filing_fields(
     # The page's own values ride on its first label row, so no join has to bring them back.
     label_rows = explode_label_rows(chosen.select("url", "rows", F.struct(*on_page).alias("page")))
     label_rows = label_rows.withColumn("page", F.when(F.col("pos") == 0, F.col("page")))
+    looked_up = [spec.value for spec in specs if spec.kind == "lookup"]
     filings = (
         resolve_labels(label_rows, Ordering(["url"], "pos"))
+        .where(F.isnotnull("page") | F.col("resolved").isin(looked_up))
         .groupBy("url")
         .agg(F.first("page", ignorenulls=True).alias("page"), *lookups)
         .select("*", "page.*")

@@ -32,7 +32,7 @@ def join_salted(
 ) -> DataFrame:
     """The inner `join_per_key`, given the `counts` of the records: their `keys` and number `n`.
 
-    Adaptive execution judges skew by compressed bytes, and so can overlook a hot key whose rows
+    Adaptive execution measures skew in compressed bytes, and so can overlook a hot key whose rows
     are narrow and alike. Here the records of the busiest keys are dealt out by their `id`, and
     only those keys' rows of `per_key` are copied to meet them. Where `per_key` is derived from
     `counts`, Spark computes them once.
@@ -50,7 +50,11 @@ def join_salted(
 
     salted = records.withColumn("_salt", F.pmod(F.hash("id"), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_per_key(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+    # With the hash mixed in and the salt leading, the join's sort rarely has to compare text.
+    mixed = {"_salt": key_hash.bitwiseXOR(F.col("_salt"))}
+    joined = join_per_key(salted.withColumns(mixed), copies.withColumns(mixed), ["_salt", *keys])
+    return joined.drop("_salt")
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -112,7 +112,8 @@ def lookup_label(label: str, as_list: bool = False) -> Column:
 def collect_label_values(resolved: DataFrame, filings: Ordering) -> DataFrame:
     """One row per filing and resolved label, with its values in page order."""
     valued = resolved.where(F.isnotnull("value") & F.isnotnull("resolved"))
-    lists = valued.groupBy(*filings.keys, F.col("resolved").alias("label")).agg(
+    label = F.col("resolved").alias("label")
+    lists = valued.groupBy(*filings.keys, label).agg(
         values_in_order("pos", F.col("value")).alias("label_values")
     )
     return lists.withColumns(

@@ -11,6 +11,9 @@ from insiderlens.operators.ordered import Measure, per_group
 from insiderlens.operators.ranges import number_rows
 from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES
 
+# The records that were appended together for one filing.
+LOAD = ["url", "loaded_at"]
+
 
 def is_waiting() -> Column:
     """Whether a record waits for market data. A null volume does not."""
@@ -54,7 +57,7 @@ def scan_holding_chains(records: DataFrame, **measures: Measure) -> DataFrame:
     A chain is one section of one load of a filing, in id order. Each holding in it should follow
     from the one before.
     """
-    chain = ["url", "loaded_at", SECTION]
+    chain = [*LOAD, SECTION]
     trades = records.select("id", *chain, CODE, SHARES, PRICE, OWNED)
     return per_group(trades, chain, "id", lambda rows, chains: chains.scan(rows, **measures))
 
@@ -64,13 +67,21 @@ def with_reload_flag(records: DataFrame) -> DataFrame:
     loads = records.groupBy("url").agg(
         F.min("loaded_at").alias("_first_load"), F.max("loaded_at").alias("_last_load")
     )
-    # Few filings are loaded twice, so joining only those usually avoids shuffling the records.
+    # Few filings are loaded twice, so joining only those usually avoids sorting the records.
     repeated = loads.where(F.col("_first_load") < F.col("_last_load")).drop("_last_load")
     reloaded = F.coalesce(F.col("loaded_at") > F.col("_first_load"), F.lit(False))
     joined = join_per_key(records, repeated, ["url"], "left")
     return joined.withColumn("reloaded", reloaded).drop("_first_load")
 
 
-def first_loads(records: DataFrame) -> DataFrame:
-    """The records of each filing's earliest load."""
-    return with_reload_flag(records).where(~F.col("reloaded")).drop("reloaded")
+def decide_loads(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per load of `offered`, its `offered_rows` and how many of them are `inserted_rows`.
+
+    That is all of them for the earliest load of a filing that is not `stored`, and else none.
+    """
+    loads = offered.groupBy(*LOAD).agg(F.count("*").alias("offered_rows"))
+    first_loads = offered.groupBy("url").agg(F.min("loaded_at").alias("first_load"))
+    new_filings = first_loads.join(stored.select("url").distinct(), "url", "left_anti")
+    inserted = F.when(F.col("loaded_at") == F.col("first_load"), F.col("offered_rows")).otherwise(0)
+    decided = join_per_key(loads, new_filings, ["url"], "left")
+    return decided.select(*LOAD, "offered_rows", inserted.alias("inserted_rows"))

@@ -97,9 +97,11 @@ def apply_winners(
     warehouse: Warehouse, winners: DataFrame, source: str, batch: Batch | None = None
 ) -> Written:
     """Put each ticker's winning quote on its waiting records, in one commit."""
-    return warehouse.records.update_waiting(
-        lambda waiting: enrichment.apply_quotes(waiting, winners, source), batch
-    )
+    # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
+    with scratch_tables(warehouse.spark) as store:
+        return warehouse.records.update_waiting(
+            lambda waiting: enrichment.apply_quotes(waiting, store(winners), source), batch
+        )
 
 
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:

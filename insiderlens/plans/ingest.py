@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, filings, queue
-from insiderlens.operators.records import first_loads
+from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.records import LOAD, decide_loads
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
+from insiderlens.schemas import RECORD
 from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
+from insiderlens.sources.database import DatabaseTable
 from insiderlens.sources.warehouse import Warehouse
 
 
@@ -100,23 +103,26 @@ def audit_queue(
 def load_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     """Import records with their ids, discarding whole any load whose filing is already stored.
 
-    A load is the rows that share `url` and `loaded_at`, and loads count in the order of that
-    time. Returns each load with its numbers of offered and inserted rows.
+    Returns each load with its numbers of offered and inserted rows.
     """
-    written = warehouse.records.append_missing(first_loads(history), ["url"])
-    load = ["url", "loaded_at"]
-    loads = (
-        history.select(*load, F.lit(False).alias("inserted"))
-        .unionByName(written.rows().select(*load, F.lit(True).alias("inserted")))
-        .groupBy(*load)
-        .agg(
-            F.count_if(~F.col("inserted")).alias("offered_rows"),
-            F.count_if("inserted").alias("inserted_rows"),
-        )
-    )
+    loads = materialize(decide_loads(history, warehouse.records.read()))
+    # Few loads conflict as a rule. Once Spark sees that, it drops them without a shuffle.
+    with scratch_tables(warehouse.spark) as store:
+        discarded = store(loads.where(F.col("inserted_rows") == 0).select(*LOAD))
+        written = warehouse.records.append(join_per_key(history, discarded, LOAD, "left_anti"))
     return Outcome(loads, warehouse.report("load_history", appended=written.count))
 
 
+def load_database(warehouse: Warehouse, source: DatabaseTable) -> Outcome:
+    """Import, with their ids, the filings of a database table that the records lack.
+
+    A table may keep its dates and numbers as text. Whatever cannot be read becomes null.
+    """
+    typed = [F.col(column.name).try_cast(column.dataType).alias(column.name) for column in RECORD]
+    written = warehouse.records.append_missing(source.read(warehouse.spark).select(*typed), ["url"])
+    return Outcome(written.rows(), warehouse.report("load_database", appended=written.count))
+
+
 def _stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     """The `wanted` addresses that the records hold, each once.
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insiderlens.functions.dates import day_of
+from insiderlens.functions.dates import day_of, moment_literal
 from insiderlens.operators.queue import ALL_DATES
 from insiderlens.operators.records import filter_enriched
 from insiderlens.plans import daily, exports, ingest
@@ -17,7 +17,7 @@ from insiderlens.queries.trial import (
     trial_database,
     trial_warehouse,
 )
-from insiderlens.schemas import RECORD, SHARES, TIME, TOTAL
+from insiderlens.schemas import RECORD, SHARES, TOTAL
 from insiderlens.sources.inputs import Inputs
 
 LOADED_COLUMNS = [*RECORD.names, "txn_pos"]
@@ -53,7 +53,7 @@ def resume_ingest(
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, "records")
     lines, captures = inputs.read("queue_lines"), inputs.read("filing_captures")
-    early = F.col("appended_at") < F.lit(stopped_at.isoformat()).cast(TIME)
+    early = F.col("appended_at") < moment_literal(stopped_at)
 
     restore_queue(warehouse, lines.where(early))
     first_run = ingest.load_lines(warehouse, warehouse.queue.read(), captures, ALL_DATES)

@@ -107,7 +107,8 @@ def label_drift(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -
     labelled = counts.where(F.isnotnull("label")).withColumn(
         "first_seen", F.min(day).over(Window.partitionBy("label"))
     )
-    return join_per_key(labelled, day_totals, ["fetch_day"]).select(
+    # One row per calendar day, whatever the number of pages.
+    return labelled.join(F.broadcast(day_totals), "fetch_day").select(
         day,
         "label",
         "captures",

@@ -12,7 +12,7 @@ from insiderlens.functions.text import matches_whole, strip_text
 from insiderlens.operators import quotes
 from insiderlens.operators.components import connected_components
 from insiderlens.operators.enrichment import quote_requests
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import flag_keys, join_per_key
 from insiderlens.operators.records import is_recent, is_waiting
 from insiderlens.operators.screening import is_liquid
 from insiderlens.settings import DEFAULTS, QuoteSettings, Settings
@@ -27,20 +27,24 @@ def enrichment_backlog(
     none of its records is recent.
     """
     symbol = F.coalesce(ticker(), F.lit("")).alias("symbol")
-    backlog = records.where(is_waiting()).groupBy(symbol).agg(
-        F.count("*").alias("waiting_rows"),
-        F.min("date").alias("oldest_date"),
-        F.bool_or(is_recent(as_of, layout.recent_days)).alias("recent"),
+    backlog = (
+        records.where(is_waiting())
+        .groupBy(symbol)
+        .agg(
+            F.count("*").alias("waiting_rows"),
+            F.min("date").alias("oldest_date"),
+            F.bool_or(is_recent(as_of, layout.recent_days)).alias("recent"),
+        )
     )
-    requested = quote_requests(records, as_of, layout).select(symbol, F.lit(True).alias("listed"))
+    requested = quote_requests(records, as_of, layout).select(symbol)
     status = (
         F.when(~is_quotable(F.col("symbol")), "unusable")
         .when(F.col("listed"), "requested")
         .when(F.col("recent"), "starved")
         .otherwise("too_old")
     )
-    joined = join_per_key(backlog, requested.distinct(), ["symbol"], "left")
-    return joined.select("symbol", status.alias("status"), "waiting_rows", "oldest_date")
+    flagged = flag_keys(backlog, requested, ["symbol"], "listed")
+    return flagged.select("symbol", status.alias("status"), "waiting_rows", "oldest_date")
 
 
 def repair_symbols(records: DataFrame, feed: DataFrame) -> DataFrame:
@@ -52,8 +56,8 @@ def repair_symbols(records: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("waiting_rows"))
         .select("*", F.posexplode(F.array_distinct(pieces)).alias("place", "piece"))
     )
-    known = feed.where(F.col("symbol") != "").select(ticker().alias("piece")).distinct()
-    matched = join_per_key(candidates, known.withColumn("known", F.lit(True)), ["piece"], "left")
+    quoted = feed.where(F.col("symbol") != "").select(ticker().alias("piece"))
+    matched = flag_keys(candidates, quoted, ["piece"], "known")
     return matched.groupBy("symbol", "waiting_rows").agg(
         F.min_by("piece", F.when(F.col("known"), F.col("place"))).alias("suggestion"),
         F.count("known").cast("int").alias("known_pieces"),
@@ -125,12 +129,14 @@ def heavy_symbols(records: DataFrame, min_percent: int = 1) -> DataFrame:
     Partial aggregation shrinks each task's rows to one per ticker and month, which is as cheap
     as a sketch would be. So `estimated_rows` is in fact exact.
     """
-    named = records.where(F.isnotnull("date") & (F.col("symbol") != ""))
-    counts = named.groupBy(F.trunc("date", "month").alias("month"), ticker().alias("symbol")).agg(
-        F.count("*").alias("estimated_rows")
+    counts = (
+        records.where(F.isnotnull("date") & (F.col("symbol") != ""))
+        .groupBy(F.trunc("date", "month").alias("month"), ticker().alias("symbol"))
+        .agg(F.count("*").alias("estimated_rows"))
     )
     totals = counts.groupBy("month").agg(F.sum("estimated_rows").alias("month_rows"))
-    heavy = join_per_key(counts, totals, ["month"]).where(
+    # One row per calendar month, whatever the size of the records.
+    heavy = counts.join(F.broadcast(totals), "month").where(
         F.col("estimated_rows") * 100 >= F.col("month_rows") * min_percent
     )
     return heavy.withColumn("month", month_text("month"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import next_full_hour
 from insiderlens.functions.numbers import acquisition_ratio, sum_if
-from insiderlens.operators.joins import join_per_key, join_salted
+from insiderlens.operators.joins import join_salted
 from insiderlens.operators.screening import CODE_GROUP, candidates, is_liquid
 from insiderlens.schemas import CODE, STOCK_DAY
 from insiderlens.settings import DEFAULTS, Thresholds
@@ -30,7 +30,8 @@ def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresho
     arrivals = rows.groupBy(*CODE_GROUP, "run").agg(
         F.count("*").alias("rows"), F.count_if(~F.col("liquid")).alias("stuck")
     )
-    admissions = _admissions(arrivals, _runs_with_high_ratio(arrivals, limits), limits)
+    by_day = arrivals.repartition(*STOCK_DAY)
+    admissions = _admissions(by_day, _runs_with_high_ratio(by_day, limits), limits)
     liquid_counts = arrivals.withColumn("n", F.col("rows") - F.col("stuck"))
     admitted = join_salted(rows.where("liquid"), admissions, [*CODE_GROUP, "run"], liquid_counts)
     return admitted.select("id", *CODE_GROUP, "admitted_at")
@@ -85,7 +86,7 @@ def _admissions(arrivals: DataFrame, high_runs: DataFrame, limits: Thresholds) -
     events = F.sort_array(F.concat("arrivals", chances))
     first_chance = F.get(F.filter("admitting", lambda run: run >= F.col("run")), 0)
     return (
-        join_per_key(codes, high_runs, STOCK_DAY)
+        codes.join(high_runs, STOCK_DAY)
         .withColumn("admitting", F.aggregate(events, _initial_state("pool"), step)["runs"])
         .withColumn("run", F.explode("arrivals.run"))
         .select(*CODE_GROUP, "run", first_chance.alias("admitted_at"))

@@ -1,5 +1,7 @@
 """Intermediate results. They live in a shared folder, so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,15 +18,17 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It gets a temporary folder, which lasts as
+    long as the process.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="insiderlens-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    temporary = tempfile.mkdtemp(prefix="insiderlens-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
+    return temporary
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Label rows compress so well that Spark's minimum of 1 MB holds seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.streaming.stateStore.providerClass": (

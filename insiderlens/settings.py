@@ -122,7 +122,7 @@ class Schedule:
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """The table that records are exported to. `properties` are JDBC options, such as `user`."""
+    """The table that records are exchanged with. `properties` are JDBC options such as `user`."""
 
     url: str = ""
     table: str = "records"

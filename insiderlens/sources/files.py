@@ -28,14 +28,17 @@ class Files:
         self._path = java_class(spark, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         system, location = self._locate(path)
         return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at `path`."""
         system, location = self._locate(path)
         return system.isDirectory(location)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         system, location = self._locate(path)
         system.mkdirs(location)
 
@@ -57,6 +60,7 @@ class Files:
         return matches[-1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
+        """The content of a small text file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -65,9 +69,9 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file. It is an error if the file exists."""
+        """Write a small text file."""
         system, location = self._locate(path)
-        stream = system.create(location, False)
+        stream = system.create(location)
         try:
             stream.write(text.encode())
         finally:
@@ -83,7 +87,7 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
         # If another process made `target` meanwhile, Hadoop has moved the source into it.
         swallowed = self._path(f"{target}/{base_name(source)}")
-        if system.exists(swallowed):
+        if system.isDirectory(location) and system.exists(swallowed):
             system.rename(swallowed, self._path(source))
             raise FileExistsError(target)
 

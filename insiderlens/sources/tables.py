@@ -7,10 +7,11 @@ which of the earlier commits still count.
 """
 
 import json
-import threading
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,11 @@ from insiderlens.session import small_table
 from insiderlens.sources.files import Files
 from insiderlens.sources.writing import conform, write_counted
 
-# Streams that share a process also share tables, and must not claim the same commit number.
-_COMMIT_LOCK = threading.Lock()
-
 _SEED_COMMIT = 0
 
+# Most rows of a write have one of the last two dates, which would leave the work to two tasks.
+_WRITERS_PER_DATE = 8
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,7 +44,8 @@ class Batch:
 class _State:
     """Commits `first` to `last` make up the table.
 
-    `batches` has the number and the commit of each stream's latest micro-batch.
+    Records that wait for market data count only from commit `waiting_from` on. `batches` has the
+    number and the commit of each stream's latest micro-batch.
     """
 
     seed: str | None
@@ -52,6 +54,17 @@ class _State:
     waiting_from: int = _SEED_COMMIT
     batches: dict[str, tuple[int, int]] = field(default_factory=dict)
 
+    def after_commit(self, batch: Batch | None, starts_over: bool, waiting_from: int) -> Self:
+        """The state once one more commit is added."""
+        commit = self.last + 1
+        return replace(
+            self,
+            first=commit if starts_over else self.first,
+            last=commit,
+            waiting_from=max(self.waiting_from, waiting_from),
+            batches=self.batches | ({batch.stream: (batch.number, commit)} if batch else {}),
+        )
+
 
 @dataclass(frozen=True)
 class Written:
@@ -70,8 +83,9 @@ class Written:
 
 
 class Table:
-    """A stored table with a declared schema, optionally partitioned by the month of `date`.
+    """A stored table with a declared schema.
 
+    A table of records, which have an `id` and a `date`, can be partitioned `by_month`.
     `seed` names existing Parquet data that the table starts from. It is read, never written.
     """
 
@@ -157,7 +171,7 @@ class Table:
         return rows.withColumn("month", F.trunc("date", "month")) if self._by_month else rows
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, starts_over: bool = False, **changes: int
+        self, rows: DataFrame, batch: Batch | None, starts_over: bool = False, waiting_from: int = 0
     ) -> Written:
         if batch:
             number, commit = self._state().batches.get(batch.stream, (-1, None))
@@ -167,30 +181,28 @@ class Table:
             count = self._write_files(conform(rows, self.schema), staged)
             if count == 0 and not starts_over:
                 return Written(self)
-            with _COMMIT_LOCK:
-                state = self._state()
-                commit = state.last + 1
-                latest_batch = {batch.stream: (batch.number, commit)} if batch else {}
-                state = replace(
-                    state,
-                    first=commit if starts_over else state.first,
-                    last=commit,
-                    batches=state.batches | latest_batch,
-                    **changes,
-                )
+            # If another job takes the commit number first, try again on top of its commit.
+            while True:
+                state = self._state().after_commit(batch, starts_over, waiting_from)
                 self._files.write_text(f"{staged}/_state.json", json.dumps(asdict(state)))
-                self._files.move(staged, self._folder(commit))
-        return Written(self, commit, count)
+                with suppress(FileExistsError):
+                    self._files.move(staged, self._folder(state.last))
+                    return Written(self, state.last, count)
 
     def _write_files(self, rows: DataFrame, folder: str) -> int:
         if not self._by_month:
             return write_counted(rows, lambda counted: counted.write.parquet(folder))
         # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
         # sort lets readers skip row groups by date.
-        dated = self._with_month(rows).hint("rebalance", "date")
+        clustered = (
+            self._with_month(rows)
+            .withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
+            .hint("rebalance", "date", "writer")
+            .drop("writer")
+            .sortWithinPartitions("month", "date")
+        )
         return write_counted(
-            dated.sortWithinPartitions("month", "date"),
-            lambda counted: counted.write.partitionBy("month").parquet(folder),
+            clustered, lambda counted: counted.write.partitionBy("month").parquet(folder)
         )
 
 

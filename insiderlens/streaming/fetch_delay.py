@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from insiderlens.functions.dates import moment_literal
 from insiderlens.operators.joins import join_per_key, with_keys
 from insiderlens.operators.queue import valid_entries
 from insiderlens.schemas import TEXT, TIME, schema
@@ -63,7 +64,7 @@ def fetch_delays(warehouse: Warehouse, now: datetime | None = None) -> DataFrame
     """
     overdue = F.isnull("fetched_at")
     if now is not None:
-        overdue &= F.col("queued_at") + DEADLINE < F.lit(now.isoformat()).cast(TIME)
+        overdue &= F.col("queued_at") + DEADLINE < moment_literal(now)
     delay = (F.col("fetched_at") - F.col("queued_at")).cast("long")
     return (
         _matches(warehouse)

@@ -43,7 +43,7 @@ class Stages:
         """Let each stage in turn work off what has accumulated, and stop.
 
         Do this before `start` after a long pause. What the screen admits depends on when it
-        runs, and it should not judge a backlog that is only half loaded.
+        runs, and it should not see a backlog that is only half loaded.
         """
         for start in (self.start_discover, self.start_ingest, self.start_enrich, self.start_screen):
             start().awaitTermination()

@@ -5,10 +5,12 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, labels
-from insiderlens.plans.ingest import backfill, ingest, load_history
-from insiderlens.schemas import PRICE
+from insiderlens.plans.ingest import backfill, ingest, load_database, load_history
+from insiderlens.queries.trial import trial_database
+from insiderlens.schemas import LONG, PRICE, RECORD, SHARES, TEXT, schema
 from insiderlens.settings import DEFAULTS, IngestSettings
 from tests.support import builders as make
 from tests.support.builders import OPTION_TRADE, STOCK_HOLDING, STOCK_TRADE, TODAY, trade
@@ -127,3 +129,13 @@ def test_history_keeps_each_filings_first_load_whole_and_only_once(warehouse, ta
     assert_same_rows(loads, [("a", make.NOON, 2, 2), ("a", later, 1, 0)])
     assert load_history(warehouse, history).figures == {"appended": 0}
     assert set(column_of(warehouse.records.read(), "id")) == {row["id"] for row in first_load}
+
+
+def test_a_database_that_keeps_text_is_imported_with_types_and_only_once(spark, warehouse, table):
+    as_text = schema(id=LONG, **dict.fromkeys(RECORD.names[1:], TEXT))
+    source = replace(trial_database(spark), columns=as_text)
+    source.append(table("trade_records", [make.record()]).withColumn(PRICE, F.lit("F1")))
+
+    loaded = load_database(warehouse, source).rows
+    assert rows_of(loaded.select("date", SHARES, PRICE)) == [(TODAY, 100, None)]
+    assert load_database(warehouse, source).figures == {"appended": 0}

@@ -51,6 +51,18 @@ def test_a_stopped_write_leaves_nothing_behind(stored, pairs):
     assert [path.name for path in Path(stored.path).iterdir()] == ["commit=0000000001"]
 
 
+def test_jobs_that_race_for_a_commit_number_both_commit(stored, pairs, monkeypatch):
+    def let_a_rival_commit_first(files, source, target):
+        monkeypatch.undo()
+        stored.append(pairs(rival=1), Batch("rival", 0))
+        files.move(source, target)
+
+    monkeypatch.setattr(Files, "move", let_a_rival_commit_first)
+    assert stored.append(pairs(mine=2)).commit == 2
+    assert stored.append(pairs(rival=1), Batch("rival", 0)).count == 0
+    assert_same_rows(stored.read(), [("rival", 1), ("mine", 2)])
+
+
 def test_a_replayed_batch_is_ignored_but_another_stream_is_not(stored, pairs):
     stored.append(pairs(a=1), Batch("one", 0))
     stored.append(pairs(b=2), Batch("other", 0))
