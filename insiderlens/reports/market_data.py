@@ -60,7 +60,7 @@ def repair_symbols(records: DataFrame, feed: DataFrame) -> DataFrame:
     matched = flag_keys(candidates, quoted, ["piece"], "known")
     return matched.groupBy("symbol", "waiting_rows").agg(
         F.min_by("piece", F.when(F.col("known"), F.col("place"))).alias("suggestion"),
-        F.count("known").cast("int").alias("known_pieces"),
+        F.count_if("known").cast("int").alias("known_pieces"),
     )
 
 

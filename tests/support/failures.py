@@ -1,5 +1,6 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Failures on demand: a job that crashes at a chosen point, and executors that are lost."""
 
+import threading
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -30,3 +31,18 @@ def crash_on_write(place, after=False):
         pytest.raises((Crash, StreamingQueryException), match=f"stopped at {place}"),
     ):
         yield
+
+
+@contextmanager
+def losing_executors(spark, *seconds):
+    """After each number of `seconds`, forget all shuffle output, as if its executor had died."""
+    environment = spark.sparkContext._jsc.sc().env()
+    forget = environment.mapOutputTracker().removeOutputsOnExecutor
+    timers = [threading.Timer(delay, forget, [environment.executorId()]) for delay in seconds]
+    for timer in timers:
+        timer.start()
+    try:
+        yield
+    finally:
+        for timer in timers:
+            timer.cancel()

@@ -78,6 +78,8 @@ def test_the_stages_run_one_command_at_a_time(run, warehouse):
     assert run("screen")["screened"] == 2
 
     assert run("compact records")["rows"] == 2
+    assert run(f"train missing_code --date {TODAY}")["held_out"] == 2
+    assert run("export seen_filings") == {"folder": warehouse.export("seen_filings")}
     report = warehouse.spark.read.parquet(run("report top_clusters_per_day")["folder"])
     assert report.first().acquired_value == 2000
 

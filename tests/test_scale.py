@@ -14,10 +14,12 @@ from insiderlens import scratch, session
 from insiderlens.operators import enrichment, filings, ordered, quotes, screening
 from insiderlens.operators.components import connected_components
 from insiderlens.operators.ranges import number_rows
+from insiderlens.sources.files import Files
 from insiderlens.sources.inputs import Inputs
 from tests.support import builders as make
 from tests.support import catalog
 from tests.support.compare import assert_same_rows, column_of
+from tests.support.failures import losing_executors
 from tests.support.snapshot import Snapshot
 
 # Sizes at which a few thousand rows behave as a few thousand million would.
@@ -175,6 +177,21 @@ def test_replaying_a_long_history_of_one_stock_and_day(spark, inputs):
     catalog.check_query(spark, "replay_screen_runs", snapshot)
 
 
+@pytest.mark.parametrize("name", ["ingest_filings", "screen_clusters"])
+def test_a_job_gives_the_same_result_when_executors_are_lost(spark, configure, sample, name):
+    configure(AS_IF_LARGE)
+    with losing_executors(spark, 1.5, 3, 5):
+        catalog.check_query(spark, name, sample)
+
+
+def test_scratch_tables_end_with_their_block_but_checkpoints_of_them_do_not(spark):
+    with scratch.scratch_tables(spark) as store:
+        stored = store(spark.range(3))
+        kept = scratch.materialize(stored)
+    assert not any(map(Files(spark).exists, stored.inputFiles()))
+    assert sorted(column_of(kept, "id")) == [0, 1, 2]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names():
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_DIR):

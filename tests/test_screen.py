@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from insiderlens.operators import screening
 from insiderlens.plans.screen import rebuild_screen, repair_summary, screen_clusters
 from insiderlens.schemas import SECTION
@@ -74,6 +76,17 @@ def test_a_rerun_completes_a_run_that_stopped_between_its_writes(warehouse, tabl
     assert column_of(warehouse.rejects.read(), "url") == [undated["url"]]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_run_on_changes_counts_the_older_records_too(
+    warehouse, table, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("insiderlens.plans.screen.MAX_BROADCAST_CHANGES", broadcast_limit)
+    warehouse.records.append(table("trade_records", trades("A") + trades("D", symbol="SOLD")))
+    arrived = table("trade_records", trades("A") + trades("AA", symbol="SOLD"))
+    outcome = screen_clusters(warehouse, changed=warehouse.records.append(arrived).rows())
+    assert column_of(outcome.rows, "symbol") == ["ACM", "ACM"]
+
+
 def test_repair_adds_missing_keys_once_and_removes_nothing(warehouse, table):
     warehouse.screened.append(table("trade_records", trades("AA", symbol="MISSING")))
     warehouse.summary.append(table("trade_records", trades("AA", symbol="ORPHAN")))
