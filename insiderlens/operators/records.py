@@ -38,7 +38,7 @@ def filter_recent(records: DataFrame, as_of: date, days: int = 1) -> DataFrame:
 def filter_enriched(records: DataFrame) -> DataFrame:
     """The records that have a symbol and market data."""
     # The length is tested because databases treat a symbol of spaces as equal to ''.
-    return records.where((F.col("average_volume") != 0) & (F.octet_length("symbol") > 0))
+    return records.where("average_volume != 0 AND octet_length(symbol) > 0")
 
 
 def drop_null_code(records: DataFrame) -> DataFrame:

@@ -38,5 +38,6 @@ def discover(
         uncaptured = without_keys(feeds, counted, ["url"])
         rejects = rejects.union(as_rejects(uncaptured, "discover", "no_capture"))
 
-    queued, rejected = warehouse.queue.append(lines), warehouse.reject(rejects)
-    return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected))
+    with warehouse.rejecting(rejects) as rejected:
+        queued = warehouse.queue.append(lines)
+    return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected.result()))

@@ -52,10 +52,12 @@ def enrich_from_provider(
     warehouse: Warehouse, feed: DataFrame, batch: Batch | None = None
 ) -> Outcome:
     """Apply the provider's quotes, and return the records that were waiting."""
-    rejected = warehouse.reject(quotes.provider_quote_rejects(feed))
-    winners = quotes.winning_quotes(quotes.usable_provider_quotes(feed))
-    written = apply_winners(warehouse, winners, "provider", batch)
-    figures = warehouse.report("enrich_from_provider", checked=written.count, rejected=rejected)
+    with warehouse.rejecting(quotes.provider_quote_rejects(feed)) as rejected:
+        winners = quotes.winning_quotes(quotes.usable_provider_quotes(feed))
+        written = apply_winners(warehouse, winners, "provider", batch)
+    figures = warehouse.report(
+        "enrich_from_provider", checked=written.count, rejected=rejected.result()
+    )
     return Outcome(written.rows(), figures)
 
 
@@ -112,7 +114,7 @@ def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSetting
 
 def _store_quotes(warehouse: Warehouse, read: DataFrame, job: str) -> Outcome:
     read = materialize(read)
-    rejected = warehouse.reject(quotes.page_quote_rejects(read))
-    valid = read.where(F.col("status") == "ok")
-    written = warehouse.page_quotes.append_missing(valid, ["capture_id"])
-    return Outcome(read, warehouse.report(job, appended=written.count, rejected=rejected))
+    with warehouse.rejecting(quotes.page_quote_rejects(read)) as rejected:
+        valid = read.where(F.col("status") == "ok")
+        written = warehouse.page_quotes.append_missing(valid, ["capture_id"])
+    return Outcome(read, warehouse.report(job, appended=written.count, rejected=rejected.result()))

@@ -72,11 +72,11 @@ def load_lines(
         transactions = materialize(filings.read_filings(missing, captures, settings.ingest))
 
     rejects = alignment.rejected_filings(transactions).unionByName(queue.malformed_lines(parsed))
-    rejected = warehouse.reject(rejects)
-    numbered = filings.assign_ids(alignment.accepted(transactions), _highest_id(warehouse))
-    records = filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())
-    written = warehouse.records.append(records)
-    figures = warehouse.report("ingest", appended=written.count, rejected=rejected)
+    with warehouse.rejecting(rejects) as rejected:
+        numbered = filings.assign_ids(alignment.accepted(transactions), _highest_id(warehouse))
+        records = filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())
+        written = warehouse.records.append(records)
+    figures = warehouse.report("ingest", appended=written.count, rejected=rejected.result())
     return Outcome(written.rows(), figures)
 
 

@@ -42,18 +42,19 @@ def screen_clusters(
     read, as no others can pass now.
     """
     records, history = _tables_to_screen(warehouse, changed)
-    passing = screening.screen(screening.unseen_rows(records, history), limits)
-    flagged = flag_keys(passing, warehouse.screened.read(), ["id"], "id_taken")
-    admitted = materialize(flagged.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
+    undated = screening.undated_rejects(records if changed is None else changed)
+    with warehouse.rejecting(undated) as rejected:
+        passing = screening.screen(screening.unseen_rows(records, history), limits)
+        flagged = flag_keys(passing, warehouse.screened.read(), ["id"], "id_taken")
+        admitted = materialize(flagged.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
 
-    rejected = warehouse.reject(screening.undated_rejects(records if changed is None else changed))
     # The screened table goes last: until it is written, a rerun admits the same records again
     # and so completes whatever is missing.
     keys = warehouse.summary.append_missing(screening.summary_keys(admitted))
     labelled = admitted.where("appended").withColumn("run_label", F.lit(run_label))
     rows = warehouse.screened.append(labelled)
     figures = warehouse.report(
-        "screen", screened=rows.count, summary_keys=keys.count, rejected=rejected
+        "screen", screened=rows.count, summary_keys=keys.count, rejected=rejected.result()
     )
     return ScreenOutcome(admitted, figures, keys.rows())
 

@@ -11,11 +11,17 @@ from pyspark.sql.types import StructType
 # A key with fewer rows than this is never worth spreading over several tasks.
 MIN_SPLIT_ROWS = "spark.insiderlens.minSplitRows"
 
-SESSION_DEFAULTS = {
+# These can only be set when Spark starts.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or `spark-submit` sets them.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Label rows compress so well that Spark's minimum of 1 MB holds seconds of work.
@@ -24,16 +30,18 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. The master and all sizing come from `spark-submit`."""
-    options = SESSION_DEFAULTS | (overrides or {})
-    return SparkSession.builder.appName("insiderlens").config(map=options).getOrCreate()
+    options = STARTUP_OPTIONS | (overrides or {})
+    spark = SparkSession.builder.appName("insiderlens").config(map=options).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | options
+    for key, value in SQL_DEFAULTS.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -3,9 +3,11 @@
 import json
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -80,6 +82,15 @@ class Warehouse:
         """Store the rejects that no earlier run has stored, and return their number."""
         return self.rejects.append(rejects.subtract(self.rejects.read())).count
 
+    @contextmanager
+    def rejecting(self, rejects: DataFrame) -> Iterator[Future[int]]:
+        """`reject` while the block runs, so that the cluster does not idle for a small write."""
+        reject = inheritable_thread_target(self.spark)(self.reject)
+        with ThreadPoolExecutor(max_workers=1) as background:
+            rejected = background.submit(reject, rejects)
+            yield rejected
+            rejected.result()
+
     def export(self, name: str) -> str:
         """The folder that holds the latest edition of an export or model."""
         return f"{self.location(name)}/current"
