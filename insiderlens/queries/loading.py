@@ -19,6 +19,7 @@ from insiderlens.queries.trial import (
 )
 from insiderlens.schemas import RECORD, SHARES, TOTAL
 from insiderlens.sources.inputs import Inputs
+from insiderlens.sources.warehouse import Warehouse
 
 LOADED_COLUMNS = [*RECORD.names, "txn_pos"]
 INTERRUPTED_AT = datetime.combine(SNAPSHOT_DAY, time(15))
@@ -58,10 +59,11 @@ def resume_ingest(
     restore_queue(warehouse, lines.where(early))
     first_run = ingest.load_lines(warehouse, warehouse.queue.read(), captures, ALL_DATES)
     restore_queue(warehouse, lines.where(~early))
-    ingest.ingest(warehouse, captures, ALL_DATES, run_date=stopped_at.date())
+    reopened = Warehouse(spark, warehouse.paths)
+    ingest.ingest(reopened, captures, ALL_DATES, run_date=stopped_at.date())
 
     first_ids = first_run.rows.select("id", F.lit(1).alias("run"))
-    ingested = warehouse.records.read().where(F.isnotnull("txn_pos"))
+    ingested = reopened.records.read().where(F.isnotnull("txn_pos"))
     return (
         ingested.join(first_ids, "id", "left")
         .groupBy("url")

@@ -65,6 +65,11 @@ class FilingQueue:
         text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         return with_line_numbers(_located_lines(text))
 
+    def read_archive(self, run_date: date) -> DataFrame:
+        """The lines that the runs of one day have archived, as `read` gives them."""
+        folder = f"{self.archive_folder}/{run_date.isoformat()}"
+        return self.read([folder] if self._files.exists(folder) else [])
+
     def stream(self) -> DataFrame:
         """The lines of arriving files as `line`, with the `file` and `block` that hold them."""
         self._files.make_folder(self.folder)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.operators import quotes
+from insiderlens.operators.joins import with_keys
+from insiderlens.operators.queue import valid_entries
 from insiderlens.operators.records import filter_enriched
 from insiderlens.plans.discover import discover
 from insiderlens.plans.enrich import apply_winners, enrich_from_pages
@@ -68,15 +70,25 @@ class Stages:
         return for_each_batch(self.warehouse, "stage_discover", listings, process, every)
 
     def start_ingest(self, every: str | None = None) -> StreamingQuery:
-        """Load the current day's filings from arriving queue files, and archive the files."""
+        """Load the current day's filings from arriving queue files, and archive the files.
 
-        def process(lines: DataFrame, _: Batch) -> None:
-            day, captures = self.today(), self.inputs.read("filing_captures")
-            load_lines(self.warehouse, with_line_numbers(lines), captures, day, self.settings)
-            self.warehouse.queue.archive_batch(lines, day)
-
-        queued = self.warehouse.queue.stream()
-        return for_each_batch(self.warehouse, "stage_ingest", queued, process, every)
+        A filing is often queued before it is fetched. So the arrival of a page also brings back
+        the lines for it that were archived earlier that day.
+        """
+        queue = self.warehouse.queue
+
+        def process(events: DataFrame, _: Batch) -> None:
+            day, arrived = self.today(), events.where(F.isnotnull("line"))
+            archived = valid_entries(queue.read_archive(day), self.settings.queue_delimiter)
+            fetched_late = with_keys(archived, events, ["url"]).select("line_no", "line")
+            lines = with_line_numbers(arrived).unionByName(fetched_late)
+            captures = self.inputs.read("filing_captures")
+            load_lines(self.warehouse, lines, captures, day, self.settings)
+            queue.archive_batch(arrived, day)
+
+        new_pages = self.inputs.stream("filing_captures").select("url")
+        events = queue.stream().unionByName(new_pages, allowMissingColumns=True)
+        return for_each_batch(self.warehouse, "stage_ingest", events, process, every)
 
     def start_enrich(self, every: str | None = None) -> StreamingQuery:
         """Fill the waiting records whenever provider quotes, records or quote pages arrive."""
