@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from insiderlens.functions.symbols import is_quotable, ticker
 from insiderlens.functions.text import prefix_url
 from insiderlens.operators import quotes
-from insiderlens.operators.joins import join_per_key, without_keys
+from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.records import filter_pending, is_recent
 from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_requested_pages
 from insiderlens.plans.outcome import Outcome
@@ -92,7 +92,7 @@ def _run_passes(backlog: DataFrame, resolving: DataFrame, limit: int) -> list[_P
     passes, asked = [], set()
     while True:
         so_far = small_table(backlog.sparkSession, [(url,) for url in asked], schema(url=TEXT))
-        remaining = without_keys(backlog, resolving.join(so_far, "url"), ["ticker"])
+        remaining = backlog.join(resolving.join(so_far, "url", "left_semi"), "ticker", "left_anti")
         totals = Observation()
         observed = remaining.observe(totals, F.sum("recent_rows").alias("pending"))
         newest = observed.orderBy(F.desc("id")).limit(limit).select("url").collect()
