@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import day_of
 from insiderlens.functions.symbols import ticker
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.plans.outcome import Outcome
 from insiderlens.scratch import materialize
 from insiderlens.sources.warehouse import Warehouse
@@ -51,7 +51,8 @@ def score(quotes: DataFrame, model: DataFrame) -> DataFrame:
     if line is None:
         return quotes.withColumn("estimated_volume", F.lit(None).cast("double"))
     offsets = model.select("ticker", "offset")
-    joined = join_per_key(quotes.withColumn("ticker", ticker()), offsets, ["ticker"], "left")
+    named = quotes.withColumn("ticker", ticker())
+    joined = join_salted(named, offsets, ["ticker"], "left", row_id="seq")
     log_volume = line.intercept + line.slope * F.log("market_cap") + F.coalesce("offset", F.lit(0))
     bounded = F.greatest(F.least(log_volume, F.lit(MAX_LOG_VOLUME)), F.lit(-MAX_LOG_VOLUME))
     return joined.withColumn("estimated_volume", F.exp(bounded)).drop("ticker", "offset")

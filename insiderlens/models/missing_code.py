@@ -61,7 +61,9 @@ def base_rate(model: DataFrame) -> float:
 
 def score(described: DataFrame, model: DataFrame, rate: float) -> DataFrame:
     """(id, code, probability_a) of each described record, given a model and its base rate."""
-    counts = join_per_key(described, model, FEATURES, "left").fillna(0, ["records", "acquisitions"])
+    # The features have a few values each, so the model never exceeds a few hundred rows.
+    matched = join_per_key(described, F.broadcast(model), FEATURES, "left")
+    counts = matched.fillna(0, ["records", "acquisitions"])
     share = (F.col("acquisitions") + PRIOR_RECORDS * rate) / (F.col("records") + PRIOR_RECORDS)
     return counts.select("id", CODE, share.alias("probability_a"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.symbols import ticker
 from insiderlens.functions.text import prefix_url
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.operators.quotes import FIGURES
 from insiderlens.operators.records import filter_pending, filter_recent, is_recent, is_waiting
 from insiderlens.settings import DEFAULTS, QuoteSettings
@@ -55,7 +55,7 @@ def apply_quotes(records: DataFrame, winners: DataFrame, source: str) -> DataFra
     when a quote was last looked for. Everything else stays as it is.
     """
     quotes = winners.select("ticker", F.struct("seq", *FIGURES).alias("_quote"))
-    joined = join_per_key(records.withColumn("ticker", ticker()), quotes, ["ticker"], "left")
+    joined = join_salted(records.withColumn("ticker", ticker()), quotes, ["ticker"], "left")
     quote = F.col("_quote")
     updates = {name: quote[name] for name in FIGURES}
     updates |= {"quote_source": F.lit(source), "quote_seq": quote["seq"]}

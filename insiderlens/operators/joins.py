@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insiderlens.session import min_split_rows, shuffle_partitions
+from insiderlens.session import fits_broadcast, min_split_rows, shuffle_partitions
 
 # Every other key holds under 1% of the rows, and is left to adaptive execution.
 _SALTED_KEYS = 100
@@ -28,33 +28,30 @@ def join_per_key(
 
 
 def join_salted(
-    records: DataFrame, per_key: DataFrame, keys: Sequence[str], counts: DataFrame
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "id",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The inner `join_per_key`, given the `counts` of the records: their `keys` and number `n`.
+    """`join_per_key` for raw `rows`, which are unique by `row_id` and may pile up on one key.
 
     Adaptive execution measures skew in compressed bytes, and so can overlook a hot key whose rows
-    are narrow and alike. Here the records of the busiest keys are dealt out by their `id`, and
-    only those keys' rows of `per_key` are copied to meet them. Where `per_key` is derived from
-    `counts`, Spark computes them once.
+    are alike. So unless `per_key` is small enough to broadcast, the rows of the busiest keys are
+    dealt out over all tasks, and only those keys' rows of `per_key` are copied to meet them.
+
+    `counts` has the `keys` and their number of rows `n`, if the caller computes that anyway.
     """
-    spark, key_hash = records.sparkSession, F.xxhash64(*keys)
-    busiest = (
-        counts.where(F.col("n") >= min_split_rows(spark))
-        .select("n", key_hash.alias("hash"))
-        .orderBy(F.desc("n"), "hash")
-        .limit(_SALTED_KEYS)
-        .agg(F.collect_list("hash"))
-    )
-    is_hot = F.array_contains(busiest.scalar(), key_hash)
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
+    if fits_broadcast(per_key):
+        return join_per_key(rows, per_key, keys, how)
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
-    salted = records.withColumn("_salt", F.pmod(F.hash("id"), salts))
+    salts = _salts_per_key(counts, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-
-    # With the hash mixed in and the salt leading, the join's sort rarely has to compare text.
-    mixed = {"_salt": key_hash.bitwiseXOR(F.col("_salt"))}
-    joined = join_per_key(salted.withColumns(mixed), copies.withColumns(mixed), ["_salt", *keys])
-    return joined.drop("_salt")
+    return join_per_key(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,3 +68,21 @@ def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str)
     """Add the column `name`: whether the row's keys occur in `other`."""
     known = other.select(*keys).distinct().withColumn(name, F.lit(True))
     return join_per_key(rows, known, keys, "left").fillna(False, name)
+
+
+def _salts_per_key(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """The busiest keys share a fixed number of salts by their size; all others have one."""
+    spark, key_hash = counts.sparkSession, F.xxhash64(*keys)
+    budget = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    sizes = F.map_from_entries(F.collect_list(F.struct("hash", "n")))
+    busiest = (
+        counts.where(F.col("n") >= min_split_rows(spark))
+        .select("n", key_hash.alias("hash"))
+        .orderBy(F.desc("n"), "hash")
+        .limit(_SALTED_KEYS)
+        .groupBy("hash")
+        .agg(F.sum("n").alias("n"))
+        .agg(sizes.alias("sizes"), F.sum("n").alias("total"))
+        .select(F.transform_values("sizes", lambda _, n: F.ceil(n / F.col("total") * budget)))
+    )
+    return F.coalesce(F.try_element_at(busiest.scalar(), key_hash), F.lit(1))

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from insiderlens.functions import markup
 from insiderlens.functions.text import strip_text, user_pattern
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.schemas import TEXT, schema
 from insiderlens.settings import Selector
 
@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(markup)
 # Results go back to Spark after this many pages, which bounds the Python objects a task holds.
 _PAGES_PER_BATCH = 500
 
+# Reading a page is about as much work as joining this many ordinary rows.
+_ROWS_PER_PAGE = 100
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -132,7 +135,10 @@ def select_elements(pages: DataFrame, key: str, selectors: Mapping[str, Selector
 
 def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
     """All captures of the distinct requested addresses in the column `url`."""
-    return join_per_key(captures, urls.select("url"), ["url"], "left_semi")
+    work = captures.groupBy("url").agg((F.count("*") * _ROWS_PER_PAGE).alias("n"))
+    return join_salted(
+        captures, urls.select("url"), ["url"], "left_semi", row_id="capture_id", counts=work
+    )
 
 
 def attempt_preference(ready: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.functions.symbols import is_quotable
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_per_key, join_salted
 from insiderlens.operators.ordered import Measure, per_group
 from insiderlens.operators.ranges import number_rows
 from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES
@@ -70,7 +70,7 @@ def with_reload_flag(records: DataFrame) -> DataFrame:
     # Few filings are loaded twice, so joining only those usually avoids sorting the records.
     repeated = loads.where(F.col("_first_load") < F.col("_last_load")).drop("_last_load")
     reloaded = F.coalesce(F.col("loaded_at") > F.col("_first_load"), F.lit(False))
-    joined = join_per_key(records, repeated, ["url"], "left")
+    joined = join_salted(records, repeated, ["url"], "left")
     return joined.withColumn("reloaded", reloaded).drop("_first_load")
 
 

@@ -46,16 +46,13 @@ def is_cluster(limits: Thresholds, ratio: str = "ratio", count: str = "match_cou
 
 def unseen_rows(records: DataFrame, screened: DataFrame) -> DataFrame:
     """The records that `screened` does not hold in exactly their current form."""
-    return with_screened_flag(records, screened).where(~F.col("screened")).drop("screened")
+    return _join_exact_copies(records, screened, "left_anti")
 
 
 def with_screened_flag(records: DataFrame, screened: DataFrame) -> DataFrame:
-    """Add `screened`: whether a screened row equals the record in all columns, nulls included."""
-    content = F.struct(*[name for name in RECORD.names if name != "id"])
-    copies = screened.select(F.col("id").alias("_id"), content.alias("_content")).distinct()
-    same = (F.col("id") == F.col("_id")) & (content == F.col("_content"))
-    flagged = records.join(copies, same, "left").withColumn("screened", F.isnotnull("_id"))
-    return flagged.drop("_id", "_content")
+    """Add `screened`: whether that table holds the record in exactly its current form."""
+    joined = _join_exact_copies(records, screened, "left")
+    return joined.withColumn("screened", F.isnotnull("_id")).drop("_id", "_content")
 
 
 def code_counts(rows: DataFrame, *more: Column) -> DataFrame:
@@ -78,7 +75,7 @@ def code_statistics(rows: DataFrame, *more: Column) -> DataFrame:
 def cluster_statistics(records: DataFrame) -> DataFrame:
     """The candidates, each with the `match_count` of its code and the `ratio` of its day."""
     rows = candidates(records)
-    return join_salted(rows, code_statistics(rows), CODE_GROUP, code_counts(rows))
+    return join_salted(rows, code_statistics(rows), CODE_GROUP)
 
 
 def apply_thresholds(measured: DataFrame, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:
@@ -121,3 +118,10 @@ def summary_totals(screened: DataFrame) -> DataFrame:
         )
     )
     return totals.withColumn("total_value", product_sum_as_double(F.col("total_value")))
+
+
+def _join_exact_copies(records: DataFrame, screened: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of a record. Inside a struct, null equals null."""
+    content = F.struct(*[name for name in RECORD.names if name != "id"])
+    copies = screened.select(F.col("id").alias("_id"), content.alias("_content")).distinct()
+    return records.join(copies, (F.col("id") == F.col("_id")) & (content == F.col("_content")), how)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, filings, queue
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.operators.records import LOAD, decide_loads
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
@@ -109,7 +109,7 @@ def load_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
     # Few loads conflict as a rule. Once Spark sees that, it drops them without a shuffle.
     with scratch_tables(warehouse.spark) as store:
         discarded = store(loads.where(F.col("inserted_rows") == 0).select(*LOAD))
-        written = warehouse.records.append(join_per_key(history, discarded, LOAD, "left_anti"))
+        written = warehouse.records.append(join_salted(history, discarded, LOAD, "left_anti"))
     return Outcome(loads, warehouse.report("load_history", appended=written.count))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import day_of
 from insiderlens.functions.symbols import is_quotable
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_per_key, join_salted
 from insiderlens.operators.ordered import Ordering, overall, per_group, previous, sum_before
 from insiderlens.operators.records import scan_holding_chains, with_reload_flag
 from insiderlens.schemas import CODE, OWNED, PRICE, RECORD, SECTION, SHARES, STOCK_SECTION, SUMMARY
@@ -82,7 +82,7 @@ def refiled_transactions(records: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        join_per_key(filings, originals, ["content"])
+        join_salted(filings, originals, ["content"], row_id="url")
         .where(F.col("url") != F.col("original_url"))
         .select("url", "original_url", "row_count")
     )
@@ -114,7 +114,7 @@ def price_outliers(records: DataFrame, factor: int = 10, min_rows: int = 5) -> D
         .select("id", "symbol", "date", PRICE, F.trunc("date", "month").alias("month"))
     )
     return (
-        join_per_key(trades, per_group(trades, group, PRICE, find_medians), group)
+        join_salted(trades, per_group(trades, group, PRICE, find_medians), group)
         .where((price > median * factor) | (price * factor < median))
         .select("id", "symbol", "date", PRICE, median.cast("double").alias("median_price"))
     )

@@ -147,7 +147,7 @@ def screen_point_in_time(
         clusters.withColumn("ticker", ticker()), quotes.usable_provider_quotes(feed)
     )
     liquid = quoted.where(screening.is_liquid(limits))
-    admitted = join_salted(rows, liquid, screening.CODE_GROUP, screening.code_counts(rows))
+    admitted = join_salted(rows, liquid, screening.CODE_GROUP)
     return admitted.select("id", *STOCK_DAY, F.col("seq").alias("quote_seq"), *quotes.FIGURES)
 
 

@@ -32,8 +32,8 @@ def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresho
     )
     by_day = arrivals.repartition(*STOCK_DAY)
     admissions = _admissions(by_day, _runs_with_high_ratio(by_day, limits), limits)
-    liquid_counts = arrivals.withColumn("n", F.col("rows") - F.col("stuck"))
-    admitted = join_salted(rows.where("liquid"), admissions, [*CODE_GROUP, "run"], liquid_counts)
+    counts = arrivals.withColumn("n", F.col("rows") - F.col("stuck"))
+    admitted = join_salted(rows.where("liquid"), admissions, [*CODE_GROUP, "run"], counts=counts)
     return admitted.select("id", *CODE_GROUP, "admitted_at")
 
 

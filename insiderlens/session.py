@@ -22,6 +22,7 @@ STARTUP_OPTIONS = {
 # These apply unless the cluster or `spark-submit` sets them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.datetime.java8API.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Label rows compress so well that Spark's minimum of 1 MB holds seconds of work.
@@ -59,6 +60,12 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, "10000"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` in a join, by its own size estimate and threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, for the few things that PySpark has no call for."""
     return getattr(spark.sparkContext._jvm, name)

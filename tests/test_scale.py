@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from insiderlens import scratch, session
-from insiderlens.operators import enrichment, filings, ordered, quotes, screening
+from insiderlens.operators import enrichment, filings, ordered, pages, quotes, screening
 from insiderlens.operators.components import connected_components
 from insiderlens.operators.ranges import number_rows
 from insiderlens.sources.files import Files
@@ -32,6 +32,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# Each remedy with the other one switched off.
+SKEW_REMEDIES = {
+    "salting": {session.MIN_SPLIT_ROWS: "1000", "spark.sql.adaptive.skewJoin.enabled": "false"},
+    "adaptive execution": {session.MIN_SPLIT_ROWS: "1000000"},
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -101,19 +107,29 @@ def test_ingest_parses_each_page_once_and_shuffles_its_rows_once(spark, odd, tab
     assert (steps(plan, "MapInArrow"), steps(plan, "Exchange")) == (1, 1)
 
 
-def test_a_hot_stock_is_screened_by_many_tasks(configure, hot_records):
-    configure(AS_IF_LARGE)
+@pytest.mark.parametrize("remedy", SKEW_REMEDIES)
+def test_a_hot_stock_is_screened_by_many_tasks(configure, hot_records, remedy):
+    configure(AS_IF_LARGE | SKEW_REMEDIES[remedy])
     assert largest_share(screening.screen(hot_records)) < 0.2
 
 
-def test_a_hot_stock_is_enriched_by_many_tasks(configure, hot_records):
-    configure(AS_IF_LARGE)
+@pytest.mark.parametrize("remedy", SKEW_REMEDIES)
+def test_a_hot_stock_is_enriched_by_many_tasks(configure, hot_records, remedy):
+    configure(AS_IF_LARGE | SKEW_REMEDIES[remedy])
     feed = hot_records.withColumnsRenamed({"id": "seq", "symbol": "ticker"})
     waiting = hot_records.withColumn("average_volume", F.lit(0))
     enriched = enrichment.apply_quotes(waiting, quotes.winning_quotes(feed), "provider")
     assert largest_share(enriched.where("average_volume > 0")) < 0.2
 
 
+def test_the_captures_of_a_hot_address_are_read_by_many_tasks(configure, hot_records):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    captures = hot_records.withColumnsRenamed({"id": "capture_id", "symbol": "url"})
+    attached = pages.attach_pages(captures.select("url").distinct(), captures)
+    assert largest_share(attached) < 0.2
+    assert attached.count() == captures.count()
+
+
 def test_a_large_group_is_scanned_by_many_tasks(configure, hot_records):
     def count_up(rows, stocks):
         return stocks.scan(rows, place=ordered.sum_before(F.lit(1)))
