@@ -14,6 +14,9 @@ from insiderlens.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Writes rows to a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -44,8 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keep_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as Parquet in the shared folder, for a result that is read later.
+
+    Unlike `materialize`, this runs the last stage of the plan only once, and later plans can prune
+    its columns. The files stay until the owner of the shared folder expires them.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores rows as Parquet until the block ends, and reads them back.
 
     Later plans then know the true size of the rows, whereas a checkpoint keeps the estimate of
@@ -53,10 +65,9 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     grows until planning takes longer than the work.
     """
     with Files(spark).staging(shared_folder(spark)) as folder:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
 
-        yield store
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
