@@ -78,8 +78,9 @@ def fit_likelihood_ratios(
         ratios = LikelihoodRatios(_log_ratios(raw, trusted, buckets, prior_count))
 
         # Decimals add up to the same sum in any order, so the threshold is reproducible.
-        scores = trusted.select(_using(_words(F.col("text")), ratios.score).cast("decimal(12, 8)"))
-        mean, square = scores.agg(F.avg(scores[0]), F.avg(scores[0] * scores[0])).first()
+        score = _using(_words(F.col("text")), ratios.score).cast("decimal(12, 8)")
+        scores = trusted.select(score.alias("score"))
+        mean, square = scores.selectExpr("avg(score)", "avg(score * score)").first()
     spread = math.sqrt(max(0, square - mean**2)) if square else 0.0
     return replace(ratios, threshold=min(-tolerance, float(mean or 0) - deviations * spread))
 
