@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,10 @@ from insiderlens.plans import daily, enrich, exports, extract, ingest, screen
 from insiderlens.plans.discover import discover
 from insiderlens.plans.outcome import Outcome
 from insiderlens.plans.paced_enrichment import enrich_until_stable
+from insiderlens.plans.quote_cycle import run_quote_cycle
 from insiderlens.plans.reporting import REPORTS, publish_report
+from insiderlens.plans.reprocess import reprocess_filings
+from insiderlens.plans.row_tables import ingest_row_tables
 from insiderlens.session import build_session
 from insiderlens.settings import Settings, load_settings
 from insiderlens.sources.database import DatabaseTable
@@ -43,7 +46,8 @@ class Run:
         database = self.settings.database
         if not database.url:
             raise ValueError("the settings must name database.url")
-        return DatabaseTable(database.url, database.table, database.properties)
+        table = DatabaseTable(database.url, database.table, database.properties)
+        return replace(table, max_connections=database.max_connections)
 
 
 def _discover(run: Run) -> dict:
@@ -65,6 +69,17 @@ def _backfill(run: Run) -> dict:
     return ingest.backfill(run.warehouse, run.read("filing_captures"), run.settings).figures
 
 
+def _ingest_tables(run: Run) -> dict:
+    """Load the filings of the queue and its archives into the row tables of the settings."""
+    lines = run.warehouse.queue.read(with_archives=True)
+    return ingest_row_tables(run.warehouse, lines, run.read("filing_captures"), run.settings)
+
+
+def _reprocess(run: Run) -> dict:
+    """Correct stored filings from their newest loaded page."""
+    return reprocess_filings(run.warehouse, run.read("filing_captures"), run.settings.ingest).figures
+
+
 def _load_history(run: Run) -> dict:
     """Import the filings of existing records, from the input table trade_records or a database."""
     if run.options.from_database:
@@ -91,7 +106,7 @@ def _extract_fields(run: Run) -> dict:
 
 
 def _enrich(run: Run) -> dict:
-    """Fill market data from the provider and from quote pages, then screen."""
+    """Fill market data from the provider and from quote pages, ask for the rest, then screen."""
     return daily.enrich_and_screen(
         run.warehouse,
         run.inputs,
@@ -108,6 +123,11 @@ def _enrich_paced(run: Run) -> dict:
     return enrich_until_stable(run.warehouse, captures, run.options.date, layout).figures
 
 
+def _quote_cycle(run: Run) -> dict:
+    """Take the new records, quotes and requested pages, and publish the next request list."""
+    return run_quote_cycle(run.warehouse, run.inputs, run.options.at, run.settings.quotes).figures
+
+
 def _screen(run: Run) -> dict:
     """Admit the records in acquisition clusters to the screened and summary tables."""
     job = screen.rebuild_screen if run.options.rebuild else screen.screen_clusters
@@ -200,6 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--since", type=datetime.fromisoformat, help="skip the polls before this time")
     add("ingest", _ingest, day=processing_date)
     add("backfill", _backfill)
+    add("ingest-tables", _ingest_tables)
+    add("reprocess", _reprocess)
     option = add("load-history", _load_history)
     option("--from-database", action="store_true", help="read the table that the settings name")
     add("request-quotes", _request_quotes, day=date.fromisoformat)
@@ -211,6 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--provider", action=argparse.BooleanOptionalAction, default=True)
     option("--screen", action=argparse.BooleanOptionalAction, default=True)
     add("enrich-paced", _enrich_paced, day=date.fromisoformat)
+    option = add("quote-cycle", _quote_cycle)
+    option("--at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     option = add("screen", _screen)
     option("--rebuild", action="store_true", help="replace what earlier runs admitted")
     add("repair-summary", _repair_summary)

@@ -51,8 +51,7 @@ def pending_count(
 def apply_quotes(records: DataFrame, winners: DataFrame, source: str) -> DataFrame:
     """Give every waiting record the figures of its ticker's winning quote, whatever its date.
 
-    `quote_source` and `quote_seq` record where the figures came from, and `quote_checked_at`
-    when a quote was last looked for. Everything else stays as it is.
+    `quote_source` and `quote_seq` record where the figures came from. Everything else stays.
     """
     quotes = winners.select("ticker", F.struct("seq", *FIGURES).alias("_quote"))
     joined = join_salted(records.withColumn("ticker", ticker()), quotes, ["ticker"], "left")
@@ -64,8 +63,7 @@ def apply_quotes(records: DataFrame, winners: DataFrame, source: str) -> DataFra
         name: F.when(applies, value).otherwise(F.col(name) if name in present else None)
         for name, value in updates.items()
     }
-    stamped = joined.withColumns(changed | {"quote_checked_at": F.localtimestamp()})
-    return stamped.drop("ticker", "_quote")
+    return joined.withColumns(changed).drop("ticker", "_quote")
 
 
 def enrichment_outcome() -> Column:

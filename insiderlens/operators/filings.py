@@ -8,7 +8,7 @@ from insiderlens.functions.numbers import to_amount
 from insiderlens.functions.text import concat_matches
 from insiderlens.operators import pages
 from insiderlens.operators.alignment import ALIGNMENTS, FIELDS
-from insiderlens.operators.labels import resolve_labels
+from insiderlens.operators.labels import resolve_labels, with_usual_labels
 from insiderlens.operators.ordered import Ordering
 from insiderlens.schemas import CODE, LONG, OWNED, PRICE, SECTION, SHARES
 from insiderlens.settings import DEFAULTS, IngestSettings
@@ -53,6 +53,25 @@ def explode_label_rows(chosen: DataFrame) -> DataFrame:
     return rows.select(*others, "pos", "row.*")
 
 
+def parse_filings(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -> DataFrame:
+    """Replace `html` by `ready`, and by `page`: a struct of the publication `date` and label `rows`."""
+    parsed = pages.read_pages(
+        captures,
+        published=pages.texts_of(layout.published),
+        rows=pages.label_rows_of(layout.row, layout.cell),
+    )
+    published_on = to_iso_date(concat_matches(F.col("published")))
+    columns = {"ready": F.size("published") > 0, "page": F.struct(published_on.alias("date"), "rows")}
+    return parsed.withColumns(columns).drop("published", "rows")
+
+
+def page_transactions(chosen: DataFrame, layout: IngestSettings = DEFAULTS.ingest) -> DataFrame:
+    """The transactions, as text, in the label `rows` of one page per `url`. Other columns stay."""
+    filings = Ordering(chosen.drop("rows").columns, "pos")
+    rows = with_usual_labels(explode_label_rows(chosen), layout.labels)
+    return ALIGNMENTS[layout.alignment](resolve_labels(rows, filings), filings)
+
+
 def read_filings(
     wanted: DataFrame, captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest
 ) -> DataFrame:
@@ -61,20 +80,17 @@ def read_filings(
     Only the captures of wanted filings are parsed, each once. Every wanted filing gives at least
     one row; `problem` is `no_capture`, one of the alignment's problems, or null.
     """
-    chosen = _choose_pages(wanted, captures, layout)
-    filings = Ordering(["url", "first_line_no", "date", "uncaptured"], "pos")
-    resolved = resolve_labels(explode_label_rows(chosen), filings)
-    transactions = ALIGNMENTS[layout.alignment](resolved, filings)
+    transactions = page_transactions(choose_pages(wanted, captures, layout), layout)
     problem = F.when(F.col("uncaptured"), "no_capture").otherwise(F.col("problem"))
     return transactions.withColumn("problem", problem).drop("uncaptured")
 
 
-def assign_ids(transactions: DataFrame, after_id: int) -> DataFrame:
-    """Add ids above `after_id` that rise with the place in the queue, and then in the filing.
+def assign_ids(transactions: DataFrame, after_id: int, order: str) -> DataFrame:
+    """Add ids above `after_id` that rise with the column `order`, and then within each filing.
 
     The sort key is unique, so a task that is run again hands out the same ids. Ids have gaps.
     """
-    in_order = transactions.orderBy("first_line_no", "url", "txn_pos")
+    in_order = transactions.orderBy(order, "url", "txn_pos")
     return in_order.withColumn("id", F.monotonically_increasing_id() + F.lit(after_id + 1))
 
 
@@ -92,20 +108,12 @@ def project_records(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(typed).drop(*FIELDS)
 
 
-def _choose_pages(wanted: DataFrame, captures: DataFrame, layout: IngestSettings) -> DataFrame:
+def choose_pages(wanted: DataFrame, captures: DataFrame, layout: IngestSettings) -> DataFrame:
     """Per wanted filing: the `date` and label `rows` of its chosen page, unless `uncaptured`."""
-    parsed = pages.read_pages(
-        pages.attach_pages(wanted, counted_attempts(captures, layout)),
-        published=pages.texts_of(layout.published),
-        rows=pages.label_rows_of(layout.row, layout.cell),
-    )
-    published_on = to_iso_date(concat_matches(F.col("published")))
-    attempts = parsed.select(
-        "url",
-        pages.attempt_preference(ready=F.size("published") > 0).alias("preference"),
-        F.struct(published_on.alias("date"), "rows").alias("page"),
-    )
-    # One aggregate both chooses the page and reunites it with its place in the queue.
+    parsed = parse_filings(pages.likely_requested(wanted, counted_attempts(captures, layout)), layout)
+    preference = pages.attempt_preference(F.col("ready"))
+    attempts = parsed.select("url", preference.alias("preference"), "page")
+    # One aggregate chooses the page, finds its place in the queue, and so shows if it is wanted.
     return (
         attempts.unionByName(wanted.select("url", "first_line_no"), allowMissingColumns=True)
         .groupBy("url")
@@ -113,5 +121,6 @@ def _choose_pages(wanted: DataFrame, captures: DataFrame, layout: IngestSettings
             F.min("first_line_no").alias("first_line_no"),
             F.min_by("page", "preference").alias("page"),
         )
+        .where(F.isnotnull("first_line_no"))
         .select("url", "first_line_no", F.isnull("page").alias("uncaptured"), "page.*")
     )

@@ -3,6 +3,8 @@
 The functions take rows of (pos, label, value) and an `Ordering` whose keys identify the filing.
 """
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,16 @@ from insiderlens.operators.ordered import (
     per_group,
     sum_before,
 )
+from insiderlens.settings import RecordLabels
 
 # Labels as the filing pages print them.
+SYMBOL_LABEL, SHARES_LABEL, PRICE_LABEL, CODE_LABEL, OWNED_LABEL = astuple(RecordLabels())
 PERIOD_LABEL = "Period Of Report"
-SYMBOL_LABEL = "Issuer Trading Symbol"
 OWNER_LABEL = "Owner Id"
 ROLE_LABEL = "Owner Role"
 TRANSACTION_HEADINGS = ("Non Derivative Transaction", "Derivative Transaction")
 HOLDING_HEADINGS = ("Non Derivative Holding", "Derivative Holding")
 TRADE_DATE_LABEL = "Transaction Date"
-SHARES_LABEL = "Transaction Shares"
-PRICE_LABEL = "Transaction Price Per Share"
-CODE_LABEL = "Transaction Acquired Disposed Code"
-OWNED_LABEL = "Shares Owned Following Transaction"
 OWNED_VALUE_LABEL = "Value Owned Following Transaction"
 VALUE_LABEL = "Value"
 MARK_LABEL = "Footnote Id"
@@ -35,6 +34,24 @@ FOOTNOTE_LABEL = "Footnote"
 SIGNATURE_DATE_LABEL = "Signature Date"
 
 
+def with_usual_labels(rows: DataFrame, printed: RecordLabels) -> DataFrame:
+    """Give the `printed` labels of a record's fields their usual names, which no other label keeps."""
+    usual = astuple(RecordLabels())
+    names = {label: f"Former {label}" for label in usual} | dict(zip(astuple(printed), usual))
+    renamed = [F.when(F.col("label") == old, new) for old, new in names.items() if old != new]
+    return rows.withColumn("label", F.coalesce(*renamed, "label"))
+
+
+def carry_section(label_rows: DataFrame) -> DataFrame:
+    """(url, pos, section): the latest heading at or before every row. Repeated rows count once."""
+
+    def carry(rows: DataFrame, filings: Ordering) -> DataFrame:
+        carried = filings.scan(rows.distinct(), section=carried_forward(_heading()))
+        return carried.select("url", "pos", F.coalesce(_heading(), "section").alias("section"))
+
+    return per_group(label_rows.select("url", "pos", "label"), ["url"], "pos", carry)
+
+
 def resolve_labels(rows: DataFrame, filings: Ordering) -> DataFrame:
     """Add `section`, the latest heading, and `resolved`, the label that a value belongs to.
 
@@ -44,9 +61,7 @@ def resolve_labels(rows: DataFrame, filings: Ordering) -> DataFrame:
 
     Also adds `leading`, which is true up to a filing's first label and so on at least one row.
     """
-    label = F.col("label")
-    is_heading = label.isin(*TRANSACTION_HEADINGS, *HOLDING_HEADINGS)
-    heading = F.when(is_heading, F.replace(label, F.lit(" "), F.lit("_")))
+    label, heading = F.col("label"), _heading()
     printed_label = F.when(~label.isin(VALUE_LABEL, MARK_LABEL), label)
     own_label = (
         F.when((label == MARK_ID_LABEL) & (F.col("_label_before") == SHARES_LABEL), PRICE_LABEL)
@@ -119,3 +134,8 @@ def collect_label_values(resolved: DataFrame, filings: Ordering) -> DataFrame:
     return lists.withColumns(
         {"joined": F.array_join("label_values", "|"), "value_count": F.size("label_values")}
     )
+
+
+def _heading() -> Column:
+    is_heading = F.col("label").isin(*TRANSACTION_HEADINGS, *HOLDING_HEADINGS)
+    return F.when(is_heading, F.replace("label", F.lit(" "), F.lit("_")))

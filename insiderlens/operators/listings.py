@@ -1,14 +1,20 @@
 """Listing pages: the tables of newly published filings that discovery polls."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import date_prefix
 from insiderlens.functions.text import prefix_url, strip_text
-from insiderlens.operators.pages import attach_pages, first_ready, read_pages, table_of
+from insiderlens.operators.joins import with_keys
+from insiderlens.operators.membership import may_be_among
+from insiderlens.operators.pages import first_ready, read_pages, read_requested, table_of
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.settings import DEFAULTS, DiscoverySettings
 
+POLL = ["url", "polled_at"]
+
 
 def feed_urls(lines: DataFrame) -> DataFrame:
     """The distinct addresses (`url`) in a column `line`; blank lines are skipped."""
@@ -54,16 +60,24 @@ def sightings(captures: DataFrame, layout: DiscoverySettings = DEFAULTS.discover
 
 
 def read_polls(
-    feeds: DataFrame, captures: DataFrame, layout: DiscoverySettings = DEFAULTS.discovery
+    feeds: DataFrame,
+    captures: DataFrame,
+    layout: DiscoverySettings = DEFAULTS.discovery,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The listed rows of the first usable capture of each poll of the `feeds`.
 
     Gives (feed_url, polled_at, capture_id, row_pos, date, url, problem). A poll or row that
-    yields no filing appears with the `problem` that it has.
+    yields no filing appears with the `problem` that it has. `only` names the (url, polled_at) of
+    the polls to read, if not all are wanted.
     """
-    attempts = attach_pages(feeds, captures.where(F.col("attempt") <= layout.max_attempts))
-    parsed = read_pages(attempts, table=table_of(layout.table))
-    polls = first_ready(parsed, ["url", "polled_at"], F.isnotnull("table"))
+    attempts = captures.where(F.col("attempt") <= layout.max_attempts)
+    if only is not None:
+        attempts = attempts.where(may_be_among(F.struct(*POLL), only.select(F.struct(*POLL))))
+    parsed = read_requested(feeds, attempts, partial(read_pages, table=table_of(layout.table)))
+    polls = first_ready(parsed, POLL, F.isnotnull("table"))
+    if only is not None:
+        polls = with_keys(polls, only, POLL)
     date_column = F.array_position("table.header", layout.date_header).cast("int")
     rows = polls.select(
         F.col("url").alias("feed_url"),

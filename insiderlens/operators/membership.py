@@ -57,10 +57,11 @@ def _bloom_words(wanted: DataFrame, words: int) -> DataFrame:
     def in_order(position: str, value: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(position, value)))[value]
 
-    word, bits = _word_and_bits(wanted[0], words)
+    word, bits = _word_and_bits(F.col("key"), words)
     blank = wanted.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0).cast("long"))
     return (
-        wanted.select(word.alias("word"), bits.alias("bits"))
+        wanted.toDF("key")
+        .select(word.alias("word"), bits.alias("bits"))
         .union(blank)
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))

@@ -14,7 +14,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType
 from insiderlens.functions import markup
 from insiderlens.functions.text import strip_text, user_pattern
 from insiderlens.operators.joins import join_salted
+from insiderlens.operators.membership import may_be_among
 from insiderlens.schemas import TEXT, schema
+from insiderlens.session import fits_broadcast
 from insiderlens.settings import Selector
 
 # The page reader travels inside the tasks, so executors need not have this package installed.
@@ -141,6 +143,24 @@ def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def likely_requested(urls: DataFrame, captures: DataFrame) -> DataFrame:
+    """All captures of the distinct addresses in `urls` and a few others, without moving a page."""
+    if fits_broadcast(urls.select("url")):
+        return captures.join(urls.select("url"), "url", "left_semi")
+    return captures.where(may_be_among(F.col("url"), urls.select("url")))
+
+
+def read_requested(
+    urls: DataFrame, captures: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`read(attach_pages(urls, captures))`, but pages are read where they lie and joined after."""
+    parsed = read(likely_requested(urls, captures))
+    counts = captures.groupBy("url").agg(F.count("*").alias("n"))
+    return join_salted(
+        parsed, urls.select("url"), ["url"], "left_semi", row_id="capture_id", counts=counts
+    )
+
+
 def attempt_preference(ready: Column) -> Column:
     """Sorts lowest for the first capture that is ready, or else for the last one."""
 

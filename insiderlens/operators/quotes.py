@@ -118,13 +118,14 @@ def latest_quotes(quotes: DataFrame, *within: Column) -> DataFrame:
 
 
 def with_quote_as_of(days: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add `seq` and the figures of the newest quote on or before each row's `ticker` and `date`.
+    """Add `seq`, `quoted_at` and the figures of the newest quote up to each `ticker` and `date`.
 
     Rows without such a quote are dropped. Quotes are reduced to one per day and `days` should be
     daily aggregates too, so that a ticker's window is bounded by the calendar.
     """
     closing = latest_quotes(quotes, day_of("quoted_at").alias("date"))
-    closing = closing.select("ticker", "date", F.struct("seq", *FIGURES).alias("_quote"))
+    quote = F.struct("seq", "quoted_at", *FIGURES)
+    closing = closing.select("ticker", "date", quote.alias("_quote"))
     is_day = F.isnull("_quote")
     timeline = Window.partitionBy("ticker").orderBy("date", is_day)
     return (

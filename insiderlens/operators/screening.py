@@ -46,13 +46,22 @@ def is_cluster(limits: Thresholds, ratio: str = "ratio", count: str = "match_cou
 
 def unseen_rows(records: DataFrame, screened: DataFrame) -> DataFrame:
     """The records that `screened` does not hold in exactly their current form."""
-    return _join_exact_copies(records, screened, "left_anti")
+    return with_screened_flag(records, screened).where(~F.col("screened")).select(*records.columns)
 
 
 def with_screened_flag(records: DataFrame, screened: DataFrame) -> DataFrame:
-    """Add `screened`: whether that table holds the record in exactly its current form."""
-    joined = _join_exact_copies(records, screened, "left")
-    return joined.withColumn("screened", F.isnotnull("_id")).drop("_id", "_content")
+    """Add `screened`, whether that table holds the record in its current form, and `id_taken`.
+
+    Both come from one join on the id. Screening stores an id once, so it has few distinct copies.
+    """
+    # Inside a struct, null equals null.
+    content = F.struct(*[name for name in RECORD.names if name != "id"])
+    copies = screened.groupBy("id").agg(F.collect_set(content).alias("_copies"))
+    flags = {
+        "screened": F.coalesce(F.array_contains("_copies", content), F.lit(False)),
+        "id_taken": F.isnotnull("_copies"),
+    }
+    return records.join(copies, "id", "left").withColumns(flags).drop("_copies")
 
 
 def code_counts(rows: DataFrame, *more: Column) -> DataFrame:
@@ -118,10 +127,3 @@ def summary_totals(screened: DataFrame) -> DataFrame:
         )
     )
     return totals.withColumn("total_value", product_sum_as_double(F.col("total_value")))
-
-
-def _join_exact_copies(records: DataFrame, screened: DataFrame, how: str) -> DataFrame:
-    """Join on all columns of a record. Inside a struct, null equals null."""
-    content = F.struct(*[name for name in RECORD.names if name != "id"])
-    copies = screened.select(F.col("id").alias("_id"), content.alias("_content")).distinct()
-    return records.join(copies, (F.col("id") == F.col("_id")) & (content == F.col("_content")), how)

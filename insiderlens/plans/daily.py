@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from insiderlens.operators.joins import flag_keys
-from insiderlens.plans.discover import discover
-from insiderlens.plans.enrich import enrich_from_pages, enrich_from_provider
+from insiderlens.operators.quotes import provider_quote_rejects
+from insiderlens.plans.discover import discover_new
+from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
 from insiderlens.plans.ingest import ingest
 from insiderlens.plans.outcome import Outcome
-from insiderlens.plans.screen import screen_clusters
+from insiderlens.plans.screen import screen_since_last_run
 from insiderlens.schemas import SECTION, SUMMARY
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.inputs import Inputs
@@ -28,18 +29,21 @@ def enrich_and_screen(
 ) -> Outcome:
     """Fill market data from the provider, fill the rest from quote pages, then screen.
 
-    Returns the outcome of the last stage that ran, with the figures of all of them.
+    Also publishes the list of quote pages that are still needed. Returns the outcome of the last
+    stage that ran, with the figures of all of them.
     """
-    stages = {}
+    figures, provider = {}, None
     if use_provider:
-        stages["provider"] = enrich_from_provider(warehouse, inputs.read("provider_quotes"))
+        feed = inputs.read("provider_quotes")
+        provider = provider_winners(feed)
+        figures["provider"] = {"rejected": warehouse.reject(provider_quote_rejects(feed), "provider")}
     captures = inputs.read("quote_captures")
-    last = stages["pages"] = enrich_from_pages(warehouse, captures, as_of, settings.quotes)
+    last = enrich_from_pages(warehouse, captures, as_of, settings.quotes, provider)
+    figures["pages"] = last.figures | request_quotes(warehouse, as_of, settings.quotes).figures
     if screen:
-        last = stages["screen"] = screen_clusters(
-            warehouse, settings.thresholds, run_label=as_of.isoformat()
-        )
-    return replace(last, figures={name: stage.figures for name, stage in stages.items()})
+        last = screen_since_last_run(warehouse, settings.thresholds, run_label=as_of.isoformat())
+        figures["screen"] = last.figures
+    return replace(last, figures=figures)
 
 
 def daily_run(
@@ -47,10 +51,11 @@ def daily_run(
 ) -> Outcome:
     """Discover, ingest, enrich and screen for one day.
 
+    The first run reads all polls and screens all records; a later one only what is new since then.
     Returns the summary keys of the newly screened records: how many records each has, how many
     of those this run ingested, and whether the key is new.
     """
-    discovered = discover(warehouse, inputs.read("listing_captures"), settings)
+    discovered = discover_new(warehouse, inputs.read("listing_captures"), settings)
     ingested = ingest(warehouse, inputs.read("filing_captures"), day, settings, run_date=day)
     screened = enrich_and_screen(warehouse, inputs, day, settings)
     figures = warehouse.report(

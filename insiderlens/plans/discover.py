@@ -1,15 +1,19 @@
 """Discovery: from polled listing pages to the queue of filings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insiderlens.functions.dates import moment_literal
 from insiderlens.operators import listings
-from insiderlens.operators.joins import without_keys
+from insiderlens.operators.joins import with_keys, without_keys
 from insiderlens.operators.queue import format_lines
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.scratch import materialize
+from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
+from insiderlens.sources.ledger import Ledger
 from insiderlens.sources.text_files import read_url_list
 from insiderlens.sources.warehouse import Warehouse
 
@@ -26,18 +30,44 @@ def discover(
     queue gets repeats, which ingest removes. With `expect_all_feeds`, a feed that has no capture
     is a reject.
     """
-    layout = settings.discovery
     feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
-    polls = materialize(listings.read_polls(feeds, captures, layout))
+    return _queue_polls(warehouse, feeds, captures, captures if expect_all_feeds else None, settings)
+
+
+def discover_new(warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS) -> Outcome:
+    """`discover` for the polls that have a capture which no finished run of this job has seen."""
+    feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
+    ledger = Ledger(warehouse, "listing_captures", "capture_id")
+    polled = with_keys(captures.select("capture_id", *listings.POLL), feeds, ["url"])
+    with scratch_tables(warehouse.spark) as store:
+        new = store(ledger.untaken(polled))
+        # The bound comes from the new captures, so it excludes none, but lets Spark skip old files.
+        earliest = new.agg(F.min("polled_at")).first()[0] or datetime.max
+        recent = captures.where(F.col("polled_at") >= moment_literal(earliest))
+        outcome = _queue_polls(warehouse, feeds, recent, captures, settings, only=new)
+        ledger.mark_taken(new)
+    return outcome
+
+
+def _queue_polls(
+    warehouse: Warehouse,
+    feeds: DataFrame,
+    captures: DataFrame,
+    all_captures: DataFrame | None,
+    settings: Settings,
+    only: DataFrame | None = None,
+) -> Outcome:
+    layout = settings.discovery
+    polls = materialize(listings.read_polls(feeds, captures, layout, only))
     filings = listings.listed_filings(polls)
     lines = format_lines(filings.orderBy("capture_id", "row_pos"), settings.queue_delimiter)
 
     rejects = listings.poll_rejects(polls)
-    if expect_all_feeds:
-        counted = captures.where(F.col("attempt") <= layout.max_attempts)
+    if all_captures is not None:
+        counted = all_captures.where(F.col("attempt") <= layout.max_attempts)
         uncaptured = without_keys(feeds, counted, ["url"])
         rejects = rejects.union(as_rejects(uncaptured, "discover", "no_capture"))
 
-    with warehouse.rejecting(rejects) as rejected:
+    with warehouse.rejecting(rejects, "discover") as rejected:
         queued = warehouse.queue.append(lines)
     return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected.result()))

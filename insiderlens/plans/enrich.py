@@ -4,14 +4,16 @@ A record that has a volume never changes again, so every job here can be repeate
 them may update the records at a time.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import enrichment, quotes
 from insiderlens.operators.joins import without_keys
-from insiderlens.operators.pages import attach_pages
+from insiderlens.operators.pages import read_requested
 from insiderlens.operators.records import filter_pending, filter_recent
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
@@ -52,58 +54,84 @@ def enrich_from_provider(
     warehouse: Warehouse, feed: DataFrame, batch: Batch | None = None
 ) -> Outcome:
     """Apply the provider's quotes, and return the records that were waiting."""
-    with warehouse.rejecting(quotes.provider_quote_rejects(feed)) as rejected:
-        winners = quotes.winning_quotes(quotes.usable_provider_quotes(feed))
-        written = apply_winners(warehouse, winners, "provider", batch)
+    with warehouse.rejecting(quotes.provider_quote_rejects(feed), "provider") as rejected:
+        written = apply_winners(warehouse, {"provider": provider_winners(feed)}, batch)
     figures = warehouse.report(
-        "enrich_from_provider", checked=written.count, rejected=rejected.result()
+        "enrich_from_provider", rewritten=written.count, rejected=rejected.result()
     )
-    return Outcome(written.rows(), figures)
+    return Outcome(_formerly_waiting(warehouse, written), figures)
 
 
 def enrich_from_pages(
-    warehouse: Warehouse, captures: DataFrame, as_of: date, layout: QuoteSettings = DEFAULTS.quotes
+    warehouse: Warehouse,
+    captures: DataFrame,
+    as_of: date,
+    layout: QuoteSettings = DEFAULTS.quotes,
+    provider: DataFrame | None = None,
 ) -> Outcome:
     """Apply the quote pages of all recent pending symbols; return the records that were waiting.
 
-    A quote counts for the symbol that its page shows, which need not be the one requested.
+    A quote counts for the symbol that its page shows, which need not be the one requested. The
+    winning quotes of the `provider`, if given, are applied first and in the same commit.
     """
-    read, rejected = read_requested_pages(warehouse, captures, as_of, layout)
-    winners = quotes.winning_quotes(quotes.usable_page_quotes(read))
-    written = apply_winners(warehouse, winners, "page")
+    with scratch_tables(warehouse.spark) as store:
+        waiting, winners = warehouse.records.waiting(), {}
+        if provider is not None:
+            winners["provider"] = store(provider)
+            waiting = enrichment.apply_quotes(waiting, winners["provider"], "provider")
+        read, rejected = read_requested_pages(warehouse, waiting, captures, as_of, layout)
+        winners["page"] = quotes.winning_quotes(quotes.usable_page_quotes(read))
+        written = apply_winners(warehouse, winners)
     figures = warehouse.report(
         "enrich_from_pages",
-        checked=written.count,
+        rewritten=written.count,
         rejected=rejected,
         recent_pending=count_recent_pending(warehouse, as_of, layout),
     )
-    return Outcome(written.rows(), figures)
+    return Outcome(_formerly_waiting(warehouse, written), figures)
+
+
+def provider_winners(feed: DataFrame) -> DataFrame:
+    """Per ticker, the quote of the provider's feed that a waiting record takes."""
+    return quotes.winning_quotes(quotes.usable_provider_quotes(feed))
 
 
 def read_requested_pages(
-    warehouse: Warehouse, captures: DataFrame, as_of: date, layout: QuoteSettings
+    warehouse: Warehouse, waiting: DataFrame, captures: DataFrame, as_of: date, layout: QuoteSettings
 ) -> tuple[DataFrame, int]:
     """Read the pages of all recent pending symbols, and reject the missing and unusable ones.
 
     Returns what `read_quote_pages` gives, and the number of new rejects.
     """
-    waiting = warehouse.records.waiting()
     with scratch_tables(warehouse.spark) as store:
         requests = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
-        read = materialize(quotes.read_quote_pages(attach_pages(requests, captures), layout))
+        read_quotes = partial(quotes.read_quote_pages, layout=layout)
+        read = materialize(read_requested(requests, captures, read_quotes))
         unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
-        return read, warehouse.reject(quotes.page_quote_rejects(read).unionByName(unanswered))
+        rejects = quotes.page_quote_rejects(read).unionByName(unanswered)
+        return read, warehouse.reject(rejects, "quote")
 
 
 def apply_winners(
-    warehouse: Warehouse, winners: DataFrame, source: str, batch: Batch | None = None
+    warehouse: Warehouse, winners: Mapping[str, DataFrame], batch: Batch | None = None
 ) -> Written:
-    """Put each ticker's winning quote on its waiting records, in one commit."""
-    # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
+    """Put the winning quotes of each source in turn on the waiting records, in one commit.
+
+    If that changes no record, nothing is written. Otherwise all that waited get `quote_checked_at`.
+    """
+
+    def update(waiting: DataFrame) -> DataFrame:
+        market_data = F.struct(*quotes.FIGURES, "quote_source", "quote_seq")
+        updated = waiting.withColumn("before", market_data)
+        for source, quoted in winners.items():
+            # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
+            updated = enrichment.apply_quotes(updated, store(quoted), source)
+        if updated.where(market_data != F.col("before")).isEmpty():
+            return waiting.limit(0)
+        return updated.withColumn("quote_checked_at", F.localtimestamp())
+
     with scratch_tables(warehouse.spark) as store:
-        return warehouse.records.update_waiting(
-            lambda waiting: enrichment.apply_quotes(waiting, store(winners), source), batch
-        )
+        return warehouse.records.update_waiting(update, batch)
 
 
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:
@@ -112,9 +140,13 @@ def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSetting
     return filter_recent(pending, as_of, layout.recent_days).count()
 
 
+def _formerly_waiting(warehouse: Warehouse, update: Written) -> DataFrame:
+    return update.rows() if update.commit else warehouse.records.waiting()
+
+
 def _store_quotes(warehouse: Warehouse, read: DataFrame, job: str) -> Outcome:
     read = materialize(read)
-    with warehouse.rejecting(quotes.page_quote_rejects(read)) as rejected:
+    with warehouse.rejecting(quotes.page_quote_rejects(read), "quote") as rejected:
         valid = read.where(F.col("status") == "ok")
         written = warehouse.page_quotes.append_missing(valid, ["capture_id"])
     return Outcome(read, warehouse.report(job, appended=written.count, rejected=rejected.result()))

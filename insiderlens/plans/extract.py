@@ -37,9 +37,10 @@ def align_label_rows(
 
     The export also holds the rows of rejected filings, marked by their `problem`.
     """
-    aligned = labels.per_filing(label_rows, alignment.ALIGNMENTS[layout.alignment])
+    renamed = labels.with_usual_labels(label_rows, layout.labels)
+    aligned = labels.per_filing(renamed, alignment.ALIGNMENTS[layout.alignment])
     transactions = warehouse.publish_table("aligned_filings", aligned)
-    rejected = warehouse.reject(alignment.rejected_filings(transactions))
+    rejected = warehouse.reject(alignment.rejected_filings(transactions), "parse")
     figures = warehouse.report("align_label_rows", rejected=rejected)
     return Outcome(alignment.accepted(transactions), figures)
 

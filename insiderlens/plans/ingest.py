@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, filings, queue
-from insiderlens.operators.joins import join_salted
+from insiderlens.operators.joins import join_salted, without_keys
+from insiderlens.operators.pages import attach_pages
 from insiderlens.operators.records import LOAD, decide_loads
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
@@ -20,6 +21,8 @@ from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.database import DatabaseTable
 from insiderlens.sources.warehouse import Warehouse
 
+REJECT_STAGES = ("queue", "fetch", "parse", "write")
+
 
 def ingest(
     warehouse: Warehouse,
@@ -68,13 +71,12 @@ def load_lines(
     # Once Spark sees that these lists are short, it filters records and pages without a shuffle.
     with scratch_tables(warehouse.spark) as store:
         wanted = store(queue.dedupe_keep_first(entries, "url"))
-        missing = store(wanted.join(_stored_among(warehouse, wanted), "url", "left_anti"))
+        missing = store(wanted.join(stored_among(warehouse, wanted), "url", "left_anti"))
         transactions = materialize(filings.read_filings(missing, captures, settings.ingest))
 
     rejects = alignment.rejected_filings(transactions).unionByName(queue.malformed_lines(parsed))
-    with warehouse.rejecting(rejects) as rejected:
-        numbered = filings.assign_ids(alignment.accepted(transactions), _highest_id(warehouse))
-        records = filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())
+    with warehouse.rejecting(rejects, *REJECT_STAGES) as rejected:
+        records = new_records(warehouse, alignment.accepted(transactions), "first_line_no")
         written = warehouse.records.append(records)
     figures = warehouse.report("ingest", appended=written.count, rejected=rejected.result())
     return Outcome(written.rows(), figures)
@@ -87,7 +89,7 @@ def audit_queue(
     parsed = queue.parse_lines(lines, settings.queue_delimiter)
     with scratch_tables(warehouse.spark) as store:
         wanted = store(queue.dedupe_keep_first(parsed.where("valid"), "url"))
-        stored = store(_stored_among(warehouse, wanted))
+        stored = store(stored_among(warehouse, wanted))
         missing = wanted.join(stored, "url", "left_anti")
         transactions = filings.read_filings(missing, captures, settings.ingest)
         rejects = materialize(
@@ -97,7 +99,16 @@ def audit_queue(
                 alignment.rejected_filings(transactions),
             )
         )
-    return Outcome(rejects, warehouse.report("audit_queue", rejected=warehouse.reject(rejects)))
+    rejected = warehouse.reject(rejects, *REJECT_STAGES)
+    return Outcome(rejects, warehouse.report("audit_queue", rejected=rejected))
+
+
+def attach_queued_pages(warehouse: Warehouse, entries: DataFrame, captures: DataFrame) -> Outcome:
+    """Return every capture of the filings in the queue `entries`, and reject those without one."""
+    queued = entries.select("url").distinct()
+    uncaptured = as_rejects(without_keys(queued, captures, ["url"]), "fetch", "no_capture")
+    figures = warehouse.report("attach_pages", rejected=warehouse.reject(uncaptured, "fetch"))
+    return Outcome(attach_pages(queued, captures), figures)
 
 
 def load_history(warehouse: Warehouse, history: DataFrame) -> Outcome:
@@ -123,7 +134,7 @@ def load_database(warehouse: Warehouse, source: DatabaseTable) -> Outcome:
     return Outcome(written.rows(), warehouse.report("load_database", appended=written.count))
 
 
-def _stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+def stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     """The `wanted` addresses that the records hold, each once.
 
     For a short list Spark moves the semi-join below the `distinct`, so that hardly any records
@@ -132,7 +143,11 @@ def _stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     return warehouse.records.read().select("url").distinct().join(wanted, "url", "left_semi")
 
 
-def _highest_id(warehouse: Warehouse) -> int:
-    """Screened copies can outlive their records, so their ids are taken as well."""
-    ids = warehouse.records.read().select("id").union(warehouse.screened.read().select("id"))
-    return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+def new_records(warehouse: Warehouse, transactions: DataFrame, order: str) -> DataFrame:
+    """Transactions as records that are loaded now, with unused ids that rise with `order`.
+
+    Screened copies can outlive their records, so their ids are taken as well.
+    """
+    highest = max(warehouse.records.highest_id(), warehouse.screened.highest_id())
+    numbered = filings.assign_ids(transactions, highest, order)
+    return filings.project_records(numbered).withColumn("loaded_at", F.localtimestamp())

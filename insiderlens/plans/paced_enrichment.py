@@ -5,7 +5,7 @@ are parsed once, the passes run on a digest of the backlog, and the records tabl
 at the end.
 """
 
-from dataclasses import dataclass
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -19,19 +19,15 @@ from insiderlens.operators.records import filter_pending, is_recent
 from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_requested_pages
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import INT, LONG, TEXT, schema
-from insiderlens.scratch import materialize, scratch_tables
+from insiderlens.scratch import scratch_tables, shared_folder
 from insiderlens.session import small_table
 from insiderlens.settings import DEFAULTS, QuoteSettings
+from insiderlens.sources.files import Files
+from insiderlens.sources.tables import Table
 from insiderlens.sources.warehouse import Warehouse
 
-
-@dataclass(frozen=True)
-class _Pass:
-    """One request list. It holds at most as many `urls` as the request limit allows."""
-
-    number: int
-    pending_before: int
-    urls: frozenset[str]
+PASS = schema(round_no=INT, pending_before=LONG, requests=LONG, enriched_rows=LONG)
+_REQUEST = schema(round_no=INT, url=TEXT)
 
 
 def enrich_until_stable(
@@ -42,15 +38,15 @@ def enrich_until_stable(
     Returns one row per pass. Records that no page resolves can fill the request limit and end
     the passes early; `enrich_from_pages` has no such limit.
     """
-    read, rejected = read_requested_pages(warehouse, captures, as_of, layout)
+    spark, waiting = warehouse.spark, warehouse.records.waiting()
+    read, rejected = read_requested_pages(warehouse, waiting, captures, as_of, layout)
     answers = quotes.usable_page_quotes(read, "url")
-    with scratch_tables(warehouse.spark) as store:
-        backlog = store(_backlog_digest(warehouse.records.waiting(), as_of, layout))
+    with scratch_tables(spark) as store, Files(spark).staging(shared_folder(spark)) as folder:
+        requests = Table(spark, folder, _REQUEST)
         resolving = store(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
-        passes = _run_passes(backlog, resolving, layout.request_limit)
-        winners = store(_winners(answers, passes))
-        log = materialize(_log(passes, backlog, winners))
-        apply_winners(warehouse, winners, "page")
+        backlog = _backlog_digest(waiting, as_of, layout)
+        passes = _run_passes(backlog, resolving, requests, layout.request_limit)
+        apply_winners(warehouse, {"page": _winners(answers, requests.read())})
 
     figures = warehouse.report(
         "enrich_until_stable",
@@ -58,7 +54,7 @@ def enrich_until_stable(
         rejected=rejected,
         recent_pending=count_recent_pending(warehouse, as_of, layout),
     )
-    return Outcome(log, figures)
+    return Outcome(small_table(spark, passes, PASS), figures)
 
 
 def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> DataFrame:
@@ -84,51 +80,39 @@ def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> D
     return counts.unionByName(newest, allowMissingColumns=True)
 
 
-def _run_passes(backlog: DataFrame, resolving: DataFrame, limit: int) -> list[_Pass]:
-    """Form request lists until one leaves the recent pending count as it was.
+def _run_passes(backlog: DataFrame, resolving: DataFrame, requests: Table, limit: int) -> list[tuple]:
+    """Append lists to `requests` until one leaves the recent pending count as it was.
 
-    `resolving` tells which `ticker` gets a volume once a `url` is requested.
+    `resolving` tells which `ticker` gets a volume once a `url` is requested. Each pass stores what
+    remains of the backlog, and discards the edition before. Returns the counts of each `PASS`.
     """
-    passes, asked = [], set()
-    while True:
-        so_far = small_table(backlog.sparkSession, [(url,) for url in asked], schema(url=TEXT))
-        remaining = backlog.join(resolving.join(so_far, "url", "left_semi"), "ticker", "left_anti")
-        totals = Observation()
-        observed = remaining.observe(totals, F.sum("recent_rows").alias("pending"))
-        newest = observed.orderBy(F.desc("id")).limit(limit).select("url").collect()
-
-        pending = totals.get["pending"] or 0
-        if pending == (passes[-1].pending_before if passes else 0):
-            return passes
-        urls = frozenset(row.url for row in newest if row.url is not None)
-        passes.append(_Pass(len(passes) + 1, pending, urls))
-        asked |= urls
-
-
-def _winners(answers: DataFrame, passes: list[_Pass]) -> DataFrame:
-    """Per ticker, the quote that the passes leave on its records, and the pass that brought it."""
-    requests = small_table(
-        answers.sparkSession,
-        [(done.number, url) for done in passes for url in done.urls],
-        schema(round_no=INT, url=TEXT),
-    )
+    passes, pending_before = [], 0
+    with ExitStack() as edition:
+        backlog, pending, waiting = _store_backlog(backlog, edition)
+        while pending != pending_before:
+            number, pending_before, waiting_before = len(passes) + 1, pending, waiting
+            urls = backlog.orderBy(F.desc("id")).limit(limit).select("url").dropna().distinct()
+            listed = requests.append(urls.withColumn("round_no", F.lit(number)))
+            resolved = resolving.join(listed.rows(), "url", "left_semi")
+            with edition.pop_all():
+                remaining = backlog.join(resolved, "ticker", "left_anti")
+                backlog, pending, waiting = _store_backlog(remaining, edition)
+            passes.append((number, pending_before, listed.count, waiting_before - waiting))
+    return passes
+
+
+def _store_backlog(backlog: DataFrame, lifetime: ExitStack) -> tuple[DataFrame, int, int]:
+    """The stored digest, with its numbers of recent pending and of waiting records."""
+    store, totals = lifetime.enter_context(scratch_tables(backlog.sparkSession)), Observation()
+    sums = [F.sum(name).alias(name) for name in ("recent_rows", "waiting_rows")]
+    stored = store(backlog.observe(totals, *sums))
+    return stored, totals.get["recent_rows"] or 0, totals.get["waiting_rows"] or 0
+
+
+def _winners(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per ticker, the quote that the passes leave on its records."""
     # Of the passes that ask for a page, only the first and the last can decide a winner.
     ends = F.array(F.min("round_no"), F.max("round_no"))
     deciding = requests.groupBy("url").agg(ends.alias("ends"))
     applied = join_per_key(answers, deciding, ["url"]).withColumn("round_no", F.explode("ends"))
     return quotes.winning_quotes(applied, "round_no")
-
-
-def _log(passes: list[_Pass], backlog: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row per pass, with the number of records that its quotes gave a volume."""
-    counts = small_table(
-        backlog.sparkSession,
-        [(done.number, done.pending_before, len(done.urls)) for done in passes],
-        schema(round_no=INT, pending_before=LONG, requests=LONG),
-    )
-    gains = (
-        join_per_key(backlog, winners.where(quotes.has_volume()), ["ticker"])
-        .groupBy("round_no")
-        .agg(F.sum("waiting_rows").alias("enriched_rows"))
-    )
-    return counts.join(gains, "round_no", "left").fillna(0, "enriched_rows")

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 from insiderlens.operators import alignment, labels, queue, screening
 from insiderlens.plans.outcome import Outcome
-from insiderlens.reports import audits, clusters, feeds, insiders, market_data, replay, tuning
+from insiderlens.reports import (
+    audits,
+    clusters,
+    feeds,
+    insiders,
+    market_data,
+    replay,
+    returns,
+    tuning,
+)
 from insiderlens.settings import DEFAULTS, Settings, Thresholds
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.text_files import read_url_list
@@ -56,7 +65,12 @@ REPORTS: dict[str, Callable[[ReportData], DataFrame]] = {
     "summary_totals": lambda d: screening.summary_totals(d.screened),
     "distinct_owner_clusters": lambda d: insiders.distinct_owner_clusters(d.read("label_rows")),
     "insider_role_activity": lambda d: insiders.insider_role_activity(d.read("label_rows")),
-    "late_reported_trades": lambda d: insiders.late_reported_trades(d.read("label_rows")),
+    "late_reported_trades": lambda d: insiders.late_reported_trades(
+        d.read("label_rows"), d.read("market_holidays")
+    ),
+    "insider_track_record": lambda d: returns.insider_track_record(
+        d.records, d.read("trade_details"), d.read("daily_prices")
+    ),
     # The screen itself
     "screen_funnel": lambda d: tuning.screen_funnel(d.records, d.screened, d.limits),
     "threshold_sweep": lambda d: tuning.threshold_sweep(d.records),
@@ -68,6 +82,9 @@ REPORTS: dict[str, Callable[[ReportData], DataFrame]] = {
     "cluster_follow_through": lambda d: clusters.cluster_follow_through(
         d.records, d.read("provider_quotes"), d.as_of, limits=d.limits
     ),
+    "backtest_cluster_portfolio": lambda d: returns.backtest_cluster_portfolio(
+        d.records, d.read("daily_prices"), limits=d.limits
+    ),
     # Market data
     "enrichment_backlog": lambda d: market_data.enrichment_backlog(
         d.records, d.as_of, d.settings.quotes

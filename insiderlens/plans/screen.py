@@ -4,23 +4,20 @@ Admitted records leave the counts of later runs, so a lone third acquisition wai
 `rebuild_screen` gives the result that does not depend on when runs happened.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators import screening
-from insiderlens.operators.joins import flag_keys
+from insiderlens.operators.joins import with_keys
 from insiderlens.plans.outcome import Outcome
 from insiderlens.reports.audits import summary_status
 from insiderlens.schemas import STOCK_DAY
-from insiderlens.scratch import materialize
+from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Thresholds
 from insiderlens.sources.warehouse import Warehouse
 
-# One 64-bit hash is sent to the executors for each changed record.
-MAX_BROADCAST_CHANGES = 100_000
-
 
 @dataclass(frozen=True)
 class ScreenOutcome(Outcome):
@@ -43,10 +40,9 @@ def screen_clusters(
     """
     records, history = _tables_to_screen(warehouse, changed)
     undated = screening.undated_rejects(records if changed is None else changed)
-    with warehouse.rejecting(undated) as rejected:
-        passing = screening.screen(screening.unseen_rows(records, history), limits)
-        flagged = flag_keys(passing, warehouse.screened.read(), ["id"], "id_taken")
-        admitted = materialize(flagged.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
+    with warehouse.rejecting(undated, "screen") as rejected, scratch_tables(warehouse.spark) as store:
+        passing = screening.screen(store(unseen_candidates(records, history)), limits)
+        admitted = materialize(passing.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
 
     # The screened table goes last: until it is written, a rerun admits the same records again
     # and so completes whatever is missing.
@@ -59,6 +55,29 @@ def screen_clusters(
     return ScreenOutcome(admitted, figures, keys.rows())
 
 
+def screen_since_last_run(
+    warehouse: Warehouse, limits: Thresholds = DEFAULTS.thresholds, run_label: str | None = None
+) -> ScreenOutcome:
+    """`screen_clusters` on the records written since this job last finished.
+
+    The first run screens everything, and so does one with other thresholds than the run before.
+    """
+    last_run = warehouse.recall("screen_progress")
+    this_run = {"commit": warehouse.records.last_commit(), "limits": asdict(limits)}
+    resumes = last_run.get("limits") == this_run["limits"]
+    changed = warehouse.records.read(after=last_run["commit"]) if resumes else None
+    outcome = screen_clusters(warehouse, limits, changed, run_label)
+    if this_run != last_run:
+        warehouse.remember("screen_progress", this_run)
+    return outcome
+
+
+def unseen_candidates(records: DataFrame, screened: DataFrame) -> DataFrame:
+    """The candidates that are not yet admitted in their current form, with `id_taken`."""
+    flagged = screening.with_screened_flag(screening.candidates(records), screened)
+    return flagged.where(~F.col("screened")).drop("screened")
+
+
 def rebuild_screen(warehouse: Warehouse, limits: Thresholds = DEFAULTS.thresholds) -> Outcome:
     """Replace the screened and summary tables by a screen of all history as one batch."""
     written = warehouse.screened.replace(screening.screen(warehouse.records.read(), limits))
@@ -76,9 +95,9 @@ def repair_summary(warehouse: Warehouse) -> Outcome:
 
 
 def _tables_to_screen(warehouse: Warehouse, changed: DataFrame | None) -> list[DataFrame]:
-    """The records and the screened rows, narrowed to the days and stocks that `changed`.
+    """The records and the screened rows of the days and stocks that `changed`.
 
-    Narrowing only saves work, so after a large change all stocks of those days are screened.
+    Of the other screened rows only the ids are read, since a stale copy can hold any date.
     """
     tables = (warehouse.records, warehouse.screened)
     if changed is None:
@@ -86,11 +105,7 @@ def _tables_to_screen(warehouse: Warehouse, changed: DataFrame | None) -> list[D
 
     touched = screening.candidates(changed)
     # The calendar bounds the list of dates. As literals, they let Spark skip whole files.
-    dates, changes = touched.agg(F.collect_set("date"), F.count("*")).first()
-    dated = [table.read(dates) for table in tables]
-    if changes > MAX_BROADCAST_CHANGES:
-        return dated
-
-    stock_day = F.xxhash64(*STOCK_DAY)
-    hashes = F.broadcast(touched.select(stock_day.alias("touched")))
-    return [rows.join(hashes, stock_day == F.col("touched"), "left_semi") for rows in dated]
+    dates = touched.agg(F.collect_set("date")).first()[0]
+    records, copies = (with_keys(table.read(dates), touched, STOCK_DAY) for table in tables)
+    ids = warehouse.screened.read().select("id")
+    return [records, copies.unionByName(ids, allowMissingColumns=True)]

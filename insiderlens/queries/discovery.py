@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from insiderlens.functions import text
-from insiderlens.operators import listings, pages, queue
+from insiderlens.operators import listings, queue
 from insiderlens.plans import exports
 from insiderlens.plans.discover import discover
+from insiderlens.plans.ingest import attach_queued_pages
 from insiderlens.queries.trial import SNAPSHOT_DAY, restore_feeds, trial_warehouse
 from insiderlens.reports import feeds
 from insiderlens.sources import text_files
@@ -78,10 +79,12 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every capture of a queued filing."""
-    queued = _entries(spark, data_dir).select("url").distinct()
-    captures = pages.attach_pages(queued, Inputs(spark, data_dir).read("filing_captures"))
-    return captures.select("url", "capture_id", "attempt", "html")
+    """Every capture of a queued filing. One without any is rejected, and has a row of nulls."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, captures = trial_warehouse(inputs), inputs.read("filing_captures")
+    attached = attach_queued_pages(warehouse, _entries(spark, data_dir), captures).rows
+    found = attached.select("url", "capture_id", "attempt", "html")
+    return found.unionByName(warehouse.rejects.read().select("url"), allowMissingColumns=True)
 
 
 def requeue_missed_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ FROM {QUEUE_ENTRIES} GROUP BY date, url
 """
 
 ATTACH_PAGES = f"""
-SELECT url, capture_id, attempt, html FROM filing_captures
-WHERE url IN (SELECT url FROM {QUEUE_ENTRIES})
+SELECT url, capture_id, attempt, html
+FROM (SELECT DISTINCT url FROM {QUEUE_ENTRIES}) LEFT JOIN filing_captures USING (url)
 """
 
 REQUEUE_MISSED_FILINGS = f"""

@@ -1,18 +1,19 @@
 """Quotes, the enrichment of records with them, and the reports on market data."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from insiderlens.operators import enrichment, records
 from insiderlens.operators.quotes import FIGURES
-from insiderlens.plans import daily, enrich, exports, paced_enrichment
+from insiderlens.plans import daily, enrich, exports, paced_enrichment, quote_cycle
 from insiderlens.queries.trial import SEEDS, SNAPSHOT_DAY, trial_warehouse
 from insiderlens.reports import market_data
 from insiderlens.schemas import RECORD
 from insiderlens.settings import DEFAULTS
 from insiderlens.sources import text_files
 from insiderlens.sources.inputs import Inputs
+from insiderlens.sources.warehouse import Warehouse
 
 QUOTE_COLUMNS = ["capture_id", "status", "symbol", *FIGURES]
 
@@ -98,6 +99,17 @@ def enrich_until_stable(
     return paced_enrichment.enrich_until_stable(warehouse, captures, as_of).rows
 
 
+def scheduled_quote_cycle(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
+    """Enrich every twelve hours from the day before to the end of `day`; return all request lists."""
+    inputs, midnight = Inputs(spark, data_dir), datetime.combine(day, time())
+    paths = trial_warehouse(inputs).paths
+    times = [midnight + timedelta(hours=hours) for hours in range(-24, 25, 12)]
+    for run_at in times:
+        warehouse = Warehouse(spark, paths)
+        quote_cycle.run_quote_cycle(warehouse, inputs, run_at, take_all=run_at == times[-1])
+    return quote_cycle.request_history(warehouse)
+
+
 def enrich_and_screen(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Enrich from both sources and screen; return the new screened rows with their source."""
     inputs = Inputs(spark, data_dir)

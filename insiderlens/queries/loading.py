@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import day_of, moment_literal
-from insiderlens.operators.queue import ALL_DATES
+from insiderlens.operators.queue import ALL_DATES, union_batches
 from insiderlens.operators.records import filter_enriched
-from insiderlens.plans import daily, exports, ingest
+from insiderlens.plans import daily, exports, ingest, reprocess, row_tables
 from insiderlens.queries.trial import (
     SEEDS,
     SNAPSHOT_DAY,
@@ -18,6 +18,7 @@ from insiderlens.queries.trial import (
     trial_warehouse,
 )
 from insiderlens.schemas import RECORD, SHARES, TOTAL
+from insiderlens.settings import DEFAULTS
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
 
@@ -83,6 +84,25 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.audit_queue(trial_warehouse(inputs, "records"), lines, captures).rows
 
 
+def ingest_configured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all queued filings into the row tables of the settings, and return those tables."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, parts = trial_warehouse(inputs), []
+    row_tables.ingest_row_tables(warehouse, *map(inputs.read, ("queue_lines", "filing_captures")))
+    for name, layout in DEFAULTS.row_tables.items():
+        fields = F.array(*layout.scalars, *layout.lists).alias("fields")
+        rows = row_tables.row_table(warehouse, name, layout).read()
+        parts.append(rows.select(F.lit(name).alias("layout"), "url", "row_pos", fields))
+    return union_batches(*parts)
+
+
+def reprocess_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored filings from their newest loaded page, and tell what became of each."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, "records", "screened")
+    return reprocess.reprocess_filings(warehouse, inputs.read("filing_captures")).rows
+
+
 def daily_run(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run all four stages for one day, and return the summary keys of what was admitted."""
     inputs = Inputs(spark, data_dir)
@@ -108,9 +128,11 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id, date and symbol of the waiting records; filter and columns reach the scan."""
-    warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
-    return warehouse.records.waiting().select("id", "date", "symbol")
+    """Commit all records and scan those that wait; the filter and the columns reach the files."""
+    inputs = Inputs(spark, data_dir)
+    records = trial_warehouse(inputs).records
+    records.append(inputs.read("trade_records"))
+    return records.waiting().select("id", "date", "symbol")
 
 
 def order_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ class Replay:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._inbox)
 
+    def delivered(self) -> DataFrame:
+        """The rows delivered so far."""
+        return self._spark.read.schema(self._schema).parquet(self._inbox, recursiveFileLookup=True)
+
     def deliver(self) -> bool:
         """Deliver the next slice, all its files at once. False if none is left."""
         if not self._held:

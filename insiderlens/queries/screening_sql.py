@@ -135,29 +135,30 @@ SELECT id, date, symbol, seq AS quote_seq, market_cap, average_volume
 FROM {admitted(_WITH_QUOTE_OF_THE_DAY)}
 """
 
-_CAP_ON = f"""(
-    SELECT market_cap FROM {USABLE_QUOTES}
-    WHERE ticker = upper(c.symbol) AND average_volume <> 0 AND quoted_at::DATE <= {{day}}
-    ORDER BY quoted_at DESC, seq DESC LIMIT 1
-)"""
-
 CLUSTER_FOLLOW_THROUGH = f"""
-SELECT *, cap_after::DOUBLE / cap_before - 1 AS growth
-FROM (
-    SELECT *, {_CAP_ON.format(day="c.date")} AS cap_before,
-        {_CAP_ON.format(day="c.date + 30")} AS cap_after
-    FROM (
-        SELECT date, symbol, count(*) AS admitted_rows FROM {admitted("trade_records")}
-        WHERE date + 30 <= DATE '2024-01-30' GROUP BY ALL
-    ) c
+WITH clusters AS (
+    SELECT date, symbol, upper(symbol) AS ticker, count(*) AS admitted_rows
+    FROM {admitted("trade_records")} WHERE date + 30 <= DATE '2024-01-30' GROUP BY ALL
+), caps AS (
+    SELECT date, ticker,
+        last(market_cap ORDER BY quoted_at, seq) FILTER (quoted_at::DATE <= date) AS cap_before,
+        last(market_cap ORDER BY quoted_at, seq) FILTER (quoted_at::DATE > date) AS cap_after,
+        cap_after::DOUBLE / cap_before - 1 AS growth
+    FROM (SELECT DISTINCT date FROM clusters)
+    JOIN {USABLE_QUOTES} ON average_volume <> 0 AND quoted_at::DATE <= date + 30
+    GROUP BY date, ticker HAVING cap_before > 0
+), peers AS (
+    SELECT date, avg(growth) AS peer_growth
+    FROM caps ANTI JOIN clusters USING (date, ticker) GROUP BY date
 )
-WHERE cap_before > 0
+SELECT date, symbol, admitted_rows, cap_before, cap_after, growth, peer_growth
+FROM clusters JOIN caps USING (date, ticker) LEFT JOIN peers USING (date)
 """
 
 OPEN_MARKET_CLUSTERS = f"""
 SELECT date, symbol, count(DISTINCT url) AS filings, sum(number_of_shares) AS shares_bought,
     sum(number_of_shares)::VARCHAR::DOUBLE / max(average_volume) AS volume_share
-FROM {admitted("trade_records")}
+FROM {admitted(FIRST_LOADS)}
 WHERE acquired_or_disposed = 'A' AND common_stock_or_derivative = 'Non_Derivative_Transaction'
     AND transaction_share_price > 0 AND number_of_shares > 0
 GROUP BY date, symbol HAVING filings >= 2

@@ -14,6 +14,7 @@ from insiderlens.functions.dates import epoch_micros
 from insiderlens.operators.quotes import FIGURES
 from insiderlens.operators.screening import CODE_GROUP, summary_totals
 from insiderlens.queries.loading import LOADED_COLUMNS
+from insiderlens.queries.replay import Replay, play
 from insiderlens.queries.trial import (
     SEEDS,
     SNAPSHOT_DAY,
@@ -24,8 +25,7 @@ from insiderlens.queries.trial import (
 from insiderlens.settings import Schedule
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
-from insiderlens.streaming import fetch_delay, monitors, queue, records, stages
-from insiderlens.streaming.replay import Replay, play
+from insiderlens.streaming import awaited, fetch_delay, monitors, queue, records, stages
 from insiderlens.streaming.runner import AT_ONCE
 
 
@@ -67,7 +67,6 @@ def stream_dedupe_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse, lines = trial_warehouse(inputs), _replay_queue(inputs)
     play(queue.dedupe_queue(warehouse, lines.stream(), every=AT_ONCE), lines)
-    queue.keep_off_date_lines(warehouse, lines.stream()).awaitTermination()
     return queue.daily_filings(warehouse).read()
 
 
@@ -79,6 +78,18 @@ def stream_ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.records.read().where(F.isnotnull("txn_pos")).select(*LOADED_COLUMNS)
 
 
+def stream_await_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each queued filing once its page is ready or its attempts are used up; list the others."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, lines = trial_warehouse(inputs, "records"), _replay_queue(inputs)
+    captures = Replay.in_order(inputs.read("filing_captures"), F.col("capture_id"))
+    query = awaited.await_pages(
+        warehouse, lines.stream(), captures.stream(), captures.delivered, every=AT_ONCE
+    )
+    play(query, lines, captures)
+    return awaited.filing_states(warehouse)
+
+
 def stream_fetch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each queued filing waited for a capture, and whether that took over an hour."""
     inputs = Inputs(spark, data_dir)

@@ -18,7 +18,7 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The section in which each label row stands."""
-    return resolve_labels(spark, data_dir).select("url", "pos", "section")
+    return labels.carry_section(_label_rows(spark, data_dir))
 
 
 def tag_with_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,9 @@ def insider_role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_reported_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings that were signed more than two weekdays after their first trade."""
-    return insiders.late_reported_trades(_label_rows(spark, data_dir))
+    """Filings that were signed more than two business days after their first trade."""
+    holidays = Inputs(spark, data_dir).read("market_holidays")
+    return insiders.late_reported_trades(_label_rows(spark, data_dir), holidays)
 
 
 def reformat_date(spark: SparkSession, data_dir: str) -> DataFrame:

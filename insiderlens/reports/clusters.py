@@ -8,11 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from insiderlens.functions.dates import day_of
 from insiderlens.functions.numbers import product_sum_as_double, sum_if, sum_of_products
 from insiderlens.functions.symbols import ticker
 from insiderlens.operators import quotes, screening
-from insiderlens.operators.joins import join_salted
+from insiderlens.operators.joins import join_per_key, join_salted, with_keys, without_keys
+from insiderlens.operators.records import with_reload_flag
 from insiderlens.schemas import CODE, PRICE, SECTION, SHARES, STOCK_DAY, STOCK_SECTION, TOTAL
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, Thresholds
 
 
@@ -45,11 +48,13 @@ def top_clusters_per_day(
 def open_market_clusters(records: DataFrame, limits: Thresholds = DEFAULTS.thresholds) -> DataFrame:
     """Clusters in which several filings paid for stock, unlike grants and option exercises.
 
-    `volume_share` sets the shares bought against the stock's average daily volume.
+    `volume_share` sets the shares bought against the stock's average daily volume. A filing that
+    was loaded more than once counts with its first load only.
     """
+    first_loads = with_reload_flag(records).where(~F.col("reloaded"))
     paid = (F.col(CODE) == "A") & (F.col(PRICE) > 0) & (F.col(SHARES) > 0)
     return (
-        screening.screen(records, limits)
+        screening.screen(first_loads, limits)
         .where(paid & (F.col(SECTION) == STOCK_SECTION))
         .groupBy(*STOCK_DAY)
         .agg(
@@ -160,24 +165,41 @@ def cluster_follow_through(
 ) -> DataFrame:
     """How the market cap moved in the days after each cluster, to see whether the signal works.
 
-    Compares the provider's quote of the cluster's day with that at the end of the horizon.
-    Clusters whose horizon has not passed, or that had no quote yet, are left out.
+    Compares the provider's quote of the cluster's day with its last within the horizon; `growth` is
+    null if there is no later one. `peer_growth` is the mean over the stocks without a cluster that
+    day. Clusters whose horizon has not passed, or that had no quote yet, are left out.
     """
-
-    def cap_after(days: int) -> Column:
-        return F.max(F.when(F.col("days_after") == days, F.col("market_cap")))
-
-    settled = F.col("date") <= as_of - timedelta(days=horizon_days)
-    moments = (
-        screening.stock_days(records.where(settled), limits)
-        .where(F.col("admitted_rows") > 0)
-        .withColumn("days_after", F.explode(F.lit([0, horizon_days])))
-        .withColumns({"ticker": ticker(), "date": F.date_add("date", "days_after")})
-    )
+    usable, day = quotes.usable_provider_quotes(feed), ["ticker", "date"]
+    settled = records.where(F.col("date") <= as_of - timedelta(days=horizon_days))
+    clusters = screening.stock_days(settled, limits).where(F.col("admitted_rows") > 0)
+    clusters = materialize(clusters.withColumn("ticker", ticker()))
+
+    # Only a day that a quote follows within the horizon can have a growth.
+    lead_up = F.sequence(F.date_sub("date", horizon_days), F.date_sub("date", 1))
+    quoted_days = usable.select("ticker", day_of("quoted_at").alias("date")).distinct()
+    measurable = quoted_days.withColumn("date", F.explode(lead_up)).distinct()
+    peers = without_keys(with_keys(measurable, clusters, ["date"]), clusters, day)
+    peer_growth = _cap_growth(peers, usable, horizon_days).groupBy("date").agg(F.avg("growth"))
+
+    growth = _cap_growth(clusters.select(*day).distinct(), usable, horizon_days)
+    compared = join_per_key(growth, peer_growth.toDF("date", "peer_growth"), ["date"], "left")
+    figures = ("admitted_rows", "cap_before", "cap_after", "growth", "peer_growth")
+    return clusters.join(compared, day).select(*STOCK_DAY, *figures)
+
+
+def _cap_growth(days: DataFrame, usable: DataFrame, horizon_days: int) -> DataFrame:
+    """`cap_before`, `cap_after` and `growth` for each (ticker, date) that has a positive cap."""
+    start, cap = F.col("start"), F.col("market_cap")
+    ends = F.explode(F.array("date", F.date_add("date", horizon_days)))
+    moments = days.select("ticker", F.col("date").alias("start"), ends.alias("date"))
     return (
-        quotes.with_quote_as_of(moments, quotes.usable_provider_quotes(feed))
-        .groupBy(F.date_sub("date", "days_after").alias("date"), "symbol", "admitted_rows")
-        .agg(cap_after(0).alias("cap_before"), cap_after(horizon_days).alias("cap_after"))
+        quotes.with_quote_as_of(moments, usable)
+        .groupBy("ticker", "start")
+        .agg(
+            F.max(F.when(F.col("date") == start, cap)).alias("cap_before"),
+            F.max(F.when(day_of("quoted_at") > start, cap)).alias("cap_after"),
+        )
+        .withColumnRenamed("start", "date")
         .where(F.col("cap_before") > 0)
         .withColumn("growth", F.col("cap_after") / F.col("cap_before") - 1)
     )

@@ -35,8 +35,10 @@ def insider_role_activity(label_rows: DataFrame) -> DataFrame:
     )
 
 
-def late_reported_trades(label_rows: DataFrame, allowed_weekdays: int = 2) -> DataFrame:
-    """Filings signed more than `allowed_weekdays` after their first trade.
+def late_reported_trades(
+    label_rows: DataFrame, holidays: DataFrame, allowed_days: int = 2
+) -> DataFrame:
+    """Filings signed more than `allowed_days` business days after their first trade.
 
     The screen groups by the day of publication, so such a filing puts old trades into a cluster.
     """
@@ -52,10 +54,16 @@ def late_reported_trades(label_rows: DataFrame, allowed_weekdays: int = 2) -> Da
             )
         )
 
+    # The calendar bounds the list of days on which the market is closed.
+    closed = holidays.where(F.weekday("day") < 5).agg(F.collect_set("day")).scalar()
+    start, end = F.col("traded_on"), F.col("signed_on")
+    skipped = F.size(F.filter("closed", lambda day: (day > start) & (day <= end)))
     return (
         labels.per_filing(label_rows, trade_and_signature)
-        .withColumn("weekdays", weekdays_between(F.col("traded_on"), F.col("signed_on")))
-        .where(F.col("weekdays") > allowed_weekdays)
+        .withColumn("closed", closed)
+        .withColumn("business_days", weekdays_between(start, end) - skipped)
+        .where(F.col("business_days") > allowed_days)
+        .drop("closed")
     )
 
 

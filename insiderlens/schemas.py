@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 AMOUNT = DecimalType(20, 4)
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -91,12 +92,15 @@ INPUTS = {
         pattern=TEXT,
         href=TEXT,
         value=TEXT,
-        as_list=BooleanType(),
+        as_list=BOOLEAN,
         delimiter=TEXT,
         indexes=ArrayType(INT),
         join_char=TEXT,
         remove_chars=ArrayType(TEXT),
         remove_string=TEXT,
     ),
+    "trade_details": schema(id=LONG, owner_id=LONG, trade_date=DATE),
+    "daily_prices": schema(seq=LONG, symbol=TEXT, day=DATE, close=AMOUNT, shares_outstanding=LONG),
+    "market_holidays": schema(holiday_id=LONG, day=DATE, name=TEXT),
     "pages": schema(page_id=LONG, url=TEXT, html=TEXT),
 }

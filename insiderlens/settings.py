@@ -56,6 +56,47 @@ class DiscoverySettings:
     max_attempts: int = 15
 
 
+@dataclass(frozen=True)
+class RecordLabels:
+    """The labels under which the filing pages print the fields of a record."""
+
+    symbol: str = "Issuer Trading Symbol"
+    shares: str = "Transaction Shares"
+    price: str = "Transaction Price Per Share"
+    code: str = "Transaction Acquired Disposed Code"
+    owned: str = "Shares Owned Following Transaction"
+
+
+@dataclass(frozen=True)
+class RowTable:
+    """A table of your own that filings fill. Both mappings give the label for each column.
+
+    There is one row per value of the first of the `lists`; the `scalars` repeat on each row.
+    """
+
+    scalars: Mapping[str, str] = field(default_factory=dict)
+    lists: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        names = [name.lower() for name in ("url", "row_pos", *self.scalars, *self.lists)]
+        if not self.lists or len(set(names)) < len(names) or not all(map(str.isidentifier, names)):
+            raise ValueError(f"a row table needs a list, and plain, distinct names, not {names}")
+
+
+def _default_row_tables() -> dict[str, RowTable]:
+    usual = RecordLabels()
+    return {
+        "trades": RowTable(
+            scalars={"symbol": usual.symbol, "owner_ids": "Owner Id"},
+            lists={"shares": usual.shares, "trade_date": "Transaction Date", "price": usual.price},
+        ),
+        "owners": RowTable(
+            scalars={"issuer": "Issuer Name"},
+            lists={"owner_id": "Owner Id", "owner_name": "Owner Name", "role": "Owner Role"},
+        ),
+    }
+
+
 @dataclass(frozen=True)
 class IngestSettings:
     """Layout of the filing pages. `alignment` is `position` or `block`."""
@@ -63,6 +104,7 @@ class IngestSettings:
     published: Selector = Selector("abbr", "class", "published")
     row: Selector = Selector("div", "class", "divTr")
     cell: Selector = Selector("div", "class", "divTd")
+    labels: RecordLabels = RecordLabels()
     max_attempts: int = 20
     alignment: str = "position"
 
@@ -126,6 +168,7 @@ class DatabaseSettings:
 
     url: str = ""
     table: str = "records"
+    max_connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
@@ -151,6 +194,7 @@ class Settings:
     paths: Paths = field(default_factory=Paths)
     discovery: DiscoverySettings = DiscoverySettings()
     ingest: IngestSettings = IngestSettings()
+    row_tables: Mapping[str, RowTable] = field(default_factory=_default_row_tables)
     quotes: QuoteSettings = QuoteSettings()
     thresholds: Thresholds = Thresholds()
     schedule: Schedule = Schedule()
@@ -191,6 +235,8 @@ def _overlay(current: Any, given: Any, name: str = "settings") -> Any:
     expected = dict if is_dataclass(current) else _TOML_TYPES.get(type(current), type(current))
     if not isinstance(given, expected):
         raise ValueError(f"{name} cannot be {given!r}")
+    if name == "settings.row_tables":
+        return {table: _row_table(parts, f"{name}.{table}") for table, parts in given.items()}
     if not is_dataclass(current):
         return type(current)(given)
     if unknown := set(given) - {known.name for known in fields(current)}:
@@ -199,3 +245,10 @@ def _overlay(current: Any, given: Any, name: str = "settings") -> Any:
         key: _overlay(getattr(current, key), value, f"{name}.{key}") for key, value in given.items()
     }
     return replace(current, **changes)
+
+
+def _row_table(given: Any, name: str) -> RowTable:
+    try:
+        return RowTable(**{part: dict(labels) for part, labels in dict(given).items()})
+    except TypeError as error:
+        raise ValueError(f"{name} takes only the tables `scalars` and `lists`") from error

@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from insiderlens.schemas import INPUTS
 from insiderlens.sources.files import Files
 
-# A stream works off a long backlog in pieces, so that a stop loses only one piece of work.
-MAX_FILES_PER_BATCH = 10_000
-
 
 class Inputs:
     """A folder with one Parquet file or folder `<table>.parquet` for each table in `INPUTS`."""
@@ -31,7 +28,6 @@ class Inputs:
         if not files.exists(path):
             raise FileNotFoundError(path)
         reader = self.spark.readStream.schema(INPUTS[table])
-        reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         if files.is_folder(path):
             return reader.option("recursiveFileLookup", True).parquet(path)
         # A file source accepts a single file only in the form of a glob pattern.

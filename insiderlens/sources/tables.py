@@ -9,11 +9,10 @@ which of the earlier commits still count.
 import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +20,13 @@ from insiderlens.functions.dates import is_any_date, month_start
 from insiderlens.operators.joins import without_keys
 from insiderlens.operators.queue import union_batches
 from insiderlens.operators.records import is_waiting
-from insiderlens.schemas import DATE, LONG, schema
+from insiderlens.schemas import BOOLEAN, DATE, LONG, schema
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
 from insiderlens.sources.writing import conform, write_counted
 
 _SEED_COMMIT = 0
+_HIGHEST_ID = "greatest(max(id), 0) AS id"
 
 # Most rows of a write have one of the last two dates, which would leave the work to two tasks.
 _WRITERS_PER_DATE = 8
@@ -42,29 +42,18 @@ class Batch:
 
 @dataclass(frozen=True)
 class _State:
-    """Commits `first` to `last` make up the table.
+    """Commits `first` to `last` make up the table, their waiting records from `waiting_from` on.
 
-    Records that wait for market data count only from commit `waiting_from` on. `batches` has the
-    number and the commit of each stream's latest micro-batch.
+    `batches` has the number and the commit of each stream's latest micro-batch.
     """
 
     seed: str | None
     first: int = _SEED_COMMIT
     last: int = _SEED_COMMIT
     waiting_from: int = _SEED_COMMIT
+    highest_id: int | None = None
     batches: dict[str, tuple[int, int]] = field(default_factory=dict)
 
-    def after_commit(self, batch: Batch | None, starts_over: bool, waiting_from: int) -> Self:
-        """The state once one more commit is added."""
-        commit = self.last + 1
-        return replace(
-            self,
-            first=commit if starts_over else self.first,
-            last=commit,
-            waiting_from=max(self.waiting_from, waiting_from),
-            batches=self.batches | ({batch.stream: (batch.number, commit)} if batch else {}),
-        )
-
 
 @dataclass(frozen=True)
 class Written:
@@ -83,39 +72,21 @@ class Written:
 
 
 class Table:
-    """A stored table with a declared schema.
+    """A stored table. `seed` names Parquet data that it starts from, and that is never written."""
 
-    A table of records, which have an `id` and a `date`, can be partitioned `by_month`.
-    `seed` names existing Parquet data that the table starts from. It is read, never written.
-    """
+    partitions = schema()
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        seed: str | None = None,
-        by_month: bool = False,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = columns
-        self._seed = seed
-        self._by_month = by_month
-        self._files = Files(spark)
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The table as it is now, or only its rows of `dates`. Later writes do not affect it."""
-        rows = self._current_rows(self._state())
-        if dates is not None:
-            rows = rows.where(is_any_date("date", dates))
-            if self._by_month:
-                rows = rows.where(is_any_date("month", set(map(month_start, dates))))
-        return rows.select(*self.schema.names)
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, seed: str | None = None):
+        self.spark, self.path, self.schema = spark, path, columns
+        self._seed, self._files = seed, Files(spark)
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not affect it."""
+        return self._current_rows(self._state()).select(*self.schema.names)
 
     def read_commit(self, commit: int | None) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([commit] if commit else []).select(*self.schema.names)
+        return self._scan([self._folder(commit)] if commit else []).select(*self.schema.names)
 
     def changes(self) -> DataFrame:
         """A stream of the rows written by every past and future commit."""
@@ -139,6 +110,10 @@ class Table:
         """Rewrite the table as a single commit. No other job may write meanwhile."""
         return self.replace(self.read())
 
+    def last_commit(self) -> int:
+        """The number of the latest commit."""
+        return self._state().last
+
     def superseded_folders(self) -> list[str]:
         """The commits that no new reader opens, for a retention policy to expire."""
         return [self._folder(commit) for commit in range(_SEED_COMMIT + 1, self._state().first)]
@@ -152,23 +127,28 @@ class Table:
             return _State(self._seed)
         return _State(**json.loads(self._files.read_text(f"{newest}/_state.json")))
 
-    def _current_rows(self, state: _State) -> DataFrame:
-        return self._scan(range(state.first, state.last + 1), state.seed)
-
-    def _scan(self, commits: Sequence[int], seed: str | None = None) -> DataFrame:
-        """The rows of some commits, with the partition columns."""
-        partitions = {"commit": LONG, "month": DATE} if self._by_month else {"commit": LONG}
-        columns, parts = schema(self.schema, **partitions), []
-        if seed and _SEED_COMMIT in commits:
-            seeded = self._with_month(self.spark.read.schema(self.schema).parquet(seed))
+    def _current_rows(self, state: _State, first: int = _SEED_COMMIT) -> DataFrame:
+        commits = range(max(first, state.first), state.last + 1)
+        older = [f"{self._folder(n)}/waiting=false" for n in commits if n < state.waiting_from]
+        newer = [self._folder(n) for n in commits if n >= max(state.waiting_from, 1)]
+        seed = state.seed if _SEED_COMMIT in commits else None
+        return self._scan([*filter(self._files.exists, older), *newer], seed, state.waiting_from > 0)
+
+    def _scan(self, folders: list[str], seed: str | None = None, settled: bool = False) -> DataFrame:
+        """The rows of some folders and of a seed, perhaps only its `settled` ones, and partitions."""
+        columns, parts = schema(self.schema, self.partitions, commit=LONG), []
+        if seed:
+            seeded = self._partitioned(self.spark.read.schema(self.schema).parquet(seed))
+            seeded = seeded.where(~is_waiting()) if settled else seeded
             parts.append(seeded.withColumn("commit", F.lit(_SEED_COMMIT)))
-        if folders := [self._folder(commit) for commit in commits if commit != _SEED_COMMIT]:
+        if folders:
             reader = self.spark.read.schema(columns).option("basePath", self.path)
             parts.append(reader.parquet(*folders))
         return union_batches(*parts) if parts else small_table(self.spark, [], columns)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.trunc("date", "month")) if self._by_month else rows
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        values = {"waiting": is_waiting(), "month": F.trunc("date", "month")}
+        return rows.withColumns({name: values[name] for name in self.partitions.names})
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, starts_over: bool = False, waiting_from: int = 0
@@ -178,59 +158,76 @@ class Table:
             if number >= batch.number:
                 return Written(self, commit)
         with self._files.staging(self.path) as staged:
-            count = self._write_files(conform(rows, self.schema), staged)
+            count, highest_id = self._write_files(conform(rows, self.schema), staged)
             if count == 0 and not starts_over:
                 return Written(self)
             # If another job takes the commit number first, try again on top of its commit.
             while True:
-                state = self._state().after_commit(batch, starts_over, waiting_from)
+                old = self._state()
+                commit = old.last + 1
+                state = _State(
+                    seed=old.seed,
+                    first=commit if starts_over else old.first,
+                    last=commit,
+                    waiting_from=max(old.waiting_from, waiting_from),
+                    highest_id=max(old.highest_id or 0, highest_id),
+                    batches=old.batches | ({batch.stream: (batch.number, commit)} if batch else {}),
+                )
                 self._files.write_text(f"{staged}/_state.json", json.dumps(asdict(state)))
                 with suppress(FileExistsError):
-                    self._files.move(staged, self._folder(state.last))
-                    return Written(self, state.last, count)
+                    self._files.move(staged, self._folder(commit))
+                    return Written(self, commit, count)
 
-    def _write_files(self, rows: DataFrame, folder: str) -> int:
-        if not self._by_month:
-            return write_counted(rows, lambda counted: counted.write.parquet(folder))
-        # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
-        # sort lets readers skip row groups by date.
-        clustered = (
-            self._with_month(rows)
-            .withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
-            .hint("rebalance", "date", "writer")
-            .drop("writer")
-            .sortWithinPartitions("month", "date")
-        )
-        return write_counted(
-            clustered, lambda counted: counted.write.partitionBy("month").parquet(folder)
-        )
+    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
+        return write_counted(rows, lambda counted: counted.write.parquet(folder)), 0
 
 
 class RecordsTable(Table):
-    """The records. Only rows that wait for market data ever change.
+    """Records by month. A commit keeps those that wait for market data in a folder of their own.
 
-    An update therefore rewrites just those rows, and costs as much as the backlog rather than
-    the history. It may run beside an append, whose rows it leaves for the next update.
+    The others are only ever appended. An update writes a new edition of the waiting ones, and
+    readers skip the earlier editions. It may run beside an append, whose rows it leaves alone.
     """
 
+    partitions = schema(waiting=BOOLEAN, month=DATE)
+
+    def read(self, dates: Collection[date] | None = None, after: int = -1) -> DataFrame:
+        """The records as they are now; optionally only those of `dates`, or `after` a commit."""
+        rows = self._current_rows(self._state(), after + 1)
+        if dates is not None:
+            months = set(map(month_start, dates))
+            rows = rows.where(is_any_date("date", dates) & is_any_date("month", months))
+        return rows.select(*self.schema.names)
+
+    def highest_id(self) -> int:
+        """The highest id that the table ever held, or 0. Each commit keeps it."""
+        known = self._state().highest_id
+        return self.read().agg(F.expr(_HIGHEST_ID)).first()[0] if known is None else known
+
     def waiting(self) -> DataFrame:
-        """The records without market data, read from the few commits that can hold any."""
+        """The records without market data, read from the few folders that can hold any."""
         return self._waiting(self._state())
 
     def update_waiting(
         self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> Written:
-        """Replace the waiting records by `change(waiting records)`."""
+        """Replace the waiting records by `change(waiting records)`, unless that has no rows."""
         state = self._state()
         return self._write(change(self._waiting(state)), batch, waiting_from=state.last + 1)
 
     def _waiting(self, state: _State) -> DataFrame:
-        commits = range(max(state.first, state.waiting_from), state.last + 1)
-        return self._scan(commits, state.seed).where(is_waiting()).select(*self.schema.names)
+        rows = self._current_rows(state, state.waiting_from)
+        return rows.where("waiting").select(*self.schema.names)
 
-    def _current_rows(self, state: _State) -> DataFrame:
-        rewritten = is_waiting() & (F.col("commit") < state.waiting_from)
-        return super()._current_rows(state).where(~rewritten)
+    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
+        # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
+        # sort lets readers skip row groups by date.
+        dealt = self._partitioned(rows).withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
+        clustered, seen = dealt.hint("rebalance", "date", "writer").drop("writer"), Observation()
+        observed = clustered.observe(seen, F.count("*").alias("rows"), F.expr(_HIGHEST_ID))
+        in_order = observed.sortWithinPartitions(*self.partitions.names, "date")
+        in_order.write.partitionBy(*self.partitions.names).parquet(folder)
+        return seen.get["rows"], max(seen.get["id"], self.highest_id())
 
 
 class KeyedTable(Table):
@@ -248,16 +245,17 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> Written:
         """Insert or replace rows, which must be unique by key. Repeating it is harmless."""
-        written = self.append(rows)
-        state = self._state()
+        written, state = self.append(rows), self._state()
         if state.last - state.first >= self.MAX_COMMITS:
             self.compact()
         return written
 
-    def _current_rows(self, state: _State) -> DataFrame:
-        rows = super()._current_rows(state)
-        if state.last <= max(state.first, _SEED_COMMIT + 1):
-            return rows
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = [F.max_by(name, "commit").alias(name) for name in values]
-        return rows.groupBy(*self.keys).agg(*newest)
+    def read(self) -> DataFrame:
+        """The newest row of each key."""
+        state = self._state()
+        rows = self._current_rows(state)
+        if state.last > max(state.first, _SEED_COMMIT + 1):
+            values = [name for name in self.schema.names if name not in self.keys]
+            newest = [F.max_by(name, "commit").alias(name) for name in values]
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*self.schema.names)

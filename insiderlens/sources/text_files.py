@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from insiderlens.operators.listings import feed_urls
 from insiderlens.sources.files import Files, base_name, unique_stamp
-from insiderlens.sources.inputs import MAX_FILES_PER_BATCH
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.writing import write_counted
 
@@ -65,16 +64,10 @@ class FilingQueue:
         text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         return with_line_numbers(_located_lines(text))
 
-    def read_archive(self, run_date: date) -> DataFrame:
-        """The lines that the runs of one day have archived, as `read` gives them."""
-        folder = f"{self.archive_folder}/{run_date.isoformat()}"
-        return self.read([folder] if self._files.exists(folder) else [])
-
     def stream(self) -> DataFrame:
         """The lines of arriving files as `line`, with the `file` and `block` that hold them."""
         self._files.make_folder(self.folder)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        return _located_lines(reader.text(self.folder, lineSep="\n"))
+        return _located_lines(self.spark.readStream.text(self.folder, lineSep="\n"))
 
     def archive(self, files: Sequence[str], run_date: date) -> None:
         """Move consumed files to a new folder under the run date, so no archive is replaced."""
@@ -84,8 +77,7 @@ class FilingQueue:
 
     def archive_batch(self, lines: DataFrame, run_date: date) -> None:
         """Archive those files behind a micro-batch of `stream` that are still in the queue."""
-        listed = lines.select("file").distinct().take(MAX_FILES_PER_BATCH)
-        names = {unquote(row.file) for row in listed}
+        names = {unquote(row.file) for row in lines.select("file").distinct().collect()}
         self.archive([path for path in self.files() if base_name(path) in names], run_date)
 
 

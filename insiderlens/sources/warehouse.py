@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insiderlens import schemas
@@ -39,12 +40,13 @@ class Warehouse:
     def records(self) -> RecordsTable:
         """One row per transaction."""
         path, seed = self.location("records"), self.paths.seeds.get("records")
-        return RecordsTable(self.spark, path, schemas.STORED_RECORD, seed, by_month=True)
+        return RecordsTable(self.spark, path, schemas.STORED_RECORD, seed)
 
     @cached_property
-    def screened(self) -> Table:
+    def screened(self) -> RecordsTable:
         """The records that a screening run has admitted."""
-        return self.table("screened", schemas.SCREENED_RECORD, by_month=True)
+        path, seed = self.location("screened"), self.paths.seeds.get("screened")
+        return RecordsTable(self.spark, path, schemas.SCREENED_RECORD, seed)
 
     @cached_property
     def summary(self) -> Table:
@@ -70,24 +72,28 @@ class Warehouse:
         """Where the table or folder `name` lives."""
         return self.paths.locations.get(name, f"{self.paths.warehouse}/{name}").rstrip("/")
 
-    def table(self, name: str, columns: StructType, by_month: bool = False) -> Table:
+    def table(self, name: str, columns: StructType) -> Table:
         """The table `name`, which is empty until it is written or seeded."""
-        return Table(self.spark, self.location(name), columns, self.paths.seeds.get(name), by_month)
+        return Table(self.spark, self.location(name), columns, self.paths.seeds.get(name))
 
     def keyed_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
         """The table `name` with one row per value of `keys`."""
         return KeyedTable(self.spark, self.location(name), columns, keys)
 
-    def reject(self, rejects: DataFrame) -> int:
-        """Store the rejects that no earlier run has stored, and return their number."""
-        return self.rejects.append(rejects.subtract(self.rejects.read())).count
+    def reject(self, rejects: DataFrame, *stages: str) -> int:
+        """Store the rejects that no earlier run has stored, and return their number.
+
+        They are compared only with the stored rejects of their `stages`, so other files are skipped.
+        """
+        earlier = self.rejects.read().where(F.col("stage").isin(*stages))
+        return self.rejects.append(rejects.subtract(earlier)).count
 
     @contextmanager
-    def rejecting(self, rejects: DataFrame) -> Iterator[Future[int]]:
+    def rejecting(self, rejects: DataFrame, *stages: str) -> Iterator[Future[int]]:
         """`reject` while the block runs, so that the cluster does not idle for a small write."""
         reject = inheritable_thread_target(self.spark)(self.reject)
         with ThreadPoolExecutor(max_workers=1) as background:
-            rejected = background.submit(reject, rejects)
+            rejected = background.submit(reject, rejects, *stages)
             yield rejected
             rejected.result()
 
@@ -119,6 +125,16 @@ class Warehouse:
         reader = self.spark.read if columns is None else self.spark.read.schema(columns)
         return reader.parquet(self.export(name))
 
+    def remember(self, name: str, progress: dict) -> None:
+        """Keep a few values for the next run of a job."""
+        with self.publishing(name) as folder:
+            self._files.write_text(f"{folder}/progress.json", json.dumps(progress))
+
+    def recall(self, name: str) -> dict:
+        """What was last remembered under `name`; empty at first."""
+        path = f"{self.export(name)}/progress.json"
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+
     def report(self, job: str, **figures: object) -> dict:
         """Log the figures of a run and keep them as a JSON file under `run_reports`."""
         text = json.dumps({"job": job, **figures})

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.functions.dates import moment_literal
-from insiderlens.operators.joins import join_per_key, with_keys
+from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.membership import among
 from insiderlens.operators.queue import valid_entries
 from insiderlens.schemas import TEXT, TIME, schema
+from insiderlens.scratch import scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.tables import Batch, KeyedTable
 from insiderlens.sources.warehouse import Warehouse
@@ -24,6 +26,7 @@ DEADLINE = timedelta(minutes=60)
 
 # A queue line has only `queued_at`, a capture only `fetched_at`, and a match can have both.
 EVENT = schema(url=TEXT, queued_at=TIME, fetched_at=TIME)
+FETCH = schema(url=TEXT, fetched_at=TIME)
 
 
 def track_fetch_delay(
@@ -32,23 +35,20 @@ def track_fetch_delay(
     captures: DataFrame,
     settings: Settings = DEFAULTS,
     every: str | None = None,
-    queue_disorder: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
     """Keep, per filing, when it was first queued and its first capture within the deadline.
 
-    Either stream may run ahead of the other. Captures are remembered until the queue stream has
-    moved past them by `queue_disorder`, since until then a line may still arrive for them.
+    Either stream may run ahead of the other by any time, since the time of every capture is kept. A
+    batch looks up only its own addresses.
     """
-    matches, remembered = _matches(warehouse), warehouse.table("recent_captures", EVENT)
+    matches, fetches = _matches(warehouse), warehouse.table("fetch_times", FETCH)
 
     def process(new: DataFrame, batch: Batch) -> None:
-        recent = new.unionByName(remembered.read())
-        known = with_keys(matches.read(), new, ["url"])
-        matches.upsert(_match(recent.unionByName(known)))
-
-        horizon = new.agg(F.max("queued_at") - queue_disorder).scalar()
-        still_needed = F.col("fetched_at") >= F.coalesce(horizon, "fetched_at")
-        remembered.replace(recent.where(still_needed), batch)
+        fetches.append(new.where(F.isnotnull("fetched_at")), batch)
+        history = matches.read().unionByName(conform(fetches.read(), EVENT))
+        with scratch_tables(warehouse.spark) as store:
+            known = store(among(history, store(new.select("url").distinct()), "url"))
+            matches.upsert(_match(new.unionByName(known)))
 
     entries = valid_entries(lines, settings.queue_delimiter)
     queueings = conform(entries.withColumnRenamed("appended_at", "queued_at"), EVENT)

@@ -1,12 +1,11 @@
 """The filing queue as a stream."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insiderlens.functions.dates import day_of
 from insiderlens.operators import queue
 from insiderlens.plans.ingest import load_lines
 from insiderlens.schemas import TEXT, schema
@@ -48,33 +47,35 @@ def dedupe_queue(
     lines: DataFrame,
     settings: Settings = DEFAULTS,
     every: str | None = None,
-    remembered: str = "2 days",
+    remembered: timedelta = timedelta(days=2),
 ) -> StreamingQuery:
     """Pass on each filing once per day, from the lines appended on the day that they name.
 
-    The entries of a day are released once lines arrive that were appended `remembered` later.
-    Run `keep_off_date_lines` beside it, which takes the other valid lines.
+    A day is finished, and its entries are released, once lines have arrived that are more than
+    `remembered` younger. Lines of finished days and off-date lines go to the queue's archive, where
+    a backfill finds them.
     """
-    on_time = queue.valid_entries(lines, settings.queue_delimiter).where(queue.is_on_time())
-    # `dropDuplicates` would send all copies of a line to one task, whereas an aggregate merges
-    # them before the shuffle. An entry is new as long as all its lines came in one batch.
-    new = (
-        on_time.withColumn("day", day_of("appended_at").cast("timestamp"))
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("day", remembered)
-        .groupBy("day", "date", "url")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
-    return for_each_batch(warehouse, "dedupe_queue", new, daily_filings(warehouse).append, every)
-
-
-def keep_off_date_lines(
-    warehouse: Warehouse, lines: DataFrame, settings: Settings = DEFAULTS, every: str | None = None
-) -> StreamingQuery:
-    """Copy the valid lines that no same-day run takes to the queue's archive, for a backfill."""
-    off_date = queue.valid_entries(lines, settings.queue_delimiter).where(~queue.is_on_time())
-    return for_each_batch(warehouse, "off_date_lines", off_date, warehouse.queue.set_aside, every)
+    open_days = warehouse.table("open_day_filings", QUEUE_ENTRY)
+
+    def is_open(newest: str | None) -> Column:
+        oldest = F.date_sub(F.lit(newest).cast("date"), remembered.days).cast("string")
+        return F.coalesce(F.col("date") >= oldest, F.lit(True))
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        entries, known = queue.valid_entries(rows, settings.queue_delimiter), open_days.read()
+        newest_before = _newest_day(known)
+        is_current = queue.is_on_time() & is_open(newest_before)
+        warehouse.queue.set_aside(entries.where(~is_current), batch)
+
+        unseen = entries.where(is_current).select(*QUEUE_ENTRY.names).distinct().subtract(known)
+        passed_on = daily_filings(warehouse).append(unseen, batch).rows()
+        newest = _newest_day(known.union(passed_on))
+        if newest == newest_before:
+            open_days.append(passed_on, batch)
+        else:
+            open_days.replace(known.union(passed_on).where(is_open(newest)), batch)
+
+    return for_each_batch(warehouse, "dedupe_queue", lines, process, every)
 
 
 def ingest_continuously(
@@ -93,3 +94,7 @@ def ingest_continuously(
         load_lines(warehouse, rows, inputs.read("filing_captures"), queue.DAY_OF_APPEND, settings)
 
     return for_each_batch(warehouse, "ingest", lines, process, every)
+
+
+def _newest_day(entries: DataFrame) -> str | None:
+    return entries.agg(F.max("date")).first()[0]

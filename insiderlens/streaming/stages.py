@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.operators import quotes
-from insiderlens.operators.joins import with_keys
-from insiderlens.operators.queue import valid_entries
 from insiderlens.operators.records import filter_enriched
 from insiderlens.plans.discover import discover
-from insiderlens.plans.enrich import apply_winners, enrich_from_pages
-from insiderlens.plans.ingest import load_lines
+from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
 from insiderlens.schemas import LONG, TEXT, schema
 from insiderlens.settings import DEFAULTS, Schedule, Settings
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.tables import Batch
-from insiderlens.sources.text_files import with_line_numbers
 from insiderlens.sources.warehouse import Warehouse
+from insiderlens.streaming.awaited import filing_events, settle_filings
 from insiderlens.streaming.records import screen_after
 from insiderlens.streaming.runner import for_each_batch
 
@@ -70,36 +67,35 @@ class Stages:
         return for_each_batch(self.warehouse, "stage_discover", listings, process, every)
 
     def start_ingest(self, every: str | None = None) -> StreamingQuery:
-        """Load the current day's filings from arriving queue files, and archive the files.
+        """Load the filings of arriving queue files once their pages are in, and archive the files.
 
-        A filing is often queued before it is fetched. So the arrival of a page also brings back
-        the lines for it that were archived earlier that day.
+        A filing is often queued before it is fetched, or fetched several times before it loads. It
+        waits for as long as that takes, and is meanwhile on the list `filing_requests`.
         """
         queue = self.warehouse.queue
 
         def process(events: DataFrame, _: Batch) -> None:
-            day, arrived = self.today(), events.where(F.isnotnull("line"))
-            archived = valid_entries(queue.read_archive(day), self.settings.queue_delimiter)
-            fetched_late = with_keys(archived, events, ["url"]).select("line_no", "line")
-            lines = with_line_numbers(arrived).unionByName(fetched_late)
-            captures = self.inputs.read("filing_captures")
-            load_lines(self.warehouse, lines, captures, day, self.settings)
-            queue.archive_batch(arrived, day)
-
-        new_pages = self.inputs.stream("filing_captures").select("url")
-        events = queue.stream().unionByName(new_pages, allowMissingColumns=True)
+            arrived, captures = events.where(F.isnotnull("line")), self.inputs.read("filing_captures")
+            settle_filings(self.warehouse, events, captures, self.settings)
+            queue.archive_batch(arrived, self.today())
+
+        events = filing_events(queue.stream(), self.inputs.stream("filing_captures"))
         return for_each_batch(self.warehouse, "stage_ingest", events, process, every)
 
     def start_enrich(self, every: str | None = None) -> StreamingQuery:
-        """Fill the waiting records whenever provider quotes, records or quote pages arrive."""
+        """Fill the waiting records whenever provider quotes, records or quote pages arrive.
+
+        Each batch ends by publishing the list of the quote pages that are still needed.
+        """
 
         def process(events: DataFrame, batch: Batch) -> None:
             # This stage's own updates wake it too, but leave no event.
             if events.isEmpty():
                 return
-            self._apply_provider_quotes(events.where(F.isnotnull("seq")), batch)
-            captures = self.inputs.read("quote_captures")
-            enrich_from_pages(self.warehouse, captures, self.today(), self.settings.quotes)
+            provider = self._provider_winners(events.where(F.isnotnull("seq")), batch)
+            captures, day = self.inputs.read("quote_captures"), self.today()
+            enrich_from_pages(self.warehouse, captures, day, self.settings.quotes, provider)
+            request_quotes(self.warehouse, day, self.settings.quotes)
 
         new_records = self.warehouse.records.changes().where(F.isnull("quote_checked_at"))
         new_pages = self.inputs.stream("quote_captures")
@@ -118,15 +114,15 @@ class Stages:
         enriched = filter_enriched(self.warehouse.records.changes())
         return for_each_batch(self.warehouse, "stage_screen", enriched, process, every)
 
-    def _apply_provider_quotes(self, feed: DataFrame, batch: Batch) -> None:
-        """Apply new and earlier quotes, since records that arrive later need those too.
+    def _provider_winners(self, feed: DataFrame, batch: Batch) -> DataFrame:
+        """The winners among new and earlier quotes, since records that arrive later need those too.
 
         Only a batch's winning quotes can ever win overall, so only those are kept.
         """
-        self.warehouse.reject(quotes.provider_quote_rejects(feed))
+        self.warehouse.reject(quotes.provider_quote_rejects(feed), "provider")
         kept = self.warehouse.table("winning_quotes", WINNING_QUOTE)
-        kept.append(quotes.winning_quotes(quotes.usable_provider_quotes(feed)), batch)
-        apply_winners(self.warehouse, quotes.winning_quotes(kept.read()), "provider")
+        kept.append(provider_winners(feed), batch)
+        return quotes.winning_quotes(kept.read())
 
 
 def drain(queries: list[StreamingQuery]) -> None:
