@@ -1,13 +1,16 @@
 """Ingest, enrichment and screening, applied filing by filing, quote by quote and run by run."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
-from itertools import count
+from itertools import count, pairwise
+from operator import itemgetter
+from statistics import fmean
 
 from insiderlens.schemas import CODE, RECORD, SECTION, SHARES, SUMMARY
+from insiderlens.settings import DEFAULTS
 from tests.brute_force import extraction, fetching, transactions
 from tests.brute_force.basics import ascii_only, grouped, joined, parse, pick, piece
 
@@ -32,6 +35,18 @@ def published(html):
         return None
 
 
+def page_records(capture):
+    """The records on a page, or none and the reason to reject it."""
+    url, day, records = capture["url"], published(capture["html"]), []
+    rows = transactions.resolve(extraction.label_rows(capture["html"]))
+    paired, problem = transactions.by_position(rows)
+    for transaction in [] if problem else transactions.numbered(url, rows, paired):
+        _, pos, symbol, section, shares, price, code, owned = transaction
+        values = (day, symbol, amount(shares), code, amount(price), amount(owned), url, section)
+        records.append(dict(zip(LOADED, (*values, 0, 0, pos))))
+    return records, problem
+
+
 def load(data, entries):
     """The records and the rejects that loading the entries in their order gives."""
     stored, pages = {row["url"] for row in data.trade_records}, extraction.chosen_captures(data)
@@ -42,16 +57,10 @@ def load(data, entries):
             why = ("write", "already_stored") if url in stored else ("fetch", "no_capture")
             rejects.append((url, *why))
             continue
-        rows = transactions.resolve(extraction.label_rows(pages[url]["html"]))
-        paired, problem = transactions.by_position(rows)
+        rows, problem = page_records(pages[url])
         if problem:
             rejects.append((url, "parse", problem))
-            continue
-        day = published(pages[url]["html"])
-        for transaction in transactions.numbered(url, rows, paired):
-            _, pos, symbol, section, shares, price, code, owned = transaction
-            values = (day, symbol, amount(shares), code, amount(price), amount(owned), url, section)
-            records.append(dict(zip(LOADED, (*values, 0, 0, pos)), id=next(ids)))
+        records += [dict(row, id=next(ids)) for row in rows]
     return records, rejects
 
 
@@ -91,6 +100,61 @@ def resume_ingest(data):
     return result
 
 
+def _queued_urls(data):
+    return {entry["url"] for entry in fetching.queue_entries(data.queue_lines)}
+
+
+def stream_await_pages(data):
+    counted = [capture for capture in data.filing_captures if capture["attempt"] <= 20]
+    attempts, result = grouped(sorted(counted, key=itemgetter("capture_id")), "url"), []
+    for url in _queued_urls(data) - {row["url"] for row in data.trade_records}:
+        settling = [c for c in attempts[url] if extraction.is_ready(c) or c["attempt"] == 20]
+        if settling:
+            rows, problem = page_records(settling[0])
+            stored = "loaded" if extraction.is_ready(settling[0]) else "gave_up"
+            state = "rejected" if problem else stored
+            result.append((url, state, settling[0]["capture_id"], len(rows), None))
+        else:
+            made = max((capture["attempt"] for capture in attempts[url]), default=0)
+            result.append((url, "waiting", None, 0, made + 1))
+    return result
+
+
+def ingest_configured_tables(data):
+    pages, result = extraction.chosen_captures(data), []
+    for url in _queued_urls(data) & set(pages):
+        rows = transactions.resolve(extraction.label_rows(pages[url]["html"]))
+        for name, layout in DEFAULTS.row_tables.items():
+            scalars = ["|".join(transactions.values(rows, label)) for label in layout.scalars.values()]
+            lists = [transactions.values(rows, label) for label in layout.lists.values()]
+            if min(map(len, lists)) == len(lists[0]):
+                entries = list(zip(*lists)) or [[""] * len(lists)]
+                result += [(name, url, n, [*scalars, *entry]) for n, entry in enumerate(entries)]
+    return result
+
+
+def reprocess_filings(data):
+    ready = filter(extraction.is_ready, data.filing_captures)
+    newest = {c["url"]: c for c in sorted(ready, key=itemgetter("fetched_at", "capture_id"))}
+    stored = grouped(sorted(data.trade_records, key=itemgetter("id")), "url")
+    screened, result = {row["id"] for row in data.screened_records}, []
+    for url in set(newest) & set(stored):
+        (new, problem), old = page_records(newest[url]), stored[url]
+        outcomes = {
+            "rejected": problem,
+            "blank_page": all(row[SECTION] == "" for row in new),
+            "same": pick(new, *LOADED[:8]) == pick(old, *LOADED[:8]),
+            "recovered": all(row[SECTION] == "" for row in old),
+        }
+        outcome = next(filter(outcomes.get, outcomes), "replaced")
+        after, removed = (new, old) if outcome in ("recovered", "replaced") else (old, [])
+        shares = [row[SHARES] for row in after if row[SHARES] is not None]
+        counts = len(old), len(after), sum(shares) if shares else None
+        stale = sum(row["id"] in screened for row in removed)
+        result.append((url, newest[url]["capture_id"], outcome, *counts, stale))
+    return result
+
+
 def project_records(data):
     return [
         (*key, amount(shares), code, amount(price), amount(owned), section, 0, 0)
@@ -147,7 +211,7 @@ def _current(records):
     return [dict(row, source="stored") for row in records]
 
 
-def _recent_pending(records, limit=None):
+def _recent_pending(records, limit=None, oldest=date(2024, 1, 29)):
     pending = [
         row
         for row in sorted(records, key=lambda row: -row["id"])
@@ -155,7 +219,7 @@ def _recent_pending(records, limit=None):
         and (row["symbol"] or "").upper() not in ("", "NONE")
         and not set(row["symbol"]) & set(".,/:")
     ]
-    return [row for row in pending[:limit] if (row["date"] or date.max) >= date(2024, 1, 29)]
+    return [row for row in pending[:limit] if (row["date"] or date.max) >= oldest]
 
 
 def _apply_pages(records, quotes, limit=None):
@@ -185,6 +249,25 @@ def enrich_until_stable(data, records=None, limit=140):
     return result
 
 
+def scheduled_quote_cycle(data):
+    times = [datetime(2024, 1, 29) + timedelta(hours=12 * run) for run in range(5)]
+    records, listed, result, pages = [], Counter(), [], page_quotes(data)
+
+    def taken(rows, column, run_at):
+        return [r for r in rows if next((t for t in times if r[column] < t), times[-1]) == run_at]
+
+    for run_at in times:
+        records += _current(taken(data.trade_records, "loaded_at", run_at))
+        apply(records, usable(taken(data.provider_quotes, "quoted_at", run_at)), "provider")
+        apply(records, [q for q in taken(pages, "fetched_at", run_at) if q["url"] in listed], "page")
+        pending = _recent_pending(records, 140, run_at.date() - timedelta(days=1))
+        for symbol in {row["symbol"] for row in pending}:
+            url = "https://quotes.example/stocks/" + symbol
+            listed[url] += 1
+            result.append((run_at, symbol, url, listed[url]))
+    return result
+
+
 def is_liquid(row):
     return row["average_volume"] > 90_000 and (row["market_cap"] or 0) > 250_000_000
 
@@ -282,6 +365,28 @@ def replay_screen_runs(data):
     )
 
 
+def backtest_cluster_portfolio(data):
+    closes = defaultdict(dict)
+    for row in sorted(data.daily_prices, key=itemgetter("seq")):
+        if row["symbol"] and (row["close"] or 0) > 0:
+            closes[row["symbol"].upper()][row["day"]] = float(row["close"])
+    returns, held = {day: {} for days in closes.values() for day in days}, defaultdict(set)
+    for stock, prices in closes.items():
+        for before, day in pairwise(sorted(prices)):
+            returns[day][stock] = prices[day] / prices[before] - 1
+    for _, _, symbol, code, alerted in replay_screen_runs(data):
+        later = sorted(day for day in closes[symbol.upper()] if day > alerted.date())
+        for day in later[1:21] if code == "A" else []:
+            held[day].add(symbol.upper())
+
+    result, values = [], [1.0, 1.0]
+    for day, gains in sorted(returns.items()):
+        means = [fmean([gains[stock] for stock in stocks] or [0]) for stocks in (held[day], gains)]
+        values = [value * (1 + mean) for value, mean in zip(values, means)]
+        result.append((day, len(held[day]), *means, *values))
+    return result
+
+
 def stream_rescreen_on_quotes(data):
     records = waiting = _current(data.trade_records)
     quotes = [dict(quote, month=f"{quote['quoted_at']:%Y-%m}") for quote in data.provider_quotes]

@@ -83,7 +83,12 @@ def resolve_labels(data):
 
 
 def carry_section(data):
-    return pick(resolve_labels(data), 0, 1, 4)
+    result, sections = [], {}
+    for url, pos, label in sorted(set(pick(data.label_rows, "url", "pos", "label"))):
+        if label in HEADINGS:
+            sections[url] = label.replace(" ", "_")
+        result.append((url, pos, sections.get(url)))
+    return result
 
 
 def tag_with_section(data):
@@ -217,6 +222,7 @@ def late_reported_trades(data):
         traded, signed = dates(rows, "Transaction Date"), dates(rows, "Signature Date")
         if traded and signed:
             span = min(traded), max(signed)
-            weekdays = int(np.busday_count(*(np.datetime64(day) + 1 for day in span)))
-            result += [(url, *span, weekdays)] if weekdays > 2 else []
+            after = [np.datetime64(day) + 1 for day in span]
+            days = int(np.busday_count(*after, holidays=[row["day"] for row in data.market_holidays]))
+            result += [(url, *span, days)] if days > 2 else []
     return result

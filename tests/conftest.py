@@ -36,7 +36,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

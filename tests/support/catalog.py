@@ -12,6 +12,11 @@ from tests.support.compare import assert_same_rows, rows_of
 ORDERED_LOADS = ("ingest_filings", "backfill_filings")
 LOADS = (*ORDERED_LOADS, "stream_ingest_filings")
 
+# These average floating-point numbers, whose last digits depend on the order of addition.
+ROUNDED = ("backtest_cluster_portfolio", "cluster_follow_through", "insider_track_record")
+
+_HELPERS = ("replay", "trial")
+
 
 def _public_functions(module):
     return {
@@ -23,7 +28,7 @@ def _public_functions(module):
 
 def _query_modules(with_sql):
     for module in pkgutil.iter_modules(insiderlens.queries.__path__):
-        if module.name != "trial" and module.name.endswith("_sql") == with_sql:
+        if module.name not in _HELPERS and module.name.endswith("_sql") == with_sql:
             yield importlib.import_module(f"insiderlens.queries.{module.name}")
 
 
@@ -60,6 +65,8 @@ def check_query(spark, name, snapshot):
     rows = rows_of(result)
     if name in LOADS:
         rows = _without_new_ids(rows, snapshot)
+    if name in ROUNDED:
+        rows, expected = _rounded(rows), _rounded(expected)
     assert_same_rows(rows, expected)
     if name in ORDERED_LOADS:
         assert rows == expected
@@ -69,3 +76,7 @@ def _without_new_ids(rows, snapshot):
     highest = max((record["id"] for record in snapshot.trade_records), default=0)
     assert len({row[0] for row in rows if row[0] > highest}) == len(rows)
     return [row[1:] for row in sorted(rows)]
+
+
+def _rounded(rows):
+    return [[round(v, 9) if isinstance(v, float) else v for v in row] for row in rows]

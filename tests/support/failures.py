@@ -2,6 +2,7 @@
 
 import threading
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -33,6 +34,18 @@ def crash_on_write(place, after=False):
         yield
 
 
+@contextmanager
+def unreadable(folder, pattern):
+    """Garble the matching files below a folder for the block, which then fails if it reads any."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob(pattern)}
+    assert contents
+    for path in contents:
+        path.write_text("made unreadable for this test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @contextmanager
 def losing_executors(spark, *seconds):
     """After each number of `seconds`, forget all shuffle output, as if its executor had died."""

@@ -5,6 +5,7 @@ Everything is made up for the tests, including the deliberately broken pages, li
 
 import random
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from insiderlens.schemas import CODE, SECTION
 from tests.support import builders as make
@@ -25,6 +26,7 @@ SIGNATURES += ["JANUARY 5, 2024", "may 05, 2024"]
 SIGNATURES += ["5-jan-2024", "2024-02-30", "2024-1-5", "0999-01-01", "Sept 5, 2024", "5-June-2024"]
 SIGNATURES += ["13/1/2024", "2/29/1500", "1582-10-10", "2024-01-05 x", "Jan 5,2024", "", None]
 TRADE_DATES = ["2023-12-30", "1/2/2024", "2024-01-03", "soon"]
+HOLIDAYS = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 2)]
 ROLES = ["Officer", "Officer", "", "Director", None]
 FAILED_LOADS = [None, "", "<p>Busy", '<!-- <abbr class="published"><table class="table">']
 FAILED_LOADS += ["<script>'<abbr class=published></abbr><table class=table></table>'</script>"]
@@ -58,6 +60,9 @@ def odd_tables(seed=0):
         "label_rows": _label_rows(draw),
         "field_specs": _field_specs(),
         "pages": [dict(page_id=n, html=jumbled_page(draw) if n else None) for n in range(80)],
+        "trade_details": [dict(row, owner_id=draw.choice([1, 1, 2, None])) for row in records[5:]],
+        "daily_prices": _daily_prices(draw),
+        "market_holidays": [dict(holiday_id=n, day=day) for n, day in enumerate(HOLIDAYS)],
     }
 
 
@@ -133,6 +138,19 @@ def _provider_quotes(draw):
     return quotes + quotes[::9] + untraded
 
 
+def _daily_prices(draw):
+    prices = [
+        dict(
+            seq=seq,
+            symbol=draw.choice(["ACM", "acm", "BRK", "NÉO", "", None]),
+            day=date(2023, 11, 25) + timedelta(days=draw.randrange(70)),
+            close=draw.choice([*map(Decimal, ["10", "10", "10.5", "9.0001", "12", "0", "-1"]), None]),
+        )
+        for seq in range(900)
+    ]
+    return prices + prices[::9]
+
+
 def _quote_captures(draw):
     figures = ["300,000"] * 8 + ["0", "+95000", "N/A", "1.5", ""]
     figures += ["9" * 16, "9" * 20, "91&#8239;000"]

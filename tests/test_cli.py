@@ -48,7 +48,8 @@ def test_overrides_change_single_values_of_the_file():
 
 @pytest.mark.parametrize(
     "override",
-    ["thresholds.min_cout=2", "thresholds.min_count=two", "ingest.alignment=x", "ingest=1", "x"],
+    ["thresholds.min_cout=2", "thresholds.min_count=two", "ingest.alignment=x", "ingest=1", "x"]
+    + ["row_tables.t.list.a=A", "row_tables.t.scalars.a=A", "row_tables.t.lists.url=A"],
 )
 def test_a_wrong_setting_is_refused(override):
     with pytest.raises(ValueError):
@@ -73,10 +74,13 @@ def test_the_stages_run_one_command_at_a_time(run, warehouse):
     assert read_lines(warehouse.export("quote_requests")) == ["q:ACM"]
 
     pages_only = run(f"enrich --date {TODAY} --no-provider --no-screen")
-    assert pages_only == {"pages": {"checked": 2, "rejected": 1, "recent_pending": 2}}
+    assert pages_only == {"pages": dict(rewritten=0, rejected=1, recent_pending=2, requests=1)}
     assert run("--set thresholds.min_count=3 enrich")["screen"]["screened"] == 0
     assert run("screen")["screened"] == 2
 
+    assert run("ingest-tables")["appended"] == {"trades": 0, "owners": 1}
+    assert run("reprocess") == {"corrected": 0, "rejected": 0}
+    assert run("quote-cycle")["requests"] == 0
     assert run("compact records")["rows"] == 2
     assert run(f"train missing_code --date {TODAY}")["held_out"] == 2
     assert run("export seen_filings") == {"folder": warehouse.export("seen_filings")}

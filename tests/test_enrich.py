@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 
 from insiderlens.plans import enrich
+from insiderlens.plans.daily import enrich_and_screen
 from insiderlens.plans.paced_enrichment import enrich_until_stable
+from insiderlens.plans.quote_cycle import request_history, run_quote_cycle
 from insiderlens.queries.trial import trial_warehouse
 from insiderlens.settings import DEFAULTS
 from insiderlens.sources.inputs import Inputs
@@ -52,8 +54,8 @@ def test_the_first_quote_with_a_volume_is_final_even_after_a_stop(warehouse, tab
     assert_same_rows(figures(warehouse), pick(records, "symbol", *runs.FIGURES))
 
     expected = [("acm", 2, 20), ("ACM", *make.LIQUID.values()), ("THIN", 5, 0), (None, 0, 0)]
-    for _ in range(2):
-        enrich.enrich_from_provider(warehouse, feed)
+    for rewritten in (3, 0):
+        assert enrich.enrich_from_provider(warehouse, feed).figures["rewritten"] == rewritten
         assert_same_rows(figures(warehouse), expected)
     address = f"provider:{unusable['seq']}"
     assert_same_rows(warehouse.rejects.read(), [(address, "provider", "bad_cap")])
@@ -67,7 +69,7 @@ def test_a_page_counts_for_the_symbol_that_it_shows(warehouse, table):
 
     outcome = enrich.enrich_from_pages(warehouse, captures, TODAY)
 
-    assert outcome.figures == {"checked": 5, "rejected": 2, "recent_pending": 3}
+    assert outcome.figures == {"rewritten": 5, "rejected": 2, "recent_pending": 3}
     enriched = figures(warehouse).where("average_volume > 0")
     assert_same_rows(enriched, [("NOW", *make.LIQUID.values())])
     assert_same_rows(
@@ -76,6 +78,39 @@ def test_a_page_counts_for_the_symbol_that_it_shows(warehouse, table):
     )
 
 
+def test_a_repeated_run_writes_no_record_and_publishes_the_same_requests(warehouse, table, inputs):
+    warehouse.records.append(table("trade_records", map(waiting, ["ACM", "THIN", "UNSEEN"])))
+    untraded = make.provider_quote("THIN", market_cap=1, average_volume=0)
+    sources = inputs(
+        provider_quotes=[make.provider_quote("ACM"), untraded],
+        quote_captures=[make.quote_capture("THIN", cap="2", volume="0")],
+    )
+    for _ in range(2):
+        enrich_and_screen(warehouse, sources, TODAY, screen=False)
+        assert warehouse.records.last_commit() == 2
+        requests = sorted(read_lines(warehouse.export("quote_requests")))
+        assert requests == [PREFIX + "THIN", PREFIX + "UNSEEN"]
+
+
+def test_the_quote_cycle_takes_late_input_once_and_only_pages_that_it_asked_for(warehouse, inputs):
+    first, second, third = (make.NOON + timedelta(hours=hours) for hours in (1, 2, 3))
+    tables = dict(trade_records=[waiting("ACM")], quote_captures=[make.quote_capture("ACM", cap="1")])
+    for run_at in (first, second, second):
+        assert run_quote_cycle(warehouse, inputs(**tables), run_at).figures["recent_pending"] == 1
+        assert read_lines(warehouse.export("quote_requests")) == [PREFIX + "ACM"]
+    assert warehouse.records.last_commit() == 1
+
+    tables["quote_captures"].append(make.quote_capture("ACM", cap="2"))
+    with crash_on_write("records"):
+        run_quote_cycle(warehouse, inputs(**tables), third)
+    run_quote_cycle(warehouse, inputs(**tables), third)
+
+    assert_same_rows(figures(warehouse), [("ACM", 2000, 100_000)])
+    assert read_lines(warehouse.export("quote_requests")) == []
+    history = request_history(warehouse).select("run_at", "times_listed")
+    assert_same_rows(history, [(first, 1), (second, 2)])
+
+
 def test_the_quotes_table_gains_leftovers_and_no_repeats(warehouse, table):
     pages = [make.quote_capture("ACM"), make.quote_capture("BRK", usual_layout=False)]
     captures = table("quote_captures", pages)

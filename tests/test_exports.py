@@ -32,6 +32,12 @@ def test_arrival_files_in_name_order_have_rising_ids(odd_inputs):
     assert [row["arrival_rank"] for row in rows] == list(range(1, len(rows) + 1))
 
 
+def test_validating_the_queue_again_leaves_the_quarantine_as_it_was(warehouse, table):
+    lines = table("queue_lines", map(make.queue_line, ["junk", "junk", "d|a"]))
+    assert [exports.validate_queue(warehouse, lines).figures["invalid"] for _ in range(2)] == [2, 0]
+    assert column_of(warehouse.quarantine.read(), "line") == ["junk", "junk"]
+
+
 def test_the_work_list_is_written_in_first_seen_order(warehouse, odd_inputs, odd):
     exports.export_work_list(warehouse, odd_inputs.read("queue_lines"))
     lines = [entry["line"].strip() for entry in fetching.queue_entries(odd.queue_lines)]

@@ -8,10 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from insiderlens.operators import alignment, labels
-from insiderlens.plans.ingest import backfill, ingest, load_database, load_history
+from insiderlens.operators.queue import valid_entries
+from insiderlens.plans.ingest import (
+    attach_queued_pages,
+    backfill,
+    ingest,
+    load_database,
+    load_history,
+)
+from insiderlens.plans.reprocess import reprocess_filings
+from insiderlens.plans.row_tables import ingest_row_tables, row_table
 from insiderlens.queries.trial import trial_database
 from insiderlens.schemas import LONG, PRICE, RECORD, SHARES, TEXT, schema
-from insiderlens.settings import DEFAULTS, IngestSettings
+from insiderlens.settings import DEFAULTS, IngestSettings, RowTable, load_settings
 from tests.support import builders as make
 from tests.support.builders import OPTION_TRADE, STOCK_HOLDING, STOCK_TRADE, TODAY, trade
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -120,6 +129,68 @@ def test_block_alignment_loads_a_filing_that_pairing_by_position_rejects(warehou
     assert column_of(loaded.orderBy("id"), PRICE) == [None, 11]
 
 
+def test_a_page_with_renamed_labels_is_loaded_once_the_settings_name_them(warehouse, table):
+    renamed = {"Transaction Shares": "Amount", "Issuer Trading Symbol": "Ticker"}
+    rows = [("Issuer Trading Symbol", "ACM"), *STOCK_TRADE, *trade("7", None, marked=True)]
+    rows = [(renamed.get(label, label), value) for label, value in rows]
+    page = make.filing_page([*rows, ("Issuer Trading Symbol", "now something else")])
+    write_lines(warehouse.queue.folder, line("a"))
+
+    settings = load_settings(overrides=["ingest.labels.shares=Amount", "ingest.labels.symbol=Ticker"])
+    captures = table("filing_captures", [make.capture(make.filing_url("a"), page)])
+    loaded = ingest(warehouse, captures, "all", settings).rows
+    assert rows_of(loaded.select("symbol", SHARES, PRICE)) == [("ACM", 7, None)]
+
+
+def test_row_tables_follow_the_settings_and_take_each_filing_once(warehouse, table):
+    page = make.filing_page([("Name", "x"), ("Name", "y"), ("Role", "r"), ("Note", "n")])
+    lines = table("queue_lines", [make.queued("a"), make.queued("unseen")])
+    captures = table("filing_captures", [make.capture(make.filing_url("a"), page)])
+    layouts = {
+        "names": RowTable({"note": "Note"}, {"name": "Name"}),
+        "roles": RowTable(lists={"name": "Name", "role": "Role"}),
+    }
+    settings = replace(DEFAULTS, row_tables=layouts)
+
+    runs = [ingest_row_tables(warehouse, lines, captures, settings)["appended"] for _ in range(2)]
+
+    assert runs == [{"names": 2, "roles": 0}, {"names": 0, "roles": 0}]
+    names = row_table(warehouse, "names", layouts["names"]).read().select("row_pos", "note", "name")
+    assert_same_rows(names, [(0, "n", "x"), (1, "n", "y")])
+    reasons = warehouse.rejects.read().drop("url")
+    assert_same_rows(reasons, [("parse:roles", "short_list"), ("fetch", "no_capture")])
+
+
+def test_reprocessing_replaces_whole_filings_once_and_leaves_all_others(warehouse, table):
+    blank = make.record("", None, None, None, "", url=make.filing_url("blank"))
+    stale = [make.record(url=make.filing_url("stale")) for _ in range(3)]
+    untouched = [make.record(url=make.filing_url("same")), make.record()]
+    warehouse.records.append(table("trade_records", [blank, *stale, *untouched]))
+    warehouse.screened.append(table("trade_records", [stale[0], stale[0], make.record(id=2**62)]))
+    pages = {"blank": "AD", "stale": "A", "same": "A"}
+    captures = table("filing_captures", [make.filing_capture(n, codes=c) for n, c in pages.items()])
+
+    with crash_on_write("records"):
+        reprocess_filings(warehouse, captures)
+    verdicts = reprocess_filings(warehouse, captures).rows.drop("url", "capture_id")
+
+    expected = [("recovered", 1, 2, 200, 0), ("replaced", 3, 1, 100, 1), ("same", 1, 1, 100, 0)]
+    assert_same_rows(verdicts, expected)
+    ids = sorted(set(column_of(warehouse.records.read(), "id")))
+    assert ids[:2] == [row["id"] for row in untouched] and ids[2] > 2**62
+    assert sorted(column_of(warehouse.records.waiting(), "id")) == ids[2:] and len(ids) == 5
+    assert reprocess_filings(warehouse, captures).figures["corrected"] == 0
+    assert warehouse.records.last_commit() == 2
+
+
+def test_attaching_pages_rejects_a_filing_that_has_none(warehouse, table):
+    entries = valid_entries(table("queue_lines", [make.queued("a"), make.queued("unseen")]))
+    captures = table("filing_captures", map(make.filing_capture, ["a", "unqueued"]))
+    attached = attach_queued_pages(warehouse, entries, captures).rows
+    assert column_of(attached, "url") == [make.filing_url("a")]
+    assert rows_of(warehouse.rejects.read()) == [(make.filing_url("unseen"), "fetch", "no_capture")]
+
+
 def test_history_keeps_each_filings_first_load_whole_and_only_once(warehouse, table):
     later = make.NOON + timedelta(hours=1)
     first_load = [make.record(url="a"), make.record(url="a", date=None)]

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from insiderlens import scratch, session
-from insiderlens.operators import enrichment, filings, ordered, pages, quotes, screening
+from insiderlens.operators import enrichment, filings, membership, ordered, pages, quotes, screening
 from insiderlens.operators.components import connected_components
 from insiderlens.operators.ranges import number_rows
+from insiderlens.plans.screen import unseen_candidates
 from insiderlens.sources.files import Files
 from insiderlens.sources.inputs import Inputs
 from tests.support import builders as make
@@ -96,8 +97,35 @@ def test_screening_needs_no_single_task_broadcast_or_python(spark, configure, od
 
 def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, odd, plan_of):
     plan = plan_of(catalog.QUERIES["read_table"](spark, odd.folder))
-    assert "EqualNullSafe(average_volume,0)" in plan
-    assert "ReadSchema: struct<id:bigint,date:date,symbol:string,average_volume:bigint>" in plan
+    assert "/records/commit=" in plan and re.search(r"PartitionFilters: \[.*waiting", plan)
+    assert "ReadSchema: struct<id:bigint,date:date,symbol:string>" in plan
+
+
+def test_a_screening_run_joins_the_screened_rows_once_and_by_id(spark, configure, odd, plan_of):
+    configure(AS_IF_LARGE)
+    tables = map(Inputs(spark, odd.folder).read, ("trade_records", "screened_records"))
+    plan = plan_of(unseen_candidates(*tables))
+    assert re.findall(r"Left keys \[\d+\]: \[([\w, ]+)#\d+L\]", plan) == ["id"]
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 2)
+
+
+def test_no_page_is_shuffled_when_the_wanted_list_is_long(spark, configure, odd, plan_of):
+    configure(AS_IF_LARGE)
+    captures = spark.read.parquet(Inputs(spark, odd.folder).path("filing_captures"))
+    wanted = captures.groupBy("url").agg(F.min("capture_id").alias("first_line_no"))
+    exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(filings.read_filings(wanted, captures)))
+    assert exchanges and not any("html" in exchange for exchange in exchanges)
+
+
+def test_a_bloom_test_passes_every_wanted_key_and_few_others(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    passed = rows.where(membership.may_be_among(F.col("id").cast("int"), wanted))
+    assert 10_000 <= passed.count() < 10_500
+    assert membership.among(rows, wanted, "id").count() == 10_000
+    flagged = membership.flag_among(rows, wanted, "id", "wanted")
+    groups = flagged.groupBy("wanted", F.col("id") % 10 == 0).count()
+    assert_same_rows(groups, [(True, True, 10_000), (False, False, 90_000)])
+    assert membership.among(rows, wanted.limit(0), "id").isEmpty()
 
 
 def test_ingest_parses_each_page_once_and_shuffles_its_rows_once(spark, odd, table, plan_of):

@@ -1,16 +1,22 @@
 """The screen's rule at its boundaries, and screening runs with their history."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from insiderlens.operators import screening
-from insiderlens.plans.screen import rebuild_screen, repair_summary, screen_clusters
+from insiderlens.plans.screen import (
+    rebuild_screen,
+    repair_summary,
+    screen_clusters,
+    screen_since_last_run,
+)
 from insiderlens.schemas import SECTION
 from insiderlens.settings import Thresholds
 from tests.support import builders as make
 from tests.support.compare import column_of
-from tests.support.failures import crash_on_write
+from tests.support.failures import crash_on_write, unreadable
 
 
 def trades(codes, **more):
@@ -76,17 +82,37 @@ def test_a_rerun_completes_a_run_that_stopped_between_its_writes(warehouse, tabl
     assert column_of(warehouse.rejects.read(), "url") == [undated["url"]]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_run_on_changes_counts_the_older_records_too(
-    warehouse, table, monkeypatch, broadcast_limit
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_run_on_changes_counts_older_records_but_leaves_other_stocks(
+    warehouse, table, configure, broadcast_limit
 ):
-    monkeypatch.setattr("insiderlens.plans.screen.MAX_BROADCAST_CHANGES", broadcast_limit)
-    warehouse.records.append(table("trade_records", trades("A") + trades("D", symbol="SOLD")))
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    older = trades("A") + trades("D", symbol="SOLD") + trades("AA", symbol="UNTOUCHED")
+    warehouse.records.append(table("trade_records", older))
     arrived = table("trade_records", trades("A") + trades("AA", symbol="SOLD"))
     outcome = screen_clusters(warehouse, changed=warehouse.records.append(arrived).rows())
     assert column_of(outcome.rows, "symbol") == ["ACM", "ACM"]
 
 
+def test_a_run_on_changes_sees_an_id_that_is_taken_under_another_date(warehouse, table):
+    pair = trades("AA")
+    warehouse.screened.append(table("trade_records", [dict(pair[0], date=date(2020, 1, 1))]))
+    changed = warehouse.records.append(table("trade_records", pair)).rows()
+    admitted = screen_clusters(warehouse, changed=changed).rows
+    assert column_of(admitted.orderBy("id"), "appended") == [False, True]
+
+
+def test_a_scheduled_run_takes_new_records_only_until_the_thresholds_change(warehouse, table):
+    strict, december = Thresholds(min_count=3), date(2023, 12, 1)
+    warehouse.records.append(table("trade_records", trades("AA", date=december)))
+    assert screen_since_last_run(warehouse, strict).figures["screened"] == 0
+
+    warehouse.records.append(table("trade_records", trades("AAA")))
+    with unreadable(warehouse.records.path, f"month={december}/*.parquet"):
+        assert screen_since_last_run(warehouse, strict).figures["screened"] == 3
+    assert screen_since_last_run(warehouse).figures["screened"] == 2
+
+
 def test_repair_adds_missing_keys_once_and_removes_nothing(warehouse, table):
     warehouse.screened.append(table("trade_records", trades("AA", symbol="MISSING")))
     warehouse.summary.append(table("trade_records", trades("AA", symbol="ORPHAN")))

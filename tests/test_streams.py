@@ -62,25 +62,48 @@ def test_queue_files_are_consumed_once_and_archived(warehouse, place):
     assert read_lines(warehouse.queue.archive_folder) == ["d|a", " junk ", "d|a", "|", "d|b"]
 
 
-def test_a_filing_is_passed_on_once_a_day_and_then_forgotten(warehouse, inbox):
-    lines, week = inbox("queue_lines"), timedelta(days=7)
-    late = make.queued("late", TODAY - week)
+def test_a_filing_is_passed_on_once_a_day_and_lines_of_released_days_are_set_aside(warehouse, inbox):
+    lines, three_days = inbox("queue_lines"), timedelta(days=3)
+    off_date, behind = make.queued("off date", TODAY - three_days), make.queued("behind")
 
-    lines.deliver(make.queued("a"), make.queued("a"), make.queued("b"), late)
-    queue.dedupe_queue(warehouse, lines.stream()).awaitTermination()
-    lines.deliver(make.queued("a"), make.queued("a", TODAY + week, NOON + week))
-    resumed = queue.dedupe_queue(warehouse, lines.stream())
-    resumed.awaitTermination()
+    def run():
+        queue.dedupe_queue(warehouse, lines.stream()).awaitTermination()
+
+    lines.deliver(make.queued("a"), make.queued("a"), make.queued("b"), off_date)
+    with crash_on_write("set_aside", after=True):
+        run()
+    run()
+    lines.deliver(make.queued("a"), make.queued("a", TODAY + three_days, NOON + three_days))
+    with crash_on_write("daily_filings", after=True):
+        run()
+    run()
+    lines.deliver(behind)
+    run()
 
-    passed_on = [(TODAY, "a"), (TODAY, "b"), (TODAY + week, "a")]
+    passed_on = [(TODAY, "a"), (TODAY, "b"), (TODAY + three_days, "a")]
     expected = [(str(day), make.filing_url(name)) for day, name in passed_on]
     assert_same_rows(queue.daily_filings(warehouse).read(), expected)
-    assert resumed.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_same_rows(warehouse.table("open_day_filings", queue.QUEUE_ENTRY).read(), expected[-1:])
+    set_aside = warehouse.queue.read(with_archives=True).select("line")
+    assert_same_rows(set_aside, [(off_date["line"],), (behind["line"],)])
 
-    with crash_on_write("set_aside", after=True):
-        queue.keep_off_date_lines(warehouse, lines.stream()).awaitTermination()
-    queue.keep_off_date_lines(warehouse, lines.stream()).awaitTermination()
-    assert column_of(warehouse.queue.read(with_archives=True), "line") == [late["line"]]
+
+@pytest.mark.parametrize("after", [False, True])
+def test_continuous_enrichment_resumes_without_losing_or_repeating_a_quote(inbox, inputs, after):
+    stored = [make.record(symbol=symbol, **make.WAITING) for symbol in ("ACM", "THIN")]
+    warehouse, feed = trial_warehouse(inputs(trade_records=stored), "records"), inbox("provider_quotes")
+    arrivals = [("THIN", 1, 0), ("ACM", 2, 20), ("THIN", 3, 0), ("ACM", 4, 40)]
+    quotes = [make.provider_quote(s, market_cap=cap, average_volume=v) for s, cap, v in arrivals]
+
+    feed.deliver(*quotes[:2])
+    with crash_on_write("records", after):
+        records.enrich_continuously(warehouse, feed.stream()).awaitTermination()
+    feed.deliver(*quotes[2:])
+    records.enrich_continuously(warehouse, feed.stream()).awaitTermination()
+
+    figures = warehouse.records.read().select("symbol", "market_cap", "average_volume")
+    assert_same_rows(figures, [("ACM", 2, 20), ("THIN", 3, 0)])
+    assert warehouse.records.last_commit() == 2
 
 
 def test_a_replayed_batch_loads_no_filing_twice(warehouse, inbox, inputs):
@@ -134,7 +157,7 @@ def test_fetches_are_matched_whichever_stream_runs_ahead(warehouse, inbox):
     run()
     lines.deliver(make.queued("early"), make.queued("new", appended_at=NOON + timedelta(hours=2)))
     captures.deliver(fetched("edge", 3600), fetched("missed", 3600.5))
-    with crash_on_write("recent_captures", after=True):
+    with crash_on_write("fetch_times", after=True):
         run()
     run()
 
@@ -142,3 +165,14 @@ def test_fetches_are_matched_whichever_stream_runs_ahead(warehouse, inbox):
     expected = [(make.filing_url(name), *rest) for name, *rest in [*delays, ("new", None, False)]]
     tracked = fetch_delay.fetch_delays(warehouse, now=NOON + timedelta(hours=2))
     assert_same_rows(tracked.drop("queued_at"), expected)
+
+
+def test_a_fetch_is_matched_with_a_line_that_is_delivered_days_behind(warehouse, inbox):
+    lines, captures = inbox("queue_lines"), inbox("filing_captures")
+    captures.deliver(make.filing_capture("a", at=NOON + timedelta(minutes=5)))
+    for line in (make.queued("newer", appended_at=NOON + timedelta(days=9)), make.queued("a")):
+        lines.deliver(line)
+        fetch_delay.track_fetch_delay(warehouse, lines.stream(), captures.stream()).awaitTermination()
+
+    delays = fetch_delay.fetch_delays(warehouse).select("url", "delay_seconds")
+    assert_same_rows(delays, [(make.filing_url("a"), 300), (make.filing_url("newer"), None)])

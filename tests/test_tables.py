@@ -16,7 +16,7 @@ from insiderlens.sources.tables import Batch, KeyedTable
 from insiderlens.sources.warehouse import Warehouse
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, column_of, rows_of
-from tests.support.failures import crash_on_write
+from tests.support.failures import crash_on_write, unreadable
 from tests.support.folders import read_lines
 
 PAIR = schema(key=TEXT, value=LONG)
@@ -116,9 +116,25 @@ def test_reading_some_dates_opens_only_their_months(warehouse, table):
     days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2), None]
     warehouse.records.append(table("trade_records", [make.record(date=day) for day in days]))
     assert_same_rows(warehouse.records.read().select("date"), zip(days))
-    for december_file in Path(warehouse.records.path).glob("*/month=2023-12-01/*.parquet"):
-        december_file.write_text("made unreadable for this test")
-    assert column_of(warehouse.records.read([days[1]]), "date") == [days[1]]
+    with unreadable(warehouse.records.path, "month=2023-12-01/*.parquet"):
+        assert column_of(warehouse.records.read([days[1]]), "date") == [days[1]]
+
+
+def test_a_read_opens_no_superseded_edition_of_the_waiting_records(spark, warehouse, table):
+    records = warehouse.records
+    records.append(table("trade_records", [make.record(), make.record(**make.WAITING)]))
+    for _ in range(3):
+        records.update_waiting(lambda rows: rows.withColumn("market_cap", rows.market_cap + 1))
+    assert sorted(column_of(records.read(), "market_cap")) == [3, make.LIQUID["market_cap"]]
+    assert spark.read.parquet(*records.read().inputFiles()).count() == 2
+
+
+def test_the_highest_id_is_known_without_reading_a_row(warehouse, table):
+    assert warehouse.records.highest_id() == 0
+    for number in (7, 2**40, -5):
+        warehouse.records.append(table("trade_records", [make.record(id=number)]))
+    with unreadable(warehouse.records.path, "*.parquet"):
+        assert warehouse.records.highest_id() == 2**40
 
 
 def test_a_move_never_replaces_anything(spark, tmp_path):
@@ -160,3 +176,8 @@ def test_a_database_table_returns_values_unchanged_and_takes_each_id_once(spark,
     assert target.append(records.where(F.isnull("date"))) == 1
     assert target.append(records) == 2
     assert_same_rows(target.read(spark), rows_of(records.select(*RECORD.names)))
+    assert "Exchange" not in target.read(spark)._jdf.queryExecution().toString()
+
+    # A task that is run again after its transaction inserts its rows a second time.
+    records.select(*RECORD.names).write.jdbc(target.url, target.name, "append")
+    assert_same_rows(target.read(spark), rows_of(records.select(*RECORD.names)))
