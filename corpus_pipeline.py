@@ -15,7 +15,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, each to the stored output of the one before."""
+    """Apply the stages to the documents in `sf_dir`, each to the stored output of the last."""
     *filters, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
     with scratch_tables(spark) as store:
