@@ -35,7 +35,7 @@ SIGNATURE_DATE_LABEL = "Signature Date"
 
 
 def with_usual_labels(rows: DataFrame, printed: RecordLabels) -> DataFrame:
-    """Give the `printed` labels of a record's fields their usual names, which no other label keeps."""
+    """Give the `printed` labels of a record's fields their usual names, and only those."""
     usual = astuple(RecordLabels())
     names = {label: f"Former {label}" for label in usual} | dict(zip(astuple(printed), usual))
     renamed = [F.when(F.col("label") == old, new) for old, new in names.items() if old != new]

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insiderlens.operators.joins import flag_keys, with_keys
+from insiderlens.operators.joins import with_keys
 
 # With three bits set per key, about one unwanted key in 400 passes.
 _BITS_PER_KEY = 32
@@ -29,18 +29,8 @@ def may_be_among(key: Column, wanted: DataFrame) -> Column:
 
 def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` occurs in `wanted`. Few of the others are shuffled."""
-    return with_keys(rows.where(may_be_among(F.col(key), _keys(wanted, key, rows))), wanted, [key])
-
-
-def flag_among(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column `name`: whether `key` occurs in `wanted`. Few other rows are shuffled."""
-    likely = may_be_among(F.col(key), _keys(wanted, key, rows))
-    others = rows.where(~likely).withColumn(name, F.lit(False))
-    return flag_keys(rows.where(likely).drop(name), wanted, [key], name).unionByName(others)
-
-
-def _keys(wanted: DataFrame, key: str, typed_like: DataFrame) -> DataFrame:
-    return wanted.select(F.col(key).try_cast(typed_like.schema[key].dataType))
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType))
+    return with_keys(rows.where(may_be_among(F.col(key), keys)), wanted, [key])
 
 
 def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:

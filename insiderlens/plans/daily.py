@@ -36,7 +36,9 @@ def enrich_and_screen(
     if use_provider:
         feed = inputs.read("provider_quotes")
         provider = provider_winners(feed)
-        figures["provider"] = {"rejected": warehouse.reject(provider_quote_rejects(feed), "provider")}
+        figures["provider"] = {
+            "rejected": warehouse.reject(provider_quote_rejects(feed), "provider")
+        }
     captures = inputs.read("quote_captures")
     last = enrich_from_pages(warehouse, captures, as_of, settings.quotes, provider)
     figures["pages"] = last.figures | request_quotes(warehouse, as_of, settings.quotes).figures

@@ -31,10 +31,14 @@ def discover(
     is a reject.
     """
     feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
-    return _queue_polls(warehouse, feeds, captures, captures if expect_all_feeds else None, settings)
+    return _queue_polls(
+        warehouse, feeds, captures, captures if expect_all_feeds else None, settings
+    )
 
 
-def discover_new(warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS) -> Outcome:
+def discover_new(
+    warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS
+) -> Outcome:
     """`discover` for the polls that have a capture which no finished run of this job has seen."""
     feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
     ledger = Ledger(warehouse, "listing_captures", "capture_id")

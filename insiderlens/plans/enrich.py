@@ -97,7 +97,11 @@ def provider_winners(feed: DataFrame) -> DataFrame:
 
 
 def read_requested_pages(
-    warehouse: Warehouse, waiting: DataFrame, captures: DataFrame, as_of: date, layout: QuoteSettings
+    warehouse: Warehouse,
+    waiting: DataFrame,
+    captures: DataFrame,
+    as_of: date,
+    layout: QuoteSettings,
 ) -> tuple[DataFrame, int]:
     """Read the pages of all recent pending symbols, and reject the missing and unusable ones.
 

@@ -42,7 +42,7 @@ def enrich_until_stable(
     read, rejected = read_requested_pages(warehouse, waiting, captures, as_of, layout)
     answers = quotes.usable_page_quotes(read, "url")
     with scratch_tables(spark) as store, Files(spark).staging(shared_folder(spark)) as folder:
-        requests = Table(spark, folder, _REQUEST)
+        requests = Table(spark, folder, _REQUEST, seed=None)
         resolving = store(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
         backlog = _backlog_digest(waiting, as_of, layout)
         passes = _run_passes(backlog, resolving, requests, layout.request_limit)
@@ -80,7 +80,9 @@ def _backlog_digest(waiting: DataFrame, as_of: date, layout: QuoteSettings) -> D
     return counts.unionByName(newest, allowMissingColumns=True)
 
 
-def _run_passes(backlog: DataFrame, resolving: DataFrame, requests: Table, limit: int) -> list[tuple]:
+def _run_passes(
+    backlog: DataFrame, resolving: DataFrame, requests: Table, limit: int
+) -> list[tuple]:
     """Append lists to `requests` until one leaves the recent pending count as it was.
 
     `resolving` tells which `ticker` gets a volume once a `url` is requested. Each pass stores what

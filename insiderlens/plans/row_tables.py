@@ -27,8 +27,8 @@ def ingest_row_tables(
 ) -> dict:
     """Append to each of `settings.row_tables` the queued filings that it lacks; return the figures.
 
-    A page is parsed once for all tables. One whose list is shorter than the first list of a table is
-    rejected from that table alone, under the stage `parse:<table>`.
+    A page is parsed once for all tables. One whose list is shorter than the first list of a table
+    is rejected from that table alone, under the stage `parse:<table>`.
     """
     layouts = settings.row_tables
     if not layouts:
@@ -77,7 +77,9 @@ def _rows(pages: DataFrame, layout: RowTable) -> DataFrame:
     """One row per value of the first list, or else one row whose list entries are empty."""
     values = F.col("values")
     first = values[next(iter(layout.lists.values()))]
-    scalars = [F.array_join(values[label], "|").alias(name) for name, label in layout.scalars.items()]
+    scalars = [
+        F.array_join(values[label], "|").alias(name) for name, label in layout.scalars.items()
+    ]
     entries = [
         F.coalesce(F.get(values[label], F.col("pos")), F.lit("")).alias(name)
         for name, label in layout.lists.items()

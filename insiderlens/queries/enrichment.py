@@ -99,8 +99,10 @@ def enrich_until_stable(
     return paced_enrichment.enrich_until_stable(warehouse, captures, as_of).rows
 
 
-def scheduled_quote_cycle(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Enrich every twelve hours from the day before to the end of `day`; return all request lists."""
+def scheduled_quote_cycle(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Enrich every twelve hours from the day before to the end of `day`; return the lists."""
     inputs, midnight = Inputs(spark, data_dir), datetime.combine(day, time())
     paths = trial_warehouse(inputs).paths
     times = [midnight + timedelta(hours=hours) for hours in range(-24, 25, 12)]

@@ -11,7 +11,8 @@ WITH closes AS (
     SELECT DISTINCT owner_id, upper(symbol) AS symbol, date
     FROM trade_records JOIN trade_details USING (id)
     WHERE date IS NOT NULL AND symbol <> '' AND acquired_or_disposed = 'A' AND owner_id IS NOT NULL
-        AND common_stock_or_derivative = 'Non_Derivative_Transaction' AND transaction_share_price > 0
+        AND common_stock_or_derivative = 'Non_Derivative_Transaction'
+        AND transaction_share_price > 0
 ), buys AS (
     SELECT p.*, exit_day, exit_close::DOUBLE / close::DOUBLE - 1 AS buy_return,
         exit_close > close AS won

@@ -79,7 +79,7 @@ def stream_ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_await_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each queued filing once its page is ready or its attempts are used up; list the others."""
+    """Load each queued filing once its page is ready or its attempts are used up; list the rest."""
     inputs = Inputs(spark, data_dir)
     warehouse, lines = trial_warehouse(inputs, "records"), _replay_queue(inputs)
     captures = Replay.in_order(inputs.read("filing_captures"), F.col("capture_id"))

@@ -33,7 +33,8 @@ def backtest_cluster_portfolio(
     """Per trading day, a portfolio that follows the hourly screen, against the whole market.
 
     A stock is bought at its first close after the day of an alert on acquisitions, and held for the
-    next `holding_closes` closes. Both portfolios weigh their stocks equally each day, without costs.
+    next `holding_closes` closes. Both portfolios weigh their stocks equally each day, without
+    costs.
     """
     alerts = replay_screen_runs(records, limits).where(F.col(CODE) == "A")
     signals = alerts.select(ticker().alias("ticker"), day_of("admitted_at").alias("day")).distinct()
@@ -44,7 +45,9 @@ def backtest_cluster_portfolio(
     # A signal that follows close n buys at close n + 1, and so earns from close n + 2 on.
     buying_span = stock.orderBy("closes").rangeBetween(-holding_closes - 1, -2)
     returns = {"portfolio": F.when(F.col("held"), F.col("return")), "market": F.col("return")}
-    means = [F.coalesce(F.avg(r), F.lit(0.0)).alias(f"{name}_return") for name, r in returns.items()]
+    means = [
+        F.coalesce(F.avg(r), F.lit(0.0)).alias(f"{name}_return") for name, r in returns.items()
+    ]
     daily = (
         daily_closes(prices)
         .unionByName(signals, allowMissingColumns=True)
@@ -94,7 +97,9 @@ def _gain(entry: Column, exit_close: Column) -> Column:
 def _outcomes(stock_days: DataFrame, closes: DataFrame, holding_closes: int) -> DataFrame:
     """Add `exit_day`, `buy_return` and `won` for entering at the first close after each day."""
     forwards = Window.partitionBy("ticker").orderBy("day")
-    exit_day, exit_close = (F.lead(name, holding_closes).over(forwards) for name in ("day", "close"))
+    exit_day, exit_close = (
+        F.lead(name, holding_closes).over(forwards) for name in ("day", "close")
+    )
     trade = F.struct(
         exit_day.alias("exit_day"),
         _gain(F.col("close"), exit_close).alias("buy_return"),
@@ -112,9 +117,11 @@ def _outcomes(stock_days: DataFrame, closes: DataFrame, holding_closes: int) ->
 
 
 def _prior_results(buys: DataFrame) -> DataFrame:
-    """Per insider and day on which they bought or sold, the results of the buys that ended before."""
+    """Per insider and day on which a buy began or ended, the results of those that ended before."""
     ended = buys.select("owner_id", F.col("exit_day").alias("day"), "buy_return", "won").dropna()
-    before = Window.partitionBy("owner_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("owner_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     count, wins, total = (F.sum(name).over(before) for name in ("count", "wins", "total"))
     return (
         ended.unionByName(buys.select("owner_id", "day"), allowMissingColumns=True)

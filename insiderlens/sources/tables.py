@@ -76,7 +76,7 @@ class Table:
 
     partitions = schema()
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, seed: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, seed: str | None):
         self.spark, self.path, self.schema = spark, path, columns
         self._seed, self._files = seed, Files(spark)
 
@@ -131,16 +131,16 @@ class Table:
         commits = range(max(first, state.first), state.last + 1)
         older = [f"{self._folder(n)}/waiting=false" for n in commits if n < state.waiting_from]
         newer = [self._folder(n) for n in commits if n >= max(state.waiting_from, 1)]
-        seed = state.seed if _SEED_COMMIT in commits else None
-        return self._scan([*filter(self._files.exists, older), *newer], seed, state.waiting_from > 0)
+        seeded = state if state.seed and _SEED_COMMIT in commits else None
+        return self._scan([*filter(self._files.exists, older), *newer], seeded)
 
-    def _scan(self, folders: list[str], seed: str | None = None, settled: bool = False) -> DataFrame:
-        """The rows of some folders and of a seed, perhaps only its `settled` ones, and partitions."""
+    def _scan(self, folders: list[str], seeded: _State | None = None) -> DataFrame:
+        """The rows of some folders and those of a seed that count, with the partition columns."""
         columns, parts = schema(self.schema, self.partitions, commit=LONG), []
-        if seed:
-            seeded = self._partitioned(self.spark.read.schema(self.schema).parquet(seed))
-            seeded = seeded.where(~is_waiting()) if settled else seeded
-            parts.append(seeded.withColumn("commit", F.lit(_SEED_COMMIT)))
+        if seeded:
+            seed = self._partitioned(self.spark.read.schema(self.schema).parquet(seeded.seed))
+            seed = seed.where(~is_waiting()) if seeded.waiting_from else seed
+            parts.append(seed.withColumn("commit", F.lit(_SEED_COMMIT)))
         if folders:
             reader = self.spark.read.schema(columns).option("basePath", self.path)
             parts.append(reader.parquet(*folders))
@@ -222,7 +222,8 @@ class RecordsTable(Table):
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
         # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
         # sort lets readers skip row groups by date.
-        dealt = self._partitioned(rows).withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
+        writer = F.pmod(F.hash("id"), _WRITERS_PER_DATE)
+        dealt = self._partitioned(rows).withColumn("writer", writer)
         clustered, seen = dealt.hint("rebalance", "date", "writer").drop("writer"), Observation()
         observed = clustered.observe(seen, F.count("*").alias("rows"), F.expr(_HIGHEST_ID))
         in_order = observed.sortWithinPartitions(*self.partitions.names, "date")
@@ -240,7 +241,7 @@ class KeyedTable(Table):
     MAX_COMMITS = 32
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, columns, seed=None)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame) -> Written:

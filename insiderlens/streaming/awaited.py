@@ -1,7 +1,7 @@
 """Loading each queued filing once its page is ready or its attempts are used up, and not before.
 
-A stored filing is never loaded again, so a failed attempt must not be stored while a retry may still
-succeed. Until then the filing waits in a table, which is also published for the fetcher.
+A stored filing is never loaded again, so a failed attempt must not be stored while a retry may
+still succeed. Until then the filing waits in a table, which is also published for the fetcher.
 """
 
 from collections.abc import Callable
@@ -63,7 +63,9 @@ def settle_filings(
     with scratch_tables(warehouse.spark) as store:
         fetched_again = with_keys(awaited.read().select("url"), events, ["url"])
         touched = store(parsed.where("valid").select("url").union(fetched_again).distinct())
-        due = store(touched.join(stored_among(warehouse, touched).union(refused), "url", "left_anti"))
+        due = store(
+            touched.join(stored_among(warehouse, touched).union(refused), "url", "left_anti")
+        )
         progress = store(_progress(due, captures, settings.ingest))
 
         decided = progress.where(F.isnotnull("capture"))
@@ -96,12 +98,16 @@ def _progress(due: DataFrame, captures: DataFrame, layout: IngestSettings) -> Da
     parsed = filings.parse_filings(attempts.where(F.col("capture_id") >= F.lit(oldest)), layout)
 
     settles = F.col("ready") | (F.col("attempt") == layout.max_attempts)
-    capture = F.min_by(F.struct("capture_id", "ready", "page"), F.when(settles, F.col("capture_id")))
+    capture = F.min_by(
+        F.struct("capture_id", "ready", "page"), F.when(settles, F.col("capture_id"))
+    )
     next_attempt = F.coalesce(F.max("attempt") + 1, F.lit(1))
     return (
         parsed.unionByName(due.withColumn("due", F.lit(True)), allowMissingColumns=True)
         .groupBy("url")
-        .agg(F.max("due").alias("due"), capture.alias("capture"), next_attempt.alias("next_attempt"))
+        .agg(
+            F.max("due").alias("due"), capture.alias("capture"), next_attempt.alias("next_attempt")
+        )
         .where("due")
     )
 

@@ -75,7 +75,9 @@ class Stages:
         queue = self.warehouse.queue
 
         def process(events: DataFrame, _: Batch) -> None:
-            arrived, captures = events.where(F.isnotnull("line")), self.inputs.read("filing_captures")
+            arrived, captures = events.where(F.isnotnull("line")), self.inputs.read(
+                "filing_captures"
+            )
             settle_filings(self.warehouse, events, captures, self.settings)
             queue.archive_batch(arrived, self.today())
 

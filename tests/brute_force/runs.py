@@ -125,7 +125,9 @@ def ingest_configured_tables(data):
     for url in _queued_urls(data) & set(pages):
         rows = transactions.resolve(extraction.label_rows(pages[url]["html"]))
         for name, layout in DEFAULTS.row_tables.items():
-            scalars = ["|".join(transactions.values(rows, label)) for label in layout.scalars.values()]
+            scalars = [
+                "|".join(transactions.values(rows, label)) for label in layout.scalars.values()
+            ]
             lists = [transactions.values(rows, label) for label in layout.lists.values()]
             if min(map(len, lists)) == len(lists[0]):
                 entries = list(zip(*lists)) or [[""] * len(lists)]
@@ -259,7 +261,9 @@ def scheduled_quote_cycle(data):
     for run_at in times:
         records += _current(taken(data.trade_records, "loaded_at", run_at))
         apply(records, usable(taken(data.provider_quotes, "quoted_at", run_at)), "provider")
-        apply(records, [q for q in taken(pages, "fetched_at", run_at) if q["url"] in listed], "page")
+        apply(
+            records, [q for q in taken(pages, "fetched_at", run_at) if q["url"] in listed], "page"
+        )
         pending = _recent_pending(records, 140, run_at.date() - timedelta(days=1))
         for symbol in {row["symbol"] for row in pending}:
             url = "https://quotes.example/stocks/" + symbol

@@ -223,6 +223,8 @@ def late_reported_trades(data):
         if traded and signed:
             span = min(traded), max(signed)
             after = [np.datetime64(day) + 1 for day in span]
-            days = int(np.busday_count(*after, holidays=[row["day"] for row in data.market_holidays]))
+            days = int(
+                np.busday_count(*after, holidays=[row["day"] for row in data.market_holidays])
+            )
             result += [(url, *span, days)] if days > 2 else []
     return result

@@ -144,7 +144,9 @@ def _daily_prices(draw):
             seq=seq,
             symbol=draw.choice(["ACM", "acm", "BRK", "NÉO", "", None]),
             day=date(2023, 11, 25) + timedelta(days=draw.randrange(70)),
-            close=draw.choice([*map(Decimal, ["10", "10", "10.5", "9.0001", "12", "0", "-1"]), None]),
+            close=draw.choice(
+                [*map(Decimal, ["10", "10", "10.5", "9.0001", "12", "0", "-1"]), None]
+            ),
         )
         for seq in range(900)
     ]

@@ -94,7 +94,9 @@ def test_a_repeated_run_writes_no_record_and_publishes_the_same_requests(warehou
 
 def test_the_quote_cycle_takes_late_input_once_and_only_pages_that_it_asked_for(warehouse, inputs):
     first, second, third = (make.NOON + timedelta(hours=hours) for hours in (1, 2, 3))
-    tables = dict(trade_records=[waiting("ACM")], quote_captures=[make.quote_capture("ACM", cap="1")])
+    tables = dict(
+        trade_records=[waiting("ACM")], quote_captures=[make.quote_capture("ACM", cap="1")]
+    )
     for run_at in (first, second, second):
         assert run_quote_cycle(warehouse, inputs(**tables), run_at).figures["recent_pending"] == 1
         assert read_lines(warehouse.export("quote_requests")) == [PREFIX + "ACM"]

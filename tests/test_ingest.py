@@ -136,7 +136,9 @@ def test_a_page_with_renamed_labels_is_loaded_once_the_settings_name_them(wareho
     page = make.filing_page([*rows, ("Issuer Trading Symbol", "now something else")])
     write_lines(warehouse.queue.folder, line("a"))
 
-    settings = load_settings(overrides=["ingest.labels.shares=Amount", "ingest.labels.symbol=Ticker"])
+    settings = load_settings(
+        overrides=["ingest.labels.shares=Amount", "ingest.labels.symbol=Ticker"]
+    )
     captures = table("filing_captures", [make.capture(make.filing_url("a"), page)])
     loaded = ingest(warehouse, captures, "all", settings).rows
     assert rows_of(loaded.select("symbol", SHARES, PRICE)) == [("ACM", 7, None)]

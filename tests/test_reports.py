@@ -20,7 +20,9 @@ def noon(number):
 
 
 def prices(**closes):
-    rows = [(s, day(n), Decimal(close)) for s, each in closes.items() for n, close in enumerate(each)]
+    rows = [
+        (s, day(n), Decimal(close)) for s, each in closes.items() for n, close in enumerate(each)
+    ]
     return [dict(seq=n, symbol=s, day=d, close=close) for n, (s, d, close) in enumerate(rows)]
 
 
@@ -46,7 +48,9 @@ def test_follow_through_is_null_without_a_later_quote_and_is_compared_with_other
 def test_a_footnote_mark_stands_in_a_section_like_any_other_row(table):
     rows = [("Footnote Id", None), *make.STOCK_TRADE, *make.FOOTNOTE_MARK]
     carried = labels.carry_section(table("label_rows", make.label_rows("a", rows) * 2))
-    assert column_of(carried.orderBy("pos"), "section") == [None, *["Non_Derivative_Transaction"] * 3]
+    assert column_of(carried.orderBy("pos"), "section") == [
+        None, *["Non_Derivative_Transaction"] * 3
+    ]
 
 
 def test_the_portfolio_buys_at_the_close_after_an_alert_and_earns_from_the_next(table):
@@ -64,7 +68,9 @@ def test_a_track_record_counts_only_buys_that_had_ended(table):
     details = [dict(id=row["id"], owner_id=7) for row in records]
     tables = {"trade_records": records, "trade_details": details}
     tables["daily_prices"] = prices(ACM=[9, 10, 20, 15, 15, 30])
-    buys = returns.insider_track_record(*(table(*each) for each in tables.items()), holding_closes=1)
+    buys = returns.insider_track_record(
+        *(table(*each) for each in tables.items()), holding_closes=1
+    )
     assert rows_of(buys.orderBy("date").drop("owner_id", "symbol")) == [
         (day(0), day(2), 1.0, 0, 0, None),
         (day(1), day(3), -0.25, 0, 0, None),

@@ -113,7 +113,9 @@ def test_no_page_is_shuffled_when_the_wanted_list_is_long(spark, configure, odd,
     configure(AS_IF_LARGE)
     captures = spark.read.parquet(Inputs(spark, odd.folder).path("filing_captures"))
     wanted = captures.groupBy("url").agg(F.min("capture_id").alias("first_line_no"))
-    exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(filings.read_filings(wanted, captures)))
+    exchanges = re.findall(
+        r"\) Exchange\nInput .*", plan_of(filings.read_filings(wanted, captures))
+    )
     assert exchanges and not any("html" in exchange for exchange in exchanges)
 
 
@@ -122,9 +124,6 @@ def test_a_bloom_test_passes_every_wanted_key_and_few_others(spark):
     passed = rows.where(membership.may_be_among(F.col("id").cast("int"), wanted))
     assert 10_000 <= passed.count() < 10_500
     assert membership.among(rows, wanted, "id").count() == 10_000
-    flagged = membership.flag_among(rows, wanted, "id", "wanted")
-    groups = flagged.groupBy("wanted", F.col("id") % 10 == 0).count()
-    assert_same_rows(groups, [(True, True, 10_000), (False, False, 90_000)])
     assert membership.among(rows, wanted.limit(0), "id").isEmpty()
 
 

@@ -62,7 +62,9 @@ def test_queue_files_are_consumed_once_and_archived(warehouse, place):
     assert read_lines(warehouse.queue.archive_folder) == ["d|a", " junk ", "d|a", "|", "d|b"]
 
 
-def test_a_filing_is_passed_on_once_a_day_and_lines_of_released_days_are_set_aside(warehouse, inbox):
+def test_a_filing_is_passed_on_once_a_day_and_lines_of_released_days_are_set_aside(
+    warehouse, inbox
+):
     lines, three_days = inbox("queue_lines"), timedelta(days=3)
     off_date, behind = make.queued("off date", TODAY - three_days), make.queued("behind")
 
@@ -91,7 +93,9 @@ def test_a_filing_is_passed_on_once_a_day_and_lines_of_released_days_are_set_asi
 @pytest.mark.parametrize("after", [False, True])
 def test_continuous_enrichment_resumes_without_losing_or_repeating_a_quote(inbox, inputs, after):
     stored = [make.record(symbol=symbol, **make.WAITING) for symbol in ("ACM", "THIN")]
-    warehouse, feed = trial_warehouse(inputs(trade_records=stored), "records"), inbox("provider_quotes")
+    warehouse, feed = trial_warehouse(inputs(trade_records=stored), "records"), inbox(
+        "provider_quotes"
+    )
     arrivals = [("THIN", 1, 0), ("ACM", 2, 20), ("THIN", 3, 0), ("ACM", 4, 40)]
     quotes = [make.provider_quote(s, market_cap=cap, average_volume=v) for s, cap, v in arrivals]
 
@@ -172,7 +176,9 @@ def test_a_fetch_is_matched_with_a_line_that_is_delivered_days_behind(warehouse,
     captures.deliver(make.filing_capture("a", at=NOON + timedelta(minutes=5)))
     for line in (make.queued("newer", appended_at=NOON + timedelta(days=9)), make.queued("a")):
         lines.deliver(line)
-        fetch_delay.track_fetch_delay(warehouse, lines.stream(), captures.stream()).awaitTermination()
+        fetch_delay.track_fetch_delay(
+            warehouse, lines.stream(), captures.stream()
+        ).awaitTermination()
 
     delays = fetch_delay.fetch_delays(warehouse).select("url", "delay_seconds")
     assert_same_rows(delays, [(make.filing_url("a"), 300), (make.filing_url("newer"), None)])
