@@ -162,7 +162,8 @@ def _shared_buckets(items: DataFrame, store: Store) -> DataFrame:
 def _nominate_leaders(members: DataFrame) -> DataFrame:
     """(id, team): the item that heads most of each item's crowded buckets.
 
-    A bucket is headed by its member that meets the most others, as the original of many copies does.
+    A bucket is headed by its member that meets the most others, as the original of many copies
+    does.
     """
     crowds = members.where(F.col("n") > _CROWD)
     standing = F.struct(F.sum("n").over(Window.partitionBy("id")), F.bitwise_not("id"))

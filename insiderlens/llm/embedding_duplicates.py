@@ -63,16 +63,22 @@ class Cosine(Comparison):
         """Vectors within half the angle of one leader are all linked with each other."""
         close = np.zeros(len(contents), bool)
         for (rows, units), (_, others) in zip(_by_length(contents), _by_length(leaders)):
-            close[rows] = np.vecdot(units, others) >= math.sqrt((1 + self.threshold) / 2) + _ROUNDING
+            close[rows] = np.vecdot(units, others) >= math.sqrt(
+                (1 + self.threshold) / 2
+            ) + _ROUNDING
         return close
 
     def confirm(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
         """For each linked row, how many vectors of other teams it links with, and its tree."""
-        parts = [self._link(tiles.take(rows), units) for rows, units in _by_length(tiles["content"])]
+        parts = [
+            self._link(tiles.take(rows), units) for rows, units in _by_length(tiles["content"])
+        ]
         return pa.concat_batches(parts)
 
     def _link(self, tiles: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
-        _, distinct, same = np.unique(tiles["id"].to_numpy(), return_index=True, return_inverse=True)
+        _, distinct, same = np.unique(
+            tiles["id"].to_numpy(), return_index=True, return_inverse=True
+        )
         cells, copies = self.hashing.cells(units[distinct])[same], tiles["n"].to_numpy()
         forest, counts = Forest(tiles["team"]), np.zeros(len(tiles), np.int64)
         for pairs in self.candidates(tiles):
@@ -136,11 +142,13 @@ def _sketch_distinct(vectors: DataFrame, cosine: Cosine) -> DataFrame:
     """Each distinct vector as an item, under its smallest id and with its number of copies `n`."""
     distinct = vectors.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     columns = "content array<double>, id long, n long, signature array<long>, buckets array<long>"
-    return map_portions(distinct, cosine.sketch, columns).withColumn("weight", 8 * F.size("content"))
+    return map_portions(distinct, cosine.sketch, columns).withColumn(
+        "weight", 8 * F.size("content")
+    )
 
 
 def _count_links(distinct: DataFrame, teams: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """(id, content, n_links): a vector links with the rest of its team, and with those confirmed."""
+    """(id, content, n_links): a vector links with the rest of its team, and those confirmed."""
     outside = confirmed.groupBy("id").agg(F.sum("n_links").alias("outside"))
     members = distinct.join(teams, "id", "left").withColumn("team", F.coalesce("team", "id"))
     sizes = members.groupBy("team").agg(F.sum("n").alias("inside"))

@@ -125,7 +125,9 @@ def fit_languages(
         entropies = _entropies(labelled.sparkSession, "text", models, training.order)
         scored = sample.select("lang", "held_back", entropies.alias("bits")).toArrow()
 
-    calibrated = [_calibrate(scored, *each, training.false_rejects) for each in enumerate(languages)]
+    calibrated = [
+        _calibrate(scored, *each, training.false_rejects) for each in enumerate(languages)
+    ]
     typical, limits = [[each[part] for each in calibrated] for part in (0, 1)]
     return LanguageModels(training.order, languages, models, typical, limits)
 

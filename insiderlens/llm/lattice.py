@@ -36,7 +36,7 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
 
 
 def _nearest_even(points: np.ndarray) -> np.ndarray:
-    """Round to integers with an even sum, if need be by rounding the least sure one the other way."""
+    """Round to integers with an even sum; if need be, the least sure one goes the other way."""
     rounded = np.rint(points)
     error = points - rounded
     least_sure = np.arange(8) == np.abs(error).argmax(axis=-1, keepdims=True)
@@ -60,7 +60,9 @@ class LatticeHash:
 
     def __post_init__(self):
         if not 1 <= self.tables <= 1 << _TABLE_BITS:
-            raise ValueError(f"{self.tables} tables are too many; ask for a higher cosine or less recall")
+            raise ValueError(
+                f"{self.tables} tables are too many; ask for a higher cosine or less recall"
+            )
 
     @classmethod
     def plan(cls, vectors: int, min_cosine: float, recall: float) -> Self:
@@ -101,5 +103,7 @@ class LatticeHash:
         one, across = random.standard_normal((2, _TRIALS, self.lattices, 8)) * self.spread
         other = cosine * one + math.sqrt(1 - cosine**2) * across
         shift = random.uniform(0, 2, one.shape)
-        keys = [self._probe(each + shift, np.random.default_rng(self.seed)) for each in (one, other)]
+        keys = [
+            self._probe(each + shift, np.random.default_rng(self.seed)) for each in (one, other)
+        ]
         return (keys[0][:, :, None] == keys[1][:, None, :]).any(axis=(1, 2)).mean()

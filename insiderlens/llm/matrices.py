@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
-from insiderlens.llm.arrays import binary_array, binary_values, offsets_of, ranges
+from insiderlens.llm.arrays import binary_array, binary_values, ranges
 from insiderlens.llm.pieces import Vocabulary, cut_documents
 from insiderlens.schemas import schema
 
@@ -28,7 +28,7 @@ _PARQUET_OPTIONS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of the matrices. One task packs a shard, the tokens of about `shard_bytes` of text."""
+    """The shape of the matrices. One task packs the tokens of about `shard_bytes` of text."""
 
     capacity: int = 1024
     rows_per_matrix: int = 256

@@ -97,4 +97,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return sequences.select("sequence_id", F.col("parts.length").alias("lengths"), joined.alias("ids"))
+    return sequences.select(
+        "sequence_id", F.col("parts.length").alias("lengths"), joined.alias("ids")
+    )

@@ -56,7 +56,7 @@ class ByteBpe(WordEncoder):
         self._added = [re.compile(re.escape(token.content.encode())) for token in added.values()]
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Cut where a run of white space begins, and where ASCII letters give way to other ASCII."""
+        """Cut where white space begins, and where ASCII letters give way to other ASCII."""
         is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
         starts = np.zeros(len(data), bool)
         starts[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)

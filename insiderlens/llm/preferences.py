@@ -43,7 +43,9 @@ class ChatTemplate:
             start = state["length"] + header
             span = F.struct(start.alias("start"), (start + body).alias("end"))
             is_trained = turn["role"].isin(*self.trained_roles)
-            spans = F.when(is_trained, F.array_append(state["spans"], span)).otherwise(state["spans"])
+            spans = F.when(is_trained, F.array_append(state["spans"], span)).otherwise(
+                state["spans"]
+            )
             return F.struct((start + body + separator).alias("length"), spans.alias("spans"))
 
         blank = F.struct(F.lit(0), F.array())
@@ -108,7 +110,7 @@ def format_preferences(
 
 
 def _gather(turns: DataFrame) -> DataFrame:
-    """Per pair and part, the ordered turns of both sides, and how many leading ones are `shared`."""
+    """Per pair and part, the ordered turns of both sides, and how many are `shared`."""
     turn = F.struct("turn", "role", "text")
     sides = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)

@@ -190,7 +190,9 @@ class SentencePieces:
     def encode(self, text_column: str) -> Column:
         """The ids of a text, as an array."""
         codec = self._codec
-        return map_column(valid_text(text_column), lambda texts: codec().encode(texts), "array<int>")
+        return map_column(
+            valid_text(text_column), lambda texts: codec().encode(texts), "array<int>"
+        )
 
     def decode(self, ids_column: str) -> Column:
         """The text of an array of ids.

@@ -43,9 +43,9 @@ def assign_shards(
 
     Give either the number of `shards`, or the `target_bytes` from which it follows. A node is cut
     along the dimension in which it spans the largest share of the root's occupied cells, at the
-    weighted median; if its number of leaves is odd, at the matching quantile. Numbers and times keep
-    their order, and other values are categories. Ties at a cut are divided by hash, so that one hot
-    value still gives even shards.
+    weighted median; if its number of leaves is odd, at the matching quantile. Numbers and times
+    keep their order, and other values are categories. Ties at a cut are divided by hash, so that
+    one hot value still gives even shards.
 
     Rows with equal `group_column` take the metadata of one of them and so stay together, unless a
     cut falls inside a group that exceeds 2% of a shard.

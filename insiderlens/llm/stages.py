@@ -43,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1024 tokens, with a checksum of its ids.
+    """Where each piece of each document goes in sequences of 1024 tokens, with its checksum.
 
     A null or empty text is one piece, the end id. Repeated rows are each packed.
     """
@@ -53,5 +53,5 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that no column that an operator adds can replace another."""
+    """The text beside the whole row, so that no added column can replace one of its own."""
     return docs.select("text", F.struct("*").alias("row"))
