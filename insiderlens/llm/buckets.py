@@ -28,6 +28,9 @@ from insiderlens.scratch import Store
 # A tile compares the block `low` of a bucket with its block `high`, or with itself.
 _TILE = ("bucket", "low", "high")
 
+# The order within a tile is total, so a task that is run again finds the very same links.
+_SEAT = ("block", "id")
+
 _CROWD = 32
 _BLOCK_BYTES = 4 << 20
 _BLOCK_ROWS = 256
@@ -137,8 +140,8 @@ def search_buckets(
         return tiles.select(names).filter(needed)
 
     light = seats.join(contents.drop("content"), "id")
-    heavy = map_groups(light, _TILE, "block", screen, seats.schema).join(contents, "id")
-    confirmed = map_groups(heavy, _TILE, "block", comparison.confirm, comparison.confirmed_columns)
+    heavy = map_groups(light, _TILE, _SEAT, screen, seats.schema).join(contents, "id")
+    confirmed = map_groups(heavy, _TILE, _SEAT, comparison.confirm, comparison.confirmed_columns)
     return teams, confirmed
 
 
@@ -224,7 +227,7 @@ def _deal_tiles(members: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "id", "team")
+        .select(*_TILE, _SEAT, "id", "team")
     )
 
 

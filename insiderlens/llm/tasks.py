@@ -52,7 +52,7 @@ def map_column(values: Column, work: Callable[[pa.Array], pa.Array], kind: str)
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     columns: DataType | str,
 ) -> DataFrame:
@@ -71,7 +71,7 @@ def map_groups(
             unfinished = [batch[finished:]]
         yield from unfinished
 
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, order)
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(lambda batches: map(work, whole_groups(batches)), columns)
 
 
