@@ -8,7 +8,7 @@ and a node's neighbours are only ever aggregated and joined, never gathered into
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderlens.operators.joins import join_per_key
+from insiderlens.operators.joins import join_salted
 from insiderlens.scratch import materialize, scratch_tables
 
 
@@ -19,15 +19,15 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     with scratch_tables(links.sparkSession) as store:
         edges = store(edges.where(F.col("high") != F.col("low")).distinct())
         while not _are_stars(edges):
-            edges = store(_small_star(_large_star(edges)))
+            edges = store(_small_star(store(_large_star(edges))))
         roots = edges.select("low", "low").distinct()
         return materialize(edges.select("high", "low").union(roots).toDF("node", "root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour, if that is smaller."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    joined = join_per_key(edges, smallest.withColumnRenamed("node", "low"), ["low"], "left")
+    smallest = edges.groupBy("high").agg(F.min("low"))
+    joined = join_salted(edges, smallest.toDF("low", "smallest"), ["low"], "left", row_id="high")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -35,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = join_per_key(edges, smallest, ["high"])
+    joined = join_salted(edges, smallest, ["high"], row_id="low")
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
