@@ -165,8 +165,7 @@ def _shared_buckets(items: DataFrame, store: Store) -> DataFrame:
 def _nominate_leaders(members: DataFrame) -> DataFrame:
     """(id, team): the item that heads most of each item's crowded buckets.
 
-    A bucket is headed by its member that meets the most others, as the original of many copies
-    does.
+    A bucket is headed by its member that meets the most others, such as the original of copies.
     """
     crowds = members.where(F.col("n") > _CROWD)
     standing = F.struct(F.sum("n").over(Window.partitionBy("id")), F.bitwise_not("id"))
@@ -227,7 +226,7 @@ def _deal_tiles(members: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, _SEAT, "id", "team")
+        .select(*_TILE, *_SEAT, "team")
     )
 
 
