@@ -77,9 +77,8 @@ def _ingest_tables(run: Run) -> dict:
 
 def _reprocess(run: Run) -> dict:
     """Correct stored filings from their newest loaded page."""
-    return reprocess_filings(
-        run.warehouse, run.read("filing_captures"), run.settings.ingest
-    ).figures
+    captures = run.read("filing_captures")
+    return reprocess_filings(run.warehouse, captures, run.settings.ingest).figures
 
 
 def _load_history(run: Run) -> dict:

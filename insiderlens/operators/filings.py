@@ -61,9 +61,8 @@ def parse_filings(captures: DataFrame, layout: IngestSettings = DEFAULTS.ingest)
         rows=pages.label_rows_of(layout.row, layout.cell),
     )
     published_on = to_iso_date(concat_matches(F.col("published")))
-    columns = {
-        "ready": F.size("published") > 0, "page": F.struct(published_on.alias("date"), "rows")
-    }
+    page = F.struct(published_on.alias("date"), "rows")
+    columns = {"ready": F.size("published") > 0, "page": page}
     return parsed.withColumns(columns).drop("published", "rows")
 
 
@@ -112,9 +111,8 @@ def project_records(transactions: DataFrame) -> DataFrame:
 
 def choose_pages(wanted: DataFrame, captures: DataFrame, layout: IngestSettings) -> DataFrame:
     """Per wanted filing: the `date` and label `rows` of its chosen page, unless `uncaptured`."""
-    parsed = parse_filings(
-        pages.likely_requested(wanted, counted_attempts(captures, layout)), layout
-    )
+    likely = pages.likely_requested(wanted, counted_attempts(captures, layout))
+    parsed = parse_filings(likely, layout)
     preference = pages.attempt_preference(F.col("ready"))
     attempts = parsed.select("url", preference.alias("preference"), "page")
     # One aggregate chooses the page, finds its place in the queue, and so shows if it is wanted.

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -32,15 +33,15 @@ def enrich_and_screen(
     Also publishes the list of quote pages that are still needed. Returns the outcome of the last
     stage that ran, with the figures of all of them.
     """
-    figures, provider = {}, None
+    figures, captures = {}, inputs.read("quote_captures")
+    enrich = partial(enrich_from_pages, warehouse, captures, as_of, settings.quotes)
     if use_provider:
         feed = inputs.read("provider_quotes")
-        provider = provider_winners(feed)
-        figures["provider"] = {
-            "rejected": warehouse.reject(provider_quote_rejects(feed), "provider")
-        }
-    captures = inputs.read("quote_captures")
-    last = enrich_from_pages(warehouse, captures, as_of, settings.quotes, provider)
+        with warehouse.rejecting(provider_quote_rejects(feed), "provider") as rejected:
+            last = enrich(provider_winners(feed))
+        figures["provider"] = {"rejected": rejected.result()}
+    else:
+        last = enrich()
     figures["pages"] = last.figures | request_quotes(warehouse, as_of, settings.quotes).figures
     if screen:
         last = screen_since_last_run(warehouse, settings.thresholds, run_label=as_of.isoformat())

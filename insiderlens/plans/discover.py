@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from insiderlens.functions.dates import moment_literal
 from insiderlens.operators import listings
 from insiderlens.operators.joins import with_keys, without_keys
-from insiderlens.operators.queue import format_lines
+from insiderlens.operators.queue import format_lines, union_batches
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
 from insiderlens.scratch import materialize, scratch_tables
@@ -31,9 +31,9 @@ def discover(
     is a reject.
     """
     feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
-    return _queue_polls(
-        warehouse, feeds, captures, captures if expect_all_feeds else None, settings
-    )
+    polls = listings.read_polls(feeds, captures, settings.discovery)
+    missing = [_uncaptured(feeds, captures, settings)] if expect_all_feeds else []
+    return _queue_polls(warehouse, polls, settings, *missing)
 
 
 def discover_new(
@@ -48,30 +48,24 @@ def discover_new(
         # The bound comes from the new captures, so it excludes none, but lets Spark skip old files.
         earliest = new.agg(F.min("polled_at")).first()[0] or datetime.max
         recent = captures.where(F.col("polled_at") >= moment_literal(earliest))
-        outcome = _queue_polls(warehouse, feeds, recent, captures, settings, only=new)
+        polls = listings.read_polls(feeds, recent, settings.discovery, only=new)
+        outcome = _queue_polls(warehouse, polls, settings, _uncaptured(feeds, captures, settings))
         ledger.mark_taken(new)
     return outcome
 
 
+def _uncaptured(feeds: DataFrame, captures: DataFrame, settings: Settings) -> DataFrame:
+    counted = captures.where(F.col("attempt") <= settings.discovery.max_attempts)
+    return as_rejects(without_keys(feeds, counted, ["url"]), "discover", "no_capture")
+
+
 def _queue_polls(
-    warehouse: Warehouse,
-    feeds: DataFrame,
-    captures: DataFrame,
-    all_captures: DataFrame | None,
-    settings: Settings,
-    only: DataFrame | None = None,
+    warehouse: Warehouse, polls: DataFrame, settings: Settings, *more_rejects: DataFrame
 ) -> Outcome:
-    layout = settings.discovery
-    polls = materialize(listings.read_polls(feeds, captures, layout, only))
+    polls = materialize(polls)
     filings = listings.listed_filings(polls)
     lines = format_lines(filings.orderBy("capture_id", "row_pos"), settings.queue_delimiter)
-
-    rejects = listings.poll_rejects(polls)
-    if all_captures is not None:
-        counted = all_captures.where(F.col("attempt") <= layout.max_attempts)
-        uncaptured = without_keys(feeds, counted, ["url"])
-        rejects = rejects.union(as_rejects(uncaptured, "discover", "no_capture"))
-
+    rejects = union_batches(listings.poll_rejects(polls), *more_rejects)
     with warehouse.rejecting(rejects, "discover") as rejected:
         queued = warehouse.queue.append(lines)
     return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected.result()))

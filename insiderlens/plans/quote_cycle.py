@@ -35,8 +35,7 @@ def run_quote_cycle(
 ) -> Outcome:
     """Append the new records, apply the new quotes and requested pages, and publish the next list.
 
-    Input is new if no earlier run took it. It must also precede `run_at`, unless told to
-    `take_all`.
+    Input is new if no earlier run took it. Without `take_all`, it must also precede `run_at`.
     """
     moment = moment_literal(run_at)
 

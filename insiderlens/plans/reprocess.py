@@ -29,8 +29,7 @@ def reprocess_filings(
 
     Returns one row per stored filing with such a page. Its `outcome` is `rejected`, `blank_page` or
     `same` if the records stay, and else `recovered` (they were placeholders) or `replaced`. New
-    records wait for market data again. Any correction rewrites the table, so no other job may
-    write.
+    records wait for market data again. A correction rewrites the table, so run it alone.
     """
     records = warehouse.records.read()
     with scratch_tables(warehouse.spark) as store:

@@ -40,9 +40,10 @@ def screen_clusters(
     """
     records, history = _tables_to_screen(warehouse, changed)
     undated = screening.undated_rejects(records if changed is None else changed)
-    with warehouse.rejecting(undated, "screen") as rejected, scratch_tables(
-        warehouse.spark
-    ) as store:
+    with (
+        warehouse.rejecting(undated, "screen") as rejected,
+        scratch_tables(warehouse.spark) as store,
+    ):
         passing = screening.screen(store(unseen_candidates(records, history)), limits)
         admitted = materialize(passing.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
 

@@ -33,8 +33,7 @@ def backtest_cluster_portfolio(
     """Per trading day, a portfolio that follows the hourly screen, against the whole market.
 
     A stock is bought at its first close after the day of an alert on acquisitions, and held for the
-    next `holding_closes` closes. Both portfolios weigh their stocks equally each day, without
-    costs.
+    next `holding_closes` closes. Stocks weigh equally each day, and trading costs nothing.
     """
     alerts = replay_screen_runs(records, limits).where(F.col(CODE) == "A")
     signals = alerts.select(ticker().alias("ticker"), day_of("admitted_at").alias("day")).distinct()
@@ -119,9 +118,8 @@ def _outcomes(stock_days: DataFrame, closes: DataFrame, holding_closes: int) ->
 def _prior_results(buys: DataFrame) -> DataFrame:
     """Per insider and day on which a buy began or ended, the results of those that ended before."""
     ended = buys.select("owner_id", F.col("exit_day").alias("day"), "buy_return", "won").dropna()
-    before = Window.partitionBy("owner_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    career = Window.partitionBy("owner_id").orderBy("day")
+    before = career.rowsBetween(Window.unboundedPreceding, -1)
     count, wins, total = (F.sum(name).over(before) for name in ("count", "wins", "total"))
     return (
         ended.unionByName(buys.select("owner_id", "day"), allowMissingColumns=True)

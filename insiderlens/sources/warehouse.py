@@ -83,8 +83,7 @@ class Warehouse:
     def reject(self, rejects: DataFrame, *stages: str) -> int:
         """Store the rejects that no earlier run has stored, and return their number.
 
-        They are compared only with the stored rejects of their `stages`, so other files are
-        skipped.
+        They are compared only with the stored rejects of their `stages`, which skips other files.
         """
         earlier = self.rejects.read().where(F.col("stage").isin(*stages))
         return self.rejects.append(rejects.subtract(earlier)).count

@@ -63,9 +63,8 @@ def settle_filings(
     with scratch_tables(warehouse.spark) as store:
         fetched_again = with_keys(awaited.read().select("url"), events, ["url"])
         touched = store(parsed.where("valid").select("url").union(fetched_again).distinct())
-        due = store(
-            touched.join(stored_among(warehouse, touched).union(refused), "url", "left_anti")
-        )
+        done = stored_among(warehouse, touched).union(refused)
+        due = store(touched.join(done, "url", "left_anti"))
         progress = store(_progress(due, captures, settings.ingest))
 
         decided = progress.where(F.isnotnull("capture"))
@@ -98,15 +97,14 @@ def _progress(due: DataFrame, captures: DataFrame, layout: IngestSettings) -> Da
     parsed = filings.parse_filings(attempts.where(F.col("capture_id") >= F.lit(oldest)), layout)
 
     settles = F.col("ready") | (F.col("attempt") == layout.max_attempts)
-    capture = F.min_by(
-        F.struct("capture_id", "ready", "page"), F.when(settles, F.col("capture_id"))
-    )
-    next_attempt = F.coalesce(F.max("attempt") + 1, F.lit(1))
+    capture = F.struct("capture_id", "ready", "page")
     return (
         parsed.unionByName(due.withColumn("due", F.lit(True)), allowMissingColumns=True)
         .groupBy("url")
         .agg(
-            F.max("due").alias("due"), capture.alias("capture"), next_attempt.alias("next_attempt")
+            F.max("due").alias("due"),
+            F.min_by(capture, F.when(settles, F.col("capture_id"))).alias("capture"),
+            F.coalesce(F.max("attempt") + 1, F.lit(1)).alias("next_attempt"),
         )
         .where("due")
     )

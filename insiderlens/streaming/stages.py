@@ -75,11 +75,9 @@ class Stages:
         queue = self.warehouse.queue
 
         def process(events: DataFrame, _: Batch) -> None:
-            arrived, captures = events.where(F.isnotnull("line")), self.inputs.read(
-                "filing_captures"
-            )
+            captures = self.inputs.read("filing_captures")
             settle_filings(self.warehouse, events, captures, self.settings)
-            queue.archive_batch(arrived, self.today())
+            queue.archive_batch(events.where(F.isnotnull("line")), self.today())
 
         events = filing_events(queue.stream(), self.inputs.stream("filing_captures"))
         return for_each_batch(self.warehouse, "stage_ingest", events, process, every)
