@@ -79,9 +79,8 @@ def answer_requests(requests: DataFrame) -> DataFrame:
         counts, lengths = unpack_numbers(asked["counts"])
         for column in counts.reshape(len(keys), -1).T:
             column[by_key] = np.repeat(list_sums(column[by_key], askers), askers)
-        return asked.select(["block", "shard"]).append_column(
-            "counts", pack_numbers(counts, lengths)
-        )
+        totals = pack_numbers(counts, lengths)
+        return asked.select(["block", "shard"]).append_column("counts", totals)
 
     return requests.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary")
 

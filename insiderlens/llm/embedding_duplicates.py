@@ -61,11 +61,9 @@ class Cosine(Comparison):
 
     def joins_team(self, contents: pa.Array, leaders: pa.Array) -> np.ndarray:
         """Vectors within half the angle of one leader are all linked with each other."""
-        close = np.zeros(len(contents), bool)
+        close, needed = np.zeros(len(contents), bool), math.sqrt((1 + self.threshold) / 2)
         for (rows, units), (_, others) in zip(_by_length(contents), _by_length(leaders)):
-            close[rows] = np.vecdot(units, others) >= math.sqrt(
-                (1 + self.threshold) / 2
-            ) + _ROUNDING
+            close[rows] = np.vecdot(units, others) >= needed + _ROUNDING
         return close
 
     def confirm(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
@@ -76,10 +74,9 @@ class Cosine(Comparison):
         return pa.concat_batches(parts)
 
     def _link(self, tiles: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
-        _, distinct, same = np.unique(
-            tiles["id"].to_numpy(), return_index=True, return_inverse=True
-        )
-        cells, copies = self.hashing.cells(units[distinct])[same], tiles["n"].to_numpy()
+        ids, copies = tiles["id"].to_numpy(), tiles["n"].to_numpy()
+        _, distinct, same = np.unique(ids, return_index=True, return_inverse=True)
+        cells = self.hashing.cells(units[distinct])[same]
         forest, counts = Forest(tiles["team"]), np.zeros(len(tiles), np.int64)
         for pairs in self.candidates(tiles):
             pairs = select_pairs(pairs, units, lambda a, b: np.vecdot(a, b) >= self.threshold)
@@ -142,9 +139,8 @@ def _sketch_distinct(vectors: DataFrame, cosine: Cosine) -> DataFrame:
     """Each distinct vector as an item, under its smallest id and with its number of copies `n`."""
     distinct = vectors.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     columns = "content array<double>, id long, n long, signature array<long>, buckets array<long>"
-    return map_portions(distinct, cosine.sketch, columns).withColumn(
-        "weight", 8 * F.size("content")
-    )
+    sketched = map_portions(distinct, cosine.sketch, columns)
+    return sketched.withColumn("weight", 8 * F.size("content"))
 
 
 def _count_links(distinct: DataFrame, teams: DataFrame, confirmed: DataFrame) -> DataFrame:

@@ -155,8 +155,7 @@ def near_duplicates(
     """One row (id, n_shingles, component_id, kept, n_rows) per document; ids are integers.
 
     Words are split at ASCII white space, with A-Z lowered, and a text with too few words is a
-    single shingle. `component_id` is the smallest id that a chain of links reaches; that one is
-    kept.
+    single shingle. `component_id` is the smallest id that a chain of links reaches, and is kept.
 
     A text that is null or has no words links with nothing. The `n_rows` rows that share an id are
     one document, for which the text with the greatest hash stands. Rows without an id and other
@@ -248,9 +247,8 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _one_per(rows: DataFrame, keys: list[str], preference: Column, count: str) -> DataFrame:
     """The row with the greatest `preference` for each key, and the `count` of its rows."""
     chosen = F.max_by(F.struct(*rows.drop(*keys).columns), preference).alias("chosen")
-    return rows.groupBy(*keys).agg(chosen, F.count("*").alias(count)).select(
-        *keys, "chosen.*", count
-    )
+    per_key = rows.groupBy(*keys).agg(chosen, F.count("*").alias(count))
+    return per_key.select(*keys, "chosen.*", count)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -42,10 +42,8 @@ class ChatTemplate:
             header, body, separator = map(F.length, self._parts(turn))
             start = state["length"] + header
             span = F.struct(start.alias("start"), (start + body).alias("end"))
-            is_trained = turn["role"].isin(*self.trained_roles)
-            spans = F.when(is_trained, F.array_append(state["spans"], span)).otherwise(
-                state["spans"]
-            )
+            is_trained, spans = turn["role"].isin(*self.trained_roles), state["spans"]
+            spans = F.when(is_trained, F.array_append(spans, span)).otherwise(spans)
             return F.struct((start + body + separator).alias("length"), spans.alias("spans"))
 
         blank = F.struct(F.lit(0), F.array())
