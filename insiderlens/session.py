@@ -62,8 +62,12 @@ def min_split_rows(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows` in a join, by its own size estimate and threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def possible_splits(scan: DataFrame) -> float:
+    """How many of its smallest splits Spark could fill with the bytes of a file scan."""
+    return _estimated_bytes(scan) / max(1, scan.sparkSession._jconf.filesOpenCostInBytes())
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -75,3 +79,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType)
     """A few rows as a DataFrame whose size Spark knows, and that needs no Python worker."""
     named = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from insiderlens.schemas import INPUTS
+from insiderlens.session import possible_splits
 from insiderlens.sources.files import Files
 
 
@@ -41,4 +42,4 @@ def spread(pages: DataFrame) -> DataFrame:
     size has enough splits, and is not shuffled.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() * 2 <= cores else pages
+    return pages.repartition(cores) if possible_splits(pages) * 2 <= cores else pages
