@@ -9,10 +9,12 @@ from insiderlens.llm.embedding_duplicates import embedding_duplicates
 from insiderlens.llm.language import fit_languages, identify_language
 from insiderlens.llm.matrices import read_segments, write_matrices
 from insiderlens.llm.minhash import MinHash, near_duplicates
+from insiderlens.llm.packing import pack_pieces
+from insiderlens.llm.pieces import Vocabulary, cut_documents
 from insiderlens.llm.quality import assess_quality, fit_likelihood_ratios
 from insiderlens.llm.sentence_pieces import SentencePieces
 from insiderlens.llm.sharding import assign_shards
-from insiderlens.llm.stages import pack_sequences
+from insiderlens.llm.stages import SEQUENCE_TOKENS
 from insiderlens.operators.membership import flag_among
 from insiderlens.scratch import scratch_folder
 
@@ -70,8 +72,10 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
-    return pack_sequences(spark, read_documents(spark, folder), folder)
+    """The place and checksum of every piece of every document in sequences of 1024 tokens."""
+    vocabulary = Vocabulary(end_id=2, dtype="<u4", match_specials=True)
+    pieces = cut_documents(read_documents(spark, folder), SEQUENCE_TOKENS, vocabulary)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

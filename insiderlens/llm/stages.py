@@ -12,11 +12,10 @@ from insiderlens.llm.corpus import trusted_documents
 from insiderlens.llm.language import fit_languages, identify_language
 from insiderlens.llm.minhash import drop_near_duplicates
 from insiderlens.llm.packing import pack_pieces
-from insiderlens.llm.pieces import Vocabulary, cut_documents
+from insiderlens.llm.pieces import cut_documents
 from insiderlens.llm.quality import assess_quality, fit_likelihood_ratios
 
 SEQUENCE_TOKENS = 1024
-PACKING_VOCABULARY = Vocabulary(end_id=2, dtype="<u4", match_specials=True)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +42,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1024 tokens, with its checksum.
+    """Each piece of each document with its ids, and its place in sequences of 1024 tokens.
 
     A null or empty text is one piece, the end id. Repeated rows are each packed.
     """
-    pieces = cut_documents(docs, SEQUENCE_TOKENS, PACKING_VOCABULARY)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checked, SEQUENCE_TOKENS)
+    return pack_pieces(cut_documents(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
