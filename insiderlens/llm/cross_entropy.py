@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType
+from pyspark.sql.types import BinaryType
 
 from insiderlens.llm import counting
 from insiderlens.llm.arrays import (
@@ -23,7 +24,8 @@ from insiderlens.llm.arrays import (
     split_words,
 )
 from insiderlens.llm.tasks import map_portions, valid_text
-from insiderlens.schemas import schema
+from insiderlens.operators.joins import join_salted
+from insiderlens.schemas import BOOLEAN, DOUBLE, LONG, schema
 from insiderlens.scratch import keep_table
 from insiderlens.session import shuffle_partitions
 
@@ -39,7 +41,7 @@ _NGRAMS_PER_SHARD = 3_000_000
 class NgramModel:
     """The shape of both models.
 
-    The vocabulary is the `vocabulary_size` most frequent words among those that the target uses at
+    The vocabulary is the `vocabulary_size` most frequent words among those that the corpus uses at
     least `min_count` times; every other word reads as one unknown token. A token's count is raised
     by `token_prior`. Each longer n-gram is smoothed by `context_prior` imaginary occurrences of its
     context, which follow the next shorter model.
@@ -57,12 +59,18 @@ class NgramModel:
 
 
 class _Block:
-    """The n-grams of some documents. Those of each length have one entry per token."""
+    """The n-grams of some documents. Those of each length have one entry per token.
 
-    def __init__(self, docs: pa.Table, order: int, radix: int):
-        tokens, self.lengths = counting.unpack_numbers(docs["tokens"])
+    A row without tokens says that the document with the same `row` belongs to the target.
+    """
+
+    def __init__(self, rows: pa.Table, order: int, radix: int):
+        is_document = pc.field("tokens").is_valid()
+        self.docs, marks = rows.filter(is_document), rows.filter(~is_document)
+        self.is_target = np.isin(self.docs["row"].to_numpy(), marks["row"].to_numpy())
+        tokens, self.lengths = counting.unpack_numbers(self.docs["tokens"])
         offsets, self.owners = offsets_of(self.lengths), owners_of(self.lengths)
-        self.in_target = docs["in_target"].to_numpy()[self.owners]
+        self.in_target = self.is_target[self.owners]
         self.position = ranges(np.zeros_like(self.lengths), self.lengths)
 
         # The boundary that ends a document also serves as the context of its first word.
@@ -72,7 +80,9 @@ class _Block:
         self._sorted, self._runs, distinct, keys = [], [], [], np.zeros_like(tokens)
         for level in range(order):
             # Where a document is too young for this length, a key that no n-gram has stands in.
-            keys = np.where(self.position >= level - 1, keys[self.before] * radix + tokens, radix**level)
+            keys = np.where(
+                self.position >= level - 1, keys[self.before] * radix + tokens, radix**level
+            )
             by_key = np.argsort(keys, kind="stable")
             self._sorted.append(by_key)
             self._runs.append(run_lengths(keys[by_key]))
@@ -82,11 +92,13 @@ class _Block:
     def counts(self) -> np.ndarray:
         """How often each of the `keys` occurs in all documents, and in those of the target."""
         levels = zip(self._sorted, self._runs)
-        in_target = [list_sums(self.in_target[rows].astype(np.int64), runs) for rows, runs in levels]
+        in_target = [
+            list_sums(self.in_target[rows].astype(np.int64), runs) for rows, runs in levels
+        ]
         return np.column_stack([np.concatenate(self._runs), np.concatenate(in_target)])
 
     def elsewhere(self, totals: np.ndarray, counted: np.ndarray, level: int) -> np.ndarray:
-        """Per token, the total of its n-gram, less that in its own document if that was `counted`."""
+        """Per token, the total of its n-gram, less its own document's if that was `counted`."""
         by_key, runs = self._sorted[level], self._runs[level]
         key = sum(map(len, self._runs[:level])) + owners_of(runs)
         own = run_lengths(key, self.owners[by_key])
@@ -97,33 +109,35 @@ class _Block:
 
 def cross_entropy_difference(
     docs: DataFrame,
+    target: DataFrame,
     model: NgramModel = NgramModel(),
     id_column: str = "doc_id",
     text_column: str = "text",
-    target_column: str = "in_target",
 ) -> DataFrame:
-    """One row (id, n_tokens, target_entropy, background_entropy, difference) per row of `docs`.
+    """Per row of `docs`: (id, in_target, n_tokens, target_entropy, background_entropy, difference).
 
     The background model counts the n-grams of all documents, and the target model those of the
-    documents whose boolean `target_column` is true. Entropies are in bits per token; the lower their
+    documents whose id occurs in `target`. Entropies are in bits per token; the lower their
     `difference`, the more a document resembles the target. Each document is scored without its own
     counts, so that being in the target is no advantage.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and then the end of the text.
-    A null or empty text is that end alone. A null flag is false, and without any target only the
-    unknown token is left to predict. Every row counts, even if it or its id is repeated or null.
-    Other columns are ignored, and no documents give no rows.
+    A null or empty text is that end alone. An empty target finds all tokens equally likely. Every
+    row counts, even if it or its id is repeated or null. Other columns are ignored, and no
+    documents give no rows.
     """
-    in_target = F.coalesce(F.col(target_column), F.lit(False)).alias("in_target")
-    texts = docs.select(F.col(id_column).alias("id"), in_target, valid_text(text_column))
-    words = _vocabulary(texts.where("in_target"), model)
+    texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column))
+    words = _vocabulary(texts, model)
     coded = keep_table(_tokenize(texts, words))
+    chosen = target.select(F.col(id_column).alias("id")).dropna().distinct()
+    marks = keep_table(join_salted(coded.drop("tokens"), chosen, ["id"], "left_semi", row_id="row"))
 
-    sums = coded.agg(F.sum("n_tokens"), F.sum(F.when(F.col("in_target"), F.col("n_tokens"))))
-    sizes = [size or 0 for size in sums.first()]
+    sizes = [rows.agg(F.sum("n_tokens")).first()[0] or 0 for rows in (coded, marks)]
     radix, at_least = len(words) + _FIRST_WORD, shuffle_partitions(docs.sparkSession)
     blocks = max(at_least, math.ceil(sizes[0] * model.order / _NGRAMS_PER_BLOCK))
     shards = max(at_least, math.ceil(sizes[0] * model.order / _NGRAMS_PER_SHARD))
+    entropies = dict.fromkeys(("target_entropy", "background_entropy", "difference"), DOUBLE)
+    columns = schema(docs.select(id_column).schema, in_target=BOOLEAN, n_tokens=LONG, **entropies)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = _Block(rows, model.order, radix)
@@ -133,23 +147,21 @@ def cross_entropy_difference(
         block = _Block(rows, model.order, radix)
         totals = counting.read_answers(answers, block.keys, shards).T
         counted = (np.ones_like(block.in_target), block.in_target)
-        background, target = (
+        general, special = (
             list_sums(_losses(block, model, radix - 1, *each), block.lengths) / block.lengths
             for each in zip(totals, counted, sizes)
         )
-        values = [rows["id"], block.lengths, target, background, target - background]
-        return pa.table(values, columns.names)
+        values = [block.is_target, block.lengths, special, general, special - general]
+        return pa.table([block.docs["id"], *values], columns.names)
 
-    entropies = dict.fromkeys(("target_entropy", "background_entropy", "difference"), DoubleType())
-    columns = schema(docs.select(id_column).schema, n_tokens=LongType(), **entropies)
-    in_blocks = coded.select("id", "in_target", "tokens", F.pmod("row", F.lit(blocks)).alias("block"))
-    requests = in_blocks.groupBy("block").applyInArrow(ask, counting.REQUEST_COLUMNS)
-    answers = counting.answer_requests(requests)
-    return in_blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, columns)
+    rows = coded.drop("n_tokens").unionByName(marks.select("row"), allowMissingColumns=True)
+    in_blocks = rows.withColumn("block", F.pmod("row", F.lit(blocks))).groupBy("block")
+    answers = counting.answer_requests(in_blocks.applyInArrow(ask, counting.REQUEST_COLUMNS))
+    return in_blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
 
 
-def _vocabulary(target: DataFrame, model: NgramModel) -> np.ndarray:
-    """The sorted hashes of the words in the vocabulary."""
+def _vocabulary(texts: DataFrame, model: NgramModel) -> np.ndarray:
+    """The hashes of the words in the vocabulary, the most frequent first."""
 
     def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, indexes, _ = split_words(batch["text"])
@@ -157,38 +169,47 @@ def _vocabulary(target: DataFrame, model: NgramModel) -> np.ndarray:
         return pa.record_batch({"word": hashes.view(np.int64), "n": counts}).filter(counts > 0)
 
     frequent = (
-        map_portions(target.select("text"), count_words, "word long, n long")
+        map_portions(texts.select("text"), count_words, "word long, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= model.min_count)
         .orderBy(F.desc("n"), "word")
         .limit(model.vocabulary_size)
     )
-    return np.sort(frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    return frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def _tokenize(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """Replace each text by its packed `tokens`. `row` is a scrambled number, to deal rows out by."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    """Replace each text by its packed `tokens`, and give it a unique, scrambled `row` number.
+
+    Frequent words get low numbers, which pack into few bytes.
+    """
+    ranks = np.argsort(words).astype(np.uint32)
+    shared = texts.sparkSession.sparkContext.broadcast((words[ranks], ranks))
+    columns = schema(texts.select("id").schema, n_tokens=LONG, tokens=BinaryType())
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, indexes, counts = split_words(batch["text"])
+        (known, rank), (hashes, indexes, counts) = shared.value, split_words(batch["text"])
         ascending, numbers = np.argsort(hashes), np.full(len(hashes), _UNKNOWN)
-        if len(known := shared.value):
+        if len(known):
             places = np.minimum(np.searchsorted(known, hashes[ascending]), len(known) - 1)
             found = known[places] == hashes[ascending]
-            numbers[ascending[found]] = _FIRST_WORD + places[found]
+            numbers[ascending[found]] = _FIRST_WORD + rank[places[found]]
         tokens = np.insert(numbers[indexes], offsets_of(counts)[1:], _BOUNDARY)
         packed = counting.pack_numbers(tokens, counts + 1)
-        return pa.record_batch([batch["id"], batch["in_target"], counts + 1, packed], columns.names)
+        return pa.record_batch([batch["id"], counts + 1, packed], columns.names)
 
-    columns = schema(texts.select("id", "in_target").schema, n_tokens=LongType(), tokens=BinaryType())
     coded = map_portions(texts, tokenize, columns)
     return coded.withColumn("row", F.xxhash64(F.monotonically_increasing_id()))
 
 
 def _losses(
-    block: _Block, model: NgramModel, tokens: int, totals: np.ndarray, counted: np.ndarray, size: int
+    block: _Block,
+    model: NgramModel,
+    tokens: int,
+    totals: np.ndarray,
+    counted: np.ndarray,
+    size: int,
 ) -> np.ndarray:
     """The bits of each token under a model of `size` occurrences of `tokens` different tokens."""
     counts = block.elsewhere(totals, counted, 0)

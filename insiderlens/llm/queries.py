@@ -15,7 +15,6 @@ from insiderlens.llm.quality import assess_quality, fit_likelihood_ratios
 from insiderlens.llm.sentence_pieces import SentencePieces
 from insiderlens.llm.sharding import assign_shards
 from insiderlens.llm.stages import SEQUENCE_TOKENS
-from insiderlens.operators.membership import flag_among
 from insiderlens.scratch import scratch_folder
 
 SHARDS = 24
@@ -45,14 +44,14 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts and the verdict for each document; those labelled as good are the trusted target."""
+    """The counts and the verdict for each document; those labelled as good are trusted."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     assessed = assess_quality(docs, fit_likelihood_ratios(docs, trusted_documents(docs, folder)))
     return assessed.select(*assessed.drop("text", "score").columns, "score")
 
 
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as id matrices under the shared folder, and list what those files hold."""
+    """Write all documents as id matrices under the shared folder, and list what they hold."""
     matrices = write_matrices(read_documents(spark, folder), scratch_folder(spark))
     checksums = {f"{name}_crc32": F.crc32(name) for name in ("ids", "positions")}
     return read_segments(matrices).withColumns(checksums).drop("ids", "positions")
@@ -61,9 +60,13 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by models that never saw the third that is `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, folder).select(
+        "doc_id", "text", "lang", held_out.alias("held_out")
+    )
     identified = identify_language(docs, fit_languages(docs.where(~F.col("held_out"))))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy"
+    )
 
 
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +104,6 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """The cross-entropy difference of each document; the target is those rated good and not toxic."""
+    """The cross-entropy difference of each document; the target is the good, non-toxic ones."""
     clean = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    return cross_entropy_difference(flag_among(docs, clean, "doc_id", "in_target"))
+    return cross_entropy_difference(read_documents(spark, folder), clean)
