@@ -50,8 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def keep_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as Parquet in the shared folder, for a result that is read later.
 
-    Unlike `materialize`, this runs the last stage of the plan only once, and later plans can prune
-    its columns. The files stay until the owner of the shared folder expires them.
+    Unlike after `materialize`, later plans know the true size of the rows and can prune their
+    columns. The files stay until the owner of the shared folder expires them.
     """
     return _store(rows, scratch_folder(rows.sparkSession))
 
