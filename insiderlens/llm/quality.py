@@ -5,8 +5,10 @@ with a threshold in place of resampling. Everything here is built-in Spark expre
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +61,8 @@ def fit_likelihood_ratios(
     trusted: DataFrame,
     buckets: int = 1 << 15,
     prior_count: float = 10.0,
-    tolerance: float = 0.05,
-    deviations: float = 5.0,
+    outlier_share: float = 0.01,
+    tolerance: float = 0.08,
     text_column: str = "text",
 ) -> LikelihoodRatios:
     """Count the hashed words and word pairs of all `raw` and all `trusted` texts.
@@ -68,21 +70,16 @@ def fit_likelihood_ratios(
     Each ratio compares a bucket's trusted count with the count that the raw corpus predicts, both
     raised by `prior_count`, so that rare buckets say little. Only these totals leave the executors.
 
-    The threshold lies at least `tolerance` below 0, and at least that many standard `deviations`
-    below the mean score of the trusted texts. So neither a corpus without junk nor a small trusted
-    set loses documents to noise. Without trusted or raw words, every text scores 0 and passes.
+    The threshold lies `tolerance` below 0, or below the score that all but `outlier_share` of the
+    trusted words reach, if that is lower. So neither a corpus without junk nor a trusted set with
+    another mix of topics loses good documents. Without trusted or raw words, every text passes.
     """
     with scratch_tables(raw.sparkSession) as store:
         raw, trusted = (frame.select(F.col(text_column).alias("text")) for frame in (raw, trusted))
         trusted = store(trusted.where(F.isnotnull("text")))
         ratios = LikelihoodRatios(_log_ratios(raw, trusted, buckets, prior_count))
-
-        # Decimals add up to the same sum in any order, so the threshold is reproducible.
-        score = _using(_words(F.col("text")), ratios.score).cast("decimal(12, 8)")
-        scores = trusted.select(score.alias("score"))
-        mean, square = scores.selectExpr("avg(score)", "avg(score * score)").first()
-    spread = math.sqrt(max(0, square - mean**2)) if square else 0.0
-    return replace(ratios, threshold=min(-tolerance, float(mean or 0) - deviations * spread))
+        low = _low_score(trusted, ratios, outlier_share)
+    return replace(ratios, threshold=min(0.0, low) - tolerance)
 
 
 def assess_quality(
@@ -150,6 +147,18 @@ def _log_ratios(
     return tuple(weights)
 
 
+def _low_score(texts: DataFrame, ratios: LikelihoodRatios, share: float) -> float:
+    """The score below which a `share` of all words lie, from a histogram in steps of 0.001."""
+
+    def measure(words: Column) -> Column:
+        return F.struct(F.round(ratios.score(words), 3).alias("score"), F.size(words).alias("n"))
+
+    scored = texts.select(F.inline(F.transform(F.array(_words(F.col("text"))), measure)))
+    histogram = sorted(scored.groupBy("score").sum("n").collect())
+    up_to = list(accumulate(words for _, words in histogram))
+    return histogram[bisect_left(up_to, share * up_to[-1])].score if histogram else 0.0
+
+
 def _words(text: Column) -> Column:
     """Plain replacements and a split at one character cost half as much as a character class."""
     for space in _OTHER_WHITE_SPACE:
@@ -180,7 +189,7 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice, in O(n log n) steps.
 
-    A sort of plain numbers finds the few windows with equal hashes; only those are compared by text.
+    A sort of plain numbers finds the few windows with equal hashes; only their texts are compared.
     """
 
     def window(start: Column) -> list[Column]:
@@ -194,7 +203,9 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     hashed = F.transform(F.slice(words, _REPEAT_WINDOW, F.size(words)), hash_and_start)
-    suspects = F.transform(_repeats(hashed, lambda packed: F.shiftright(packed, 32)), text_and_start)
+    suspects = F.transform(
+        _repeats(hashed, lambda packed: F.shiftright(packed, 32)), text_and_start
+    )
     starts = _repeats(suspects, lambda suspect: suspect["text"])["start"]
     covered = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
