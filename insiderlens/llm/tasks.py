@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +22,24 @@ def valid_text(name: str) -> Column:
 def in_portions[Rows: (pa.Array, pa.RecordBatch)](
     batches: Iterable[Rows], limit: int = PORTION_BYTES
 ) -> Iterator[Rows]:
-    """The same rows in non-empty portions of at most `limit` bytes, or else of one row."""
-    for batch in batches:
+    """The same rows in non-empty portions of at most `limit` bytes, or else of one row.
+
+    After each batch and at the end, freed memory goes back to the system,
+    since Spark keeps idle workers alive.
+    """
+
+    def halves(batch: Rows) -> Iterator[Rows]:
         if len(batch) > 1 and batch.nbytes > limit:
-            middle = len(batch) // 2
-            yield from in_portions((batch[:middle], batch[middle:]), limit)
+            yield from halves(batch[: len(batch) // 2])
+            yield from halves(batch[len(batch) // 2 :])
         elif len(batch):
             yield batch
 
+    for portions in chain(map(halves, batches), [()]):
+        yield from portions
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
 
 def map_portions(
     rows: DataFrame,
