@@ -74,8 +74,9 @@ def assign_shards(
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"there can be 1 to {MAX_SHARDS} shards, not {shards}")
 
-        placed = store(_place_groups(points, cells, heavy_bytes=_HEAVY_SHARE * total / shards))
-        leaves = _grow_tree(placed, shards, store)
+        placed = _place_groups(points, cells, heavy_bytes=_HEAVY_SHARE * total / shards)
+        in_root = store(placed.withColumns({"first": F.lit(0), "leaves": F.lit(shards)}))
+        leaves = _grow_tree(in_root, shards, store)
         return keep_table(_number_slots(leaves).select("row.*", "shard", "slot"))
 
 
@@ -122,7 +123,6 @@ def _grow_tree(points: DataFrame, shards: int, store: Store) -> DataFrame:
     )
     root_widths = F.lit([width for _, width in sorted(occupied.collect())]).cast("array<double>")
 
-    points = points.withColumns({"first": F.lit(0), "leaves": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
         inner = points.where(F.col("leaves") > 1)
         cuts = store(_divide_ties(inner, _median_cells(inner, root_widths)))
