@@ -9,7 +9,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insiderlens.operators.membership import among
 from insiderlens.sources.inputs import spread
 
 
@@ -23,7 +22,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
-def trusted_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """The (doc_id, text) of those `docs` whose quality the labels of the corpus vouch for."""
+def trusted_documents(docs: DataFrame, folder: str, max_trusted: int = 1_000_000) -> DataFrame:
+    """The (doc_id, text) of those `docs` whose quality the labels of the corpus vouch for.
+
+    If there are more than `max_trusted` such labels, those with the lowest hashes stand for all.
+    That bound lets the ids be broadcast, so that no text is shuffled.
+    """
     rated_good = read_table(docs.sparkSession, folder, "labels").where(F.col("quality") == 1)
-    return among(docs.select("doc_id", "text"), rated_good, "doc_id")
+    dice = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    twice_enough = rated_good.where(dice * rated_good.count() <= 2 * max_trusted)
+    chosen = twice_enough.select("doc_id").orderBy(dice, "doc_id").limit(max_trusted)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
