@@ -125,12 +125,15 @@ def search_buckets(
     `contents_of` takes the ids that share a bucket, and returns a table with at least their (id,
     signature, content). The first pass over the tiles sees all its columns but `content`.
     """
-    members = store(_shared_buckets(items, store))
-    contents = contents_of(store(members.select("id").distinct()))
-    teams = store(_form_teams(store(_nominate_leaders(members)), contents, comparison))
+    entries = items.select("id", "weight", F.explode("buckets").alias("bucket"))
+    sizes = store(_shared_buckets(entries))
+    likely = entries.where(may_be_among(F.col("bucket"), sizes.select("bucket")))
+    members = store(join_salted(likely, sizes, ["bucket"], counts=sizes))
+    contents = contents_of(members.select("id").distinct())
+    teams = store(_form_teams(store(_nominate_leaders(members, sizes)), contents, comparison))
 
     placed = members.join(teams, "id", "left").withColumn("team", F.coalesce("team", "id"))
-    seats = _deal_tiles(store(placed))
+    seats = _deal_tiles(store(placed), sizes)
     names = seats.columns
 
     def screen(tiles: pa.RecordBatch) -> pa.RecordBatch:
@@ -145,24 +148,19 @@ def search_buckets(
     return teams, confirmed
 
 
-def _shared_buckets(items: DataFrame, store: Store) -> DataFrame:
-    """(bucket, n, id, weight) for buckets of n > 1 items; of those with equal items, the lowest."""
-    entries = items.withColumn("mark", F.xxhash64("id", "signature")).select(
-        "id", "mark", "weight", F.explode("buckets").alias("bucket")
-    )
-    buckets = store(
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """(bucket, n) for the buckets of n > 1 items; of those with the same items, only the lowest."""
+    return (
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.bit_xor("mark").alias("marks"))
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("items"))
         .where(F.col("n") > 1)
-        .groupBy("n", "marks")
+        .groupBy("n", "items")
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "n")
     )
-    likely = entries.drop("mark").where(may_be_among(F.col("bucket"), buckets.select("bucket")))
-    return join_salted(likely, buckets, ["bucket"], counts=buckets)
 
 
-def _nominate_leaders(members: DataFrame) -> DataFrame:
+def _nominate_leaders(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """(id, team): the item that heads most of each item's crowded buckets.
 
     A bucket is headed by its member that meets the most others, such as the original of copies.
@@ -175,7 +173,7 @@ def _nominate_leaders(members: DataFrame) -> DataFrame:
         .agg(F.max_by("id", "standing").alias("team"))
     )
     return (
-        join_salted(crowds.select("id", "bucket"), heads, ["bucket"])
+        join_salted(crowds.select("id", "bucket"), heads, ["bucket"], counts=sizes)
         .groupBy("id")
         .agg(F.mode("team", deterministic=True).alias("team"))
         .where(F.col("id") != F.col("team"))
@@ -196,7 +194,7 @@ def _form_teams(nominees: DataFrame, contents: DataFrame, comparison: Comparison
     return map_portions(pairs, accepted, "id long, team long")
 
 
-def _deal_tiles(members: DataFrame) -> DataFrame:
+def _deal_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """A row (bucket, low, high, block, id, team) for each tile in which a member takes part.
 
     The first `mixed` blocks of a bucket meet all its blocks. The others hold its largest team, and
@@ -222,7 +220,7 @@ def _deal_tiles(members: DataFrame) -> DataFrame:
     block = F.when(in_main, F.col("mixed") + F.pmod(dice, "pure")).otherwise(F.pmod(dice, "mixed"))
     met = F.col("mixed") + F.when(in_main, 0).otherwise(F.col("pure"))
     return (
-        join_salted(members, plans, ["bucket"])
+        join_salted(members, plans, ["bucket"], counts=sizes)
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -110,9 +110,9 @@ def embedding_duplicates(
     given = embeddings.select(F.col(id_column).cast("long"), F.when(_has_direction(vector), vector))
 
     with scratch_tables(embeddings.sparkSession) as store:
-        vectors = given.toDF("id", "content").where(F.isnotnull("id"))
-        vectors = store(vectors.groupBy("id").agg(F.max("content").alias("content")))
-        cosine = Cosine(min_cosine, LatticeHash.plan(vectors.count(), min_cosine, recall))
+        rows = given.toDF("id", "content").where(F.isnotnull("id"))
+        vectors = rows.groupBy("id").agg(F.max("content").alias("content"))
+        cosine = Cosine(min_cosine, LatticeHash.plan(rows.count(), min_cosine, recall))
         usable = vectors.where(F.isnotnull("content"))
         distinct = store(_sketch_distinct(usable, cosine))
 

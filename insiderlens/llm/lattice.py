@@ -22,8 +22,13 @@ ROOTS = np.array(
 
 # Rounding to the lattice blurs each coordinate by about this variance.
 _CELL_VARIANCE = 0.09
-_MIN_SPREAD = 0.55
-_STRANGERS_PER_CELL = 8
+
+# These spreads separate strangers best for the fewest tables. Finer cells come from more lattices.
+_MIN_SPREAD, _MAX_SPREAD = 0.3, 0.5
+
+# A vector that shares a cell costs about ten times as much there as one that is alone.
+_STRANGERS_PER_CELL = 0.15
+_MIN_VECTORS = 20_000
 _TRIALS = 5000
 _TABLE_BITS = 11
 
@@ -53,8 +58,8 @@ class LatticeHash:
     """
 
     tables: int
+    lattices: int
     spread: float
-    lattices: int = 2
     probes: int = 4
     seed: int = 0
 
@@ -70,10 +75,11 @@ class LatticeHash:
 
         The chance that a pair meets in a table depends only on its angle, so it is simulated.
         """
-        coarse = cls(tables=1, spread=_MIN_SPREAD)
-        cells = max(1, vectors) * coarse.probes / _STRANGERS_PER_CELL
-        variance = cells ** (1 / (4 * coarse.lattices)) / (4 * math.pi) - _CELL_VARIANCE
-        single = replace(coarse, spread=math.sqrt(max(variance, _MIN_SPREAD**2)))
+        # A lattice has about (4 pi variance) ** 4 cells in use.
+        volume = (max(vectors, _MIN_VECTORS) * cls.probes / _STRANGERS_PER_CELL) ** (1 / 4)
+        lattices = math.ceil(math.log(volume, 4 * math.pi * (_MAX_SPREAD**2 + _CELL_VARIANCE)))
+        variance = volume ** (1 / lattices) / (4 * math.pi) - _CELL_VARIANCE
+        single = cls(1, lattices, spread=math.sqrt(max(variance, _MIN_SPREAD**2)))
         missed = np.clip(1 - single._meeting_rate(min_cosine), 1 / _TRIALS, 1 - 1 / _TRIALS)
         return replace(single, tables=math.ceil(math.log(1 - recall) / math.log(missed)))
 
