@@ -76,20 +76,25 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
     pools = max(1, math.ceil(count / pool_size))
     dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64("*").alias("hash"))
     dealt = dealt.withColumn("pool", F.pmod("hash", F.lit(pools)).cast("int"))
-    tokens = dict(dealt.groupBy("pool").agg(F.sum("piece.length")).collect())
+    totals = dealt.groupBy("pool").agg(F.sum("piece.length").alias("tokens"))
     columns = schema(pieces.schema, sequence_id=LongType(), offset=LongType())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = None
         for batch in in_portions(batches):
-            pool, piece = batch["pool"][0].as_py(), batch["piece"]
-            sequences = sequences or SumOfSquares(capacity, math.ceil(tokens[pool] / capacity))
-            places = np.array([sequences.place(size) for size in piece.field("length").to_pylist()])
-            added = [(pool << _POOL_SHIFT) + places[:, 0], places[:, 1]]
+            if sequences is None:
+                pool, tokens = (batch[name][0].as_py() for name in ("pool", "tokens"))
+                sequences, batch = SumOfSquares(capacity, math.ceil(tokens / capacity)), batch[1:]
+            piece = batch["piece"]
+            places = [sequences.place(size) for size in piece.field("length").to_pylist()]
+            numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
+            added = [(pool << _POOL_SHIFT) + numbers, offsets]
             yield pa.record_batch([*piece.flatten(), *added], columns.names)
 
-    pooled = dealt.repartitionById(pools, "pool")
-    return pooled.sortWithinPartitions(F.desc("piece.length"), "hash").mapInArrow(pack, columns)
+    # The total of a pool has no piece, and so reaches its task ahead of all the pieces.
+    pooled = dealt.unionByName(totals, allowMissingColumns=True).repartitionById(pools, "pool")
+    ordered = pooled.sortWithinPartitions(F.desc_nulls_first("piece.length"), "hash")
+    return ordered.mapInArrow(pack, columns)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ def test_sequences_hold_every_piece_without_gaps_and_waste_little(documents, exp
     assert_same_rows(pack_pieces(pieces.repartition(5), CAPACITY, pool_size=600), rows)
 
 
+def test_packing_does_not_depend_on_the_size_of_the_batches(spark, configure):
+    pieces = spark.range(200).selectExpr("id", f"1 + id * 7 % {CAPACITY} AS length")
+    expected = rows_of(pack_pieces(pieces, CAPACITY, pool_size=80))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    assert_same_rows(pack_pieces(pieces, CAPACITY, pool_size=80), expected)
+
+
 def test_rows_with_repeated_or_null_ids_are_each_packed_and_written(documents, tmp_path):
     docs = documents(["same"] * 4, ids=[1, 1, None, None])
     packed = pack_pieces(cut_documents(docs, CAPACITY), CAPACITY)
