@@ -26,7 +26,7 @@ from insiderlens.llm.arrays import (
 from insiderlens.llm.tasks import map_portions, valid_text
 from insiderlens.operators.joins import join_salted
 from insiderlens.schemas import BOOLEAN, DOUBLE, LONG, schema
-from insiderlens.scratch import keep_table
+from insiderlens.scratch import keep_table, scratch_tables
 from insiderlens.session import shuffle_partitions
 
 # The numbers of tokens. None is 0, so n-grams of different lengths never have the same key.
@@ -36,6 +36,9 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _NGRAMS_PER_BLOCK = 1_500_000
 _NGRAMS_PER_SHARD = 3_000_000
 
+# The histogram of word counts has this many classes for each doubling of the count.
+_CLASSES_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -168,15 +171,30 @@ def _vocabulary(texts: DataFrame, model: NgramModel) -> np.ndarray:
         counts = np.bincount(indexes, minlength=len(hashes))
         return pa.record_batch({"word": hashes.view(np.int64), "n": counts}).filter(counts > 0)
 
-    frequent = (
-        map_portions(texts.select("text"), count_words, "word long, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= model.min_count)
-        .orderBy(F.desc("n"), "word")
-        .limit(model.vocabulary_size)
-    )
-    return frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    with scratch_tables(texts.sparkSession) as store:
+        counts = store(
+            map_portions(texts.select("text"), count_words, "word long, n long")
+            .groupBy("word")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= model.min_count)
+        )
+        frequent = most_frequent(counts, model.vocabulary_size)
+        return frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64)
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The `size` rows (word, n) with the highest counts, in order; the lowest words among equals.
+
+    A plain limit would send `size` rows of every partition to one task. So a histogram first finds
+    the class of counts in which the list ends, and no rarer word leaves its partition.
+    """
+    rank = F.floor(F.log2("n") * _CLASSES_PER_DOUBLING)
+    lowest, above = 0, 0
+    for lowest, words in sorted(counts.groupBy(rank).count().collect(), reverse=True):
+        above += words
+        if above >= size:
+            break
+    return counts.where(rank >= lowest).orderBy(F.desc("n"), "word").limit(size)
 
 
 def _tokenize(texts: DataFrame, words: np.ndarray) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
 from insiderlens.llm.counting import pack_numbers, unpack_numbers
-from insiderlens.llm.cross_entropy import NgramModel, cross_entropy_difference
+from insiderlens.llm.cross_entropy import NgramModel, cross_entropy_difference, most_frequent
 from tests.llm.brute_force import lower_words
 from tests.llm.made_up import ODD_TEXTS, prose
 from tests.support.compare import column_of, rows_of
@@ -47,6 +47,13 @@ def test_packed_numbers_come_back_unchanged(lists):
     assert [each.tolist() for each in found] == [numbers.tolist(), lengths.tolist()]
 
 
+@pytest.mark.parametrize("size", [1, 7, 150, 400, 1000])
+def test_the_most_frequent_words_equal_those_of_a_full_sort(spark, size):
+    counts = spark.range(400).selectExpr("xxhash64(id) AS word", "2 + 900 div (id + 1) AS n")
+    expected = sorted(rows_of(counts), key=lambda row: (-row[1], row[0]))[:size]
+    assert rows_of(most_frequent(counts, size)) == expected
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_both_entropies_equal_those_of_models_without_the_text(documents, order):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(3000), *(prose(seed, seed % 9) for seed in range(30))]
