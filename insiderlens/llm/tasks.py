@@ -13,12 +13,26 @@ from insiderlens.llm.arrays import run_lengths
 # The arrays derived from a portion are some tens of times as large as the portion itself.
 PORTION_BYTES = 3 << 20
 
+# Spark closes a batch with the row that passes this size, so most batches are a single portion.
+_BATCH_BYTES = 2 << 20
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(name: str) -> Column:
     """A text column in which U+FFFD replaces any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(name).cast("string")).alias("text")
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send its Python workers about a portion at a time, unless the session sets a size.
+
+    Both the JVM and the worker hold a batch several times over, so the default of 64 MB costs each
+    task some hundred megabytes. The option stays set, because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, str(_BATCH_BYTES))
+
+
 def in_portions[Rows: (pa.Array, pa.RecordBatch)](
     batches: Iterable[Rows], limit: int = PORTION_BYTES
 ) -> Iterator[Rows]:
@@ -48,6 +62,7 @@ def map_portions(
     limit: int = PORTION_BYTES,
 ) -> DataFrame:
     """Replace each portion of `rows` by what `work` makes of it."""
+    send_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, in_portions(batches, limit)), columns)
 
 
@@ -57,6 +72,7 @@ def map_column(values: Column, work: Callable[[pa.Array], pa.Array], kind: str)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, in_portions(batches))
 
+    send_small_batches(SparkSession.active())
     return F.arrow_udf(compute, kind)(values)
 
 
@@ -82,6 +98,7 @@ def map_groups(
             unfinished = [batch[finished:]]
         yield from unfinished
 
+    send_small_batches(rows.sparkSession)
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(lambda batches: map(work, whole_groups(batches)), columns)
 
