@@ -19,14 +19,18 @@ _NODE = ["first", "leaves"]
 MAX_SHARDS = 1_000_000
 
 _CELLS = 1 << 12
-_TIE_BINS = 1 << 14
+_TIE_BINS = 1 << 11
 _BINS_PER_HEAVY_GROUP = 1 << 10
 
 # A group is heavy, and may be divided, if it exceeds this share of a shard.
 _HEAVY_SHARE = 0.02
 
-# The slots of a shard are numbered in 2 ** this many ranges at once.
-_SLOT_RANGE_BITS = 6
+# Each pass replays the cuts since the rows were last stored, which are at most this many.
+_LEVELS_PER_STORE = 5
+
+# The slots of a shard are numbered in several ranges at once, and in more if they would be long.
+_MIN_RANGE_BITS = 6
+_ROWS_PER_RANGE = 1_000_000
 
 
 def assign_shards(
@@ -69,15 +73,15 @@ def assign_shards(
                 F.array(*values).alias("values"),
             )
         )
-        total, cells = _measure(points, len(dimensions))
+        count, total, cells = _measure(points, len(dimensions))
         shards = shards if target_bytes is None else max(1, math.ceil(total / target_bytes))
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"there can be 1 to {MAX_SHARDS} shards, not {shards}")
 
         placed = _place_groups(points, cells, heavy_bytes=_HEAVY_SHARE * total / shards)
         in_root = store(placed.withColumns({"first": F.lit(0), "leaves": F.lit(shards)}))
-        leaves = _grow_tree(in_root, shards, store)
-        return keep_table(_number_slots(leaves).select("row.*", "shard", "slot"))
+        numbered = _number_slots(_grow_tree(in_root, shards, store), count // shards)
+        return keep_table(numbered.select("row.*", "shard", "slot"))
 
 
 def _as_number(value: Column, kind: DataType) -> Column:
@@ -90,28 +94,39 @@ def _as_number(value: Column, kind: DataType) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def _measure(points: DataFrame, dimensions: int) -> tuple[int, Column]:
-    """The total bytes, and an expression for a point's grid cell in each dimension."""
+def _measure(points: DataFrame, dimensions: int) -> tuple[int, int, Column]:
+    """The total rows and bytes, and an expression for a point's grid cell in each dimension."""
     values = [F.col("values")[number] for number in range(dimensions)]
     extremes = [F.array(*map(extreme, values)) for extreme in (F.min, F.max)]
-    total, lows, highs = points.agg(F.sum("bytes"), *extremes).first()
+    count, total, lows, highs = points.agg(F.count("*"), F.sum("bytes"), *extremes).first()
     cells = []
     for value, low, high in zip(values, lows, highs):
         scale = (_CELLS - 1) / (high - low) if high != low else 0.0
         cells.append(F.coalesce(((value - (low or 0.0)) * scale).cast("int"), F.lit(-1)))
-    return total or 0, F.array(*cells)
+    return count, total or 0, F.array(*cells)
 
 
 def _place_groups(points: DataFrame, cells: Column, heavy_bytes: float) -> DataFrame:
-    """Give each row its group's `cells`, and the bin `tie` that orders rows within one cell."""
+    """Give each row its group's `cells`, and say whether that group is `heavy`."""
     groups = points.groupBy("group").agg(
         F.min(F.struct("id", cells.alias("cells")))["cells"].alias("cells"),
         (F.sum("bytes") > heavy_bytes).alias("heavy"),
     )
-    inside = F.when(F.col("heavy"), F.pmod("id", F.lit(_BINS_PER_HEAVY_GROUP))).otherwise(0)
-    tie = F.pmod("group", F.lit(_TIE_BINS)) * _BINS_PER_HEAVY_GROUP + inside
-    placed = join_salted(points, groups, ["group"])
-    return placed.select("row", "id", "bytes", "cells", tie.alias("tie"))
+    return join_salted(points.drop("values"), groups, ["group"])
+
+
+def _tie_bin(level: int) -> Column:
+    """The bin that orders the rows within one cell. Only a heavy group has more than one.
+
+    Each level hashes anew, so rows that shared a bin at one cut can be divided at the next. A fixed
+    number of bins thus serves any number of shards.
+    """
+
+    def bin_of(name: str, bins: int) -> Column:
+        return F.pmod(F.xxhash64(name, F.lit(level)), F.lit(bins))
+
+    inside = F.when(F.col("heavy"), bin_of("id", _BINS_PER_HEAVY_GROUP)).otherwise(0)
+    return bin_of("group", _TIE_BINS) * _BINS_PER_HEAVY_GROUP + inside
 
 
 def _grow_tree(points: DataFrame, shards: int, store: Store) -> DataFrame:
@@ -123,7 +138,10 @@ def _grow_tree(points: DataFrame, shards: int, store: Store) -> DataFrame:
     )
     root_widths = F.lit([width for _, width in sorted(occupied.collect())]).cast("array<double>")
 
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level and level % _LEVELS_PER_STORE == 0:
+            points = store(points)
+        points = points.withColumn("tie", _tie_bin(level))
         inner = points.where(F.col("leaves") > 1)
         cuts = store(_divide_ties(inner, _median_cells(inner, root_widths)))
         place = F.struct(F.get("cells", "dimension").alias("cell"), "tie")
@@ -137,7 +155,7 @@ def _grow_tree(points: DataFrame, shards: int, store: Store) -> DataFrame:
                     "leaves": F.coalesce(leaves, "leaves"),
                 }
             )
-            .drop("dimension", "cut")
+            .drop("dimension", "cut", "tie")
         )
     return points.select("row", "id", F.col("first").alias("shard"))
 
@@ -176,10 +194,11 @@ def _divide_ties(points: DataFrame, medians: DataFrame) -> DataFrame:
     )
 
 
-def _number_slots(rows: DataFrame) -> DataFrame:
+def _number_slots(rows: DataFrame, rows_per_shard: int) -> DataFrame:
     """Number ranges of hashed ids on their own, so that no task has to sort a whole shard."""
     keys = ["shard", "range"]
-    ranged = rows.withColumn("range", F.shiftright("id", 64 - _SLOT_RANGE_BITS))
+    bits = max(_MIN_RANGE_BITS, (rows_per_shard // _ROWS_PER_RANGE).bit_length())
+    ranged = rows.withColumn("range", F.shiftright("id", 64 - bits))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     offsets = ranged.groupBy(*keys).count().select(*keys, before.alias("before"))
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy("id")) - 1

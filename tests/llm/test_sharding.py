@@ -46,6 +46,21 @@ def test_a_hot_value_and_a_hot_group_still_give_even_shards_that_keep_small_grou
     assert_same_rows(assign_shards(rows.repartition(3), **options), found)
 
 
+def test_one_value_and_one_group_fill_more_shards_than_a_cut_has_bins(spark, monkeypatch):
+    for bins in ("_TIE_BINS", "_BINS_PER_HEAVY_GROUP"):
+        monkeypatch.setattr(f"insiderlens.llm.sharding.{bins}", 24)
+    monkeypatch.setattr("insiderlens.llm.sharding._ROWS_PER_RANGE", 2)
+    rows = spark.range(32_000).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, -1, id) AS copy_of", "'only' AS source", "100 AS size"
+    )
+    shards = assign_shards(rows, ["source"], shards=64, group_column="copy_of")
+    found = rows_of(shards.select("shard", "slot"))
+
+    sizes = Counter(shard for shard, _ in found)
+    assert [sizes[shard] for shard in range(64)] == pytest.approx([500] * 64, rel=0.25)
+    assert_gapless(found)
+
+
 def test_nulls_extremes_and_repeats_all_get_a_slot(spark):
     rows = [(None, None, None, None, None)] * 2 + [(1, 5, float("nan"), date(2020, 1, 1), None)] * 3
     rows += [
