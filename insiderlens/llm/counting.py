@@ -50,7 +50,10 @@ def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
 
 
 def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """The rows that a block sends for its ascending `keys`. `counts` has a row for each key."""
+    """The rows that a block sends for its `keys`. `counts` has a row for each key.
+
+    Any 64-bit keys will do, but they take the fewest bytes where they ascend.
+    """
     owners, by_owner = _deal(keys, shards)
     keys, lengths = keys[by_owner], run_lengths(owners[by_owner])
     starts = offsets_of(lengths)[:-1]
@@ -60,7 +63,7 @@ def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int)
         {
             "block": np.full(len(lengths), block),
             "shard": owners[by_owner[starts]],
-            "keys": pack_numbers(steps, lengths),
+            "keys": pack_numbers(steps.view(np.uint64), lengths),
             "counts": pack_numbers(counts[by_owner].ravel(), lengths * counts.shape[1]),
         }
     )
@@ -70,14 +73,9 @@ def answer_requests(requests: DataFrame) -> DataFrame:
     """One row (block, shard, counts) per request, with the totals over all blocks."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, lengths = unpack_numbers(asked["keys"])
-        keys = np.cumsum(keys)
-        keys -= np.repeat(np.append(0, keys)[offsets_of(lengths)[:-1]], lengths)
-        by_key = np.argsort(keys, kind="stable")
-        askers = run_lengths(keys[by_key])
-
+        by_key, askers = _group_keys(asked)
         counts, lengths = unpack_numbers(asked["counts"])
-        for column in counts.reshape(len(keys), -1).T:
+        for column in counts.reshape(len(by_key), -1).T:
             column[by_key] = np.repeat(list_sums(column[by_key], askers), askers)
         totals = pack_numbers(counts, lengths)
         return asked.select(["block", "shard"]).append_column("counts", totals)
@@ -93,6 +91,58 @@ def read_answers(answers: pa.Table, keys: np.ndarray, shards: int) -> np.ndarray
     return totals
 
 
+def local_order(keys: np.ndarray, counts: np.ndarray, shards: int) -> np.ndarray:
+    """A block's `keys` as indexes, its most frequent first, and otherwise in the order asked."""
+    asked = _deal(keys, shards)[1]
+    return asked[_descending(counts[asked])]
+
+
+def number_keys(requests: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """One row (block, shard, counts, numbers, shard_size) per request of one count per key.
+
+    Every key with a total of at least `min_count` gets a number of its own, and all others get 0.
+    A shard has `shard_size` such keys and hands out every `shards`-th number, its most frequent key
+    first, so no number exceeds `shards * shard_size`.
+    """
+
+    def answer(asked: pa.Table) -> pa.Table:
+        by_key, askers = _group_keys(asked)
+        counts, lengths = unpack_numbers(asked["counts"])
+        totals = list_sums(counts[by_key], askers)
+        size, first = np.count_nonzero(totals >= min_count), asked["shard"][0].as_py() + 1
+        per_key, numbers = np.zeros_like(totals), np.empty_like(counts)
+        per_key[_descending(totals)[:size]] = first + shards * np.arange(size)
+        numbers[by_key] = np.repeat(per_key, askers)
+        return (
+            asked.select(["block", "shard", "counts"])
+            .append_column("numbers", pack_numbers(numbers, lengths))
+            .append_column("shard_size", pa.array(np.full(len(asked), size)))
+        )
+
+    columns = "block long, shard long, counts binary, numbers binary, shard_size long"
+    return requests.groupBy("shard").applyInArrow(answer, columns)
+
+
+def read_numbers(answers: pa.Table) -> np.ndarray:
+    """The numbers that `number_keys` gave to the keys of one block, in their `local_order`."""
+    answers = answers.sort_by("shard")
+    counts, numbers = (unpack_numbers(answers[name])[0] for name in ("counts", "numbers"))
+    return numbers[_descending(counts)]
+
+
+def _descending(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(-counts, kind="stable")
+
+
+def _group_keys(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the entries of some requests by key, and how many each key has."""
+    keys, lengths = unpack_numbers(asked["keys"])
+    keys = np.cumsum(keys)
+    keys -= np.repeat(np.append(0, keys)[offsets_of(lengths)[:-1]], lengths)
+    by_key = np.argsort(keys, kind="stable")
+    return by_key, run_lengths(keys[by_key])
+
+
 def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each key, and the order that lists the keys shard by shard."""
     owners = (mix(keys.view(np.uint64)) % np.uint64(shards)).view(np.int64)

@@ -2,6 +2,9 @@
 
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 Both models have the same vocabulary, order and smoothing, so that their losses can be compared.
+
+The vocabulary grows with the corpus, so like the counts it is neither collected nor broadcast. Each
+block of text numbers its own words, and asks the shards that own them for their shared numbers.
 """
 
 import math
@@ -16,6 +19,7 @@ from pyspark.sql.types import BinaryType
 
 from insiderlens.llm import counting
 from insiderlens.llm.arrays import (
+    extend_hash,
     list_sums,
     offsets_of,
     owners_of,
@@ -32,46 +36,45 @@ from insiderlens.session import shuffle_partitions
 # The numbers of tokens. None is 0, so n-grams of different lengths never have the same key.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
-# One call of a task handles a block, or a shard of the counts, of about this many n-grams.
-_NGRAMS_PER_BLOCK = 1_500_000
+# One call of a task handles a shard of about this many n-grams, or the words of this much text.
 _NGRAMS_PER_SHARD = 3_000_000
-
-# The histogram of word counts has this many classes for each doubling of the count.
-_CLASSES_PER_DOUBLING = 8
+_TEXT_BYTES_PER_SHARD = 24 << 20
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """The shape of both models.
 
-    The vocabulary is the `vocabulary_size` most frequent words among those that the corpus uses at
-    least `min_count` times; every other word reads as one unknown token. A token's count is raised
-    by `token_prior`. Each longer n-gram is smoothed by `context_prior` imaginary occurrences of its
-    context, which follow the next shorter model.
+    The vocabulary is all words that the corpus uses at least `min_count` times; every other word
+    reads as one unknown token. A token's count is raised by `token_prior`. Each longer n-gram is
+    smoothed by `context_prior` imaginary occurrences of its context, which follow the next shorter
+    model.
     """
 
     order: int = 2
     min_count: int = 2
-    vocabulary_size: int = 2_000_000
     token_prior: float = 0.5
     context_prior: float = 1000.0
 
     def __post_init__(self):
-        if self.order < 1 or (self.vocabulary_size + _FIRST_WORD) ** self.order >= 1 << 63:
-            raise ValueError("the order must be positive, and an n-gram must fit into 63 bits")
+        if self.order < 1:
+            raise ValueError("the order must be positive")
 
 
 class _Block:
     """The n-grams of some documents. Those of each length have one entry per token.
 
-    A row without tokens says that the document with the same `row` belongs to the target.
+    Rows with a `shard` hold the shared numbers of the block's words. Any other row without tokens
+    says that the document with the same `row` belongs to the target.
     """
 
     def __init__(self, rows: pa.Table, order: int, radix: int):
-        is_document = pc.field("tokens").is_valid()
-        self.docs, marks = rows.filter(is_document), rows.filter(~is_document)
+        is_document, is_answer = pc.field("tokens").is_valid(), pc.field("shard").is_valid()
+        self.docs, marks = rows.filter(is_document), rows.filter(~is_document & ~is_answer)
         self.is_target = np.isin(self.docs["row"].to_numpy(), marks["row"].to_numpy())
-        tokens, self.lengths = counting.unpack_numbers(self.docs["tokens"])
+        local, self.lengths = counting.unpack_numbers(self.docs["tokens"])
+        words = _UNKNOWN + counting.read_numbers(rows.filter(is_answer))
+        tokens = np.append(_BOUNDARY, words)[local]
         offsets, self.owners = offsets_of(self.lengths), owners_of(self.lengths)
         self.in_target = self.is_target[self.owners]
         self.position = ranges(np.zeros_like(self.lengths), self.lengths)
@@ -82,10 +85,13 @@ class _Block:
 
         self._sorted, self._runs, distinct, keys = [], [], [], np.zeros_like(tokens)
         for level in range(order):
+            # An n-gram is its own key while it fits, and beyond that is hashed, as words are.
+            if radix ** (level + 1) < 1 << 63:
+                keys = keys[self.before] * radix + tokens
+            else:
+                keys = extend_hash(keys[self.before].view(np.uint64), tokens.view(np.uint64))
             # Where a document is too young for this length, a key that no n-gram has stands in.
-            keys = np.where(
-                self.position >= level - 1, keys[self.before] * radix + tokens, radix**level
-            )
+            keys = np.where(self.position >= level - 1, keys.view(np.int64), 0)
             by_key = np.argsort(keys, kind="stable")
             self._sorted.append(by_key)
             self._runs.append(run_lengths(keys[by_key]))
@@ -130,14 +136,19 @@ def cross_entropy_difference(
     documents give no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column))
-    words = _vocabulary(texts, model)
-    coded = keep_table(_tokenize(texts, words))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    at_least = shuffle_partitions(docs.sparkSession)
+    word_shards = max(at_least, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
+    coded, words = _tokenize(texts, word_shards)
+    numbers = keep_table(counting.number_keys(words, word_shards, model.min_count))
+    per_shard = numbers.groupBy("shard").agg(F.max("shard_size").alias("n"))
+    n_words, fullest = (n or 0 for n in per_shard.agg(F.sum("n"), F.max("n")).first())
+    tokens, radix = n_words + _FIRST_WORD - 1, word_shards * fullest + _FIRST_WORD
+
     chosen = target.select(F.col(id_column).alias("id")).dropna().distinct()
     marks = keep_table(join_salted(coded.drop("tokens"), chosen, ["id"], "left_semi", row_id="row"))
 
     sizes = [rows.agg(F.sum("n_tokens")).first()[0] or 0 for rows in (coded, marks)]
-    radix, at_least = len(words) + _FIRST_WORD, shuffle_partitions(docs.sparkSession)
-    blocks = max(at_least, math.ceil(sizes[0] * model.order / _NGRAMS_PER_BLOCK))
     shards = max(at_least, math.ceil(sizes[0] * model.order / _NGRAMS_PER_SHARD))
     entropies = dict.fromkeys(("target_entropy", "background_entropy", "difference"), DOUBLE)
     columns = schema(docs.select(id_column).schema, in_target=BOOLEAN, n_tokens=LONG, **entropies)
@@ -151,74 +162,54 @@ def cross_entropy_difference(
         totals = counting.read_answers(answers, block.keys, shards).T
         counted = (np.ones_like(block.in_target), block.in_target)
         general, special = (
-            list_sums(_losses(block, model, radix - 1, *each), block.lengths) / block.lengths
+            list_sums(_losses(block, model, tokens, *each), block.lengths) / block.lengths
             for each in zip(totals, counted, sizes)
         )
         values = [block.is_target, block.lengths, special, general, special - general]
         return pa.table([block.docs["id"], *values], columns.names)
 
-    rows = coded.drop("n_tokens").unionByName(marks.select("row"), allowMissingColumns=True)
-    in_blocks = rows.withColumn("block", F.pmod("row", F.lit(blocks))).groupBy("block")
+    in_blocks = (
+        coded.drop("n_tokens")
+        .unionByName(marks.select("block", "row"), allowMissingColumns=True)
+        .unionByName(numbers.drop("shard_size"), allowMissingColumns=True)
+        .groupBy("block")
+    )
     answers = counting.answer_requests(in_blocks.applyInArrow(ask, counting.REQUEST_COLUMNS))
     return in_blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
 
 
-def _vocabulary(texts: DataFrame, model: NgramModel) -> np.ndarray:
-    """The hashes of the words in the vocabulary, the most frequent first."""
-
-    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, indexes, _ = split_words(batch["text"])
-        counts = np.bincount(indexes, minlength=len(hashes))
-        return pa.record_batch({"word": hashes.view(np.int64), "n": counts}).filter(counts > 0)
-
-    with scratch_tables(texts.sparkSession) as store:
-        counts = store(
-            map_portions(texts.select("text"), count_words, "word long, n long")
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= model.min_count)
-        )
-        frequent = most_frequent(counts, model.vocabulary_size)
-        return frequent.select("word").toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def most_frequent(counts: DataFrame, size: int) -> DataFrame:
-    """The `size` rows (word, n) with the highest counts, in order; the lowest words among equals.
-
-    A plain limit would send `size` rows of every partition to one task. So a histogram first finds
-    the class of counts in which the list ends, and no rarer word leaves its partition.
-    """
-    rank = F.floor(F.log2("n") * _CLASSES_PER_DOUBLING)
-    lowest, above = 0, 0
-    for lowest, words in sorted(counts.groupBy(rank).count().collect(), reverse=True):
-        above += words
-        if above >= size:
-            break
-    return counts.where(rank >= lowest).orderBy(F.desc("n"), "word").limit(size)
-
-
-def _tokenize(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """Replace each text by its packed `tokens`, and give it a unique, scrambled `row` number.
+def _tokenize(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the texts into blocks. Returns the documents, and the blocks' requests for their words.
 
-    Frequent words get low numbers, which pack into few bytes.
+    A document gets a unique `row` number and its packed `tokens`. Those count from 1 in the order
+    of the block's most frequent words, so that they pack into few bytes; 0 is the end of the text.
     """
-    ranks = np.argsort(words).astype(np.uint32)
-    shared = texts.sparkSession.sparkContext.broadcast((words[ranks], ranks))
-    columns = schema(texts.select("id").schema, n_tokens=LONG, tokens=BinaryType())
+    packed = dict.fromkeys(("tokens", "keys", "counts"), BinaryType())
+    columns = schema(texts.select("id").schema, n_tokens=LONG, shard=LONG, place=LONG, **packed)
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        (known, rank), (hashes, indexes, counts) = shared.value, split_words(batch["text"])
-        ascending, numbers = np.argsort(hashes), np.full(len(hashes), _UNKNOWN)
-        if len(known):
-            places = np.minimum(np.searchsorted(known, hashes[ascending]), len(known) - 1)
-            found = known[places] == hashes[ascending]
-            numbers[ascending[found]] = _FIRST_WORD + rank[places[found]]
-        tokens = np.insert(numbers[indexes], offsets_of(counts)[1:], _BOUNDARY)
-        packed = counting.pack_numbers(tokens, counts + 1)
-        return pa.record_batch([batch["id"], counts + 1, packed], columns.names)
-
-    coded = map_portions(texts, tokenize, columns)
-    return coded.withColumn("row", F.xxhash64(F.monotonically_increasing_id()))
+        hashes, indexes, lengths = split_words(batch["text"])
+        keys, counts = hashes.view(np.int64), np.bincount(indexes, minlength=len(hashes))
+        used = np.flatnonzero(counts)
+        used = used[np.argsort(keys[used])]
+        keys, counts, numbers = keys[used], counts[used], np.zeros_like(counts)
+        numbers[used[counting.local_order(keys, counts, shards)]] = 1 + np.arange(len(used))
+        tokens = np.insert(numbers[indexes], offsets_of(lengths)[1:], 0)
+
+        values = [batch["id"], lengths + 1, counting.pack_numbers(tokens, lengths + 1)]
+        docs = pa.table(values, ["id", "n_tokens", "tokens"])
+        requests = counting.make_requests(0, keys, counts[:, None], shards)
+        rows = pa.concat_tables([docs, requests], promote_options="default")
+        rows = rows.append_column("place", pa.array(np.arange(len(rows))))
+        return pa.concat_batches(rows.select(columns.names).to_batches())
+
+    # A block is named after its first row.
+    rows = map_portions(texts, tokenize, columns).withColumn("row", F.monotonically_increasing_id())
+    rows = keep_table(rows.withColumn("block", F.col("row") - F.col("place")).drop("place"))
+    return (
+        rows.where(F.isnull("shard")).select("block", "row", "id", "n_tokens", "tokens"),
+        rows.where(F.isnotnull("shard")).select("block", "shard", "keys", "counts"),
+    )
 
 
 def _losses(

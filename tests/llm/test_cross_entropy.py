@@ -10,7 +10,7 @@ from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
 from insiderlens.llm.counting import pack_numbers, unpack_numbers
-from insiderlens.llm.cross_entropy import NgramModel, cross_entropy_difference, most_frequent
+from insiderlens.llm.cross_entropy import NgramModel, cross_entropy_difference
 from tests.llm.brute_force import lower_words
 from tests.llm.made_up import ODD_TEXTS, prose
 from tests.support.compare import column_of, rows_of
@@ -47,14 +47,20 @@ def test_packed_numbers_come_back_unchanged(lists):
     assert [each.tolist() for each in found] == [numbers.tolist(), lengths.tolist()]
 
 
-@pytest.mark.parametrize("size", [1, 7, 150, 400, 1000])
-def test_the_most_frequent_words_equal_those_of_a_full_sort(spark, size):
-    counts = spark.range(400).selectExpr("xxhash64(id) AS word", "2 + 900 div (id + 1) AS n")
-    expected = sorted(rows_of(counts), key=lambda row: (-row[1], row[0]))[:size]
-    assert rows_of(most_frequent(counts, size)) == expected
+@pytest.mark.parametrize("order", [2, 3])
+def test_rare_words_stay_apart_among_millions_of_more_frequent_ones(spark, documents, order):
+    words = "transform(sequence(0, 999), place -> hex(id % 2100 * 1000 + place))"
+    copies = spark.range(3 * 2100).selectExpr("id + 4 AS doc_id", f"concat_ws(' ', {words}) text")
+    docs = documents(["wanted", "wanted", "junk", "junk"]).unionByName(copies)
+    scored = cross_entropy_difference(docs, docs.where("doc_id = 0"), NgramModel(order))
+    found = dict(rows_of(scored.where("doc_id < 4").select("doc_id", "target_entropy")))
 
+    # Without its own counts, the target's only text finds all words and both marks equally likely.
+    assert 2 ** found[0] == pytest.approx(2_100_000 + 2 + 2, abs=0.01)
+    assert found[1] < found[2] - 1
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+
+@pytest.mark.parametrize("order", [1, 2, 3, 9])
 def test_both_entropies_equal_those_of_models_without_the_text(documents, order):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(3000), *(prose(seed, seed % 9) for seed in range(30))]
     model = NgramModel(order, context_prior=3.0)
@@ -80,8 +86,8 @@ def test_both_entropies_equal_those_of_models_without_the_text(documents, order)
 
 def test_unlabelled_texts_like_the_target_rank_before_all_others(documents):
     texts = [prose(200, seed, "ka" if seed < 60 else "el") for seed in range(150)]
-    docs, model = documents(texts), NgramModel(vocabulary_size=300)
-    ranked = cross_entropy_difference(docs, docs.where("doc_id < 30"), model).orderBy("difference")
+    docs = documents(texts)
+    ranked = cross_entropy_difference(docs, docs.where("doc_id < 30")).orderBy("difference")
     assert sorted(column_of(ranked, "doc_id")[:60]) == list(range(60))
 
 
