@@ -21,6 +21,7 @@ from insiderlens.operators.joins import without_keys
 from insiderlens.operators.queue import union_batches
 from insiderlens.operators.records import is_waiting
 from insiderlens.schemas import BOOLEAN, DATE, LONG, schema
+from insiderlens.scratch import scratch_tables
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
 from insiderlens.sources.writing import conform, write_counted
@@ -232,31 +233,27 @@ class RecordsTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key.
-
-    An upsert only appends the changed rows, and readers take each key's newest row. The table
-    compacts itself after `MAX_COMMITS` upserts, which bounds the versions of a key.
-    """
-
-    MAX_COMMITS = 32
+    """A table with one row per key. An upsert writes a new edition; readers open only that."""
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]):
         super().__init__(spark, path, columns, seed=None)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame) -> Written:
-        """Insert or replace rows, which must be unique by key. Repeating it is harmless."""
-        written, state = self.append(rows), self._state()
-        if state.last - state.first >= self.MAX_COMMITS:
-            self.compact()
-        return written
+        """Insert or replace rows, which must be unique by key. No other job may write meanwhile.
+
+        The result is the whole new edition; no rows make none. Repeating it is harmless.
+        """
+        # The rows are needed twice, and those of a streaming aggregate should be computed once.
+        with scratch_tables(self.spark) as store:
+            changed = store(conform(rows, self.schema))
+            if changed.isEmpty():
+                return Written(self)
+            return self.replace(without_keys(self.read(), changed, self.keys).unionByName(changed))
 
     def read(self) -> DataFrame:
-        """The newest row of each key."""
+        """The latest edition. A table with appended commits is refused, as keys may repeat."""
         state = self._state()
-        rows = self._current_rows(state)
         if state.last > max(state.first, _SEED_COMMIT + 1):
-            values = [name for name in self.schema.names if name not in self.keys]
-            newest = [F.max_by(name, "commit").alias(name) for name in values]
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*self.schema.names)
+            raise ValueError(f"{self.path} is not a single edition; replace it by one row per key")
+        return self._current_rows(state).select(*self.schema.names)

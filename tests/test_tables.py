@@ -12,7 +12,7 @@ from insiderlens.schemas import LONG, RECORD, TEXT, schema
 from insiderlens.session import small_table
 from insiderlens.settings import Paths
 from insiderlens.sources.files import Files
-from insiderlens.sources.tables import Batch, KeyedTable
+from insiderlens.sources.tables import Batch
 from insiderlens.sources.warehouse import Warehouse
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -83,8 +83,7 @@ def test_replace_supersedes_earlier_commits_without_deleting_them(stored, pairs)
     assert [Path(folder).exists() for folder in stored.superseded_folders()] == [True]
 
 
-def test_upserts_keep_the_newest_row_across_a_compaction(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_COMMITS", 3)
+def test_upserts_keep_the_newest_row_across_editions(warehouse, pairs):
     keyed = warehouse.keyed_table("pairs", PAIR, ["key"])
     for changes in (dict(a=1, b=1, c=1), dict(a=None), dict(b=3), dict(d=4, b=4)):
         keyed.upsert(pairs(**changes))
@@ -92,6 +91,25 @@ def test_upserts_keep_the_newest_row_across_a_compaction(warehouse, pairs, monke
     assert_same_rows(keyed.read(), [("a", None), ("b", 4), ("c", 1), ("d", 4)])
 
 
+def test_an_upsert_writes_a_whole_edition_unless_it_has_no_rows(warehouse, pairs):
+    keyed = warehouse.keyed_table("pairs", PAIR, ["value"])
+    keyed.upsert(pairs(kept=1, old=None))
+    written = keyed.upsert(pairs(new=None, added=2))
+    assert keyed.upsert(pairs()).commit is None
+
+    expected = [("kept", 1), ("new", None), ("added", 2)]
+    assert_same_rows(written.rows(), expected)
+    with unreadable(keyed.path, "commit=0000000001/*.parquet"):
+        assert_same_rows(keyed.read(), expected)
+
+
+def test_a_keyed_table_with_appended_commits_is_refused(warehouse, stored, pairs):
+    stored.append(pairs(a=1))
+    stored.append(pairs(a=2))
+    with pytest.raises(ValueError, match="not a single edition"):
+        warehouse.keyed_table("pairs", PAIR, ["key"]).read()
+
+
 def test_an_update_rewrites_only_waiting_records_and_keeps_a_concurrent_append(
     spark, tmp_path, inputs, table
 ):
