@@ -1,7 +1,10 @@
 """The simplest possible versions of what several operators compute."""
 
 import re
-from itertools import combinations
+from collections import Counter, defaultdict
+from functools import reduce
+from hashlib import sha256
+from itertools import batched, combinations
 
 
 def split_words(text):
@@ -38,3 +41,105 @@ def near_duplicates(texts, size):
     ]
     roots = components(texts, links)
     return [(number, len(sets[number]), roots[number], roots[number] == number) for number in texts]
+
+
+def digest(*texts):
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(fields):
+    return digest(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def merkle_tree(nodes, arity):
+    """The root, and for each node its steps: the siblings to its left and to its right."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = list(batched(nodes, arity))
+        for proof, (run, seat) in zip(proofs, (divmod(place, arity) for place in places)):
+            proof.append(("".join(runs[run][:seat]), "".join(runs[run][seat + 1 :])))
+        nodes, places = [digest(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(rows, arity=8):
+    """(id, leaf, subroot, root, proof) in the order of the leaves.
+
+    A row is (doc_id, source, lang, n_chars, text).
+    """
+    groups = defaultdict(list)
+    for row in rows:
+        language = (row[2] is not None, (row[2] or "").encode())
+        groups[language].append((row[0] is not None, row[0], merkle_leaf(row)))
+    members = [sorted(groups[language]) for language in sorted(groups)]
+    trees = [merkle_tree([leaf for *_, leaf in each], arity) for each in members]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (number, leaf, subroot, root, proof + above)
+        for each, (subroot, proofs), above in zip(members, trees, upper)
+        for (_, number, leaf), proof in zip(each, proofs)
+    ]
+
+
+def fold(leaf, proof):
+    return reduce(lambda node, step: digest(step[0], node, step[1]), proof, leaf)
+
+
+def known_spans(text):
+    """(kind, start, end) of the valid matches of the four formats, written the plain way."""
+
+    def is_card(match):
+        digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
+        total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 12 <= len(digits) <= 19 and total % 10 == 0
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(float, match.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.findall("[0-9]", m)) <= 15),
+    }
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in formats.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def token_links(text, byte_bpe, piece_model):
+    """The sizes, groups and linked ids of one text, from the tokenizers' own libraries."""
+
+    def piece_bytes(number):
+        piece = piece_model.id_to_piece(number)
+        is_byte = piece_model.is_byte(number)
+        return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("▁", " ").encode()
+
+    b_ids = piece_model.encode(text or "")
+    if not text or b"".join(map(piece_bytes, b_ids)) != f" {text}".encode():
+        return (0, 0, 0), "", []
+    a_ids = byte_bpe.encode(f" {text}", add_special_tokens=False).ids
+    a_at = [n for n, number in enumerate(a_ids) for _ in byte_bpe.id_to_token(number)]
+    b_at = [n for n, number in enumerate(b_ids) for _ in piece_bytes(number)]
+    links, groups = sorted(set(zip(a_at, b_at, strict=True))), []
+    for one, other in links:
+        if not groups or one not in groups[-1][0] and other not in groups[-1][1]:
+            groups.append(({}, {}))
+        groups[-1][0][one], groups[-1][1][other] = str(a_ids[one]), str(b_ids[other])
+    spelled = ";".join("|".join(",".join(side.values()) for side in group) for group in groups)
+    return (len(a_ids), len(b_ids), len(groups)), spelled, [(a_ids[i], b_ids[j]) for i, j in links]
+
+
+def token_alignment(texts, byte_bpe, piece_model):
+    """Per text its six figures and its groups, and all (a_id, b_id, count, is_best)."""
+    aligned = [token_links(text, byte_bpe, piece_model) for text in texts]
+    counts, highest = Counter(link for *_, links in aligned for link in links), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    best = {link: count == highest[link[1]] for link, count in counts.items()}
+    rows = [
+        (*sizes, len(links), sum(map(best.get, links)), sum(map(counts.get, links)), groups)
+        for sizes, groups, links in aligned
+    ]
+    return rows, [(*link, count, best[link]) for link, count in counts.items()]
