@@ -3,12 +3,13 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, LongType
 from tokenizers import Tokenizer
 
@@ -52,7 +53,7 @@ class ByteBpe(WordEncoder):
         widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         added = self._tokenizer.get_added_tokens_decoder()
         widths |= {number: len(token.content.encode()) for number, token in added.items()}
-        self._widths = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
+        self.widths = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
         self._added = [re.compile(re.escape(token.content.encode())) for token in added.values()]
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
@@ -78,11 +79,18 @@ class ByteBpe(WordEncoder):
         )
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self.dtype)
         word_bounds = offsets_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(offsets_of(self._widths[ids]), word_bounds) * ids.itemsize
+        bounds = np.searchsorted(offsets_of(self.widths[ids]), word_bounds) * ids.itemsize
         raw = ids.tobytes()
         return [raw[start:end] for start, end in pairwise(bounds.tolist())]
 
 
+def byte_bpe(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], ByteBpe]:
+    """A function that gives each Python worker its own encoder for the vocabulary."""
+    definition = read_vocabulary(vocabulary.file, vocabulary.folder)
+    _require_supported(definition, vocabulary)
+    return per_worker(spark, ByteBpe, definition, vocabulary.dtype, vocabulary.match_specials)
+
+
 def cut_documents(
     docs: DataFrame,
     capacity: int,
@@ -99,11 +107,7 @@ def cut_documents(
     A null or empty text is the end id alone. Each row is cut on its own, even if its id is null or
     repeated. Other columns are ignored.
     """
-    definition = read_vocabulary(vocabulary.file, vocabulary.folder)
-    _require_supported(definition, vocabulary)
-    encoder = per_worker(
-        docs.sparkSession, ByteBpe, definition, vocabulary.dtype, vocabulary.match_specials
-    )
+    encoder = byte_bpe(docs.sparkSession, vocabulary)
     numbers = {"piece": IntegerType(), "start": LongType(), "length": LongType()}
     columns = schema(docs.select(id_column).schema, **numbers, ids=BinaryType())
 

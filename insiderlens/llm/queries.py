@@ -1,6 +1,6 @@
 """Each operator applied to a whole table of the corpus in a folder, as `query(spark, folder)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlens.llm.corpus import read_documents, read_table, trusted_documents
@@ -8,13 +8,16 @@ from insiderlens.llm.cross_entropy import cross_entropy_difference
 from insiderlens.llm.embedding_duplicates import embedding_duplicates
 from insiderlens.llm.language import fit_languages, identify_language
 from insiderlens.llm.matrices import read_segments, write_matrices
+from insiderlens.llm.mentions import FORMATS
 from insiderlens.llm.minhash import MinHash, near_duplicates
 from insiderlens.llm.packing import pack_pieces
+from insiderlens.llm.personal_data import find_personal_data
 from insiderlens.llm.pieces import Vocabulary, cut_documents
 from insiderlens.llm.quality import assess_quality, fit_likelihood_ratios
 from insiderlens.llm.sentence_pieces import SentencePieces
 from insiderlens.llm.sharding import assign_shards
 from insiderlens.llm.stages import SEQUENCE_TOKENS
+from insiderlens.llm.token_alignment import align_tokenizers
 from insiderlens.scratch import scratch_folder
 
 SHARDS = 24
@@ -107,3 +110,36 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """The cross-entropy difference of each document; the target is the good, non-toxic ones."""
     clean = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     return cross_entropy_difference(read_documents(spark, folder), clean)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of known format."""
+
+    def listed(spans: Column) -> Column:
+        def spell(span: Column) -> Column:
+            kind = F.when(span["learned"], "learned").otherwise(span["kind"])
+            return F.concat_ws(":", kind, span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, spell), ",")
+
+    def count(values: Column, wanted: object) -> Column:
+        return F.size(F.filter(values, lambda value: value == wanted)).cast("long")
+
+    known = F.filter("spans", lambda span: ~span["learned"])
+    return find_personal_data(read_documents(spark, folder)).documents.select(
+        "doc_id",
+        *[count(known["kind"], kind).alias(f"n_{kind}") for kind in FORMATS],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(F.col("spans.learned"), True).alias("n_learned"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, with a digest of their groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(read_documents(spark, folder), condense=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")

@@ -30,7 +30,7 @@ from insiderlens.llm.word_memory import WordEncoder, read_vocabulary
 
 # Conventions of the SentencePiece format: its sign for a space, the text of an unknown id, and how
 # far below the worst piece a character outside the vocabulary scores.
-_SPACE_MARK = "▁"
+SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
@@ -154,6 +154,7 @@ class PieceCodec:
         texts[model.unk_id()] = _UNKNOWN_TEXT.encode()
         self._unknown_id = model.unk_id()
         self._texts = pa.array([texts.get(n, b"") for n in range(len(model))], pa.large_binary())
+        self.widths = pc.binary_length(self._texts).to_numpy()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -179,7 +180,8 @@ class SentencePieces:
 
     The ids equal those of the SentencePiece library, except that a literal U+2581 is spelled in
     bytes instead of being read as a space. Every text therefore decodes to itself. Null gives null,
-    and an empty text has no ids. Each row stands alone, so ids and other columns play no part.
+    and an empty text has no ids. A text of any length is encoded whole. Each row stands alone, so
+    ids and other columns play no part, and an empty table stays empty.
     """
 
     def __init__(
@@ -216,4 +218,4 @@ class SentencePieces:
 
 
 def _unmarked(piece: str) -> str:
-    return piece.replace(_SPACE_MARK, " ")
+    return piece.replace(SPACE_MARK, " ")

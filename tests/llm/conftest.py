@@ -32,6 +32,14 @@ def byte_bpe():
     return Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="session")
+def plain_byte_bpe():
+    """Reads the names of special tokens as ordinary text."""
+    tokenizer = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 @pytest.fixture(scope="session")
 def piece_model():
     return SentencePieceProcessor(model_proto=read_vocabulary("piece_bpe_32k.model"))
