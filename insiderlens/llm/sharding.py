@@ -1,7 +1,9 @@
 """Shards of nearly equal bytes that each cover a small box of the metadata: leaves of a k-d tree.
 
-Each metadata column is laid on a grid, so the histogram from which a node's weighted median is read
-has a bounded size however many rows the node holds. Everything here is built-in Spark expressions.
+The points are ranked once in every dimension. A node's weighted median is then read from a
+histogram of the leading bits of their ranks, and the median bin is refined until it holds a single
+point. So cuts are exact, yet no histogram grows with the node. Everything here is built-in Spark
+expressions.
 """
 
 import math
@@ -9,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
+from insiderlens.llm.columns import named, number_sorted
 from insiderlens.operators.joins import join_salted
 from insiderlens.scratch import Store, keep_table, scratch_tables
 
@@ -18,14 +20,10 @@ from insiderlens.scratch import Store, keep_table, scratch_tables
 _NODE = ["first", "leaves"]
 MAX_SHARDS = 1_000_000
 
-_CELLS = 1 << 12
-_TIE_BINS = 1 << 11
-_BINS_PER_HEAVY_GROUP = 1 << 10
+# One histogram settles at most this many bits of the median's rank.
+_BIN_BITS = 11
 
-# A group is heavy, and may be divided, if it exceeds this share of a shard.
-_HEAVY_SHARE = 0.02
-
-# Each pass replays the cuts since the rows were last stored, which are at most this many.
+# Each pass replays the cuts since the points were last stored, which are at most this many.
 _LEVELS_PER_STORE = 5
 
 # The slots of a shard are numbered in several ranges at once, and in more if they would be long.
@@ -46,13 +44,13 @@ def assign_shards(
     """Add `shard`, from 0, and `slot`, which numbers each shard's rows from 0 in a shuffled order.
 
     Give either the number of `shards`, or the `target_bytes` from which it follows. A node is cut
-    along the dimension in which it spans the largest share of the root's occupied cells, at the
-    weighted median; if its number of leaves is odd, at the matching quantile. Numbers and times
-    keep their order, and other values are categories. Ties at a cut are divided by hash, so that
-    one hot value still gives even shards.
+    along the dimension in which it spans the largest share of all distinct values, the last among
+    equals, at the weighted median; if its number of leaves is odd, at the matching quantile. Only
+    points with the very same value are ordered by hash, so one hot value still gives even shards.
 
-    Rows with equal `group_column` take the metadata of one of them and so stay together, unless a
-    cut falls inside a group that exceeds 2% of a shard.
+    Rows with equal `group_column`, by default the id, are one point with the metadata of one of
+    them, and always share a shard. A group that outweighs a shard counts as one shard; that shard
+    is then too large, and the others share the rest evenly.
 
     Null metadata sorts first, and a null or negative size counts as 0. Repeated rows each get their
     own slot. With few or huge rows, shards may stay empty; no rows give none. Added columns replace
@@ -60,140 +58,154 @@ def assign_shards(
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either shards or target_bytes")
-    values = [_as_number(F.col(name), rows.schema[name].dataType) for name in dimensions]
-    carried = [f"`{name}`" for name in rows.drop("shard", "slot").columns]
+    values = [named(name).alias(f"axis_{number}") for number, name in enumerate(dimensions)]
 
     with scratch_tables(rows.sparkSession) as store:
-        points = store(
+        members = store(
             rows.select(
-                F.struct(*carried).alias("row"),
-                F.xxhash64(id_column, size_column).alias("id"),
-                F.xxhash64(group_column or id_column).alias("group"),
-                F.greatest(F.col(size_column).cast("long"), F.lit(0)).alias("bytes"),
-                F.array(*values).alias("values"),
+                F.struct(*map(named, rows.drop("shard", "slot").columns)).alias("row"),
+                F.xxhash64(named(id_column), named(size_column)).alias("id"),
+                F.xxhash64(named(group_column or id_column)).alias("group"),
+                F.greatest(named(size_column).cast("long"), F.lit(0)).alias("bytes"),
+                F.struct(*values).alias("values"),
+            )
+        )
+        groups = store(
+            members.groupBy("group").agg(
+                F.min(F.struct("id", "values"))["values"].alias("values"),
+                F.greatest(F.sum("bytes"), F.lit(1)).alias("bytes"),
+                F.count("*").alias("n"),
             )
         )
-        count, total, cells = _measure(points, len(dimensions))
+        count, total = (n or 0 for n in groups.agg(F.sum("n"), F.sum("bytes")).first())
         shards = shards if target_bytes is None else max(1, math.ceil(total / target_bytes))
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"there can be 1 to {MAX_SHARDS} shards, not {shards}")
 
-        placed = _place_groups(points, cells, heavy_bytes=_HEAVY_SHARE * total / shards)
-        in_root = store(placed.withColumns({"first": F.lit(0), "leaves": F.lit(shards)}))
-        numbered = _number_slots(_grow_tree(in_root, shards, store), count // shards)
-        return keep_table(numbered.select("row.*", "shard", "slot"))
-
-
-def _as_number(value: Column, kind: DataType) -> Column:
-    """A finite coordinate. The scale is logarithmic, so that outliers do not crowd out the rest."""
-    if isinstance(kind, DateType | TimestampType | TimestampNTZType):
-        value = value.cast("timestamp")
-    elif not isinstance(kind, NumericType):
-        return F.when(value.isNotNull(), F.hash(value).cast("double"))
-    number = F.asinh(value.cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
-
-
-def _measure(points: DataFrame, dimensions: int) -> tuple[int, int, Column]:
-    """The total rows and bytes, and an expression for a point's grid cell in each dimension."""
-    values = [F.col("values")[number] for number in range(dimensions)]
-    extremes = [F.array(*map(extreme, values)) for extreme in (F.min, F.max)]
-    count, total, lows, highs = points.agg(F.count("*"), F.sum("bytes"), *extremes).first()
-    cells = []
-    for value, low, high in zip(values, lows, highs):
-        scale = (_CELLS - 1) / (high - low) if high != low else 0.0
-        cells.append(F.coalesce(((value - (low or 0.0)) * scale).cast("int"), F.lit(-1)))
-    return count, total or 0, F.array(*cells)
-
-
-def _place_groups(points: DataFrame, cells: Column, heavy_bytes: float) -> DataFrame:
-    """Give each row its group's `cells`, and say whether that group is `heavy`."""
-    groups = points.groupBy("group").agg(
-        F.min(F.struct("id", cells.alias("cells")))["cells"].alias("cells"),
-        (F.sum("bytes") > heavy_bytes).alias("heavy"),
-    )
-    return join_salted(points.drop("values"), groups, ["group"])
+        weight = F.least("bytes", F.lit(_fair_share(groups, total, shards)))
+        points, ranks = _rank_points(groups.withColumn("bytes", weight), store)
+        leaves = _grow_tree(points, ranks.bit_length(), shards, store)
+        placed = store(join_salted(members.drop("values"), leaves, ["group"], counts=groups))
+        return keep_table(_number_slots(placed, count // shards).select("row.*", "shard", "slot"))
 
 
-def _tie_bin(level: int) -> Column:
-    """The bin that orders the rows within one cell. Only a heavy group has more than one.
+def _fair_share(groups: DataFrame, total: int, shards: int) -> int:
+    """The bytes of a shard, once every group with more than that has a shard to itself."""
+    share, lower = math.inf, -(-total // shards)
+    while lower < share:
+        share = lower
+        heavier = groups.where(F.col("bytes") > share)
+        heavy, taken = heavier.agg(F.count("*"), F.sum("bytes")).first()
+        lower = max(1, -(-(total - (taken or 0)) // (shards - heavy)))
+    return share
 
-    Each level hashes anew, so rows that shared a bin at one cut can be divided at the next. A fixed
-    number of bins thus serves any number of shards.
+
+def _rank_points(groups: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Each group as (group, bytes, axes), and how many ranks there are.
+
+    Per dimension, `axes` has the group's unique `rank`, and the `step` of its value among all
+    distinct values.
     """
+    names = groups.schema["values"].dataType.names
 
-    def bin_of(name: str, bins: int) -> Column:
-        return F.pmod(F.xxhash64(name, F.lit(level)), F.lit(bins))
+    def only(kept: str) -> Column:
+        return F.struct([F.when(F.lit(n == kept), F.col("values")[n]).alias(n) for n in names])
 
-    inside = F.when(F.col("heavy"), bin_of("id", _BINS_PER_HEAVY_GROUP)).otherwise(0)
-    return bin_of("group", _TIE_BINS) * _BINS_PER_HEAVY_GROUP + inside
+    key = ["dimension", "value"]
+    spread = groups.select("group", "bytes", F.posexplode(F.array(*map(only, names))).alias(*key))
+    distinct = store(spread.groupBy(*key).agg(F.count("*").alias("n")))
+    steps, _ = number_sorted(distinct.drop("n"), key, "step", store)
+    stepped = store(join_salted(spread, steps, key, row_id="group", counts=distinct).drop(*key))
+    ranked, ranks = number_sorted(stepped, ["step", "group"], "rank", store)
+    axes = F.sort_array(F.collect_list(F.struct("rank", "step")))
+    return ranked.groupBy("group", "bytes").agg(axes.alias("axes")), ranks
 
 
-def _grow_tree(points: DataFrame, shards: int, store: Store) -> DataFrame:
-    """Cut all nodes of one level at a time, and give each row the number of its leaf as `shard`."""
-    occupied = (
-        points.select(F.posexplode("cells").alias("dimension", "cell"))
-        .groupBy("dimension")
-        .agg(F.count_distinct("cell"))
-    )
-    root_widths = F.lit([width for _, width in sorted(occupied.collect())]).cast("array<double>")
+def _grow_tree(points: DataFrame, rank_bits: int, shards: int, store: Store) -> DataFrame:
+    """Cut all nodes of one level at a time, and give each `group` its leaf as `shard`."""
+    points = store(points.withColumns({"first": F.lit(0), "leaves": F.lit(shards)}))
+    spans = _on_axes(points).groupBy("dimension").agg(F.max("step") - F.min("step")).collect()
+    root_spans = F.lit([max(span, 1) for _, span in sorted(spans)]).cast("array<long>")
+    passes = max(1, math.ceil(rank_bits / _BIN_BITS))
+    coarsest, *finer = [rank_bits * left // passes for left in reversed(range(passes))]
 
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STORE == 0:
             points = store(points)
-        points = points.withColumn("tie", _tie_bin(level))
         inner = points.where(F.col("leaves") > 1)
-        cuts = store(_divide_ties(inner, _median_cells(inner, root_widths)))
-        place = F.struct(F.get("cells", "dimension").alias("cell"), "tie")
-        lower, is_upper = F.shiftright("leaves", 1), place > F.col("cut")
-        leaves = F.when(is_upper, F.col("leaves") - lower).when(~is_upper, lower)
-        points = (
-            points.join(F.broadcast(cuts), _NODE, "left")
-            .withColumns(
-                {
-                    "first": F.col("first") + F.when(is_upper, lower).otherwise(0),
-                    "leaves": F.coalesce(leaves, "leaves"),
-                }
-            )
-            .drop("dimension", "cut", "tie")
-        )
-    return points.select("row", "id", F.col("first").alias("shard"))
+        medians = _median_bins(inner, root_spans, coarsest)
+        for shift_before, shift in zip([coarsest, *finer], finer):
+            medians = _refine(inner, medians, shift_before, shift)
+        # The median point itself goes to the side that holds its middle.
+        cut = F.col("bin") - (F.col("bytes") > 2 * F.col("wanted")).cast("int")
+        points = _descend(points, store(medians.select(*_NODE, "dimension", cut.alias("cut"))))
+    return points.select("group", F.col("first").alias("shard"))
+
+
+def _on_axes(points: DataFrame) -> DataFrame:
+    spread = points.select(*_NODE, "bytes", F.posexplode("axes").alias("dimension", "axis"))
+    return spread.select(*_NODE, "bytes", "dimension", "axis.*")
+
+
+def _rank() -> Column:
+    return F.get("axes.rank", "dimension")
+
 
+def _median_bins(points: DataFrame, root_spans: Column, shift: int) -> DataFrame:
+    """Per node: its widest `dimension`, and the median `bin` there.
 
-def _median_cells(points: DataFrame, root_widths: Column) -> DataFrame:
-    """Per node: its widest `dimension`, the median `cell` there, and the bytes `wanted` from it."""
+    Of that bin's `bytes`, the lower side has `wanted` some.
+    """
     whole = Window.partitionBy(*_NODE, "dimension")
-    lower_bytes = F.sum("bytes").over(whole) * (F.shiftright("leaves", 1) / F.col("leaves"))
-    before = F.sum("bytes").over(whole.orderBy("cell")) - F.col("bytes")
-    width = (F.count("*").over(whole) - 1) / F.get(root_widths, "dimension")
-    return (
-        points.select(*_NODE, "bytes", F.posexplode("cells").alias("dimension", "cell"))
-        .groupBy(*_NODE, "dimension", "cell")
+    span = F.max("highest").over(whole) - F.min("lowest").over(whole)
+    bins = (
+        _on_axes(points)
+        .groupBy(*_NODE, "dimension", F.shiftright("rank", shift).alias("bin"))
+        .agg(
+            F.sum("bytes").alias("bytes"),
+            F.min("step").alias("lowest"),
+            F.max("step").alias("highest"),
+        )
+        .withColumn("width", span / F.get(root_spans, "dimension"))
+        .withColumn("total", F.sum("bytes").over(whole).cast("decimal(20,0)"))
+        .withColumn("wanted", F.expr("total * shiftright(leaves, 1) div leaves"))
+    )
+    return _last_wanted_bin(bins, "width")
+
+
+def _refine(points: DataFrame, medians: DataFrame, shift_before: int, shift: int) -> DataFrame:
+    """The `medians` again, from histograms of only the points in their bins."""
+    bins = (
+        points.join(F.broadcast(medians.select(*_NODE, "dimension", "bin", "wanted")), _NODE)
+        .where(F.shiftright(_rank(), shift_before) == F.col("bin"))
+        .groupBy(*_NODE, "dimension", "wanted", F.shiftright(_rank(), shift).alias("bin"))
         .agg(F.sum("bytes").alias("bytes"))
-        .withColumns({"wanted": lower_bytes - before, "width": width})
-        .where(F.col("wanted") >= 0)
-        .groupBy(*_NODE)
-        .agg(F.max(F.struct("width", "dimension", "cell", "wanted")).alias("median"))
-        .select(*_NODE, "median.dimension", "median.cell", "median.wanted")
     )
+    return _last_wanted_bin(bins)
 
 
-def _divide_ties(points: DataFrame, medians: DataFrame) -> DataFrame:
-    """Per node: its `dimension` and the `cut`, the last (cell, tie) that goes to the lower side."""
-    up_to = F.sum("bytes").over(Window.partitionBy(*_NODE).orderBy("tie"))
-    last_lower = F.coalesce(F.max(F.when(F.col("is_lower"), F.col("tie"))), F.lit(-1))
+def _last_wanted_bin(bins: DataFrame, *preference: str) -> DataFrame:
+    up_to = F.sum("bytes").over(Window.partitionBy(*_NODE, "dimension").orderBy("bin"))
     return (
-        points.join(F.broadcast(medians), _NODE)
-        .where(F.get("cells", "dimension") == F.col("cell"))
-        .groupBy(*medians.columns, "tie")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("is_lower", up_to - F.col("bytes") / 2 <= F.col("wanted"))
-        .groupBy(*_NODE, "dimension", "cell")
-        .agg(last_lower.alias("tie"))
-        .select(*_NODE, "dimension", F.struct("cell", "tie").alias("cut"))
+        bins.withColumn("wanted", F.col("wanted") - (up_to - F.col("bytes")))
+        .where(F.col("wanted") >= 0)
+        .groupBy(*_NODE)
+        .agg(F.max(F.struct(*preference, "dimension", "bin", "bytes", "wanted")).alias("median"))
+        .select(*_NODE, "median.*")
     )
 
 
+def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each point into a child of its node. `cut` is the last rank of the lower child."""
+    lower, is_upper = F.shiftright("leaves", 1), _rank() > F.col("cut")
+    leaves = F.when(is_upper, F.col("leaves") - lower).when(~is_upper, lower)
+    child = {
+        "first": F.col("first") + F.when(is_upper, lower).otherwise(0),
+        "leaves": F.coalesce(leaves, "leaves"),
+    }
+    return points.join(F.broadcast(cuts), _NODE, "left").withColumns(child).drop("dimension", "cut")
+
+
 def _number_slots(rows: DataFrame, rows_per_shard: int) -> DataFrame:
     """Number ranges of hashed ids on their own, so that no task has to sort a whole shard."""
     keys = ["shard", "range"]

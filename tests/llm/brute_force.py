@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from functools import reduce
 from hashlib import sha256
-from itertools import batched, combinations
+from itertools import accumulate, batched, combinations
 
 
 def split_words(text):
@@ -43,6 +43,30 @@ def near_duplicates(texts, size):
     return [(number, len(sets[number]), roots[number], roots[number] == number) for number in texts]
 
 
+def kd_tree_shards(values, weights, shards):
+    """The shard of each point. Both dicts are keyed by the hash that orders tied points."""
+    steps = [{v: n for n, v in enumerate(sorted(set(axis)))} for axis in zip(*values.values())]
+    light = sorted(weights.values())
+    while light[-1] > (share := -(-sum(light) // (shards - len(weights) + len(light)))):
+        light.pop()
+
+    def width(points, axis):
+        reached = [steps[axis][values[point][axis]] for point in points]
+        return (max(reached) - min(reached)) / max(len(steps[axis]) - 1, 1), axis
+
+    def split(points, first, leaves):
+        if leaves == 1 or not points:
+            return dict.fromkeys(points, first)
+        _, axis = max(width(points, axis) for axis in range(len(steps)))
+        points = sorted(points, key=lambda point: (values[point][axis], point))
+        sizes, half = [min(weights[point], share) for point in points], leaves // 2
+        wanted = sum(sizes) * half // leaves
+        cut = sum(end - size / 2 <= wanted for end, size in zip(accumulate(sizes), sizes))
+        return split(points[:cut], first, half) | split(points[cut:], first + half, leaves - half)
+
+    return split(list(values), 0, shards)
+
+
 def digest(*texts):
     return sha256("".join(texts).encode()).hexdigest()
 

@@ -1,13 +1,16 @@
 """The balance, shape and numbering of shards. All metadata is made up."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from insiderlens.llm.sharding import assign_shards
+from tests.llm.brute_force import kd_tree_shards
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.failures import losing_executors
 
 
 def assert_gapless(places):
@@ -24,41 +27,49 @@ def test_cuts_alternate_with_the_widest_dimension_and_fall_on_weighted_medians(s
     assert_same_rows(boxes, [(0, 0, 1, 0, 3), (1, 2, 7, 0, 3), (2, 0, 1, 4, 7), (3, 2, 7, 4, 7)])
 
 
-def test_a_hot_value_and_a_hot_group_still_give_even_shards_that_keep_small_groups_whole(spark):
+@pytest.mark.parametrize("bin_bits, shards", [(11, 13), (4, 6)])
+def test_shards_equal_those_of_a_tree_built_in_memory_and_keep_even_a_hot_group_whole(
+    spark, monkeypatch, as_if_large, bin_bits, shards
+):
+    monkeypatch.setattr("insiderlens.llm.sharding._BIN_BITS", bin_bits)
     rows = spark.range(6000).selectExpr(
         "id AS doc_id",
         "if(id % 3 = 0, -1, id div 6) AS copy_of",
-        "if(id % 2 = 0, 'hot', string(id % 17)) AS source",
         "100 + pmod(hash(copy_of), 300) AS size",
+        "if(copy_of % 2 = 0, 'hot', string(copy_of % 17)) AS source",
+        "nullif(pow(3, copy_of % 41), 1) AS `odd``name`",
+        "xxhash64(copy_of) AS group",
         "'clash' AS slot",
     )
-    options = dict(dimensions=["source", "size"], shards=6, group_column="copy_of")
-    found = rows_of(assign_shards(rows, **options))
+    options = dict(shards=shards, group_column="copy_of")
+    with losing_executors(spark, 2, 4, 6):
+        found = rows_of(assign_shards(rows, ["size", "source", "odd`name"], **options))
 
-    sizes, homes = Counter(), defaultdict(set)
-    for _, group, _, size, shard, _ in found:
+    weights, values, sizes = Counter(), {}, Counter()
+    for _, _, size, source, power, group, shard, _ in found:
+        weights[group] += size
         sizes[shard] += size
-        homes[group].add(shard)
+        values[group] = size, source, power or 0
+    homes = kd_tree_shards(values, weights, shards)
     assert sorted(row[0] for row in found) == list(range(6000))
-    assert [sizes[shard] for shard in range(6)] == pytest.approx([sizes.total() / 6] * 6, rel=0.015)
-    assert [group for group, shards in homes.items() if len(shards) > 1] == [-1]
+    assert {row[-3:-1] for row in found} == set(homes.items())
+    assert len(sizes) == shards and max(sizes.values()) < 1.4 * max(weights.values())
     assert_gapless([row[-2:] for row in found])
-    assert_same_rows(assign_shards(rows.repartition(3), **options), found)
 
 
-def test_one_value_and_one_group_fill_more_shards_than_a_cut_has_bins(spark, monkeypatch):
-    for bins in ("_TIE_BINS", "_BINS_PER_HEAVY_GROUP"):
-        monkeypatch.setattr(f"insiderlens.llm.sharding.{bins}", 24)
-    monkeypatch.setattr("insiderlens.llm.sharding._ROWS_PER_RANGE", 2)
-    rows = spark.range(32_000).selectExpr(
-        "id AS doc_id", "if(id % 2 = 0, -1, id) AS copy_of", "'only' AS source", "100 AS size"
-    )
-    shards = assign_shards(rows, ["source"], shards=64, group_column="copy_of")
-    found = rows_of(shards.select("shard", "slot"))
+def test_one_far_outlier_leaves_each_shard_a_run_of_days(spark):
+    day = "if(id = 0, DATE '1970-01-01', date_add(DATE '2024-01-01', int(id % 64))) AS day"
+    rows = spark.range(6400).selectExpr("id AS doc_id", day, "100 AS size")
+    days = assign_shards(rows, ["day"], shards=8).groupBy("shard").agg(F.count_distinct("day"))
+    assert_same_rows(days, enumerate([9, *[8] * 7]))
 
-    sizes = Counter(shard for shard, _ in found)
-    assert [sizes[shard] for shard in range(64)] == pytest.approx([500] * 64, rel=0.25)
-    assert_gapless(found)
+
+def test_one_value_fills_more_shards_than_a_histogram_has_bins(spark, monkeypatch):
+    monkeypatch.setattr("insiderlens.llm.sharding._BIN_BITS", 5)
+    monkeypatch.setattr("insiderlens.llm.sharding._ROWS_PER_RANGE", 2)
+    rows = spark.range(32_000).selectExpr("id AS doc_id", "'only' AS source", "100 AS size")
+    found = assign_shards(rows, ["source"], shards=64).select("shard", "slot")
+    assert_same_rows(found, product(range(64), range(500)))
 
 
 def test_nulls_extremes_and_repeats_all_get_a_slot(spark):
