@@ -50,6 +50,13 @@ class ChatTemplate:
         typed = blank.cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
         return F.aggregate(turns, typed, add, lambda state: state["spans"])
 
+    def last_trained(self, turns: Column | str) -> Column:
+        """The number, from 1, of the last turn that the loss covers; 0 if there is none."""
+        numbers = F.transform(
+            turns, lambda turn, place: F.when(turn["role"].isin(*self.trained_roles), place + 1)
+        )
+        return F.coalesce(F.array_max(numbers), F.lit(0))
+
     def _parts(self, turn: Column) -> tuple[Column, Column, Column]:
         header = F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
         return header, F.concat(turn["text"], F.lit(self.end_of_turn)), F.lit(self.separator)
@@ -68,8 +75,9 @@ def format_preferences(
     counts them. `chosen` and `rejected` are the rest of each side, and `chosen_mask` and
     `rejected_mask` the spans of those on which to train. `trainable` says that both have a span.
 
-    A pair is one row, with `part` 0. One with more than `turns_per_row` turns continues in further
-    parts, whose prompts and completions each join up to the whole; no turn is dropped.
+    A pair is one row, with `part` 0. One with more than `turns_per_row` turns takes `n_parts` rows,
+    whose prompts and completions each join up to the whole. `prompt_turns` and `trainable` are
+    those of the whole pair on every part. No turn is dropped, and no text is cut, however long.
 
     Turns are ordered by number, those without one last, and ties by role and text. Repeated rows
     count once. A null text is empty and a null role is the template's `missing_role`. Equal sides
@@ -92,19 +100,24 @@ def format_preferences(
     counts = turns.groupBy("pair", "side").count().where(F.col("count") > turns_per_row)
     may_be_long = may_be_among(F.col("pair"), materialize(counts.select("pair")))
     short = _gather(turns.where(~may_be_long).withColumn("part", F.lit(0).cast("long")))
-    long = _end_prompts(_gather(_with_parts(turns.where(may_be_long), turns_per_row)))
+    long = _gather(_with_parts(turns.where(may_be_long), turns_per_row))
+    last = F.least(*map(template.last_trained, _SIDES))
+    short = short.withColumns(
+        {"n_parts": F.lit(1), "prompt_turns": F.col("shared"), "last_trained": last}
+    )
+    long = _with_pair_figures(long, template, turns_per_row)
 
     rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in _SIDES}
-    rendered = short.unionByName(long).select(
+    return short.unionByName(long).select(
         F.col("pair").alias(id_column),
         "part",
-        F.col("shared").alias("prompt_turns"),
+        "prompt_turns",
         template.render(F.slice("chosen", 1, F.col("shared"))).alias("prompt"),
         *[template.render(rest).alias(side) for side, rest in rests.items()],
         *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
+        (F.col("last_trained") > F.col("prompt_turns")).alias("trainable"),
+        "n_parts",
     )
-    spans = F.least(*[F.size(f"{side}_mask") for side in _SIDES])
-    return rendered.withColumn("trainable", spans > 0)
 
 
 def _gather(turns: DataFrame) -> DataFrame:
@@ -139,10 +152,18 @@ def _with_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     )
 
 
-def _end_prompts(parts: DataFrame) -> DataFrame:
-    """Nothing is shared after the first part in which the sides of a pair differ."""
-    differs = F.col("shared") < F.greatest(*map(F.size, _SIDES))
-    ends = parts.groupBy("pair").agg(F.min(F.when(differs, F.col("part"))).alias("last_part"))
-    shared = F.when(F.col("part") > F.col("last_part"), 0).otherwise(F.col("shared"))
-    ended = join_salted(parts, ends, ["pair"], row_id="part")
-    return ended.withColumn("shared", shared).drop("last_part")
+def _with_pair_figures(parts: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Add each pair's `n_parts`, `prompt_turns`, and the earlier `last_trained` turn of its sides.
+
+    Nothing is shared after the first part in which the sides differ.
+    """
+    before, shared = F.col("part") * turns_per_row, F.col("shared")
+    first_difference = F.min(F.when(shared < F.greatest(*map(F.size, _SIDES)), before + shared))
+    lasts = [F.when(n > 0, before + n).otherwise(0) for n in map(template.last_trained, _SIDES)]
+    pairs = parts.groupBy("pair").agg(
+        F.count("*").alias("n_parts"),
+        F.coalesce(first_difference, F.sum(shared)).alias("prompt_turns"),
+        F.least(*map(F.max, lasts)).alias("last_trained"),
+    )
+    joined = join_salted(parts, pairs, ["pair"], row_id="part")
+    return joined.withColumn("shared", F.when(before > F.col("prompt_turns"), 0).otherwise(shared))

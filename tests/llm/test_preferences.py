@@ -32,7 +32,7 @@ def expected_pair(chosen, rejected):
     parts = chosen[:shared], chosen[shared:], rejected[shared:]
     texts = ["".join(f"[{role}]{text}$/" for role, text in part) for part in parts]
     trained = [[text + "$" for role, text in part if role == "assistant"] for part in parts[1:]]
-    return shared, *texts, *trained
+    return shared, all(trained), *texts, *trained
 
 
 def joined_parts(parts):
@@ -41,7 +41,9 @@ def joined_parts(parts):
         [part[side][start:end] for part in parts for start, end in part[f"{side}_mask"]]
         for side in ("chosen", "rejected")
     ]
-    return sum(part.prompt_turns for part in parts), *texts, *trained
+    (of_pair,) = {(part.prompt_turns, part.trainable) for part in parts}
+    assert all((part.part, part.n_parts) == (n, len(parts)) for n, part in enumerate(parts))
+    return *of_pair, *texts, *trained
 
 
 def test_the_prompt_is_rendered_once_and_only_replies_are_trained(turns):
@@ -56,12 +58,12 @@ def test_the_prompt_is_rendered_once_and_only_replies_are_trained(turns):
             "<|im_start|>assistant\nNo<|im_end|>\n<|im_start|>user\nOh<|im_end|>\n",
             [{"start": 22, "end": 37}],
             [{"start": 22, "end": 34}],
-            True,
+            *(True, 1),
         )
     ]
 
 
-@pytest.mark.parametrize("turns_per_row", [1024, 4])
+@pytest.mark.parametrize("turns_per_row", [1024, 4, 1])
 def test_pairs_with_odd_turns_are_the_same_whole_and_in_parts(turns, as_if_large, turns_per_row):
     draw, roles, texts = random.Random(0), ["user", "assistant", None], ["a", "é 😀", "$/", "", None]
 
@@ -79,8 +81,11 @@ def test_pairs_with_odd_turns_are_the_same_whole_and_in_parts(turns, as_if_large
     parts = defaultdict(list)
     formatted = format_preferences(turns(chosen), turns(rejected), SHORT, turns_per_row)
     for row in formatted.orderBy("part").collect():
-        assert row.trainable == bool(row.chosen_mask and row.rejected_mask)
         parts[row.conv_id].append(row)
     assert set(parts) == {-1, *range(60), 99} and len(parts[-1]) == -(-300 // turns_per_row)
     for pair, rows in parts.items():
         assert joined_parts(rows) == expected_pair(in_order(chosen, pair), in_order(rejected, pair))
+
+
+def test_no_turns_give_no_pairs(turns):
+    assert format_preferences(turns([]), turns([])).isEmpty()
