@@ -93,12 +93,14 @@ def embedding_duplicates(
     recall: float = 0.995,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    sampled: int = 512,
 ) -> DataFrame:
     """One row (id, n_links, component_id, kept) per vector; ids are integers.
 
     `n_links` counts the other vectors that are linked directly. `component_id` is the smallest id
     that a chain of links reaches; that one is kept. A pair exactly at `min_cosine` is found with a
     chance of about `recall`, closer pairs almost surely, and no pair below it is ever linked.
+    At most `sampled` vectors show how alike unrelated ones are, which only sets the size of cells.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows that share an id count once, with the greatest
@@ -112,7 +114,9 @@ def embedding_duplicates(
     with scratch_tables(embeddings.sparkSession) as store:
         rows = given.toDF("id", "content").where(F.isnotnull("id"))
         vectors = rows.groupBy("id").agg(F.max("content").alias("content"))
-        cosine = Cosine(min_cosine, LatticeHash.plan(rows.count(), min_cosine, recall))
+        count = rows.count()
+        strangers = _stranger_cosines(rows, count, min_cosine, sampled)
+        cosine = Cosine(min_cosine, LatticeHash.plan(count, min_cosine, recall, strangers))
         usable = vectors.where(F.isnotnull("content"))
         distinct = store(_sketch_distinct(usable, cosine))
 
@@ -135,6 +139,17 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _stranger_cosines(rows: DataFrame, count: int, min_cosine: float, sampled: int) -> np.ndarray:
+    """The cosines of the pairs in a sample that are too far apart to be near copies."""
+    dice = F.xxhash64("id") / 2.0**64 + 0.5
+    twice_enough = rows.where(dice * count <= 2 * sampled).where(F.isnotnull("content"))
+    sample = twice_enough.orderBy(dice, "content").limit(sampled).toArrow()["content"]
+    cosines = np.empty(0)
+    for _, units in _by_length(sample.combine_chunks()):
+        cosines = np.append(cosines, (units @ units.T)[np.triu_indices(len(units), 1)])
+    return cosines[cosines < 2 * min_cosine - 1]
+
+
 def _sketch_distinct(vectors: DataFrame, cosine: Cosine) -> DataFrame:
     """Each distinct vector as an item, under its smallest id and with its number of copies `n`."""
     distinct = vectors.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("n"))

@@ -6,6 +6,7 @@ Sensitive Hashing" (2008).
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import Self
@@ -32,6 +33,12 @@ _MIN_VECTORS = 20_000
 _TRIALS = 5000
 _TABLE_BITS = 11
 
+# Each finer plan has about three times the cells. Beyond so many tables, too few of the simulated
+# pairs meet to tell the recall.
+_REFINEMENT = 1.3
+_MAX_REFINED_TABLES = 400
+_COSINE_STEP = 0.05
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The nearest point of E8 to each point, whose eight coordinates are the last axis."""
@@ -70,18 +77,36 @@ class LatticeHash:
             )
 
     @classmethod
-    def plan(cls, vectors: int, min_cosine: float, recall: float) -> Self:
+    def plan(
+        cls, vectors: int, min_cosine: float, recall: float, strangers: Sequence[float] = ()
+    ) -> Self:
         """Cells that hold few unrelated `vectors`, and enough tables for `recall` at `min_cosine`.
 
         The chance that a pair meets in a table depends only on its angle, so it is simulated.
+        `strangers` are the cosines of some unrelated pairs. The further those are from orthogonal,
+        the finer the cells become, for as long as the comparisons saved repay the added tables.
         """
-        # A lattice has about (4 pi variance) ** 4 cells in use.
+        cosines, pairs = np.unique(np.round(np.divide(strangers, _COSINE_STEP)), return_counts=True)
         volume = (max(vectors, _MIN_VECTORS) * cls.probes / _STRANGERS_PER_CELL) ** (1 / 4)
+        costs, crowding = {}, math.inf
+        while crowding > _STRANGERS_PER_CELL:
+            single = cls._with_volume(volume)
+            missed = np.clip(1 - single._meeting_rate(min_cosine), 1 / _TRIALS, 1 - 1 / _TRIALS)
+            tables = math.ceil(math.log(1 - recall) / math.log(missed))
+            if costs and tables > min(_MAX_REFINED_TABLES, *costs.values()):
+                break
+            rates = [single._sharing_rate(cosine * _COSINE_STEP) for cosine in cosines]
+            crowding = vectors * cls.probes * np.dot(rates, pairs) / max(1, len(strangers))
+            costs[replace(single, tables=tables)] = tables * (1 + crowding)
+            volume *= _REFINEMENT
+        return min(costs, key=costs.get)
+
+    @classmethod
+    def _with_volume(cls, volume: float) -> Self:
+        """One table of volume ** 4 cells; a lattice has about (4 pi variance) ** 4 in use."""
         lattices = math.ceil(math.log(volume, 4 * math.pi * (_MAX_SPREAD**2 + _CELL_VARIANCE)))
         variance = volume ** (1 / lattices) / (4 * math.pi) - _CELL_VARIANCE
-        single = cls(1, lattices, spread=math.sqrt(max(variance, _MIN_SPREAD**2)))
-        missed = np.clip(1 - single._meeting_rate(min_cosine), 1 / _TRIALS, 1 - 1 / _TRIALS)
-        return replace(single, tables=math.ceil(math.log(1 - recall) / math.log(missed)))
+        return cls(1, lattices, spread=math.sqrt(max(variance, _MIN_SPREAD**2)))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The ascending cell keys of unit vectors, shaped (vectors, tables, probes)."""
@@ -105,11 +130,18 @@ class LatticeHash:
         return mix(np.hstack([own, own + steps[nearest]]).view(np.uint64))
 
     def _meeting_rate(self, cosine: float) -> float:
+        """The chance that a pair enters a common cell of one table."""
+        pair = self._projected_pairs(cosine, self.lattices)
+        one, other = (self._probe(each, np.random.default_rng(self.seed)) for each in pair)
+        return (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean()
+
+    def _sharing_rate(self, cosine: float) -> float:
+        """The chance that a pair has the same own cell. That is rare, so one lattice is tried."""
+        one, other = map(nearest_points, self._projected_pairs(cosine, 1))
+        return (one == other).all(axis=2).mean() ** self.lattices
+
+    def _projected_pairs(self, cosine: float, lattices: int) -> tuple[np.ndarray, np.ndarray]:
         random = np.random.default_rng(self.seed)
-        one, across = random.standard_normal((2, _TRIALS, self.lattices, 8)) * self.spread
-        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        one, across = random.standard_normal((2, _TRIALS, lattices, 8)) * self.spread
         shift = random.uniform(0, 2, one.shape)
-        keys = [
-            self._probe(each + shift, np.random.default_rng(self.seed)) for each in (one, other)
-        ]
-        return (keys[0][:, :, None] == keys[1][:, None, :]).any(axis=(1, 2)).mean()
+        return one + shift, cosine * one + math.sqrt(1 - cosine**2) * across + shift

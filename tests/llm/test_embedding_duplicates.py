@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from insiderlens.llm.embedding_duplicates import embedding_duplicates
 from insiderlens.llm.lattice import ROOTS, LatticeHash, nearest_points
 from tests.llm.brute_force import components
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, column_of
 
 
 def units(vectors):
@@ -51,6 +51,31 @@ def test_planned_tables_reach_the_recall_at_the_threshold_and_separate_strangers
     assert meeting_rate(0.0) <= 0.002
 
 
+def clustered(count, random):
+    """Unit vectors whose cosines with each other lie around 0.5."""
+    return turned(np.eye(64)[[0] * count], math.sqrt(0.5), random)
+
+
+def test_five_times_as_many_clustered_vectors_cost_under_ten_times_the_comparisons():
+    def comparisons(count):
+        vectors = clustered(count, np.random.default_rng(3))
+        hashing = LatticeHash.plan(count, 0.9, 0.995, np.vecdot(vectors[1:], vectors[:-1]))
+        _, members = np.unique(hashing.cells(vectors), return_counts=True)
+        return (members * (members - 1) // 2).sum()
+
+    assert comparisons(25_000) < 10 * comparisons(5000)
+
+
+def test_the_default_recall_holds_among_clustered_vectors(embeddings):
+    random = np.random.default_rng(4)
+    originals = clustered(1000, random)
+    vectors = np.concatenate([originals, turned(originals, 0.905, random)])
+    degrees = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    found = embedding_duplicates(embeddings(list(enumerate(vectors.tolist()))))
+    links = np.array(column_of(found.orderBy("vec_id"), "n_links"))
+    assert np.all(links <= degrees) and links.sum() >= 0.99 * degrees.sum()
+
+
 def test_links_equal_those_from_all_pairs_in_tight_loose_and_copied_groups(embeddings, as_if_large):
     random = np.random.default_rng(2)
     centres = units(random.normal(size=(60, 32)))
