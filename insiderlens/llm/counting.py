@@ -2,13 +2,21 @@
 
 The table of counts grows with the corpus, so it is neither collected nor broadcast. Each block
 sends its distinct keys, with its own counts, to the shards that own them. A shard adds them up, and
-answers every block with the totals in the order asked. A hot key therefore costs one entry per
-block, and an entry takes a few bytes instead of a row.
+answers every block with the totals in the order asked. An entry takes a few bytes instead of a row.
+
+The blocks are dealt into districts of bounded size, each with shards of its own. If there are
+several, their shards add up what they are asked, and in turn ask finer shards above them. So no
+shard hears from more than a bounded number of askers, however large the corpus or hot a key is.
 """
 
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from insiderlens.llm.arrays import (
     binary_array,
@@ -18,9 +26,21 @@ from insiderlens.llm.arrays import (
     offsets_of,
     run_lengths,
 )
+from insiderlens.scratch import Store
+from insiderlens.session import shuffle_partitions
 
 REQUEST_COLUMNS = "block long, shard long, keys binary, counts binary"
 
+# The shards of at most this many districts ask the same shard above them.
+_FAN_IN = 1024
+
+
+class Owners(NamedTuple):
+    """Who is asked: the `shards` of one of the `districts`."""
+
+    shards: int
+    districts: int = 1
+
 
 def pack_numbers(numbers: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Lists of non-negative numbers in seven bits per byte; the eighth says that more follow."""
@@ -69,23 +89,28 @@ def make_requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int)
     )
 
 
-def answer_requests(requests: DataFrame) -> DataFrame:
-    """One row (block, shard, counts) per request, with the totals over all blocks."""
+def in_groups(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """`rows.groupBy(*keys)`, with a task for each of so many `groups` if the session has fewer."""
+    is_many = groups > shuffle_partitions(rows.sparkSession)
+    return (rows.repartition(groups, *keys) if is_many else rows).groupBy(*keys)
+
+
+def answer_requests(requests: DataFrame, owners: Owners) -> DataFrame:
+    """One row (block, shard, replies) per request, with the totals over all blocks."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        by_key, askers = _group_keys(asked)
-        counts, lengths = unpack_numbers(asked["counts"])
-        for column in counts.reshape(len(by_key), -1).T:
-            column[by_key] = np.repeat(list_sums(column[by_key], askers), askers)
-        totals = pack_numbers(counts, lengths)
-        return asked.select(["block", "shard"]).append_column("counts", totals)
+        entries = _Entries(asked)
+        return entries.reply(entries.totals)
+
+    def serve(asked: DataFrame, shards: int) -> DataFrame:
+        return in_groups(asked, shards, "shard").applyInArrow(answer, _answer_columns())
 
-    return requests.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary")
+    return _relay(requests, owners, serve)
 
 
 def read_answers(answers: pa.Table, keys: np.ndarray, shards: int) -> np.ndarray:
     """The totals for the `keys` that one block asked about, a row for each."""
-    counts, _ = unpack_numbers(answers.sort_by("shard")["counts"])
+    counts, _ = unpack_numbers(answers.sort_by("shard")["replies"])
     totals = np.empty((len(keys), len(counts) // len(keys)), np.int64)
     totals[_deal(keys, shards)[1]] = counts.reshape(totals.shape)
     return totals
@@ -97,36 +122,41 @@ def local_order(keys: np.ndarray, counts: np.ndarray, shards: int) -> np.ndarray
     return asked[_descending(counts[asked])]
 
 
-def number_keys(requests: DataFrame, shards: int, min_count: int) -> DataFrame:
-    """One row (block, shard, counts, numbers, shard_size) per request of one count per key.
+def number_keys(
+    requests: DataFrame, owners: Owners, min_count: int, store: Store
+) -> tuple[DataFrame, int, int]:
+    """One row (block, shard, counts, replies) per request of one count per key.
 
     Every key with a total of at least `min_count` gets a number of its own, and all others get 0.
-    A shard has `shard_size` such keys and hands out every `shards`-th number, its most frequent key
-    first, so no number exceeds `shards * shard_size`.
+    Of n shards, each hands out every n-th number, its most frequent key first. Also returns how
+    many keys have a number, and a bound on those numbers.
     """
+    numbered = bound = 0
 
-    def answer(asked: pa.Table) -> pa.Table:
-        by_key, askers = _group_keys(asked)
-        counts, lengths = unpack_numbers(asked["counts"])
-        totals = list_sums(counts[by_key], askers)
-        size, first = np.count_nonzero(totals >= min_count), asked["shard"][0].as_py() + 1
-        per_key, numbers = np.zeros_like(totals), np.empty_like(counts)
-        per_key[_descending(totals)[:size]] = first + shards * np.arange(size)
-        numbers[by_key] = np.repeat(per_key, askers)
-        return (
-            asked.select(["block", "shard", "counts"])
-            .append_column("numbers", pack_numbers(numbers, lengths))
-            .append_column("shard_size", pa.array(np.full(len(asked), size)))
-        )
-
-    columns = "block long, shard long, counts binary, numbers binary, shard_size long"
-    return requests.groupBy("shard").applyInArrow(answer, columns)
+    def serve(rows: DataFrame, shards: int) -> DataFrame:
+        nonlocal numbered, bound
+
+        def answer(asked: pa.Table) -> pa.Table:
+            entries = _Entries(asked)
+            totals, numbers = entries.totals[:, 0], np.zeros_like(entries.totals)
+            size, first = np.count_nonzero(totals >= min_count), asked["shard"][0].as_py() + 1
+            numbers[_descending(totals)[:size], 0] = first + shards * np.arange(size)
+            sizes = pa.array(np.full(len(asked), size))
+            return entries.reply(numbers, "counts").append_column("size", sizes)
+
+        columns = f"{_answer_columns('counts')}, size long"
+        answers = store(in_groups(rows, shards, "shard").applyInArrow(answer, columns))
+        sizes = answers.groupBy("shard").agg(F.max("size").alias("n"))
+        numbered, bound = (n or 0 for n in sizes.agg(F.sum("n"), F.max("n") * shards).first())
+        return answers.drop("size")
+
+    return _relay(requests, owners, serve, "counts"), numbered, bound
 
 
 def read_numbers(answers: pa.Table) -> np.ndarray:
     """The numbers that `number_keys` gave to the keys of one block, in their `local_order`."""
     answers = answers.sort_by("shard")
-    counts, numbers = (unpack_numbers(answers[name])[0] for name in ("counts", "numbers"))
+    counts, numbers = (unpack_numbers(answers[name])[0] for name in ("counts", "replies"))
     return numbers[_descending(counts)]
 
 
@@ -134,13 +164,56 @@ def _descending(counts: np.ndarray) -> np.ndarray:
     return np.argsort(-counts, kind="stable")
 
 
-def _group_keys(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the entries of some requests by key, and how many each key has."""
-    keys, lengths = unpack_numbers(asked["keys"])
-    keys = np.cumsum(keys)
-    keys -= np.repeat(np.append(0, keys)[offsets_of(lengths)[:-1]], lengths)
-    by_key = np.argsort(keys, kind="stable")
-    return by_key, run_lengths(keys[by_key])
+class _Entries:
+    """The ascending, distinct `keys` of the requests to one shard, and a row of `totals` each."""
+
+    def __init__(self, asked: pa.Table):
+        keys, self._lengths = unpack_numbers(asked["keys"])
+        keys = np.cumsum(keys)
+        keys -= np.repeat(np.append(0, keys)[offsets_of(self._lengths)[:-1]], self._lengths)
+        self._asked, self._by_key = asked, np.argsort(keys, kind="stable")
+        self._askers = run_lengths(keys[self._by_key])
+        self.keys = keys[self._by_key[offsets_of(self._askers)[:-1]]]
+        counts = unpack_numbers(asked["counts"])[0].reshape(len(keys), -1).T
+        self.totals = np.column_stack([list_sums(c[self._by_key], self._askers) for c in counts])
+
+    def reply(self, per_key: np.ndarray, *kept: str) -> pa.Table:
+        """Give every request the rows of `per_key` for its keys, in the order asked."""
+        replies = np.empty((len(self._by_key), per_key.shape[1]), np.int64)
+        for column, values in zip(replies.T, per_key.T):
+            column[self._by_key] = np.repeat(values, self._askers)
+        packed = pack_numbers(replies.ravel(), self._lengths * per_key.shape[1])
+        return self._asked.select(["block", "shard", *kept]).append_column("replies", packed)
+
+
+def _answer_columns(*kept: str) -> str:
+    return ", ".join(["block long, shard long", *(f"{name} binary" for name in (*kept, "replies"))])
+
+
+def _relay(
+    requests: DataFrame, owners: Owners, serve: Callable[[DataFrame, int], DataFrame], *kept: str
+) -> DataFrame:
+    """Pass requests up until one district is left to `serve` them, and its answers down again."""
+    if owners.districts == 1:
+        return serve(requests, owners.shards)
+    districts = math.ceil(owners.districts / _FAN_IN)
+    shards = owners.shards * math.ceil(owners.districts / districts)
+
+    def ask_above(asked: pa.Table) -> pa.Table:
+        entries = _Entries(asked)
+        return make_requests(asked["district"][0].as_py(), entries.keys, entries.totals, shards)
+
+    def hand_down(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        entries = _Entries(asked)
+        return entries.reply(read_answers(answers, entries.keys, shards), *kept)
+
+    groups, district = math.prod(owners), F.pmod(F.xxhash64("block"), F.lit(owners.districts))
+    below = in_groups(requests.withColumn("district", district), groups, "district", "shard")
+    sums = below.applyInArrow(ask_above, REQUEST_COLUMNS)
+    answers = _relay(sums, Owners(shards, districts), serve)
+    answers = answers.drop(*kept).withColumn("asker", F.col("shard") % owners.shards)
+    above = in_groups(answers, groups, "block", "asker")
+    return below.cogroup(above).applyInArrow(hand_down, _answer_columns(*kept))
 
 
 def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:

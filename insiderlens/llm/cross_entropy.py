@@ -30,7 +30,7 @@ from insiderlens.llm.arrays import (
 from insiderlens.llm.tasks import map_portions, valid_text
 from insiderlens.operators.joins import join_salted
 from insiderlens.schemas import BOOLEAN, DOUBLE, LONG, schema
-from insiderlens.scratch import keep_table, scratch_tables
+from insiderlens.scratch import Store, keep_table, scratch_tables
 from insiderlens.session import shuffle_partitions
 
 # The numbers of tokens. None is 0, so n-grams of different lengths never have the same key.
@@ -40,6 +40,9 @@ _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _NGRAMS_PER_SHARD = 3_000_000
 _TEXT_BYTES_PER_SHARD = 24 << 20
 
+# A district has about a thousand blocks.
+_TEXT_BYTES_PER_DISTRICT = 2 << 30
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -132,26 +135,33 @@ def cross_entropy_difference(
 
     Tokens are the words between ASCII white space, with A-Z lowered, and then the end of the text.
     A null or empty text is that end alone. An empty target finds all tokens equally likely. Every
-    row counts, even if it or its id is repeated or null. Other columns are ignored, and no
-    documents give no rows.
+    row counts, even if it or its id is repeated or null. A text of any length is scored whole.
+    Other columns are ignored, and no documents give no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column))
+    chosen = target.select(F.col(id_column).alias("id")).dropna().distinct()
+    with scratch_tables(docs.sparkSession) as store:
+        return keep_table(_score(texts, chosen, model, store).withColumnRenamed("id", id_column))
+
+
+def _score(texts: DataFrame, chosen: DataFrame, model: NgramModel, store: Store) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    at_least = shuffle_partitions(docs.sparkSession)
-    word_shards = max(at_least, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
-    coded, words = _tokenize(texts, word_shards)
-    numbers = keep_table(counting.number_keys(words, word_shards, model.min_count))
-    per_shard = numbers.groupBy("shard").agg(F.max("shard_size").alias("n"))
-    n_words, fullest = (n or 0 for n in per_shard.agg(F.sum("n"), F.max("n")).first())
-    tokens, radix = n_words + _FIRST_WORD - 1, word_shards * fullest + _FIRST_WORD
+    districts = max(1, math.ceil(text_bytes / _TEXT_BYTES_PER_DISTRICT))
 
-    chosen = target.select(F.col(id_column).alias("id")).dropna().distinct()
-    marks = keep_table(join_salted(coded.drop("tokens"), chosen, ["id"], "left_semi", row_id="row"))
+    def owners_for(all_shards: float) -> counting.Owners:
+        at_least = shuffle_partitions(texts.sparkSession)
+        return counting.Owners(math.ceil(max(at_least, all_shards) / districts), districts)
+
+    word_owners = owners_for(text_bytes / _TEXT_BYTES_PER_SHARD)
+    coded, words = _tokenize(texts, word_owners.shards, store)
+    numbers, n_words, highest = counting.number_keys(words, word_owners, model.min_count, store)
+    tokens, radix = n_words + _FIRST_WORD - 1, highest + _FIRST_WORD
+    marks = store(join_salted(coded.drop("tokens"), chosen, ["id"], "left_semi", row_id="row"))
 
     sizes = [rows.agg(F.sum("n_tokens")).first()[0] or 0 for rows in (coded, marks)]
-    shards = max(at_least, math.ceil(sizes[0] * model.order / _NGRAMS_PER_SHARD))
+    shards, _ = owners = owners_for(sizes[0] * model.order / _NGRAMS_PER_SHARD)
     entropies = dict.fromkeys(("target_entropy", "background_entropy", "difference"), DOUBLE)
-    columns = schema(docs.select(id_column).schema, in_target=BOOLEAN, n_tokens=LONG, **entropies)
+    columns = schema(texts.select("id").schema, in_target=BOOLEAN, n_tokens=LONG, **entropies)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = _Block(rows, model.order, radix)
@@ -168,17 +178,18 @@ def cross_entropy_difference(
         values = [block.is_target, block.lengths, special, general, special - general]
         return pa.table([block.docs["id"], *values], columns.names)
 
-    in_blocks = (
+    parts = (
         coded.drop("n_tokens")
         .unionByName(marks.select("block", "row"), allowMissingColumns=True)
-        .unionByName(numbers.drop("shard_size"), allowMissingColumns=True)
-        .groupBy("block")
+        .unionByName(numbers, allowMissingColumns=True)
     )
-    answers = counting.answer_requests(in_blocks.applyInArrow(ask, counting.REQUEST_COLUMNS))
-    return in_blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
+    blocks = counting.in_groups(parts, math.prod(owners), "block")
+    answers = counting.answer_requests(blocks.applyInArrow(ask, counting.REQUEST_COLUMNS), owners)
+    answered = counting.in_groups(answers, math.prod(owners), "block")
+    return blocks.cogroup(answered).applyInArrow(score, columns)
 
 
-def _tokenize(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+def _tokenize(texts: DataFrame, shards: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Cut the texts into blocks. Returns the documents, and the blocks' requests for their words.
 
     A document gets a unique `row` number and its packed `tokens`. Those count from 1 in the order
@@ -205,7 +216,7 @@ def _tokenize(texts: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
 
     # A block is named after its first row.
     rows = map_portions(texts, tokenize, columns).withColumn("row", F.monotonically_increasing_id())
-    rows = keep_table(rows.withColumn("block", F.col("row") - F.col("place")).drop("place"))
+    rows = store(rows.withColumn("block", F.col("row") - F.col("place")).drop("place"))
     return (
         rows.where(F.isnull("shard")).select("block", "row", "id", "n_tokens", "tokens"),
         rows.where(F.isnotnull("shard")).select("block", "shard", "keys", "counts"),

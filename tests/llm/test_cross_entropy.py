@@ -13,7 +13,7 @@ from insiderlens.llm.counting import pack_numbers, unpack_numbers
 from insiderlens.llm.cross_entropy import NgramModel, cross_entropy_difference
 from tests.llm.brute_force import lower_words
 from tests.llm.made_up import ODD_TEXTS, prose
-from tests.support.compare import column_of, rows_of
+from tests.support.compare import assert_same_rows, column_of, rows_of
 
 END, UNKNOWN = "end of text", "unknown word"
 
@@ -84,6 +84,21 @@ def test_both_entropies_equal_those_of_models_without_the_text(documents, order)
         assert figures == pytest.approx([len(coded[number]), *losses, losses[0] - losses[1]])
 
 
+def test_districts_on_several_levels_change_no_score_and_leave_only_the_result_behind(
+    spark, documents, configure, monkeypatch, tmp_path
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    docs = documents([*ODD_TEXTS, *(prose(60, seed % 20) for seed in range(40))])
+    expected = rows_of(cross_entropy_difference(docs, docs.where("doc_id % 3 = 0")))
+
+    monkeypatch.setattr("insiderlens.llm.cross_entropy._TEXT_BYTES_PER_DISTRICT", 3000)
+    monkeypatch.setattr("insiderlens.llm.counting._FAN_IN", 3)
+    monkeypatch.setattr("insiderlens.scratch.shared_folder", lambda _: str(tmp_path))
+    scored = cross_entropy_difference(docs, docs.where("doc_id % 3 = 0"))
+    assert_same_rows(scored, expected)
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(scored.inputFiles())
+
+
 def test_unlabelled_texts_like_the_target_rank_before_all_others(documents):
     texts = [prose(200, seed, "ka" if seed < 60 else "el") for seed in range(150)]
     docs = documents(texts)
