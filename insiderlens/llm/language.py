@@ -5,9 +5,9 @@ Modeling" (1998). A model reads the letters of a text in lower case, with one sp
 """
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 ALPHABET_SIZE = 1 << 16
 
 _SPACE = ord(" ")
+_WINDOW_CHARS = 1 << 20
 _CALIBRATE_EVERY = 5
 _MIN_HEADROOM_BITS = 0.5
 
@@ -87,11 +88,12 @@ class Ngrams:
     those endings without the last character. `occurrences` names the row of each character.
     """
 
-    def __init__(self, texts: pa.Array, order: int):
-        points, self.lengths = _letters(texts)
-        starts = offsets_of(self.lengths)[:-1]
+    def __init__(self, points: np.ndarray, lengths: np.ndarray, order: int, context: int = 0):
+        """The first `context` points of each text only lead up to its n-grams."""
+        starts, self.lengths = offsets_of(lengths)[:-1], lengths - context
         padded = np.insert(points, np.repeat(starts, order - 1), _SPACE).astype(np.uint64)
-        places = ranges(starts + (order - 1) * np.arange(1, len(texts) + 1), self.lengths)
+        padding = (order - 1) * np.arange(1, len(lengths) + 1)
+        places = ranges(starts + padding + context, self.lengths)
 
         weights = mix(np.arange(1, order + 1, dtype=np.uint64))
         hashes = padded * weights[0]
@@ -106,6 +108,22 @@ class Ngrams:
         self.grams = np.cumsum(terms, axis=1).view(np.int64)
         self.contexts = self.grams - self.grams[:, :1]
 
+    @classmethod
+    def in_windows(cls, texts: pa.Array, order: int) -> Iterator[Self]:
+        """All n-grams of the texts. A very long text, which comes alone, is read bit by bit."""
+        if len(texts) > 1 or texts.nbytes <= _WINDOW_CHARS:
+            yield cls(*_letters(texts), order)
+            return
+        text, context = texts[0].as_py(), ""
+        for start in range(0, len(text), _WINDOW_CHARS):
+            # An added letter, which goes again with its space, keeps a cut from ending a word.
+            goes_on = start + _WINDOW_CHARS < len(text)
+            window = context + text[start : start + _WINDOW_CHARS] + "a" * goes_on
+            points, lengths = _letters(pa.array([window]))
+            points = points[: len(points) - 2 * goes_on]
+            yield cls(points, lengths - 2 * goes_on, order, len(context))
+            context = "".join(map(chr, points[-order:])).lstrip(" ")
+
 
 def fit_languages(
     labelled: DataFrame,
@@ -142,7 +160,8 @@ def identify_language(
     text, 0.5 at the limit, and falls towards 0 beyond it.
 
     A text that is null or has no letter is `und` with score 0, and is rejected; so is every text if
-    no language was learned. Added columns replace those of the same name.
+    no language was learned. A very long text is read in windows, with the same result. Added
+    columns replace those of the same name, and no documents give no rows.
     """
     entropies = _entropies(docs.sparkSession, text_column, fitted.models, fitted.order)
     bits = F.array_min("cross_entropy")
@@ -217,11 +236,12 @@ def _kneser_ney_counts(texts: DataFrame, order: int) -> DataFrame:
     def count_longest(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
         for language in batch["lang"].unique():
-            found = Ngrams(batch["text"].filter(pc.equal(batch["lang"], language)), order)
-            counts = np.bincount(found.occurrences)
-            hashes = {"gram": column_of(found.grams), "context": column_of(found.contexts)}
-            columns = {"lang": pa.repeat(language, len(counts)), **hashes, "occurrences": counts}
-            parts.append(pa.record_batch(columns))
+            own = batch["text"].filter(pc.equal(batch["lang"], language))
+            for found in Ngrams.in_windows(own, order):
+                counts = np.bincount(found.occurrences)
+                hashes = {"gram": column_of(found.grams), "context": column_of(found.contexts)}
+                names = pa.repeat(language, len(counts))
+                parts.append(pa.record_batch({"lang": names, **hashes, "occurrences": counts}))
         return pa.concat_batches(parts)
 
     columns = "lang string, gram array<long>, context array<long>, occurrences long"
@@ -261,13 +281,14 @@ def _entropies(
     shared = spark.sparkContext.broadcast([tuple(model) for model in models])
 
     def entropies(texts: pa.Array) -> pa.Array:
-        found = Ngrams(texts, order)
-        bits = np.zeros((len(texts), len(shared.value)))
-        for number, arrays in enumerate(shared.value):
-            losses = CharModel(*arrays).bits(found.grams, found.contexts)
-            bits[:, number] = list_sums(losses.take(found.occurrences), found.lengths)
-        per_character = column_of(bits / np.maximum(found.lengths, 1)[:, None])
-        has_letter = pc.and_(pc.match_substring_regex(texts, r"\pL"), found.lengths > 0)
+        bits, lengths = np.zeros((len(texts), len(shared.value))), np.zeros(len(texts), np.int64)
+        for found in Ngrams.in_windows(texts, order):
+            lengths += found.lengths
+            for number, arrays in enumerate(shared.value):
+                losses = CharModel(*arrays).bits(found.grams, found.contexts)
+                bits[:, number] += list_sums(losses.take(found.occurrences), found.lengths)
+        per_character = column_of(bits / np.maximum(lengths, 1)[:, None])
+        has_letter = pc.and_(pc.match_substring_regex(texts, r"\pL"), lengths > 0)
         return pc.if_else(has_letter, per_character, None)
 
     return map_column(valid_text(text_column), entropies, "array<double>")

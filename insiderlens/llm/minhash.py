@@ -159,7 +159,7 @@ def near_duplicates(
 
     A text that is null or has no words links with nothing. The `n_rows` rows that share an id are
     one document, for which the text with the greatest hash stands. Rows without an id and other
-    columns are ignored, and no documents give no rows.
+    columns are ignored, and no documents give no rows. A text of any length is compared whole.
     """
     texts = (
         docs.select(F.col(id_column).cast("long").alias("id"), valid_text(text_column))

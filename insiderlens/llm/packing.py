@@ -9,10 +9,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField
 
+from insiderlens.llm.columns import named
 from insiderlens.llm.tasks import in_portions
 from insiderlens.schemas import schema
 from insiderlens.scratch import keep_table
@@ -74,10 +75,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
         raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
 
     pools = max(1, math.ceil(count / pool_size))
-    dealt = pieces.select(F.struct("*").alias("piece"), F.xxhash64("*").alias("hash"))
+    hashed = F.xxhash64(*map(_hashable, pieces.schema))
+    dealt = pieces.select(F.struct("*").alias("piece"), hashed.alias("hash"))
     dealt = dealt.withColumn("pool", F.pmod("hash", F.lit(pools)).cast("int"))
     totals = dealt.groupBy("pool").agg(F.sum("piece.length").alias("tokens"))
-    columns = schema(pieces.schema, sequence_id=LongType(), offset=LongType())
+    columns = schema(dealt.select("piece").schema, sequence_id=LongType(), offset=LongType())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = None
@@ -89,12 +91,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
             places = [sequences.place(size) for size in piece.field("length").to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
             added = [(pool << _POOL_SHIFT) + numbers, offsets]
-            yield pa.record_batch([*piece.flatten(), *added], columns.names)
+            yield pa.record_batch([piece, *added], columns.names)
 
     # The total of a pool has no piece, and so reaches its task ahead of all the pieces.
     pooled = dealt.unionByName(totals, allowMissingColumns=True).repartitionById(pools, "pool")
     ordered = pooled.sortWithinPartitions(F.desc_nulls_first("piece.length"), "hash")
-    return ordered.mapInArrow(pack, columns)
+    return ordered.mapInArrow(pack, columns).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -105,3 +107,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select(
         "sequence_id", F.col("parts.length").alias("lengths"), joined.alias("ids")
     )
+
+
+def _hashable(column: StructField) -> Column:
+    """Spark refuses to hash maps, so a column that holds any is hashed as text."""
+    value = named(column.name)
+    return value.cast("string") if "map<" in column.dataType.simpleString() else value

@@ -147,7 +147,7 @@ def _patterns() -> Column:
 def _bootstrap(
     edges: DataFrame, seeds: DataFrame, method: Bootstrapping, store: Store
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted (instance, kind, confidence) and their patterns, once a round adds no instance."""
+    """The trusted (instance, kind, confidence) and their patterns, once a round adds none."""
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
     sizes = store(sizes.where(F.col("n") >= method.min_support))
     edges = store(join_salted(edges, sizes, ["pattern"], row_id="instance", counts=sizes))

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insiderlens.llm.columns import named
 from insiderlens.scratch import scratch_tables
 
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
@@ -94,8 +95,9 @@ def assess_quality(
     `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words` (words inside
     a run of three that occurs more than once).
 
-    A null text counts as empty, and fails. Every row is judged on its own, whatever its id, and a
-    score equal to the threshold passes. Added columns replace those of the same name.
+    A null text counts as empty, and fails; a text of any length is measured whole. Every row is
+    judged on its own, whatever its id, and a score equal to the threshold passes. Added columns
+    replace those of the same name, and no documents give no rows.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
 
@@ -114,7 +116,7 @@ def assess_quality(
     others = docs.drop(*docs.select(measures).columns)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        docs.select(*[f"`{name}`" for name in others.columns], measures)
+        docs.select(*map(named, others.columns), measures)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= ratios.threshold))
     )

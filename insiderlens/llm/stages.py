@@ -2,7 +2,7 @@
 
 Each takes (spark, docs, folder), where `folder` holds the corpus, and learns what it needs from the
 `docs` that it is given. All but the last return the rows that stay, with their columns unchanged,
-whatever those are named. No documents give no rows.
+whatever those are named. A text of any length is judged whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

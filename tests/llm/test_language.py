@@ -3,10 +3,17 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from insiderlens.llm.language import ALPHABET_SIZE, Training, fit_languages, identify_language
+from insiderlens.llm.language import (
+    ALPHABET_SIZE,
+    Ngrams,
+    Training,
+    fit_languages,
+    identify_language,
+)
 from tests.llm.made_up import SYLLABLES, prose
 from tests.support.compare import assert_same_rows, column_of, rows_of
 
@@ -52,6 +59,18 @@ def test_the_cross_entropy_is_that_of_interpolated_kneser_ney(labelled, document
     assert found == pytest.approx([sum(bits) / len(bits) for bits in losses])
 
 
+@pytest.mark.parametrize("window, order", [(1, 4), (7, 4), (3, 1), (50, 2)])
+def test_a_text_read_in_windows_has_the_same_ngrams_as_when_read_whole(monkeypatch, window, order):
+    def ngrams():
+        text = pa.array([f"?! {prose(30)} 123456789 İẞ {'x' * 60}, {prose(9, 1, 'да')} ........"])
+        windows = list(Ngrams.in_windows(text, order))
+        return [gram for each in windows for gram in each.grams[each.occurrences].tolist()]
+
+    whole = ngrams()
+    monkeypatch.setattr("insiderlens.llm.language._WINDOW_CHARS", window)
+    assert ngrams() == whole
+
+
 def test_held_out_texts_of_any_length_and_case_are_identified_and_accepted(fitted, documents):
     cases = [
         (name, prose(size, 500 + size, name)) for name in SYLLABLES for size in (5, 50, 50_000)

@@ -31,7 +31,8 @@ def learned_values(findings, texts):
 
 
 def test_known_formats_equal_the_plain_expressions_on_tangled_texts(documents):
-    parts = [CARD, "a.b@c.d", "@x.y", "10.0.0.1", "256", "0001", PHONES[1], *"..--  ++@()_a19é😀\n"]
+    parts = [CARD, "a.b@c.d", "@x.y", "10.0.0.1", "256", "0001", PHONES[1]]
+    parts += "..--  ++@()_a19é😀\n"
     draw = random.Random(0)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.999.1.1.1", "+" + "0" * 12, "1.1.1." + "9" * 30]
     texts += ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
