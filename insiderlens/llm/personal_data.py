@@ -2,9 +2,11 @@
 
 The bootstrapping follows Agichtein and Gravano, "Snowball: Extracting Relations from Large
 Plain-Text Collections" (2000). Identifiers that pass the test of a format are the seeds. The words
-around any mention are patterns, and patterns and identifiers form a graph over the whole corpus. A
-pattern is as good as the identifiers that it leads to, and an identifier as good as its best
-pattern. Everything here is built-in Spark expressions, and no text is shuffled to find the spans.
+around a mention are patterns, and so is the way in which it is spelled. Patterns and identifiers
+form a graph over the whole corpus. A pattern is as good as the identifiers that it leads to, and an
+identifier as good as its best pattern; so contexts teach new spellings, and spellings new contexts.
+
+Everything here is built-in Spark expressions, and no text is shuffled to find the spans.
 """
 
 from dataclasses import dataclass
@@ -38,7 +40,7 @@ class Bootstrapping:
     candidates: str = IDENTIFIER_LIKE
     min_chars: int = 6
     min_support: int = 3
-    min_confidence: float = 0.7
+    min_confidence: float = 0.6
     doubt: float = 1.0
     rounds: int = 4
 
@@ -126,7 +128,7 @@ def redact(
 
 
 def _patterns() -> Column:
-    """The patterns of a mention: its rough shape between some of the words around it."""
+    """The patterns of a mention: its spelling, and its rough shape between the words around it."""
     before, after = (
         F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
     )
@@ -141,7 +143,8 @@ def _patterns() -> Column:
     )
     left, right = F.concat(near, F.lit(" "), shape), F.concat(F.lit(" "), following)
     forms = left, F.concat(far, F.lit(" "), left), F.concat(left, right), F.concat(shape, right)
-    return F.array_compact(F.array(*forms))
+    spelling = F.regexp_replace(F.translate("instance", "012345678", "9" * 9), r"\p{L}+", "a")
+    return F.array_compact(F.array(spelling, *forms))
 
 
 def _bootstrap(

@@ -50,22 +50,21 @@ def test_very_long_runs_and_very_many_matches_are_searched_whole(documents):
     assert found[5] == [("email", 7 * n + 2, 7 * n + 7) for n in range(30_000)]
 
 
-@pytest.mark.parametrize("rounds, far", [(1, []), (4, ["555-0300"])])
-def test_seeds_teach_a_context_whose_discoveries_teach_the_next(
-    spark, documents, as_if_large, rounds, far
+@pytest.mark.parametrize("rounds", [1, 4])
+def test_seeds_teach_a_context_whose_discoveries_teach_another_and_a_spelling(
+    spark, documents, as_if_large, rounds
 ):
     texts = [f"Please call {number}." for number in PHONES + LOCAL]
-    texts += [f"Fax: {number}" for number in [*LOCAL, "555-0300"]]
+    texts += [f"Fax: {number}" for number in [*LOCAL, "555 03 00"]] + ["Or else 555-0400"]
     texts += [f"Order {number}" for number in [*PHONES[:3], *range(700_000, 700_020)]]
-    method = Bootstrapping(min_confidence=0.6, rounds=rounds)
     with losing_executors(spark, 1, 2, 4):
-        findings = find_personal_data(documents(texts), method=method)
+        findings = find_personal_data(documents(texts), method=Bootstrapping(rounds=rounds))
 
-    assert learned_values(findings, texts) == {("phone", number) for number in LOCAL + far}
-    patterns = {"call <number>", "please call <number>", *["fax <number>"] * len(far)}
-    assert set(column_of(findings.patterns, "pattern")) == patterns
-    if rounds == 1:
-        assert column_of(findings.patterns, "confidence") == [40 / 51] * 2
+    first = {"call <number>": 40 / 51, "please call <number>": 40 / 51, "+9 999 999 9999": 40 / 41}
+    later = {"fax <number>": "555 03 00", "999-9999": "555-0400"} if rounds > 1 else {}
+    assert learned_values(findings, texts) == {("phone", n) for n in [*LOCAL, *later.values()]}
+    patterns = dict(rows_of(findings.patterns.select("pattern", "confidence")))
+    assert patterns.keys() == {*first, *later} and (rounds > 1 or patterns == first)
 
 
 def test_copies_of_one_seed_teach_nothing_and_each_get_their_own_row(documents):
