@@ -9,11 +9,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insiderlens.llm.tasks import send_small_batches
 from insiderlens.sources.inputs import spread
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of the corpus in `folder`."""
+    """One table of the corpus in `folder`. Work on a corpus begins here, with small batches."""
+    send_small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

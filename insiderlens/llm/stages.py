@@ -14,6 +14,7 @@ from insiderlens.llm.minhash import drop_near_duplicates
 from insiderlens.llm.packing import pack_pieces
 from insiderlens.llm.pieces import cut_documents
 from insiderlens.llm.quality import assess_quality, fit_likelihood_ratios
+from insiderlens.llm.tasks import send_small_batches
 
 SEQUENCE_TOKENS = 1024
 
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A document needs no label of its own, but if none has one, no language is known and all go.
     """
+    send_small_batches(spark)
     identified = identify_language(_wrapped(docs), fit_languages(docs))
     return identified.where(~F.col("rejected")).select("row.*")
 
@@ -38,6 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     A repeated row stays once. Rows without an id or without words all stay.
     """
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A null or empty text is one piece, the end id. Repeated rows are each packed.
     """
+    send_small_batches(spark)
     return pack_pieces(cut_documents(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 

@@ -62,7 +62,6 @@ def map_portions(
     limit: int = PORTION_BYTES,
 ) -> DataFrame:
     """Replace each portion of `rows` by what `work` makes of it."""
-    send_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(work, in_portions(batches, limit)), columns)
 
 
@@ -72,7 +71,6 @@ def map_column(values: Column, work: Callable[[pa.Array], pa.Array], kind: str)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, in_portions(batches))
 
-    send_small_batches(SparkSession.active())
     return F.arrow_udf(compute, kind)(values)
 
 
@@ -98,7 +96,6 @@ def map_groups(
             unfinished = [batch[finished:]]
         yield from unfinished
 
-    send_small_batches(rows.sparkSession)
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(lambda batches: map(work, whole_groups(batches)), columns)
 

@@ -2,7 +2,12 @@
 
 import pyarrow as pa
 
-from insiderlens.llm.tasks import BATCH_BYTES_OPTION, PORTION_BYTES, map_portions
+from insiderlens.llm.tasks import (
+    BATCH_BYTES_OPTION,
+    PORTION_BYTES,
+    map_portions,
+    send_small_batches,
+)
 from tests.support.compare import rows_of
 
 ROWS, ROW_BYTES = 2000, 10_000
@@ -12,6 +17,7 @@ def batches_sent(spark):
     def measure(batch):
         return pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
 
+    send_small_batches(spark)
     texts = spark.range(0, ROWS, numPartitions=1).selectExpr(f"repeat('x', {ROW_BYTES}) AS text")
     return rows_of(map_portions(texts, measure, "rows long, bytes long", limit=1 << 30))
 
