@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from insiderlens.functions.dates import moment_literal
 from insiderlens.models.training import MODELS, train_model
 from insiderlens.operators.queue import ALL_DATES
-from insiderlens.plans import daily, enrich, exports, extract, ingest, screen
-from insiderlens.plans.discover import discover
+from insiderlens.plans import daily, enrich, exports, extract, ingest, learned_quotes, screen
+from insiderlens.plans.backoff import request_with_backoff
+from insiderlens.plans.discover import discover, discover_new
 from insiderlens.plans.outcome import Outcome
 from insiderlens.plans.paced_enrichment import enrich_until_stable
 from insiderlens.plans.quote_cycle import run_quote_cycle
 from insiderlens.plans.reporting import REPORTS, publish_report
 from insiderlens.plans.reprocess import reprocess_filings
 from insiderlens.plans.row_tables import ingest_row_tables
+from insiderlens.plans.withdraw import correct_and_withdraw
 from insiderlens.session import build_session
 from insiderlens.settings import Settings, load_settings
 from insiderlens.sources.database import DatabaseTable
@@ -53,6 +55,8 @@ class Run:
 def _discover(run: Run) -> dict:
     """Append the filings of the captured listing pages to the queue."""
     captures = run.read("listing_captures")
+    if run.options.new:
+        return discover_new(run.warehouse, captures, run.settings).figures
     if run.options.since:
         captures = captures.where(captures.polled_at >= moment_literal(run.options.since))
     return discover(run.warehouse, captures, run.settings).figures
@@ -77,8 +81,8 @@ def _ingest_tables(run: Run) -> dict:
 
 def _reprocess(run: Run) -> dict:
     """Correct stored filings from their newest loaded page."""
-    captures = run.read("filing_captures")
-    return reprocess_filings(run.warehouse, captures, run.settings.ingest).figures
+    job = correct_and_withdraw if run.options.withdraw else reprocess_filings
+    return job(run.warehouse, run.read("filing_captures"), run.settings.ingest).figures
 
 
 def _load_history(run: Run) -> dict:
@@ -95,8 +99,24 @@ def _request_quotes(run: Run) -> dict:
 
 def _extract_quotes(run: Run) -> dict:
     """Store the valid quotes of all captured quote pages."""
+    captures = run.read("quote_captures")
+    if run.options.learned:
+        return learned_quotes.store_learned_quotes(run.warehouse, captures).figures
     job = enrich.recover_leftover_quotes if run.options.leftovers else enrich.store_page_quotes
-    return job(run.warehouse, run.read("quote_captures"), run.settings.quotes).figures
+    return job(run.warehouse, captures, run.settings.quotes).figures
+
+
+def _learn_quote_layout(run: Run) -> dict:
+    """Learn where quote pages show their figures; those from the date on serve as a test."""
+    tables, day = map(run.read, ("quote_captures", "provider_quotes")), run.options.date
+    outcome = learned_quotes.learn_quote_layout(run.warehouse, *tables, day, run.settings.quotes)
+    return outcome.figures
+
+
+def _infer_dates(run: Run) -> dict:
+    """Publish the reading of every signature and queue date, and the forms that they have."""
+    label_rows, lines = run.read("label_rows"), run.warehouse.queue.read(with_archives=True)
+    return extract.infer_written_dates(run.warehouse, label_rows, lines, run.settings).figures
 
 
 def _extract_fields(run: Run) -> dict:
@@ -124,6 +144,12 @@ def _enrich_paced(run: Run) -> dict:
     return enrich_until_stable(run.warehouse, captures, run.options.date, layout).figures
 
 
+def _enrich_backoff(run: Run) -> dict:
+    """Publish the next request list that cannot starve, and apply the pages of that list."""
+    captures, layout = run.read("quote_captures"), run.settings.quotes
+    return request_with_backoff(run.warehouse, captures, run.options.date, layout).figures
+
+
 def _quote_cycle(run: Run) -> dict:
     """Take the new records, quotes and requested pages, and publish the next request list."""
     return run_quote_cycle(run.warehouse, run.inputs, run.options.at, run.settings.quotes).figures
@@ -219,21 +245,27 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add("discover", _discover)
     option("--since", type=datetime.fromisoformat, help="skip the polls before this time")
+    option("--new", action="store_true", help="instead, take those settled since the last run")
     add("ingest", _ingest, day=processing_date)
     add("backfill", _backfill)
     add("ingest-tables", _ingest_tables)
-    add("reprocess", _reprocess)
+    option = add("reprocess", _reprocess)
+    option("--withdraw", action="store_true", help="also correct the screened rows and the summary")
     option = add("load-history", _load_history)
     option("--from-database", action="store_true", help="read the table that the settings name")
     add("request-quotes", _request_quotes, day=date.fromisoformat)
     option = add("extract-quotes", _extract_quotes)
     option("--leftovers", action="store_true", help="retry pages with the looser symbol selector")
+    option("--learned", action="store_true", help="read pages by the rules of learn-quote-layout")
+    add("learn-quote-layout", _learn_quote_layout, day=date.fromisoformat)
+    add("infer-dates", _infer_dates)
     option = add("extract-fields", _extract_fields)
     option("page_kind", choices=("quote", "filing"))
     option = add("enrich", _enrich, day=date.fromisoformat)
     option("--provider", action=argparse.BooleanOptionalAction, default=True)
     option("--screen", action=argparse.BooleanOptionalAction, default=True)
     add("enrich-paced", _enrich_paced, day=date.fromisoformat)
+    add("enrich-backoff", _enrich_backoff, day=date.fromisoformat)
     option = add("quote-cycle", _quote_cycle)
     option("--at", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     option = add("screen", _screen)

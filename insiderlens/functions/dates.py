@@ -62,9 +62,9 @@ def day_of(moment: str) -> Column:
     return F.col(moment).cast("date")
 
 
-def is_any_date(column: str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of `days`. `isin` would send them to Spark one by one."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+def is_any_date(column: str, days: Collection[str]) -> Column:
+    """Whether a date column holds one of the ISO `days`. `isin` would send them one by one."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 

@@ -69,6 +69,10 @@ class Tag:
             accepted = [*value.split(), " ".join(value.split())] if key == "class" else [value]
             self.targets.update((self.name, key, text) for text in accepted)
 
+    def attribute(self, key: str) -> str | None:
+        """The value of an attribute other than `class`."""
+        return next((found[2] for found in self.targets if found[1:2] == (key,)), None)
+
 
 class TagCache(dict):
     """Parsed tags by their source text. Pages of one site repeat the same few tags."""
@@ -191,3 +195,35 @@ def table_rows(page: Page, wanted: Target) -> list[list[tuple]] | None:
         [describe(cell) for cell in page.children(row) if page.tags[cell].name in ("td", "th")]
         for row in page.below(tables[0], page.find(target("tr")))
     ]
+
+
+def own_rows(page: Page, wanted: Target) -> list[tuple]:
+    """(in a `thead`, cells) for each row of the first matching table, but of none inside it.
+
+    A cell is (tag, text, colspan, rowspan), with the spans as they are written.
+    """
+    rows, tables = page.find(target("tr")), page.find(wanted)[:1]
+
+    def rows_inside(name: str) -> set[int]:
+        parts = [part for table in tables for part in page.below(table, page.find(target(name)))]
+        return {row for part in parts for row in page.below(part, rows)}
+
+    def cells(row: int) -> list[tuple]:
+        return [
+            (tag.name, page.text(cell), tag.attribute("colspan"), tag.attribute("rowspan"))
+            for cell in page.children(row)
+            if (tag := page.tags[cell]).name in ("td", "th")
+        ]
+
+    nested, heading = rows_inside("table"), rows_inside("thead")
+    own = [row for table in tables for row in page.below(table, rows) if row not in nested]
+    return [(row in heading, cells(row)) for row in own]
+
+
+def texts_by_target(page: Page) -> list[tuple]:
+    """(tag, attribute, value, texts) for every target that matches any element."""
+    texts = defaultdict(list)
+    for element, tag in enumerate(page.tags):
+        for found in tag.targets:
+            texts[(*found, "", "")[:3]].append(page.text(element))
+    return [(*found, matched) for found, matched in texts.items()]

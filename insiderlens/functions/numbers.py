@@ -46,8 +46,16 @@ def sum_of_products(shares: Column, price: Column) -> Column:
     """
     fraction = (shares % 1).cast("decimal(4,4)")
     whole = (shares - fraction).cast("decimal(16,0)")
-    coarse = F.coalesce(F.sum(whole * price), F.lit(0))
-    fine = F.coalesce(F.sum(fraction * price), F.lit(0))
+    return _add_up(whole * price, fraction * price)
+
+
+def sum_of_sums(total: Column) -> Column:
+    """Aggregate: the exact sum of several `sum_of_products`, in the same form."""
+    return _add_up(total["amount"], total["rest"])
+
+
+def _add_up(coarse_terms: Column, fine_terms: Column) -> Column:
+    coarse, fine = (F.coalesce(F.sum(terms), F.lit(0)) for terms in (coarse_terms, fine_terms))
     carried = F.floor(fine, F.lit(4))
     return F.struct((coarse + carried).alias("amount"), (fine - carried).alias("rest"))
 

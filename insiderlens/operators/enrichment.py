@@ -48,16 +48,18 @@ def pending_count(
     )
 
 
-def apply_quotes(records: DataFrame, winners: DataFrame, source: str) -> DataFrame:
+def apply_quotes(records: DataFrame, winners: DataFrame, source: Column | str) -> DataFrame:
     """Give every waiting record the figures of its ticker's winning quote, whatever its date.
 
-    `quote_source` and `quote_seq` record where the figures came from. Everything else stays.
+    `quote_source` and `quote_seq` record where the figures came from; `source` is a name, or a
+    column of the winners. Everything else stays.
     """
-    quotes = winners.select("ticker", F.struct("seq", *FIGURES).alias("_quote"))
+    origin = F.lit(source).alias("source")
+    quotes = winners.select("ticker", F.struct(origin, "seq", *FIGURES).alias("_quote"))
     joined = join_salted(records.withColumn("ticker", ticker()), quotes, ["ticker"], "left")
     quote = F.col("_quote")
     updates = {name: quote[name] for name in FIGURES}
-    updates |= {"quote_source": F.lit(source), "quote_seq": quote["seq"]}
+    updates |= {"quote_source": quote["source"], "quote_seq": quote["seq"]}
     applies, present = is_waiting() & quote.isNotNull(), records.columns
     changed = {
         name: F.when(applies, value).otherwise(F.col(name) if name in present else None)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
+from pyspark.errors import IllegalArgumentException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +24,15 @@ def specs_from_table(field_specs: DataFrame, page_kind: str) -> list[FieldSpec]:
 def find_problems(
     spark: SparkSession, specs: Sequence[FieldSpec], kinds: Sequence[str]
 ) -> dict[str, str]:
-    """Why specs cannot be used, by name: `unknown_kind` or `invalid_expression`."""
+    """Why specs are unusable, by name: `unknown_kind`, `invalid_expression` or `invalid_format`."""
     problems = {}
     for spec in specs:
         if spec.kind not in kinds:
             problems[spec.name] = "unknown_kind"
         elif not all(_compiles(spark, pattern) for pattern in _patterns(spec)):
             problems[spec.name] = "invalid_expression"
+        elif spec.date_format and not _formats_dates(spark, spec.date_format):
+            problems[spec.name] = "invalid_format"
     return problems
 
 
@@ -53,6 +55,7 @@ def _spec_from_row(row: Row) -> FieldSpec:
         join_char=row.join_char or "",
         remove_chars=tuple(filter(None, row.remove_chars or ())),
         remove_string=row.remove_string or "",
+        date_format=row.date_format or "",
     )
 
 
@@ -71,3 +74,11 @@ def _compiles(spark: SparkSession, pattern: str) -> bool:
     except (IllegalArgumentException, Py4JJavaError):
         return False
     return True
+
+
+def _formats_dates(spark: SparkSession, pattern: str) -> bool:
+    try:
+        spark.range(1).select(F.date_format(F.current_date(), pattern)).first()
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True

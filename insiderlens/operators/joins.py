@@ -56,12 +56,12 @@ def join_salted(
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `other`, which may repeat them freely."""
-    return join_per_key(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return join_per_key(rows, _few_copies(other, keys), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys do not occur in `other`, which may repeat them freely."""
-    return join_per_key(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return join_per_key(rows, _few_copies(other, keys), keys, "left_anti")
 
 
 def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -70,6 +70,12 @@ def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str)
     return join_per_key(rows, known, keys, "left").fillna(False, name)
 
 
+def _few_copies(other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `other`. Repeats can skew only a shuffle, so a broadcast side keeps them."""
+    listed = other.select(*keys)
+    return listed if fits_broadcast(listed) else listed.distinct()
+
+
 def _salts_per_key(counts: DataFrame, keys: Sequence[str]) -> Column:
     """The busiest keys share a fixed number of salts by their size; all others have one."""
     spark, key_hash = counts.sparkSession, F.xxhash64(*keys)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import date_prefix
 from insiderlens.functions.text import prefix_url, strip_text
-from insiderlens.operators.joins import with_keys
-from insiderlens.operators.membership import may_be_among
 from insiderlens.operators.pages import first_ready, read_pages, read_requested, table_of
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.settings import DEFAULTS, DiscoverySettings
@@ -60,59 +58,65 @@ def sightings(captures: DataFrame, layout: DiscoverySettings = DEFAULTS.discover
 
 
 def read_polls(
-    feeds: DataFrame,
-    captures: DataFrame,
-    layout: DiscoverySettings = DEFAULTS.discovery,
-    only: DataFrame | None = None,
+    feeds: DataFrame, captures: DataFrame, layout: DiscoverySettings = DEFAULTS.discovery
 ) -> DataFrame:
-    """The listed rows of the first usable capture of each poll of the `feeds`.
+    """The `poll_rows` of the first usable capture of each poll of the `feeds`."""
+    attempts = captures.where(F.col("attempt") <= layout.max_attempts)
+    parsed = read_requested(feeds, attempts, partial(read_pages, table=table_of(layout.table)))
+    return poll_rows(first_ready(parsed, POLL, F.isnotnull("table")), layout)
+
+
+def poll_rows(polls: DataFrame, layout: DiscoverySettings = DEFAULTS.discovery) -> DataFrame:
+    """The listed rows in the `table` of one capture per poll.
 
     Gives (feed_url, polled_at, capture_id, row_pos, date, url, problem). A poll or row that
-    yields no filing appears with the `problem` that it has. `only` names the (url, polled_at) of
-    the polls to read, if not all are wanted.
+    yields no filing appears with the `problem` that it has.
     """
-    attempts = captures.where(F.col("attempt") <= layout.max_attempts)
-    if only is not None:
-        attempts = attempts.where(may_be_among(F.struct(*POLL), only.select(F.struct(*POLL))))
-    parsed = read_requested(feeds, attempts, partial(read_pages, table=table_of(layout.table)))
-    polls = first_ready(parsed, POLL, F.isnotnull("table"))
-    if only is not None:
-        polls = with_keys(polls, only, POLL)
-    date_column = F.array_position("table.header", layout.date_header).cast("int")
     rows = polls.select(
         F.col("url").alias("feed_url"),
         "polled_at",
         "capture_id",
-        F.when(F.isnull("table"), "no_table")
-        .when(F.coalesce(date_column, F.lit(0)) == 0, "no_date_header")
-        .alias("problem"),
-        date_column.alias("date_column"),
-        F.posexplode_outer(F.when(date_column > 0, F.col("table.rows"))).alias("row_pos", "cells"),
+        table_problem(layout).alias("problem"),
+        F.posexplode_outer(listed_rows(layout)).alias("row_pos", "row"),
     )
-    date_cell = F.get("cells", F.col("date_column") - 1)["text"]
-    link = _row_link(F.col("cells"))
+    problem = F.coalesce("problem", F.when(F.isnull("row.url"), "row_without_link"))
     return rows.where(F.isnotnull("problem") | F.isnotnull("row_pos")).select(
-        "feed_url",
-        "polled_at",
-        "capture_id",
-        "row_pos",
-        F.coalesce(date_prefix(date_cell), F.lit("")).alias("date"),
-        prefix_url(layout.base_url, link).alias("url"),
-        F.coalesce("problem", F.when(link.isNull(), "row_without_link")).alias("problem"),
+        "feed_url", "polled_at", "capture_id", "row_pos", "row.*", problem.alias("problem")
     )
 
 
+def table_problem(layout: DiscoverySettings) -> Column:
+    """Why the column `table` lists nothing: `no_table` or `no_date_header`; else null."""
+    return F.when(F.isnull("table"), "no_table").when(_date_column(layout) < 0, "no_date_header")
+
+
+def listed_rows(layout: DiscoverySettings) -> Column:
+    """The (date, url) of each data row of `table`, unless that has a problem. `url` may be null."""
+
+    def listed(cells: Column) -> Column:
+        date = F.coalesce(date_prefix(F.get(cells, _date_column(layout))["text"]), F.lit(""))
+        url = prefix_url(layout.base_url, _row_link(cells))
+        return F.struct(date.alias("date"), url.alias("url"))
+
+    return F.when(_date_column(layout) >= 0, F.transform("table.rows", listed))
+
+
 def listed_filings(polls: DataFrame) -> DataFrame:
-    """The rows of `read_polls` that name a filing."""
+    """The rows of `poll_rows` that name a filing."""
     return polls.where(F.isnull("problem")).drop("problem")
 
 
 def poll_rejects(polls: DataFrame) -> DataFrame:
-    """The problems found by `read_polls`, under the address of their feed."""
+    """The problems found by `poll_rows`, under the address of their feed."""
     failed = polls.where(F.isnotnull("problem"))
     return as_rejects(failed, "discover", F.col("problem"), url=F.col("feed_url"))
 
 
+def _date_column(layout: DiscoverySettings) -> Column:
+    position = F.array_position("table.header", layout.date_header)
+    return F.coalesce(position.cast("int"), F.lit(0)) - 1
+
+
 def _row_link(cells: Column) -> Column:
     return F.get(F.array_compact(cells["href"]), 0)
 

@@ -1,11 +1,14 @@
-"""Finding the few wide rows whose key is wanted, without shuffling all the others."""
+"""Finding the few wide rows whose key is wanted, without shuffling or even reading the others."""
 
 import math
+from collections.abc import Callable, Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators.joins import with_keys
+from insiderlens.session import file_count
 
 # With three bits set per key, about one unwanted key in 400 passes.
 _BITS_PER_KEY = 32
@@ -15,6 +18,8 @@ _PROBES = 3
 _MAX_WORDS = 1 << 22
 _WORDS_PER_PAGE = 1 << 12
 
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def may_be_among(key: Column, wanted: DataFrame) -> Column:
     """A test that holds for every `key` in the only column of `wanted`, and for few others.
@@ -33,6 +38,40 @@ def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return with_keys(rows.where(may_be_among(F.col(key), keys)), wanted, [key])
 
 
+def find_late(scan: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that the filter `find` keeps, read only from the files that hold any.
+
+    A first pass reads just the columns that `find` tests, and notes the files of its hits. Spark
+    then leaves all other files out of the scan of the wide columns. Rows that do not come straight
+    from several files are simply filtered.
+    """
+    if not is_file_scan(scan):
+        return find(scan)
+    hits = find(scan.withColumn("_file", file_id())).agg(F.collect_set("_file")).first()[0]
+    return find(scan.where(is_in_files(hits)))
+
+
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether rows come straight from several files, so that `file_id` tells those apart."""
+    if file_count(rows) < 2:
+        return False
+    try:
+        rows.select(file_id())
+    except AnalysisException:
+        return False
+    return True
+
+
+def file_id() -> Column:
+    """A number for the file that a row lies in. It changes if the file is replaced."""
+    return F.expr(_FILE_ID)
+
+
+def is_in_files(ids: Collection[int]) -> Column:
+    """A test of `file_id` that Spark applies to its list of files, before it opens any."""
+    return F.expr(f"{_FILE_ID} IN ({', '.join(map(str, ids))})") if ids else F.lit(False)
+
+
 def _word_and_bits(key: Column, words: int) -> tuple[Column, Column]:
     hashed, bits = F.xxhash64(key), F.lit(0).cast("long")
     for probe in range(_PROBES):

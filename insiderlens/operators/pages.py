@@ -12,9 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from insiderlens.functions import markup
-from insiderlens.functions.text import strip_text, user_pattern
+from insiderlens.functions.text import concat_matches, strip_text, user_pattern
 from insiderlens.operators.joins import join_salted
-from insiderlens.operators.membership import may_be_among
+from insiderlens.operators.membership import find_late, may_be_among
 from insiderlens.schemas import TEXT, schema
 from insiderlens.session import fits_broadcast
 from insiderlens.settings import Selector
@@ -122,6 +122,23 @@ def table_of(selector: Selector) -> Extraction:
     return Extraction(read, kind, header_and_rows)
 
 
+def spanning_rows_of(selector: Selector) -> Extraction:
+    """The rows (in_head, cells) of the first selected table; cells have their spans as text."""
+    cell = schema(tag=TEXT, text=TEXT, colspan=TEXT, rowspan=TEXT)
+    kind = ArrayType(schema(in_head=BooleanType(), cells=ArrayType(cell)))
+    return Extraction(partial(markup.own_rows, wanted=_structural(selector)), kind)
+
+
+def outline() -> Extraction:
+    """Every selector (tag, attribute, value) that matches on the page, with its joined `text`."""
+
+    def joined(found: Column) -> Column:
+        return found.withField("text", concat_matches(F.transform(found["text"], strip_text)))
+
+    kind = ArrayType(schema(tag=TEXT, attribute=TEXT, value=TEXT, text=ArrayType(TEXT)))
+    return Extraction(markup.texts_by_target, kind, lambda found: F.transform(found, joined))
+
+
 def select_elements(pages: DataFrame, key: str, selectors: Mapping[str, Selector]) -> DataFrame:
     """One row (key, selector, pos, text) per element that one of the named selectors matches."""
     extractions = {
@@ -143,11 +160,18 @@ def attach_pages(urls: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
-def likely_requested(urls: DataFrame, captures: DataFrame) -> DataFrame:
-    """All captures of the distinct addresses in `urls` and a few others, without moving a page."""
-    if fits_broadcast(urls.select("url")):
-        return captures.join(urls.select("url"), "url", "left_semi")
-    return captures.where(may_be_among(F.col("url"), urls.select("url")))
+def likely_requested(
+    wanted: DataFrame, captures: DataFrame, keys: Sequence[str] = ("url",)
+) -> DataFrame:
+    """All captures whose `keys` are `wanted` and a few others, without moving a page.
+
+    No page is read from a file that holds none of those captures.
+    """
+    listed = wanted.select(*keys)
+    if fits_broadcast(listed):
+        return find_late(captures, lambda rows: rows.join(listed, [*keys], "left_semi"))
+    may_be_wanted = may_be_among(F.struct(*keys), listed.select(F.struct(*keys)))
+    return find_late(captures, lambda rows: rows.where(may_be_wanted))
 
 
 def read_requested(

@@ -44,10 +44,14 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return as_rejects(parsed.where(~F.col("valid")), "queue", "malformed_line", strip_text("line"))
 
 
+def queue_line(day: Column, url: Column, delimiter: str = DEFAULTS.queue_delimiter) -> Column:
+    """The line for a date and an address. A line break in either becomes a space."""
+    return F.replace(F.concat(day, F.lit(delimiter), url), F.lit("\n"), F.lit(" "))
+
+
 def format_lines(entries: DataFrame, delimiter: str = DEFAULTS.queue_delimiter) -> DataFrame:
-    """The queue `line` for each `date` and `url`. A line break in either becomes a space."""
-    line = F.concat("date", F.lit(delimiter), "url")
-    return entries.select(F.replace(line, F.lit("\n"), F.lit(" ")).alias("line"))
+    """The queue `line` for each `date` and `url`."""
+    return entries.select(queue_line(F.col("date"), F.col("url"), delimiter).alias("line"))
 
 
 def filter_processing_date(entries: DataFrame, processing_date: date | str) -> DataFrame:

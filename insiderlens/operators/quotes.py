@@ -4,7 +4,9 @@ Both sources are brought to one form: (ticker, seq, quoted_at, market_cap, avera
 `ticker` is the symbol in upper case and `seq` is arrival order.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +112,18 @@ def winning_quotes(quotes: DataFrame, *arrival: str) -> DataFrame:
     return winners.select("ticker", "winner.*")
 
 
+def winners_in_turn(winners: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ticker, what the `winning_quotes` of several sources leave in turn, with its `source`."""
+    sources = [
+        quoted.select("ticker", "seq", *FIGURES).withColumns(
+            {"turn": F.lit(turn), "source": F.lit(name)}
+        )
+        for turn, (name, quoted) in enumerate(winners.items())
+    ]
+    together = reduce(DataFrame.union, sources)
+    return winning_quotes(together, "turn", "source") if len(sources) > 1 else together
+
+
 def latest_quotes(quotes: DataFrame, *within: Column) -> DataFrame:
     """The newest quote with a volume per ticker and further grouping. Works on streams too."""
     newest = F.max(F.struct("quoted_at", "seq", *FIGURES))

@@ -58,7 +58,7 @@ def daily_run(
     Returns the summary keys of the newly screened records: how many records each has, how many
     of those this run ingested, and whether the key is new.
     """
-    discovered = discover_new(warehouse, inputs.read("listing_captures"), settings)
+    discovered = discover_new(warehouse, inputs.read("listing_captures"), settings, by_attempt=True)
     ingested = ingest(warehouse, inputs.read("filing_captures"), day, settings, run_date=day)
     screened = enrich_and_screen(warehouse, inputs, day, settings)
     figures = warehouse.report(

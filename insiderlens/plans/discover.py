@@ -1,71 +1,84 @@
 """Discovery: from polled listing pages to the queue of filings."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insiderlens.functions.dates import moment_literal
-from insiderlens.operators import listings
-from insiderlens.operators.joins import with_keys, without_keys
+from insiderlens.operators import listings, polls
+from insiderlens.operators.joins import flag_keys, without_keys
+from insiderlens.operators.pages import likely_requested
 from insiderlens.operators.queue import format_lines, union_batches
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
 from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.ledger import Ledger
+from insiderlens.sources.tables import Batch
 from insiderlens.sources.text_files import read_url_list
 from insiderlens.sources.warehouse import Warehouse
 
 
-def discover(
-    warehouse: Warehouse,
-    captures: DataFrame,
-    settings: Settings = DEFAULTS,
-    expect_all_feeds: bool = True,
-) -> Outcome:
+def discover(warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS) -> Outcome:
     """Append to the queue every filing that a poll of a feed lists, and return those rows.
 
-    The feeds are the addresses in the text files at the location `feeds`. Polls overlap, so the
-    queue gets repeats, which ingest removes. With `expect_all_feeds`, a feed that has no capture
-    is a reject.
+    All retries count as over, so a poll without a table is a reject, as is a feed without a
+    capture. Polls overlap, so the queue gets repeats, which ingest removes.
     """
-    feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
-    polls = listings.read_polls(feeds, captures, settings.discovery)
-    missing = [_uncaptured(feeds, captures, settings)] if expect_all_feeds else []
-    return _queue_polls(warehouse, polls, settings, *missing)
+    feeds = read_feeds(warehouse)
+    rows = listings.read_polls(feeds, captures, settings.discovery)
+    return queue_polls(warehouse, rows, settings, _uncaptured(feeds, captures, settings))
 
 
 def discover_new(
-    warehouse: Warehouse, captures: DataFrame, settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    captures: DataFrame,
+    settings: Settings = DEFAULTS,
+    by_attempt: bool = False,
 ) -> Outcome:
-    """`discover` for the polls that have a capture which no finished run of this job has seen."""
-    feeds = read_url_list(warehouse.spark, warehouse.location("feeds"))
-    ledger = Ledger(warehouse, "listing_captures", "capture_id")
-    polled = with_keys(captures.select("capture_id", *listings.POLL), feeds, ["url"])
+    """Queue or reject the polls that have been settled since this job last finished.
+
+    It judges them as the stream `settle_polls` does: a poll waits for its retries, and later
+    captures of a settled one change nothing. With `by_attempt`, a poll that settles through several
+    new captures at once is read from the one that `discover` would choose. `captures` must be the
+    whole table.
+    """
+    feeds = read_feeds(warehouse)
+    ledger = Ledger(warehouse, "listing_captures", captures, "capture_id")
     with scratch_tables(warehouse.spark) as store:
-        new = store(ledger.untaken(polled))
-        # The bound comes from the new captures, so it excludes none, but lets Spark skip old files.
-        earliest = new.agg(F.min("polled_at")).first()[0] or datetime.max
-        recent = captures.where(F.col("polled_at") >= moment_literal(earliest))
-        polls = listings.read_polls(feeds, recent, settings.discovery, only=new)
-        outcome = _queue_polls(warehouse, polls, settings, _uncaptured(feeds, captures, settings))
-        ledger.mark_taken(new)
+        untaken = ledger.untaken().select("capture_id", *listings.POLL)
+        arrived = store(flag_keys(untaken, feeds, ["url"], "new"))
+        new = arrived.where("new")
+        likely = likely_requested(new, captures, listings.POLL)
+        attempts = polls.judge_attempts(likely, settings.discovery)
+        marked = attempts.join(new.select("capture_id", "new"), "capture_id", "left")
+        settled = polls.newly_settled(marked, F.isnotnull("new"), by_attempt)
+        rows = listings.poll_rows(settled, settings.discovery)
+        outcome = queue_polls(warehouse, rows, settings, _uncaptured(feeds, captures, settings))
+        ledger.mark_taken(arrived)
     return outcome
 
 
-def _uncaptured(feeds: DataFrame, captures: DataFrame, settings: Settings) -> DataFrame:
-    counted = captures.where(F.col("attempt") <= settings.discovery.max_attempts)
-    return as_rejects(without_keys(feeds, counted, ["url"]), "discover", "no_capture")
+def read_feeds(warehouse: Warehouse) -> DataFrame:
+    """The addresses (`url`) in the text files at the location `feeds`."""
+    return read_url_list(warehouse.spark, warehouse.location("feeds"))
 
 
-def _queue_polls(
-    warehouse: Warehouse, polls: DataFrame, settings: Settings, *more_rejects: DataFrame
+def queue_polls(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    settings: Settings,
+    *more_rejects: DataFrame,
+    batch: Batch | None = None,
 ) -> Outcome:
-    polls = materialize(polls)
-    filings = listings.listed_filings(polls)
+    """Queue the filings among some `poll_rows` in their order, and reject the other rows."""
+    rows = materialize(rows)
+    filings = listings.listed_filings(rows)
     lines = format_lines(filings.orderBy("capture_id", "row_pos"), settings.queue_delimiter)
-    rejects = union_batches(listings.poll_rejects(polls), *more_rejects)
+    rejects = union_batches(listings.poll_rejects(rows), *more_rejects)
     with warehouse.rejecting(rejects, "discover") as rejected:
-        queued = warehouse.queue.append(lines)
+        queued = warehouse.queue.append(lines, batch)
     return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected.result()))
+
+
+def _uncaptured(feeds: DataFrame, captures: DataFrame, settings: Settings) -> DataFrame:
+    counted = captures.where(F.col("attempt") <= settings.discovery.max_attempts)
+    return as_rejects(without_keys(feeds, counted, ["url"]), "discover", "no_capture")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from insiderlens.operators import enrichment, quotes
 from insiderlens.operators.joins import without_keys
 from insiderlens.operators.pages import read_requested
-from insiderlens.operators.records import filter_pending, filter_recent
+from insiderlens.operators.records import filter_pending, filter_recent, is_waiting
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
 from insiderlens.scratch import materialize, scratch_tables
@@ -79,13 +79,15 @@ def enrich_from_pages(
         if provider is not None:
             winners["provider"] = store(provider)
             waiting = enrichment.apply_quotes(waiting, winners["provider"], "provider")
-        read, rejected = read_requested_pages(warehouse, waiting, captures, as_of, layout)
+        requests = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
+        read, rejects = read_answers(requests, captures, layout)
         winners["page"] = quotes.winning_quotes(quotes.usable_page_quotes(read))
-        written = apply_winners(warehouse, winners)
+        with warehouse.rejecting(rejects, "quote") as rejected:
+            written = apply_winners(warehouse, winners)
     figures = warehouse.report(
         "enrich_from_pages",
         rewritten=written.count,
-        rejected=rejected,
+        rejected=rejected.result(),
         recent_pending=count_recent_pending(warehouse, as_of, layout),
     )
     return Outcome(_formerly_waiting(warehouse, written), figures)
@@ -96,24 +98,14 @@ def provider_winners(feed: DataFrame) -> DataFrame:
     return quotes.winning_quotes(quotes.usable_provider_quotes(feed))
 
 
-def read_requested_pages(
-    warehouse: Warehouse,
-    waiting: DataFrame,
-    captures: DataFrame,
-    as_of: date,
-    layout: QuoteSettings,
-) -> tuple[DataFrame, int]:
-    """Read the pages of all recent pending symbols, and reject the missing and unusable ones.
-
-    Returns what `read_quote_pages` gives, and the number of new rejects.
-    """
-    with scratch_tables(warehouse.spark) as store:
-        requests = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
-        read_quotes = partial(quotes.read_quote_pages, layout=layout)
-        read = materialize(read_requested(requests, captures, read_quotes))
-        unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
-        rejects = quotes.page_quote_rejects(read).unionByName(unanswered)
-        return read, warehouse.reject(rejects, "quote")
+def read_answers(
+    requests: DataFrame, captures: DataFrame, layout: QuoteSettings
+) -> tuple[DataFrame, DataFrame]:
+    """`read_quote_pages` for the requested addresses, and rejects for missing and unusable ones."""
+    read_quotes = partial(quotes.read_quote_pages, layout=layout)
+    read = materialize(read_requested(requests, captures, read_quotes))
+    unanswered = as_rejects(without_keys(requests, read, ["url"]), "quote", "no_capture")
+    return read, quotes.page_quote_rejects(read).unionByName(unanswered)
 
 
 def apply_winners(
@@ -121,21 +113,21 @@ def apply_winners(
 ) -> Written:
     """Put the winning quotes of each source in turn on the waiting records, in one commit.
 
-    If that changes no record, nothing is written. Otherwise all that waited get `quote_checked_at`.
+    Only the waiting records of the months in which one changes are written, and all of those get
+    `quote_checked_at`. If no record changes, nothing is written.
     """
+    with scratch_tables(warehouse.spark) as store:
+        # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
+        quoted = store(quotes.winners_in_turn(winners))
 
-    def update(waiting: DataFrame) -> DataFrame:
-        market_data = F.struct(*quotes.FIGURES, "quote_source", "quote_seq")
-        updated = waiting.withColumn("before", market_data)
-        for source, quoted in winners.items():
-            # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
-            updated = enrichment.apply_quotes(updated, store(quoted), source)
-        if updated.where(market_data != F.col("before")).isEmpty():
-            return waiting.limit(0)
-        return updated.withColumn("quote_checked_at", F.localtimestamp())
+        def update(waiting: DataFrame) -> DataFrame:
+            updated = enrichment.apply_quotes(waiting, quoted, F.col("source"))
+            return updated.withColumn("quote_checked_at", F.localtimestamp())
 
-    with scratch_tables(warehouse.spark) as store:
-        return warehouse.records.update_waiting(update, batch)
+        market_data = F.struct(*quotes.FIGURES, "quote_source", "quote_seq")
+        tried = update(warehouse.records.waiting().withColumn("before", market_data))
+        outdated = tried.where(market_data != F.col("before")).select("date", "before.*")
+        return warehouse.records.rewrite(outdated, update, batch)
 
 
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:
@@ -145,7 +137,7 @@ def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSetting
 
 
 def _formerly_waiting(warehouse: Warehouse, update: Written) -> DataFrame:
-    return update.rows() if update.commit else warehouse.records.waiting()
+    return update.rows().where(~is_waiting()).union(warehouse.records.waiting())
 
 
 def _store_quotes(warehouse: Warehouse, read: DataFrame, job: str) -> Outcome:

@@ -1,12 +1,13 @@
-"""Extraction outside the daily run: user-defined fields, and filings kept only as label rows."""
+"""Extraction outside the daily run: user-defined fields, dates, and filings kept as label rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from insiderlens.operators import alignment, field_specs, fields, labels
+from insiderlens.operators import alignment, date_forms, field_specs, fields, labels, queue
 from insiderlens.plans.outcome import Outcome
-from insiderlens.settings import DEFAULTS, FieldSpec, IngestSettings
+from insiderlens.settings import DEFAULTS, FieldSpec, IngestSettings, Settings
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
 
@@ -45,6 +46,28 @@ def align_label_rows(
     return Outcome(alignment.accepted(transactions), figures)
 
 
+def infer_written_dates(
+    warehouse: Warehouse, label_rows: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS
+) -> Outcome:
+    """Publish `written_dates`: each distinct date on the filings and in the queue, and its reading.
+
+    The field `settings.signature` names the label of the former, and gives the `date_format` in
+    which all are written. The forms of each source and their votes are published as `date_forms`.
+    """
+    field = settings.signature
+    field_specs.require_valid(warehouse.spark, [field], ["lookup"])
+    signed = label_rows.where(F.col("label") == field.value).select(F.lit(field.name), "value")
+    queued = queue.valid_entries(lines, settings.queue_delimiter).select(F.lit("queue"), "date")
+    inferred = date_forms.infer_dates(signed.union(queued).toDF("source", "value"))
+    written = inferred.withColumn("date", F.date_format("date", field.date_format or "yyyy-MM-dd"))
+    dates = warehouse.publish_table("written_dates", written)
+    forms = warehouse.publish_table("date_forms", date_forms.date_forms(dates))
+    figures = warehouse.report(
+        "infer_dates", forms=forms.count(), folder=warehouse.export("date_forms")
+    )
+    return Outcome(dates, figures)
+
+
 def _usable_specs(
     warehouse: Warehouse, inputs: Inputs, page_kind: str, kinds: Sequence[str]
 ) -> tuple[list[FieldSpec], dict]:

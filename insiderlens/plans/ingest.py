@@ -19,6 +19,7 @@ from insiderlens.schemas import RECORD
 from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.database import DatabaseTable
+from insiderlens.sources.records import DateIndex
 from insiderlens.sources.warehouse import Warehouse
 
 REJECT_STAGES = ("queue", "fetch", "parse", "write")
@@ -137,10 +138,12 @@ def load_database(warehouse: Warehouse, source: DatabaseTable) -> Outcome:
 def stored_among(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     """The `wanted` addresses that the records hold, each once.
 
+    Only the dates under which the index finds one are read, so new addresses open no stored file.
     For a short list Spark moves the semi-join below the `distinct`, so that hardly any records
     are shuffled. For a long one the `distinct` goes first, so that no long filing skews the join.
     """
-    return warehouse.records.read().select("url").distinct().join(wanted, "url", "left_semi")
+    likely = DateIndex(warehouse.records, "url").rows_near(wanted)
+    return likely.select("url").distinct().join(wanted, "url", "left_semi")
 
 
 def new_records(warehouse: Warehouse, transactions: DataFrame, order: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from insiderlens.functions.symbols import is_quotable, ticker
 from insiderlens.functions.text import prefix_url
-from insiderlens.operators import quotes
+from insiderlens.operators import enrichment, quotes
 from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.records import filter_pending, is_recent
-from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_requested_pages
+from insiderlens.plans.enrich import apply_winners, count_recent_pending, read_answers
 from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import INT, LONG, TEXT, schema
 from insiderlens.scratch import scratch_tables, shared_folder
@@ -39,10 +39,11 @@ def enrich_until_stable(
     the passes early; `enrich_from_pages` has no such limit.
     """
     spark, waiting = warehouse.spark, warehouse.records.waiting()
-    read, rejected = read_requested_pages(warehouse, waiting, captures, as_of, layout)
-    answers = quotes.usable_page_quotes(read, "url")
     with scratch_tables(spark) as store, Files(spark).staging(shared_folder(spark)) as folder:
-        requests = Table(spark, folder, _REQUEST, seed=None)
+        askable = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
+        read, rejects = read_answers(askable, captures, layout)
+        rejected = warehouse.reject(rejects, "quote")
+        answers, requests = quotes.usable_page_quotes(read, "url"), Table(spark, folder, _REQUEST)
         resolving = store(answers.where(quotes.has_volume()).select("url", "ticker").distinct())
         backlog = _backlog_digest(waiting, as_of, layout)
         passes = _run_passes(backlog, resolving, requests, layout.request_limit)

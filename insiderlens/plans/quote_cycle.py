@@ -39,17 +39,22 @@ def run_quote_cycle(
     """
     moment = moment_literal(run_at)
 
-    def arrived(table: str, time: str) -> DataFrame:
-        return inputs.read(table).where(F.lit(take_all) | (F.col(time) < moment))
+    def arrived(ledger: Ledger, time: str) -> DataFrame:
+        return ledger.untaken().where(F.lit(take_all) | (F.col(time) < moment))
 
-    appended = warehouse.records.append_missing(arrived("trade_records", "loaded_at"), ["id"])
-    quote_ledger = Ledger(warehouse, "provider_quotes", "seq")
-    page_ledger = Ledger(warehouse, "quote_captures", "capture_id")
-    captures = arrived("quote_captures", "fetched_at")
+    captures = inputs.read("quote_captures")
+    record_ledger = Ledger(warehouse, "trade_records", inputs.read("trade_records"), "id")
+    quote_ledger = Ledger(warehouse, "provider_quotes", inputs.read("provider_quotes"), "seq")
+    page_ledger = Ledger(warehouse, "quote_captures", captures, "capture_id")
 
     with scratch_tables(warehouse.spark) as store:
-        feed = store(quote_ledger.untaken(arrived("provider_quotes", "quoted_at")))
-        fetched = store(page_ledger.untaken(captures.select("capture_id", "url")))
+        # The ledger, not the table, tells what was taken: a correction may have removed a record.
+        records = store(arrived(record_ledger, "loaded_at"))
+        appended = warehouse.records.append_missing(records, ["id"])
+        record_ledger.mark_taken(records)
+
+        feed = store(arrived(quote_ledger, "quoted_at"))
+        fetched = store(arrived(page_ledger, "fetched_at").select("capture_id", "url"))
         earlier_lists = _lists(warehouse).read().where(F.col("run_at") < moment)
         answers = store(with_keys(fetched, earlier_lists, ["url"]).select("capture_id"))
         read = store(_read_answers(answers, captures, layout))

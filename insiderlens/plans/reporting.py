@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from insiderlens.operators import alignment, labels, queue, screening
+from insiderlens.operators import alignment, grids, labels, queue, screening
 from insiderlens.plans.outcome import Outcome
 from insiderlens.reports import (
     audits,
@@ -14,6 +14,7 @@ from insiderlens.reports import (
     feeds,
     insiders,
     market_data,
+    ownership,
     replay,
     returns,
     tuning,
@@ -71,6 +72,9 @@ REPORTS: dict[str, Callable[[ReportData], DataFrame]] = {
     "insider_track_record": lambda d: returns.insider_track_record(
         d.records, d.read("trade_details"), d.read("daily_prices")
     ),
+    "insider_ownership": lambda d: ownership.insider_ownership(
+        d.records, d.read("trade_details"), d.read("daily_prices")
+    ),
     # The screen itself
     "screen_funnel": lambda d: tuning.screen_funnel(d.records, d.screened, d.limits),
     "threshold_sweep": lambda d: tuning.threshold_sweep(d.records),
@@ -111,6 +115,9 @@ REPORTS: dict[str, Callable[[ReportData], DataFrame]] = {
     "listing_poll_overlap": lambda d: feeds.listing_poll_overlap(
         d.feeds, d.read("listing_captures"), d.settings.discovery
     ),
+    "listing_grid": lambda d: grids.extract_table_grid(
+        d.read("listing_captures"), d.settings.discovery.table
+    ),
     "queue_coverage": lambda d: feeds.queue_coverage(
         d.queued, d.read("filing_captures"), d.records, d.screened
     ),

@@ -29,7 +29,8 @@ def reprocess_filings(
 
     Returns one row per stored filing with such a page. Its `outcome` is `rejected`, `blank_page` or
     `same` if the records stay, and else `recovered` (they were placeholders) or `replaced`. New
-    records wait for market data again. A correction rewrites the table, so run it alone.
+    records wait for market data again. Only the months of corrected records are written. Run it
+    alone.
     """
     records = warehouse.records.read()
     with scratch_tables(warehouse.spark) as store:
@@ -44,9 +45,9 @@ def reprocess_filings(
 
         corrected = store(verdicts.where(F.col("outcome").isin(*_CORRECTING)).select("url"))
         if count := corrected.count():
-            kept = join_salted(records, corrected, ["url"], "left_anti")
+            stale = join_salted(held, corrected, ["url"], "left_semi")
             fresh = new_records(warehouse, transactions.join(corrected, "url"), "capture_id")
-            warehouse.records.replace(kept.unionByName(fresh, allowMissingColumns=True))
+            warehouse.records.swap(stale, fresh, ["id", "url"])
     return Outcome(verdicts, warehouse.report("reprocess", corrected=count, rejected=rejected))
 
 

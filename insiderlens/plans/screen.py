@@ -16,6 +16,7 @@ from insiderlens.reports.audits import summary_status
 from insiderlens.schemas import STOCK_DAY
 from insiderlens.scratch import materialize, scratch_tables
 from insiderlens.settings import DEFAULTS, Thresholds
+from insiderlens.sources.records import DateIndex
 from insiderlens.sources.warehouse import Warehouse
 
 
@@ -98,17 +99,15 @@ def repair_summary(warehouse: Warehouse) -> Outcome:
 
 
 def _tables_to_screen(warehouse: Warehouse, changed: DataFrame | None) -> list[DataFrame]:
-    """The records and the screened rows of the days and stocks that `changed`.
+    """The records of the days and stocks that `changed`, and the screened rows that matter to them.
 
-    Of the other screened rows only the ids are read, since a stale copy can hold any date.
+    A stale copy can hold any date, so the index of the screened ids tells which dates to read.
     """
-    tables = (warehouse.records, warehouse.screened)
     if changed is None:
-        return [table.read() for table in tables]
+        return [warehouse.records.read(), warehouse.screened.read()]
 
     touched = screening.candidates(changed)
     # The calendar bounds the list of dates. As literals, they let Spark skip whole files.
-    dates = touched.agg(F.collect_set("date")).first()[0]
-    records, copies = (with_keys(table.read(dates), touched, STOCK_DAY) for table in tables)
-    ids = warehouse.screened.read().select("id")
-    return [records, copies.unionByName(ids, allowMissingColumns=True)]
+    dates = touched.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
+    records = with_keys(warehouse.records.read(dates), touched, STOCK_DAY)
+    return [records, DateIndex(warehouse.screened, "id").rows_near(records)]

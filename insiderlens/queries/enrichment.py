@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from insiderlens.operators import enrichment, records
 from insiderlens.operators.quotes import FIGURES
-from insiderlens.plans import daily, enrich, exports, paced_enrichment, quote_cycle
+from insiderlens.plans import (
+    backoff,
+    daily,
+    enrich,
+    exports,
+    learned_quotes,
+    paced_enrichment,
+    quote_cycle,
+)
 from insiderlens.queries.trial import SEEDS, SNAPSHOT_DAY, trial_warehouse
 from insiderlens.reports import market_data
 from insiderlens.schemas import RECORD
@@ -75,6 +83,15 @@ def extract_leftover_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.rows.select(*QUOTE_COLUMNS)
 
 
+def learn_quote_selectors(
+    spark: SparkSession, data_dir: str, held_out_from: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Learn from earlier quote pages where the figures stand, and read the later pages that way."""
+    inputs = Inputs(spark, data_dir)
+    tables = map(inputs.read, ("quote_captures", "provider_quotes"))
+    return learned_quotes.learn_quote_layout(trial_warehouse(inputs), *tables, held_out_from).rows
+
+
 def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the provider's quotes, and return every record with what happened to it."""
     inputs = Inputs(spark, data_dir)
@@ -112,6 +129,17 @@ def scheduled_quote_cycle(
     return quote_cycle.request_history(warehouse)
 
 
+def backoff_quote_requests(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY, runs: int = 8
+) -> DataFrame:
+    """Enrich in eight runs whose lists cannot starve, and return the schedule of each symbol."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, captures = trial_warehouse(inputs, "records"), inputs.read("quote_captures")
+    for _ in range(runs):
+        backoff.request_with_backoff(Warehouse(spark, warehouse.paths), captures, as_of)
+    return backoff.request_schedule(warehouse).read()
+
+
 def enrich_and_screen(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """Enrich from both sources and screen; return the new screened rows with their source."""
     inputs = Inputs(spark, data_dir)

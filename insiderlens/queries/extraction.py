@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlens.functions import dates, numbers, text
-from insiderlens.operators import fields, filings, listings, pages
+from insiderlens.operators import fields, filings, grids, listings, pages
 from insiderlens.plans import extract
 from insiderlens.queries.trial import trial_warehouse
 from insiderlens.settings import DEFAULTS, FieldSpec, Selector
@@ -62,6 +62,11 @@ def extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.extract_table(Inputs(spark, data_dir).read("listing_captures"))
 
 
+def extract_table_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing table as a grid, with each value under all the headers that span it."""
+    return grids.extract_table_grid(Inputs(spark, data_dir).read("listing_captures"))
+
+
 def extract_row_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link of every listing cell, with its own row."""
     return listings.extract_row_links(Inputs(spark, data_dir).read("listing_captures"))
@@ -120,6 +125,14 @@ def date_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.drop("header").withColumn("date", dates.date_prefix(F.col("cell")))
 
 
+def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every distinct signature and queue date, in the order that its source prefers."""
+    inputs = Inputs(spark, data_dir)
+    tables = map(inputs.read, ("label_rows", "queue_lines"))
+    read = extract.infer_written_dates(trial_warehouse(inputs), *tables).rows
+    return read.select("source", "value", "status", F.col("date").alias("iso_date"))
+
+
 def _quote_text(spark: SparkSession, data_dir: str, selector: Selector) -> DataFrame:
     captures = Inputs(spark, data_dir).read("quote_captures").select("capture_id", "html")
     parsed = pages.read_pages(captures, texts=pages.texts_of(selector))

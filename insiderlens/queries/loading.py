@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from insiderlens.functions.dates import day_of, moment_literal
 from insiderlens.operators.queue import ALL_DATES, union_batches
 from insiderlens.operators.records import filter_enriched
-from insiderlens.plans import daily, exports, ingest, reprocess, row_tables
+from insiderlens.plans import daily, exports, ingest, reprocess, row_tables, withdraw
 from insiderlens.queries.trial import (
     SEEDS,
     SNAPSHOT_DAY,
@@ -19,6 +19,7 @@ from insiderlens.queries.trial import (
 )
 from insiderlens.schemas import RECORD, SHARES, TOTAL
 from insiderlens.settings import DEFAULTS
+from insiderlens.sources import partitioned
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
 
@@ -103,6 +104,13 @@ def reprocess_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reprocess.reprocess_filings(warehouse, inputs.read("filing_captures")).rows
 
 
+def withdraw_corrected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored filings, withdraw their screened rows, and tell what is left of each key."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *SEEDS)
+    return withdraw.correct_and_withdraw(warehouse, inputs.read("filing_captures")).rows
+
+
 def daily_run(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run all four stages for one day, and return the summary keys of what was admitted."""
     inputs = Inputs(spark, data_dir)
@@ -119,20 +127,14 @@ def skip_conflicting_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all records to an empty stored table, and read that table."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = trial_warehouse(inputs)
-    written = warehouse.records.append(inputs.read("trade_records"))
-    warehouse.report("append_table", appended=written.count)
-    return warehouse.records.read().select(*RECORD.names)
+    """Append all records to an empty folder of partitioned Parquet, and read that folder."""
+    return _appended_records(Inputs(spark, data_dir)).select(*RECORD.names)
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit all records and scan those that wait; the filter and the columns reach the files."""
-    inputs = Inputs(spark, data_dir)
-    records = trial_warehouse(inputs).records
-    records.append(inputs.read("trade_records"))
-    return records.waiting().select("id", "date", "symbol")
+    """Store all records and scan those that wait; the filter and the columns reach the files."""
+    stored = _appended_records(Inputs(spark, data_dir))
+    return stored.where(F.col("waiting") == "true").select("id", "date", "symbol")
 
 
 def order_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +146,11 @@ def database_append_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the records to a new database table, and read back those that the screen needs."""
     warehouse = trial_warehouse(Inputs(spark, data_dir), "records")
     return filter_enriched(exports.export_to_database(warehouse, trial_database(spark)).rows)
+
+
+def _appended_records(inputs: Inputs) -> DataFrame:
+    warehouse, records = trial_warehouse(inputs), inputs.read("trade_records").select(*RECORD.names)
+    folder = warehouse.location("records")
+    appended = partitioned.append_table(records, folder, partitioned.RECORD_PARTITIONS)
+    warehouse.report("append_table", appended=appended)
+    return partitioned.read_table(inputs.spark, folder, RECORD, partitioned.RECORD_PARTITIONS)

@@ -1,8 +1,8 @@
-"""What following the insiders would have earned."""
+"""What following the insiders would have earned, and how much they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insiderlens.reports import returns
+from insiderlens.reports import ownership, returns
 from insiderlens.sources.inputs import Inputs
 
 
@@ -16,3 +16,9 @@ def insider_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insider purchase with its return, and with how that insider's earlier ones had ended."""
     tables = map(Inputs(spark, data_dir).read, ("trade_records", "trade_details", "daily_prices"))
     return returns.insider_track_record(*tables)
+
+
+def insider_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and trading day, how many insiders hold it, and how much of it they hold."""
+    tables = map(Inputs(spark, data_dir).read, ("trade_records", "trade_details", "daily_prices"))
+    return ownership.insider_ownership(*tables)

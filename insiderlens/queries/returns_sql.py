@@ -23,3 +23,25 @@ SELECT b.owner_id, b.symbol, b.date, b.exit_day, b.buy_return, count(p.exit_day)
 FROM buys b LEFT JOIN buys p ON p.owner_id = b.owner_id AND p.exit_day < b.date
 GROUP BY ALL
 """
+
+INSIDER_OWNERSHIP = """
+WITH closes AS (
+    SELECT upper(symbol) AS symbol, day, arg_max_null(shares_outstanding, seq) AS outstanding
+    FROM daily_prices WHERE symbol <> '' AND close > 0 GROUP BY 1, 2
+), reports AS (
+    SELECT id, owner_id, upper(symbol) AS symbol, date, shares_owned_following_transaction AS owned,
+        CASE WHEN trade_date <= date THEN trade_date ELSE date END AS trade_day
+    FROM trade_records JOIN trade_details USING (id)
+    WHERE symbol <> '' AND owned >= 0 AND owner_id IS NOT NULL
+        AND common_stock_or_derivative IN ('Non_Derivative_Transaction', 'Non_Derivative_Holding')
+), holdings AS (
+    SELECT c.*, owned FROM closes c LEFT JOIN reports r ON r.symbol = c.symbol AND r.date <= c.day
+    QUALIFY row_number() OVER (
+        PARTITION BY c.symbol, day, owner_id ORDER BY trade_day DESC, id DESC
+    ) = 1
+)
+SELECT symbol, day, count(*) FILTER (owned > 0) AS holders,
+    coalesce(sum(owned), 0) AS insider_shares,
+    CASE WHEN outstanding > 0 THEN insider_shares::VARCHAR::DOUBLE / outstanding END AS ownership
+FROM holdings GROUP BY symbol, day, outstanding
+"""

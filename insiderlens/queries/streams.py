@@ -25,7 +25,7 @@ from insiderlens.queries.trial import (
 from insiderlens.settings import Schedule
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.warehouse import Warehouse
-from insiderlens.streaming import awaited, fetch_delay, monitors, queue, records, stages
+from insiderlens.streaming import awaited, fetch_delay, monitors, polls, queue, records, stages
 from insiderlens.streaming.runner import AT_ONCE
 
 
@@ -53,6 +53,16 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tracked(inputs, "filing_captures", monitors.track_fetch_health, "fetch_health")
 
 
+def stream_settle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue each poll's filings once a page has loaded, and tell what became of every poll."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs)
+    restore_feeds(warehouse, inputs)
+    captures = Replay.in_order(inputs.read("listing_captures"), F.col("capture_id"))
+    play(polls.settle_polls(warehouse, captures.stream(), every=AT_ONCE), captures)
+    return polls.current_polls(warehouse)
+
+
 def stream_filing_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume and archive the queue files, and return the date and address of each valid line."""
     inputs = Inputs(spark, data_dir)

@@ -11,17 +11,17 @@ from insiderlens.functions.symbols import ticker
 from insiderlens.operators.joins import join_salted
 from insiderlens.reports.replay import replay_screen_runs
 from insiderlens.schemas import CODE, PRICE, SECTION, STOCK_SECTION
-from insiderlens.scratch import keep_table
+from insiderlens.scratch import keep_table, scratch_tables
 from insiderlens.settings import DEFAULTS, Thresholds
 
 HOLDING_CLOSES = 20
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
-    """(ticker, day, close): the last delivered positive price of each stock and day."""
+def daily_closes(prices: DataFrame, *more: str) -> DataFrame:
+    """(ticker, day, close, *more) from the last delivered positive price of each stock and day."""
     counting = prices.where((F.col("symbol") != "") & (F.col("close") > 0))
     per_day = counting.groupBy(ticker().alias("ticker"), "day")
-    return per_day.agg(F.max_by("close", "seq").alias("close"))
+    return per_day.agg(*[F.max_by(name, "seq").alias(name) for name in ("close", *more)])
 
 
 def backtest_cluster_portfolio(
@@ -72,16 +72,19 @@ def insider_track_record(
     Only buys that had ended before this one was published count as its prior buys.
     """
     paid = (F.col(CODE) == "A") & (F.col(SECTION) == STOCK_SECTION) & (F.col(PRICE) > 0)
-    buys = keep_table(
+    buys = (
         records.where(paid & F.isnotnull("date") & (F.col("symbol") != ""))
         .join(details.where(F.isnotnull("owner_id")), "id")
         .select("owner_id", ticker().alias("ticker"), F.col("date").alias("day"))
         .distinct()
     )
     stock_day, owner_day = ["ticker", "day"], ["owner_id", "day"]
-    outcomes = _outcomes(buys.select(*stock_day).distinct(), daily_closes(prices), holding_closes)
-    buys = keep_table(join_salted(buys, outcomes, stock_day, row_id="owner_id"))
-    return join_salted(buys, _prior_results(buys), owner_day, row_id="ticker").select(
+    with scratch_tables(records.sparkSession) as store:
+        buys, closes = store(buys), daily_closes(prices)
+        outcomes = _outcomes(buys.select(*stock_day).distinct(), closes, holding_closes)
+        buys = store(join_salted(buys, outcomes, stock_day, row_id="owner_id"))
+        judged = keep_table(join_salted(buys, _prior_results(buys), owner_day, row_id="ticker"))
+    return judged.select(
         "owner_id",
         F.col("ticker").alias("symbol"),
         F.col("day").alias("date"),

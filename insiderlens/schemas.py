@@ -98,6 +98,7 @@ INPUTS = {
         join_char=TEXT,
         remove_chars=ArrayType(TEXT),
         remove_string=TEXT,
+        date_format=TEXT,
     ),
     "trade_details": schema(id=LONG, owner_id=LONG, trade_date=DATE),
     "daily_prices": schema(seq=LONG, symbol=TEXT, day=DATE, close=AMOUNT, shares_outstanding=LONG),

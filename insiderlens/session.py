@@ -70,6 +70,11 @@ def possible_splits(scan: DataFrame) -> float:
     return _estimated_bytes(scan) / max(1, scan.sparkSession._jconf.filesOpenCostInBytes())
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files lie behind a DataFrame."""
+    return len(scan._jdf.inputFiles())
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, for the few things that PySpark has no call for."""
     return getattr(spark.sparkContext._jvm, name)

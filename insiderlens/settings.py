@@ -195,6 +195,9 @@ class Settings:
     discovery: DiscoverySettings = DiscoverySettings()
     ingest: IngestSettings = IngestSettings()
     row_tables: Mapping[str, RowTable] = field(default_factory=_default_row_tables)
+    signature: FieldSpec = FieldSpec(
+        "signature", kind="lookup", value="Signature Date", date_format="yyyy-MM-dd"
+    )
     quotes: QuoteSettings = QuoteSettings()
     thresholds: Thresholds = Thresholds()
     schedule: Schedule = Schedule()

@@ -1,23 +1,42 @@
 """Which rows of an input table the finished runs of a job have taken."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from insiderlens.operators.joins import without_keys
+from insiderlens.operators.joins import flag_keys, without_keys
+from insiderlens.operators.membership import file_id, is_file_scan, is_in_files
 from insiderlens.schemas import LONG, schema
 from insiderlens.sources.warehouse import Warehouse
 
 
 class Ledger:
-    """Keeps the integer `key` of every row taken, so that a row counts however late it arrives."""
+    """Keeps the integer `key` of every row taken, so that a row counts however late it arrives.
 
-    def __init__(self, warehouse: Warehouse, table: str, key: str):
-        self._key = key
-        self._taken = warehouse.table(f"taken_{table}", schema(**{key: LONG}))
+    `rows` is the whole input table. If it lies in several files, the ledger also keeps those that
+    have no row left to take. Later runs open neither them nor the older keys.
+    """
 
-    def untaken(self, rows: DataFrame) -> DataFrame:
-        """The `rows` that no finished run has taken."""
-        return without_keys(rows, self._taken.read(), [self._key])
+    def __init__(self, warehouse: Warehouse, table: str, rows: DataFrame, key: str):
+        self._key, self._open, self._tracks_files = key, rows, is_file_scan(rows)
+        self._keys = warehouse.table(f"taken_{table}", schema(**{key: LONG}))
+        self._files = warehouse.table(f"taken_{table}_files", schema(file=LONG))
+        self._matters = F.lit(True)
+        if self._tracks_files:
+            finished = self._files.read().toArrow()["file"].to_pylist()
+            self._open = rows.where(~is_in_files(finished))
+            self._matters = F.col(key) >= F.lit(self._open.agg(F.min(key)).first()[0])
+
+    def untaken(self) -> DataFrame:
+        """The rows that no finished run has taken."""
+        return without_keys(self._open, self._taken(), [self._key])
 
     def mark_taken(self, rows: DataFrame) -> None:
         """Call this last, so that a run which stops earlier takes the rows again."""
-        self._taken.append(rows.select(self._key))
+        self._keys.append(rows.select(self._key))
+        if self._tracks_files:
+            located = self._open.select(self._key, file_id().alias("file"))
+            per_file = flag_keys(located, self._taken(), [self._key], "taken").groupBy("file")
+            self._files.append(per_file.agg(F.bool_and("taken").alias("taken")).where("taken"))
+
+    def _taken(self) -> DataFrame:
+        return self._keys.read().where(self._matters)

@@ -7,30 +7,23 @@ which of the earlier commits still count.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from insiderlens.functions.dates import is_any_date, month_start
-from insiderlens.operators.joins import without_keys
-from insiderlens.operators.queue import union_batches
-from insiderlens.operators.records import is_waiting
-from insiderlens.schemas import BOOLEAN, DATE, LONG, schema
+from insiderlens.operators.joins import with_keys, without_keys
+from insiderlens.schemas import LONG, TEXT, schema
 from insiderlens.scratch import scratch_tables
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
+from insiderlens.sources.partitioned import Partitions, with_partitions
 from insiderlens.sources.writing import conform, write_counted
 
 _SEED_COMMIT = 0
-_HIGHEST_ID = "greatest(max(id), 0) AS id"
-
-# Most rows of a write have one of the last two dates, which would leave the work to two tasks.
-_WRITERS_PER_DATE = 8
 
 
 @dataclass(frozen=True)
@@ -43,7 +36,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class _State:
-    """Commits `first` to `last` make up the table, their waiting records from `waiting_from` on.
+    """Commits `first` to `last` make up the table, and a rewritten partition those `since` one.
 
     `batches` has the number and the commit of each stream's latest micro-batch.
     """
@@ -51,10 +44,13 @@ class _State:
     seed: str | None
     first: int = _SEED_COMMIT
     last: int = _SEED_COMMIT
-    waiting_from: int = _SEED_COMMIT
+    since: dict[str, int] = field(default_factory=dict)
     highest_id: int | None = None
     batches: dict[str, tuple[int, int]] = field(default_factory=dict)
 
+    def counts(self, commit: int, partition: str) -> bool:
+        return commit >= max(self.first, self.since.get(partition, _SEED_COMMIT))
+
 
 @dataclass(frozen=True)
 class Written:
@@ -72,14 +68,18 @@ class Written:
         return self.table.read_commit(self.commit)
 
 
+@dataclass
 class Table:
     """A stored table. `seed` names Parquet data that it starts from, and that is never written."""
 
-    partitions = schema()
+    spark: SparkSession
+    path: str
+    schema: StructType
+    seed: str | None = None
+    partitions: Partitions = field(default_factory=dict)
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, seed: str | None):
-        self.spark, self.path, self.schema = spark, path, columns
-        self._seed, self._files = seed, Files(spark)
+    def __post_init__(self):
+        self._files = Files(self.spark)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect it."""
@@ -97,70 +97,116 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Add rows. Declared columns that they lack are stored as null."""
-        return self._write(rows, batch)
+        return self._write(rows, batch, since={})
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Written:
         """Add the rows whose `keys`, by default all columns, the table does not hold yet."""
         return self.append(without_keys(rows, self.read(), keys or self.schema.names))
 
+    def rewrite(
+        self, old: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> Written:
+        """Replace the partitions in which the rows `old` lie by `change(all their rows)`.
+
+        No other partition is read or written. Other jobs may only append meanwhile.
+        """
+        state, name = self._state(), self._partition_name()
+        touched = with_partitions(old, self.partitions).agg(F.collect_set(name)).first()[0]
+        held = self._current_rows(state).where(name.isin(touched)).select(*self.schema.names)
+        return self._write(change(held), batch, dict.fromkeys(touched, state.last + 1))
+
+    def swap(
+        self, old: DataFrame, new: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    ) -> Written:
+        """Remove the stored rows `old`, known by their `keys`, and add `new`, in one `rewrite`."""
+        new = conform(new, self.schema)
+        return self.rewrite(old, lambda held: without_keys(held, old, keys).union(new), batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> Written:
+        """Insert or replace rows, which must be unique by `keys`. Repeating it is harmless."""
+        if not (self.seed or self.last_commit()):
+            return self.append(rows, batch)
+        # The rows are needed again, and those of a streaming aggregate should be computed once.
+        with scratch_tables(self.spark) as store:
+            new = store(conform(rows, self.schema))
+            return self.swap(store(with_keys(self.read(), new, keys)), new, keys, batch)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Make `rows` the whole content of the table. No other job may write meanwhile."""
-        return self._write(rows, batch, starts_over=True)
+        return self._write(rows, batch, since=None)
 
     def compact(self) -> Written:
         """Rewrite the table as a single commit. No other job may write meanwhile."""
         return self.replace(self.read())
 
+    def first_commit(self) -> int:
+        """The commit that last replaced the whole table, or 0."""
+        return self._state().first
+
     def last_commit(self) -> int:
         """The number of the latest commit."""
         return self._state().last
 
     def superseded_folders(self) -> list[str]:
-        """The commits that no new reader opens, for a retention policy to expire."""
-        return [self._folder(commit) for commit in range(_SEED_COMMIT + 1, self._state().first)]
+        """The folders that no new reader opens, for a retention policy to expire."""
+        state = self._state()
+        return [folder for folder, *place in self._partition_folders() if not state.counts(*place)]
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit:010d}"
 
+    def _partition_folders(self) -> Iterator[tuple[str, int, str]]:
+        """Every folder with data, its commit and the name of its partition."""
+        levels = [f"{name}=*" for name in ("commit", *self.partitions)]
+        for found in self._files.matches("/".join([self.path, *levels])):
+            place = found.rpartition("/commit=")[2]
+            commit, _, partition = place.partition("/")
+            yield f"{self.path}/commit={place}", int(commit), partition
+
+    def _partition_name(self) -> Column:
+        levels = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
+        return F.concat_ws("/", *levels)
+
     def _state(self) -> _State:
         newest = self._files.last_match(f"{self.path}/commit=*")
         if newest is None:
-            return _State(self._seed)
+            return _State(self.seed)
         return _State(**json.loads(self._files.read_text(f"{newest}/_state.json")))
 
-    def _current_rows(self, state: _State, first: int = _SEED_COMMIT) -> DataFrame:
-        commits = range(max(first, state.first), state.last + 1)
-        older = [f"{self._folder(n)}/waiting=false" for n in commits if n < state.waiting_from]
-        newer = [self._folder(n) for n in commits if n >= max(state.waiting_from, 1)]
-        seeded = state if state.seed and _SEED_COMMIT in commits else None
-        return self._scan([*filter(self._files.exists, older), *newer], seeded)
-
-    def _scan(self, folders: list[str], seeded: _State | None = None) -> DataFrame:
-        """The rows of some folders and those of a seed that count, with the partition columns."""
-        columns, parts = schema(self.schema, self.partitions, commit=LONG), []
-        if seeded:
-            seed = self._partitioned(self.spark.read.schema(self.schema).parquet(seeded.seed))
-            seed = seed.where(~is_waiting()) if seeded.waiting_from else seed
-            parts.append(seed.withColumn("commit", F.lit(_SEED_COMMIT)))
-        if folders:
-            reader = self.spark.read.schema(columns).option("basePath", self.path)
-            parts.append(reader.parquet(*folders))
-        return union_batches(*parts) if parts else small_table(self.spark, [], columns)
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        values = {"waiting": is_waiting(), "month": F.trunc("date", "month")}
-        return rows.withColumns({name: values[name] for name in self.partitions.names})
+    def _current_rows(self, state: _State, after: int = -1) -> DataFrame:
+        """The rows that count, of the commits `after` one, with their partition columns."""
+        rows = self._scan(
+            [
+                folder
+                for folder, commit, partition in self._partition_folders()
+                if after < commit <= state.last and state.counts(commit, partition)
+            ]
+        )
+        if not state.seed or max(after + 1, state.first) > _SEED_COMMIT:
+            return rows
+        seed = self.spark.read.schema(self.schema).parquet(state.seed)
+        is_rewritten = self._partition_name().isin(list(state.since))
+        return with_partitions(seed, self.partitions).where(~is_rewritten).union(rows)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        columns = schema(self.schema, **dict.fromkeys(self.partitions, TEXT))
+        if not folders:
+            return small_table(self.spark, [], columns)
+        reader = self.spark.read.schema(schema(columns, commit=LONG)).option("basePath", self.path)
+        return reader.parquet(*folders).drop("commit")
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, starts_over: bool = False, waiting_from: int = 0
+        self, rows: DataFrame, batch: Batch | None, since: Mapping[str, int] | None
     ) -> Written:
+        """Commit `rows`. Some partitions then count only `since` a commit; None starts over."""
         if batch:
             number, commit = self._state().batches.get(batch.stream, (-1, None))
             if number >= batch.number:
                 return Written(self, commit)
         with self._files.staging(self.path) as staged:
-            count, highest_id = self._write_files(conform(rows, self.schema), staged)
-            if count == 0 and not starts_over:
+            placed = with_partitions(conform(rows, self.schema), self.partitions)
+            count, highest_id = self._write_files(placed, staged)
+            if count == 0 and since == {}:
                 return Written(self)
             # If another job takes the commit number first, try again on top of its commit.
             while True:
@@ -168,9 +214,9 @@ class Table:
                 commit = old.last + 1
                 state = _State(
                     seed=old.seed,
-                    first=commit if starts_over else old.first,
+                    first=commit if since is None else old.first,
                     last=commit,
-                    waiting_from=max(old.waiting_from, waiting_from),
+                    since={} if since is None else old.since | since,
                     highest_id=max(old.highest_id or 0, highest_id),
                     batches=old.batches | ({batch.stream: (batch.number, commit)} if batch else {}),
                 )
@@ -180,80 +226,7 @@ class Table:
                     return Written(self, commit, count)
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
-        return write_counted(rows, lambda counted: counted.write.parquet(folder)), 0
-
-
-class RecordsTable(Table):
-    """Records by month. A commit keeps those that wait for market data in a folder of their own.
-
-    The others are only ever appended. An update writes a new edition of the waiting ones, and
-    readers skip the earlier editions. It may run beside an append, whose rows it leaves alone.
-    """
-
-    partitions = schema(waiting=BOOLEAN, month=DATE)
-
-    def read(self, dates: Collection[date] | None = None, after: int = -1) -> DataFrame:
-        """The records as they are now; optionally only those of `dates`, or `after` a commit."""
-        rows = self._current_rows(self._state(), after + 1)
-        if dates is not None:
-            months = set(map(month_start, dates))
-            rows = rows.where(is_any_date("date", dates) & is_any_date("month", months))
-        return rows.select(*self.schema.names)
+        def write(counted: DataFrame) -> None:
+            counted.write.partitionBy(*self.partitions).parquet(folder)
 
-    def highest_id(self) -> int:
-        """The highest id that the table ever held, or 0. Each commit keeps it."""
-        known = self._state().highest_id
-        return self.read().agg(F.expr(_HIGHEST_ID)).first()[0] if known is None else known
-
-    def waiting(self) -> DataFrame:
-        """The records without market data, read from the few folders that can hold any."""
-        return self._waiting(self._state())
-
-    def update_waiting(
-        self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-    ) -> Written:
-        """Replace the waiting records by `change(waiting records)`, unless that has no rows."""
-        state = self._state()
-        return self._write(change(self._waiting(state)), batch, waiting_from=state.last + 1)
-
-    def _waiting(self, state: _State) -> DataFrame:
-        rows = self._current_rows(state, state.waiting_from)
-        return rows.where("waiting").select(*self.schema.names)
-
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
-        # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
-        # sort lets readers skip row groups by date.
-        writer = F.pmod(F.hash("id"), _WRITERS_PER_DATE)
-        dealt = self._partitioned(rows).withColumn("writer", writer)
-        clustered, seen = dealt.hint("rebalance", "date", "writer").drop("writer"), Observation()
-        observed = clustered.observe(seen, F.count("*").alias("rows"), F.expr(_HIGHEST_ID))
-        in_order = observed.sortWithinPartitions(*self.partitions.names, "date")
-        in_order.write.partitionBy(*self.partitions.names).parquet(folder)
-        return seen.get["rows"], max(seen.get["id"], self.highest_id())
-
-
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes a new edition; readers open only that."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, columns, seed=None)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame) -> Written:
-        """Insert or replace rows, which must be unique by key. No other job may write meanwhile.
-
-        The result is the whole new edition; no rows make none. Repeating it is harmless.
-        """
-        # The rows are needed twice, and those of a streaming aggregate should be computed once.
-        with scratch_tables(self.spark) as store:
-            changed = store(conform(rows, self.schema))
-            if changed.isEmpty():
-                return Written(self)
-            return self.replace(without_keys(self.read(), changed, self.keys).unionByName(changed))
-
-    def read(self) -> DataFrame:
-        """The latest edition. A table with appended commits is refused, as keys may repeat."""
-        state = self._state()
-        if state.last > max(state.first, _SEED_COMMIT + 1):
-            raise ValueError(f"{self.path} is not a single edition; replace it by one row per key")
-        return self._current_rows(state).select(*self.schema.names)
+        return write_counted(rows, write), 0

@@ -33,12 +33,21 @@ class FilingQueue:
         self.archive_folder = archive_folder
         self._files = Files(spark)
 
-    def append(self, lines: DataFrame) -> int:
-        """Add the column `line` after all earlier lines, in its order, and count the lines."""
+    def append(self, lines: DataFrame, batch: Batch | None = None) -> int:
+        """Add the column `line` after all earlier lines, in its order, and count the lines.
+
+        The files of a `batch` pass through a folder of its own, which stays. A replay therefore
+        counts nothing, and only hands over the files that are still there.
+        """
+        count = 0
         with self._files.staging(self.folder) as staged:
-            count = write_counted(lines.select("line"), lambda rows: rows.write.text(staged))
+            outbox = f"{self.folder}/_batches/{batch.stream}-{batch.number}" if batch else staged
+            if not self._files.exists(outbox):
+                count = write_counted(lines.select("line"), lambda rows: rows.write.text(staged))
+                if batch:
+                    self._files.move(staged, outbox)
             stamp = unique_stamp()
-            parts = [path for path, size in self._files.data_files(staged).items() if size]
+            parts = [path for path, size in self._files.data_files(outbox).items() if size]
             for number, path in enumerate(sorted(parts, key=_part_order)):
                 self._files.move(path, f"{self.folder}/{stamp}-{number:07d}.txt")
         return count

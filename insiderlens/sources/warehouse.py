@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from insiderlens import schemas
 from insiderlens.settings import Paths
 from insiderlens.sources.files import Files, unique_stamp
-from insiderlens.sources.tables import KeyedTable, RecordsTable, Table
+from insiderlens.sources.partitioned import Partitions, by_month
+from insiderlens.sources.records import RecordsTable
+from insiderlens.sources.tables import Table
 from insiderlens.sources.text_files import FilingQueue
 
 log = logging.getLogger(__name__)
@@ -51,7 +53,7 @@ class Warehouse:
     @cached_property
     def summary(self) -> Table:
         """The date, symbol, section and code of every admitted cluster."""
-        return self.table("summary", schemas.SUMMARY)
+        return self.table("summary", schemas.SUMMARY, by_month("date"))
 
     @cached_property
     def page_quotes(self) -> Table:
@@ -72,13 +74,10 @@ class Warehouse:
         """Where the table or folder `name` lives."""
         return self.paths.locations.get(name, f"{self.paths.warehouse}/{name}").rstrip("/")
 
-    def table(self, name: str, columns: StructType) -> Table:
+    def table(self, name: str, columns: StructType, partitions: Partitions | None = None) -> Table:
         """The table `name`, which is empty until it is written or seeded."""
-        return Table(self.spark, self.location(name), columns, self.paths.seeds.get(name))
-
-    def keyed_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
-        """The table `name` with one row per value of `keys`."""
-        return KeyedTable(self.spark, self.location(name), columns, keys)
+        seed = self.paths.seeds.get(name)
+        return Table(self.spark, self.location(name), columns, seed, partitions or {})
 
     def reject(self, rejects: DataFrame, *stages: str) -> int:
         """Store the rejects that no earlier run has stored, and return their number.

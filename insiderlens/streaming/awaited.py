@@ -19,6 +19,7 @@ from insiderlens.scratch import scratch_tables
 from insiderlens.settings import DEFAULTS, IngestSettings, Settings
 from insiderlens.sources.tables import Batch, Table
 from insiderlens.sources.warehouse import Warehouse
+from insiderlens.sources.writing import write_counted
 from insiderlens.streaming.runner import for_each_batch
 
 AWAITED = schema(url=TEXT, next_attempt=INT)
@@ -77,9 +78,10 @@ def settle_filings(
         appended = warehouse.records.append(records).count
 
         undecided = progress.where(F.isnull("capture")).select(*AWAITED.names)
-        waiting = awaited.replace(awaited.read().join(touched, "url", "left_anti").union(undecided))
-    warehouse.publish_table("filing_requests", waiting.rows())
-    warehouse.report("await_pages", appended=appended, rejected=rejected, waiting=waiting.count)
+        awaited.swap(awaited.read().join(touched, "url", "left_semi"), undecided, ["url"])
+    with warehouse.publishing("filing_requests") as folder:
+        waiting = write_counted(awaited.read(), lambda rows: rows.write.parquet(folder))
+    warehouse.report("await_pages", appended=appended, rejected=rejected, waiting=waiting)
 
 
 def filing_states(warehouse: Warehouse) -> DataFrame:
@@ -118,7 +120,7 @@ def _outcomes(transactions: DataFrame) -> DataFrame:
 
 
 def _awaited(warehouse: Warehouse) -> Table:
-    return warehouse.table("awaited_filings", AWAITED)
+    return warehouse.table("awaited_filings", AWAITED, {"attempt": "string(next_attempt)"})
 
 
 def _settled(warehouse: Warehouse) -> Table:

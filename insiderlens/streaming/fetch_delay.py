@@ -17,7 +17,8 @@ from insiderlens.operators.queue import valid_entries
 from insiderlens.schemas import TEXT, TIME, schema
 from insiderlens.scratch import scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.tables import Batch, KeyedTable
+from insiderlens.sources.partitioned import by_month
+from insiderlens.sources.tables import Batch, Table
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.sources.writing import conform
 from insiderlens.streaming.runner import for_each_batch
@@ -48,7 +49,7 @@ def track_fetch_delay(
         history = matches.read().unionByName(conform(fetches.read(), EVENT))
         with scratch_tables(warehouse.spark) as store:
             known = store(among(history, store(new.select("url").distinct()), "url"))
-            matches.upsert(_match(new.unionByName(known)))
+            matches.upsert(_match(new.unionByName(known)), ["url"])
 
     entries = valid_entries(lines, settings.queue_delimiter)
     queueings = conform(entries.withColumnRenamed("appended_at", "queued_at"), EVENT)
@@ -87,5 +88,5 @@ def _match(events: DataFrame) -> DataFrame:
     )
 
 
-def _matches(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("fetch_delay", EVENT, ["url"])
+def _matches(warehouse: Warehouse) -> Table:
+    return warehouse.table("fetch_delay", EVENT, by_month("queued_at"))

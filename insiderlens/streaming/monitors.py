@@ -11,37 +11,42 @@ from pyspark.sql.streaming import StreamingQuery
 from insiderlens.operators import filings, listings, quotes, screening
 from insiderlens.schemas import DATE, LONG, TEXT, TIME, schema
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.tables import KeyedTable
+from insiderlens.sources.partitioned import by_hash, by_month
+from insiderlens.sources.tables import Table
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.streaming.runner import for_each_batch
 
 POLLING_INTERVAL = "20 minutes"
 
-# The key columns and the value columns of each live table.
+# The key columns, the value columns and the partitions of each live table.
 LIVE_TABLES = {
     "code_counts": (
         schema(date=DATE, symbol=TEXT, acquired_or_disposed=TEXT),
         schema(n=LONG, last_id=LONG),
+        by_month("date"),
     ),
     "latest_quotes": (
         schema(symbol=TEXT),
         schema(seq=LONG, quoted_at=TIME, market_cap=LONG, average_volume=LONG),
+        by_hash("symbol"),
     ),
     "listed_filings": (
         schema(url=TEXT),
         schema(first_polled_at=TIME, last_polled_at=TIME, sightings=LONG),
+        by_month("first_polled_at"),
     ),
     "fetch_health": (
         schema(window_start=TIME),
         schema(captures=LONG, ready=LONG, blank=LONG, retries=LONG),
+        by_month("window_start"),
     ),
 }
 
 
-def live_table(warehouse: Warehouse, name: str) -> KeyedTable:
+def live_table(warehouse: Warehouse, name: str) -> Table:
     """One of the `LIVE_TABLES`."""
-    keys, values = LIVE_TABLES[name]
-    return warehouse.keyed_table(name, schema(keys, values), keys.names)
+    keys, values, partitions = LIVE_TABLES[name]
+    return warehouse.table(name, schema(keys, values), partitions)
 
 
 def track_code_counts(
@@ -104,5 +109,5 @@ def track_fetch_health(
 
 def _track(warehouse: Warehouse, name: str, totals: DataFrame, every: str | None) -> StreamingQuery:
     """Keep a live table equal to an aggregate by upserting the keys that each batch changes."""
-    table = live_table(warehouse, name)
-    return for_each_batch(warehouse, name, totals, lambda changed, _: table.upsert(changed), every)
+    table, keys = live_table(warehouse, name), LIVE_TABLES[name][0].names
+    return for_each_batch(warehouse, name, totals, lambda rows, _: table.upsert(rows, keys), every)

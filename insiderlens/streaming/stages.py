@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.operators import quotes
 from insiderlens.operators.records import filter_enriched
-from insiderlens.plans.discover import discover
 from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
 from insiderlens.schemas import LONG, TEXT, schema
 from insiderlens.settings import DEFAULTS, Schedule, Settings
@@ -23,6 +22,7 @@ from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.streaming.awaited import filing_events, settle_filings
+from insiderlens.streaming.polls import settle_polls
 from insiderlens.streaming.records import screen_after
 from insiderlens.streaming.runner import for_each_batch
 
@@ -58,13 +58,9 @@ class Stages:
         ]
 
     def start_discover(self, every: str | None = None) -> StreamingQuery:
-        """Queue the filings of arriving listing pages."""
-
-        def process(captures: DataFrame, _: Batch) -> None:
-            discover(self.warehouse, captures, self.settings, expect_all_feeds=False)
-
+        """Queue the filings of each poll once a page has loaded; reject it once none can."""
         listings = self.inputs.stream("listing_captures")
-        return for_each_batch(self.warehouse, "stage_discover", listings, process, every)
+        return settle_polls(self.warehouse, listings, self.settings, every)
 
     def start_ingest(self, every: str | None = None) -> StreamingQuery:
         """Load the filings of arriving queue files once their pages are in, and archive the files.

@@ -116,5 +116,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html):
     builder = _TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    # On closing, the parser would look for elements inside a comment that never ends.
+    if not builder.rawdata.startswith("<!--"):
+        builder.close()
     return builder.path[0]

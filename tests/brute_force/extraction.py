@@ -1,6 +1,10 @@
 """Pages, read through a tree one at a time."""
 
+import calendar
 import re
+from collections import Counter
+from datetime import date
+from itertools import count, product, takewhile
 
 from tests.brute_force import transactions
 from tests.brute_force.basics import Node, ascii_only, grouped, joined, parse, piece
@@ -105,6 +109,93 @@ def extract_table(data):
     return [(*key, name, text) for key, name, text, *_ in _table_cells(data)]
 
 
+def _own_rows(node, in_head=False):
+    for child in node.children:
+        if isinstance(child, Node) and child.name != "table":
+            if child.name == "tr":
+                nodes = [cell for cell in child.children if isinstance(cell, Node)]
+                yield in_head, [cell for cell in nodes if cell.name in ("td", "th")]
+            yield from _own_rows(child, in_head or child.name == "thead")
+
+
+def table_grid(html):
+    """(row_pos, col_pos, headers, cell), from a grid that is filled slot by slot."""
+
+    def span(cell, name):
+        written = cell.attributes.get(name, "").strip()
+        return range(int(written) if re.fullmatch("0*([1-9][0-9]{0,2}|1000)", written) else 1)
+
+    tables, slots = parse(html).find("table", "class", "table"), {}
+    rows = list(_own_rows(tables[0])) if tables else []
+    for top, (_, cells) in enumerate(rows):
+        for cell in cells:
+            left = next(column for column in count() if (top, column) not in slots)
+            for down, across in product(span(cell, "rowspan")[: len(rows)], span(cell, "colspan")):
+                slots.setdefault((top + down, left + across), cell)
+
+    numbers = range(len(rows))
+    leading = takewhile(lambda n: all(cell.name == "th" for cell in rows[n][1]), numbers)
+    head = [n for n in numbers if rows[n][0]] or list(leading)
+    return [
+        (
+            row_pos,
+            column,
+            [cell.text() for cell in dict.fromkeys(slots.get((n, column)) for n in head) if cell],
+            slots[row, column].text() if (row, column) in slots else None,
+        )
+        for row_pos, row in enumerate(n for n in numbers if n not in head)
+        for column in range(1 + max((column for _, column in slots), default=-1))
+    ]
+
+
+def extract_table_grid(data):
+    return [(c["capture_id"], *row) for c in data.listing_captures for row in table_grid(c["html"])]
+
+
+def _date_readings(value):
+    """The day that a value names month first and day first, and its separators if it may vote."""
+
+    def day(year, month, number):
+        try:
+            return date(int(year), int(month), int(number)) if int(year) >= 1000 else None
+        except ValueError:
+            return None
+
+    names = [name.lower() for name in calendar.month_name]
+    months = {name[:size]: names.index(name) for name in names[1:] for size in (3, None)}
+    _, *pieces = re.split("([0-9]+|[A-Za-z]+)", value)
+    parts = pieces[::2]
+    if len(parts) == 1 and re.fullmatch("[0-9]{8}", parts[0]):
+        return [day(parts[0][:4], parts[0][4:6], parts[0][6:])] * 2, None
+    years, numbers = ([p for p in parts if re.fullmatch(n, p)] for n in (r"\d{4}", r"\d\d?"))
+    named = [months[part.lower()] for part in parts if part.lower() in months]
+    if len(parts) != 3 or len(years) != 1 or not numbers or len(named + numbers) != 2:
+        return [None] * 2, None
+    if named or parts[0] == years[0]:
+        return [day(*years, *named, *numbers)] * 2, None
+    return [day(*years, *numbers), day(*years, *numbers[::-1])], (pieces[1], pieces[3])
+
+
+def inferred_dates(values):
+    """(source, value, status, day as text) for some (source, value)."""
+    readings, lead, result = {each: _date_readings(each[1]) for each in values}, Counter(), []
+    for (source, _), (days, separators) in readings.items():
+        lead[source, separators] += bool(days[0]) - bool(days[1])
+    for (source, value), (days, separators) in readings.items():
+        margin = lead[source, separators]
+        left = {days[0] if margin >= 0 else None, days[1] if margin <= 0 else None} - {None}
+        status = ("invalid", "parsed", "ambiguous")[len(left)]
+        result.append((source, value, status, str(*left) if status == "parsed" else None))
+    return result
+
+
+def infer_date_formats(data):
+    signed = [row["value"] for row in data.label_rows if row["label"] == "Signature Date"]
+    lines = [row["line"].strip().split("|") for row in data.queue_lines]
+    queued = [("queue", fields[0]) for fields in lines if len(fields) == 2]
+    return inferred_dates([("signature", value) for value in signed if value is not None] + queued)
+
+
 def extract_row_links(data):
     return [
         (*key, href, "https://filings.example" + href, first_link)

@@ -9,13 +9,14 @@ from itertools import count, pairwise
 from operator import itemgetter
 from statistics import fmean
 
-from insiderlens.schemas import CODE, RECORD, SECTION, SHARES, SUMMARY
+from insiderlens.schemas import CODE, PRICE, RECORD, SECTION, SHARES, SUMMARY
 from insiderlens.settings import DEFAULTS
 from tests.brute_force import extraction, fetching, transactions
 from tests.brute_force.basics import ascii_only, grouped, joined, parse, pick, piece
 
 LOADED = [*RECORD.names[1:], "txn_pos"]
 FIGURES = ("market_cap", "average_volume")
+POLL = ("url", "polled_at")
 
 
 def amount(text):
@@ -157,6 +158,45 @@ def reprocess_filings(data):
     return result
 
 
+def key_totals(rows):
+    """The number of screened rows, their shares and their money."""
+    shares = [row[SHARES] for row in rows if row[SHARES] is not None]
+    money = [Fraction(row[SHARES] or 0) * Fraction(row[PRICE] or 0) for row in rows]
+    return len(rows), sum(shares), float(sum(money))
+
+
+def withdraw_corrected_rows(data):
+    corrected = {row[0] for row in reprocess_filings(data) if row[2] in ("recovered", "replaced")}
+    ids = {row["id"] for row in data.trade_records if row["url"] not in corrected}
+    keyed = [row for row in data.screened_records if row[SECTION] is not None]
+    screened, result = grouped(keyed, *SUMMARY.names), []
+    for key in {*screened, *pick(data.screened_summary, *SUMMARY.names)}:
+        left = [row for row in screened[key] if row["id"] in ids]
+        gone = len(screened[key]) - len(left)
+        states = {"orphan": not screened[key], "withdrawn": not left, "reduced": gone}
+        result.append((*key, next(filter(states.get, states), "kept"), gone, *key_totals(left)))
+    return result
+
+
+def stream_settle_polls(data):
+    feeds, result = {row["line"].strip() for row in data.feed_lines} - {""}, []
+    counted = [c for c in data.listing_captures if c["attempt"] <= 15 and c["url"] in feeds]
+    for poll, tries in grouped(sorted(counted, key=itemgetter("capture_id")), *POLL).items():
+        settling = [c for c in tries if extraction.table(c["html"]) or c["attempt"] == 15]
+        if not settling:
+            result.append((*poll, "waiting", None, [], max(c["attempt"] for c in tries) + 1))
+            continue
+        header, rows = extraction.table(settling[0]["html"]) or (None, [])
+        state = "no_table" if header is None else "queued" if "Date" in header else "no_date_header"
+        lines = []
+        for row in rows if state == "queued" else []:
+            text = "".join(text for text, _ in row[header.index("Date") :][:1])
+            for link in [href for _, href in row if href is not None][:1]:
+                lines.append(f"{text.split(' ')[0]}|https://filings.example{link}")
+        result.append((*poll, state, settling[0]["capture_id"], lines, None))
+    return result
+
+
 def project_records(data):
     return [
         (*key, amount(shares), code, amount(price), amount(owned), section, 0, 0)
@@ -251,6 +291,23 @@ def enrich_until_stable(data, records=None, limit=140):
     return result
 
 
+def backoff_quote_requests(data, limit=140, runs=8):
+    records, quotes = _current(data.trade_records), page_quotes(data)
+    due = {row["symbol"]: 1 for row in _recent_pending(records)}
+    listed, resolved = {symbol: [] for symbol in due}, {}
+    for run in range(1, runs + 1):
+        chosen = [symbol for symbol in sorted(due, key=due.get) if due[symbol] <= run][:limit]
+        for symbol in chosen:
+            listed[symbol].append(run)
+            due[symbol] = run + 2 ** len(listed[symbol])
+        urls = {"https://quotes.example/stocks/" + symbol for symbol in chosen}
+        apply(records, [quote for quote in quotes if quote["url"] in urls], "page")
+        for symbol in set(due) - {row["symbol"] for row in _recent_pending(records)}:
+            resolved[symbol] = run
+            del due[symbol]
+    return [(symbol, listed[symbol], resolved.get(symbol), due.get(symbol)) for symbol in listed]
+
+
 def scheduled_quote_cycle(data):
     times = [datetime(2024, 1, 29) + timedelta(hours=12 * run) for run in range(5)]
     records, listed, result, pages = [], Counter(), [], page_quotes(data)

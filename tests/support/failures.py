@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,6 +47,16 @@ def unreadable(folder, pattern):
         path.write_bytes(content)
 
 
+def garble_column(folder, name):
+    """Ruin one column in the Parquet files of a folder, and leave all others readable."""
+    for path in Path(folder).glob("*.parquet"):
+        layout, content = pq.read_metadata(path), bytearray(path.read_bytes())
+        chunk = layout.row_group(0).column(layout.schema.names.index(name))
+        start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
+        content[start : start + size] = b"\xff" * size
+        path.write_bytes(content)
+
+
 @contextmanager
 def losing_executors(spark, *seconds):
     """After each number of `seconds`, forget all shuffle output, as if its executor had died."""

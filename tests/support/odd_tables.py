@@ -6,6 +6,7 @@ Everything is made up for the tests, including the deliberately broken pages, li
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 from insiderlens.schemas import CODE, SECTION
 from tests.support import builders as make
@@ -60,7 +61,7 @@ def odd_tables(seed=0):
         "label_rows": _label_rows(draw),
         "field_specs": _field_specs(),
         "pages": [dict(page_id=n, html=jumbled_page(draw) if n else None) for n in range(80)],
-        "trade_details": [dict(row, owner_id=draw.choice([1, 1, 2, None])) for row in records[5:]],
+        "trade_details": _trade_details(draw, records),
         "daily_prices": _daily_prices(draw),
         "market_holidays": [dict(holiday_id=n, day=day) for n, day in enumerate(HOLIDAYS)],
     }
@@ -124,6 +125,13 @@ def _screened(draw, records):
     return copies[10:] + copies[40:] + stale + [make.record(symbol="GONE")]
 
 
+def _trade_details(draw, records):
+    return [
+        dict(row, owner_id=draw.choice([1, 1, 2, None]), trade_date=traded)
+        for row, traded in zip(records[5:], cycle([*DAYS, None]))
+    ]
+
+
 def _provider_quotes(draw):
     quotes = [
         make.provider_quote(
@@ -142,6 +150,7 @@ def _daily_prices(draw):
     prices = [
         dict(
             seq=seq,
+            shares_outstanding=[5000, 7000, 900, 0, None][seq % 5],
             symbol=draw.choice(["ACM", "acm", "BRK", "NÉO", "", None]),
             day=date(2023, 11, 25) + timedelta(days=draw.randrange(70)),
             close=draw.choice(

@@ -68,6 +68,8 @@ def test_the_processing_date_defaults_to_today():
 
 def test_the_stages_run_one_command_at_a_time(run, warehouse):
     write_lines(warehouse.queue.folder, make.queued("a")["line"])
+    write_lines(warehouse.location("feeds"), make.FEED)
+    assert run("discover --new") == {"queued": 0, "rejected": 1}
     assert run("ingest --date all") == {"appended": 2, "rejected": 0}
 
     assert run(f"--set quotes.url_prefix=q: request-quotes --date {TODAY}") == {"requests": 1}
@@ -80,6 +82,10 @@ def test_the_stages_run_one_command_at_a_time(run, warehouse):
 
     assert run("ingest-tables")["appended"] == {"trades": 0, "owners": 1}
     assert run("reprocess") == {"corrected": 0, "rejected": 0}
+    assert run("reprocess --withdraw")["withdrawn_rows"] == 0
+    assert run("enrich-backoff")["run"] == 1
+    assert run("learn-quote-layout")["rules"] == run("extract-quotes --learned")["appended"] == 0
+    assert run("infer-dates")["forms"] == 1
     assert run("quote-cycle")["requests"] == 0
     assert run("compact records")["rows"] == 2
     assert run(f"train missing_code --date {TODAY}")["held_out"] == 2

@@ -9,6 +9,7 @@ from insiderlens.plans import enrich
 from insiderlens.plans.daily import enrich_and_screen
 from insiderlens.plans.paced_enrichment import enrich_until_stable
 from insiderlens.plans.quote_cycle import request_history, run_quote_cycle
+from insiderlens.plans.reprocess import reprocess_filings
 from insiderlens.queries.trial import trial_warehouse
 from insiderlens.settings import DEFAULTS
 from insiderlens.sources.inputs import Inputs
@@ -69,7 +70,7 @@ def test_a_page_counts_for_the_symbol_that_it_shows(warehouse, table):
 
     outcome = enrich.enrich_from_pages(warehouse, captures, TODAY)
 
-    assert outcome.figures == {"rewritten": 5, "rejected": 2, "recent_pending": 3}
+    assert outcome.figures == {"rewritten": 2, "rejected": 2, "recent_pending": 3}
     enriched = figures(warehouse).where("average_volume > 0")
     assert_same_rows(enriched, [("NOW", *make.LIQUID.values())])
     assert_same_rows(
@@ -113,6 +114,19 @@ def test_the_quote_cycle_takes_late_input_once_and_only_pages_that_it_asked_for(
     assert_same_rows(history, [(first, 1), (second, 2)])
 
 
+def test_the_quote_cycle_does_not_bring_back_records_that_a_correction_removed(warehouse, inputs):
+    tables = inputs(
+        trade_records=[make.record(url=make.filing_url("a"), symbol="WRONG")],
+        filing_captures=[make.filing_capture("a", codes="A")],
+    )
+    later = make.NOON + timedelta(hours=1)
+    assert run_quote_cycle(warehouse, tables, later).figures["appended"] == 1
+    reprocess_filings(warehouse, tables.read("filing_captures"))
+
+    assert run_quote_cycle(warehouse, tables, later).figures["appended"] == 0
+    assert_same_rows(figures(warehouse), [("ACM", 0, 0)])
+
+
 def test_the_quotes_table_gains_leftovers_and_no_repeats(warehouse, table):
     pages = [make.quote_capture("ACM"), make.quote_capture("BRK", usual_layout=False)]
     captures = table("quote_captures", pages)

@@ -97,7 +97,7 @@ def test_screening_needs_no_single_task_broadcast_or_python(spark, configure, od
 
 def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, odd, plan_of):
     plan = plan_of(catalog.QUERIES["read_table"](spark, odd.folder))
-    assert "/records/commit=" in plan and re.search(r"PartitionFilters: \[.*waiting", plan)
+    assert "/records]" in plan and re.search(r"PartitionFilters: \[.*waiting", plan)
     assert "ReadSchema: struct<id:bigint,date:date,symbol:string>" in plan
 
 

@@ -12,6 +12,7 @@ from insiderlens.schemas import LONG, RECORD, TEXT, schema
 from insiderlens.session import small_table
 from insiderlens.settings import Paths
 from insiderlens.sources.files import Files
+from insiderlens.sources.partitioned import by_hash
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.warehouse import Warehouse
 from tests.support import builders as make
@@ -83,31 +84,31 @@ def test_replace_supersedes_earlier_commits_without_deleting_them(stored, pairs)
     assert [Path(folder).exists() for folder in stored.superseded_folders()] == [True]
 
 
-def test_upserts_keep_the_newest_row_across_editions(warehouse, pairs):
-    keyed = warehouse.keyed_table("pairs", PAIR, ["key"])
+def test_upserts_keep_the_newest_row_even_if_it_moves_to_another_partition(warehouse, pairs):
+    keyed = warehouse.table("pairs", PAIR, by_hash("value"))
     for changes in (dict(a=1, b=1, c=1), dict(a=None), dict(b=3), dict(d=4, b=4)):
-        keyed.upsert(pairs(**changes))
+        keyed.upsert(pairs(**changes), ["key"])
     assert len(keyed.superseded_folders()) == 3
     assert_same_rows(keyed.read(), [("a", None), ("b", 4), ("c", 1), ("d", 4)])
 
 
-def test_an_upsert_writes_a_whole_edition_unless_it_has_no_rows(warehouse, pairs):
-    keyed = warehouse.keyed_table("pairs", PAIR, ["value"])
-    keyed.upsert(pairs(kept=1, old=None))
-    written = keyed.upsert(pairs(new=None, added=2))
-    assert keyed.upsert(pairs()).commit is None
+def test_an_upsert_rewrites_only_the_partitions_of_the_rows_that_it_replaces(warehouse, pairs):
+    keyed = warehouse.table("pairs", PAIR, {"initial": "left(key, 1)"})
+    keyed.upsert(pairs(kept=1, old=None, other=3), ["value"])
+    written = keyed.upsert(pairs(new=None, key=2), ["value"])
+    assert keyed.upsert(pairs(), ["value"]).commit is None
 
-    expected = [("kept", 1), ("new", None), ("added", 2)]
+    expected = [("other", 3), ("new", None), ("key", 2)]
     assert_same_rows(written.rows(), expected)
-    with unreadable(keyed.path, "commit=0000000001/*.parquet"):
-        assert_same_rows(keyed.read(), expected)
+    with unreadable(keyed.path, "commit=0000000001/initial=o/*.parquet"):
+        assert_same_rows(keyed.read(), [("kept", 1), *expected])
 
 
-def test_a_keyed_table_with_appended_commits_is_refused(warehouse, stored, pairs):
-    stored.append(pairs(a=1))
-    stored.append(pairs(a=2))
-    with pytest.raises(ValueError, match="not a single edition"):
-        warehouse.keyed_table("pairs", PAIR, ["key"]).read()
+def test_a_table_without_partitions_is_rewritten_whole_and_may_become_empty(stored, pairs):
+    stored.append(pairs(a=1, b=2))
+    assert stored.swap(pairs(a=1), pairs(c=3), ["key"]).count == 2
+    stored.swap(stored.read(), pairs(), ["key"])
+    assert stored.read().isEmpty()
 
 
 def test_an_update_rewrites_only_waiting_records_and_keeps_a_concurrent_append(
@@ -122,7 +123,7 @@ def test_an_update_rewrites_only_waiting_records_and_keeps_a_concurrent_append(
         records.append(table("trade_records", [make.record(symbol="NEW", **make.WAITING)]))
         return waiting.withColumn("average_volume", F.lit(7))
 
-    assert records.update_waiting(enrich_while_another_job_appends).count == 1
+    assert records.rewrite(records.waiting(), enrich_while_another_job_appends).count == 1
     expected = [("OLD", 100_000), ("NULL", None), ("WAITS", 7), ("NEW", 0)]
     assert_same_rows(records.read().select("symbol", "average_volume"), expected)
     records.compact()
@@ -142,7 +143,7 @@ def test_a_read_opens_no_superseded_edition_of_the_waiting_records(spark, wareho
     records = warehouse.records
     records.append(table("trade_records", [make.record(), make.record(**make.WAITING)]))
     for _ in range(3):
-        records.update_waiting(lambda rows: rows.withColumn("market_cap", rows.market_cap + 1))
+        records.rewrite(records.waiting(), lambda r: r.withColumn("market_cap", r.market_cap + 1))
     assert sorted(column_of(records.read(), "market_cap")) == [3, make.LIQUID["market_cap"]]
     assert spark.read.parquet(*records.read().inputFiles()).count() == 2
 
