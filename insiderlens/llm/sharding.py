@@ -23,9 +23,6 @@ MAX_SHARDS = 1_000_000
 # One histogram settles at most this many bits of the median's rank.
 _BIN_BITS = 11
 
-# Each pass replays the cuts since the points were last stored, which are at most this many.
-_LEVELS_PER_STORE = 5
-
 # The slots of a shard are numbered in several ranges at once, and in more if they would be long.
 _MIN_RANGE_BITS = 6
 _ROWS_PER_RANGE = 1_000_000
@@ -129,16 +126,14 @@ def _grow_tree(points: DataFrame, rank_bits: int, shards: int, store: Store) ->
     passes = max(1, math.ceil(rank_bits / _BIN_BITS))
     coarsest, *finer = [rank_bits * left // passes for left in reversed(range(passes))]
 
-    for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STORE == 0:
-            points = store(points)
+    for _ in range((shards - 1).bit_length()):
         inner = points.where(F.col("leaves") > 1)
         medians = _median_bins(inner, root_spans, coarsest)
         for shift_before, shift in zip([coarsest, *finer], finer):
             medians = _refine(inner, medians, shift_before, shift)
         # The median point itself goes to the side that holds its middle.
         cut = F.col("bin") - (F.col("bytes") > 2 * F.col("wanted")).cast("int")
-        points = _descend(points, store(medians.select(*_NODE, "dimension", cut.alias("cut"))))
+        points = store(_descend(points, medians.select(*_NODE, "dimension", cut.alias("cut"))))
     return points.select("group", F.col("first").alias("shard"))
 
 
@@ -166,6 +161,7 @@ def _median_bins(points: DataFrame, root_spans: Column, shift: int) -> DataFrame
             F.min("step").alias("lowest"),
             F.max("step").alias("highest"),
         )
+        .repartition(*_NODE)
         .withColumn("width", span / F.get(root_spans, "dimension"))
         .withColumn("total", F.sum("bytes").over(whole).cast("decimal(20,0)"))
         .withColumn("wanted", F.expr("total * shiftright(leaves, 1) div leaves"))
@@ -180,6 +176,7 @@ def _refine(points: DataFrame, medians: DataFrame, shift_before: int, shift: int
         .where(F.shiftright(_rank(), shift_before) == F.col("bin"))
         .groupBy(*_NODE, "dimension", "wanted", F.shiftright(_rank(), shift).alias("bin"))
         .agg(F.sum("bytes").alias("bytes"))
+        .repartition(*_NODE)
     )
     return _last_wanted_bin(bins)
 
