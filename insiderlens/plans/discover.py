@@ -1,5 +1,7 @@
 """Discovery: from polled listing pages to the queue of filings."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from insiderlens.operators.pages import likely_requested
 from insiderlens.operators.queue import format_lines, union_batches
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.scratch import materialize, scratch_tables
+from insiderlens.schemas import BOOLEAN, TEXT, TIME
+from insiderlens.scratch import materialize
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.ledger import Ledger
+from insiderlens.sources.ledger import Claim, Ledger
 from insiderlens.sources.tables import Batch
 from insiderlens.sources.text_files import read_url_list
 from insiderlens.sources.warehouse import Warehouse
@@ -39,22 +42,27 @@ def discover_new(
     It judges them as the stream `settle_polls` does: a poll waits for its retries, and later
     captures of a settled one change nothing. With `by_attempt`, a poll that settles through several
     new captures at once is read from the one that `discover` would choose. `captures` must be the
-    whole table.
+    whole table. A run that stopped is completed first, from the captures that it saw, so no line is
+    queued twice.
     """
     feeds = read_feeds(warehouse)
-    ledger = Ledger(warehouse, "listing_captures", captures, "capture_id")
-    with scratch_tables(warehouse.spark) as store:
-        untaken = ledger.untaken().select("capture_id", *listings.POLL)
-        arrived = store(flag_keys(untaken, feeds, ["url"], "new"))
-        new = arrived.where("new")
+    uncaptured = _uncaptured(feeds, captures, settings)
+
+    def settle(claim: Claim) -> Outcome:
+        new = claim.rows.where("is_feed")
         likely = likely_requested(new, captures, listings.POLL)
         attempts = polls.judge_attempts(likely, settings.discovery)
-        marked = attempts.join(new.select("capture_id", "new"), "capture_id", "left")
-        settled = polls.newly_settled(marked, F.isnotnull("new"), by_attempt)
+        if claim.later is not None:
+            attempts = without_keys(attempts, claim.later, ["capture_id"])
+        marked = attempts.join(new.select("capture_id", "is_feed"), "capture_id", "left")
+        settled = polls.newly_settled(marked, F.isnotnull("is_feed"), by_attempt)
         rows = listings.poll_rows(settled, settings.discovery)
-        outcome = queue_polls(warehouse, rows, settings, _uncaptured(feeds, captures, settings))
-        ledger.mark_taken(arrived)
-    return outcome
+        return queue_polls(warehouse, rows, settings, uncaptured, batch=claim.batch)
+
+    notes = {"url": TEXT, "polled_at": TIME, "is_feed": BOOLEAN}
+    ledger = Ledger(warehouse, "listing_captures", captures, "capture_id", **notes)
+    claims = ledger.claims(lambda untaken: flag_keys(untaken, feeds, ["url"], "is_feed"))
+    return reduce(_added_up, map(settle, claims))
 
 
 def read_feeds(warehouse: Warehouse) -> DataFrame:
@@ -79,6 +87,11 @@ def queue_polls(
     return Outcome(filings, warehouse.report("discover", queued=queued, rejected=rejected.result()))
 
 
+def _added_up(one: Outcome, other: Outcome) -> Outcome:
+    figures = {name: count + other.figures[name] for name, count in one.figures.items()}
+    return Outcome(one.rows.union(other.rows), figures)
+
+
 def _uncaptured(feeds: DataFrame, captures: DataFrame, settings: Settings) -> DataFrame:
     counted = captures.where(F.col("attempt") <= settings.discovery.max_attempts)
     return as_rejects(without_keys(feeds, counted, ["url"]), "discover", "no_capture")

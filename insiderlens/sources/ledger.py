@@ -1,25 +1,46 @@
-"""Which rows of an input table the finished runs of a job have taken."""
+"""Which rows of an input table the runs of a job have taken."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from insiderlens.operators.joins import flag_keys, without_keys
 from insiderlens.operators.membership import file_id, is_file_scan, is_in_files
 from insiderlens.schemas import LONG, schema
+from insiderlens.sources.tables import Batch, Written
 from insiderlens.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Claim:
+    """The `rows` that one run took, and the `batch` under which it writes, if it took any.
+
+    A claim that is resumed after a stop also has the input rows that arrived `later`.
+    """
+
+    rows: DataFrame
+    batch: Batch | None = None
+    later: DataFrame | None = None
+
+
 class Ledger:
     """Keeps the integer `key` of every row taken, so that a row counts however late it arrives.
 
     `rows` is the whole input table. If it lies in several files, the ledger also keeps those that
-    have no row left to take. Later runs open neither them nor the older keys.
+    have no row left to take. Later runs open neither them nor the older keys. `notes` are further
+    columns to keep with each key.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, rows: DataFrame, key: str):
+    def __init__(
+        self, warehouse: Warehouse, table: str, rows: DataFrame, key: str, **notes: DataType
+    ):
+        self._warehouse, self._name = warehouse, f"taken_{table}"
         self._key, self._open, self._tracks_files = key, rows, is_file_scan(rows)
-        self._keys = warehouse.table(f"taken_{table}", schema(**{key: LONG}))
-        self._files = warehouse.table(f"taken_{table}_files", schema(file=LONG))
+        self._keys = warehouse.table(self._name, schema(**{key: LONG}, **notes))
+        self._files = warehouse.table(f"{self._name}_files", schema(file=LONG))
         self._matters = F.lit(True)
         if self._tracks_files:
             finished = self._files.read().toArrow()["file"].to_pylist()
@@ -27,16 +48,33 @@ class Ledger:
             self._matters = F.col(key) >= F.lit(self._open.agg(F.min(key)).first()[0])
 
     def untaken(self) -> DataFrame:
-        """The rows that no finished run has taken."""
+        """The rows that no run has marked as taken or claimed."""
         return without_keys(self._open, self._taken(), [self._key])
 
-    def mark_taken(self, rows: DataFrame) -> None:
+    def mark_taken(self, rows: DataFrame) -> Written:
         """Call this last, so that a run which stops earlier takes the rows again."""
-        self._keys.append(rows.select(self._key))
+        taken = self._keys.append(rows)
         if self._tracks_files:
             located = self._open.select(self._key, file_id().alias("file"))
             per_file = flag_keys(located, self._taken(), [self._key], "taken").groupBy("file")
             self._files.append(per_file.agg(F.bool_and("taken").alias("taken")).where("taken"))
+        return taken
+
+    def claims(self, add_notes: Callable[[DataFrame], DataFrame]) -> Iterator[Claim]:
+        """Take all rows before the work on them, for a job whose writes must not be repeated.
+
+        A claim is finished once the next is asked for. One that a stop left unfinished comes
+        first, with the same rows and batch as then, so that its sinks recognise the replay.
+        """
+        progress, last = f"{self._name}_progress", self._keys.last_commit()
+        if last > self._warehouse.recall(progress).get("commit", 0):
+            yield Claim(self._keys.read_commit(last), Batch(self._name, last), self.untaken())
+            self._warehouse.remember(progress, {"commit": last})
+
+        taken = self.mark_taken(add_notes(self.untaken()))
+        yield Claim(taken.rows(), Batch(self._name, taken.commit) if taken.commit else None)
+        if taken.commit:
+            self._warehouse.remember(progress, {"commit": taken.commit})
 
     def _taken(self) -> DataFrame:
         return self._keys.read().where(self._matters)

@@ -9,7 +9,7 @@ from insiderlens.sources.inputs import Inputs
 from insiderlens.streaming.polls import current_polls
 from insiderlens.streaming.stages import Stages
 from tests.support import builders as make
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, column_of
 from tests.support.failures import crash_on_write
 from tests.support.folders import Inbox, read_lines, write_lines
 
@@ -77,3 +77,33 @@ def test_waiting_polls_outlast_a_stop_that_repeats_no_line(warehouse, arrivals,
             ("slow", earlier, "waiting", None, [], 2),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    "place, after",
+    [("taken_listing_captures", True), ("queue", True), ("taken_listing_captures_progress", False)],
+)
+def test_an_incremental_run_that_stopped_is_completed_before_later_captures_count(
+    warehouse, arrivals, place, after
+):
+    inbox, inputs = arrivals
+    inbox.deliver(*DELIVERIES[0], *DELIVERIES[1])
+    with crash_on_write(place, after):
+        incrementally(warehouse, inputs)
+    inbox.deliver(*DELIVERIES[2], make.capture("slow", make.listing_page("c"), 4))
+    incrementally(warehouse, inputs)
+
+    lines = warehouse.queue.read().orderBy("line_no")
+    assert column_of(lines, "line") == [*QUEUED, make.queued("c")["line"]]
+    assert_same_rows(warehouse.rejects.read(), [("hopeless", "discover", "no_table")])
+
+
+def test_a_run_without_new_captures_queues_nothing_and_hides_nothing_from_the_next(
+    warehouse, arrivals
+):
+    inbox, inputs = arrivals
+    inbox.deliver(*DELIVERIES[0])
+    queued = [discover_new(warehouse, inputs.read("listing_captures")) for _ in range(2)]
+    inbox.deliver(*DELIVERIES[1])
+    queued.append(discover_new(warehouse, inputs.read("listing_captures")))
+    assert [outcome.figures["queued"] for outcome in queued] == [0, 0, len(QUEUED)]
