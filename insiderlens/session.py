@@ -23,6 +23,8 @@ STARTUP_OPTIONS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.datetime.java8API.enabled": "true",
+    # ICU's tables take every executor seconds to build, and Java has Unicode's mappings too.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Label rows compress so well that Spark's minimum of 1 MB holds seconds of work.
