@@ -64,6 +64,13 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return join_per_key(rows, _few_copies(other, keys), keys, "left_anti")
 
 
+def distinct_except(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """`rows.subtract(other)` as one aggregate, where Spark would first join and then aggregate."""
+    both = rows.withColumn("_own", F.lit(True)).union(other.withColumn("_own", F.lit(False)))
+    merged = both.groupBy(*rows.columns).agg(F.bool_and("_own").alias("_own"))
+    return merged.where("_own").drop("_own")
+
+
 def flag_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`: whether the row's keys occur in `other`."""
     known = other.select(*keys).distinct().withColumn(name, F.lit(True))

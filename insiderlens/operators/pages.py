@@ -165,7 +165,8 @@ def likely_requested(
 ) -> DataFrame:
     """All captures whose `keys` are `wanted` and a few others, without moving a page.
 
-    No page is read from a file that holds none of those captures.
+    No page is read from a file that holds none of those captures. A list that is short enough to
+    broadcast lets no other capture through.
     """
     listed = wanted.select(*keys)
     if fits_broadcast(listed):
@@ -179,6 +180,8 @@ def read_requested(
 ) -> DataFrame:
     """`read(attach_pages(urls, captures))`, but pages are read where they lie and joined after."""
     parsed = read(likely_requested(urls, captures))
+    if fits_broadcast(urls.select("url")):
+        return parsed
     counts = captures.groupBy("url").agg(F.count("*").alias("n"))
     return join_salted(
         parsed, urls.select("url"), ["url"], "left_semi", row_id="capture_id", counts=counts

@@ -112,16 +112,18 @@ def winning_quotes(quotes: DataFrame, *arrival: str) -> DataFrame:
     return winners.select("ticker", "winner.*")
 
 
-def winners_in_turn(winners: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ticker, what the `winning_quotes` of several sources leave in turn, with its `source`."""
+def winners_in_turn(offers: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ticker, what the quotes of several sources leave in turn, with its `source`.
+
+    A source may offer all its usable quotes, or only its `winning_quotes`.
+    """
     sources = [
         quoted.select("ticker", "seq", *FIGURES).withColumns(
             {"turn": F.lit(turn), "source": F.lit(name)}
         )
-        for turn, (name, quoted) in enumerate(winners.items())
+        for turn, (name, quoted) in enumerate(offers.items())
     ]
-    together = reduce(DataFrame.union, sources)
-    return winning_quotes(together, "turn", "source") if len(sources) > 1 else together
+    return winning_quotes(reduce(DataFrame.union, sources), "turn", "source")
 
 
 def latest_quotes(quotes: DataFrame, *within: Column) -> DataFrame:

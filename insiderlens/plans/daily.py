@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from insiderlens.operators.joins import flag_keys
+from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.quotes import provider_quote_rejects
 from insiderlens.plans.discover import discover_new
 from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
@@ -71,4 +71,6 @@ def daily_run(
         .groupBy(*SUMMARY.names)
         .agg(F.count("*").alias("admitted_rows"), F.count("ingested").alias("ingested_rows"))
     )
-    return Outcome(flag_keys(keys, screened.new_keys, SUMMARY.names, "new_key"), figures)
+    new_keys = screened.new_keys.withColumn("new_key", F.lit(True))
+    flagged = join_per_key(keys, new_keys, SUMMARY.names, "left").fillna(False, "new_key")
+    return Outcome(flagged, figures)

@@ -17,7 +17,7 @@ from insiderlens.operators.pages import read_requested
 from insiderlens.operators.records import filter_pending, filter_recent, is_waiting
 from insiderlens.operators.rejects import as_rejects
 from insiderlens.plans.outcome import Outcome
-from insiderlens.scratch import materialize, scratch_tables
+from insiderlens.scratch import materialize, scratch_tables, summarize
 from insiderlens.settings import DEFAULTS, QuoteSettings
 from insiderlens.sources.tables import Batch, Written
 from insiderlens.sources.text_files import write_url_list
@@ -28,7 +28,7 @@ def request_quotes(
     warehouse: Warehouse, as_of: date, layout: QuoteSettings = DEFAULTS.quotes
 ) -> Outcome:
     """Replace the export `quote_requests`, the list of addresses for the fetcher."""
-    requests = materialize(enrichment.quote_requests(warehouse.records.waiting(), as_of, layout))
+    requests = enrichment.quote_requests(warehouse.records.waiting(), as_of, layout)
     with warehouse.publishing("quote_requests") as folder:
         count = write_url_list(requests, folder)
     return Outcome(requests, warehouse.report("request_quotes", requests=count))
@@ -55,7 +55,7 @@ def enrich_from_provider(
 ) -> Outcome:
     """Apply the provider's quotes, and return the records that were waiting."""
     with warehouse.rejecting(quotes.provider_quote_rejects(feed), "provider") as rejected:
-        written = apply_winners(warehouse, {"provider": provider_winners(feed)}, batch)
+        written = apply_winners(warehouse, {"provider": quotes.usable_provider_quotes(feed)}, batch)
     figures = warehouse.report(
         "enrich_from_provider", rewritten=written.count, rejected=rejected.result()
     )
@@ -75,15 +75,15 @@ def enrich_from_pages(
     winning quotes of the `provider`, if given, are applied first and in the same commit.
     """
     with scratch_tables(warehouse.spark) as store:
-        waiting, winners = warehouse.records.waiting(), {}
+        waiting, offers = warehouse.records.waiting(), {}
         if provider is not None:
-            winners["provider"] = store(provider)
-            waiting = enrichment.apply_quotes(waiting, winners["provider"], "provider")
+            offers["provider"] = store(provider)
+            waiting = enrichment.apply_quotes(waiting, offers["provider"], "provider")
         requests = store(enrichment.quote_requests(waiting, as_of, layout, limited=False))
         read, rejects = read_answers(requests, captures, layout)
-        winners["page"] = quotes.winning_quotes(quotes.usable_page_quotes(read))
+        offers["page"] = quotes.usable_page_quotes(read)
         with warehouse.rejecting(rejects, "quote") as rejected:
-            written = apply_winners(warehouse, winners)
+            written = apply_winners(warehouse, offers)
     figures = warehouse.report(
         "enrich_from_pages",
         rewritten=written.count,
@@ -109,7 +109,7 @@ def read_answers(
 
 
 def apply_winners(
-    warehouse: Warehouse, winners: Mapping[str, DataFrame], batch: Batch | None = None
+    warehouse: Warehouse, offers: Mapping[str, DataFrame], batch: Batch | None = None
 ) -> Written:
     """Put the winning quotes of each source in turn on the waiting records, in one commit.
 
@@ -118,7 +118,7 @@ def apply_winners(
     """
     with scratch_tables(warehouse.spark) as store:
         # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
-        quoted = store(quotes.winners_in_turn(winners))
+        quoted = store(quotes.winners_in_turn(offers))
 
         def update(waiting: DataFrame) -> DataFrame:
             updated = enrichment.apply_quotes(waiting, quoted, F.col("source"))
@@ -133,7 +133,7 @@ def apply_winners(
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:
     """How many recent records still wait for a quote that could be requested."""
     pending = filter_pending(warehouse.records.waiting())
-    return filter_recent(pending, as_of, layout.recent_days).count()
+    return summarize(filter_recent(pending, as_of, layout.recent_days), F.count("*"))
 
 
 def _formerly_waiting(warehouse: Warehouse, update: Written) -> DataFrame:

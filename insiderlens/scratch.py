@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from insiderlens.session import is_local
 from insiderlens.sources.files import Files
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def summarize(rows: DataFrame, aggregate: Column) -> Any:
+    """An aggregate that gives one number or text for all `rows`, computed without a shuffle."""
+    seen = Observation()
+    rows.observe(seen, aggregate.alias("value")).write.format("noop").mode("append").save()
+    return seen.get["value"]
+
+
 def keep_table(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as Parquet in the shared folder, for a result that is read later.
 

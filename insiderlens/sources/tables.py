@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from insiderlens.operators.joins import with_keys, without_keys
 from insiderlens.schemas import LONG, TEXT, schema
-from insiderlens.scratch import scratch_tables
+from insiderlens.scratch import scratch_tables, summarize
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
 from insiderlens.sources.partitioned import Partitions, with_partitions
@@ -111,7 +111,8 @@ class Table:
         No other partition is read or written. Other jobs may only append meanwhile.
         """
         state, name = self._state(), self._partition_name()
-        touched = with_partitions(old, self.partitions).agg(F.collect_set(name)).first()[0]
+        names = F.to_json(F.collect_set(name))
+        touched = json.loads(summarize(with_partitions(old, self.partitions), names))
         held = self._current_rows(state).where(name.isin(touched)).select(*self.schema.names)
         return self._write(change(held), batch, dict.fromkeys(touched, state.last + 1))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insiderlens import schemas
+from insiderlens.operators.joins import distinct_except
 from insiderlens.settings import Paths
 from insiderlens.sources.files import Files, unique_stamp
 from insiderlens.sources.partitioned import Partitions, by_month
@@ -85,7 +86,7 @@ class Warehouse:
         They are compared only with the stored rejects of their `stages`, which skips other files.
         """
         earlier = self.rejects.read().where(F.col("stage").isin(*stages))
-        return self.rejects.append(rejects.subtract(earlier)).count
+        return self.rejects.append(distinct_except(rejects, earlier)).count
 
     @contextmanager
     def rejecting(self, rejects: DataFrame, *stages: str) -> Iterator[Future[int]]:

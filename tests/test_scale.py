@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from insiderlens import scratch, session
+from insiderlens.functions.symbols import ticker
 from insiderlens.operators import enrichment, filings, membership, ordered, pages, quotes, screening
 from insiderlens.operators.components import connected_components
+from insiderlens.operators.joins import distinct_except
 from insiderlens.operators.ranges import number_rows
 from insiderlens.plans.screen import unseen_candidates
 from insiderlens.sources.files import Files
@@ -227,6 +229,42 @@ def test_a_job_gives_the_same_result_when_executors_are_lost(spark, configure, s
         catalog.check_query(spark, name, sample)
 
 
+def jobs_started(spark):
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def test_a_daily_run_gives_its_rows_in_at_most_eighty_jobs(spark, sample):
+    before = jobs_started(spark)
+    catalog.check_query(spark, "daily_run", sample)
+    assert jobs_started(spark) - before <= 80
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_a_summary_covers_all_partitions_in_one_job(spark, count):
+    before = jobs_started(spark)
+    assert scratch.summarize(spark.range(count, numPartitions=7), F.count("*")) == count
+    assert jobs_started(spark) - before == 1
+
+
+def test_the_aggregate_difference_equals_the_joined_one_for_nulls_and_repeats(spark):
+    rows, other = (
+        spark.createDataFrame(values * 2, "name string, number int")
+        for values in (
+            [("a", 1), ("a", None), (None, None), ("b", 2)],
+            [("a", None), ("b", 2), ("c", 3)],
+        )
+    )
+    assert_same_rows(distinct_except(rows, other), [("a", 1), (None, None)])
+    assert_same_rows(distinct_except(other, rows), other.subtract(rows).collect())
+
+
+def test_tickers_have_the_upper_case_of_unicode_without_the_tables_of_icu(spark):
+    symbols = ["brk.b", "", "straße", "iıİé", "ǆŉﬁ", "ςσΐ", "яндекс", "\U00010428"]
+    rows = spark.createDataFrame(zip(symbols), "symbol string")
+    assert spark.conf.get("spark.sql.icu.caseMappings.enabled") == "false"
+    assert_same_rows(rows.select("symbol", ticker()), zip(symbols, map(str.upper, symbols)))
+
+
 def test_scratch_tables_end_with_their_block_but_checkpoints_of_them_do_not(spark):
     with scratch.scratch_tables(spark) as store:
         stored = store(spark.range(3))
