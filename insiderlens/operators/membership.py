@@ -1,14 +1,15 @@
 """Finding the few wide rows whose key is wanted, without shuffling or even reading the others."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insiderlens.operators.joins import with_keys
-from insiderlens.session import file_count
+from insiderlens.scratch import materialize
+from insiderlens.session import file_count, fits_broadcast
 
 # With three bits set per key, about one unwanted key in 400 passes.
 _BITS_PER_KEY = 32
@@ -38,6 +39,22 @@ def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return with_keys(rows.where(may_be_among(F.col(key), keys)), wanted, [key])
 
 
+def thin_history(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """`rows`, and as much of a `history` as a comparison by `keys` needs. Null is a key too.
+
+    An anti-join moves all of its right side, however few rows its left side has. So a history
+    that is too long to broadcast keeps only the keys of `rows` and a few others. The rows are then
+    computed once, so that the filter and the comparison see the same ones.
+    """
+    if fits_broadcast(history.select(*keys)):
+        return rows, history
+    rows = materialize(rows)
+    typed = [F.col(key).try_cast(history.schema[key].dataType) for key in keys]
+    return rows, history.where(may_be_among(F.xxhash64(*keys), rows.select(F.xxhash64(*typed))))
+
+
 def find_late(scan: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that the filter `find` keeps, read only from the files that hold any.
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from insiderlens.operators.joins import join_per_key
 from insiderlens.operators.quotes import provider_quote_rejects
 from insiderlens.plans.discover import discover_new
-from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
+from insiderlens.plans.enrich import enrich_from_pages, request_quotes
 from insiderlens.plans.ingest import ingest
 from insiderlens.plans.outcome import Outcome
+from insiderlens.plans.provider import current_winners, keep_winners
 from insiderlens.plans.screen import screen_since_last_run
 from insiderlens.schemas import SECTION, SUMMARY
 from insiderlens.settings import DEFAULTS, Settings
 from insiderlens.sources.inputs import Inputs
+from insiderlens.sources.ledger import FileLedger
 from insiderlens.sources.warehouse import Warehouse
 
 
@@ -30,15 +32,18 @@ def enrich_and_screen(
 ) -> Outcome:
     """Fill market data from the provider, fill the rest from quote pages, then screen.
 
+    Of a feed in several files, only those are read that no earlier run has condensed to winners.
     Also publishes the list of quote pages that are still needed. Returns the outcome of the last
     stage that ran, with the figures of all of them.
     """
     figures, captures = {}, inputs.read("quote_captures")
     enrich = partial(enrich_from_pages, warehouse, captures, as_of, settings.quotes)
     if use_provider:
-        feed = inputs.read("provider_quotes")
-        with warehouse.rejecting(provider_quote_rejects(feed), "provider") as rejected:
-            last = enrich(provider_winners(feed))
+        feed = FileLedger(warehouse, "condensed_quotes", inputs.read("provider_quotes"))
+        winners = keep_winners if feed.tracks_files else current_winners
+        with warehouse.rejecting(provider_quote_rejects(feed.open_rows), "provider") as rejected:
+            last = enrich(winners(warehouse, feed.open_rows))
+        feed.mark_finished()
         figures["provider"] = {"rejected": rejected.result()}
     else:
         last = enrich()

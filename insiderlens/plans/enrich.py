@@ -93,11 +93,6 @@ def enrich_from_pages(
     return Outcome(_formerly_waiting(warehouse, written), figures)
 
 
-def provider_winners(feed: DataFrame) -> DataFrame:
-    """Per ticker, the quote of the provider's feed that a waiting record takes."""
-    return quotes.winning_quotes(quotes.usable_provider_quotes(feed))
-
-
 def read_answers(
     requests: DataFrame, captures: DataFrame, layout: QuoteSettings
 ) -> tuple[DataFrame, DataFrame]:

@@ -60,7 +60,7 @@ def run_quote_cycle(
         read = store(_read_answers(answers, captures, layout))
 
         winners = {
-            "provider": enrich.provider_winners(feed),
+            "provider": quotes.winning_quotes(quotes.usable_provider_quotes(feed)),
             "page": quotes.winning_quotes(quotes.usable_page_quotes(read)),
         }
         rejects = quotes.provider_quote_rejects(feed).union(quotes.page_quote_rejects(read))

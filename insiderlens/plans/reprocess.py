@@ -15,6 +15,7 @@ from insiderlens.plans.outcome import Outcome
 from insiderlens.schemas import CODE, OWNED, PRICE, SECTION, SHARES, TOTAL
 from insiderlens.scratch import Store, keep_table, scratch_tables
 from insiderlens.settings import DEFAULTS, IngestSettings
+from insiderlens.sources.records import DateIndex
 from insiderlens.sources.warehouse import Warehouse
 
 # What a page says about a transaction.
@@ -29,18 +30,19 @@ def reprocess_filings(
 
     Returns one row per stored filing with such a page. Its `outcome` is `rejected`, `blank_page` or
     `same` if the records stay, and else `recovered` (they were placeholders) or `replaced`. New
-    records wait for market data again. Only the months of corrected records are written. Run it
-    alone.
+    records wait for market data again. Only the dates of captured filings are read, and only the
+    months of corrected records are written. Run it alone.
     """
-    records = warehouse.records.read()
     with scratch_tables(warehouse.spark) as store:
         stored = store(stored_among(warehouse, store(captures.select("url").distinct())))
         pages = _newest_ready_pages(stored, captures, layout)
         transactions = store(filings.page_transactions(pages, layout))
         rejected = warehouse.reject(alignment.rejected_filings(transactions), "parse")
 
+        records = DateIndex(warehouse.records, "url").rows_near(stored)
         held = join_salted(records, stored, ["url"], "left_semi")
-        held = store(flag_keys(held, warehouse.screened.read(), ["id"], "screened"))
+        screened = DateIndex(warehouse.screened, "id").rows_near(held)
+        held = store(flag_keys(held, screened, ["id"], "screened"))
         verdicts = keep_table(_verdicts(filings.project_records(transactions), held, store))
 
         corrected = store(verdicts.where(F.col("outcome").isin(*_CORRECTING)).select("url"))

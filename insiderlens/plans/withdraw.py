@@ -79,6 +79,6 @@ def _totals_without(warehouse: Warehouse, gone: DataFrame) -> DataFrame:
     return apply_changes(
         with_partitions(totals.read(), totals.partitions).where(~is_stale),
         warehouse.summary.read(),
-        signed_changes(screened.read_months(is_stale)),
+        signed_changes(screened.read_partitions(is_stale)),
         signed_changes(gone, withdrawn=True),
     )

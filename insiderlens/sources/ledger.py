@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from insiderlens.operators.joins import flag_keys, without_keys
+from insiderlens.operators.joins import distinct_except, without_keys
 from insiderlens.operators.membership import file_id, is_file_scan, is_in_files
 from insiderlens.schemas import LONG, schema
 from insiderlens.sources.tables import Batch, Written
@@ -26,6 +26,27 @@ class Claim:
     later: DataFrame | None = None
 
 
+class FileLedger:
+    """Keeps the files of an input table that a job has finished. `open_rows` are all the others.
+
+    A file that is replaced counts as new. A table that is a single file is always open.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, rows: DataFrame):
+        self.open_rows, self.tracks_files = rows, is_file_scan(rows)
+        self._finished = warehouse.table(f"{name}_files", schema(file=LONG))
+        if self.tracks_files:
+            finished = self._finished.read().toArrow()["file"].to_pylist()
+            self.open_rows = rows.where(~is_in_files(finished))
+
+    def mark_finished(self, unfinished: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Close the open files, except those with a row that the filter `unfinished` keeps."""
+        if self.tracks_files:
+            located = self.open_rows.withColumn("file", file_id())
+            left = unfinished(located) if unfinished else located.limit(0)
+            self._finished.append(distinct_except(located.select("file"), left.select("file")))
+
+
 class Ledger:
     """Keeps the integer `key` of every row taken, so that a row counts however late it arrives.
 
@@ -38,26 +59,20 @@ class Ledger:
         self, warehouse: Warehouse, table: str, rows: DataFrame, key: str, **notes: DataType
     ):
         self._warehouse, self._name = warehouse, f"taken_{table}"
-        self._key, self._open, self._tracks_files = key, rows, is_file_scan(rows)
+        self._key, self._files = key, FileLedger(warehouse, self._name, rows)
         self._keys = warehouse.table(self._name, schema(**{key: LONG}, **notes))
-        self._files = warehouse.table(f"{self._name}_files", schema(file=LONG))
         self._matters = F.lit(True)
-        if self._tracks_files:
-            finished = self._files.read().toArrow()["file"].to_pylist()
-            self._open = rows.where(~is_in_files(finished))
-            self._matters = F.col(key) >= F.lit(self._open.agg(F.min(key)).first()[0])
+        if self._files.tracks_files:
+            self._matters = F.col(key) >= F.lit(self._files.open_rows.agg(F.min(key)).first()[0])
 
     def untaken(self) -> DataFrame:
         """The rows that no run has marked as taken or claimed."""
-        return without_keys(self._open, self._taken(), [self._key])
+        return self._untaken(self._files.open_rows)
 
     def mark_taken(self, rows: DataFrame) -> Written:
         """Call this last, so that a run which stops earlier takes the rows again."""
         taken = self._keys.append(rows)
-        if self._tracks_files:
-            located = self._open.select(self._key, file_id().alias("file"))
-            per_file = flag_keys(located, self._taken(), [self._key], "taken").groupBy("file")
-            self._files.append(per_file.agg(F.bool_and("taken").alias("taken")).where("taken"))
+        self._files.mark_finished(self._untaken)
         return taken
 
     def claims(self, add_notes: Callable[[DataFrame], DataFrame]) -> Iterator[Claim]:
@@ -76,5 +91,5 @@ class Ledger:
         if taken.commit:
             self._warehouse.remember(progress, {"commit": taken.commit})
 
-    def _taken(self) -> DataFrame:
-        return self._keys.read().where(self._matters)
+    def _untaken(self, rows: DataFrame) -> DataFrame:
+        return without_keys(rows, self._keys.read().where(self._matters), [self._key])

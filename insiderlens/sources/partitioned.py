@@ -1,17 +1,22 @@
 """Folders of partitioned Parquet, as Spark's own writer and reader keep them."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insiderlens.schemas import TEXT, schema
+from insiderlens.scratch import summarize
 from insiderlens.sources.writing import write_counted
 
 # The SQL of each partition column. It gives text that is never null, and fit to name a folder.
 Partitions = Mapping[str, str]
 
+# From new rows with their partition columns, a test of the partitions that may hold their keys.
+Search = Callable[[DataFrame], Column]
+
 # What stands for a null date, and for its month.
 UNDATED = "none"
 
@@ -35,6 +40,18 @@ def with_partitions(rows: DataFrame, partitions: Partitions) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in partitions.items()))
 
 
+def same_months(placed: DataFrame) -> Column:
+    """The `Search` of a table whose key decides the month. The calendar bounds the list."""
+    return F.col("month").isin(json.loads(summarize(placed, F.to_json(F.collect_set("month")))))
+
+
+def same_or_later_months(placed: DataFrame) -> Column:
+    """The `Search` of a table by the month of a first time, which late rows can only move back."""
+    month = F.col("month").try_cast("date")
+    first = summarize(placed, F.min(month).cast("string"))
+    return F.coalesce(month >= F.lit(first).cast("date"), F.isnull(month))
+
+
 def append_table(rows: DataFrame, path: str, partitions: Partitions) -> int:
     """Add rows to a folder, and return their number. Only one job may write there at a time."""
     placed = with_partitions(rows, partitions).hint("rebalance", *partitions)

@@ -40,10 +40,6 @@ class RecordsTable(Table):
             rows = rows.where(F.col("month").isin(months) & on_days)
         return rows.select(*self.schema.names)
 
-    def read_months(self, chosen: Column) -> DataFrame:
-        """The records of the months that a test of the partition column `month` chooses."""
-        return self._current_rows(self._state()).where(chosen).select(*self.schema.names)
-
     def months_changed(self, after: int) -> Column:
         """A test of the column `month`: whether it has gained or lost a row `after` a commit."""
         state = self._state()

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insiderlens.operators.joins import with_keys, without_keys
+from insiderlens.operators.membership import thin_history
 from insiderlens.schemas import LONG, TEXT, schema
 from insiderlens.scratch import scratch_tables, summarize
 from insiderlens.session import small_table
 from insiderlens.sources.files import Files
-from insiderlens.sources.partitioned import Partitions, with_partitions
+from insiderlens.sources.partitioned import Partitions, Search, with_partitions
 from insiderlens.sources.writing import conform, write_counted
 
 _SEED_COMMIT = 0
@@ -77,6 +78,7 @@ class Table:
     schema: StructType
     seed: str | None = None
     partitions: Partitions = field(default_factory=dict)
+    search: Search | None = None
 
     def __post_init__(self):
         self._files = Files(self.spark)
@@ -85,6 +87,16 @@ class Table:
         """The table as it is now. Later writes do not affect it."""
         return self._current_rows(self._state()).select(*self.schema.names)
 
+    def read_partitions(self, chosen: Column) -> DataFrame:
+        """The rows of the partitions that a test of the partition columns chooses."""
+        return self._current_rows(self._state()).where(chosen).select(*self.schema.names)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that may hold the keys of `rows`. Without a `search`, all of them."""
+        if not (self.search and self.last_commit()):
+            return self.read()
+        return self.read_partitions(self.search(with_partitions(rows, self.partitions)))
+
     def read_commit(self, commit: int | None) -> DataFrame:
         """The rows that one commit wrote."""
         return self._scan([self._folder(commit)] if commit else []).select(*self.schema.names)
@@ -101,7 +113,8 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Written:
         """Add the rows whose `keys`, by default all columns, the table does not hold yet."""
-        return self.append(without_keys(rows, self.read(), keys or self.schema.names))
+        keys = keys or self.schema.names
+        return self.append(without_keys(*thin_history(rows, self.read_near(rows), keys), keys))
 
     def rewrite(
         self, old: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -130,7 +143,7 @@ class Table:
         # The rows are needed again, and those of a streaming aggregate should be computed once.
         with scratch_tables(self.spark) as store:
             new = store(conform(rows, self.schema))
-            return self.swap(store(with_keys(self.read(), new, keys)), new, keys, batch)
+            return self.swap(store(with_keys(self.read_near(new), new, keys)), new, keys, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Written:
         """Make `rows` the whole content of the table. No other job may write meanwhile."""

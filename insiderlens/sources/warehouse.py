@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from insiderlens import schemas
 from insiderlens.operators.joins import distinct_except
+from insiderlens.operators.membership import thin_history
 from insiderlens.settings import Paths
 from insiderlens.sources.files import Files, unique_stamp
-from insiderlens.sources.partitioned import Partitions, by_month
+from insiderlens.sources.partitioned import Partitions, Search, by_month, same_months
 from insiderlens.sources.records import RecordsTable
 from insiderlens.sources.tables import Table
 from insiderlens.sources.text_files import FilingQueue
@@ -54,7 +55,7 @@ class Warehouse:
     @cached_property
     def summary(self) -> Table:
         """The date, symbol, section and code of every admitted cluster."""
-        return self.table("summary", schemas.SUMMARY, by_month("date"))
+        return self.table("summary", schemas.SUMMARY, by_month("date"), same_months)
 
     @cached_property
     def page_quotes(self) -> Table:
@@ -75,10 +76,16 @@ class Warehouse:
         """Where the table or folder `name` lives."""
         return self.paths.locations.get(name, f"{self.paths.warehouse}/{name}").rstrip("/")
 
-    def table(self, name: str, columns: StructType, partitions: Partitions | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        columns: StructType,
+        partitions: Partitions | None = None,
+        search: Search | None = None,
+    ) -> Table:
         """The table `name`, which is empty until it is written or seeded."""
         seed = self.paths.seeds.get(name)
-        return Table(self.spark, self.location(name), columns, seed, partitions or {})
+        return Table(self.spark, self.location(name), columns, seed, partitions or {}, search)
 
     def reject(self, rejects: DataFrame, *stages: str) -> int:
         """Store the rejects that no earlier run has stored, and return their number.
@@ -86,7 +93,7 @@ class Warehouse:
         They are compared only with the stored rejects of their `stages`, which skips other files.
         """
         earlier = self.rejects.read().where(F.col("stage").isin(*stages))
-        return self.rejects.append(distinct_except(rejects, earlier)).count
+        return self.rejects.append(distinct_except(*thin_history(rejects, earlier, ["url"]))).count
 
     @contextmanager
     def rejecting(self, rejects: DataFrame, *stages: str) -> Iterator[Future[int]]:

@@ -59,12 +59,12 @@ def settle_filings(
     """
     parsed = queue.parse_lines(events.select("line").dropna(), settings.queue_delimiter)
     awaited, settled = _awaited(warehouse), _settled(warehouse)
-    refused = settled.read().where(F.col("state") == "rejected").select("url")
+    refused = settled.read_partitions(F.col("refused") == "true").select("url")
 
     with scratch_tables(warehouse.spark) as store:
         fetched_again = with_keys(awaited.read().select("url"), events, ["url"])
         touched = store(parsed.where("valid").select("url").union(fetched_again).distinct())
-        done = stored_among(warehouse, touched).union(refused)
+        done = stored_among(warehouse, touched).union(refused.join(touched, "url", "left_semi"))
         due = store(touched.join(done, "url", "left_anti"))
         progress = store(_progress(due, captures, settings.ingest))
 
@@ -124,4 +124,4 @@ def _awaited(warehouse: Warehouse) -> Table:
 
 
 def _settled(warehouse: Warehouse) -> Table:
-    return warehouse.table("settled_filings", SETTLED)
+    return warehouse.table("settled_filings", SETTLED, {"refused": "string(state = 'rejected')"})

@@ -17,7 +17,7 @@ from insiderlens.operators.queue import valid_entries
 from insiderlens.schemas import TEXT, TIME, schema
 from insiderlens.scratch import scratch_tables
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.partitioned import by_month
+from insiderlens.sources.partitioned import by_month, same_months, same_or_later_months
 from insiderlens.sources.tables import Batch, Table
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.sources.writing import conform
@@ -40,13 +40,14 @@ def track_fetch_delay(
     """Keep, per filing, when it was first queued and its first capture within the deadline.
 
     Either stream may run ahead of the other by any time, since the time of every capture is kept. A
-    batch looks up only its own addresses.
+    batch looks up only its own addresses, and only the captures of the months of its deadlines.
     """
-    matches, fetches = _matches(warehouse), warehouse.table("fetch_times", FETCH)
+    matches = _matches(warehouse)
+    fetches = warehouse.table("fetch_times", FETCH, by_month("fetched_at"), same_months)
 
     def process(new: DataFrame, batch: Batch) -> None:
         fetches.append(new.where(F.isnotnull("fetched_at")), batch)
-        history = matches.read().unionByName(conform(fetches.read(), EVENT))
+        history = matches.read().unionByName(conform(fetches.read_near(_ends(new)), EVENT))
         with scratch_tables(warehouse.spark) as store:
             known = store(among(history, store(new.select("url").distinct()), "url"))
             matches.upsert(_match(new.unionByName(known)), ["url"])
@@ -74,6 +75,13 @@ def fetch_delays(warehouse: Warehouse, now: datetime | None = None) -> DataFrame
     )
 
 
+def _ends(events: DataFrame) -> DataFrame:
+    """The first and the last `fetched_at` that would be in time, for each queueing."""
+    queued_at = F.col("queued_at")
+    ends = F.explode(F.array(queued_at, queued_at + DEADLINE))
+    return events.where(queued_at.isNotNull()).select(ends.alias("fetched_at"))
+
+
 def _match(events: DataFrame) -> DataFrame:
     """Per queued filing, its first queueing and its first capture within the deadline of that."""
     queued_at, fetched_at = F.col("queued_at"), F.col("fetched_at")
@@ -89,4 +97,4 @@ def _match(events: DataFrame) -> DataFrame:
 
 
 def _matches(warehouse: Warehouse) -> Table:
-    return warehouse.table("fetch_delay", EVENT, by_month("queued_at"))
+    return warehouse.table("fetch_delay", EVENT, by_month("queued_at"), same_or_later_months)

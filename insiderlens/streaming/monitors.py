@@ -11,42 +11,47 @@ from pyspark.sql.streaming import StreamingQuery
 from insiderlens.operators import filings, listings, quotes, screening
 from insiderlens.schemas import DATE, LONG, TEXT, TIME, schema
 from insiderlens.settings import DEFAULTS, Settings
-from insiderlens.sources.partitioned import by_hash, by_month
+from insiderlens.sources.partitioned import by_hash, by_month, same_months, same_or_later_months
 from insiderlens.sources.tables import Table
 from insiderlens.sources.warehouse import Warehouse
 from insiderlens.streaming.runner import for_each_batch
 
 POLLING_INTERVAL = "20 minutes"
 
-# The key columns, the value columns and the partitions of each live table.
+# The key columns, the value columns and the partitions of each live table, and which of those a
+# batch searches for the rows that it replaces. Only `latest_quotes` does not grow with time.
 LIVE_TABLES = {
     "code_counts": (
         schema(date=DATE, symbol=TEXT, acquired_or_disposed=TEXT),
         schema(n=LONG, last_id=LONG),
         by_month("date"),
+        same_months,
     ),
     "latest_quotes": (
         schema(symbol=TEXT),
         schema(seq=LONG, quoted_at=TIME, market_cap=LONG, average_volume=LONG),
         by_hash("symbol"),
+        None,
     ),
     "listed_filings": (
         schema(url=TEXT),
         schema(first_polled_at=TIME, last_polled_at=TIME, sightings=LONG),
         by_month("first_polled_at"),
+        same_or_later_months,
     ),
     "fetch_health": (
         schema(window_start=TIME),
         schema(captures=LONG, ready=LONG, blank=LONG, retries=LONG),
         by_month("window_start"),
+        same_months,
     ),
 }
 
 
 def live_table(warehouse: Warehouse, name: str) -> Table:
     """One of the `LIVE_TABLES`."""
-    keys, values, partitions = LIVE_TABLES[name]
-    return warehouse.table(name, schema(keys, values), partitions)
+    keys, values, partitions, search = LIVE_TABLES[name]
+    return warehouse.table(name, schema(keys, values), partitions, search)
 
 
 def track_code_counts(

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insiderlens.operators import quotes
 from insiderlens.operators.records import filter_enriched
-from insiderlens.plans.enrich import enrich_from_pages, provider_winners, request_quotes
-from insiderlens.schemas import LONG, TEXT, schema
+from insiderlens.plans.enrich import enrich_from_pages, request_quotes
+from insiderlens.plans.provider import keep_winners
 from insiderlens.settings import DEFAULTS, Schedule, Settings
 from insiderlens.sources.inputs import Inputs
 from insiderlens.sources.tables import Batch
@@ -26,8 +26,6 @@ from insiderlens.streaming.polls import settle_polls
 from insiderlens.streaming.records import screen_after
 from insiderlens.streaming.runner import for_each_batch
 
-WINNING_QUOTE = schema(ticker=TEXT, seq=LONG, market_cap=LONG, average_volume=LONG)
-
 
 @dataclass(frozen=True)
 class Stages:
@@ -84,11 +82,13 @@ class Stages:
         Each batch ends by publishing the list of the quote pages that are still needed.
         """
 
-        def process(events: DataFrame, batch: Batch) -> None:
+        def process(events: DataFrame, _: Batch) -> None:
             # This stage's own updates wake it too, but leave no event.
             if events.isEmpty():
                 return
-            provider = self._provider_winners(events.where(F.isnotnull("seq")), batch)
+            offered = events.where(F.isnotnull("seq"))
+            self.warehouse.reject(quotes.provider_quote_rejects(offered), "provider")
+            provider = keep_winners(self.warehouse, offered)
             captures, day = self.inputs.read("quote_captures"), self.today()
             enrich_from_pages(self.warehouse, captures, day, self.settings.quotes, provider)
             request_quotes(self.warehouse, day, self.settings.quotes)
@@ -110,16 +110,6 @@ class Stages:
         enriched = filter_enriched(self.warehouse.records.changes())
         return for_each_batch(self.warehouse, "stage_screen", enriched, process, every)
 
-    def _provider_winners(self, feed: DataFrame, batch: Batch) -> DataFrame:
-        """The winners among new and earlier quotes, since records that arrive later need those too.
-
-        Only a batch's winning quotes can ever win overall, so only those are kept.
-        """
-        self.warehouse.reject(quotes.provider_quote_rejects(feed), "provider")
-        kept = self.warehouse.table("winning_quotes", WINNING_QUOTE)
-        kept.append(provider_winners(feed), batch)
-        return quotes.winning_quotes(kept.read())
-
 
 def drain(queries: list[StreamingQuery]) -> None:
     """Wait until all input at hand has passed through the stages, then stop them."""

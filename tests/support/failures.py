@@ -1,5 +1,6 @@
 """Failures on demand: a job that crashes at a chosen point, and executors that are lost."""
 
+import os
 import threading
 from contextlib import contextmanager
 from pathlib import Path
@@ -37,14 +38,23 @@ def crash_on_write(place, after=False):
 
 @contextmanager
 def unreadable(folder, pattern):
-    """Garble the matching files below a folder for the block, which then fails if it reads any."""
+    """Garble the matching files below a folder for the block, which then fails if it reads any.
+
+    They keep their sizes and times, so that they do not pass for new files.
+    """
+
+    def overwrite(path, content):
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     contents = {path: path.read_bytes() for path in Path(folder).rglob(pattern)}
     assert contents
-    for path in contents:
-        path.write_text("made unreadable for this test")
+    for path, content in contents.items():
+        overwrite(path, bytes(len(content)))
     yield
     for path, content in contents.items():
-        path.write_bytes(content)
+        overwrite(path, content)
 
 
 def garble_column(folder, name):
