@@ -11,7 +11,7 @@ Everything here is built-in Spark expressions, and no text is shuffled to find t
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insiderlens.llm.columns import named
@@ -26,6 +26,9 @@ from insiderlens.llm.mentions import (
 from insiderlens.operators.joins import join_salted
 from insiderlens.scratch import Store, keep_table, scratch_tables
 
+# Spark finds a position in a text by walking there, so `redact` cuts from blocks of this length.
+_BLOCK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -97,18 +100,20 @@ def redact(
 ) -> DataFrame:
     """`docs` with each span replaced by its kind, as in `[EMAIL]`. All else stays as it is.
 
-    Spans that overlap become one mark, that of the first.
+    Spans that overlap become one mark, that of the first. The time for a text is linear in its
+    length and its number of spans.
     """
     text = F.col("doc").getField(text_column)
 
-    def blank_out(state: Column, span: Column) -> Column:
-        clear = F.substring("text", state["end"] + 1, span["start"] - state["end"])
-        marked = F.concat(state["done"], clear, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        done = F.when(span["start"] >= state["end"], marked).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["end"], span["end"]).alias("end"))
+    def blank_out(blocks: Column) -> Column:
+        def up_to(mark: Column) -> Column:
+            begin, length = mark["clear_from"], mark["start"] - mark["clear_from"]
+            first, whole = ((chars / _BLOCK_CHARS).cast("int") for chars in (begin, length))
+            around = F.array_join(F.slice(blocks, first + 1, whole + 2), "")
+            return F.concat(F.substring(around, begin % _BLOCK_CHARS + 1, length), mark["label"])
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring("text", state["end"] + 1, F.length("text")))
+        rest = F.substring("text", F.col("last_end") + 1, F.length("text"))
+        return F.concat(F.array_join(F.transform("marks", up_to), ""), rest)
 
     keyed = docs.select(
         F.struct("*").alias("doc"),
@@ -116,9 +121,10 @@ def redact(
         readable(text_column).alias("text"),
     ).withColumn("text_hash", F.xxhash64("text"))
     keys = ["id", "text_hash"]
-    marks = findings.documents.toDF(*keys, "spans").where(F.size("spans") > 0).dropDuplicates(keys)
-    start = F.struct(F.lit(""), F.lit(0)).cast("struct<done: string, end: int>")
-    redacted = F.coalesce(F.aggregate("spans", start, blank_out, finish), text)
+    marks = _marks(findings.documents.toDF(*keys, "spans"), keys)
+    # As the argument of a function, the blocks are computed once rather than once per mark.
+    blocks = F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0))
+    redacted = F.when(F.isnull("marks"), text).otherwise(F.transform(blocks, blank_out)[0])
     return join_salted(keyed, marks, keys, "left", row_id="text_hash").select(
         [
             (redacted if name == text_column else F.col("doc").getField(name)).alias(name)
@@ -127,6 +133,21 @@ def redact(
     )
 
 
+def _marks(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """Per text with spans, their `last_end` and the `marks` (start, clear_from, label) in order."""
+    spanned = documents.where(F.size("spans") > 0).dropDuplicates(keys)
+    earlier = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    label = F.concat(F.lit("["), F.upper("span.kind"), F.lit("]")).alias("label")
+    opens = F.col("span.start") >= F.col("clear_from")
+    marks = F.sort_array(F.collect_list(F.when(opens, F.struct("span.start", "clear_from", label))))
+    return (
+        spanned.select(*keys, F.posexplode("spans").alias("place", "span"))
+        .withColumn("clear_from", F.coalesce(F.max("span.end").over(earlier), F.lit(0)))
+        .groupBy(*keys)
+        .agg(marks.alias("marks"), F.max("span.end").alias("last_end"))
+    )
+
+
 def _patterns() -> Column:
     """The patterns of a mention: its spelling, and its rough shape between the words around it."""
     before, after = (

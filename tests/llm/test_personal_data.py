@@ -89,6 +89,17 @@ def test_own_seeds_bring_a_new_kind_and_all_spans_can_be_blanked_out(documents):
     assert column_of(redacted.orderBy("doc_id"), "text") == ["é account [ACCOUNT]!"] * 10 + rest
 
 
+def test_a_long_text_full_of_addresses_is_redacted_whole(documents):
+    gaps = [" é😀\n" * (n % 200 if n % 50 < 3 else 1) + " " for n in range(30_000)]
+    text = "".join(f"user{n}@mail.example{gap}" for n, gap in enumerate(gaps))
+    docs = documents([text, text, "a@b.c"], ids=[1, 1, None])
+
+    redacted = redact(docs, find_personal_data(docs, method=Bootstrapping(rounds=0)))
+
+    whole = "".join(f"[EMAIL]{gap}" for gap in gaps)
+    assert_same_rows(redacted, [(1, whole), (1, whole), (None, "[EMAIL]")])
+
+
 def test_finding_mentions_needs_no_python_and_shuffles_no_text(spark):
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
     placed = place_mentions(find_mentions(docs, IDENTIFIER_LIKE, "doc_id", "text"), 6)
