@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from insiderlens.llm.preferences import ChatTemplate, format_preferences
 from tests.support.compare import rows_of
+from tests.support.failures import losing_executors
 
 SHORT = ChatTemplate(before_role="[", after_role="]", end_of_turn="$", separator="/")
 
@@ -87,5 +88,20 @@ def test_pairs_with_odd_turns_are_the_same_whole_and_in_parts(turns, as_if_large
         assert joined_parts(rows) == expected_pair(in_order(chosen, pair), in_order(rejected, pair))
 
 
+def test_pairs_are_whole_when_executors_are_lost(spark, turns, as_if_large):
+    roles = ["user", "assistant"] * 5
+    chosen = [(pair, n, role, f"{pair} {n}") for pair in range(40) for n, role in enumerate(roles)]
+    rejected = [(pair, n, role, text + "!" * (n >= pair % 10)) for pair, n, role, text in chosen]
+
+    parts = defaultdict(list)
+    formatted = format_preferences(turns(chosen), turns(rejected), SHORT, 4).orderBy("part")
+    with losing_executors(spark, 0.5, 1, 1.5):
+        for row in formatted.collect():
+            parts[row.conv_id].append(row)
+    assert {pair: joined_parts(rows) for pair, rows in parts.items()} == {
+        pair: expected_pair(in_order(chosen, pair), in_order(rejected, pair)) for pair in range(40)
+    }
+
+
 def test_no_turns_give_no_pairs(turns):
     assert format_preferences(turns([]), turns([])).isEmpty()
