@@ -15,6 +15,9 @@ from insiderlens.session import file_count, fits_broadcast
 _BITS_PER_KEY = 32
 _PROBES = 3
 
+# One unwanted key can have many rows, and for a short list it costs nothing to pass fewer.
+_MIN_WORDS = 64
+
 # The filter is sent to every task, so it stops growing at 32 MB. It then passes more unwanted keys.
 _MAX_WORDS = 1 << 22
 _WORDS_PER_PAGE = 1 << 12
@@ -28,7 +31,7 @@ def may_be_among(key: Column, wanted: DataFrame) -> Column:
     It probes a Bloom filter of bounded size, so it needs no shuffle; follow it with an exact join.
     Both keys must have the same type. `wanted` is counted now, and read again when the test runs.
     """
-    words = min(_MAX_WORDS, max(1, math.ceil(wanted.count() * _BITS_PER_KEY / 64)))
+    words = min(_MAX_WORDS, max(_MIN_WORDS, math.ceil(wanted.count() * _BITS_PER_KEY / 64)))
     word, bits = _word_and_bits(key, words)
     return F.get(_bloom_words(wanted, words).scalar(), word).bitwiseAND(bits) == bits
 
@@ -39,6 +42,15 @@ def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return with_keys(rows.where(may_be_among(F.col(key), keys)), wanted, [key])
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys` occur in `wanted` and few others, without moving any of them.
+
+    Null is a key too. The keys must have the same types on both sides, and `wanted` is read twice.
+    """
+    key = F.xxhash64(*keys)
+    return rows.where(may_be_among(key, wanted.select(key)))
+
+
 def thin_history(
     rows: DataFrame, history: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

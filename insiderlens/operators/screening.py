@@ -110,6 +110,21 @@ def stock_days(records: DataFrame, limits: Thresholds = DEFAULTS.thresholds) ->
     )
 
 
+def promising_days(records: DataFrame, screened: DataFrame, limits: Thresholds) -> DataFrame:
+    """The dates and symbols in which a run may admit a record, from counts alone.
+
+    They have a code with enough rows, one of them liquid. Their ratio passes too, unless they have
+    `screened` rows: those leave the counts, which can raise the ratio.
+    """
+    codes = code_counts(candidates(records), F.bool_or(is_liquid(limits)).alias("liquid"))
+    earlier = screened.select(*STOCK_DAY, F.lit(True).alias("screened"))
+    ratio = acquisition_ratio(*[sum_if(F.col(CODE) == code, "n") for code in "AD"])
+    has_code = F.bool_or(F.col("liquid") & (F.col("n") >= limits.min_count))
+    promising = has_code & (F.bool_or("screened") | (ratio > limits.min_ratio))
+    days = codes.unionByName(earlier, allowMissingColumns=True).groupBy(*STOCK_DAY)
+    return days.agg(promising.alias("promising")).where("promising").select(*STOCK_DAY)
+
+
 def summary_keys(screened: DataFrame) -> DataFrame:
     """The distinct date, symbol, section and code of the rows that have a section."""
     return screened.where(F.isnotnull(SECTION)).select(*SUMMARY.names).distinct()

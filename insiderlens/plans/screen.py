@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from insiderlens.operators import screening
 from insiderlens.operators.joins import with_keys
+from insiderlens.operators.membership import likely_among
 from insiderlens.plans.outcome import Outcome
 from insiderlens.reports.audits import summary_status
 from insiderlens.schemas import STOCK_DAY
-from insiderlens.scratch import materialize, scratch_tables
+from insiderlens.scratch import Store, materialize, scratch_tables
+from insiderlens.session import fits_broadcast
 from insiderlens.settings import DEFAULTS, Thresholds
 from insiderlens.sources.records import DateIndex
 from insiderlens.sources.warehouse import Warehouse
@@ -39,12 +41,20 @@ def screen_clusters(
     false. Given the records that `changed` since the last run, only their stocks and days are
     read, as no others can pass now.
     """
-    records, history = _tables_to_screen(warehouse, changed)
+    records = warehouse.records.read(dates := _dates_of(changed))
     undated = screening.undated_rejects(records if changed is None else changed)
     with (
         warehouse.rejecting(undated, "screen") as rejected,
         scratch_tables(warehouse.spark) as store,
     ):
+        if is_large := not fits_broadcast(records):
+            earlier = warehouse.screened.read(dates)
+            records = _promising_records(records, earlier, changed, limits, store)
+        elif changed is not None:
+            records = with_keys(records, screening.candidates(changed), STOCK_DAY)
+        history = _history(warehouse, records, changed)
+        if is_large and not fits_broadcast(history):
+            history = store(likely_among(history, records, ["id"]))
         passing = screening.screen(store(unseen_candidates(records, history)), limits)
         admitted = materialize(passing.withColumn("appended", ~F.col("id_taken")).drop("id_taken"))
 
@@ -98,16 +108,39 @@ def repair_summary(warehouse: Warehouse) -> Outcome:
     return Outcome(keys, warehouse.report("repair_summary", summary_keys=written.count))
 
 
-def _tables_to_screen(warehouse: Warehouse, changed: DataFrame | None) -> list[DataFrame]:
-    """The records of the days and stocks that `changed`, and the screened rows that matter to them.
+def _dates_of(changed: DataFrame | None) -> list[str] | None:
+    """The calendar bounds the list of dates. As literals, they let Spark skip whole files."""
+    if changed is None:
+        return None
+    return screening.candidates(changed).agg(F.collect_set("date").cast("array<string>")).first()[0]
 
-    A stale copy can hold any date, so the index of the screened ids tells which dates to read.
+
+def _promising_records(
+    records: DataFrame,
+    screened: DataFrame,
+    changed: DataFrame | None,
+    limits: Thresholds,
+    store: Store,
+) -> DataFrame:
+    """The candidates of those stocks and days that `changed` and in which some may pass.
+
+    Counts tell which those are, so hardly any other record is shuffled or written.
     """
     if changed is None:
-        return [warehouse.records.read(), warehouse.screened.read()]
+        days = store(screening.promising_days(records, screened, limits))
+    else:
+        touched = store(screening.candidates(changed).select(*STOCK_DAY).distinct())
+        near = [likely_among(rows, touched, STOCK_DAY) for rows in (records, screened)]
+        days = store(with_keys(screening.promising_days(*near, limits), touched, STOCK_DAY))
+    likely = likely_among(screening.candidates(records), days, STOCK_DAY)
+    return store(with_keys(likely, days, STOCK_DAY))
+
 
-    touched = screening.candidates(changed)
-    # The calendar bounds the list of dates. As literals, they let Spark skip whole files.
-    dates = touched.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
-    records = with_keys(warehouse.records.read(dates), touched, STOCK_DAY)
-    return [records, DateIndex(warehouse.screened, "id").rows_near(records)]
+def _history(warehouse: Warehouse, records: DataFrame, changed: DataFrame | None) -> DataFrame:
+    """The screened rows that may matter to `records`.
+
+    A stale copy can hold any date, so the index of the screened ids tells which dates to read.
+    """
+    if changed is None:
+        return warehouse.screened.read()
+    return DateIndex(warehouse.screened, "id").rows_near(records)

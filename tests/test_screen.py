@@ -16,6 +16,7 @@ from insiderlens.schemas import SECTION
 from insiderlens.settings import Thresholds
 from tests.support import builders as make
 from tests.support.compare import column_of
+from tests.support.costs import bulky_records, shuffled_by
 from tests.support.failures import crash_on_write, unreadable
 
 
@@ -119,3 +120,21 @@ def test_repair_adds_missing_keys_once_and_removes_nothing(warehouse, table):
 
     assert [repair_summary(warehouse).figures["summary_keys"] for _ in range(2)] == [1, 0]
     assert sorted(column_of(warehouse.summary.read(), "symbol")) == ["MISSING", "ORPHAN", "ORPHAN"]
+
+
+@pytest.mark.parametrize("on_changes", [False, True])
+def test_a_large_run_does_not_move_the_records_of_days_that_cannot_pass(
+    spark, warehouse, table, configure, on_changes
+):
+    warehouse.records.append(bulky_records(spark, code="D", symbol="SOLD"))
+    records = [dict(row, symbol=name) for name, (rows, _) in CASES.items() for row in rows]
+    # This day passes only because its admitted disposals have left the counts.
+    relieved = trades("DDAA", symbol="RELIEVED")
+    warehouse.records.append(table("trade_records", records + relieved))
+    warehouse.screened.append(table("trade_records", relieved[:2]))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changed = warehouse.records.read() if on_changes else None
+    assert shuffled_by(spark, lambda: screen_clusters(warehouse, changed=changed)) < 200_000
+    expected = Counter({name: count for name, (_, count) in CASES.items()}, RELIEVED=4)
+    assert Counter(column_of(warehouse.screened.read(), "symbol")) == expected
