@@ -16,6 +16,7 @@ from insiderlens.functions.numbers import acquisition_ratio, sum_if
 from insiderlens.operators.joins import join_salted
 from insiderlens.operators.screening import CODE_GROUP, candidates, is_liquid
 from insiderlens.schemas import CODE, STOCK_DAY
+from insiderlens.session import sized_partitions
 from insiderlens.settings import DEFAULTS, Thresholds
 
 
@@ -30,7 +31,7 @@ def replay_screen_runs(records: DataFrame, limits: Thresholds = DEFAULTS.thresho
     arrivals = rows.groupBy(*CODE_GROUP, "run").agg(
         F.count("*").alias("rows"), F.count_if(~F.col("liquid")).alias("stuck")
     )
-    by_day = arrivals.repartition(*STOCK_DAY)
+    by_day = arrivals.repartition(sized_partitions(records), *STOCK_DAY)
     admissions = _admissions(by_day, _runs_with_high_ratio(by_day, limits), limits)
     counts = arrivals.withColumn("n", F.col("rows") - F.col("stuck"))
     admitted = join_salted(rows.where("liquid"), admissions, [*CODE_GROUP, "run"], counts=counts)

@@ -12,6 +12,7 @@ from insiderlens.operators.joins import join_salted
 from insiderlens.reports.replay import replay_screen_runs
 from insiderlens.schemas import CODE, PRICE, SECTION, STOCK_SECTION
 from insiderlens.scratch import keep_table, scratch_tables
+from insiderlens.session import sized_partitions
 from insiderlens.settings import DEFAULTS, Thresholds
 
 HOLDING_CLOSES = 20
@@ -20,7 +21,9 @@ HOLDING_CLOSES = 20
 def daily_closes(prices: DataFrame, *more: str) -> DataFrame:
     """(ticker, day, close, *more) from the last delivered positive price of each stock and day."""
     counting = prices.where((F.col("symbol") != "") & (F.col("close") > 0))
-    per_day = counting.groupBy(ticker().alias("ticker"), "day")
+    named = counting.select(ticker().alias("ticker"), "day", "seq", "close", *more)
+    # Few prices are delivered twice, so aggregating before the shuffle would hold a whole split.
+    per_day = named.repartition(sized_partitions(prices), "ticker", "day").groupBy("ticker", "day")
     return per_day.agg(*[F.max_by(name, "seq").alias(name) for name in ("close", *more)])
 
 
@@ -50,6 +53,7 @@ def backtest_cluster_portfolio(
     daily = (
         daily_closes(prices)
         .unionByName(signals, allowMissingColumns=True)
+        .repartition(sized_partitions(prices), "ticker")
         .withColumn("closes", F.count("close").over(timeline))
         .withColumn("return", _gain(F.last("close", ignorenulls=True).over(before), F.col("close")))
         .withColumn("held", F.max(is_signal).over(buying_span))

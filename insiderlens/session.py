@@ -1,5 +1,6 @@
 """The Spark session, and what the jobs need to know about it."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 # A key with fewer rows than this is never worth spreading over several tasks.
 MIN_SPLIT_ROWS = "spark.insiderlens.minSplitRows"
 
+# Rows take up about this many times as much memory in sorts and aggregates as they do in Parquet.
+_GROWTH_IN_MEMORY = 48
+
 # These can only be set when Spark starts.
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -57,6 +61,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(rows: DataFrame) -> int:
+    """A number of partitions that grows with the files behind `rows`, for steps that hold rows.
+
+    Adaptive execution sizes partitions by compressed bytes and never adds any to the session's
+    number. With these, a task holds about as much in memory as one file split has on disk.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    scans = [source for source in sources if source.nodeName() == "LogicalRelation"]
+    size = sum(scan.stats().sizeInBytes() for scan in scans)
+    if not scans or size >= spark._jconf.defaultSizeInBytes():
+        return shuffle_partitions(spark)
+    needed = math.ceil(size * _GROWTH_IN_MEMORY / spark._jconf.filesMaxPartitionBytes())
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def min_split_rows(spark: SparkSession) -> int:
     """The number of rows from which a key may be spread over several tasks."""
     return int(spark.conf.get(MIN_SPLIT_ROWS, "10000"))

@@ -17,6 +17,7 @@ from insiderlens.operators.components import connected_components
 from insiderlens.operators.joins import distinct_except
 from insiderlens.operators.ranges import number_rows
 from insiderlens.plans.screen import unseen_candidates
+from insiderlens.reports.returns import daily_closes
 from insiderlens.sources.files import Files
 from insiderlens.sources.inputs import Inputs
 from tests.support import builders as make
@@ -97,6 +98,20 @@ def test_screening_needs_no_single_task_broadcast_or_python(spark, configure, od
     assert not re.findall("SinglePartition|Cartesian|Broadcast|Python|Arrow", plan)
 
 
+def test_the_steps_of_a_backtest_that_hold_rows_get_more_tasks_for_more_splits(
+    spark, configure, sample, plan_of
+):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    records, prices = map(Inputs(spark, sample.folder).read, ("trade_records", "daily_prices"))
+    assert daily_closes(prices).rdd.getNumPartitions() > session.shuffle_partitions(spark)
+
+    plan = plan_of(catalog.QUERIES["backtest_cluster_portfolio"](spark, sample.folder))
+    sized = re.findall(r"hashpartitioning\((\w+)#.* (\d+)\), REPARTITION_BY_NUM", plan)
+    by_day, by_stock = (str(session.sized_partitions(rows)) for rows in (records, prices))
+    assert set(sized) == {("date", by_day), ("ticker", by_stock)}
+    assert session.sized_partitions(prices.union(prices)) >= 2 * int(by_stock) - 1
+
+
 def test_filters_and_columns_reach_the_scan_of_a_stored_table(spark, odd, plan_of):
     plan = plan_of(catalog.QUERIES["read_table"](spark, odd.folder))
     assert "/records]" in plan and re.search(r"PartitionFilters: \[.*waiting", plan)
