@@ -11,7 +11,7 @@ from insiderlens.functions.numbers import sum_if
 from insiderlens.operators import screening
 from insiderlens.operators.records import with_reload_flag
 from insiderlens.schemas import CODE, INT, LONG, STOCK_DAY, schema
-from insiderlens.session import small_table
+from insiderlens.session import sized_partitions, small_table
 from insiderlens.settings import DEFAULTS, Thresholds
 
 GRID = schema(min_volume=LONG, min_cap=LONG, min_ratio_pct=INT, min_count=INT)
@@ -62,37 +62,42 @@ def threshold_sweep(
 ) -> DataFrame:
     """The rows, clusters and stocks admitted under every combination of the given thresholds.
 
-    The records are read and counted once. Only the counts fan out over the grid, and they do so
-    after they are placed by symbol, so the fanned-out rows are summed without a shuffle.
+    The records are read and counted once, with a column for each pair of volume and cap. The counts
+    are placed by symbol and summed per day, per stock and in all. Only those totals fan out over
+    the whole grid, so no task holds a row per combination and day.
     """
-    sizes = [
+    sizes = {f"rows_{number}": size for number, size in enumerate(product(volumes, caps))}
+    liquid = [
+        F.count_if(screening.is_liquid(Thresholds(*size))).alias(name)
+        for name, size in sizes.items()
+    ]
+    rows = [F.sum(name).alias(name) for name in sizes]
+    days = [F.count_if(F.col(name) > 0).alias(f"days_with_{name}") for name in sizes]
+    totals = [
         F.struct(
             F.lit(volume).cast(LONG).alias("min_volume"),
             F.lit(cap).cast(LONG).alias("min_cap"),
-            F.count_if(screening.is_liquid(Thresholds(volume, cap))).alias("n"),
+            F.sum(name).alias("admitted_rows"),
+            F.sum(f"days_with_{name}").alias("clusters"),
+            F.count_if(F.col(name) > 0).alias("symbols"),
         )
-        for volume, cap in product(volumes, caps)
+        for name, (volume, cap) in sizes.items()
     ]
-    admitted = (
-        screening.code_counts(screening.candidates(records), F.array(*sizes).alias("sizes"))
-        .repartition("symbol")
+    yields = (
+        screening.code_counts(screening.candidates(records), *liquid)
+        .repartition(sized_partitions(records), "symbol")
         .withColumn("ratio", screening.ratio_of_counts("n"))
         .withColumn("min_count", F.explode(F.lit(list(counts))))
         .where(F.col("n") >= F.col("min_count"))
+        .groupBy(*STOCK_DAY, "min_count")
+        .agg(F.max("ratio").alias("ratio"), *rows)
         .withColumn("min_ratio_pct", F.explode(F.lit(list(ratio_percents))))
         .where(F.col("ratio") > F.col("min_ratio_pct") / 100)
-        .select(*STOCK_DAY, "min_ratio_pct", "min_count", F.inline("sizes"))
-        .where(F.col("n") > 0)
-    )
-    yields = (
-        admitted.groupBy(*GRID.names, "symbol")
-        .agg(F.sum("n").alias("n"), F.count_distinct("date").alias("days"))
-        .groupBy(*GRID.names)
-        .agg(
-            F.sum("n").alias("admitted_rows"),
-            F.sum("days").alias("clusters"),
-            F.count("*").alias("symbols"),
-        )
+        .groupBy("symbol", "min_ratio_pct", "min_count")
+        .agg(*rows, *days)
+        .groupBy("min_ratio_pct", "min_count")
+        .agg(F.array(*totals).alias("totals"))
+        .select("min_ratio_pct", "min_count", F.inline("totals"))
     )
     combinations = list(product(volumes, caps, ratio_percents, counts))
     grid = small_table(records.sparkSession, combinations, GRID)

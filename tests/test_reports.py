@@ -1,12 +1,13 @@
 """Reports on hand-traced cases. All filings, quotes and prices are made up."""
 
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from insiderlens.operators import labels
-from insiderlens.reports import clusters, returns
+from insiderlens.reports import clusters, returns, tuning
 from tests.support import builders as make
 from tests.support.compare import assert_same_rows, column_of, rows_of
 
@@ -77,3 +78,18 @@ def test_a_track_record_counts_only_buys_that_had_ended(table):
         (day(3), day(5), 1.0, 1, 1, 1.0),
         (day(4), None, None, 2, 1, pytest.approx(0.375)),
     ]
+
+
+def test_a_sweep_holds_no_group_per_volume_and_cap_and_counts_a_day_once(table, capsys):
+    records = [make.record(code, date=day(n)) for n in (0, 1) for code in ("A", "A", "A", "", "")]
+    records += [make.record(symbol="THIN", average_volume=50_000) for _ in range(2)]
+    sweep = tuning.threshold_sweep(
+        table("trade_records", records), [45_000, 90_000], [1], [80], [2, 3, 5]
+    )
+    sweep.explain("formatted")
+    assert not re.findall(r"^Keys .*min_volume", capsys.readouterr().out, re.MULTILINE)
+    assert_same_rows(
+        sweep.drop("min_cap", "min_ratio_pct"),
+        [(45_000, 2, 12, 3, 2), (45_000, 3, 6, 2, 1), (45_000, 5, 0, 0, 0)]
+        + [(90_000, 2, 10, 2, 1), (90_000, 3, 6, 2, 1), (90_000, 5, 0, 0, 0)],
+    )
