@@ -122,13 +122,13 @@ def apply_winners(
         market_data = F.struct(*quotes.FIGURES, "quote_source", "quote_seq")
         tried = update(warehouse.records.waiting().withColumn("before", market_data))
         outdated = tried.where(market_data != F.col("before")).select("date", "before.*")
-        return warehouse.records.rewrite(outdated, update, batch)
+        return warehouse.records.rewrite(outdated, update, batch, even=True)
 
 
 def count_recent_pending(warehouse: Warehouse, as_of: date, layout: QuoteSettings) -> int:
     """How many recent records still wait for a quote that could be requested."""
     pending = filter_pending(warehouse.records.waiting())
-    return summarize(filter_recent(pending, as_of, layout.recent_days), F.count("*"))
+    return summarize(filter_recent(pending, as_of, layout.recent_days).select("date"), F.count("*"))
 
 
 def _formerly_waiting(warehouse: Warehouse, update: Written) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folders of partitioned Parquet, as Spark's own writer and reader keep them."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,26 @@ def with_partitions(rows: DataFrame, partitions: Partitions) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in partitions.items()))
 
 
+def is_in_months(column: str, months: Collection[str]) -> Column:
+    """Whether a date lies in one of the `months` that `by_month` names. Never null.
+
+    Consecutive months become one range of dates, by which Parquet can skip row groups.
+    """
+
+    def first_day(number: int) -> str:
+        return f"make_date({number // 12}, {number % 12 + 1}, 1)"
+
+    numbers = {int(month[:-6]) * 12 + int(month[-5:-3]) - 1 for month in months if month != UNDATED}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    ranges = [
+        f"{column} >= {first_day(start)} AND {column} < {first_day(end)}"
+        for start, end in zip(starts, ends)
+    ]
+    within = F.expr(" OR ".join(ranges) or "false")
+    return F.isnull(column) | within if UNDATED in months else F.isnotnull(column) & within
+
+
 def same_months(placed: DataFrame) -> Column:
     """The `Search` of a table whose key decides the month. The calendar bounds the list."""
     return F.col("month").isin(json.loads(summarize(placed, F.to_json(F.collect_set("month")))))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import is_any_date
+from insiderlens.operators.records import is_waiting
 from insiderlens.sources.files import Files
-from insiderlens.sources.partitioned import RECORD_PARTITIONS, UNDATED, Partitions
+from insiderlens.sources.partitioned import RECORD_PARTITIONS, UNDATED, Partitions, is_in_months
 from insiderlens.sources.tables import Table
 
 _HIGHEST_ID = "greatest(max(id), 0) AS id"
@@ -32,13 +33,13 @@ class RecordsTable(Table):
 
         A date may be text, and `UNDATED` stands for null.
         """
-        rows = self._current_rows(self._state(), after)
-        if dates is not None:
-            days = set(map(str, dates))
-            months = {day if day == UNDATED else f"{day[:-2]}01" for day in days}
-            on_days = is_any_date("date", days - {UNDATED}) | F.isnull("date")
-            rows = rows.where(F.col("month").isin(months) & on_days)
-        return rows.select(*self.schema.names)
+        if dates is None:
+            return self._current_rows(self._state(), after).select(*self.schema.names)
+        days = set(map(str, dates))
+        months = {day if day == UNDATED else f"{day[:-2]}01" for day in days}
+        on_days = is_any_date("date", days - {UNDATED}) | F.isnull("date") & F.lit(UNDATED in days)
+        rows = self._current_rows(self._state(), after, chosen=F.col("month").isin(months))
+        return rows.where(on_days).select(*self.schema.names)
 
     def months_changed(self, after: int) -> Column:
         """A test of the column `month`: whether it has gained or lost a row `after` a commit."""
@@ -51,8 +52,10 @@ class RecordsTable(Table):
 
     def waiting(self) -> DataFrame:
         """The records without market data, read from the few folders that hold any."""
-        rows = self._current_rows(self._state())
-        return rows.where(F.col("waiting") == "true").select(*self.schema.names)
+        state = self._state()
+        seeded = is_waiting() & ~_is_in_months_of(state.since, "true")
+        rows = self._current_rows(state, chosen=F.col("waiting") == "true", seeded=seeded)
+        return rows.select(*self.schema.names)
 
     def highest_id(self) -> int:
         """The highest id that the table ever held, or 0. Each commit keeps it."""
@@ -64,12 +67,19 @@ class RecordsTable(Table):
         highest = self.read().select("id").where("id > 0").orderBy(F.desc("id")).first()
         return highest.id if highest else 0
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
+    def _lies_in(self, names: Collection[str]) -> Column:
+        # Spelling out the name of each row's partition would cost several times the scan itself.
+        waiting, enriched = (_is_in_months_of(names, kind) for kind in ("true", "false"))
+        return is_waiting() & waiting | ~is_waiting() & enriched
+
+    def _write_files(self, rows: DataFrame, folder: str, even: bool) -> tuple[int, int]:
         # Rebalancing splits busy dates and merges quiet ones into files of even size, and the
         # sort lets readers skip row groups by date.
-        dealt = rows.withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
-        clustered, seen = dealt.hint("rebalance", "date", "writer").drop("writer"), Observation()
-        observed = clustered.observe(seen, F.count("*").alias("rows"), F.expr(_HIGHEST_ID))
+        if not even:
+            dealt = rows.withColumn("writer", F.pmod(F.hash("id"), _WRITERS_PER_DATE))
+            rows = dealt.hint("rebalance", "date", "writer").drop("writer")
+        seen = Observation()
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.expr(_HIGHEST_ID))
         in_order = observed.sortWithinPartitions(*self.partitions, "date")
         in_order.write.partitionBy(*self.partitions).parquet(folder)
         return seen.get["rows"], max(seen.get["id"], self.highest_id())
@@ -147,5 +157,12 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _is_in_months_of(names: Collection[str], waiting: str) -> Column:
+    """Whether a record has the month of a named partition with that value of `waiting`."""
+    prefix = f"waiting={waiting}/month="
+    months = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    return is_in_months("date", months)
+
+
 def _final_number(path: str) -> int:
     return int(path.rpartition("-")[2])

@@ -7,7 +7,7 @@ which of the earlier commits still count.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
@@ -107,9 +107,12 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.path)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Written:
-        """Add rows. Declared columns that they lack are stored as null."""
-        return self._write(rows, batch, since={})
+    def append(self, rows: DataFrame, batch: Batch | None = None, even: bool = False) -> Written:
+        """Add rows. Declared columns that they lack are stored as null.
+
+        Rows that come in parts of `even` size, as those of a scan do, are written where they lie.
+        """
+        return self._write(rows, batch, since={}, even=even)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Written:
         """Add the rows whose `keys`, by default all columns, the table does not hold yet."""
@@ -117,17 +120,23 @@ class Table:
         return self.append(without_keys(*thin_history(rows, self.read_near(rows), keys), keys))
 
     def rewrite(
-        self, old: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+        self,
+        old: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
+        even: bool = False,
     ) -> Written:
         """Replace the partitions in which the rows `old` lie by `change(all their rows)`.
 
-        No other partition is read or written. Other jobs may only append meanwhile.
+        No other partition is read or written. Other jobs may only append meanwhile. `even` says of
+        the changed rows what it does in `append`.
         """
         state, name = self._state(), self._partition_name()
         names = F.to_json(F.collect_set(name))
         touched = json.loads(summarize(with_partitions(old, self.partitions), names))
-        held = self._current_rows(state).where(name.isin(touched)).select(*self.schema.names)
-        return self._write(change(held), batch, dict.fromkeys(touched, state.last + 1))
+        held = self._current_rows(state, chosen=name.isin(touched), seeded=self._lies_in(touched))
+        since = dict.fromkeys(touched, state.last + 1)
+        return self._write(change(held.select(*self.schema.names)), batch, since, even)
 
     def swap(
         self, old: DataFrame, new: DataFrame, keys: Sequence[str], batch: Batch | None = None
@@ -181,26 +190,39 @@ class Table:
         levels = [F.concat(F.lit(f"{name}="), name) for name in self.partitions]
         return F.concat_ws("/", *levels)
 
+    def _lies_in(self, names: Collection[str]) -> Column:
+        """Whether a row of the seed belongs to one of the named partitions."""
+        return self._partition_name().isin(list(names))
+
     def _state(self) -> _State:
         newest = self._files.last_match(f"{self.path}/commit=*")
         if newest is None:
             return _State(self.seed)
         return _State(**json.loads(self._files.read_text(f"{newest}/_state.json")))
 
-    def _current_rows(self, state: _State, after: int = -1) -> DataFrame:
-        """The rows that count, of the commits `after` one, with their partition columns."""
+    def _current_rows(
+        self,
+        state: _State,
+        after: int = -1,
+        chosen: Column | str = "true",
+        seeded: Column | str = "true",
+    ) -> DataFrame:
+        """The rows that count, of the commits `after` one, with their partition columns.
+
+        `chosen` tests the partitions. The seed has no folders to skip, so `seeded` tests its rows.
+        """
         rows = self._scan(
             [
                 folder
                 for folder, commit, partition in self._partition_folders()
                 if after < commit <= state.last and state.counts(commit, partition)
             ]
-        )
+        ).where(chosen)
         if not state.seed or max(after + 1, state.first) > _SEED_COMMIT:
             return rows
         seed = self.spark.read.schema(self.schema).parquet(state.seed)
-        is_rewritten = self._partition_name().isin(list(state.since))
-        return with_partitions(seed, self.partitions).where(~is_rewritten).union(rows)
+        kept = with_partitions(seed, self.partitions).where(~self._lies_in(state.since))
+        return kept.where(seeded).union(rows)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         columns = schema(self.schema, **dict.fromkeys(self.partitions, TEXT))
@@ -210,7 +232,11 @@ class Table:
         return reader.parquet(*folders).drop("commit")
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, since: Mapping[str, int] | None
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        since: Mapping[str, int] | None,
+        even: bool = False,
     ) -> Written:
         """Commit `rows`. Some partitions then count only `since` a commit; None starts over."""
         if batch:
@@ -219,7 +245,7 @@ class Table:
                 return Written(self, commit)
         with self._files.staging(self.path) as staged:
             placed = with_partitions(conform(rows, self.schema), self.partitions)
-            count, highest_id = self._write_files(placed, staged)
+            count, highest_id = self._write_files(placed, staged, even)
             if count == 0 and since == {}:
                 return Written(self)
             # If another job takes the commit number first, try again on top of its commit.
@@ -239,7 +265,7 @@ class Table:
                     self._files.move(staged, self._folder(commit))
                     return Written(self, commit, count)
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, int]:
+    def _write_files(self, rows: DataFrame, folder: str, even: bool) -> tuple[int, int]:
         def write(counted: DataFrame) -> None:
             counted.write.partitionBy(*self.partitions).parquet(folder)
 

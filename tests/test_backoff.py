@@ -1,14 +1,17 @@
 """Request lists that cannot starve. All records and pages are made up."""
 
 from dataclasses import replace
+from datetime import date
 
 from insiderlens.plans.backoff import request_lists, request_schedule, request_with_backoff
 from insiderlens.queries.trial import trial_warehouse
 from insiderlens.settings import DEFAULTS
+from insiderlens.sources.partitioned import by_month, is_in_months, with_partitions
 from tests.brute_force import runs
 from tests.support import builders as make
 from tests.support.builders import TODAY
 from tests.support.compare import assert_same_rows
+from tests.support.costs import bulky_records, shuffled_by
 from tests.support.failures import crash_on_write
 from tests.support.folders import read_lines
 from tests.support.snapshot import Snapshot
@@ -56,3 +59,36 @@ def test_a_symbol_that_waits_again_starts_afresh(warehouse, table):
         warehouse.records.append(table("trade_records", waiting("ACM")))
         request_with_backoff(warehouse, table("quote_captures", pages), TODAY)
     assert_same_rows(request_schedule(warehouse).read(), [("ACM", [2], None, 4)])
+
+
+def test_a_run_does_not_shuffle_the_backlog(spark, warehouse, table):
+    warehouse.records.append(backlog := bulky_records(spark, symbol="NEVER", **make.WAITING))
+    warehouse.records.append(table("trade_records", waiting("ACM")))
+    captures = table("quote_captures", [make.quote_capture("ACM")])
+
+    assert shuffled_by(spark, lambda: request_with_backoff(warehouse, captures, TODAY)) < 200_000
+    assert warehouse.records.waiting().count() == backlog.count()
+    assert warehouse.records.read().count() == backlog.count() + 1
+
+
+def test_the_scan_of_a_seed_skips_the_months_that_a_run_has_rewritten(inputs, capsys):
+    days = [date(2023, 12, 31), TODAY]
+    records = [make.record(date=day, **make.WAITING) for day in [*days, None]]
+    snapshot = inputs(trade_records=records, quote_captures=[make.quote_capture("ACM")])
+    warehouse = trial_warehouse(snapshot, "records")
+    request_with_backoff(warehouse, snapshot.read("quote_captures"), TODAY)
+
+    warehouse.records.waiting().explain("formatted")
+    pushed = "Or(LessThan(date,2023-12-01),GreaterThanOrEqual(date,2024-02-01))"
+    assert pushed in capsys.readouterr().out
+    assert warehouse.records.waiting().isEmpty()
+
+
+def test_ranges_of_dates_choose_the_same_rows_as_the_names_of_their_months(spark):
+    days = ["-0001-12-31", "0001-01-01", "1582-10-10", "2023-12-31", "2024-01-01", "2024-02-29"]
+    texts = spark.createDataFrame(zip([*days, "9999-12-31", "+10000-01-01", None]), "date string")
+    rows = with_partitions(texts.selectExpr("date(date) AS date"), by_month("date"))
+    names = [row.month for row in rows.select("month").collect()]
+    for months in ([], names, names[::2], names[1::2], names[3:5]):
+        tested = rows.select("month", is_in_months("date", months))
+        assert_same_rows(tested, [(name, name in months) for name in names])
