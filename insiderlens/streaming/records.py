@@ -36,7 +36,7 @@ def screen_arrivals(
     """Store arriving records and screen after each batch, labelled with its latest load month."""
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        arrived = warehouse.records.append(rows, batch).rows()
+        arrived = warehouse.records.append(rows, batch, even=True).rows()
         screen_after(warehouse, arrived, batch, limits, _latest_month(rows, "loaded_at"))
 
     return for_each_batch(warehouse, "screen_arrivals", records, process, every)

@@ -10,6 +10,7 @@ from tests.support import builders as make
 from tests.support import catalog
 from tests.support.builders import NOON, TODAY
 from tests.support.compare import assert_same_rows, column_of
+from tests.support.costs import bulky_records, shuffled_by
 from tests.support.failures import crash_on_write
 from tests.support.folders import Inbox, read_lines, write_lines
 
@@ -182,3 +183,15 @@ def test_a_fetch_is_matched_with_a_line_that_is_delivered_days_behind(warehouse,
 
     delays = fetch_delay.fetch_delays(warehouse).select("url", "delay_seconds")
     assert_same_rows(delays, [(make.filing_url("a"), 300), (make.filing_url("newer"), None)])
+
+
+def test_arriving_records_are_stored_where_they_lie(spark, warehouse, tmp_path):
+    arriving, folder = bulky_records(spark, code="D"), str(tmp_path / "arriving")
+    arriving.write.parquet(folder)
+    stream = spark.readStream.schema(arriving.schema).parquet(folder)
+
+    def screen():
+        records.screen_arrivals(warehouse, stream).awaitTermination()
+
+    assert shuffled_by(spark, screen) < 200_000
+    assert warehouse.records.read().count() == arriving.count()
