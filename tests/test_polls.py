@@ -107,3 +107,18 @@ def test_a_run_without_new_captures_queues_nothing_and_hides_nothing_from_the_ne
     inbox.deliver(*DELIVERIES[1])
     queued.append(discover_new(warehouse, inputs.read("listing_captures")))
     assert [outcome.figures["queued"] for outcome in queued] == [0, 0, len(QUEUED)]
+
+
+def test_polls_are_settled_without_a_python_call_each_and_across_a_late_stop(warehouse, arrivals):
+    inbox, inputs = arrivals
+    inbox.deliver(*DELIVERIES[0], *DELIVERIES[1])
+    with crash_on_write("poll_progress", after=True):
+        continuously(warehouse, inputs)
+    write_lines(warehouse.location("feeds"), "no feed")
+    inbox.deliver(*DELIVERIES[2], make.capture("no feed", make.listing_page("v")))
+    query = Stages(warehouse, inputs).start_discover()
+    query.awaitTermination()
+
+    assert not query.lastProgress.stateOperators
+    assert read_lines(warehouse.queue.folder) == QUEUED
+    assert sorted(column_of(current_polls(warehouse), "state")) == ["no_table", "queued", "waiting"]
