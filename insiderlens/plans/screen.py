stream_rescreen_on_quotes: scan the records once per batch, not four times

Symptom: Every batch of quotes after the first read all stored records four times, although it changes only a few of them.
Evidence: On 2.0 million records the job read 74.4 million rows. Per batch, the update scanned the seed twice for months that had already left it, and the screen scanned it once to count and once more to fetch rows.
Fix: A rewrite looks in the seed only for partitions that are still there. After quotes, the screen keeps the candidates of the touched stocks and days from one scan, and counts and fetches from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1750 -> 1636 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 7.68 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 6783 -> 6126 s, shuffle 16.96 -> 16.97 GB, spill 0.00 -> 0.00 GB, read 70.07 -> 47.82 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 740 -> 740 MB; with hot keys, at 1 GB of input CPU 1834 -> 1576 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 7.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,12 +34,14 @@ def screen_clusters(
     limits: Thresholds = DEFAULTS.thresholds,
     changed: DataFrame | None = None,
     run_label: str | None = None,
+    scattered: bool = False,
 ) -> ScreenOutcome:
     """Screen the records that are not yet admitted, and store those that pass.
 
     An admitted record whose id is already stored in another form is returned with `appended`
     false. Given the records that `changed` since the last run, only their stocks and days are
-    read, as no others can pass now.
+    read, as no others can pass now. Changes are `scattered` if they touch few of the records of
+    many dates, as quotes do.
     """
     records = warehouse.records.read(dates := _dates_of(changed))
     undated = screening.undated_rejects(records if changed is None else changed)
@@ -49,7 +51,7 @@ def screen_clusters(
     ):
         if is_large := not fits_broadcast(records):
             earlier = warehouse.screened.read(dates)
-            records = _promising_records(records, earlier, changed, limits, store)
+            records = _promising_records(records, earlier, changed, limits, store, scattered)
         elif changed is not None:
             records = with_keys(records, screening.candidates(changed), STOCK_DAY)
         history = _history(warehouse, records, changed)
@@ -121,6 +123,7 @@ def _promising_records(
     changed: DataFrame | None,
     limits: Thresholds,
     store: Store,
+    scattered: bool,
 ) -> DataFrame:
     """The candidates of those stocks and days that `changed` and in which some may pass.
 
@@ -130,8 +133,11 @@ def _promising_records(
         days = store(screening.promising_days(records, screened, limits))
     else:
         touched = store(screening.candidates(changed).select(*STOCK_DAY).distinct())
-        near = [likely_among(rows, touched, STOCK_DAY) for rows in (records, screened)]
-        days = store(with_keys(screening.promising_days(*near, limits), touched, STOCK_DAY))
+        near, earlier = (likely_among(rows, touched, STOCK_DAY) for rows in (records, screened))
+        if scattered:
+            # Their dates skip hardly any file, so the few rows are kept to spare a second scan.
+            records = near = store(screening.candidates(near))
+        days = store(with_keys(screening.promising_days(near, earlier, limits), touched, STOCK_DAY))
     likely = likely_among(screening.candidates(records), days, STOCK_DAY)
     return store(with_keys(likely, days, STOCK_DAY))
 

@@ -134,7 +134,9 @@ class Table:
         state, name = self._state(), self._partition_name()
         names = F.to_json(F.collect_set(name))
         touched = json.loads(summarize(with_partitions(old, self.partitions), names))
-        held = self._current_rows(state, chosen=name.isin(touched), seeded=self._lies_in(touched))
+        # A partition that was rewritten before has left the seed. If all have, it is not opened.
+        in_seed = [partition for partition in touched if partition not in state.since]
+        held = self._current_rows(state, chosen=name.isin(touched), seeded=self._lies_in(in_seed))
         since = dict.fromkeys(touched, state.last + 1)
         return self._write(change(held.select(*self.schema.names)), batch, since, even)
 

@@ -55,7 +55,8 @@ def rescreen_on_quotes(
 
     def process(rows: DataFrame, batch: Batch) -> None:
         updated = enrich_from_provider(warehouse, rows, batch).rows
-        screen_after(warehouse, updated, batch, limits, _latest_month(rows, "quoted_at"))
+        month = _latest_month(rows, "quoted_at")
+        screen_after(warehouse, updated, batch, limits, month, scattered=True)
 
     return for_each_batch(warehouse, "rescreen_on_quotes", feed, process, every)
 
@@ -66,9 +67,10 @@ def screen_after(
     batch: Batch,
     limits: Thresholds,
     run_label: str | None,
+    scattered: bool = False,
 ) -> None:
     """Screen all records after a stream's first batch, and later only what a batch `changed`."""
-    screen_clusters(warehouse, limits, changed if batch.number > 0 else None, run_label)
+    screen_clusters(warehouse, limits, changed if batch.number > 0 else None, run_label, scattered)
 
 
 def _latest_month(rows: DataFrame, moment: str) -> str | None:

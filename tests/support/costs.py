@@ -18,6 +18,21 @@ def shuffled_by(spark, work):
     return so_far() - before
 
 
+def rows_read_by(spark, work):
+    """The rows that calling `work` reads from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def next_job():
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first = next_job()
+    work()
+    jobs = map(tracker.getJobInfo, range(first, next_job()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def bulky_records(spark, **more):
     """20,000 records of one stock and day, whose addresses alone take over 2 MB in a shuffle."""
     constants = {name: F.lit(value) for name, value in make.record(**more).items() if name != "id"}
