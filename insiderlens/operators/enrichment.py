@@ -48,15 +48,24 @@ def pending_count(
     )
 
 
-def apply_quotes(records: DataFrame, winners: DataFrame, source: Column | str) -> DataFrame:
+def ticker_counts(records: DataFrame) -> DataFrame:
+    """The number `n` of records per ticker."""
+    return records.groupBy(ticker().alias("ticker")).agg(F.count("*").alias("n"))
+
+
+def apply_quotes(
+    records: DataFrame, winners: DataFrame, source: Column | str, counts: DataFrame | None = None
+) -> DataFrame:
     """Give every waiting record the figures of its ticker's winning quote, whatever its date.
 
     `quote_source` and `quote_seq` record where the figures came from; `source` is a name, or a
-    column of the winners. Everything else stays.
+    column of the winners. Everything else stays. Given `ticker_counts`, the records are not read a
+    second time to find the busy tickers.
     """
     origin = F.lit(source).alias("source")
     quotes = winners.select("ticker", F.struct(origin, "seq", *FIGURES).alias("_quote"))
-    joined = join_salted(records.withColumn("ticker", ticker()), quotes, ["ticker"], "left")
+    keyed = records.withColumn("ticker", ticker())
+    joined = join_salted(keyed, quotes, ["ticker"], "left", counts=counts)
     quote = F.col("_quote")
     updates = {name: quote[name] for name in FIGURES}
     updates |= {"quote_source": quote["source"], "quote_seq": quote["seq"]}

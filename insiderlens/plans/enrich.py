@@ -23,6 +23,9 @@ from insiderlens.sources.tables import Batch, Written
 from insiderlens.sources.text_files import write_url_list
 from insiderlens.sources.warehouse import Warehouse
 
+# What a quote sets on a record.
+_MARKET_DATA = (*quotes.FIGURES, "quote_source", "quote_seq")
+
 
 def request_quotes(
     warehouse: Warehouse, as_of: date, layout: QuoteSettings = DEFAULTS.quotes
@@ -75,7 +78,10 @@ def enrich_from_pages(
     winning quotes of the `provider`, if given, are applied first and in the same commit.
     """
     with scratch_tables(warehouse.spark) as store:
-        waiting, offers = warehouse.records.waiting(), {}
+        waiting, offers, copy = warehouse.records.waiting(), {}, None
+        if warehouse.records.waits_in_seed():
+            # Each look at them would scan the whole seed, so one scan keeps what all of them need.
+            waiting = copy = store(waiting.select("id", "date", "symbol", *_MARKET_DATA))
         if provider is not None:
             offers["provider"] = store(provider)
             waiting = enrichment.apply_quotes(waiting, offers["provider"], "provider")
@@ -83,7 +89,7 @@ def enrich_from_pages(
         read, rejects = read_answers(requests, captures, layout)
         offers["page"] = quotes.usable_page_quotes(read)
         with warehouse.rejecting(rejects, "quote") as rejected:
-            written = apply_winners(warehouse, offers)
+            written = apply_winners(warehouse, offers, copy=copy)
     figures = warehouse.report(
         "enrich_from_pages",
         rewritten=written.count,
@@ -104,23 +110,29 @@ def read_answers(
 
 
 def apply_winners(
-    warehouse: Warehouse, offers: Mapping[str, DataFrame], batch: Batch | None = None
+    warehouse: Warehouse,
+    offers: Mapping[str, DataFrame],
+    batch: Batch | None = None,
+    copy: DataFrame | None = None,
 ) -> Written:
     """Put the winning quotes of each source in turn on the waiting records, in one commit.
 
     Only the waiting records of the months in which one changes are written, and all of those get
-    `quote_checked_at`. If no record changes, nothing is written.
+    `quote_checked_at`. If no record changes, nothing is written. A `copy` of the id, date, symbol
+    and market data of the waiting records leaves only the write to read the table.
     """
+    before = warehouse.records.waiting() if copy is None else copy
+    counts = None if copy is None else enrichment.ticker_counts(copy)
     with scratch_tables(warehouse.spark) as store:
         # A long feed has few winners. Once Spark sees that, it does not shuffle the records.
         quoted = store(quotes.winners_in_turn(offers))
 
         def update(waiting: DataFrame) -> DataFrame:
-            updated = enrichment.apply_quotes(waiting, quoted, F.col("source"))
+            updated = enrichment.apply_quotes(waiting, quoted, F.col("source"), counts)
             return updated.withColumn("quote_checked_at", F.localtimestamp())
 
-        market_data = F.struct(*quotes.FIGURES, "quote_source", "quote_seq")
-        tried = update(warehouse.records.waiting().withColumn("before", market_data))
+        market_data = F.struct(*_MARKET_DATA)
+        tried = update(before.withColumn("before", market_data))
         outdated = tried.where(market_data != F.col("before")).select("date", "before.*")
         return warehouse.records.rewrite(outdated, update, batch, even=True)
 

@@ -57,6 +57,11 @@ class RecordsTable(Table):
         rows = self._current_rows(state, chosen=F.col("waiting") == "true", seeded=seeded)
         return rows.select(*self.schema.names)
 
+    def waits_in_seed(self) -> bool:
+        """Whether the seed's waiting records still lie among its others, as nothing was updated."""
+        state = self._state()
+        return bool(state.seed) and not (state.first or state.since)
+
     def highest_id(self) -> int:
         """The highest id that the table ever held, or 0. Each commit keeps it."""
         known = self._state().highest_id

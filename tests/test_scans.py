@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-from insiderlens.plans.enrich import enrich_from_provider
+from insiderlens.operators.quotes import usable_provider_quotes, winning_quotes
+from insiderlens.plans.enrich import enrich_from_pages, enrich_from_provider
 from insiderlens.queries.trial import trial_warehouse
 from insiderlens.streaming import records
 from tests.support import builders as make
@@ -51,3 +52,31 @@ def test_an_update_takes_months_from_the_seed_and_from_earlier_updates(inputs, t
 
     updated = warehouse.records.read().select("id", "quote_source")
     assert_same_rows(updated, [(row["id"], "provider") for row in stored])
+
+
+def test_quotes_of_both_sources_scan_the_seed_twice(spark, inputs, configure):
+    waiting = [
+        make.record(symbol="acm", **WAITING),
+        make.record(symbol="PAGE", date=None, **WAITING),
+        make.record(symbol=None, **WAITING),
+        make.record(symbol="", **WAITING),
+    ]
+    given = inputs(
+        trade_records=long_history(*waiting, waiting[0]),
+        provider_quotes=[make.provider_quote(), make.provider_quote(None)],
+        quote_captures=[make.quote_capture("PAGE")],
+    )
+    warehouse = trial_warehouse(given, "records")
+    warehouse.records.highest_id()
+    provider = winning_quotes(usable_provider_quotes(given.read("provider_quotes")))
+    captures = given.read("quote_captures")
+
+    configure(NO_BROADCAST | {"spark.insiderlens.minSplitRows": "2"})
+    read = rows_read_by(
+        spark, lambda: enrich_from_pages(warehouse, captures, TODAY, provider=provider)
+    )
+
+    assert 2 * HISTORY < read < 3.5 * HISTORY
+    sources = [("acm", "provider"), ("acm", "provider"), ("PAGE", "page"), (None, None), ("", None)]
+    updated = warehouse.records.read().where("NOT symbol <=> 'OLD'")
+    assert_same_rows(updated.select("symbol", "quote_source"), sources)
