@@ -6,7 +6,7 @@ has marked its input as taken is completed by the next.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from insiderlens.functions.dates import moment_literal
@@ -39,8 +39,11 @@ def run_quote_cycle(
     """
     moment = moment_literal(run_at)
 
+    def due(time: str) -> Column:
+        return F.lit(take_all) | (F.col(time) < moment)
+
     def arrived(ledger: Ledger, time: str) -> DataFrame:
-        return ledger.untaken().where(F.lit(take_all) | (F.col(time) < moment))
+        return ledger.untaken().where(due(time))
 
     captures = inputs.read("quote_captures")
     record_ledger = Ledger(warehouse, "trade_records", inputs.read("trade_records"), "id")
@@ -49,9 +52,12 @@ def run_quote_cycle(
 
     with scratch_tables(warehouse.spark) as store:
         # The ledger, not the table, tells what was taken: a correction may have removed a record.
-        records = store(arrived(record_ledger, "loaded_at"))
-        appended = warehouse.records.append_missing(records, ["id"])
-        record_ledger.mark_taken(records)
+        new, lowest = arrived(record_ledger, "loaded_at"), Observation()
+        records = store(new.observe(lowest, F.min("id").alias("id")))
+        # Ids rise with arrival, so few stored files reach up to the new ones.
+        may_match = (F.col("id") >= F.lit(lowest.get["id"])) | F.isnull("id")
+        appended = warehouse.records.append_missing(records, ["id"], may_match)
+        record_ledger.mark_taken(records, due("loaded_at"))
 
         feed = store(arrived(quote_ledger, "quoted_at"))
         fetched = store(arrived(page_ledger, "fetched_at").select("capture_id", "url"))
@@ -66,8 +72,8 @@ def run_quote_cycle(
         rejects = quotes.provider_quote_rejects(feed).union(quotes.page_quote_rejects(read))
         with warehouse.rejecting(rejects, "provider", "quote") as rejected:
             updated = enrich.apply_winners(warehouse, winners)
-        quote_ledger.mark_taken(feed)
-        page_ledger.mark_taken(fetched)
+        quote_ledger.mark_taken(feed, due("quoted_at"))
+        page_ledger.mark_taken(fetched, due("fetched_at"))
 
     requests = enrich.request_quotes(warehouse, run_at.date(), layout)
     _lists(warehouse).append_missing(requests.rows.withColumn("run_at", moment))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -39,10 +39,20 @@ class FileLedger:
             finished = self._finished.read().toArrow()["file"].to_pylist()
             self.open_rows = rows.where(~is_in_files(finished))
 
-    def mark_finished(self, unfinished: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Close the open files, except those with a row that the filter `unfinished` keeps."""
-        if self.tracks_files:
-            located = self.open_rows.withColumn("file", file_id())
+    def mark_finished(
+        self, unfinished: Column | Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Close the open files, except those with a row that the filter `unfinished` keeps.
+
+        A filter that is a column takes only one scan.
+        """
+        if not self.tracks_files:
+            return
+        located = self.open_rows.withColumn("file", file_id())
+        if isinstance(unfinished, Column):
+            files = located.groupBy("file").agg(F.count_if(unfinished).alias("left"))
+            self._finished.append(files.where(F.col("left") == 0))
+        else:
             left = unfinished(located) if unfinished else located.limit(0)
             self._finished.append(distinct_except(located.select("file"), left.select("file")))
 
@@ -69,10 +79,17 @@ class Ledger:
         """The rows that no run has marked as taken or claimed."""
         return self._untaken(self._files.open_rows)
 
-    def mark_taken(self, rows: DataFrame) -> Written:
-        """Call this last, so that a run which stops earlier takes the rows again."""
+    def mark_taken(self, rows: DataFrame, due: Column | None = None) -> Written:
+        """Call this last, so that a run which stops earlier takes the rows again.
+
+        If `rows` are all the untaken ones that are `due`, that test tells which files are finished,
+        and the input is not joined with the keys again. A row without a key keeps its file open.
+        """
         taken = self._keys.append(rows)
-        self._files.mark_finished(self._untaken)
+        if due is None:
+            self._files.mark_finished(self._untaken)
+        else:
+            self._files.mark_finished(~due.eqNullSafe(True) | F.isnull(self._key))
         return taken
 
     def claims(self, add_notes: Callable[[DataFrame], DataFrame]) -> Iterator[Claim]:

@@ -114,10 +114,16 @@ class Table:
         """
         return self._write(rows, batch, since={}, even=even)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Written:
-        """Add the rows whose `keys`, by default all columns, the table does not hold yet."""
-        keys = keys or self.schema.names
-        return self.append(without_keys(*thin_history(rows, self.read_near(rows), keys), keys))
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str] | None = None, may_match: Column | None = None
+    ) -> Written:
+        """Add the rows whose `keys`, by default all columns, the table does not hold yet.
+
+        `may_match` must hold for every stored row with such keys, and lets Spark skip other files.
+        """
+        keys, near = keys or self.schema.names, self.read_near(rows)
+        history = near if may_match is None else near.where(may_match)
+        return self.append(without_keys(*thin_history(rows, history, keys), keys))
 
     def rewrite(
         self,

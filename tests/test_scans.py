@@ -4,10 +4,12 @@ from datetime import timedelta
 
 from insiderlens.operators.quotes import usable_provider_quotes, winning_quotes
 from insiderlens.plans.enrich import enrich_from_pages, enrich_from_provider
+from insiderlens.plans.quote_cycle import run_quote_cycle
 from insiderlens.queries.trial import trial_warehouse
+from insiderlens.sources.inputs import Inputs
 from insiderlens.streaming import records
 from tests.support import builders as make
-from tests.support.builders import TODAY, WAITING
+from tests.support.builders import NOON, TODAY, WAITING
 from tests.support.compare import assert_same_rows
 from tests.support.costs import rows_read_by
 from tests.support.folders import Inbox
@@ -80,3 +82,37 @@ def test_quotes_of_both_sources_scan_the_seed_twice(spark, inputs, configure):
     sources = [("acm", "provider"), ("acm", "provider"), ("PAGE", "page"), (None, None), ("", None)]
     updated = warehouse.records.read().where("NOT symbol <=> 'OLD'")
     assert_same_rows(updated.select("symbol", "quote_source"), sources)
+
+
+def test_a_quote_cycle_rereads_neither_its_keys_nor_older_records(
+    spark, warehouse, inputs, configure, tmp_path
+):
+    folder = tmp_path / "arriving"
+    empty = inputs()
+    for name in ("provider_quotes", "quote_captures"):
+        empty.read(name).write.parquet(str(folder / f"{name}.parquet"))
+    arrivals = Inbox(spark, folder, "trade_records")
+
+    def run(hours, take_all=False):
+        moment = NOON + timedelta(hours=hours)
+        run_quote_cycle(warehouse, Inputs(spark, folder), moment, take_all=take_all)
+
+    history = long_history()
+    later = make.record(loaded_at=NOON + timedelta(hours=2))
+    timeless, twice = make.record(loaded_at=None), make.record()
+    arrivals.deliver(*history)
+    arrivals.deliver(later, twice, twice)
+    arrivals.deliver(timeless)
+
+    configure(NO_BROADCAST)
+    assert rows_read_by(spark, lambda: run(1)) < 5.5 * HISTORY
+    assert warehouse.records.read().count() == HISTORY + 2
+    assert rows_read_by(spark, lambda: run(3)) < 1.5 * HISTORY
+
+    # A late record may have a lower id than all others, or none.
+    late = [make.record(id=1), make.record(id=None), history[0]]
+    arrivals.deliver(*late)
+    run(4, take_all=True)
+    run(5, take_all=True)
+    expected = [*history, later, twice, twice, timeless, *late[:2]]
+    assert_same_rows(warehouse.records.read().select("id"), [(row["id"],) for row in expected])
